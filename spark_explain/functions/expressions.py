@@ -1,0 +1,85 @@
+"""Quoting, literals and small SQL idioms.
+
+Expressions here are wide (one term per feature), and SQL text reaches the JVM in one call where the
+equivalent ``Column`` arithmetic takes hundreds.
+"""
+
+from __future__ import annotations
+
+import math
+import re
+from collections.abc import Iterable, Sequence
+from numbers import Integral, Real
+
+NEGLIGIBLE = 1e-9
+NULL_LEVEL = "nan"
+
+_PLAIN_TEXT = re.compile(r"[A-Za-z0-9 _.,:/?%@+-]*")
+
+
+def quote(name: str) -> str:
+    """Quote a column name, which may hold dots, spaces, backticks or a keyword."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted(names: Iterable[str]) -> list[str]:
+    return [quote(name) for name in names]
+
+
+def literal(value: object) -> str:
+    """Render a value, or a list of values, as an exact SQL literal."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return str(value).upper()
+    if isinstance(value, str):
+        # Other text goes as bytes, out of reach of escape rules and variable substitution.
+        return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"CAST(X'{value.encode().hex()}' AS STRING)"
+    if isinstance(value, Integral):
+        return f"({int(value)}L)"
+    if isinstance(value, Real):
+        return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{float(value)}')"
+    return f"array({', '.join(map(literal, value))})"
+
+
+def is_finite(number: str) -> str:
+    """True for a finite number. NaN fails too, since Spark sorts it above infinity."""
+    return f"abs({number}) < double('inf')"
+
+
+def all_finite(columns: Iterable[str]) -> str:
+    return " AND ".join(is_finite(quote(column)) for column in columns) or "TRUE"
+
+
+def finite_or_null(number: str) -> str:
+    return f"IF({is_finite(number)}, CAST({number} AS DOUBLE), NULL)"
+
+
+def level_text(value: str) -> str:
+    """A category as text, with null as a level of its own."""
+    return f"coalesce(CAST({value} AS STRING), {literal(NULL_LEVEL)})"
+
+
+def snap(number: str) -> str:
+    """Zero for rounding noise, so that it decides neither a sign nor an order."""
+    return f"IF(abs({number}) < {literal(NEGLIGIBLE)}, 0D, {number})"
+
+
+def add(terms: Sequence[str]) -> str:
+    """Sum terms pairwise, which keeps the expression shallow however many there are."""
+    if len(terms) <= 2:
+        return f"({' + '.join(terms) or '0D'})"
+    half = len(terms) // 2
+    return f"({add(terms[:half])} + {add(terms[half:])})"
+
+
+def stack(rows: Sequence[Sequence[str]], names: Sequence[str]) -> str:
+    """A generator that turns one row into ``rows``, with columns ``names``."""
+    cells = ", ".join(cell for row in rows for cell in row)
+    return f"stack({len(rows)}, {cells}) AS ({', '.join(quoted(names))})"
+
+
+def first_match(cases: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
+    """The value of the first ``(condition, value)`` whose condition holds."""
+    branches = " ".join(f"WHEN {condition} THEN {value}" for condition, value in cases)
+    return f"CASE {branches} ELSE {otherwise} END" if branches else otherwise
