@@ -1,0 +1,2 @@
+WITH RECURSIVE {boosted_by_split}
+SELECT split, count(*) AS n_rows, avg(abs(wage - prediction)) AS mae FROM predicted GROUP BY split

@@ -1,0 +1,2 @@
+WITH RECURSIVE {boosted_by_split}
+SELECT split, count(*) AS n_rows, 100 * avg(abs(wage - prediction) / greatest(wage, pow(2, -52))) AS mape FROM predicted GROUP BY split

@@ -1,0 +1,2 @@
+WITH RECURSIVE {boosted_by_split}
+SELECT split, count(*) AS n_rows, {r2} AS r2 FROM predicted GROUP BY split

@@ -1,0 +1,2 @@
+{boosted_respondents},
+predicted AS (SELECT {split_0} AS split, wage, score AS prediction FROM subject JOIN tree_scores USING (id) WHERE {has_wage})
