@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from spark_explain.functions.expressions import finite_or_null, literal, quote
+from spark_explain.functions.expressions import finite_or_null, first_match, literal, quote
 from spark_explain.plans.batches import Columns, to_arrays
 
+# A CASE is faster than a search in an array, but its generated code grows with every level.
+MAX_CASE_LEVELS = 6
+
 
 @dataclass(frozen=True)
 class Input:
@@ -45,11 +48,17 @@ class Input:
         )
         return value if default is None else f"coalesce({value}, {literal(default)})"
 
+    def by_level_sql(self, values: Sequence[float]) -> str:
+        """One of ``values``: the first for an unlisted level, and the others for the listed ones in order."""
+        if len(self.levels) > MAX_CASE_LEVELS:
+            return f"{literal(values)}[int(coalesce(array_position({literal(self.levels)}, {self.raw_sql()}), 0))]"
+        tests = (f"{self.raw_sql()} = {literal(level)}" for level in self.levels)
+        return f"({first_match(zip(tests, map(literal, values[1:])), literal(values[0]))})"
+
     def sql(self) -> str:
-        if self.levels:
-            return f"(coalesce(array_position({literal(self.levels)}, {self.raw_sql()}), 0) - 1D)"
+        """The number that a model sees."""
         if self.is_category:
-            return "(-1D)"
+            return self.by_level_sql([float(code) for code in range(-1, len(self.levels))])
         if (self.center, self.spread) == (0, 1):
             return self.raw_sql()
         return f"(({self.raw_sql()} - {literal(self.center)}) / {literal(self.spread)})"
@@ -103,8 +112,19 @@ class Model(ABC):
 
     def decide(self, columns: Columns) -> np.ndarray:
         """The position of the predicted class; ties go to the first."""
-        output = self.predict(columns)
-        return output.argmax(axis=0) if self.n_outputs > 1 else output[0] > 0.5
+        return self.most_probable(self.predict(columns))
+
+    def most_probable(self, predictions: np.ndarray) -> np.ndarray:
+        """Like :meth:`decide`, for predictions already made."""
+        return predictions.argmax(axis=0) if self.n_outputs > 1 else predictions[0] > 0.5
+
+    def predict_varied(self, columns: Columns, substitutes: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
+        """Predictions by output, row and substitute, with one input at a time replaced.
+
+        ``substitutes`` maps an input's position to its values: one list for each row, or one for all rows.
+        """
+        own = [column[:, None] for column in columns]
+        return {at: self.predict([*own[:at], values, *own[at + 1 :]]) for at, values in substitutes.items()}
 
     def prediction(self, output: int = 0) -> Column:
         """One output as a column over the raw features."""
@@ -112,8 +132,7 @@ class Model(ABC):
         def predict_batch(*arrays: pa.Array) -> pa.Array:
             return pa.array(self.predict(to_arrays(arrays))[output])
 
-        predict = F.arrow_udf(predict_batch, "double", F.ArrowUDFType.SCALAR)
-        return predict(*map(F.expr, self.input_sql()))
+        return F.arrow_udf(predict_batch, "double")(*map(F.expr, self.input_sql()))
 
     def transform(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """``df`` with the prediction beside it."""

@@ -81,7 +81,7 @@ class LinearModel(Model):
         """The part of a score that comes from one raw feature."""
         effect = self._effects[item.feature][output]
         if item.is_category:
-            return f"{literal(effect)}[CAST({item.sql()} AS INT) + 1]"
+            return item.by_level_sql(effect)
         return f"({literal(effect[0])} * {item.sql()})"
 
     def score_sql(self, output: int = 0) -> str:
@@ -145,7 +145,6 @@ def sigmoid(scores: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-scores))
 
 
-def softmax(scores: np.ndarray) -> np.ndarray:
-    """Probabilities along the first axis."""
-    odds = np.exp(scores - scores.max(axis=0))
-    return odds / odds.sum(axis=0)
+def softmax(scores: np.ndarray, axis: int = 0) -> np.ndarray:
+    odds = np.exp(scores - scores.max(axis, keepdims=True))
+    return odds / odds.sum(axis, keepdims=True)

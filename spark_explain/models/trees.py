@@ -6,9 +6,11 @@ scored over Arrow batches instead, with the leaf bitmasks of Lucchese et al. (Qu
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -94,26 +96,64 @@ class LeafMasks:
         places = np.concatenate([first * bits + np.arange(len(each.nodes)) for first, each in zip(words, leaves)])
         low, high = np.concatenate([each.low for each in leaves]), np.concatenate([each.high for each in leaves])
 
-        self.masks = []
-        for feature, cuts in enumerate(edges):
-            tops = np.append(cuts, np.inf)[:, None]
-            possible = np.zeros((len(tops), words[-1] * bits), dtype=bool)
-            possible[:, places] = (low[:, feature] < tops) & (tops <= high[:, feature])
-            self.masks.append(np.packbits(possible, axis=1, bitorder="little").view(f"<u{bits // 8}"))
         self.first_slots = np.arange(words[-1]) * (bits + 1)
         self.leaf_slots = places + places // bits
         self.values = np.zeros(words[-1] * (bits + 1))
         self.values[self.leaf_slots] = np.concatenate([tree.weight * tree.value[tree.feature < 0] for tree in trees])
+        # By feature and slot: a leaf takes the bins from its first up to, but not including, its end.
+        self.first_bins, self.end_bins = np.zeros((2, len(edges), len(self.values)), dtype=np.int32)
+        self.masks = []
+        for feature, cuts in enumerate(edges):
+            tops = np.append(cuts, np.inf)
+            first, end = (np.searchsorted(tops, bound[:, feature], side="right") for bound in (low, high))
+            self.first_bins[feature, self.leaf_slots], self.end_bins[feature, self.leaf_slots] = first, end
+            bins = np.arange(len(tops))[:, None]
+            possible = np.zeros((len(tops), words[-1] * bits), dtype=bool)
+            possible[:, places] = (first <= bins) & (bins < end)
+            self.masks.append(np.packbits(possible, axis=1, bitorder="little").view(f"<u{bits // 8}"))
 
     def slots(self, bins: Columns) -> Iterator[tuple[slice, np.ndarray]]:
         """The slot reached in every word, for chunks of rows small enough to stay in the cache."""
         shape = np.broadcast_shapes(*(column.shape for column in bins))
-        step = max(1, CHUNK_CELLS // (len(self.first_slots) * int(np.prod(shape[1:]))))
-        for start in range(0, shape[0], step):
-            rows = slice(start, start + step)
+        for rows in self._chunks(shape):
             parts = (masks.take(at[rows] if len(at) > 1 else at, axis=0) for masks, at in zip(self.masks, bins))
             yield rows, np.bitwise_count(combine(np.bitwise_and, parts) - 1) + self.first_slots
 
+    def curves(self, bins: Columns) -> list[np.ndarray]:
+        """Per feature, each row's score in every bin of that feature while the other features stay as they are."""
+        curves = [np.empty((len(bins[0]), len(masks))) for masks in self.masks]
+        reachable = np.bitwise_and.reduce([np.bitwise_or.reduce(masks) for masks in self.masks])
+        for rows in self._chunks(bins[0].shape):
+            own = [masks.take(at[rows], axis=0) for masks, at in zip(self.masks, bins)]
+            start = np.broadcast_to(reachable, own[0].shape)
+            earlier = accumulate(own[:-1], np.bitwise_and, initial=start)
+            later = reversed(list(accumulate(own[:0:-1], np.bitwise_and, initial=start)))
+            for feature, (before, after) in enumerate(zip(earlier, later)):
+                curves[feature][rows] = self._curve(feature, before & after)
+        return curves
+
+    def _curve(self, feature: int, possible: np.ndarray) -> np.ndarray:
+        """Each of a row's few ``possible`` leaves is a step up at its first bin and a step down at its end."""
+        width = len(self.masks[feature]) + 1
+        occupied = np.flatnonzero(possible != 0)
+        rows = occupied // possible.shape[1]
+        words, offsets = possible.take(occupied), rows * width
+        first_slots = self.first_slots.take(occupied - rows * possible.shape[1])
+        steps = np.zeros(len(possible) * width)
+        while words.size:
+            others = words & (words - 1)
+            slots = first_slots + np.bitwise_count((words ^ others) - 1)
+            values = self.values.take(slots)
+            steps += np.bincount(offsets + self.first_bins[feature].take(slots), values, len(steps))
+            steps -= np.bincount(offsets + self.end_bins[feature].take(slots), values, len(steps))
+            more = np.flatnonzero(others != 0)
+            words, offsets, first_slots = others.take(more), offsets.take(more), first_slots.take(more)
+        return steps.reshape(-1, width).cumsum(axis=1)[:, :-1]
+
+    def _chunks(self, shape: tuple[int, ...]) -> Iterator[slice]:
+        step = max(1, CHUNK_CELLS // (len(self.first_slots) * math.prod(shape[1:])))
+        return (slice(start, start + step) for start in range(0, shape[0], step))
+
 
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble(Model):
@@ -144,6 +184,16 @@ class TreeEnsemble(Model):
             scores[rows] = self.leaf_masks.values.take(slots).sum(axis=-1)
         return scores[None]
 
+    def predict_varied(self, columns: Columns, substitutes: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
+        """Small trees are scored again for each substitute; for large ones, whole curves are cheaper."""
+        if len(self.leaf_masks.first_slots) == len(self.trees):
+            return super().predict_varied(columns, substitutes)
+        curves = self.leaf_masks.curves(self.bins(columns))
+        return {
+            at: np.take_along_axis(curves[at], np.searchsorted(self.edges[at], values), axis=1)[None]
+            for at, values in substitutes.items()
+        }
+
     def expected_value(self) -> float:
         """The mean prediction over the rows that the trees were fitted on."""
         leaves = ((tree, tree.feature < 0) for tree in self.trees)

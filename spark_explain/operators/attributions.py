@@ -23,27 +23,21 @@ from spark_explain.plans.selection import column_quantiles
 OTHER = "other"
 
 
-def _ranked_cells(
-    wide: DataFrame, features: Sequence[str], sizes: Sequence[str], **cells: Sequence[str]
-) -> tuple[DataFrame, list[str]]:
-    """One row per feature with its ``cells``, and for every feature a test of whether that one ranks before it.
-
-    Larger ``sizes`` rank first, and equal ones by name.
-    """
-    places = [sorted(features).index(feature) for feature in features]
-    names = [f"_size_{at}" for at in range(len(features))]
-    sized = wide.selectExpr("*", *(f"{snap(size)} AS {name}" for size, name in zip(sizes, names)))
-    rows = list(zip(map(literal, features), map(str, places), names, *cells.values()))
-    before = [f"IF({place} < _place, {name} >= _size, {name} > _size)" for place, name in zip(places, names)]
-    return sized.selectExpr("*", stack(rows, ["feature", "_place", "_size", *cells])), before
-
-
-def _rank(before: Sequence[str]) -> str:
-    return add(["1L", *(f"IF({test}, 1L, 0L)" for test in before)])
+def _by_size_sql(features: Sequence[str], sizes: Sequence[str], contributions: Sequence[str]) -> str:
+    """An array of ``(order, feature, phi)`` by descending size, and by name among equal sizes."""
+    entries = (
+        f"struct(-{snap(size)} AS order, {literal(feature)} AS feature, {phi} AS phi)"
+        for feature, size, phi in zip(features, sizes, contributions, strict=True)
+    )
+    return f"sort_array(array({', '.join(entries)}))"
 
 
-def _by_size(explanation: Explanation, wide: DataFrame) -> tuple[DataFrame, list[str]]:
-    return _ranked_cells(wide, explanation.features, [f"abs({phi})" for phi in explanation.phi], phi=explanation.phi)
+def _largest_first(explanation: Explanation) -> DataFrame:
+    """``keep``, ``base_value``, the explained ``_output`` and the row's contributions in order as ``_ranked``."""
+    ranked = _by_size_sql(explanation.features, [f"abs({phi})" for phi in explanation.phi], explanation.phi)
+    return explanation.frame.selectExpr(
+        *quoted(explanation.keep), "base_value", f"{explanation.output_sql} AS _output", f"{ranked} AS _ranked"
+    )
 
 
 def mean_contributions(explanation: Explanation, by: Sequence[str] = ()) -> DataFrame:
@@ -51,12 +45,17 @@ def mean_contributions(explanation: Explanation, by: Sequence[str] = ()) -> Data
 
     This is one aggregate with a row per group, so it also runs on a stream.
     """
-    signed = {f"mean_{phi}": snap(f"avg({phi})") for phi in explanation.phi}
-    sizes = {f"size_{phi}": snap(f"avg(abs({phi}))") for phi in explanation.phi}
-    means = aggregate(explanation.frame, by, n_rows="count(*)", **signed, **sizes)
-    cells, before = _ranked_cells(means, explanation.features, list(sizes), mean_phi=list(signed))
-    return cells.selectExpr(
-        *quoted(by), "feature", "n_rows", "mean_phi", "_size AS mean_abs_phi", f"{_rank(before)} AS feature_rank"
+    signed = {f"sum_{phi}": f"sum({phi})" for phi in explanation.phi}
+    sizes = {f"size_{phi}": f"sum(abs({phi}))" for phi in explanation.phi}
+    sums = aggregate(explanation.frame, by, n_rows="count(*)", **signed, **sizes)
+    ranked = _by_size_sql(explanation.features, *([f"({name} / n_rows)" for name in own] for own in (sizes, signed)))
+    return sums.selectExpr(*quoted(by), "n_rows", f"posexplode({ranked}) AS (_place, _entry)").selectExpr(
+        *quoted(by),
+        "_entry.feature",
+        "n_rows",
+        f"{snap('_entry.phi')} AS mean_phi",
+        "abs(_entry.order) AS mean_abs_phi",
+        "_place + 1L AS feature_rank",
     )
 
 
@@ -78,43 +77,45 @@ def waterfall(explanation: Explanation, steps: int = 10) -> DataFrame:
 
     If there are more features than ``steps``, the last step sums the smallest under the name ``other``.
     """
-    cells, before = _by_size(explanation, explanation.frame)
-    larger = add([f"IF({test}, {phi}, 0D)" for test, phi in zip(before, explanation.phi)])
-    placed = cells.selectExpr(
-        *quoted(explanation.keep),
-        f"{_rank(before)} AS step_no",
-        "feature",
-        "phi",
-        "base_value",
-        f"{explanation.output_sql} - {larger} AS end_value",
-    ).where(f"step_no <= {steps}")
-    merged = f"step_no = {steps}" if len(explanation.features) > steps else "FALSE"
+    shown = min(steps, len(explanation.features))
+    larger = add([f"IF({at} < _place, _phi_{at}, 0D)" for at in range(shown)])
+    placed = _by_place(explanation, shown).selectExpr("*", f"_output - {larger} AS end_value")
+    merged = f"_place = {steps - 1}" if len(explanation.features) > steps else "FALSE"
     return placed.selectExpr(
         *quoted(explanation.keep),
-        "step_no",
-        f"IF({merged}, {literal(OTHER)}, feature) AS term",
-        f"IF({merged}, {snap('(end_value - base_value)')}, phi) AS phi",
-        f"IF({merged}, base_value, end_value - phi) AS start_value",
+        "_place + 1L AS step_no",
+        f"IF({merged}, {literal(OTHER)}, _entry.feature) AS term",
+        f"IF({merged}, {snap('(end_value - base_value)')}, _entry.phi) AS phi",
+        f"IF({merged}, base_value, end_value - _entry.phi) AS start_value",
         "end_value",
     )
 
 
 def force_segments(explanation: Explanation) -> DataFrame:
     """Per row, the contributions that push ``up`` and ``down``, stacked outwards from the output, largest first."""
-    cells, before = _by_size(explanation, explanation.frame.selectExpr("*", f"{explanation.output_sql} AS _output"))
-    earlier = [f"(({phi} > 0) = (phi > 0) AND {test})" for test, phi in zip(before, explanation.phi)]
-    inner = add([f"IF({test}, {phi}, 0D)" for test, phi in zip(earlier, explanation.phi)])
-    segments = cells.where(f"abs(phi) > {literal(NEGLIGIBLE)}").selectExpr(
+    places = range(len(explanation.features))
+    inside = [f"{at} < _place AND (_phi_{at} > 0) = (_entry.phi > 0)" for at in places]
+    pushes = _by_place(explanation, len(places)).where(f"abs(_entry.phi) > {literal(NEGLIGIBLE)}")
+    segments = pushes.selectExpr(
         *quoted(explanation.keep),
-        "feature",
-        "IF(phi > 0, 'up', 'down') AS direction",
-        f"{_rank(earlier)} AS segment_no",
-        "phi",
-        f"_output - {inner} AS inner_edge",
+        "_entry.feature",
+        "IF(_entry.phi > 0, 'up', 'down') AS direction",
+        f"1 + {add([f'IF({inside[at]}, 1L, 0L)' for at in places])} AS segment_no",
+        "_entry.phi",
+        f"_output - {add([f'IF({inside[at]}, _phi_{at}, 0D)' for at in places])} AS inner_edge",
     )
     return segments.selectExpr("*", "inner_edge - phi AS outer_edge")
 
 
+def _by_place(explanation: Explanation, places: int) -> DataFrame:
+    """A row for each of a row's largest contributions, as ``_place`` and ``_entry``.
+
+    All of them also stand beside it as ``_phi_<place>``, so that running totals need no window.
+    """
+    ranked = _largest_first(explanation).selectExpr("*", *(f"_ranked[{at}].phi AS _phi_{at}" for at in range(places)))
+    return ranked.selectExpr("*", f"posexplode(slice(_ranked, 1, {places})) AS (_place, _entry)")
+
+
 def beeswarm(explanation: Explanation) -> DataFrame:
     """Every contribution with its feature's rank, and its input scaled from the 5th to the 95th percentile."""
     stored = replace(explanation, frame=cut_lineage(explanation.frame))
@@ -141,12 +142,9 @@ def additivity(explanation: Explanation, prediction: str) -> DataFrame:
 
 def top_feature(explanation: Explanation) -> DataFrame:
     """Per row, the feature with the largest absolute contribution (the first by name on a tie) and that value."""
-    ranked = [
-        f"struct(-{snap(f'abs({phi})')} AS size, {literal(feature)} AS feature, {phi} AS phi)"
-        for feature, phi in zip(explanation.features, explanation.phi)
-    ]
-    top = explanation.frame.selectExpr(*quoted(explanation.keep), f"array_min(array({', '.join(ranked)})) AS _top")
-    return top.selectExpr(*quoted(explanation.keep), "_top.feature AS top_feature", "_top.phi AS top_phi")
+    return _largest_first(explanation).selectExpr(
+        *quoted(explanation.keep), "_ranked[0].feature AS top_feature", "_ranked[0].phi AS top_phi"
+    )
 
 
 def side_by_side(

@@ -26,7 +26,7 @@ from spark_explain.plans.batches import Columns
 from spark_explain.plans.blocks import Block, RowBlocks
 from spark_explain.plans.layout import aggregate
 
-ROUNDS_PER_UPDATE = 6
+ROUNDS_PER_UPDATE = 12
 
 
 @dataclass(frozen=True)

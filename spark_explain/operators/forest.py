@@ -80,20 +80,21 @@ def _open_nodes(forest: Forest, number: int, sapling: Sapling) -> bool:
 
 
 def _search_level(blocks: RowBlocks, binning: Binning, growing: list[tuple[Forest, int, Sapling]]) -> dict[int, Splits]:
+    """One pass: the best splits of the open nodes, by position in ``growing``."""
     table, sizes = poisson_table(), binning.sizes
     seeds = [np.random.SeedSequence([forest.seed, number]) for forest, number, _ in growing]
     multipliers = [seed.generate_state(1, np.uint64)[0] | np.uint64(1) for seed in seeds]
 
-    def histograms(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    def histograms(block: Block) -> Iterator[tuple[int, Block]]:
         all_bins, hashes, labels = block
         for at, ((_, _, sapling), multiplier) in enumerate(zip(growing, multipliers)):
             weights = keyed_weights(table, hashes, multiplier)
             drawn = np.flatnonzero(weights)
             bins, weights = all_bins.take(drawn, axis=1), weights.take(drawn).astype(float)
-            yield at, sapling.histogram(bins, sapling.route(bins), [weights, weights * labels.take(drawn)], sizes)
+            yield at, [sapling.histogram(bins, sapling.route(bins), [weights, weights * labels.take(drawn)], sizes)]
 
-    def search(at: int, histogram: np.ndarray) -> Splits:
+    def search(at: int, sums: Block) -> Splits:
         forest, _, sapling = growing[at]
-        return sapling.best_splits(histogram, binning, forest.min_leaf)
+        return sapling.best_splits(sums[0], binning, forest.min_leaf)
 
-    return blocks.total_by_key(histograms, search)
+    return {at: Splits(*found) for at, found in blocks.total_by_key(histograms, search).items()}

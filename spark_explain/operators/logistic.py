@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from spark_explain.functions.expressions import finite_or_null, quote
 from spark_explain.models.base import Input, require_inputs
-from spark_explain.models.linear import LinearModel, Link, Term
+from spark_explain.models.linear import LinearModel, Link, Term, sigmoid, softmax
 from spark_explain.plans.batches import Columns
 from spark_explain.plans.blocks import Block, RowBlocks
 from spark_explain.plans.layout import aggregate, collect_bounded
@@ -23,7 +23,8 @@ MAX_CLASSES = 256
 MAX_PASSES = 60
 STEP_TOLERANCE = 1e-5
 CONSTANT_BELOW = 1e-12
-CHUNK_ROWS = 2048
+CHUNK_CELLS = 1 << 17
+MIN_CHUNK_ROWS = 256
 
 
 def class_counts(df: DataFrame, label: str) -> dict[str, int]:
@@ -32,21 +33,22 @@ def class_counts(df: DataFrame, label: str) -> dict[str, int]:
     return dict(sorted(collect_bounded(aggregate(labels, ["label"], n="count(*)"), MAX_CLASSES, "classes")))
 
 
-def _loss_terms(design: np.ndarray, labels: np.ndarray, trains: np.ndarray, theta: np.ndarray, binary: bool) -> list:
-    """Loss, gradient and Hessian of each model. A binary model's first class has the fixed score 0."""
-    scores = theta @ design
+def _loss_terms(design: np.ndarray, labels: np.ndarray, trains: np.ndarray, theta: np.ndarray, binary: bool) -> Block:
+    """Loss, gradient and Hessian of each model, over the rows that it ``trains`` on."""
+    scores = (theta.reshape(-1, len(design)) @ design).reshape(*theta.shape[:2], -1)
     if binary:
-        scores = np.concatenate([np.zeros_like(scores), scores], axis=1)
-    scores -= scores.max(axis=1, keepdims=True)
-    odds = np.exp(scores)
-    total = odds.sum(axis=1)
-    truth = labels == np.arange(scores.shape[1])[:, None]
-    loss = ((np.log(total) - (scores * truth).sum(axis=1)) * trains).sum(axis=1)
-    chances, truth = (odds / total[:, None])[:, binary:], truth[binary:]
-    weighted = chances * trains[:, None]
-    curvature = weighted[:, :, None] * (np.eye(len(truth))[:, :, None] - chances[:, None])
-    hessian = (curvature[..., None, :] * design) @ design.T
-    return [loss, (weighted - truth * trains[:, None]) @ design.T, hessian.swapaxes(2, 3)]
+        truth, chances = labels[None] == 1, sigmoid(scores)
+        margins = scores[:, 0] * (2.0 * labels - 1)
+        losses = np.maximum(-margins, 0) - np.log(np.maximum(chances[:, 0], 1 - chances[:, 0]))
+    else:
+        truth, chances = labels == np.arange(scores.shape[1])[:, None], softmax(scores, axis=1)
+        losses = scores.max(axis=1) - (scores * truth).sum(axis=1) - np.log(chances.max(axis=1))
+    weights = trains[:, None].astype(float)
+    gradient = ((chances - truth) * weights) @ design.T
+    curvature = (chances * weights)[:, :, None] * (np.eye(len(truth))[:, :, None] - chances[:, None])
+    hessian = (curvature[..., None, :] * design).reshape(-1, len(labels)) @ design.T
+    by_parameter = hessian.reshape(*curvature.shape[:3], len(design), len(design)).swapaxes(2, 3)
+    return np.vecdot(losses, weights[:, 0]), gradient, by_parameter
 
 
 class LogisticRows:
@@ -122,11 +124,12 @@ class LogisticRows:
         theta[..., 0] = intercepts
         penalties = np.broadcast_to(penalties[:, None], theta.shape)
         step, best = np.zeros_like(theta), np.full(len(theta), np.inf)
+        chunk_rows = max(MIN_CHUNK_ROWS, CHUNK_CELLS // (theta.size * theta.shape[1]))
 
         def sums(block: Block) -> list[np.ndarray]:
             values, labels, trains = block
             design = np.insert((values - center[:, None]) / scale[:, None], 0, 1, axis=0)
-            chunks = (slice(start, start + CHUNK_ROWS) for start in range(0, len(labels), CHUNK_ROWS))
+            chunks = (slice(start, start + chunk_rows) for start in range(0, len(labels), chunk_rows))
             parts = [_loss_terms(design[:, at], labels[at], trains[:, at], theta, binary) for at in chunks]
             return [sum(terms) for terms in zip(*parts)]
 

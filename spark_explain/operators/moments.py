@@ -114,8 +114,11 @@ class Moments:
         return [f"CAST({item.sql()} + {offset} AS INT)" for item, offset in zip(inputs, self.level_offsets)]
 
     @classmethod
-    def measure(cls, df: DataFrame, regression: Regression, groups: str | None = None) -> Moments:
-        origin = typical_values(df, regression)
+    def measure(
+        cls, df: DataFrame, regression: Regression, groups: str | None = None, origin: Sequence[float] | None = None
+    ) -> Moments:
+        """Scan ``df``. Pass the ``origin`` if looking at a few of its rows would start a shuffle."""
+        origin = origin or typical_values(df, regression)
         return cls.from_table(moment_table(df, regression, origin, groups), regression, origin)
 
     @classmethod

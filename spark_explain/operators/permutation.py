@@ -38,23 +38,34 @@ def _shuffled_losses(
     model: Model, metric: Metric, columns: Columns, truth: np.ndarray, repeats: int, random: np.random.Generator
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """Each row's own loss, and per feature its loss by row and repeat with that feature shuffled."""
-    truth, columns = truth[:, None], [column[:, None] for column in columns]
 
-    def loss(changed: Columns) -> np.ndarray:
-        return np.square(model.predict(changed)[0] - truth) if metric == Metric.R2 else model.decide(changed) != truth
+    def loss(predictions: np.ndarray) -> np.ndarray:
+        if metric == Metric.R2:
+            return np.square(predictions[0] - truth[:, None])
+        return (model.most_probable(predictions) != truth[:, None]).astype(float)
 
-    shuffled = []
+    substitutes, picks = {}, {}
     for at, column in enumerate(columns):
-        cycles = random.permuted(np.tile(np.arange(len(truth)), (repeats, 1)), axis=1).T
-        donors = np.empty_like(cycles)
-        np.put_along_axis(donors, cycles, np.roll(cycles, -1, axis=0), axis=0)
-        distinct, codes = np.unique(column[:, 0], return_inverse=True)
+        donors = _random_cycles(len(column), repeats, random)
+        distinct, codes = np.unique(column, return_inverse=True)
         if len(distinct) < repeats:
-            losses = loss([*columns[:at], distinct[None], *columns[at + 1 :]])
-            shuffled.append(np.take_along_axis(losses, codes[donors], axis=1))
+            # Trying each value once is cheaper than trying each donor.
+            substitutes[at], picks[at] = distinct[None], codes[donors]
         else:
-            shuffled.append(loss([*columns[:at], column[donors, 0], *columns[at + 1 :]]))
-    return loss(columns).astype(float), shuffled
+            substitutes[at] = column[donors]
+    shuffled = [
+        np.take_along_axis(loss(predictions), picks[at], axis=1) if at in picks else loss(predictions)
+        for at, predictions in model.predict_varied(columns, substitutes).items()
+    ]
+    return loss(model.predict([column[:, None] for column in columns])), shuffled
+
+
+def _random_cycles(size: int, repeats: int, random: np.random.Generator) -> np.ndarray:
+    """By row and repeat, the next row along a random cycle through all rows."""
+    cycles = random.permuted(np.tile(np.arange(size), (repeats, 1)), axis=1).T
+    donors = np.empty_like(cycles)
+    np.put_along_axis(donors, cycles, np.roll(cycles, -1, axis=0), axis=0)
+    return donors
 
 
 def permutation_importance(

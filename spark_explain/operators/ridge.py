@@ -204,7 +204,9 @@ def leave_one_out_errors(
     return (sums[:, :1] + sums[:, 1:]) / [[path.n_rows] for path in paths], sums[:, 1:].argmin(axis=1)
 
 
-def fit_ridge_cv(df: DataFrame, regression: Regression, alphas: Sequence[float] = ALPHAS) -> tuple[RidgeFit, list[float]]:
+def fit_ridge_cv(
+    df: DataFrame, regression: Regression, alphas: Sequence[float] = ALPHAS
+) -> tuple[RidgeFit, list[float]]:
     """The fit with the penalty of least leave-one-out error, and the error of every penalty."""
     moments = Moments.measure(df, regression)
     path = RidgePath(moments, moments.total())

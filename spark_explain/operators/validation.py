@@ -34,9 +34,9 @@ class RidgeFolds:
     and scaling from that sum, so held-out rows reach nothing that is learned.
     """
 
-    def __init__(self, df: DataFrame, regression: Regression, folds: Folds):
+    def __init__(self, df: DataFrame, regression: Regression, folds: Folds, origin: Sequence[float] | None = None):
         self.df, self.regression, self.folds = df, regression, folds
-        self.moments = Moments.measure(df, regression, folds.long_sql())
+        self.moments = Moments.measure(df, regression, folds.long_sql(), origin)
 
     def _paths(self, without: Sequence[str] = ()) -> dict[Fit, RidgePath]:
         paths = {}

@@ -1,83 +1,112 @@
 """Cached blocks of rows for iterative fits.
 
-A fit makes tens of passes over the same rows. Planning a query and converting the rows for each
-pass costs more than the pass itself, so they are packed once into cached NumPy blocks. A lost block
-is rebuilt from its lineage.
+A fit makes tens of passes over the same rows, and converting them for NumPy costs more than a pass does.
+So they are packed once into a DataFrame that has a block of arrays in each row. It is checkpointed and
+cached: passes read memory, and a lost executor's blocks come back from the shared folder.
 """
 
 from __future__ import annotations
 
+import io
 import math
-import pickle
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from spark_explain.plans.batches import Columns, regroup, select_arguments, to_arrays
-from spark_explain.plans.layout import shared_folder
+from spark_explain.plans.layout import cut_lineage
 
-Block = tuple[np.ndarray, ...]
+Block = Sequence[np.ndarray]
+Batches = Iterator[pa.RecordBatch]
 
-FAN_IN = 32
-UPDATES_PER_CHECKPOINT = 10
+# The most partial sums that meet in one place.
+FAN_IN = 64
+
+_SCHEMA = "key long, arrays array<binary>"
 
 
 class RowBlocks:
     """The ``arguments`` of ``df``, turned into blocks by ``prepare``. Use it as a context manager."""
 
     def __init__(self, df: DataFrame, arguments: Sequence[str], prepare: Callable[[Columns], Block]):
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pack_rows(batches: Batches) -> Batches:
             for batch in regroup(batches):
-                yield pa.record_batch({"block": [pickle.dumps(prepare(to_arrays(batch.columns)))]})
+                yield _pack(0, prepare(to_arrays(batch.columns)))
 
-        packed = select_arguments(df, arguments).mapInArrow(pack, "block binary")
-        self._spark = df.sparkSession
-        self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
-        self._replaced: list[RDD] = []
-        self._updates = 0
+        self._blocks = cut_lineage(select_arguments(df, arguments).mapInArrow(pack_rows, _SCHEMA)).persist()
+        tasks = self._blocks.selectExpr("spark_partition_id() + 1 AS task")
+        self._n_tasks = tasks.selectExpr("coalesce(max(task), 1)").first()[0]
 
     def __enter__(self) -> RowBlocks:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._replaced.append(self._blocks)
-        self._release_replaced()
+        self._blocks.unpersist()
 
-    def total(self, function: Callable[[Block], list[np.ndarray]]) -> list[np.ndarray]:
+    def total(self, function: Callable[[Block], Block]) -> Block:
         """The sums over all blocks of each array that ``function`` returns; empty without rows."""
-        depth = max(1, math.ceil(math.log(max(self._blocks.getNumPartitions(), 1), FAN_IN)))
-        sums = self._blocks.map(function).treeAggregate([], _add_arrays, _add_arrays, depth)
-        self._release_replaced()
-        return sums
+        partials, count = self._partial_sums(lambda block: [(0, function(block))]), self._n_tasks
+        while count > FAN_IN:
+            count = math.ceil(count / FAN_IN)
+            partials = partials.repartition(count).mapInArrow(_merge_sums, _SCHEMA)
+        return _sum_by_key(_unpack(partials.toArrow().to_batches())).get(0, [])
 
     def total_by_key(
-        self,
-        function: Callable[[Block], Iterable[tuple[Hashable, np.ndarray]]],
-        finish: Callable[[Hashable, np.ndarray], Any],
-    ) -> dict[Hashable, Any]:
+        self, function: Callable[[Block], Iterable[tuple[int, Block]]], finish: Callable[[int, Block], Block]
+    ) -> dict[int, Block]:
         """Sum arrays by key and ``finish`` each sum on the executors; for sums too large to collect."""
-        sums = self._blocks.flatMap(function).reduceByKey(np.add, self._blocks.getNumPartitions() or 1)
-        finished = sums.map(lambda pair: (pair[0], finish(*pair))).collectAsMap()
-        self._release_replaced()
-        return finished
+
+        def finish_sums(batches: Batches) -> Batches:
+            for key, sums in _sum_by_key(_unpack(batches)).items():
+                yield _pack(key, finish(key, sums))
+
+        by_key = self._partial_sums(function).repartition(self._n_tasks, "key")
+        return dict(_unpack(by_key.mapInArrow(finish_sums, _SCHEMA).toArrow().to_batches()))
 
     def update(self, function: Callable[[Block], Block]) -> None:
-        """Replace every block during the next pass. Regular checkpoints keep the lineage short."""
-        self._replaced.append(self._blocks)
-        self._blocks = self._blocks.map(function).persist(StorageLevel.MEMORY_AND_DISK)
-        self._updates += 1
-        if self._updates % UPDATES_PER_CHECKPOINT == 0:
-            shared_folder(self._spark)
-            self._blocks.checkpoint()
+        """Replace every block."""
+
+        def update_blocks(batches: Batches) -> Batches:
+            for key, block in _unpack(batches):
+                yield _pack(key, function(block))
+
+        updated = cut_lineage(self._blocks.mapInArrow(update_blocks, _SCHEMA))
+        self._blocks.unpersist()
+        self._blocks = updated.persist()
+
+    def _partial_sums(self, function: Callable[[Block], Iterable[tuple[int, Block]]]) -> DataFrame:
+        """One row per task and key."""
+
+        def sum_blocks(batches: Batches) -> Batches:
+            results = (result for _, block in _unpack(batches) for result in function(block))
+            for key, sums in _sum_by_key(results).items():
+                yield _pack(key, sums)
+
+        return self._blocks.mapInArrow(sum_blocks, _SCHEMA)
+
+
+def _pack(key: int, arrays: Block) -> pa.RecordBatch:
+    buffers = [io.BytesIO() for _ in arrays]
+    for buffer, array in zip(buffers, arrays):
+        np.save(buffer, array)
+    return pa.record_batch({"key": [key], "arrays": [[buffer.getvalue() for buffer in buffers]]})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+    for batch in batches:
+        for key, arrays in zip(batch["key"].to_pylist(), batch["arrays"]):
+            yield key, [np.load(io.BytesIO(array)) for array in arrays.as_py()]
+
 
-    def _release_replaced(self) -> None:
-        while self._replaced:
-            self._replaced.pop().unpersist()
+def _sum_by_key(results: Iterable[tuple[int, Block]]) -> dict[int, Block]:
+    sums: dict[int, Block] = {}
+    for key, arrays in results:
+        sums[key] = [a + b for a, b in zip(sums[key], arrays, strict=True)] if key in sums else arrays
+    return sums
 
 
-def _add_arrays(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
-    return [a + b for a, b in zip(left, right, strict=True)] if left and right else left or right
+def _merge_sums(batches: Batches) -> Batches:
+    for key, sums in _sum_by_key(_unpack(batches)).items():
+        yield _pack(key, sums)

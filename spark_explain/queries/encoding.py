@@ -74,7 +74,7 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return design.as_long(datasets.deliveries(spark, data_dir), ["delivery_id"])
 
 
-def pipeline_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def mllib_classifier_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaling and an MLlib classifier as one ``Pipeline``: each row's named design columns and its probability."""
     numbers = list(datasets.CENSUS_NUMBERS)
     usable = datasets.table(spark, data_dir, "census_income", datasets.COMPLETE_CENSUS)

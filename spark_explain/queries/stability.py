@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spark_explain import datasets
 from spark_explain.datasets import KEY
 from spark_explain.operators import validation
+from spark_explain.operators.moments import typical_values
 from spark_explain.operators.sampling import Folds
 from spark_explain.operators.validation import RidgeFolds, fold_coefficients, summarize_scores
 from spark_explain.plans.layout import cut_lineage, spread, together
@@ -19,9 +20,9 @@ _FIT = ("repeat_no", "fold", "feature")
 
 def wage_folds(answers: DataFrame) -> RidgeFolds:
     """The 25 refits of the standardised log-wage model on the complete ``answers``."""
-    folds = Folds()
-    rows = folds.by_hash(spread(datasets.COMPLETE_ANSWERS.usable(answers), KEY), KEY)
-    return RidgeFolds(rows, datasets.LOG_WAGE_STANDARDIZED, folds)
+    folds, complete, regression = Folds(), datasets.COMPLETE_ANSWERS.usable(answers), datasets.LOG_WAGE_STANDARDIZED
+    rows = folds.by_hash(spread(complete, KEY), KEY)
+    return RidgeFolds(rows, regression, folds, origin=typical_values(complete, regression))
 
 
 def cross_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

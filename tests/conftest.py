@@ -22,12 +22,11 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

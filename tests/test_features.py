@@ -52,7 +52,7 @@ def test_vocabulary_codes_are_the_same_at_every_size(frame, monkeypatch, many_sl
 
 
 def test_a_design_feeds_an_mllib_pipeline(spark, data_dir, read):
-    rows = ordered(encoding.pipeline_features(spark, data_dir), "row_id")
+    rows = ordered(encoding.mllib_classifier_features(spark, data_dir), "row_id")
     train = rows[rows.split == "train"].merge(read("census_income")[["row_id", "income_class"]])
     assert train.age.std(ddof=0) == pytest.approx(1)
     assert train.probability.mean() == pytest.approx((train.income_class == "upper").mean(), abs=1e-3)

@@ -5,9 +5,9 @@ import pandas as pd
 import pytest
 from comparing import assert_rows, ordered
 
-from spark_explain.plans import lookup
+from spark_explain.plans import blocks, lookup
 from spark_explain.plans.batches import sum_batches
-from spark_explain.plans.blocks import UPDATES_PER_CHECKPOINT, RowBlocks
+from spark_explain.plans.blocks import RowBlocks
 from spark_explain.plans.layout import TooLargeError, collect_bounded, cut_lineage
 from spark_explain.plans.ordering import SLICE, group_quantiles, row_numbers, slice_by_range, sliced_value_counts
 from spark_explain.plans.selection import column_quantiles
@@ -79,12 +79,22 @@ def test_sum_batches_with_and_without_rows(spark):
     assert sum_batches(spark.range(100).where("id < 0"), ["id"], sums, [3]).tolist() == [0, 0, 0]
 
 
-def test_blocks_are_rebuilt_after_their_cache_is_lost(spark):
-    with RowBlocks(spark.range(0, 100, 1, 3), ["id"], tuple) as blocks:
-        for updates in range(1, UPDATES_PER_CHECKPOINT + 3):
-            blocks.update(lambda block: (block[0] + 1,))
-            assert blocks.total(lambda block: [block[0].sum()]) == [4950 + 100 * updates]
-            if updates % 3 == 0:
+def test_blocks_come_back_after_their_cache_is_lost(spark):
+    with RowBlocks(spark.range(0, 100, 1, 3), ["id"], tuple) as rows:
+        for updates in range(1, 5):
+            rows.update(lambda block: (block[0] + 1,))
+            assert rows.total(lambda block: [block[0].sum()]) == [4950 + 100 * updates]
+            if updates % 2:
                 for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                     cached.unpersist(True)
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_sums_of_many_tasks_are_merged_in_stages(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN_IN", 3)
+    with RowBlocks(spark.range(0, 100, 1, 11), ["id"], tuple) as rows:
+        assert rows.total(lambda block: [block[0].sum(), len(block[0])]) == [4950, 100]
+        by_parity = rows.total_by_key(
+            lambda block: [(odd, [block[0][block[0] % 2 == odd].sum()]) for odd in (0, 1)], lambda _, sums: [-sums[0]]
+        )
+    assert by_parity == {0: [-2450], 1: [-2500]}

@@ -37,6 +37,9 @@ def test_bitmask_scoring_equals_walking_the_trees(leaves):
     np.testing.assert_allclose(model.predict(list(rows.T))[0], brute_force.ensemble(model, rows))
     crossed = model.predict([rows[:, :1], others[None, :, 1], rows[:, 2:]])[0]
     np.testing.assert_allclose(crossed, brute_force.ensemble(model, brute_force.mixed(rows, others, {0, 2})))
+    for at, varied in model.predict_varied(list(rows.T), {at: others[None, :, at] for at in range(3)}).items():
+        expected = brute_force.ensemble(model, brute_force.mixed(rows, others, {0, 1, 2} - {at}))
+        np.testing.assert_allclose(varied[0], expected, atol=1e-12)
 
 
 @pytest.mark.parametrize("max_cells", [0, regression_tree.MAX_HISTOGRAM_CELLS])
