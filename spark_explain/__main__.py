@@ -12,10 +12,13 @@ from spark_explain.sources.published import Output
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the query that the command line names, and print the first rows of its result."""
     queries = catalog()
     listing = "\n".join(f"  {name:28}{inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())
     parser = argparse.ArgumentParser(
-        prog="python -m spark_explain", epilog=f"names:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
+        prog="python -m spark_explain",
+        epilog=f"names:\n{listing}",
+        formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("name", choices=queries, metavar="NAME")
     parser.add_argument("data_dir", help="the folder with the input tables, as <table>.parquet")

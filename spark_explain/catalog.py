@@ -18,15 +18,27 @@ from spark_explain.queries import (
     fitting,
     importance,
     loading,
+    mllib_models,
     splitting,
     stability,
     what_if,
 )
 
-MODULES = (
-    *(ingest, wages, classifiers, pitfalls),
-    *(loading, splitting, encoding, fitting, evaluation, stability, importance),
-    *(explaining, attribution, distributions, what_if, feed),
+JOB_MODULES = (ingest, wages, classifiers, pitfalls)
+QUERY_MODULES = (
+    loading,
+    splitting,
+    encoding,
+    fitting,
+    evaluation,
+    stability,
+    importance,
+    explaining,
+    attribution,
+    distributions,
+    what_if,
+    mllib_models,
+    feed,
 )
 
 
@@ -40,7 +52,7 @@ def catalog() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``(spark, data_dir)`` that the query and job modules define."""
     return {
         name: function
-        for module in MODULES
+        for module in JOB_MODULES + QUERY_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_query(function)
     }

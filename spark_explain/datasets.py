@@ -4,50 +4,53 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import all_finite, is_finite, literal
-from spark_explain.models.base import Input
+from spark_explain.functions import sql
+from spark_explain.functions.columns import col
 from spark_explain.models.linear import LinearModel, Link
 from spark_explain.models.trees import TreeEnsemble
-from spark_explain.operators.features import ColumnTransform, MeanImpute, Ordinal
-from spark_explain.operators.moments import Regression
-from spark_explain.operators.sampling import keyed_sample
-from spark_explain.operators.shapley import Background
-from spark_explain.plans.layout import spread
+from spark_explain.operators.sampling import hash_split
 from spark_explain.sources.model_tables import load_linear_model, load_tree_model
 from spark_explain.sources.screening import Screen
-from spark_explain.sources.tables import Field, read_table, require_fields
+from spark_explain.sources.tables import CATEGORY, NUMBER, TARGET, Field, read_table, require_fields
 
-KEY = "row_id"
+KEY, AREA, DELIVERY = "row_id", "area_id", "delivery_id"
 UNIQUELY_KEYED = ("wage_survey", "census_income", "flowers", "bit_pairs")
-LINEAR_SEED, BOOSTING_SEED = 42, 0
+SEED, BOOSTING_SEED = 42, 0
 
-WAGE_NUMBERS = ("education", "experience", "age")
-WAGE_CATEGORIES = ("south", "sex", "union_status", "race", "occupation", "sector", "marr")
-WAGE_INDICATOR_ORDER = ("race", "occupation", "sector", "marr", "union_status", "sex", "south")
-WAGE_FEATURES = ("education", "south", "sex", "experience", "union_status", "age", "race", "occupation", "sector", "marr")
 WAGE_FIELDS = (
-    *(Field(name, "number" if name in WAGE_NUMBERS else "category") for name in WAGE_FEATURES),
-    Field("wage", "number", "target"),
+    Field("education", NUMBER),
+    Field("south", CATEGORY),
+    Field("sex", CATEGORY),
+    Field("experience", NUMBER),
+    Field("union_status", CATEGORY),
+    Field("age", NUMBER),
+    Field("race", CATEGORY),
+    Field("occupation", CATEGORY),
+    Field("sector", CATEGORY),
+    Field("marr", CATEGORY),
+    Field("wage", NUMBER, TARGET),
 )
+WAGE_FEATURES = tuple(field.name for field in WAGE_FIELDS if field.role != TARGET)
+WAGE_NUMBERS = ("education", "experience", "age")
+WAGE_CATEGORIES = tuple(field.name for field in WAGE_FIELDS if field.kind == CATEGORY)
+WAGE_INDICATOR_ORDER = ("race", "occupation", "sector", "marr", "union_status", "sex", "south")
 FEED_SCHEMA = ", ".join(
     [
         "delivery_id long, row_id long, area_id long, surveyed_at timestamp_ntz, received_at timestamp_ntz",
-        *(f"{field.name} {'double' if field.kind == 'number' else 'string'}" for field in WAGE_FIELDS),
+        *(f"{field.name} {'double' if field.kind == NUMBER else 'string'}" for field in WAGE_FIELDS),
     ]
 )
 # Wages of 0 and -1 are refusal codes.
-HAS_WAGE = Screen({"missing_wage": is_finite("wage"), "wage_not_positive": "wage > 0"})
-COMPLETE_ANSWERS = Screen({"missing_number": all_finite(WAGE_NUMBERS)}) & HAS_WAGE
-KNOWN_WAGE = f"IF({HAS_WAGE.condition}, wage, NULL)"
-LOG_WAGE = Regression(WAGE_INDICATOR_ORDER, WAGE_NUMBERS, "wage", Link.LOG10)
-LOG_WAGE_STANDARDIZED = Regression(WAGE_INDICATOR_ORDER, WAGE_NUMBERS, "wage", Link.LOG10, standardize=True)
+HAS_WAGE = Screen({"missing_wage": sql.all_finite(["wage"]), "wage_not_positive": "wage > 0"})
+COMPLETE_ANSWERS = Screen({"missing_number": sql.all_finite(WAGE_NUMBERS)}) & HAS_WAGE
 
 CENSUS_NUMBERS = ("age", "fnlwgt", "education_num", "capital_gain", "capital_loss", "hours_per_week")
 INCOME_CLASSES = ("lower", "upper")
-HAS_INCOME_CLASS = Screen({"unknown_class": f"income_class IN ({', '.join(map(literal, INCOME_CLASSES))})"})
-COMPLETE_CENSUS = Screen({"missing_number": all_finite(CENSUS_NUMBERS)}) & HAS_INCOME_CLASS
+HAS_INCOME_CLASS = Screen({"unknown_class": f"income_class IN {INCOME_CLASSES}"})
+COMPLETE_CENSUS = Screen({"missing_number": sql.all_finite(CENSUS_NUMBERS)}) & HAS_INCOME_CLASS
 
 PASSENGER_CATEGORIES = ("pclass", "sex", "embarked")
 PASSENGER_NUMBERS = ("age", "sibsp", "parch", "fare")
@@ -55,58 +58,81 @@ PASSENGER_FEATURES = PASSENGER_CATEGORIES + PASSENGER_NUMBERS
 HAS_OUTCOME = Screen({"unlabelled": "survived IN (0, 1)"})
 
 FLOWER_WIDTHS = ("sepal_width", "petal_width")
-COMPLETE_FLOWERS = Screen({"missing_width": all_finite(FLOWER_WIDTHS), "unlabelled": "species IS NOT NULL"})
-
+COMPLETE_FLOWERS = Screen({"missing_width": sql.all_finite(FLOWER_WIDTHS), "unlabelled": "species IS NOT NULL"})
 
-def table(spark: SparkSession, data_dir: str, name: str, screen: Screen | None = None) -> DataFrame:
-    """A table with unique row ids, or its usable rows, laid out for costly per-row work."""
-    rows = read_table(spark, data_dir, name)
-    return spread(screen.usable(rows) if screen else rows, KEY)
 
-
-def wage_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All respondents, after a check of their columns and types."""
+def respondents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of ``wage_survey``, after a check of its columns and types."""
     rows = read_table(spark, data_dir, "wage_survey")
     require_fields(rows, WAGE_FIELDS)
     return rows
 
 
-def passengers(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = (*PASSENGER_FEATURES, "survived")
-) -> DataFrame:
-    """One row per passenger. Copies are equal in all columns, so only ``columns`` need to be compared."""
-    return read_table(spark, data_dir, "passengers").select(KEY, *columns).distinct()
+def wage_earners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The respondents with a usable wage."""
+    return HAS_WAGE.usable(respondents(spark, data_dir))
+
+
+def known_wage() -> Column:
+    """The wage if it is usable, and otherwise null."""
+    return F.when(HAS_WAGE.passes(), col("wage"))
 
 
-def deliveries(spark: SparkSession, data_dir: str, columns: Sequence[str] = WAGE_FEATURES) -> DataFrame:
-    """One row per delivery of the feed."""
-    return read_table(spark, data_dir, "wage_feed").select("delivery_id", *columns).distinct()
+def complete_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The respondents with a usable wage and all three numbers, with their ``split``."""
+    return hash_split(COMPLETE_ANSWERS.usable(respondents(spark, data_dir)), KEY, SEED)
 
 
-def sampled_background(rows: DataFrame) -> Background:
-    return Background(keyed_sample(rows, KEY))
+def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of each delivery of ``wage_feed``, once."""
+    return read_table(spark, data_dir, "wage_feed").select(DELIVERY, *WAGE_FEATURES).distinct()
+
+
+def census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of ``census_income``."""
+    return read_table(spark, data_dir, "census_income")
+
+
+def complete_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people with an income class and all six numbers, with their ``split``."""
+    return hash_split(COMPLETE_CENSUS.usable(census(spark, data_dir)), KEY, SEED)
+
+
+def flowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of ``flowers``."""
+    return read_table(spark, data_dir, "flowers")
+
+
+def passengers(spark: SparkSession, data_dir: str, columns: Sequence[str] = PASSENGER_FEATURES) -> DataFrame:
+    """One row per passenger. Copies are equal in all columns, so only ``columns`` need to be compared."""
+    return read_table(spark, data_dir, "passengers").select(KEY, *columns).distinct()
 
 
-def tree_inputs(train: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> tuple[Input, ...]:
-    """Sorted codes and mean-filled numbers, both learned from ``train``."""
-    return ColumnTransform(Ordinal(categories), MeanImpute(numbers, default=0.0)).fit(train).inputs
+def labelled_passengers(spark: SparkSession, data_dir: str, columns: Sequence[str] = PASSENGER_FEATURES) -> DataFrame:
+    """Those whose fate is known, with ``survived``."""
+    return HAS_OUTCOME.usable(passengers(spark, data_dir, [*columns, "survived"]))
 
 
 def wage_ridge(spark: SparkSession, data_dir: str) -> LinearModel:
+    """The stored linear model of log wage."""
     return load_linear_model(spark, data_dir, "wage_ridge", Link.LOG10)
 
 
 def income_logit(spark: SparkSession, data_dir: str) -> LinearModel:
+    """The stored logistic model of the upper income class."""
     return load_linear_model(spark, data_dir, "income_logit", Link.LOGIT, INCOME_CLASSES)
 
 
 def species_softmax(spark: SparkSession, data_dir: str) -> LinearModel:
+    """The stored softmax model of a flower's species."""
     return load_linear_model(spark, data_dir, "species_softmax", Link.SOFTMAX)
 
 
 def wage_boost(spark: SparkSession, data_dir: str) -> TreeEnsemble:
+    """The stored boosted trees for the wage."""
     return load_tree_model(spark, data_dir, "wage_boost")
 
 
 def survival_forest(spark: SparkSession, data_dir: str) -> TreeEnsemble:
+    """The stored forest for the probability of survival."""
     return load_tree_model(spark, data_dir, "survival_forest", ("0", "1"))

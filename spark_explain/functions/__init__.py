@@ -1 +1 @@
-"""Builders of Spark SQL expressions. They take and return SQL text and start no job."""
+"""Column expressions: cleaning, keyed randomness and model scores. None of them starts a job."""

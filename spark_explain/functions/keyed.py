@@ -6,34 +6,47 @@ The MD5 draws can be reproduced in any SQL engine; the xxHash draws are several
 
 from __future__ import annotations
 
-from spark_explain.functions.expressions import literal
+import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def md5_hex(key: str, salt: str) -> str:
+from spark_explain.functions.columns import ColumnOrName, col
+
+MD5_DIGITS = 13
+
+
+def md5_hex(key: ColumnOrName, salt: str) -> Column:
     """The MD5 of ``<salt>:<key>`` as 32 hex digits."""
-    return f"md5(concat({literal(salt + ':')}, CAST({key} AS STRING)))"
+    return F.md5(F.concat(F.lit(f"{salt}:"), col(key).cast("string")))
 
 
-def md5_number(key: str, salt: str) -> str:
+def md5_number(key: ColumnOrName, salt: str) -> Column:
     """The first 13 digits of :func:`md5_hex` as a 52-bit integer."""
-    return f"CAST(conv(substring({md5_hex(key, salt)}, 1, 13), 16, 10) AS BIGINT)"
+    return F.conv(F.substring(md5_hex(key, salt), 1, MD5_DIGITS), 16, 10).cast("long")
+
+
+def md5_below(key: ColumnOrName, salt: str, share: float) -> Column:
+    """True for the keys whose :func:`md5_hex` lies in the lowest ``share`` of its range."""
+    return md5_hex(key, salt) < f"{int(share * 16**MD5_DIGITS):0{MD5_DIGITS}x}"
 
 
-def hash64(key: str, salt: str) -> str:
+def hash64(key: ColumnOrName, salt: str) -> Column:
     """A uniform signed 64-bit integer. Distinct BIGINT keys never collide."""
-    return f"xxhash64({literal(salt)}, {key})"
+    return F.xxhash64(F.lit(salt), col(key))
 
 
-def uniform(key: str, salt: str) -> str:
+def uniform(key: ColumnOrName, salt: str) -> Column:
     """A uniform draw strictly between 0 and 1."""
-    return f"((shiftrightunsigned({hash64(key, salt)}, 12) + 0.5D) / {literal(2.0**52)})"
+    return (F.shiftrightunsigned(hash64(key, salt), 12) + 0.5) / 2.0**52
 
 
-def uniform_int(key: str, salt: str, bound: int) -> str:
-    """A uniform draw from 0 to ``bound - 1``."""
-    return f"CAST(pmod({hash64(key, salt)}, {bound}) AS INT)"
+def uniform_int(key: ColumnOrName, salt: str, bound: int) -> Column:
+    """A uniform BIGINT draw from 0 to ``bound - 1``."""
+    return F.pmod(hash64(key, salt), F.lit(bound))
 
 
-def normal(key: str, salt: str) -> str:
+def normal(key: ColumnOrName, salt: str) -> Column:
     """A standard normal draw, by the Box-Muller transform."""
-    return f"(sqrt(-2 * ln({uniform(key, salt + '/radius')})) * cos(2 * pi() * {uniform(key, salt + '/angle')}))"
+    radius = F.sqrt(-2 * F.log(uniform(key, f"{salt}/radius")))
+    return radius * F.cos(math.tau * uniform(key, f"{salt}/angle"))

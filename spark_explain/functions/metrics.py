@@ -7,56 +7,75 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from spark_explain.functions.expressions import add, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from spark_explain.functions.columns import ColumnOrName, col
 
 SMALLEST_DIVISOR = 2.0**-52
 
 
-def n_correct(truth: str, predicted: str) -> str:
-    return f"count_if({truth} = {predicted})"
+def n_correct(truth: ColumnOrName, predicted: ColumnOrName) -> Column:
+    """The number of correct predictions."""
+    return F.count_if(col(truth) == col(predicted))
 
 
-def accuracy(truth: str, predicted: str) -> str:
-    return f"try_divide({n_correct(truth, predicted)}, count({truth}))"
+def accuracy(truth: ColumnOrName, predicted: ColumnOrName) -> Column:
+    """The share of correct predictions."""
+    return F.try_divide(n_correct(truth, predicted), F.count(col(truth)))
 
 
-def recall(truth: str, predicted: str, label: object) -> str:
+def recall(truth: ColumnOrName, predicted: ColumnOrName, label: object) -> Column:
     """The share of class ``label`` that is recognised; null if the group lacks the class."""
-    return accuracy(f"IF({truth} = {literal(label)}, {truth}, NULL)", predicted)
+    return accuracy(F.when(col(truth) == label, label), predicted)
 
 
-def balanced_accuracy(truth: str, predicted: str, classes: Sequence[object]) -> str:
+def balanced_accuracy(truth: ColumnOrName, predicted: ColumnOrName, classes: Sequence[object]) -> Column:
     """The mean recall of those ``classes`` that occur in the truth."""
-    recalls = [recall(truth, predicted, label) for label in classes]
-    present = add([f"IF({value} IS NULL, 0, 1)" for value in recalls])
-    return f"try_divide({add([f'coalesce({value}, 0D)' for value in recalls])}, {present})"
+    recalls = F.array_compact(F.array(*(recall(truth, predicted, label) for label in classes)))
+    return F.try_divide(F.aggregate(recalls, F.lit(0.0), lambda total, value: total + value), F.size(recalls))
+
+
+def abs_error(truth: ColumnOrName, prediction: ColumnOrName) -> Column:
+    """The absolute error of a single row."""
+    return F.abs(col(truth) - col(prediction))
 
 
-def mean_abs_error(truth: str, prediction: str) -> str:
-    return f"avg(abs({truth} - {prediction}))"
+def mean_abs_error(truth: ColumnOrName, prediction: ColumnOrName) -> Column:
+    """In the target's own units."""
+    return F.avg(abs_error(truth, prediction))
 
 
-def mean_abs_pct_error(truth: str, prediction: str) -> str:
-    """In percent. A zero truth gives a huge error instead of a division by zero."""
-    return f"(100 * avg(abs({truth} - {prediction}) / greatest(abs({truth}), {literal(SMALLEST_DIVISOR)})))"
+def mean_abs_pct_error(truth: ColumnOrName, prediction: ColumnOrName) -> Column:
+    """In percent of the truth. A zero truth gives a huge error instead of a division by zero."""
+    return 100 * F.avg(abs_error(truth, prediction) / F.greatest(F.abs(col(truth)), F.lit(SMALLEST_DIVISOR)))
 
 
-def approx_median_abs_error(truth: str, prediction: str, rank_error: float = 1e-4) -> str:
+def approx_median_abs_error(truth: ColumnOrName, prediction: ColumnOrName, rank_error: float = 1e-4) -> Column:
     """From a mergeable sketch of bounded size; ``operators.scoring`` has the exact median."""
-    return f"percentile_approx(abs({truth} - {prediction}), 0.5D, {round(1 / rank_error)})"
+    return F.percentile_approx(abs_error(truth, prediction), 0.5, round(1 / rank_error))
 
 
-def varies(number: str) -> str:
+def varies(number: ColumnOrName) -> Column:
     """Whether a group holds two different values; a variance can miss zero by rounding."""
-    return f"(min({number}) < max({number}))"
+    return F.min(col(number)) < F.max(col(number))
 
 
-def r2(truth: str, prediction: str) -> str:
+def r2(truth: ColumnOrName, prediction: ColumnOrName) -> Column:
     """One minus the share of variance left unexplained; null if the truth is constant."""
-    error = f"({truth} - {prediction})"
-    return f"IF({varies(truth)}, 1 - try_divide(avg({error} * {error}), var_pop({truth})), NULL)"
+    error = col(truth) - col(prediction)
+    return F.when(varies(truth), 1 - F.try_divide(F.avg(error * error), F.var_pop(col(truth))))
+
+
+def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
+    """Pearson's correlation; null if either side is constant, where ``corr`` would divide by zero."""
+    x, y = col(x), col(y)
+    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))))
 
 
-def correlation(x: str, y: str) -> str:
-    """Pearson's correlation; null if either side is constant."""
-    return f"IF({varies(x)} AND {varies(y)}, try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y}))), NULL)"
+def line(x: ColumnOrName, y: ColumnOrName) -> tuple[Column, Column]:
+    """Slope and intercept of the least-squares line of ``y`` on ``x``; null if ``x`` is constant."""
+    x, y = col(x), col(y)
+    covariance = F.when(varies(y), F.covar_pop(x, y)).otherwise(0.0)
+    slope = F.when(varies(x), F.try_divide(covariance, F.var_pop(x)))
+    return slope, F.avg(y) - slope * F.avg(x)

@@ -1,7 +1,7 @@
-"""Quoting, literals and small SQL idioms.
+"""SQL text, for row rules and for expressions that have a term for every feature or level of a model.
 
-Expressions here are wide (one term per feature), and SQL text reaches the JVM in one call where the
-equivalent ``Column`` arithmetic takes hundreds.
+Such an expression reaches the JVM as text in one call, where ``Column`` arithmetic would take hundreds.
+Whatever has a fixed shape is built from :mod:`spark_explain.functions.columns` instead.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from collections.abc import Iterable, Sequence
 from numbers import Integral, Real
 
 NEGLIGIBLE = 1e-9
-NULL_LEVEL = "nan"
 
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9 _.,:/?%@+-]*")
 
@@ -22,10 +21,6 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def quoted(names: Iterable[str]) -> list[str]:
-    return [quote(name) for name in names]
-
-
 def literal(value: object) -> str:
     """Render a value, or a list of values, as an exact SQL literal."""
     if value is None:
@@ -42,44 +37,32 @@ def literal(value: object) -> str:
     return f"array({', '.join(map(literal, value))})"
 
 
-def is_finite(number: str) -> str:
-    """True for a finite number. NaN fails too, since Spark sorts it above infinity."""
-    return f"abs({number}) < double('inf')"
-
-
-def all_finite(columns: Iterable[str]) -> str:
-    return " AND ".join(is_finite(quote(column)) for column in columns) or "TRUE"
-
-
-def finite_or_null(number: str) -> str:
-    return f"IF({is_finite(number)}, CAST({number} AS DOUBLE), NULL)"
+def all_finite(names: Iterable[str]) -> str:
+    """True if the named columns are finite. NaN fails too, since Spark sorts it above infinity."""
+    return " AND ".join(f"abs({quote(name)}) < double('inf')" for name in names) or "TRUE"
 
 
-def level_text(value: str) -> str:
-    """A category as text, with null as a level of its own."""
-    return f"coalesce(CAST({value} AS STRING), {literal(NULL_LEVEL)})"
+def finite_or_null(name: str) -> str:
+    """The named column as a double, with NaN and infinity as null."""
+    return f"IF({all_finite([name])}, double({quote(name)}), NULL)"
 
 
-def snap(number: str) -> str:
-    """Zero for rounding noise, so that it decides neither a sign nor an order."""
-    return f"IF(abs({number}) < {literal(NEGLIGIBLE)}, 0D, {number})"
-
-
-def add(terms: Sequence[str]) -> str:
+def add(terms: Iterable[str]) -> str:
     """Sum terms pairwise, which keeps the expression shallow however many there are."""
+    terms = list(terms)
     if len(terms) <= 2:
         return f"({' + '.join(terms) or '0D'})"
     half = len(terms) // 2
     return f"({add(terms[:half])} + {add(terms[half:])})"
 
 
-def stack(rows: Sequence[Sequence[str]], names: Sequence[str]) -> str:
-    """A generator that turns one row into ``rows``, with columns ``names``."""
-    cells = ", ".join(cell for row in rows for cell in row)
-    return f"stack({len(rows)}, {cells}) AS ({', '.join(quoted(names))})"
-
-
 def first_match(cases: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
     """The value of the first ``(condition, value)`` whose condition holds."""
     branches = " ".join(f"WHEN {condition} THEN {value}" for condition, value in cases)
-    return f"CASE {branches} ELSE {otherwise} END" if branches else otherwise
+    return f"(CASE {branches} ELSE {otherwise} END)" if branches else otherwise
+
+
+def stack(rows: Iterable[Sequence[str]], names: Sequence[str]) -> str:
+    """A generator that turns one row into ``rows``, with the columns ``names``."""
+    listed = [", ".join(row) for row in rows]
+    return f"stack({len(listed)}, {', '.join(listed)}) AS ({', '.join(map(quote, names))})"

@@ -2,27 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spark_explain import datasets
-from spark_explain.datasets import COMPLETE_FLOWERS, HAS_OUTCOME, INCOME_CLASSES, KEY, LINEAR_SEED
-from spark_explain.functions.expressions import all_finite, literal, snap
+from spark_explain.datasets import COMPLETE_FLOWERS, FLOWER_WIDTHS, HAS_OUTCOME, INCOME_CLASSES, KEY, SEED
+from spark_explain.functions import sql
+from spark_explain.functions.columns import col, snap
 from spark_explain.operators.attributions import mean_contributions
+from spark_explain.operators.explanation import Background
 from spark_explain.operators.forest import Forest, fit_forests
 from spark_explain.operators.logistic import class_counts, fit_logistic, fit_softmax
 from spark_explain.operators.permutation import Metric, permutation_importance
 from spark_explain.operators.ranking import stack_results
-from spark_explain.operators.sampling import IS_TEST, IS_TRAIN, TEST, TRAIN, Folds, add_noise_probes, exact_split, hash_split
-from spark_explain.operators.shapley import Background, explain
+from spark_explain.operators.sampling import (
+    IS_TEST,
+    IS_TRAIN,
+    TEST,
+    TRAIN,
+    Folds,
+    add_noise_probes,
+    exact_split,
+    hash_split,
+)
+from spark_explain.operators.shapley import explain
 from spark_explain.operators.summaries import decision_grid
 from spark_explain.operators.tree_statistics import impurity_importance
 from spark_explain.operators.validation import cross_validate_logistic, summarize_scores
-from spark_explain.plans.layout import aggregate, cut_lineage, local_frame, spread, together
+from spark_explain.plans.bounded import local_frame
+from spark_explain.plans.layout import cut_lineage, spread, together
+from spark_explain.recipes import LEAF_SIZES, tree_inputs
 from spark_explain.sources.published import Output
 from spark_explain.sources.screening import Screen
-from spark_explain.sources.tables import numeric_columns, read_table
+from spark_explain.sources.tables import numeric_columns
 
-LEAF_SIZES = (1, 20)
 SHUFFLES = 10
 
 
@@ -30,78 +46,87 @@ def survival_importance_audit(spark: SparkSession, data_dir: str, output: str |
     """Show that impurity importance rewards noise in an overgrown forest, and test permutation does not.
 
     Two noise columns join the passenger features, and two forests differ only in leaf size. Writes
-    ``rejected``, ``shuffles`` and ``report``.
+    ``rejected``, each shuffle's importance as ``shuffles``, and ``report``.
     """
     folder = Output(spark, output, "survival_importance_audit")
-    everyone = cut_lineage(spread(datasets.passengers(spark, data_dir), KEY))
-    labelled = add_noise_probes(HAS_OUTCOME.usable(everyone), KEY, LINEAR_SEED)
+    columns = [*datasets.PASSENGER_FEATURES, "survived"]
+    everyone = cut_lineage(add_noise_probes(spread(datasets.passengers(spark, data_dir, columns), KEY), KEY, SEED))
     rows, _ = together(
         spark,
-        lambda: exact_split(labelled, KEY, LINEAR_SEED, stratify="survived"),
-        lambda: folder.publish("rejected", HAS_OUTCOME.rejected(everyone)),
+        lambda: exact_split(HAS_OUTCOME.usable(everyone), KEY, SEED, stratify="survived"),
+        lambda: folder.publish("rejected", HAS_OUTCOME.rejected(everyone.select(KEY, *columns))),
     )
     train = rows.where(IS_TRAIN)
-    inputs = datasets.tree_inputs(
-        train, (*datasets.PASSENGER_CATEGORIES, "random_cat"), (*datasets.PASSENGER_NUMBERS, "random_num")
+    categories, numbers = (*datasets.PASSENGER_CATEGORIES, "random_cat"), (*datasets.PASSENGER_NUMBERS, "random_num")
+    settings = [Forest(min_leaf=size) for size in LEAF_SIZES]
+    forests = fit_forests(train, KEY, tree_inputs(train, categories, numbers), "survived", settings)
+
+    def by_leaf_size(results: Sequence[DataFrame]) -> DataFrame:
+        stacked = stack_results(dict(zip(LEAF_SIZES, results)), "min_leaf")
+        return stacked.withColumn("min_leaf", col("min_leaf").cast("long"))
+
+    shuffle_each = (
+        partial(permutation_importance, forest, rows, KEY, "survived", Metric.ACCURACY, SHUFFLES, by="split")
+        for forest in forests
     )
-    forests = fit_forests(train, KEY, inputs, "survived", [Forest(min_leaf=size) for size in LEAF_SIZES])
-
-    def by_leaf_size(results: list[DataFrame]) -> DataFrame:
-        stacked = stack_results(dict(zip(map(str, LEAF_SIZES), results)), "min_leaf")
-        return stacked.selectExpr("CAST(min_leaf AS BIGINT) AS min_leaf", *stacked.columns[1:])
-
-    def shuffle(at: int) -> DataFrame:
-        return permutation_importance(forests[at], rows, KEY, "survived", Metric.ACCURACY, SHUFFLES, by="split")
-
-    shuffles = folder.publish("shuffles", by_leaf_size(together(spark, lambda: shuffle(0), lambda: shuffle(1))))
-    drops = aggregate(
-        shuffles,
-        ["min_leaf", "feature"],
-        **{
-            f"{side}_{name}": f"avg(IF(split = {literal(side)}, {column}, NULL))"
-            for name, column in (("drop", "importance"), ("accuracy", "baseline"))
-            for side in (TRAIN, TEST)
-        },
+    shuffles = folder.publish("shuffles", by_leaf_size(together(spark, *shuffle_each)))
+    means = (
+        F.avg(F.when(col("split") == side, col(figure))).alias(f"{side}_{name}")
+        for figure, name in (("importance", "drop"), ("baseline", "accuracy"))
+        for side in (TRAIN, TEST)
     )
-    mdi = by_leaf_size([impurity_importance(spark, forest).selectExpr("feature", "importance AS mdi") for forest in forests])
-    return folder.publish("report", mdi.join(drops, ["min_leaf", "feature"], "left"))
+    impurity = by_leaf_size([impurity_importance(spark, forest) for forest in forests])
+    keys = ["min_leaf", "feature"]
+    report = impurity.select(*keys, col("importance").alias("mdi")).join(shuffles.groupBy(keys).agg(*means), keys)
+    return folder.publish("report", report)
 
 
 def income_model_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit the income model, measure it by cross-validation, and explain it in three ways.
+    """Fit the income model, measure it by cross-validation, and explain it by weights, shuffles and Shapley values.
 
     An explanation is only as good as the model, so the scores stand beside every importance. Writes
     ``rejected``, ``fold_scores``, every test row's ``contributions`` and ``report``.
     """
-    folder, census = Output(spark, output, "income_model_audit"), read_table(spark, data_dir, "census_income")
-    numbers = numeric_columns(census, exclude=[KEY, "area_id"])
-    screen = Screen({"missing_number": all_finite(numbers)}) & datasets.HAS_INCOME_CLASS
-    rows = hash_split(screen.usable(census), KEY, LINEAR_SEED)
-
-    def cross_validate() -> dict:
-        folds = Folds()
-        assigned = spread(folds.balanced(rows, KEY, stratify="income_class"), KEY)
-        scores, _ = cross_validate_logistic(assigned, numbers, "income_class", INCOME_CLASSES, folds)
-        folder.publish("fold_scores", scores)
-        return {row.score: (row.mean, row.std) for row in summarize_scores(scores).collect()}
-
-    def inspect() -> list[tuple]:
-        model = fit_logistic(rows.where(IS_TRAIN), numbers, "income_class", INCOME_CLASSES)
-        explanation = explain(model, rows.where(IS_TEST), [KEY], Background(rows.where(IS_TRAIN)))
-        drops = permutation_importance(model, rows, KEY, "income_class", Metric.BALANCED_ACCURACY, SHUFFLES)
-        sizes, mean_drops, _ = together(
-            spark,
-            mean_contributions(explanation).select("feature", "mean_abs_phi").collect,
-            aggregate(drops, ["feature"], score_drop="avg(importance)").collect,
-            lambda: folder.publish("contributions", explanation.long()),
-        )
-        return [(name, coef, dict(sizes)[name], dict(mean_drops)[name]) for name, coef in model.coefficients().items()]
-
-    scores, features, _ = together(spark, cross_validate, inspect, lambda: folder.publish("rejected", screen.rejected(census)))
-    report = [(*row, *scores["train_score"], *scores["test_score"]) for row in features]
-    figures = ("coef", "mean_abs_phi", "score_drop", "cv_train_mean", "cv_train_std", "cv_test_mean", "cv_test_std")
-    schema = ", ".join(["feature string", *(f"{name} double" for name in figures)])
-    return folder.publish("report", local_frame(spark, report, schema))
+    folder, census = Output(spark, output, "income_model_audit"), datasets.census(spark, data_dir)
+    numbers = numeric_columns(census, exclude=[KEY, datasets.AREA])
+    screen = Screen({"missing_number": sql.all_finite(numbers)}) & datasets.HAS_INCOME_CLASS
+    rows = hash_split(screen.usable(census), KEY, SEED)
+    scores, importances, _ = together(
+        spark,
+        lambda: _cross_validate_income(rows, numbers, folder),
+        lambda: _explain_income(rows, numbers, folder),
+        lambda: folder.publish("rejected", screen.rejected(census)),
+    )
+    return folder.publish("report", importances.withColumns({name: F.lit(value) for name, value in scores.items()}))
+
+
+def _cross_validate_income(rows: DataFrame, numbers: Sequence[str], folder: Output) -> dict[str, float]:
+    """The mean and deviation of balanced accuracy over 25 stratified folds, on each side."""
+    folds = Folds()
+    assigned = spread(folds.balanced(rows, KEY, stratify="income_class"), KEY)
+    scores, _ = cross_validate_logistic(assigned, numbers, "income_class", INCOME_CLASSES, folds)
+    summary = {row.score: row for row in summarize_scores(folder.publish("fold_scores", scores)).collect()}
+    return {f"cv_{side}_{name}": summary[f"{side}_score"][name] for side in (TRAIN, TEST) for name in ("mean", "std")}
+
+
+def _explain_income(rows: DataFrame, numbers: Sequence[str], folder: Output) -> DataFrame:
+    """Per feature of the model fitted on the training side: ``coef``, ``mean_abs_phi`` and ``score_drop``."""
+    spark, train = rows.sparkSession, rows.where(IS_TRAIN)
+    model = fit_logistic(train, numbers, "income_class", INCOME_CLASSES)
+    explanation, drops = together(
+        spark,
+        lambda: explain(model, rows.where(IS_TEST), [KEY], Background(train)),
+        lambda: permutation_importance(model, rows, KEY, "income_class", Metric.BALANCED_ACCURACY, SHUFFLES),
+    )
+    importances = (
+        local_frame(spark, model.coefficients().items(), "feature string, coef double")
+        .join(mean_contributions(explanation).select("feature", "mean_abs_phi"), "feature")
+        .join(drops.groupBy("feature").agg(F.avg("importance").alias("score_drop")), "feature")
+    )
+    stored, _ = together(
+        spark, lambda: cut_lineage(importances), lambda: folder.publish("contributions", explanation.long())
+    )
+    return stored
 
 
 def species_boundary_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -109,19 +134,19 @@ def species_boundary_report(spark: SparkSession, data_dir: str, output: str | No
 
     Writes ``rejected`` and ``grids``.
     """
-    folder, flowers = Output(spark, output, "species_boundary_report"), read_table(spark, data_dir, "flowers")
-    rows = hash_split(COMPLETE_FLOWERS.usable(flowers), KEY, LINEAR_SEED)
+    folder, flowers = Output(spark, output, "species_boundary_report"), datasets.flowers(spark, data_dir)
+    rows = hash_split(COMPLETE_FLOWERS.usable(flowers), KEY, SEED)
     train = rows.where(IS_TRAIN)
     model, _ = together(
         spark,
-        lambda: fit_softmax(train, datasets.FLOWER_WIDTHS, "species", list(class_counts(train, "species"))),
+        lambda: fit_softmax(train, FLOWER_WIDTHS, "species", list(class_counts(train, "species"))),
         lambda: folder.publish("rejected", COMPLETE_FLOWERS.rejected(flowers)),
     )
-    grids = decision_grid(model, rows, ["split"]).selectExpr(
+    grids = decision_grid(model, rows, ["split"]).select(
         "split",
-        "sepal_width_step AS sepal_step",
-        "petal_width_step AS petal_step",
-        *(f"{snap(width)} AS {width}" for width in datasets.FLOWER_WIDTHS),
+        col("sepal_width_step").alias("sepal_step"),
+        col("petal_width_step").alias("petal_step"),
+        *(snap(width).alias(width) for width in FLOWER_WIDTHS),
         "probability",
         "predicted",
     )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import literal, quoted
+from spark_explain.functions.columns import col, cols
 from spark_explain.plans.layout import cached, together
 from spark_explain.sources.delimited import OK, parse_lines
 from spark_explain.sources.published import Output
-from spark_explain.sources.tables import read_fields, read_table
+from spark_explain.sources.tables import TARGET, read_fields, read_table
 
 LINE = "line_id"
 
@@ -20,16 +21,15 @@ def wage_file_ingest(spark: SparkSession, data_dir: str, output: str | None = No
     Each table takes only lines that it lacks, so a rerun, even after a stop between the two, adds none twice.
     """
     folder, fields = Output(spark, output, "wage_file_ingest"), read_fields(spark, data_dir)["wage_survey"]
-    values = quoted(field.name for field in fields if field.role != "target")
-    values += quoted(field.name for field in fields if field.role == "target")
+    values = cols(field.name for field in sorted(fields, key=lambda field: field.role == TARGET))
     lines = read_table(spark, data_dir, "wage_lines").select(LINE, "file_name", "line_no", "line_text").distinct()
     with cached(parse_lines(lines, "line_text", fields)) as parsed:
-        good = parsed.where(f"status = {literal(OK)}").select(LINE, *values)
-        bad = parsed.where(f"status != {literal(OK)}").select(LINE, "file_name", "line_no", "status", "line_text")
+        good = parsed.where(col("status") == OK).select(LINE, *values)
+        bad = parsed.where(col("status") != OK).select(LINE, "file_name", "line_no", "status", "line_text")
         answers, quarantine = together(
             spark,
             lambda: folder.table("answers").append_new(good, LINE),
             lambda: folder.table("quarantine").append_new(bad, LINE),
         )
-    accepted = answers.selectExpr(LINE, f"{literal(OK)} AS status", *values)
+    accepted = answers.select(LINE, F.lit(OK).alias("status"), *values)
     return accepted.unionByName(quarantine.select(LINE, "status"), allowMissingColumns=True)

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from spark_explain.datasets import KEY
-from spark_explain.functions.expressions import is_finite, literal
+from spark_explain.functions import metrics
+from spark_explain.functions.columns import all_finite
 from spark_explain.models.base import Input
 from spark_explain.models.trees import Tree, TreeEnsemble
 from spark_explain.operators.bands import regression_band
+from spark_explain.operators.explanation import Background, Method
 from spark_explain.operators.ranking import stack_results
 from spark_explain.operators.regression_tree import RegressionTree
-from spark_explain.operators.shapley import Background, Method, explain
-from spark_explain.operators.summaries import joint_distribution, line_sql
-from spark_explain.plans.layout import aggregate, local_frame, spread, together
+from spark_explain.operators.shapley import explain
+from spark_explain.operators.summaries import joint_distribution
+from spark_explain.plans.bounded import local_frame
+from spark_explain.plans.layout import spread, together
 from spark_explain.sources.causal import SCENARIOS, causal_points
 from spark_explain.sources.published import Output
 from spark_explain.sources.tables import read_table
@@ -31,69 +34,78 @@ def causal_scenario_study(
 ) -> DataFrame:
     """Show that three causal structures give the same moments and the same fitted line.
 
-    Writes each scenario's joint and marginal ``counts``, its line's 95% ``bands`` and ``report``.
+    A model finds association, so its explanations say nothing about causes. Writes each scenario's joint and
+    marginal ``counts``, its line's 95% ``bands`` and ``report``.
     """
     points = causal_points(spread(read_table(spark, data_dir, "bit_pairs"), KEY), KEY, scenarios)
+    slope, intercept = metrics.line("x", "y")
+    moments = points.groupBy("scenario").agg(
+        F.count("*").alias("n"),
+        F.avg("x").alias("mean_x"),
+        F.avg("y").alias("mean_y"),
+        F.var_samp("x").alias("var_x"),
+        F.var_samp("y").alias("var_y"),
+        slope.alias("slope"),
+        intercept.alias("intercept"),
+    )
     folder = Output(spark, output, "causal_scenario_study")
-    figures = {"mean_x": "avg(x)", "mean_y": "avg(y)", "var_x": "var_samp(x)", "var_y": "var_samp(y)"}
     report, _, _ = together(
         spark,
-        lambda: folder.publish("report", aggregate(points, ["scenario"], n="count(*)", **figures, **line_sql("x", "y"))),
+        lambda: folder.publish("report", moments),
         lambda: folder.publish("counts", joint_distribution(points, ["scenario"], "x", "y")),
         lambda: folder.publish("bands", regression_band(points, "x", "y", by=["scenario"])),
     )
     return report
 
 
+def twin_tree_shapley_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Show that two trees with equal predictions get different path-dependent Shapley values.
+
+    The rows are merged into their at most four cells. Weighted by their counts, these stand for the whole
+    table as background. Writes both trees' ``nodes`` and ``report``.
+    """
+    rows = read_table(spark, data_dir, "bit_pairs").where("x0 IN (0, 1) AND x1 IN (0, 1)").where(all_finite(["y"]))
+    summary = rows.groupBy(*SWITCHES).agg(
+        F.count("*").alias("n"), F.avg("y").alias("mean"), F.var_pop("y").alias("variance")
+    )
+    found = summary.collect()
+    if not found:
+        raise ValueError("There are no rows to fit.")
+    cells = local_frame(spark, found, summary.schema)
+    trees = {name: _tree_in_order(found, order) for name, order in SPLIT_ORDERS.items()}
+    nodes = stack_results({name: tree.node_table(spark) for name, tree in trees.items()}, "tree")
+    values = stack_results({name: _by_each_method(tree.model, cells) for name, tree in trees.items()}, "tree")
+    folder = Output(spark, output, "twin_tree_shapley_study")
+    report, _ = together(
+        spark, lambda: folder.publish("report", values), lambda: folder.publish("nodes", nodes.coalesce(1))
+    )
+    return report
+
+
 def _tree_in_order(cells: Sequence[Row], order: Sequence[str]) -> RegressionTree:
     """Split on the switches in a given order, skipping a split that would leave one side empty."""
     nodes = []
 
-    def add_node(own: Sequence[Row], remaining: Sequence[str]) -> int:
+    def add_node(own: Sequence[Row]) -> int:
         number, rows = len(nodes), sum(cell.n for cell in own)
         mean = sum(cell.n * cell.mean for cell in own) / rows
         variance = sum(cell.n * (cell.variance + (cell.mean - mean) ** 2) for cell in own) / rows
         nodes.append([-1, -1, -1, mean, rows, variance])
-        switch = next((name for name in remaining if len({cell[name] for cell in own}) == 2), None)
+        switch = next((name for name in order if len({cell[name] for cell in own}) == 2), None)
         if switch:
-            sides = [add_node([cell for cell in own if cell[switch] == side], remaining) for side in (0, 1)]
-            nodes[number][:3] = SWITCHES.index(switch), *sides
+            children = [add_node([cell for cell in own if cell[switch] == side]) for side in (0, 1)]
+            nodes[number][:3] = SWITCHES.index(switch), *children
         return number
 
-    add_node(cells, order)
+    add_node(cells)
     feature, left, right, means, covers, variances = map(np.array, zip(*nodes))
     tree = Tree(feature, np.where(feature < 0, 0, 0.5), left, right, means, covers)
     return RegressionTree(TreeEnsemble(tuple(map(Input, SWITCHES)), (tree,)), variances)
 
 
-def twin_tree_shapley_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Show that two trees with equal predictions get different path-dependent Shapley values.
-
-    The rows are merged into their at most four cells. Weighted by their counts, these stand for the whole
-    table as background. Writes both trees' ``nodes`` and ``report``.
-    """
-    folder = Output(spark, output, "twin_tree_shapley_study")
-    rows = read_table(spark, data_dir, "bit_pairs").where(f"x0 IN (0, 1) AND x1 IN (0, 1) AND {is_finite('y')}")
-    summary = aggregate(rows, SWITCHES, n="count(*)", mean="avg(y)", variance="var_pop(y)")
-    found = summary.collect()
-    if not found:
-        raise ValueError("There are no rows to fit.")
-    cells = local_frame(spark, found, summary.schema).coalesce(1)
-    trees = {name: _tree_in_order(found, order) for name, order in SPLIT_ORDERS.items()}
-
-    def explained(name: str, method: Method) -> DataFrame:
-        model, background = trees[name].model, None if method == Method.TREE_PATH else Background(cells, weight="n")
-        explanation = explain(model, cells, SWITCHES, background, method)
-        return explanation.long(prediction=explanation.output_sql).selectExpr(
-            f"{literal(name)} AS tree",
-            f"{literal(method.value)} AS method",
-            *SWITCHES,
-            *("feature", "phi", "base_value", "prediction"),
-        )
-
-    def report() -> DataFrame:
-        methods = (Method.EXACT, Method.INTERVENTIONAL, Method.TREE_PATH)
-        return folder.publish("report", reduce(DataFrame.union, (explained(n, m) for n in trees for m in methods)))
-
-    nodes = stack_results({name: tree.node_table(spark) for name, tree in trees.items()}, "tree").coalesce(1)
-    return together(spark, report, lambda: folder.publish("nodes", nodes))[0]
+def _by_each_method(model: TreeEnsemble, cells: DataFrame) -> DataFrame:
+    everyone, results = Background(cells, weight="n"), {}
+    for method, background in ((Method.EXACT, everyone), (Method.INTERVENTIONAL, everyone), (Method.TREE_PATH, None)):
+        explanation = explain(model, cells.coalesce(1), SWITCHES, background, method)
+        results[method.value] = explanation.long(prediction=explanation.output()).drop("feature_value")
+    return stack_results(results, "method")

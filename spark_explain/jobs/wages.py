@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spark_explain import datasets
-from spark_explain.datasets import BOOSTING_SEED, COMPLETE_ANSWERS, HAS_WAGE, KEY, LINEAR_SEED
+from spark_explain.datasets import BOOSTING_SEED, COMPLETE_ANSWERS, HAS_WAGE, KEY, SEED
 from spark_explain.functions import metrics
-from spark_explain.functions.expressions import literal
+from spark_explain.functions.columns import col
+from spark_explain.models.base import Model
+from spark_explain.operators.explanation import Background
 from spark_explain.operators.permutation import Metric, permutation_importance
 from spark_explain.operators.ranking import stack_results
 from spark_explain.operators.ridge import fit_ridge
 from spark_explain.operators.sampling import IS_TEST, IS_TRAIN, TEST, TRAIN, hash_split
 from spark_explain.operators.shapley import explain
 from spark_explain.operators.validation import coefficient_ranges, fold_coefficients
-from spark_explain.plans.layout import aggregate, local_frame, spread, together
+from spark_explain.plans.batches import doubles
+from spark_explain.plans.bounded import local_frame
+from spark_explain.plans.layout import spread, together
 from spark_explain.plans.selection import few_group_quantiles
-from spark_explain.queries.fitting import boost_wages
-from spark_explain.queries.stability import wage_folds
+from spark_explain.recipes import LOG_WAGE, boost_wages, wage_folds
 from spark_explain.sources.published import Output
 
 LARGEST_GAP = 1e-6
@@ -26,24 +30,26 @@ LARGEST_GAP = 1e-6
 def wage_coefficient_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit log wage by ridge, and report each weight times its feature's spread beside the median errors.
 
-    Writes ``rejected``, ``test_predictions`` and ``report``.
+    Raw weights are in the units of their features; scaled by the spread, they compare. Writes ``rejected``,
+    ``test_predictions`` and ``report``.
     """
-    folder, answers = Output(spark, output, "wage_coefficient_report"), datasets.wage_survey(spark, data_dir)
-    rows = hash_split(spread(COMPLETE_ANSWERS.usable(answers), KEY), KEY, LINEAR_SEED)
+    folder, everyone = Output(spark, output, "wage_coefficient_report"), datasets.respondents(spark, data_dir)
+    rows = hash_split(COMPLETE_ANSWERS.usable(everyone), KEY, SEED)
     fit, _ = together(
         spark,
-        lambda: fit_ridge(rows.where(IS_TRAIN), datasets.LOG_WAGE),
-        lambda: folder.publish("rejected", COMPLETE_ANSWERS.rejected(answers)),
+        lambda: fit_ridge(rows.where(IS_TRAIN), LOG_WAGE),
+        lambda: folder.publish("rejected", COMPLETE_ANSWERS.rejected(everyone)),
     )
     predicted = fit.model.transform(rows)
     medians, _ = together(
         spark,
-        lambda: few_group_quantiles(predicted.selectExpr("split AS part", "abs(wage - prediction) AS value"), [0.5]),
+        lambda: few_group_quantiles(predicted, ["split"], metrics.abs_error("wage", "prediction"), [0.5]),
         lambda: folder.publish("test_predictions", predicted.where(IS_TEST).select(KEY, "wage", "prediction")),
     )
-    errors = [medians[side][0] if side in medians else None for side in (TRAIN, TEST)]
-    schema = "feature string, coef double, std double, importance double, train_error double, test_error double"
-    return folder.publish("report", local_frame(spark, [(*row, *errors) for row in fit.importances(ddof=1)], schema))
+    errors = [medians.get((side,), [None])[0] for side in (TRAIN, TEST)]
+    report = [(*figures, *errors) for figures in fit.importances(ddof=1)]
+    schema = "feature string, " + doubles(["coef", "std", "importance", "train_error", "test_error"])
+    return folder.publish("report", local_frame(spark, report, schema))
 
 
 def wage_stability_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,54 +59,68 @@ def wage_stability_study(spark: SparkSession, data_dir: str, output: str | None
     feature's spread, and ``tuned`` picks each refit's penalty. Writes ``rejected``, ``fold_coefficients``
     and ``summary``.
     """
-    folder, answers = Output(spark, output, "wage_stability_study"), datasets.wage_survey(spark, data_dir)
-    study, _ = together(
-        spark, lambda: wage_folds(answers), lambda: folder.publish("rejected", COMPLETE_ANSWERS.rejected(answers))
+    folder, everyone = Output(spark, output, "wage_stability_study"), datasets.respondents(spark, data_dir)
+    refits, _ = together(
+        spark, lambda: wage_folds(everyone), lambda: folder.publish("rejected", COMPLETE_ANSWERS.rejected(everyone))
     )
-
-    def weights(fits: dict, column: str) -> DataFrame:
-        return fold_coefficients(spark, fits).selectExpr("repeat_no", "fold", "feature", "alpha", f"{column} AS coef")
-
     studies = {
-        "plain": weights(study.fits(), "coef"),
-        "no_age": weights(study.fits(without=["age"]), "importance"),
-        "tuned": weights(study.tuned_fits(), "coef"),
+        "plain": fold_coefficients(spark, refits.fits()),
+        "no_age": fold_coefficients(spark, refits.fits(without=["age"])).withColumn("coef", col("importance")),
+        "tuned": fold_coefficients(spark, refits.tuned_fits()),
     }
-    coefficients = folder.publish("fold_coefficients", stack_results(studies, "study").coalesce(1))
+    coefficients = folder.publish("fold_coefficients", stack_results(studies, "study").drop("importance").coalesce(1))
     return folder.publish("summary", coefficient_ranges(coefficients, ["study"]))
 
 
 def wage_boosting_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Boost trees for the wage, and set Shapley importance against permutation importance on the test rows.
 
-    Writes ``rejected``, every test row's ``contributions`` and ``report``. Fails if contributions do not add
-    up to the predictions.
+    The first says what moves the predictions, the second what makes them right. Writes ``rejected``, every test
+    row's ``contributions`` and ``report``. Fails if contributions do not add up to the predictions.
     """
-    folder, answers = Output(spark, output, "wage_boosting_report"), datasets.wage_survey(spark, data_dir)
-    rows = hash_split(spread(HAS_WAGE.usable(answers), KEY), KEY, BOOSTING_SEED)
-    train, test = rows.where(IS_TRAIN), rows.where(IS_TEST)
-    fit, _ = together(spark, lambda: boost_wages(train), lambda: folder.publish("rejected", HAS_WAGE.rejected(answers)))
-    model = fit.model
-
-    def shapley_importance() -> list:
-        explanation = explain(model, model.transform(test), [KEY, "prediction"], datasets.sampled_background(train))
-        written = folder.publish("contributions", explanation.long(gap=f"abs(prediction - {explanation.output_sql})"))
-        return aggregate(written, ["feature"], mean_abs_phi="avg(abs(phi))", max_gap="max(gap)").collect()
-
-    def r2_drops() -> list:
-        drops = permutation_importance(model, test, KEY, "wage", Metric.R2, repeats=5)
-        return aggregate(drops, ["feature"], r2_drop="avg(importance)").collect()
-
-    errors = {
-        f"{side}_{name}": metric(f"IF(split = {literal(side)}, wage, NULL)", "prediction")
-        for name, metric in (("mae", metrics.mean_abs_error), ("mape", metrics.mean_abs_pct_error))
-        for side in (TRAIN, TEST)
-    }
-    sizes, drops, scores = together(spark, shapley_importance, r2_drops, aggregate(model.transform(rows), [], **errors).first)
-    max_gap = max((row.max_gap for row in sizes), default=None)
+    folder, everyone = Output(spark, output, "wage_boosting_report"), datasets.respondents(spark, data_dir)
+    rows = hash_split(HAS_WAGE.usable(everyone), KEY, BOOSTING_SEED)
+    train, test = rows.where(IS_TRAIN), spread(rows.where(IS_TEST), KEY)
+    fit, background, _ = together(
+        spark,
+        lambda: boost_wages(train),
+        lambda: Background.sample(train, KEY, datasets.WAGE_FEATURES),
+        lambda: folder.publish("rejected", HAS_WAGE.rejected(everyone)),
+    )
+    (sizes, max_gap), drops, errors = together(
+        spark,
+        lambda: _checked_contributions(fit.model, test, background, folder),
+        lambda: _r2_drops(fit.model, test),
+        lambda: _errors_by_side(fit.model, spread(rows, KEY)),
+    )
+    report = [(name, sizes.get(name), drops.get(name), *errors.values(), max_gap) for name in fit.model.features]
+    schema = "feature string, " + doubles(["mean_abs_phi", "r2_drop", *errors, "max_gap"])
+    return folder.publish("report", local_frame(spark, report, schema))
+
+
+def _checked_contributions(
+    model: Model, test: DataFrame, background: Background, folder: Output
+) -> tuple[dict[str, float], float | None]:
+    """Write the contributions; returns their mean size by feature, and by how much they miss a prediction at most."""
+    explanation = explain(model, model.transform(test), [KEY, "prediction"], background)
+    gap = metrics.abs_error("prediction", explanation.output())
+    written = folder.publish("contributions", explanation.long(gap=gap))
+    by_feature = written.groupBy("feature").agg(F.avg(F.abs("phi")).alias("size"), F.max("gap").alias("gap")).collect()
+    max_gap = max((row.gap for row in by_feature), default=None)
     if max_gap is not None and max_gap >= LARGEST_GAP:
         raise ArithmeticError(f"Contributions miss a prediction by {max_gap}.")
-    mean_abs_phi, r2_drop = {row.feature: row.mean_abs_phi for row in sizes}, dict(drops)
-    report = [(feature, mean_abs_phi.get(feature), r2_drop.get(feature), *scores, max_gap) for feature in model.features]
-    schema = ", ".join(["feature string", *(f"{name} double" for name in ("mean_abs_phi", "r2_drop", *errors, "max_gap"))])
-    return folder.publish("report", local_frame(spark, report, schema))
+    return {row.feature: row.size for row in by_feature}, max_gap
+
+
+def _r2_drops(model: Model, test: DataFrame) -> dict[str, float]:
+    drops = permutation_importance(model, test, KEY, "wage", Metric.R2, repeats=5)
+    return dict(drops.groupBy("feature").avg("importance").collect())
+
+
+def _errors_by_side(model: Model, rows: DataFrame) -> dict[str, float | None]:
+    errors = (
+        metric(F.when(col("split") == side, col("wage")), "prediction").alias(f"{side}_{name}")
+        for name, metric in (("mae", metrics.mean_abs_error), ("mape", metrics.mean_abs_pct_error))
+        for side in (TRAIN, TEST)
+    )
+    return model.transform(rows).agg(*errors).first().asDict()

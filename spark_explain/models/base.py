@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from spark_explain.functions.expressions import finite_or_null, first_match, literal, quote
+from spark_explain.functions.sql import finite_or_null, first_match, literal, quote
 from spark_explain.plans.batches import Columns, to_arrays
 
 # A CASE is faster than a search in an array, but its generated code grows with every level.
@@ -26,14 +26,14 @@ class Input:
 
     A category (one with ``levels``) gives the position of its level, or -1 if that is not listed;
     null reads as ``null_level``. A number gives ``(value - center) / spread``, with ``fill`` in place
-    of a null, NaN or infinite value.
+    of a null, NaN or infinite value; without a ``center`` it is always null.
     """
 
     feature: str
     levels: tuple[str, ...] | None = None
     null_level: str | None = None
     fill: float | None = None
-    center: float = 0.0
+    center: float | None = 0.0
     spread: float = 1.0
 
     @property
@@ -42,10 +42,10 @@ class Input:
 
     def raw_sql(self) -> str:
         """The level as text, or the filled number in its own units."""
-        column = quote(self.feature)
-        value, default = (
-            (f"CAST({column} AS STRING)", self.null_level) if self.is_category else (finite_or_null(column), self.fill)
-        )
+        if self.is_category:
+            value, default = f"string({quote(self.feature)})", self.null_level
+        else:
+            value, default = finite_or_null(self.feature), self.fill
         return value if default is None else f"coalesce({value}, {literal(default)})"
 
     def by_level_sql(self, values: Sequence[float]) -> str:
@@ -63,6 +63,14 @@ class Input:
             return self.raw_sql()
         return f"(({self.raw_sql()} - {literal(self.center)}) / {literal(self.spread)})"
 
+    def raw(self) -> Column:
+        """:meth:`raw_sql` as a column."""
+        return F.expr(self.raw_sql())
+
+    def column(self) -> Column:
+        """:meth:`sql` as a column."""
+        return F.expr(self.sql())
+
     def scale(self, values: np.ndarray) -> np.ndarray:
         """The input for finite raw numbers."""
         return (values - self.center) / self.spread
@@ -92,8 +100,9 @@ class Model(ABC):
     def n_outputs(self) -> int:
         return len(self.classes) if len(self.classes) > 2 else 1
 
-    def input_sql(self) -> list[str]:
-        return [item.sql() for item in self.inputs]
+    def input_columns(self) -> list[Column]:
+        """The numbers that :meth:`predict` takes, as columns over the raw features."""
+        return [item.column() for item in self.inputs]
 
     @abstractmethod
     def predict(self, columns: Columns) -> np.ndarray:
@@ -132,7 +141,15 @@ class Model(ABC):
         def predict_batch(*arrays: pa.Array) -> pa.Array:
             return pa.array(self.predict(to_arrays(arrays))[output])
 
-        return F.arrow_udf(predict_batch, "double")(*map(F.expr, self.input_sql()))
+        return F.arrow_udf(predict_batch, "double")(*self.input_columns())
+
+    def score(self, output: int = 0) -> Column:
+        """One output before any link function."""
+        return self.prediction(output)
+
+    def class_odds(self, scores: Sequence[Column]) -> Sequence[Column]:
+        """From all scores, a number for each class that is proportional to its probability."""
+        return scores if self.n_outputs > 1 else [1 - scores[0], scores[0]]
 
     def transform(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """``df`` with the prediction beside it."""

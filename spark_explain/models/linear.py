@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import cached_property
@@ -10,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import add, literal
+from spark_explain.functions.sql import add, literal
 from spark_explain.models.base import Input, Model, combine
 from spark_explain.plans.batches import Columns
 
@@ -25,17 +27,22 @@ class Link(StrEnum):
     LOGIT = "logit"
     SOFTMAX = "softmax"
 
-    def to_score_sql(self, target: str) -> str:
+    def to_score(self, target: Column) -> Column:
         """A regression target on the scale of the score. A target without a logarithm is an error."""
         if self == Link.IDENTITY:
-            return f"CAST({target} AS DOUBLE)"
+            return target.cast("double")
         if self == Link.LOG10:
-            return f"IF({target} > 0, log10({target}), raise_error('A target of 0 or less has no logarithm.'))"
+            return F.coalesce(F.log10(target), F.raise_error("A target of 0 or less has no logarithm."))
         raise ValueError(f"{self} is not a link for regression.")
 
-    def to_prediction_sql(self, score: str) -> str:
+    def to_prediction(self, score: Column) -> Column:
         """The prediction for a single score."""
-        return {"identity": score, "log10": f"pow(10D, {score})", "logit": f"(1 / (1 + exp(-{score})))"}[self.value]
+        if self == Link.SOFTMAX:
+            raise ValueError("A softmax probability needs the scores of all classes.")
+        if self == Link.LOGIT:
+            return 1 / (1 + F.exp(-score))
+        # The JVM computes exp several times faster than pow.
+        return F.exp(score * math.log(10)) if self == Link.LOG10 else score
 
 
 @dataclass(frozen=True)
@@ -47,6 +54,7 @@ class Term:
     level: str | None = None
 
     def sql(self) -> str:
+        """The term's value."""
         if self.level is None:
             return self.input.sql()
         return f"IF({self.input.raw_sql()} = {literal(self.level)}, 1D, 0D)"
@@ -84,17 +92,20 @@ class LinearModel(Model):
             return item.by_level_sql(effect)
         return f"({literal(effect[0])} * {item.sql()})"
 
-    def score_sql(self, output: int = 0) -> str:
-        return add([literal(self.intercepts[output]), *(self.effect_sql(item, output) for item in self.inputs)])
-
-    def prediction_sql(self, output: int = 0) -> str:
-        own = self.score_sql(output)
-        if self.link != Link.SOFTMAX:
-            return self.link.to_prediction_sql(own)
-        return f"(1 / {add([f'exp({self.score_sql(other)} - {own})' for other in range(self.n_outputs)])})"
+    def score(self, output: int = 0) -> Column:
+        effects = (self.effect_sql(item, output) for item in self.inputs)
+        return F.expr(add([literal(self.intercepts[output]), *effects]))
 
     def prediction(self, output: int = 0) -> Column:
-        return F.expr(self.prediction_sql(output))
+        own = self.score(output)
+        if self.link == Link.SOFTMAX:
+            return 1 / sum(F.exp(self.score(other) - own) for other in range(self.n_outputs))
+        return self.link.to_prediction(own)
+
+    def class_odds(self, scores: Sequence[Column]) -> Sequence[Column]:
+        by_class = scores if self.link == Link.SOFTMAX else [F.lit(0.0), *scores]
+        top = F.array_max(F.array(*by_class))
+        return [F.exp(score - top) for score in by_class]
 
     @cached_property
     def _effects(self) -> dict[str, np.ndarray]:
@@ -141,10 +152,12 @@ class LinearModel(Model):
 
 
 def sigmoid(scores: np.ndarray) -> np.ndarray:
+    """Probabilities from log-odds."""
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-scores))
 
 
 def softmax(scores: np.ndarray, axis: int = 0) -> np.ndarray:
+    """Probabilities from the scores of the classes along ``axis``."""
     odds = np.exp(scores - scores.max(axis, keepdims=True))
     return odds / odds.sum(axis, keepdims=True)

@@ -19,6 +19,8 @@ from spark_explain.models.base import Input, Model, combine
 from spark_explain.plans.batches import Columns
 
 CHUNK_CELLS = 1 << 16
+# One tree's curve over one feature takes about as long as scoring this many words of leaves.
+WORDS_PER_CURVE = 12
 
 
 class Leaves(NamedTuple):
@@ -55,6 +57,7 @@ class Tree:
             nodes = np.concatenate([self.left[splits], self.right[splits]])
 
     def depths(self) -> np.ndarray:
+        """The depth of each node, 0 at the root."""
         depths = np.zeros(len(self.feature), dtype=int)
         for depth, splits in enumerate(self.layers(), 1):
             depths[self.left[splits]] = depths[self.right[splits]] = depth
@@ -68,6 +71,7 @@ class Tree:
         return sums
 
     def leaves(self, width: int) -> Leaves:
+        """The leaves as boxes in a space of ``width`` features."""
         shape = (len(self.feature), width)
         low, high, share = np.full(shape, -np.inf), np.full(shape, np.inf), np.ones(shape)
         for splits in self.layers():
@@ -172,6 +176,7 @@ class TreeEnsemble(Model):
 
     @cached_property
     def leaf_masks(self) -> LeafMasks:
+        """The trees in the form that scores batches."""
         return LeafMasks(self.trees, self.edges)
 
     def bins(self, columns: Columns) -> list[np.ndarray]:
@@ -185,8 +190,9 @@ class TreeEnsemble(Model):
         return scores[None]
 
     def predict_varied(self, columns: Columns, substitutes: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
-        """Small trees are scored again for each substitute; for large ones, whole curves are cheaper."""
-        if len(self.leaf_masks.first_slots) == len(self.trees):
+        """A few substitutes in small trees are scored one by one; otherwise whole curves are cheaper."""
+        words = len(self.leaf_masks.first_slots) * sum(values.shape[1] for values in substitutes.values())
+        if words <= WORDS_PER_CURVE * len(self.inputs) * len(self.trees):
             return super().predict_varied(columns, substitutes)
         curves = self.leaf_masks.curves(self.bins(columns))
         return {

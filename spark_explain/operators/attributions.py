@@ -7,69 +7,87 @@ and no shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import NEGLIGIBLE, add, level_text, literal, quote, quoted, snap, stack
-from spark_explain.functions.metrics import mean_abs_error
+from spark_explain.functions import metrics, sql
+from spark_explain.functions.columns import ColumnOrName, col, cols, level_text, snap, stack
+from spark_explain.functions.sql import NEGLIGIBLE
 from spark_explain.models.base import Model
+from spark_explain.operators.boxes import few_group_box_stats
+from spark_explain.operators.explanation import Background, Explanation
 from spark_explain.operators.ranking import rank_features
-from spark_explain.operators.shapley import Background, Explanation, explain
-from spark_explain.operators.summaries import few_group_box_stats
-from spark_explain.plans.layout import aggregate, cut_lineage
+from spark_explain.operators.shapley import explain
+from spark_explain.plans.layout import together
 from spark_explain.plans.selection import column_quantiles
 
 OTHER = "other"
 
 
-def _by_size_sql(features: Sequence[str], sizes: Sequence[str], contributions: Sequence[str]) -> str:
-    """An array of ``(order, feature, phi)`` by descending size, and by name among equal sizes."""
+def _by_size(features: Sequence[str], sizes: Sequence[str], contributions: Sequence[str]) -> Column:
+    """An array of ``(minus_size, feature, phi)``, largest first; equal or negligible sizes go by name."""
     entries = (
-        f"struct(-{snap(size)} AS order, {literal(feature)} AS feature, {phi} AS phi)"
-        for feature, size, phi in zip(features, sizes, contributions, strict=True)
+        f"struct(-greatest({size}, {sql.literal(NEGLIGIBLE)}) AS minus_size, {name} AS feature, {phi} AS phi)"
+        for name, size, phi in zip(map(sql.literal, features), sizes, contributions, strict=True)
     )
-    return f"sort_array(array({', '.join(entries)}))"
+    return F.sort_array(F.array(*map(F.expr, entries)))
 
 
 def _largest_first(explanation: Explanation) -> DataFrame:
     """``keep``, ``base_value``, the explained ``_output`` and the row's contributions in order as ``_ranked``."""
-    ranked = _by_size_sql(explanation.features, [f"abs({phi})" for phi in explanation.phi], explanation.phi)
-    return explanation.frame.selectExpr(
-        *quoted(explanation.keep), "base_value", f"{explanation.output_sql} AS _output", f"{ranked} AS _ranked"
+    ranked = _by_size(explanation.features, [f"abs({phi})" for phi in explanation.phi], explanation.phi)
+    return explanation.frame.select(
+        *cols(explanation.keep), "base_value", explanation.output().alias("_output"), ranked.alias("_ranked")
     )
 
 
+def _by_place(explanation: Explanation, places: int) -> DataFrame:
+    """A row for each of a row's largest contributions, as ``_place``, ``feature`` and ``phi``.
+
+    All of them also stand beside it as ``_phi_<place>``, so that running totals need no window.
+    """
+    beside = (f"_ranked[{at}].phi AS _phi_{at}" for at in range(places))
+    each_place = F.posexplode(F.slice("_ranked", 1, places)).alias("_place", "_entry")
+    placed = _largest_first(explanation).selectExpr("*", *beside).select("*", each_place)
+    return placed.select("*", "_entry.feature", "_entry.phi")
+
+
 def mean_contributions(explanation: Explanation, by: Sequence[str] = ()) -> DataFrame:
     """Per group and feature: ``n_rows``, ``mean_phi``, ``mean_abs_phi`` and the rank by the latter, largest first.
 
     This is one aggregate with a row per group, so it also runs on a stream.
     """
-    signed = {f"sum_{phi}": f"sum({phi})" for phi in explanation.phi}
-    sizes = {f"size_{phi}": f"sum(abs({phi}))" for phi in explanation.phi}
-    sums = aggregate(explanation.frame, by, n_rows="count(*)", **signed, **sizes)
-    ranked = _by_size_sql(explanation.features, *([f"({name} / n_rows)" for name in own] for own in (sizes, signed)))
-    return sums.selectExpr(*quoted(by), "n_rows", f"posexplode({ranked}) AS (_place, _entry)").selectExpr(
-        *quoted(by),
+    copies = sql.quote(explanation.copies) if explanation.copies else "1"
+    sums = explanation.frame.groupBy(*cols(by)).agg(
+        F.expr(f"zeroifnull(sum({copies})) AS n_rows"),
+        *(F.expr(f"sum({copies} * {phi}) AS signed_{phi}") for phi in explanation.phi),
+        *(F.expr(f"sum({copies} * abs({phi})) AS size_{phi}") for phi in explanation.phi),
+    )
+    sizes, signed = ([f"{kind}_{phi} / n_rows" for phi in explanation.phi] for kind in ("size", "signed"))
+    each_feature = F.posexplode(_by_size(explanation.features, sizes, signed)).alias("_place", "_entry")
+    entry = col("_entry")
+    size = -entry["minus_size"]
+    return sums.select(*cols(by), "n_rows", each_feature).select(
+        *cols(by),
         "_entry.feature",
         "n_rows",
-        f"{snap('_entry.phi')} AS mean_phi",
-        "abs(_entry.order) AS mean_abs_phi",
-        "_place + 1L AS feature_rank",
+        snap(entry["phi"]).alias("mean_phi"),
+        F.when(size > NEGLIGIBLE, size).otherwise(0.0).alias("mean_abs_phi"),
+        (col("_place") + 1).cast("long").alias("feature_rank"),
     )
 
 
 def abs_distribution(explanation: Explanation, whisker: float) -> DataFrame:
     """Exact box statistics of each feature's absolute contributions, ranked by ascending mean."""
-    sizes = cut_lineage(explanation.frame.selectExpr(*(f"{snap(f'abs({phi})')} AS {phi}" for phi in explanation.phi)))
-    cells = [(str(at), phi) for at, phi in enumerate(explanation.phi)]
-    boxes = few_group_box_stats(sizes.selectExpr(stack(cells, ["part", "value"])), whisker)
-    named = boxes.selectExpr(
-        f"{literal(explanation.features)}[part] AS feature",
-        "mean AS mean_abs_phi",
-        *("q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"),
+    each_feature = F.posexplode(F.array(*explanation.phi)).alias("_at", "_phi")
+    sizes = explanation.stored().frame.select("*", each_feature).withColumn("_size", snap(F.abs("_phi")))
+    boxes = few_group_box_stats(sizes, ["_at"], "_size", whisker, explanation.copies).select(
+        F.get(F.lit(explanation.features), "_at").alias("feature"),
+        col("mean").alias("mean_abs_phi"),
+        *cols(["q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]),
     )
-    return rank_features(named, "mean_abs_phi")
+    return rank_features(boxes, "mean_abs_phi")
 
 
 def waterfall(explanation: Explanation, steps: int = 10) -> DataFrame:
@@ -78,72 +96,79 @@ def waterfall(explanation: Explanation, steps: int = 10) -> DataFrame:
     If there are more features than ``steps``, the last step sums the smallest under the name ``other``.
     """
     shown = min(steps, len(explanation.features))
-    larger = add([f"IF({at} < _place, _phi_{at}, 0D)" for at in range(shown)])
-    placed = _by_place(explanation, shown).selectExpr("*", f"_output - {larger} AS end_value")
-    merged = f"_place = {steps - 1}" if len(explanation.features) > steps else "FALSE"
-    return placed.selectExpr(
-        *quoted(explanation.keep),
-        "_place + 1L AS step_no",
-        f"IF({merged}, {literal(OTHER)}, _entry.feature) AS term",
-        f"IF({merged}, {snap('(end_value - base_value)')}, _entry.phi) AS phi",
-        f"IF({merged}, base_value, end_value - _entry.phi) AS start_value",
-        "end_value",
+    larger = F.expr(sql.add(f"IF({at} < _place, _phi_{at}, 0D)" for at in range(shown)))
+    step_no, base, end = (col("_place") + 1).cast("long"), col("base_value"), col("end_value")
+    is_merged = (step_no == steps) & (len(explanation.features) > steps)
+    placed = _by_place(explanation, shown).withColumn("end_value", col("_output") - larger)
+    return placed.select(
+        *cols(explanation.keep),
+        step_no.alias("step_no"),
+        F.when(is_merged, OTHER).otherwise(col("feature")).alias("term"),
+        snap(F.when(is_merged, end - base).otherwise(col("phi"))).alias("phi"),
+        F.when(is_merged, base).otherwise(end - col("phi")).alias("start_value"),
+        end,
     )
 
 
 def force_segments(explanation: Explanation) -> DataFrame:
     """Per row, the contributions that push ``up`` and ``down``, stacked outwards from the output, largest first."""
-    places = range(len(explanation.features))
-    inside = [f"{at} < _place AND (_phi_{at} > 0) = (_entry.phi > 0)" for at in places]
-    pushes = _by_place(explanation, len(places)).where(f"abs(_entry.phi) > {literal(NEGLIGIBLE)}")
-    segments = pushes.selectExpr(
-        *quoted(explanation.keep),
-        "_entry.feature",
-        "IF(_entry.phi > 0, 'up', 'down') AS direction",
-        f"1 + {add([f'IF({inside[at]}, 1L, 0L)' for at in places])} AS segment_no",
-        "_entry.phi",
-        f"_output - {add([f'IF({inside[at]}, _phi_{at}, 0D)' for at in places])} AS inner_edge",
-    )
-    return segments.selectExpr("*", "inner_edge - phi AS outer_edge")
-
-
-def _by_place(explanation: Explanation, places: int) -> DataFrame:
-    """A row for each of a row's largest contributions, as ``_place`` and ``_entry``.
-
-    All of them also stand beside it as ``_phi_<place>``, so that running totals need no window.
+    places, phi = range(len(explanation.features)), col("phi")
+    lies_inside = [f"{at} < _place AND (_phi_{at} > 0) = (phi > 0)" for at in places]
+    n_inside = F.expr(sql.add(f"IF({lies_inside[at]}, 1L, 0L)" for at in places))
+    length_inside = F.expr(sql.add(f"IF({lies_inside[at]}, _phi_{at}, 0D)" for at in places))
+    pushes = _by_place(explanation, len(places)).where(F.abs(phi) > NEGLIGIBLE)
+    return pushes.select(
+        *cols(explanation.keep),
+        "feature",
+        F.when(phi > 0, "up").otherwise("down").alias("direction"),
+        (n_inside + 1).alias("segment_no"),
+        phi,
+        (col("_output") - length_inside).alias("inner_edge"),
+    ).withColumn("outer_edge", col("inner_edge") - phi)
+
+
+def beeswarm(explanation: Explanation, summary: Explanation | None = None) -> DataFrame:
+    """Every contribution with its feature's rank, and its input scaled from the 5th to the 95th percentile.
+
+    Ranks and percentiles take several passes over a stored explanation. To keep that small, pass the same
+    rows as explained by ``explain_distinct`` for a ``summary``.
     """
-    ranked = _largest_first(explanation).selectExpr("*", *(f"_ranked[{at}].phi AS _phi_{at}" for at in range(places)))
-    return ranked.selectExpr("*", f"posexplode(slice(_ranked, 1, {places})) AS (_place, _entry)")
-
-
-def beeswarm(explanation: Explanation) -> DataFrame:
-    """Every contribution with its feature's rank, and its input scaled from the 5th to the 95th percentile."""
-    stored = replace(explanation, frame=cut_lineage(explanation.frame))
-    ranks = {row.feature: row.feature_rank for row in mean_contributions(stored).collect()}
-    bounds = column_quantiles(stored.frame, stored.values, (0.05, 0.95))
+    stored = (summary or explanation).stored()
+    ranks, bounds = together(
+        stored.frame.sparkSession,
+        lambda: dict(mean_contributions(stored).select("feature", "feature_rank").collect()),
+        lambda: column_quantiles(stored.frame, stored.values, (0.05, 0.95), stored.copies),
+    )
     cells = []
-    for feature, phi, value in zip(stored.features, stored.phi, stored.values):
-        low, high = bounds.get(value, (0.0, 0.0))
-        scaled = f"least(greatest(({value} - {literal(low)}) / {literal(high - low)}, 0D), 1D)"
-        cells.append((literal(feature), phi, scaled if low < high else "CAST(NULL AS DOUBLE)", literal(ranks[feature])))
-    return stored.frame.selectExpr(*quoted(stored.keep), stack(cells, ["feature", "phi", "scaled_value", "feature_rank"]))
+    for feature, phi, value in zip(explanation.features, explanation.phi, explanation.values):
+        cells.append([phi, value, *map(sql.literal, (feature, ranks[feature], *bounds.get(value, (0.0, 0.0))))])
+    each_feature = F.expr(sql.stack(cells, ["phi", "_value", "feature", "feature_rank", "_low", "_high"]))
+    scaled = F.try_divide(col("_value") - col("_low"), col("_high") - col("_low"))
+    rows = (explanation if summary else stored).frame.select(*cols(explanation.keep), each_feature)
+    return rows.select(
+        *cols(explanation.keep),
+        "feature",
+        snap("phi").alias("phi"),
+        F.when(scaled < 0, 0.0).when(scaled > 1, 1.0).otherwise(scaled).alias("scaled_value"),
+        "feature_rank",
+    )
 
 
 def additivity(explanation: Explanation, prediction: str) -> DataFrame:
     """Check each row's base value and contributions against the kept column ``prediction``."""
-    parts = explanation.frame.selectExpr(
-        *quoted(explanation.keep),
-        "base_value",
-        f"{snap(add([f'greatest({phi}, 0D)' for phi in explanation.phi]))} AS phi_up",
-        f"{snap(add([f'least({phi}, 0D)' for phi in explanation.phi]))} AS phi_down",
-    ).selectExpr("*", "base_value + phi_up + phi_down AS rebuilt")
-    return parts.selectExpr("*", f"abs(rebuilt - {quote(prediction)}) <= {literal(NEGLIGIBLE)} AS adds_up")
+    up, down = (F.expr(sql.add(f"{pick}({phi}, 0D)" for phi in explanation.phi)) for pick in ("greatest", "least"))
+    parts = explanation.frame.select(
+        *cols(explanation.keep), "base_value", snap(up).alias("phi_up"), snap(down).alias("phi_down")
+    )
+    rebuilt = parts.withColumn("rebuilt", col("base_value") + col("phi_up") + col("phi_down"))
+    return rebuilt.withColumn("adds_up", metrics.abs_error("rebuilt", prediction) <= NEGLIGIBLE)
 
 
 def top_feature(explanation: Explanation) -> DataFrame:
     """Per row, the feature with the largest absolute contribution (the first by name on a tie) and that value."""
-    return _largest_first(explanation).selectExpr(
-        *quoted(explanation.keep), "_ranked[0].feature AS top_feature", "_ranked[0].phi AS top_phi"
+    top = col("_ranked")[0]
+    return _largest_first(explanation).select(
+        *cols(explanation.keep), top["feature"].alias("top_feature"), top["phi"].alias("top_phi")
     )
 
 
@@ -154,33 +179,34 @@ def side_by_side(
 
     The second explanation is computed on top of the first, so the two need not be joined.
     """
-    if first[0].features != second[0].features:
+    (first_model, first_background), (second_model, second_background) = first, second
+    if first_model.features != second_model.features:
         raise ValueError("The two models have different features.")
-    one = explain(first[0], df, list(dict.fromkeys([*keep, *second[0].features])), first[1])
-    earlier = [f"_first_{phi}" for phi in one.phi]
-    two = explain(second[0], one.frame.withColumnsRenamed(dict(zip(one.phi, earlier))), [*keep, *earlier], second[1])
-    cells = list(zip(map(literal, two.features), earlier, two.phi))
-    return two.frame.selectExpr(*quoted(keep), stack(cells, ["feature", "phi_first", "phi_second"]))
+    one = explain(first_model, df, list(dict.fromkeys([*keep, *second_model.features])), first_background)
+    earlier = {phi: f"_first_{phi}" for phi in one.phi}
+    two = explain(second_model, one.frame.withColumnsRenamed(earlier), [*keep, *earlier.values()], second_background)
+    cells = list(zip(map(F.lit, two.features), earlier.values(), two.phi))
+    return two.frame.select(*cols(keep), stack(cells, ["feature", "phi_first", "phi_second"]))
 
 
-def level_audit(explanation: Explanation, features: Sequence[str], truth: str) -> DataFrame:
+def level_audit(explanation: Explanation, features: Sequence[str], truth: ColumnOrName) -> DataFrame:
     """For each level of the given features: the mean output, that feature's contribution, and the error.
 
-    The explanation must keep the raw ``features`` and ``truth``, which may be null.
+    The explanation must keep the raw ``features`` and what ``truth`` is made of. A null truth has no error.
     """
     phi = dict(zip(explanation.features, explanation.phi))
-    cells = [(literal(feature), level_text(quote(feature)), phi[feature]) for feature in features]
-    rows = explanation.frame.selectExpr(
-        stack(cells, ["feature", "level_name", "phi"]), f"{explanation.output_sql} AS _output", quote(truth)
-    )
-    return aggregate(
-        rows,
-        ["feature", "level_name"],
-        n_rows="count(*)",
-        mean_prediction="avg(_output)",
-        mean_phi=snap("avg(phi)"),
-        mean_abs_phi=snap("avg(abs(phi))"),
-        mae=mean_abs_error(quote(truth), "_output"),
+    cells = [(F.lit(feature), level_text(feature), phi[feature]) for feature in features]
+    rows = explanation.frame.withColumns({"_output": explanation.output(), "_truth": col(truth)})
+    return (
+        rows.select(stack(cells, ["feature", "level_name", "phi"]), "_output", "_truth")
+        .groupBy("feature", "level_name")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("_output").alias("mean_prediction"),
+            snap(F.avg("phi")).alias("mean_phi"),
+            snap(F.avg(F.abs("phi"))).alias("mean_abs_phi"),
+            metrics.mean_abs_error("_truth", "_output").alias("mae"),
+        )
     )
 
 
@@ -189,7 +215,6 @@ def worst_errors(model: Model, df: DataFrame, key: str, by: Sequence[str], truth
 
     Spark keeps only each task's own top rows of a group before the shuffle, so a huge group does no harm.
     """
-    order = f"abs({quote(truth)} - prediction) DESC, {quote(key)}"
-    rank = f"row_number() OVER (PARTITION BY {', '.join(quoted(by))} ORDER BY {order}) AS error_rank"
-    top = model.transform(df).selectExpr("*", rank).where(f"error_rank <= {size}")
-    return top.selectExpr(*quoted(df.columns), "prediction", "CAST(error_rank AS BIGINT) AS error_rank")
+    worst_first = Window.partitionBy(*cols(by)).orderBy(metrics.abs_error(truth, "prediction").desc(), col(key))
+    ranked = model.transform(df).withColumn("error_rank", F.row_number().over(worst_first))
+    return ranked.where(col("error_rank") <= size).withColumn("error_rank", col("error_rank").cast("long"))

@@ -7,35 +7,25 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spark_explain.functions.expressions import all_finite, literal, quote, quoted
+from spark_explain.functions import metrics
+from spark_explain.functions.columns import all_finite, col, cols, each_index
 from spark_explain.operators.bootstrap import TABLE_BITS, poisson_table
-from spark_explain.operators.summaries import line_sql
-from spark_explain.plans.batches import to_arrays
-from spark_explain.plans.layout import aggregate, collect_bounded, local_frame, spread
+from spark_explain.plans.batches import doubles, to_arrays
+from spark_explain.plans.bounded import collect_bounded, local_frame
+from spark_explain.plans.layout import COPIES, merge_equal_rows, shuffle_partitions
 from spark_explain.plans.lookup import join_null_safe
 
 MAX_GROUPS = 10_000
-BUCKET_ROWS = 8192
+BUCKET_ROWS = 16_384
 CHUNK_POINTS = 128
 
+# Sums over a resample's points of the weight w, times powers of the centred x and the residual r.
 _SUMS = ("w", "wx", "wxx", "wr", "wxr")
 
 
-def _resample_sums(x: np.ndarray, residual: np.ndarray, counts: np.ndarray, resamples: int, seed: list[int]) -> np.ndarray:
-    """Weighted sums by resample. A point that stands for ``c`` equal rows draws one Poisson(c) weight."""
-    random, table = np.random.default_rng(seed), poisson_table().astype(float)
-    terms = np.array([np.ones_like(x), x, x * x, residual, x * residual])
-    sums = np.zeros((len(terms), resamples))
-    for start in range(0, len(x), CHUNK_POINTS):
-        own = counts[start : start + CHUNK_POINTS]
-        weights = table.take(random.integers(1 << TABLE_BITS, size=(len(own), resamples), dtype=np.uint16))
-        weights[own > 1] = random.poisson(own[own > 1, None], (np.count_nonzero(own > 1), resamples))
-        sums += terms[:, start : start + CHUNK_POINTS] @ weights
-    return sums
-
-
 def regression_band(
     df: DataFrame,
     x: str,
@@ -51,47 +41,86 @@ def regression_band(
     Distinct points are hashed into small buckets, and each bucket adds its part to the sums of all
     resamples, so the table is not copied for each. A group whose ``x`` is constant has no rows.
     """
-    rows = df.where(all_finite([x, y])).selectExpr(*quoted(by), f"double({quote(x)}) AS _x", f"double({quote(y)}) AS _y")
-    summary = aggregate(rows, by, n="count(*)", low="min(_x)", high="max(_x)", middle="avg(_x)", **line_sql("_x", "_y"))
-    found = collect_bounded(summary.where("low < high"), MAX_GROUPS, "groups")
-    found.sort(key=repr)
-    schema = StructType([*summary.schema]).add("line", IntegerType())
-    lines = local_frame(df.sparkSession, [(*row, at) for at, row in enumerate(found)], schema)
-    keys = list(by) or ["line"]
-    counts = aggregate(rows if by else rows.selectExpr("*", "0 AS line"), [*keys, "_x", "_y"], copies="count(*)")
-    placed = join_null_safe(counts, lines, keys, broadcast=True).where("n IS NOT NULL")
-    bucketed = placed.selectExpr(
-        "line",
-        f"pmod(xxhash64(_x, _y), 1 + n DIV {BUCKET_ROWS}) AS bucket",
+    rows = df.where(all_finite([x, y])).select(
+        *cols(by), col(x).cast("double").alias("_x"), col(y).cast("double").alias("_y")
+    )
+    lines = _fit_lines(rows, by)
+    counts = merge_equal_rows(rows, rows.columns)
+    if by:
+        placed = join_null_safe(counts, F.broadcast(lines), by, "inner")
+    else:
+        only = lines.first()
+        figures = {field.name: F.lit(only and only[field.name]).cast(field.dataType) for field in lines.schema}
+        placed = counts.withColumns(figures).where(col("_line").isNotNull())
+
+    position = col("_low") + (col("_high") - col("_low")) * col("grid_no") / (points - 1)
+    fitted = (col("_intercept") + col("_slope") * position).alias("fitted")
+    shift = col("_lift") + col("_tilt") * (position - col("_middle"))
+    tails = F.percentile("_shift", [(1 - level) / 2, (1 + level) / 2])
+    return (
+        _refit(placed, resamples, seed)
+        .join(F.broadcast(lines), "_line")
+        .withColumn("grid_no", each_index(points))
+        .select(*cols(by), "grid_no", position.alias(x), fitted, shift.alias("_shift"))
+        .groupBy(*cols([*by, "grid_no", x, "fitted"]))
+        .agg((col("fitted") + tails[0]).alias("band_low"), (col("fitted") + tails[1]).alias("band_high"))
+    )
+
+
+def _fit_lines(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's line, range and size as a local table, numbered in ``_line``."""
+    slope, intercept = metrics.line("_x", "_y")
+    summary = rows.groupBy(*cols(by)).agg(
+        F.count("*").alias("_n"),
+        F.min("_x").alias("_low"),
+        F.max("_x").alias("_high"),
+        F.avg("_x").alias("_middle"),
+        slope.alias("_slope"),
+        intercept.alias("_intercept"),
+    )
+    found = sorted(collect_bounded(summary.where("_low < _high"), MAX_GROUPS, "groups"), key=repr)
+    schema = StructType([*summary.schema]).add("_line", "long")
+    return local_frame(rows.sparkSession, [(*row, at) for at, row in enumerate(found)], schema)
+
+
+def _refit(placed: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Per line and resample, how the refit differs: by ``_lift`` at the mean of x, and by ``_tilt`` in slope."""
+    bucketed = placed.select(
+        "_line",
+        F.pmod(F.xxhash64("_x", "_y"), F.ceil(col("_n") / BUCKET_ROWS)).alias("bucket"),
         "_x",
         "_y",
-        "_x - middle AS offset",
-        "_y - intercept - slope * _x AS residual",
-        "copies",
+        (col("_x") - col("_middle")).alias("offset"),
+        (col("_y") - col("_intercept") - col("_slope") * col("_x")).alias("residual"),
+        COPIES,
     )
 
     def resample(bucket: pa.Table) -> pa.Table:
-        line, number = bucket["line"][0].as_py(), bucket["bucket"][0].as_py()
-        ordered = bucket.sort_by([("_x", "ascending"), ("_y", "ascending")]).select(["offset", "residual", "copies"])
-        sums = _resample_sums(*to_arrays(ordered.columns), resamples, [seed, line, number])
-        return pa.table({"line": np.full(resamples, line), "resample": np.arange(resamples), **dict(zip(_SUMS, sums))})
-
-    parts = spread(bucketed, "line", "bucket").groupBy("line", "bucket")
-    sums = parts.applyInArrow(resample, "line long, resample long, " + ", ".join(f"{name} double" for name in _SUMS))
-    tilt = "try_divide(sum(w) * sum(wxr) - sum(wx) * sum(wr), sum(w) * sum(wxx) - sum(wx) * sum(wx))"
-    refits = aggregate(sums, ["line", "resample"], tilt=tilt, lift=f"try_divide(sum(wr) - {tilt} * sum(wx), sum(w))")
-    grid = join_null_safe(refits, lines, ["line"], broadcast=True).selectExpr(
-        "*", f"explode(sequence(0L, {points - 1}L)) AS grid_no"
-    )
-    at = f"(low + (high - low) * grid_no / {points - 1})"
-    tails = literal([(1 - level) / 2, (1 + level) / 2])
-    band = aggregate(
-        grid,
-        [*by, "grid_no"],
-        _x=f"max({at})",
-        fitted=f"max(intercept + slope * {at})",
-        shifts=f"percentile(lift + tilt * ({at} - middle), {tails})",
-    )
-    return band.selectExpr(
-        *quoted(by), "grid_no", f"_x AS {quote(x)}", "fitted", "fitted + shifts[0] AS band_low", "fitted + shifts[1] AS band_high"
+        line, number = bucket["_line"][0].as_py(), bucket["bucket"][0].as_py()
+        ordered = bucket.sort_by([("_x", "ascending"), ("_y", "ascending")]).select(["offset", "residual", COPIES])
+        sums = _resample_sums(*to_arrays(ordered.columns), resamples, np.random.default_rng([seed, line, number]))
+        return pa.table({"_line": np.full(resamples, line), "resample": np.arange(resamples), **dict(zip(_SUMS, sums))})
+
+    w, wx, wxx, wr, wxr = map(F.sum, _SUMS)
+    tilt = F.try_divide(w * wxr - wx * wr, w * wxx - wx * wx)
+    return (
+        bucketed.repartition(shuffle_partitions(placed), "_line", "bucket")
+        .groupBy("_line", "bucket")
+        .applyInArrow(resample, f"_line long, resample long, {doubles(_SUMS)}")
+        .groupBy("_line", "resample")
+        .agg(tilt.alias("_tilt"), F.try_divide(wr - tilt * wx, w).alias("_lift"))
     )
+
+
+def _resample_sums(
+    x: np.ndarray, residual: np.ndarray, copies: np.ndarray, resamples: int, random: np.random.Generator
+) -> np.ndarray:
+    """Weighted sums by resample. A point that stands for ``c`` equal rows draws one Poisson(c) weight."""
+    table, terms = poisson_table().astype(float), np.array([np.ones_like(x), x, x * x, residual, x * residual])
+    sums = np.zeros((len(terms), resamples))
+    for start in range(0, len(x), CHUNK_POINTS):
+        counts = copies[start : start + CHUNK_POINTS]
+        weights = table.take(random.integers(1 << TABLE_BITS, size=(len(counts), resamples), dtype=np.uint16))
+        weights[counts > 1] = random.poisson(counts[counts > 1, None], (np.count_nonzero(counts > 1), resamples))
+        sums += terms[:, start : start + CHUNK_POINTS] @ weights
+    return sums

@@ -16,15 +16,15 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spark_explain.functions import keyed
-from spark_explain.functions.expressions import finite_or_null, literal, quote
+from spark_explain.functions.columns import finite_or_error
 from spark_explain.models.base import Input, require_inputs
 from spark_explain.models.trees import TreeEnsemble
 from spark_explain.operators.growth import Binning, Sapling
 from spark_explain.plans.batches import Columns
 from spark_explain.plans.blocks import Block, RowBlocks
-from spark_explain.plans.layout import aggregate
 
 ROUNDS_PER_UPDATE = 12
 
@@ -44,6 +44,7 @@ class Boosting:
     seed: int = 0
 
     def has_stalled(self, losses: Sequence[float]) -> bool:
+        """Whether boosting should stop after rounds with these validation losses."""
         earlier, recent = losses[: -self.patience], losses[-self.patience :]
         return bool(earlier) and min(recent) * (1 + self.tolerance) >= min(earlier)
 
@@ -60,13 +61,11 @@ class BoostedFit:
 
 def _cells(df: DataFrame, key: str, inputs: Sequence[Input], target: str, settings: Boosting) -> DataFrame:
     """Rows with equal inputs always share a leaf, so they are merged into their count, mean and scatter."""
-    held_out = f"{keyed.uniform(quote(key), f'validation/{settings.seed}')} < {literal(settings.validation_share)}"
-    rows = df.selectExpr(
-        *(f"{item.sql()} AS input_{at}" for at, item in enumerate(inputs)),
-        f"{held_out} AS held_out",
-        f"coalesce({finite_or_null(quote(target))}, raise_error('A target is missing.')) AS y",
+    held_out = keyed.uniform(key, f"validation/{settings.seed}") < settings.validation_share
+    values, y = (item.column().alias(f"input_{at}") for at, item in enumerate(inputs)), finite_or_error(target)
+    return df.groupBy(*values, held_out.alias("held_out")).agg(
+        F.count("*").alias("n"), F.avg(y).alias("mean"), (F.var_pop(y) * F.count("*")).alias("scatter")
     )
-    return aggregate(rows, rows.columns[:-1], n="count(*)", mean="avg(y)", scatter="var_pop(y) * count(*)")
 
 
 def _residuals(block: Block, trees: Sequence[Sapling], rate: float, offset: float) -> np.ndarray:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -44,9 +45,19 @@ def distinct_rows(columns: Iterable[tuple[np.ndarray, int]], n_rows: int) -> tup
     return examples[occurs], (occurs.cumsum() - 1).take(kinds)
 
 
+def distinct_values(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`distinct_rows` for columns of any numbers."""
+    return distinct_rows(map(_factorize, columns), len(columns[0]))
+
+
+def memberships(players: int) -> np.ndarray:
+    """By coalition and player, 1 if the player is a member."""
+    return (np.arange(1 << players)[:, None] >> np.arange(players)) & 1
+
+
 def shapley_matrix(players: int) -> np.ndarray:
     """By coalition and player, the factor with which the coalition's worth enters the player's value."""
-    members = (np.arange(1 << players)[:, None] >> np.arange(players)) & 1
+    members = memberships(players)
     weights = np.array([1 / (players * math.comb(players - 1, others)) for others in range(players)])
     return np.where(members, 1, -1) * weights[members.sum(axis=1, keepdims=True) - members]
 
@@ -66,11 +77,11 @@ class Game:
 
         Rows that agree inside a coalition, and background rows that agree outside it, are predicted once.
         """
-        own_codes, other_codes = [_factorize(c) for c in columns], [_factorize(c) for c in self.background]
+        own_codes, other_codes = list(map(_factorize, columns)), list(map(_factorize, self.background))
         for coalition in coalitions:
             inside = [bool(coalition >> at & 1) for at in range(len(columns))]
-            rows, row_kinds = distinct_rows((c for c, member in zip(own_codes, inside) if member), len(columns[0]))
-            others, kinds = distinct_rows((c for c, member in zip(other_codes, inside) if not member), len(self.weights))
+            rows, row_kinds = distinct_rows(compress(own_codes, inside), len(columns[0]))
+            others, kinds = distinct_rows(compress(other_codes, np.logical_not(inside)), len(self.weights))
             weights, step, means = np.bincount(kinds, self.weights), max(1, CHUNK_CELLS // len(others)), []
             donors = [column[None, others] for column in self.background]
             for start in range(0, len(rows), step):
@@ -85,6 +96,7 @@ class Game:
         return sum(np.multiply.outer(factors, worth) for factors, worth in pairs)
 
     def exact_coefficients(self) -> Coefficients:
+        """Every coalition, with the factors by which its worth enters each feature's value."""
         return dict(enumerate(shapley_matrix(len(self.background))))
 
     def sampled_coefficients(self, tolerance: float, seed: int) -> Coefficients:

@@ -1,108 +1,118 @@
-"""Changes to a row that would flip its predicted class, using only values that occur in the table."""
+"""Near, plausible and varied changes to several features that would flip a tree classifier's verdict on a row.
+
+Spark first measures which values occur in the table, and which occur together. Each row is then searched
+on its own, among those values.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import finite_or_null, first_match, literal, quote, quoted, stack
-from spark_explain.models.base import require_inputs
-from spark_explain.models.linear import LinearModel
+from spark_explain.functions import sql
+from spark_explain.functions.columns import all_finite, col, finite_or_null, names_where
+from spark_explain.models.base import Input, require_inputs
 from spark_explain.models.trees import TreeEnsemble
-from spark_explain.operators.dependence import predict_over_grid
-from spark_explain.operators.features import names_where
-from spark_explain.plans.batches import Columns, expand_batches, sum_batches, to_arrays
-from spark_explain.plans.layout import aggregate, arrow_if_small, together
-from spark_explain.plans.ordering import running_max, slice_by_range
+from spark_explain.operators.coalitions import distinct_values
+from spark_explain.plans.batches import Columns, NewRows, doubles, expand_batches, sum_batches
+from spark_explain.plans.layout import COPIES, merge_equal_rows, together
 
-MAX_BROADCAST_VALUES = 2_000_000
 SEARCH_ROWS = 2048
 
 
-def _greatest_below(rows: DataFrame, key: str, limits: Sequence[str], values: DataFrame) -> DataFrame:
-    """Add ``found_<at>``: the greatest ``value`` of list ``at`` in ``values`` that lies below ``limits[at]``.
+@dataclass(frozen=True)
+class Search:
+    """Settings of the search. Features named in ``fixed`` are never changed.
 
-    Short lists are searched in the tasks. Long ones are merged with the limits in one sliced order.
+    A changed value must occur with each of the row's other values at least ``min_lift`` times as often as
+    chance would have it, with numbers taken in ``ranges`` ranges of equal frequency.
     """
-    names = [f"found_{at}" for at in range(len(limits))]
-    few = arrow_if_small(values, MAX_BROADCAST_VALUES)
-    if few is not None:
-        owner, value = to_arrays(few.columns)
-        lists = [np.insert(np.sort(value[owner == at]), 0, -np.inf) for at in range(len(limits))]
-
-        def search(columns: Columns) -> Iterator[tuple[None, list]]:
-            yield None, [own[np.searchsorted(own[1:], limit)] for own, limit in zip(lists, columns)]
 
-        found = expand_batches(rows, rows.columns, limits, search, ", ".join(f"{name} double" for name in names))
-        return found.selectExpr(*quoted(rows.columns), *(f"nullif({name}, double('-inf')) AS {name}" for name in names))
-
-    probes = rows.selectExpr(quote(key), stack([(str(at), sql) for at, sql in enumerate(limits)], ["at", "position"]))
-    merged = probes.unionByName(values.selectExpr("at", "value AS position", "value"), allowMissingColumns=True)
-    # A probe has no value, and null sorts first, so it does not see a listed value equal to its limit.
-    order = ["position", "value", key]
-    found = running_max(slice_by_range(merged, ["at", *order]), ["at"], order, "value", "found")
-    by_row = {name: f"max(IF(at = {at}, found, NULL))" for at, name in enumerate(names)}
-    return rows.join(aggregate(found.where("value IS NULL"), [key], **by_row), key)
+    per_row: int = 3
+    max_changes: int = 4
+    fixed: tuple[str, ...] = ()
+    min_lift: float = 0.1
+    ranges: int = 5
 
 
-def single_edits(model: LinearModel, df: DataFrame, key: str) -> DataFrame:
-    """For each row scored at most 0 and each number, the nearest occurring value that makes the score positive.
+def search_counterfactuals(model: TreeEnsemble, df: DataFrame, key: str, search: Search = Search()) -> DataFrame:
+    """Up to ``per_row`` edited copies of every row that a binary tree classifier puts in the other class.
 
-    ``distance`` is in units of the input's spread, and ``nearest`` marks the row's least one.
+    They are numbered from 1 by ``distance``: 1 per changed category, plus each number's change in mean
+    absolute deviations. A row for which the search finds none keeps one unedited copy, numbered 0.
     """
     require_inputs(df, model.inputs)
-    weights = {term.input: weight for term, weight in zip(model.terms, model.weights[0]) if term.level is None}
-    numbers = [item for item in model.inputs if not item.is_category]
-    slopes = [weights.get(item, 0.0) / item.spread for item in numbers]
-    # Mirrored so that, for every feature, a lower value raises the score.
-    signs = [literal(-1.0 if slope > 0 else 1.0) for slope in slopes]
-    olds = [f"old_{at}" for at in range(len(numbers))]
-    rows = df.selectExpr(
-        quote(key), f"{model.score_sql()} AS score", *(f"{item.raw_sql()} AS {old}" for item, old in zip(numbers, olds))
-    ).where("score <= 0")
-    limits = [
-        f"{sign} * {old} + score / {literal(abs(slope))}" if slope else "double('-inf')"
-        for sign, old, slope in zip(signs, olds, slopes)
-    ]
-    listed = [(str(at), f"{sign} * {finite_or_null(quote(item.feature))}") for at, (sign, item) in enumerate(zip(signs, numbers))]
-    values = df.selectExpr(stack(listed, ["at", "value"])).where("value IS NOT NULL").distinct()
-
-    news = [f"({sign} * found_{at} + 0D)" for at, sign in enumerate(signs)]
-    distances = [f"distance_{at}" for at in range(len(numbers))]
-    edits = _greatest_below(rows, key, limits, values).selectExpr(
-        "*",
-        *(
-            f"abs({new} - {old}) / {literal(item.spread)} AS {name}"
-            for new, old, item, name in zip(news, olds, numbers, distances)
-        ),
+    extremes, pairs = together(df.sparkSession, _bin_extremes(model, df).collect, lambda: _bin_pairs(model, df))
+    choices, edits = _Choices.of(model, extremes, pairs, search), [f"edit_{at}" for at in range(len(model.inputs))]
+
+    def search_batch(columns: Columns) -> Iterator[NewRows]:
+        examples, kinds = distinct_values(columns)
+        chunks = np.array_split(np.column_stack(columns)[examples], 1 + len(examples) // SEARCH_ROWS)
+        results = np.concatenate([_GreedySearch(model, choices, search, chunk).run() for chunk in chunks])
+        scores = model.predict(columns)[0]
+        for number in range(search.per_row):
+            found = np.isfinite(results[kinds, number, 0])
+            rows = np.flatnonzero(found | (number == 0))
+            figures = (pa.array(values, mask=np.isnan(values)) for values in results[kinds[rows], number].T.copy())
+            yield rows, [(number + 1) * found[rows], scores[rows], *figures]
+
+    schema = "counterfactual_no long, " + doubles(["prediction", "distance", "new_prediction", *edits])
+    return expand_batches(df, [key, *model.features], model.input_columns(), search_batch, schema).select(
+        col(key),
+        "counterfactual_no",
+        "prediction",
+        "new_prediction",
+        "distance",
+        names_where((col(edit).isNotNull(), name) for edit, name in zip(edits, model.features)).alias("changed"),
+        *(_edited(df, item, col(edit)) for item, edit in zip(model.inputs, edits)),
     )
-    least = f"least({', '.join(distances)}, NULL)"
-    nearest = first_match(((f"{name} = {least}", str(at)) for at, name in enumerate(distances)), "-1")
-    cells = [
-        (literal(item.feature), "score", old, new, distance, f"nearest = {at}")
-        for at, (item, old, new, distance) in enumerate(zip(numbers, olds, news, distances))
-    ]
-    return edits.selectExpr("*", f"{nearest} AS nearest").selectExpr(
-        quote(key), stack(cells, ["feature", "score", "old_value", "new_value", "distance", "nearest"])
+
+
+def _edited(df: DataFrame, item: Input, edit: Column) -> Column:
+    """A feature in its raw form: the edit if there is one, and otherwise the row's own value."""
+    if item.is_category:
+        level = F.get(F.lit(list(item.levels)), edit.cast("int")).cast(df.schema[item.feature].dataType)
+        return F.coalesce(level, col(item.feature)).alias(item.feature)
+    return F.coalesce(edit * item.spread + item.center, finite_or_null(item.feature)).alias(item.feature)
+
+
+def _bin_starts(model: TreeEnsemble) -> np.ndarray:
+    """Where each feature's bins start when all are laid end to end; the last entry is their number."""
+    return np.cumsum([0, *(len(cuts) + 1 for cuts in model.edges)])
+
+
+def _bin_extremes(model: TreeEnsemble, df: DataFrame) -> DataFrame:
+    """The range, count and mean of the observed inputs in each bin; filled and unknown values are left out."""
+    observed = (
+        F.when(item.column() >= 0 if item.is_category else all_finite([item.feature]), item.column())
+        for item in model.inputs
+    )
+    values = df.select(F.posexplode(F.array(*observed)).alias("at", "value")).where("value IS NOT NULL")
+    edges = F.expr(sql.literal(cuts.tolist() for cuts in model.edges)).cast("array<array<double>>")
+    value, copies = col("value"), col(COPIES)
+    return (
+        merge_equal_rows(values, values.columns)
+        .withColumn("bin", F.size(F.filter(edges[col("at")], lambda cut: cut < value)))
+        .groupBy("at", "bin")
+        .agg(F.min(value), F.max(value), F.sum(copies), F.sum(copies * value) / F.sum(copies))
     )
 
 
-@dataclass(frozen=True)
-class Search:
-    """Settings of the search for several-feature counterfactuals.
+def _bin_pairs(model: TreeEnsemble, df: DataFrame) -> np.ndarray:
+    """How many rows lie in each pair of bins."""
+    *starts, size = _bin_starts(model)
 
-    A changed value must occur with each of the row's other values at least ``min_lift`` times as often as
-    chance would have it, with numbers taken in ``ranges`` ranges of equal frequency.
-    """
+    def count_pairs(columns: Columns) -> np.ndarray:
+        slots = [start + bins for start, bins in zip(starts, model.bins(columns))]
+        return sum(np.bincount(a * size + b, minlength=size * size) for a in slots for b in slots).reshape(size, size)
 
-    per_row: int = 3
-    max_changes: int = 4
-    fixed: tuple[str, ...] = ()
-    min_lift: float = 0.1
-    ranges: int = 5
+    return sum_batches(df, model.input_columns(), count_pairs, (size, size))
 
 
 @dataclass(frozen=True, eq=False)
@@ -116,138 +126,104 @@ class _Choices:
     goes_with: np.ndarray
     scales: np.ndarray
 
+    @classmethod
+    def of(cls, model: TreeEnsemble, extremes: Sequence[Row], pairs: np.ndarray, search: Search) -> _Choices:
+        starts = _bin_starts(model)
+        low, high, counts, means = figures = np.zeros((4, starts[-1]))
+        for at, bin_no, *measured in extremes:
+            figures[:, starts[at] + bin_no] = measured
 
-def _observe_choices(model: TreeEnsemble, df: DataFrame, search: Search) -> _Choices:
-    """Two aggregates whose results grow with the model's thresholds, not with the table."""
-    starts = np.cumsum([0, *(len(cuts) + 1 for cuts in model.edges)])
-    size, edges = starts[-1], literal([cuts.tolist() for cuts in model.edges])
-    observed = [
-        f"nullif({item.sql()}, -1D)" if item.is_category else f"IF({finite_or_null(quote(item.feature))} IS NULL, NULL, {item.sql()})"
-        for item in model.inputs
-    ]
-    cells = df.selectExpr(stack([(str(at), sql) for at, sql in enumerate(observed)], ["at", "value"]))
-    counts = aggregate(cells.where("value IS NOT NULL"), ["at", "value"], n="count(*)")
-    binned = counts.selectExpr("*", f"size(filter(CAST({edges} AS ARRAY<ARRAY<DOUBLE>>)[at], cut -> cut < value)) AS bin")
-    extremes = aggregate(binned, ["at", "bin"], low="min(value)", high="max(value)", n="sum(n)", mean="sum(n * value) / sum(n)")
+        # A number's bins are grouped into ranges of equal frequency; a category's each stand alone.
+        ranges, scales, usable = np.arange(starts[-1]), np.ones(len(model.inputs)), counts > 0
+        for at, item in enumerate(model.inputs):
+            own = slice(starts[at], starts[at + 1])
+            usable[own] &= item.feature not in search.fixed
+            if not item.is_category and counts[own].any():
+                shares = counts[own] / counts[own].sum()
+                scales[at] = shares @ np.abs(means[own] - shares @ means[own]) or 1.0
+                numbers = ((shares.cumsum() - shares / 2) * search.ranges).astype(int)
+                ranges[own] = starts[at] + np.searchsorted(numbers, numbers)
 
-    def count_pairs(columns: Columns) -> np.ndarray:
-        slots = [start + bins for start, bins in zip(starts, model.bins(columns))]
-        return sum(np.bincount(a * size + b, minlength=size * size) for a in slots for b in slots).reshape(size, size)
+        same_range = (ranges[:, None] == ranges).astype(float)
+        alone, n_rows = same_range @ np.diag(pairs), np.diag(pairs)[: starts[1]].sum()
+        frequent = same_range @ pairs @ same_range * n_rows >= search.min_lift * np.outer(alone, alone)
+        owners = np.repeat(np.arange(len(model.inputs)), np.diff(starts))
+        return cls(starts, low, high, usable, frequent | (owners[:, None] == owners), scales)
 
-    found, pairs = together(
-        df.sparkSession, extremes.collect, lambda: sum_batches(df, model.input_sql(), count_pairs, (size, size))
-    )
-    low, high, n, mean = np.zeros((4, size))
-    for row in found:
-        slot = starts[row.at] + row.bin
-        low[slot], high[slot], n[slot], mean[slot] = row.low, row.high, row.n, row.mean
-    groups, scales, usable = np.arange(size), np.ones(len(model.inputs)), n > 0
-    for at, item in enumerate(model.inputs):
-        own = slice(starts[at], starts[at + 1])
-        usable[own] &= item.feature not in search.fixed
-        if not item.is_category and n[own].any():
-            shares = n[own] / n[own].sum()
-            scales[at] = shares @ np.abs(mean[own] - shares @ mean[own]) or 1.0
-            ranges = ((shares.cumsum() - shares / 2) * search.ranges).astype(int)
-            groups[own] = starts[at] + np.searchsorted(ranges, ranges)
-    members = (groups[:, None] == groups).astype(float)
-    together_counts, alone = members @ pairs @ members, members @ np.diag(pairs)
-    goes_with = together_counts * np.diag(pairs)[: starts[1]].sum() >= search.min_lift * np.outer(alone, alone)
-    for first, last in zip(starts, starts[1:]):
-        goes_with[first:last, first:last] = True
-    return _Choices(starts, low, high, usable, goes_with, scales)
-
-
-def _search_rows(model: TreeEnsemble, choices: _Choices, search: Search, original: np.ndarray) -> list[tuple]:
-    """Greedy search; returns arrays of ``(row, distance, new score, edited inputs)``.
+    def bins_of(self, at: int) -> slice:
+        return slice(self.starts[at], self.starts[at + 1])
+
+
+class _Edits(NamedTuple):
+    """By row and bin of one feature: the nearest value in the bin, its distance, and the score that it gives."""
+
+    values: np.ndarray
+    distances: np.ndarray
+    scores: np.ndarray
+    possible: np.ndarray
+
+
+class _GreedySearch:
+    """The search for a chunk of rows.
 
     Each step tries every usable bin of every free feature. A feature that can flip the row gives one
     counterfactual and is then left alone, which keeps the results varied. Of the other edits, the one that
     gains most per distance is kept for the next step.
     """
-    rows, point, spent = np.arange(len(original)), original.copy(), np.zeros(len(original))
-    score = model.predict(list(point.T))[0]
-    positive, free, found = score > 0.5, np.ones(original.shape, dtype=bool), []
-    n_found = np.zeros(len(original), dtype=int)
-    for _ in range(search.max_changes):
-        columns, everyone = list(point[rows].T), np.arange(len(rows))
-        allowed = choices.usable & np.logical_and.reduce(
-            [choices.goes_with[start + bins] for start, bins in zip(choices.starts, model.bins(columns))]
-        )
-        best_gain, best_edit = np.zeros(len(rows)), np.zeros((4, len(rows)))
-        for at, item in enumerate(model.inputs):
-            own = slice(choices.starts[at], choices.starts[at + 1])
-            values = np.clip(columns[at][:, None], choices.low[own], choices.high[own])
-            steps = np.abs(values - columns[at][:, None])
-            distances = np.sign(steps) if item.is_category else steps / choices.scales[at]
-            scores = predict_over_grid(model, columns, at, choices.high[own])
-            possible = allowed[:, own] & free[rows, at, None] & (steps > 0)
-            flips = possible & ((scores > 0.5) != positive[rows, None])
-
-            done = np.flatnonzero(flips.any(axis=1))
-            pick = np.where(flips[done], distances[done], np.inf).argmin(axis=1)
-            edited = point[rows[done]]
-            edited[:, at] = values[done, pick]
-            found.append((rows[done], spent[rows[done]] + distances[done, pick], scores[done, pick], edited))
-            free[rows[done], at], possible[done] = False, False
-            n_found[rows[done]] += 1
-
-            progress = np.where(positive[rows, None], -1, 1) * (scores - score[rows, None])
-            gains = np.where(possible, progress / (1 + distances), 0)
-            pick = everyone, gains.argmax(axis=1)
-            better = gains[pick] > best_gain
-            best_gain[better] = gains[pick][better]
-            best_edit[:, better] = np.array([np.full(len(rows), at), values[pick], distances[pick], scores[pick]])[:, better]
-        going = (best_gain > 0) & (n_found[rows] < search.per_row)
-        rows, (feature, value, distance, new_score) = rows[going], best_edit[:, going]
-        if not rows.size:
-            break
-        point[rows, feature.astype(int)], free[rows, feature.astype(int)] = value, False
-        spent[rows] += distance
-        score[rows] = new_score
-    lonely = np.flatnonzero(n_found == 0)
-    return [*found, (lonely, np.full(len(lonely), np.nan), np.full(len(lonely), np.nan), original[lonely])]
-
-
-def search_counterfactuals(model: TreeEnsemble, df: DataFrame, key: str, search: Search = Search()) -> DataFrame:
-    """Up to ``per_row`` edited copies of every row that a binary tree classifier puts in the other class.
 
-    They are numbered from 1 by ``distance``: 1 per changed category, plus each number's change in mean
-    absolute deviations. A row for which the search finds none keeps one unedited copy, numbered 0.
-    """
-    require_inputs(df, model.inputs)
-    choices, width = _observe_choices(model, df, search), len(model.inputs)
-
-    def search_batch(columns: Columns) -> Iterator[tuple[np.ndarray, list]]:
-        for start in range(0, len(columns[0]), SEARCH_ROWS):
-            original = np.column_stack([column[start : start + SEARCH_ROWS] for column in columns])
-            rows, distances, scores, edited = map(np.concatenate, zip(*_search_rows(model, choices, search, original)))
-            order = np.lexsort((distances, rows))
-            numbers = np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) + 1
-            kept, numbers = order[numbers <= search.per_row], numbers[numbers <= search.per_row]
-            edits = np.where(edited[kept] == original[rows[kept]], np.nan, edited[kept]).T.copy()
-            own = model.predict(list(original.T))[0][rows[kept]]
-            yield start + rows[kept], [numbers * np.isfinite(distances[kept]), own, scores[kept], distances[kept], *edits]
-
-    schema = "counterfactual_no long, prediction double, new_prediction double, distance double, "
-    schema += ", ".join(f"edit_{at} double" for at in range(width))
-    found = expand_batches(df, [key, *model.features], model.input_sql(), search_batch, schema)
-    edited = []
-    for at, item in enumerate(model.inputs):
-        column, kind = quote(item.feature), df.schema[item.feature].dataType.simpleString()
-        new = (
-            f"CAST({literal(item.levels)}[CAST(edit_{at} AS INT)] AS {kind})"
-            if item.is_category
-            else f"edit_{at} * {literal(item.spread)} + {literal(item.center)}"
-        )
-        edited.append(f"IF(isnan(edit_{at}), {column if item.is_category else finite_or_null(column)}, {new}) AS {column}")
-    changed = names_where([(f"NOT isnan(edit_{at})", literal(feature)) for at, feature in enumerate(model.features)])
-    return found.selectExpr(
-        quote(key),
-        "counterfactual_no",
-        "prediction",
-        "nanvl(new_prediction, NULL) AS new_prediction",
-        "nanvl(distance, NULL) AS distance",
-        f"{changed} AS changed",
-        *edited,
-    )
+    def __init__(self, model: TreeEnsemble, choices: _Choices, search: Search, original: np.ndarray):
+        self.model, self.choices, self.search, self.original = model, choices, search, original
+        size, width = original.shape
+        self.point, self.spent = original.copy(), np.zeros(size)
+        self.score = model.predict(list(original.T))[0]
+        self.positive, self.free = self.score > 0.5, np.ones((size, width), dtype=bool)
+        # By row and the feature that flipped it: the distance, the new score and the edits.
+        self.found = np.full((size, max(width, search.per_row), 2 + width), np.nan)
+
+    def run(self) -> np.ndarray:
+        """Each row's nearest results, as laid out in ``found``; NaN for no result and for an unchanged feature."""
+        rows = np.arange(len(self.point))
+        for _ in range(self.search.max_changes):
+            if rows.size:
+                rows = self._step(rows)
+        nearest = np.argsort(self.found[:, :, 0], axis=1, kind="stable")[:, : self.search.per_row]
+        return np.take_along_axis(self.found, nearest[:, :, None], axis=1)
+
+    def _step(self, rows: np.ndarray) -> np.ndarray:
+        """Record the flips within one more edit, make the best other edit, and return the rows that go on."""
+        moves = []
+        for at, edits in enumerate(self._edits(rows)):
+            self._record_flips(rows, at, edits)
+            progress = np.where(self.positive[rows, None], -1, 1) * (edits.scores - self.score[rows, None])
+            gains = np.where(edits.possible & self.free[rows, at, None], progress / (1 + edits.distances), 0)
+            best = np.arange(len(rows)), gains.argmax(axis=1)
+            moves.append([gains[best], edits.values[best], edits.distances[best], edits.scores[best]])
+        by_feature = np.array(moves)
+        feature = by_feature[:, 0].argmax(axis=0)
+        gain, value, distance, score = by_feature[feature, :, np.arange(len(rows))].T
+        self.point[rows, feature], self.free[rows, feature], self.score[rows] = value, False, score
+        self.spent[rows] += distance
+        return rows[(gain > 0) & (np.isfinite(self.found[rows, :, 0]).sum(axis=1) < self.search.per_row)]
+
+    def _edits(self, rows: np.ndarray) -> Iterator[_Edits]:
+        choices, columns = self.choices, list(self.point[rows].T)
+        current = (start + bins for start, bins in zip(choices.starts, self.model.bins(columns)))
+        plausible = choices.usable & np.logical_and.reduce([choices.goes_with[slots] for slots in current])
+        candidates = {at: choices.high[None, choices.bins_of(at)] for at in range(len(columns))}
+        for at, (scores,) in self.model.predict_varied(columns, candidates).items():
+            own, column = choices.bins_of(at), columns[at][:, None]
+            values = np.clip(column, choices.low[own], choices.high[own])
+            steps = np.abs(values - column)
+            distances = np.sign(steps) if self.model.inputs[at].is_category else steps / choices.scales[at]
+            yield _Edits(values, distances, scores, plausible[:, own] & self.free[rows, at, None] & (steps > 0))
+
+    def _record_flips(self, rows: np.ndarray, at: int, edits: _Edits) -> None:
+        flips = edits.possible & ((edits.scores > 0.5) != self.positive[rows, None])
+        flipping = np.flatnonzero(flips.any(axis=1))
+        nearest = flipping, np.where(flips[flipping], edits.distances[flipping], np.inf).argmin(axis=1)
+        done = rows[flipping]
+        edited = self.point[done]
+        edited[:, at] = edits.values[nearest]
+        edited[edited == self.original[done]] = np.nan
+        distance = self.spent[done] + edits.distances[nearest]
+        self.found[done, at], self.free[done, at] = np.column_stack([distance, edits.scores[nearest], edited]), False

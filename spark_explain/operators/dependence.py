@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import literal, quoted
+from spark_explain.functions.columns import col, cols
 from spark_explain.models.base import Model, require_inputs
-from spark_explain.plans.batches import Columns, expand_batches, sum_batches
-from spark_explain.plans.layout import local_frame
+from spark_explain.plans.batches import Columns, NewRows, expand_batches, sum_batches
+from spark_explain.plans.bounded import local_frame
+from spark_explain.plans.layout import COPIES, merge_equal_rows
 from spark_explain.plans.selection import column_quantiles
 
 GRID_DECIMALS = 6
@@ -19,59 +21,59 @@ GRID_DECIMALS = 6
 
 def percentile_grids(
     df: DataFrame, columns: Sequence[str], points: int = 20, shares: tuple[float, float] = (0.05, 0.95)
-) -> dict[str, np.ndarray]:
+) -> dict[str, list[float]]:
     """Even grids between two exact percentiles of each column that has a finite value."""
     bounds = column_quantiles(df, columns, shares)
-    return {column: np.linspace(low, high, points).round(GRID_DECIMALS) for column, (low, high) in bounds.items()}
+    return {name: np.linspace(low, high, points).round(GRID_DECIMALS).tolist() for name, (low, high) in bounds.items()}
 
 
-def predict_over_grid(model: Model, columns: Columns, at: int, grid: np.ndarray) -> np.ndarray:
-    """Predictions by row and grid point, with the input at position ``at`` set to each point."""
-    return model.predict([grid[None] if j == at else column[:, None] for j, column in enumerate(columns)])[0]
-
-
-def ice_curves(model: Model, df: DataFrame, keep: Sequence[str], feature: str, grid: Sequence[float]) -> DataFrame:
+def ice_curves(
+    model: Model, df: DataFrame, keep: Sequence[str], feature: str, grid: Sequence[float], output: int = 0
+) -> DataFrame:
     """Individual conditional expectation: each row's ``prediction`` at every grid value of a number.
 
     ``centered`` is the change from the first grid value.
     """
     require_inputs(df, model.inputs)
     at, size = model.features.index(feature), len(grid)
-    inputs = model.inputs[at].scale(np.asarray(grid, dtype=float))
+    substitutes = {at: model.inputs[at].scale(np.array([grid], dtype=float))}
 
-    def curves(columns: Columns) -> Iterator[tuple[None, list]]:
-        predictions = predict_over_grid(model, columns, at, inputs).ravel()
+    def curves(columns: Columns) -> Iterator[NewRows]:
+        predictions = model.predict_varied(columns, substitutes)[at][output].ravel()
         yield None, [pa.ListArray.from_arrays(np.arange(0, len(predictions) + 1, size), predictions)]
 
-    rows = expand_batches(df if size else df.limit(0), keep, model.input_sql(), curves, "curve array<double>")
-    points = rows.selectExpr(*quoted(keep), "curve[0] AS _first", "posexplode(curve) AS (_at, prediction)")
-    return points.selectExpr(
-        *quoted(keep),
-        "CAST(_at AS BIGINT) AS grid_no",
-        f"CAST({literal(grid)} AS ARRAY<DOUBLE>)[_at] AS grid_value",
+    rows = expand_batches(df if size else df.limit(0), keep, model.input_columns(), curves, "_curve array<double>")
+    return rows.select("*", F.posexplode("_curve").alias("_at", "prediction")).select(
+        *cols(keep),
+        col("_at").cast("long").alias("grid_no"),
+        F.get(F.lit(list(grid)).cast("array<double>"), "_at").alias("grid_value"),
         "prediction",
-        "prediction - _first AS centered",
+        (col("prediction") - col("_curve")[0]).alias("centered"),
     )
 
 
-def partial_dependence(model: Model, df: DataFrame, grids: dict[str, np.ndarray]) -> DataFrame:
-    """The mean prediction with each category set to each of its levels and each number to its ``grids`` values."""
+def partial_dependence(model: Model, df: DataFrame, grids: Mapping[str, Sequence[float]], output: int = 0) -> DataFrame:
+    """The mean prediction with each category set to each of its levels and each number to its ``grids`` values.
+
+    Equal rows are merged first, since every row costs a prediction for every grid point.
+    """
     require_inputs(df, model.inputs)
-    settings, labels = {}, []
+    substitutes, labels = {}, []
     for at, item in enumerate(model.inputs):
         if item.levels:
-            settings[at] = np.arange(len(item.levels), dtype=float)
-            labels += [(item.feature, number, level, None) for number, level in enumerate(item.levels)]
+            substitutes[at] = np.arange(len(item.levels), dtype=float)[None]
+            labels += [(item.feature, grid_no, level, None) for grid_no, level in enumerate(item.levels)]
         elif item.feature in grids:
-            settings[at] = item.scale(grids[item.feature])
-            labels += [(item.feature, number, None, value) for number, value in enumerate(grids[item.feature])]
+            substitutes[at] = item.scale(np.array([grids[item.feature]], dtype=float))
+            labels += [(item.feature, grid_no, None, value) for grid_no, value in enumerate(grids[item.feature])]
 
-    def prediction_sums(columns: Columns) -> np.ndarray:
-        sums = [predict_over_grid(model, columns, at, grid).sum(axis=0) for at, grid in settings.items()]
-        return np.concatenate([[len(columns[0])], *sums])
+    def prediction_sums(arguments: Columns) -> np.ndarray:
+        *columns, copies = arguments
+        varied = model.predict_varied(columns, substitutes).values()
+        return np.concatenate([[copies.sum()], *(copies @ predictions[output] for predictions in varied)])
 
-    n_rows, *sums = sum_batches(df, model.input_sql(), prediction_sums, [1 + len(labels)])
+    distinct = merge_equal_rows(df, model.features)
+    n_rows, *sums = sum_batches(distinct, [*model.input_columns(), COPIES], prediction_sums, [1 + len(labels)])
     rows = [(*label, total / n_rows if n_rows else None) for label, total in zip(labels, sums)]
-    return local_frame(
-        df.sparkSession, rows, "feature string, grid_no long, level_name string, grid_value double, mean_prediction double"
-    )
+    schema = "feature string, grid_no long, level_name string, grid_value double, mean_prediction double"
+    return local_frame(df.sparkSession, rows, schema)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import quote, quoted
+from spark_explain.functions.columns import col, cols
 from spark_explain.models.trees import TreeEnsemble
-from spark_explain.operators.shapley import Explanation, Method, explain
+from spark_explain.operators.explanation import Explanation, Method
+from spark_explain.operators.shapley import explain
 from spark_explain.plans.layout import spread
 from spark_explain.sources.published import Output
 
@@ -27,50 +29,49 @@ class ExplanationStore:
     key: str
     stamp: Sequence[str]
 
-    def _explain(self, rows: DataFrame) -> DataFrame:
-        explanation = explain(self.model, spread(rows, self.key), [self.key, *self.stamp])
-        return explanation.frame.drop(*explanation.values)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        """Each task keeps only its newest row of a key before the shuffle, so a hot key does no harm."""
-        order = ", ".join(f"{column} DESC NULLS LAST" for column in quoted(self.stamp))
-        ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {quote(self.key)} ORDER BY {order}) AS _age")
-        return ranked.where("_age = 1").drop("_age")
-
-    def _current(self) -> tuple[int, DataFrame]:
-        snapshots, read = self.folder.table("snapshots").versions(), self.folder.spark.read
-        if not snapshots:
-            raise ValueError(f"There is no table of explanations at {self.folder.path}.")
-        version = max(snapshots)
-        rows = read.parquet(snapshots[version])
-        later = {at: path for at, path in self.folder.table("changes").versions().items() if at > version}
-        if not later:
-            return version, rows
-        changes = read.schema(rows.schema).parquet(*later.values())
-        unchanged = rows.join(changes.select(quote(self.key)), self.key, "left_anti")
-        return max(later), unchanged.unionByName(self._newest(changes) if len(later) > 1 else changes)
-
     def create(self, rows: DataFrame) -> None:
         """Explain ``rows``, whose keys are unique, unless the table exists already."""
         snapshots = self.folder.table("snapshots")
         if not snapshots.versions():
-            snapshots.publish(self._explain(rows), version=0)
+            snapshots.publish(self._explain(spread(rows, self.key)), version=0)
 
     def merge(self, arrivals: DataFrame) -> DataFrame:
         """Insert new keys, replace older rows and ignore stale ones. Returns what was explained anew."""
         version, current = self._current()
-        stamp = f"struct({', '.join(quoted(self.stamp))})"
-        stored = current.selectExpr(quote(self.key), f"{stamp} AS _stored")
-        candidates = self._newest(arrivals.select(*quoted([self.key, *self.stamp, *self.model.features])))
-        winners = candidates.join(stored, self.key, "left").where(f"_stored IS NULL OR {stamp} > _stored")
+        stamp = F.struct(*cols(self.stamp))
+        stored = current.select(col(self.key), stamp.alias("_stored"))
+        candidates = self._newest(arrivals.select(*cols([self.key, *self.stamp, *self.model.features])))
+        winners = candidates.join(stored, self.key, "left").where(col("_stored").isNull() | (stamp > col("_stored")))
         return self.folder.table("changes").publish(self._explain(winners), version + 1)
 
     def compact(self) -> None:
+        """Fold the changes so far into a new snapshot, which spares readers the join."""
         version, current = self._current()
         self.folder.table("snapshots").publish(current, version)
 
     def read(self) -> Explanation:
-        """The current explanations. Their inputs are not stored, so ``feature_value`` is null."""
+        """The current explanations."""
         _, current = self._current()
-        blanks = (f"CAST(NULL AS DOUBLE) AS value_{at}" for at in range(len(self.model.inputs)))
-        return Explanation(current.selectExpr("*", *blanks), [self.key, *self.stamp], self.model.features, Method.TREE_PATH)
+        return Explanation(current, [self.key, *self.stamp], self.model.features, Method.TREE_PATH)
+
+    def _explain(self, rows: DataFrame) -> DataFrame:
+        return explain(self.model, rows, [self.key, *self.stamp]).frame
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Each task keeps only its newest row of a key before the shuffle, so a hot key does no harm."""
+        newest_first = Window.partitionBy(col(self.key)).orderBy(*(part.desc_nulls_last() for part in cols(self.stamp)))
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+    def _current(self) -> tuple[int, DataFrame]:
+        """The number of the last change, and the table as of that change."""
+        snapshots, spark = self.folder.table("snapshots").versions(), self.folder.spark
+        if not snapshots:
+            raise ValueError(f"There is no table of explanations at {self.folder.path}.")
+        version = max(snapshots)
+        rows = spark.read.parquet(snapshots[version])
+        later = {at: path for at, path in self.folder.table("changes").versions().items() if at > version}
+        if not later:
+            return version, rows
+        changes = spark.read.schema(rows.schema).parquet(*later.values())
+        unchanged = rows.join(changes.select(col(self.key)), self.key, "left_anti")
+        return max(later), unchanged.unionByName(self._newest(changes) if len(later) > 1 else changes)

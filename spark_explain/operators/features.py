@@ -7,25 +7,26 @@ unseen levels last instead of -1, and its one-hot encoder drops a level from all
 
 from __future__ import annotations
 
-import math
+import json
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Estimator, Transformer
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from spark_explain.functions.expressions import NULL_LEVEL, finite_or_null, literal, quote, quoted, stack
+from spark_explain.functions import sql
+from spark_explain.functions.columns import NULL_LEVEL, col, cols
 from spark_explain.models.base import Input, require_inputs
 from spark_explain.models.linear import Term, indicator_terms
-from spark_explain.plans.layout import aggregate, collect_bounded, cut_lineage
-from spark_explain.plans.lookup import MAX_BROADCAST_BYTES, lookup, row_bytes
-from spark_explain.plans.ordering import row_numbers
+from spark_explain.plans.bounded import collect_bounded
 
 MAX_DESIGN_LEVELS = 4096
-MAX_INLINE_LEVELS = 128
 
 
 @dataclass(frozen=True)
@@ -36,13 +37,14 @@ class Step(ABC):
 
     def cell_sql(self, column: str) -> tuple[str, str]:
         """The level and the number that a row adds to the column's profile."""
-        return "CAST(NULL AS STRING)", finite_or_null(quote(column))
+        return "string(NULL)", sql.finite_or_null(column)
 
     @abstractmethod
     def learn(self, column: str, profile: list[Row]) -> Input:
         """``profile`` has a row for each training level, or a single row for a number."""
 
     def terms(self, item: Input) -> list[Term]:
+        """The design columns that come from one input."""
         return [Term(item.feature, item)]
 
 
@@ -72,14 +74,14 @@ class StandardScale(Step):
         (stats,) = profile
         if stats.low == stats.high:
             return Input(column, center=stats.low)
-        return Input(column, center=stats.mean, spread=math.sqrt(stats.variance))
+        return Input(column, center=stats.mean, spread=stats.deviation)
 
 
 class Ordinal(Step):
     """The position among the sorted training levels; null and unseen levels are -1."""
 
     def cell_sql(self, column: str) -> tuple[str, str]:
-        return f"CAST({quote(column)} AS STRING)", "CAST(NULL AS DOUBLE)"
+        return f"string({sql.quote(column)})", "double(NULL)"
 
     def learn(self, column: str, profile: list[Row]) -> Input:
         return Input(column, tuple(row.level for row in profile if row.level is not None))
@@ -96,12 +98,32 @@ class OneHot(Ordinal):
         return indicator_terms(item)
 
 
-class Design(Transformer):
-    """Fitted transforms: named numeric columns, each an expression over the raw ones."""
+class Design(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Fitted transforms: named numeric columns, each an expression over the raw ones.
 
-    def __init__(self, inputs: Sequence[Input], terms: Sequence[Term]):
-        super().__init__()
-        self.inputs, self.terms = tuple(inputs), tuple(terms)
+    It is saved and loaded like any other stage of a ``PipelineModel``.
+    """
+
+    learned = Param(Params._dummy(), "learned", "the inputs and terms, as JSON")
+
+    @classmethod
+    def of(cls, inputs: Sequence[Input], terms: Sequence[Term]) -> Design:
+        """The design whose columns are ``terms``, each of which reads one of ``inputs``."""
+        design, listed = cls(), [(term.name, inputs.index(term.input), term.level) for term in terms]
+        design.set(design.learned, json.dumps({"inputs": [asdict(item) for item in inputs], "terms": listed}))
+        return design
+
+    @property
+    def inputs(self) -> tuple[Input, ...]:
+        listed = json.loads(self.getOrDefault(self.learned))["inputs"]
+        for fields in listed:
+            fields["levels"] = None if fields["levels"] is None else tuple(fields["levels"])
+        return tuple(Input(**fields) for fields in listed)
+
+    @property
+    def terms(self) -> tuple[Term, ...]:
+        inputs, listed = self.inputs, json.loads(self.getOrDefault(self.learned))["terms"]
+        return tuple(Term(name, inputs[at], level) for name, at, level in listed)
 
     @property
     def feature_names(self) -> list[str]:
@@ -110,20 +132,20 @@ class Design(Transformer):
     def _transform(self, df: DataFrame) -> DataFrame:
         require_inputs(df, self.inputs)
         consumed = {item.feature for item in self.inputs}
-        others = [column for column in df.columns if column not in consumed]
-        return df.selectExpr(*quoted(others), *(f"{term.sql()} AS {quote(term.name)}" for term in self.terms))
+        others = (sql.quote(name) for name in df.columns if name not in consumed)
+        return df.selectExpr(*others, *(f"{term.sql()} AS {sql.quote(term.name)}" for term in self.terms))
 
     def as_array(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep`` and one ``features`` array, whose metadata names its elements."""
         require_inputs(df, self.inputs)
-        rows = df.selectExpr(*quoted(keep), f"array({', '.join(term.sql() for term in self.terms)}) AS features")
-        return rows.withMetadata("features", {"feature_names": self.feature_names})
+        features = F.array(*(F.expr(term.sql()) for term in self.terms))
+        return df.select(*cols(keep), features.alias("features", metadata={"feature_names": self.feature_names}))
 
     def as_long(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep`` with one ``(feature_no, feature, feature_value)`` per design column."""
         require_inputs(df, self.inputs)
-        cells = [(f"{at}L", literal(term.name), term.sql()) for at, term in enumerate(self.terms)]
-        return df.selectExpr(*quoted(keep), stack(cells, ["feature_no", "feature", "feature_value"]))
+        cells = ((f"{at}L", sql.literal(term.name), term.sql()) for at, term in enumerate(self.terms))
+        return df.select(*cols(keep), F.expr(sql.stack(cells, ["feature_no", "feature", "feature_value"])))
 
 
 class ColumnTransform(Estimator):
@@ -135,102 +157,45 @@ class ColumnTransform(Estimator):
 
     def _fit(self, df: DataFrame) -> Design:
         treated = [(step, column) for step in self.steps for column in step.columns]
-        cells = [(str(at), *step.cell_sql(column)) for at, (step, column) in enumerate(treated)]
-        summary = aggregate(
-            df.selectExpr(stack(cells, ["at", "level", "number"])),
-            ["at", "level"],
-            mean="avg(number)",
-            variance="var_pop(number)",
-            low="min(number)",
-            high="max(number)",
+        cells = ((str(at), *step.cell_sql(column)) for at, (step, column) in enumerate(treated))
+        summary = (
+            df.selectExpr(sql.stack(cells, ["at", "level", "number"]))
+            .groupBy("at", "level")
+            .agg(
+                F.avg("number").alias("mean"),
+                F.stddev_pop("number").alias("deviation"),
+                F.min("number").alias("low"),
+                F.max("number").alias("high"),
+            )
         )
         profiles = defaultdict(list)
-        for row in collect_bounded(summary, MAX_DESIGN_LEVELS + len(treated), "levels; use a Vocabulary first"):
+        for row in collect_bounded(summary, MAX_DESIGN_LEVELS + len(treated), "levels; use a Vocabulary instead"):
             profiles[row.at].append(row)
         inputs, terms = [], []
         for at, (step, column) in enumerate(treated):
-            order = int if _is_integral(df, column) else str
+            order = int if is_integral(df, column) else str
             profile = sorted(profiles[at], key=lambda row: () if row.level is None else (order(row.level),))
             inputs.append(step.learn(column, profile))
             terms += step.terms(inputs[-1])
-        return Design(inputs, terms)
+        return Design.of(inputs, terms)
 
 
-def _is_integral(df: DataFrame, column: str) -> bool:
+def is_integral(df: DataFrame, column: str) -> bool:
+    """Whether a category's levels are whole numbers, which sort by value rather than as text."""
     return isinstance(df.schema[column].dataType, IntegralType)
 
 
 def feature_spread(design: Design, df: DataFrame) -> DataFrame:
-    """The sample standard deviation ``std`` of every design column, as ``(feature, std)``."""
-    spreads = aggregate(df, [], **{f"std_{at}": f"stddev_samp({term.sql()})" for at, term in enumerate(design.terms)})
-    return spreads.selectExpr(stack(list(zip(map(literal, design.feature_names), spreads.columns)), ["feature", "std"]))
-
-
-class Vocabulary:
-    """The sorted training levels of categories that may have any number of them.
-
-    The levels stay in a stored table. A short list is inlined, a list of checked size is broadcast, and
-    anything larger is ranked and joined in slices.
-    """
+    """The sample standard deviation of every design column, as ``(feature, std)``.
 
-    def __init__(self, df: DataFrame, columns: Sequence[str], null_level: str | None = None):
-        self._inputs = [Input(column, (), null_level) for column in columns]
-        cells = [
-            (str(at), f"CAST({quote(item.feature) if _is_integral(df, item.feature) else 0} AS BIGINT)", item.raw_sql())
-            for at, item in enumerate(self._inputs)
-        ]
-        levels = df.selectExpr(stack(cells, ["at", "number", "level"])).where("level IS NOT NULL").distinct()
-        self._levels = cut_lineage(levels)
-        summary = aggregate(self._levels, ["at"], n="count(*)", size=f"sum({row_bytes(levels)})").collect()
-        self._bytes = {row.at: row.size for row in summary}
-        self.sizes = dict.fromkeys(columns, 0) | {columns[row.at]: row.n for row in summary}
-
-    def encode(self, df: DataFrame) -> DataFrame:
-        """Add ``<column>_code``: the position of the row's level, or -1 if it has none or an unseen one."""
-        short = [at for at, item in enumerate(self._inputs) if self.sizes[item.feature] <= MAX_INLINE_LEVELS]
-        listed = self._levels.where(f"array_contains({literal([-1, *short])}, at)").collect()
-        listed.sort(key=lambda row: (row.number is not None, row.number, row.level))
-        keep, codes = quoted(df.columns), []
-        for at, item in enumerate(self._inputs):
-            if at in short:
-                code = Input(item.feature, tuple(row.level for row in listed if row.at == at), item.null_level).sql()
-            else:
-                df = df.selectExpr("*", f"{item.raw_sql()} AS _level_{at}")
-                df = lookup(df, self._codes(at), [f"_level_{at}"], self._bytes[at])
-                code = f"coalesce(_code_{at}, -1)"
-            codes.append(f"CAST({code} AS BIGINT) AS {quote(item.feature + '_code')}")
-        return df.selectExpr(*keep, *codes)
-
-    def _codes(self, at: int) -> DataFrame:
-        levels = self._levels.where(f"at = {at}")
-        if self._bytes[at] <= MAX_BROADCAST_BYTES:
-            ranked = levels.selectExpr("level", "row_number() OVER (PARTITION BY at ORDER BY number, level) - 1 AS code")
-        else:
-            ranked = row_numbers(levels, ["at"], ["number", "level"], "code")
-        return ranked.selectExpr(f"level AS _level_{at}", f"code AS _code_{at}")
-
-
-def names_where(cases: Sequence[tuple[str, str]]) -> str:
-    """An array of the texts of those ``(condition, text)`` whose condition holds."""
-    return f"array_compact(array({', '.join(f'IF({condition}, {text}, NULL)' for condition, text in cases)}))"
-
-
-def sparse_one_hot(train: DataFrame, df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One-hot rows as lists of names, which suits any number of levels.
-
-    ``width`` counts the indicators, ``active`` names those that are 1, and ``unseen`` names the columns
-    whose level no training row has; such a level is an error of its row and sets no indicator.
+    That of an indicator follows from its count of ones, which keeps a wide design's aggregate narrow.
     """
-    vocabulary = Vocabulary(train, columns, NULL_LEVEL)
-    dropped = {column: int(size == 2) for column, size in vocabulary.sizes.items()}
-    active, unseen = [], []
-    for column in columns:
-        code, level = quote(column + "_code"), Input(column, (), NULL_LEVEL).raw_sql()
-        active.append((f"{code} >= {dropped[column]}", f"concat({literal(column + '_')}, {level})"))
-        unseen.append((f"{code} < 0", literal(column)))
-    return vocabulary.encode(df).selectExpr(
-        *quoted(keep),
-        f"{sum(vocabulary.sizes.values()) - sum(dropped.values())}L AS width",
-        f"{names_where(active)} AS active",
-        f"{names_where(unseen)} AS unseen",
+    terms = design.terms
+    totals = (f"{'stddev_samp' if term.level is None else 'sum'}({term.sql()})" for term in terms)
+    summary = df.selectExpr("count(*) AS n", *(f"{total} AS total_{at}" for at, total in enumerate(totals)))
+    cells = ((sql.literal(term.name), sql.literal(term.level is None), f"total_{at}") for at, term in enumerate(terms))
+    n, total = col("n").cast("double"), col("total")
+    of_indicator = F.sqrt(F.try_divide(total * (n - total), n * (n - 1)))
+    return summary.selectExpr("n", sql.stack(cells, ["feature", "is_number", "total"])).select(
+        "feature", F.when(col("is_number"), total).otherwise(of_indicator).alias("std")
     )

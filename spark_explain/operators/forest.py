@@ -15,7 +15,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from spark_explain.functions import keyed
-from spark_explain.functions.expressions import quote
 from spark_explain.models.base import Input, require_inputs
 from spark_explain.models.trees import TreeEnsemble
 from spark_explain.operators.bootstrap import keyed_weights, poisson_table
@@ -50,7 +49,7 @@ def fit_forests(
         return binning.apply(columns[:width]), columns[width].view(np.uint64), columns[-1].astype(np.uint8)
 
     saplings = {(forest, number): Sapling(width) for forest in forests for number in range(forest.n_trees)}
-    arguments = [*(item.sql() for item in inputs), keyed.hash64(quote(key), "bootstrap"), quote(label)]
+    arguments = [*(item.column() for item in inputs), keyed.hash64(key, "bootstrap"), label]
     with RowBlocks(df, arguments, prepare) as blocks:
         while growing := [(*tree, sapling) for tree, sapling in saplings.items() if _open_nodes(*tree, sapling)]:
             for at, splits in _search_level(blocks, binning, growing).items():
@@ -66,6 +65,7 @@ def fit_forests(
 
 
 def fit_forest(df: DataFrame, key: str, inputs: Sequence[Input], label: str, forest: Forest = Forest()) -> TreeEnsemble:
+    """A forest that scores the probability of label 1."""
     return fit_forests(df, key, inputs, label, [forest])[0]
 
 

@@ -14,7 +14,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from spark_explain.functions import keyed
-from spark_explain.functions.expressions import quote
 from spark_explain.models.base import Input
 from spark_explain.models.trees import Tree
 from spark_explain.plans.batches import Columns, to_arrays
@@ -23,6 +22,8 @@ EDGE_SAMPLE_ROWS = 10_000
 TIE_TOLERANCE = 1e-9
 NOISE = 1e-11
 
+_NO_CUT = np.iinfo(int).max
+
 
 @dataclass(frozen=True, eq=False)
 class Binning:
@@ -33,8 +34,12 @@ class Binning:
 
     @classmethod
     def by_quantiles(cls, df: DataFrame, key: str, inputs: Sequence[Input], max_bins: int) -> Binning:
-        """Edges at the quantiles of a keyed sample. Unlike a sketch's, they do not depend on row order."""
-        rows = df.selectExpr(f"{keyed.hash64(quote(key), 'edges')} AS _draw", *(item.sql() for item in inputs))
+        """Edges at the quantiles of a keyed sample. Unlike a sketch's, they do not depend on row order.
+
+        The sample only places the edges; splits and leaf values are then found from all rows.
+        """
+        values = (item.column().alias(item.feature) for item in inputs)
+        rows = df.select(keyed.hash64(key, "edges").alias("_draw"), *values)
         sample = rows.orderBy("_draw").limit(EDGE_SAMPLE_ROWS).drop("_draw").toArrow()
         if not sample.num_rows:
             raise ValueError("There are no rows to fit.")
@@ -59,11 +64,16 @@ class Binning:
         bins = [np.searchsorted(cuts, column) for cuts, column in zip(self.edges, columns, strict=True)]
         return np.array(bins, dtype=np.min_scalar_type(self.sizes.max()))
 
-    def threshold(self, feature: int, below: int, above: int) -> float:
-        """A threshold between two bins that are neighbours within a node."""
-        if self.values is None:
-            return self.edges[feature][below]
-        return (self.values[feature][below] + self.values[feature][above]) / 2
+    def thresholds(self, feature: np.ndarray, below: np.ndarray, above: np.ndarray) -> np.ndarray:
+        """For each split, a threshold between two bins that are neighbours within its node; 0 for no feature."""
+        thresholds = np.zeros(len(feature))
+        for at in np.unique(feature[feature >= 0]):
+            own = feature == at
+            if self.values is None:
+                thresholds[own] = self.edges[at][below[own]]
+            else:
+                thresholds[own] = (self.values[at][below[own]] + self.values[at][above[own]]) / 2
+        return thresholds
 
 
 class Splits(NamedTuple):
@@ -78,11 +88,14 @@ class Splits(NamedTuple):
 
 
 class Sapling:
-    """A tree in the making. ``open`` lists the nodes of the next pass, ``candidates`` the features each may use."""
+    """A tree in the making, as arrays by node; a right child follows its left sibling.
+
+    ``open`` lists the nodes of the next pass, and ``candidates`` the features that each may use (None for all).
+    """
 
     def __init__(self, width: int, statistics: int = 2):
         self.width, self.depth = width, 0
-        self.feature, self.cut, self.left = np.array([-1]), np.array([np.iinfo(int).max]), np.array([0])
+        self.feature, self.cut, self.left = np.array([-1]), np.array([_NO_CUT]), np.array([0])
         self.threshold, self.sums = np.zeros(1), np.zeros((1, statistics))
         self.open, self.candidates = np.array([0]), None
 
@@ -127,46 +140,57 @@ class Sapling:
         return sums
 
     def best_splits(self, histogram: np.ndarray, binning: Binning, min_leaf: int) -> Splits:
-        """Ties go to the first candidate and then to the lowest threshold."""
+        """The best split of each open node. Ties go to the first candidate and then to the lowest threshold."""
         candidates, nodes = self._candidates(), np.arange(len(self.open))
         widths = binning.sizes[candidates]
+        # By statistic, node, candidate and bin; candidates with fewer bins are padded with empty ones.
         cells = np.zeros((len(histogram), *widths.shape, widths.max()))
         cells[:, np.arange(widths.max()) < widths[..., None]] = histogram
         left = cells.cumsum(axis=-1)
-        whole = left[..., -1:]
-        right_rows = whole[0] - left[0]
-        allowed = (cells[0] > 0) & (left[0] >= min_leaf) & (right_rows >= min_leaf)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            left_mean, right_mean = left[1] / left[0], (whole[1] - left[1]) / right_rows
-            allowed &= np.abs(left_mean - right_mean) > NOISE * np.abs(left_mean)
-            gains = np.where(allowed, np.square(left_mean - right_mean) * left[0] * right_rows / whole[0], 0)
-        gains = gains.reshape(len(nodes), -1)
+
+        gains = (_split_gains(left, min_leaf) * (cells[0] > 0)).reshape(len(nodes), -1)
         best = (gains >= gains.max(axis=1, keepdims=True) * (1 - TIE_TOLERANCE)).argmax(axis=1)
         candidate, cut = np.divmod(best, widths.max())
         feature = np.where(gains[nodes, best] > 0, candidates[nodes, candidate], -1)
-        above = (left[0, nodes, candidate] > left[0, nodes, candidate, cut][:, None]).argmax(axis=1)
-        thresholds = [binning.threshold(*split) if split[0] >= 0 else 0.0 for split in zip(feature, cut, above)]
+
         left_sums, sums = left[:, nodes, candidate, cut].T, left[:, nodes, candidate, -1].T
-        return Splits(feature, cut, np.array(thresholds), gains[nodes, best], left_sums, sums)
+        next_occupied = (left[0, nodes, candidate] > left_sums[:, :1]).argmax(axis=1)
+        thresholds = binning.thresholds(feature, cut, next_occupied)
+        return Splits(feature, cut, thresholds, gains[nodes, best], left_sums, sums)
 
     def grow(self, splits: Splits, max_leaves: int | None = None) -> None:
         """Make the splits, or the best of them that ``max_leaves`` allows, and open the new nodes."""
         self.sums[self.open] = splits.sums
         made = np.flatnonzero(splits.feature >= 0)
         if max_leaves is not None:
-            made = np.sort(made[np.argsort(-splits.gain[made], kind="stable")[: max_leaves - len(self.leaves)]])
+            by_gain = made[np.argsort(-splits.gain[made], kind="stable")]
+            made = np.sort(by_gain[: max_leaves - len(self.leaves)])
         parents, children = self.open[made], len(self.feature) + np.arange(2 * len(made))
         self.feature[parents], self.cut[parents] = splits.feature[made], splits.cut[made]
         self.threshold[parents], self.left[parents] = splits.threshold[made], children[::2]
+
         child_sums = np.stack([splits.left_sums[made], splits.sums[made] - splits.left_sums[made]], axis=1)
         self.sums = np.concatenate([self.sums, child_sums.reshape(-1, self.sums.shape[1])])
         self.feature = np.append(self.feature, np.full(len(children), -1))
-        self.cut = np.append(self.cut, np.full(len(children), np.iinfo(int).max))
+        self.cut = np.append(self.cut, np.full(len(children), _NO_CUT))
         self.threshold = np.append(self.threshold, np.zeros(len(children)))
         self.left = np.append(self.left, children)
         self.open, self.candidates, self.depth = children, None, self.depth + 1
 
     def to_tree(self, weight: float = 1.0, number: int = 0, offset: float = 0.0) -> Tree:
+        """The finished tree; each node predicts its mean target plus ``offset``."""
         is_leaf = self.feature < 0
         left, right = np.where(is_leaf, -1, self.left), np.where(is_leaf, -1, self.left + 1)
         return Tree(self.feature, self.threshold, left, right, self.means + offset, self.sums[:, 0], weight, number)
+
+
+def _split_gains(left: np.ndarray, min_leaf: int) -> np.ndarray:
+    """The fall in squared error from a cut after each bin, given running sums along the bins; 0 if not allowed."""
+    left_rows, left_total = left[0], left[1]
+    rows, total = left_rows[..., -1:], left_total[..., -1:]
+    right_rows = rows - left_rows
+    with np.errstate(divide="ignore", invalid="ignore"):
+        left_mean = left_total / left_rows
+        step = left_mean - (total - left_total) / right_rows
+        allowed = (np.minimum(left_rows, right_rows) >= min_leaf) & (np.abs(step) > NOISE * np.abs(left_mean))
+        return np.where(allowed, np.square(step) * left_rows * right_rows / rows, 0)

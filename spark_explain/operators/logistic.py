@@ -10,14 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import finite_or_null, quote
+from spark_explain.functions.columns import col, finite_or_null
 from spark_explain.models.base import Input, require_inputs
 from spark_explain.models.linear import LinearModel, Link, Term, sigmoid, softmax
 from spark_explain.plans.batches import Columns
 from spark_explain.plans.blocks import Block, RowBlocks
-from spark_explain.plans.layout import aggregate, collect_bounded
+from spark_explain.plans.bounded import collect_bounded
 
 MAX_CLASSES = 256
 MAX_PASSES = 60
@@ -29,8 +30,8 @@ MIN_CHUNK_ROWS = 256
 
 def class_counts(df: DataFrame, label: str) -> dict[str, int]:
     """The rows of each non-null class, in sorted order."""
-    labels = df.selectExpr(f"CAST({quote(label)} AS STRING) AS label").where("label IS NOT NULL")
-    return dict(sorted(collect_bounded(aggregate(labels, ["label"], n="count(*)"), MAX_CLASSES, "classes")))
+    counts = df.where(col(label).isNotNull()).groupBy(col(label).cast("string")).count()
+    return dict(sorted(collect_bounded(counts, MAX_CLASSES, "classes")))
 
 
 def _loss_terms(design: np.ndarray, labels: np.ndarray, trains: np.ndarray, theta: np.ndarray, binary: bool) -> Block:
@@ -55,7 +56,7 @@ class LogisticRows:
     """Cached rows on which one model is fitted for each condition in ``trains_on``. A context manager."""
 
     def __init__(
-        self, df: DataFrame, numbers: Sequence[str], label: str, classes: Sequence[str], trains_on: Sequence[str]
+        self, df: DataFrame, numbers: Sequence[str], label: str, classes: Sequence[str], trains_on: Sequence[Column]
     ):
         require_inputs(df, map(Input, numbers))
         self.numbers, self.classes, width = list(numbers), tuple(classes), len(numbers)
@@ -66,7 +67,7 @@ class LogisticRows:
                 raise ValueError("A row has a missing number or an unlisted class.")
             return values, labels, np.array(columns[width + 1 :])
 
-        arguments = [*(finite_or_null(quote(name)) for name in numbers), Input(label, self.classes).sql(), *trains_on]
+        arguments = [*map(finite_or_null, numbers), Input(label, self.classes).column(), *trains_on]
         self._blocks = RowBlocks(df, arguments, prepare)
 
     def __enter__(self) -> LogisticRows:
@@ -166,10 +167,12 @@ class LogisticRows:
 
 
 def fit_logistic(
-    df: DataFrame, numbers: Sequence[str], label: str, classes: tuple[str, str], standardize: bool = True, c: float = 1.0
+    df: DataFrame, numbers: Sequence[str], label: str, classes: Sequence[str], standardize: bool = True, c: float = 1.0
 ) -> LinearModel:
-    """Model the log-odds of the second class."""
-    with LogisticRows(df, numbers, label, classes, ["TRUE"]) as rows:
+    """Model the log-odds of the second of two ``classes``."""
+    if len(classes) != 2:
+        raise ValueError("A logistic model has two classes; fit_softmax takes any number.")
+    with LogisticRows(df, numbers, label, classes, [F.lit(True)]) as rows:
         return rows.fit(Link.LOGIT, standardize, c)[0]
 
 
@@ -177,5 +180,5 @@ def fit_softmax(
     df: DataFrame, numbers: Sequence[str], label: str, classes: Sequence[str], standardize: bool = False, c: float = 1.0
 ) -> LinearModel:
     """Model any number of classes, each with weights of its own. The intercepts sum to 0."""
-    with LogisticRows(df, numbers, label, classes, ["TRUE"]) as rows:
+    with LogisticRows(df, numbers, label, classes, [F.lit(True)]) as rows:
         return rows.fit(Link.SOFTMAX, standardize, c)[0]

@@ -6,25 +6,29 @@ learn the levels, and sums of folds or of stream batches add up even if their le
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import NULL_LEVEL, is_finite, level_text, literal, quote, quoted, stack
+from spark_explain.functions import sql
+from spark_explain.functions.columns import NULL_LEVEL, cols, finite_or_error, level_text
 from spark_explain.models.base import Input
 from spark_explain.models.linear import Link
-from spark_explain.plans.batches import to_arrays
-from spark_explain.plans.layout import TooLargeError, aggregate, arrow_bounded
+from spark_explain.plans.bounded import TooLargeError, arrow_bounded, row_keys
+from spark_explain.plans.selection import Group
 
 MAX_WIDTH = 2048
 MAX_MOMENT_ROWS = 4_000_000
 ORIGIN_ROWS = 101
 
-_PAIR = ("first", "first_level", "second", "second_level")
+# A row of a moment table sums the rows that have two levels, each given as (category number, level).
+_FIRST, _SECOND = ("first", "first_level"), ("second", "second_level")
+_ANY_LEVEL = (-1, "")
 
 
 @dataclass(frozen=True)
@@ -37,57 +41,49 @@ class Regression:
     link: Link = Link.IDENTITY
     standardize: bool = False
 
-    def measure_sql(self) -> list[str]:
-        """The numbers and, last, the transformed target. A missing one fails the job."""
-        checked = [
-            f"IF({is_finite(quote(name))}, CAST({quote(name)} AS DOUBLE), raise_error({literal(f'{name} is missing.')}))"
-            for name in (*self.numbers, self.target)
-        ]
-        return [*checked[:-1], self.link.to_score_sql(checked[-1])]
+    def measures(self, origin: Sequence[float] | None = None) -> list[Column]:
+        """The numbers and, last, the transformed target, each less its ``origin``."""
+        values = [*map(finite_or_error, self.numbers), self.link.to_score(finite_or_error(self.target))]
+        return values if origin is None else [value - zero for value, zero in zip(values, origin, strict=True)]
 
-    def products(self) -> list[tuple[int, int]]:
-        """Pairs of positions in ``[1, *numbers, target]``."""
-        return list(combinations_with_replacement(range(len(self.numbers) + 2), 2))
+    def products(self) -> dict[str, tuple[int, int]]:
+        """The name of each sum, and the positions of its two factors in ``[1, *numbers, target]``."""
+        return {f"sum_{i}_{j}": (i, j) for i, j in combinations_with_replacement(range(len(self.numbers) + 2), 2)}
 
 
 def typical_values(df: DataFrame, regression: Regression) -> list[float]:
-    """Any values near the data. Measuring from them keeps sums of squares from cancelling."""
-    rows = df.selectExpr(*regression.measure_sql()).take(ORIGIN_ROWS)
+    """Any values near the data. Measuring from them keeps sums of squares from cancelling; no fit depends on them."""
+    rows = df.select(regression.measures()).take(ORIGIN_ROWS)
     return np.median(rows, axis=0).tolist() if rows else [0.0] * (len(regression.numbers) + 1)
 
 
-def centered_measure_sql(regression: Regression, origin: Sequence[float]) -> list[str]:
-    return [f"({sql} - {literal(value)})" for sql, value in zip(regression.measure_sql(), origin)]
-
-
 def moment_table(
-    df: DataFrame, regression: Regression, origin: Sequence[float], groups: str | None = None
+    df: DataFrame, regression: Regression, origin: Sequence[float], groups: Column | None = None
 ) -> DataFrame:
     """Sums of products for all rows, for each level and for each pair of levels.
 
     ``groups`` is an optional generator that puts each row into several groups. Rows are first summed
     per combination of levels, so that only those sums are multiplied by the number of pairs.
     """
-    levels = [f"level_{at}" for at in range(len(regression.categories))]
-    measures = [f"z_{at}" for at in range(1, len(origin) + 1)]
-    rows = df.selectExpr(
-        *(f"{level_text(quote(name))} AS {level}" for name, level in zip(regression.categories, levels)),
-        *(f"{sql} AS {name}" for sql, name in zip(centered_measure_sql(regression, origin), measures)),
-        *([groups] if groups else []),
-    )
-    by = rows.columns[len(levels) + len(measures) :]
-    factors = ["1D", *measures]
-    sums = {f"sum_{i}_{j}": f"sum({factors[i]} * {factors[j]})" for i, j in regression.products()}
-    cells = aggregate(rows, [*by, *levels], **sums).where("sum_0_0 > 0")
-    sides = [("-1", "''"), *((str(at), level) for at, level in enumerate(levels))]
-    pairs = [(*sides[0], *sides[0]), *((*first, *second) for first, second in combinations(sides, 2))]
-    return add_moment_tables(cells.selectExpr(*quoted(by), stack(pairs, _PAIR), *sums))
+    levels = {f"level_{at}": level_text(name) for at, name in enumerate(regression.categories)}
+    measures = {f"measure_{at}": value for at, value in enumerate(regression.measures(origin))}
+    rows, by = df.withColumns(levels | measures), []
+    if groups is not None:
+        rows, by = rows.select(groups, *levels, *measures), df.select(groups).columns
+    factors = [F.lit(1.0), *cols(measures)]
+    sums = [F.sum(factors[i] * factors[j]).alias(name) for name, (i, j) in regression.products().items()]
+    cells = rows.groupBy(*by, *levels).agg(*sums).where("sum_0_0 > 0")
+
+    sides = [tuple(map(repr, _ANY_LEVEL)), *((str(at), name) for at, name in enumerate(levels))]
+    pairs = [sides[0] * 2, *(first + second for first, second in combinations(sides, 2))]
+    return add_moment_tables(cells.selectExpr(*by, sql.stack(pairs, _FIRST + _SECOND), *regression.products()))
 
 
 def add_moment_tables(stacked: DataFrame) -> DataFrame:
     """Add up the rows of moment tables that were measured from the same origin."""
     sums = [name for name in stacked.columns if name.startswith("sum_")]
-    return aggregate(stacked, [name for name in stacked.columns if name not in sums], **{s: f"sum({s})" for s in sums})
+    keys = [name for name in stacked.columns if name not in sums]
+    return stacked.groupBy(*keys).sum(*sums).toDF(*keys, *sums)
 
 
 @dataclass(frozen=True)
@@ -97,25 +93,11 @@ class Moments:
     regression: Regression
     origin: Sequence[float]
     levels: list[tuple[str, ...]]
-    sums: dict[Hashable, np.ndarray]
-
-    @property
-    def target_position(self) -> int:
-        return len(self.origin)
-
-    @property
-    def level_offsets(self) -> list[int]:
-        """Where each category's indicators start; the last entry is the width of the matrix."""
-        return np.cumsum([len(self.origin) + 1, *map(len, self.levels)]).tolist()
-
-    def indicator_position_sql(self) -> list[str]:
-        """Per category, the matrix position of a row's level."""
-        inputs = (Input(name, levels, NULL_LEVEL) for name, levels in zip(self.regression.categories, self.levels))
-        return [f"CAST({item.sql()} + {offset} AS INT)" for item, offset in zip(inputs, self.level_offsets)]
+    sums: dict[Group, np.ndarray]
 
     @classmethod
     def measure(
-        cls, df: DataFrame, regression: Regression, groups: str | None = None, origin: Sequence[float] | None = None
+        cls, df: DataFrame, regression: Regression, groups: Column | None = None, origin: Sequence[float] | None = None
     ) -> Moments:
         """Scan ``df``. Pass the ``origin`` if looking at a few of its rows would start a shuffle."""
         origin = origin or typical_values(df, regression)
@@ -123,39 +105,56 @@ class Moments:
 
     @classmethod
     def from_table(cls, table: DataFrame, regression: Regression, origin: Sequence[float]) -> Moments:
+        """Collect a :func:`moment_table`, whose size depends on the levels but not on the rows."""
         found = arrow_bounded(table, MAX_MOMENT_ROWS, "pairs of levels")
-        levels = [
-            tuple(sorted(pc.unique(found.filter(pc.field("second") == at)["second_level"]).to_pylist()))
-            for at in range(len(regression.categories))
-        ]
+        seen = sorted(set(row_keys(found, _SECOND)))
+        levels = [tuple(level for owner, level in seen if owner == at) for at in range(len(regression.categories))]
         moments = cls(regression, origin, levels, {})
-        *offsets, width = moments.level_offsets
-        if width > MAX_WIDTH:
+        if moments.width > MAX_WIDTH:
             raise TooLargeError(f"More than {MAX_WIDTH} features for a dense fit.")
-        positions = {(at, level): offsets[at] + i for at, own in enumerate(levels) for i, level in enumerate(own)}
-        positions[-1, ""] = 0
-        first, second = (
-            np.array([positions[side] for side in zip(found[name].to_pylist(), found[f"{name}_level"].to_pylist())], int)
-            for name in ("first", "second")
-        )
-        by = [found[name].to_pylist() for name in found.column_names[: found.column_names.index("first")]]
-        keys = list(zip(*by)) if by else [()] * found.num_rows
+        moments.sums.update(moments._matrices(found))
+        return moments
+
+    @property
+    def target_position(self) -> int:
+        return len(self.origin)
+
+    @property
+    def level_offsets(self) -> list[int]:
+        """Where each category's indicators start, and last, where they all end."""
+        return np.cumsum([len(self.origin) + 1, *map(len, self.levels)]).tolist()
+
+    @property
+    def width(self) -> int:
+        return self.level_offsets[-1]
+
+    def indicator_positions(self) -> list[Column]:
+        """Per category, the matrix position of a row's level."""
+        inputs = (Input(name, levels, NULL_LEVEL) for name, levels in zip(self.regression.categories, self.levels))
+        return [item.column().cast("int") + offset for item, offset in zip(inputs, self.level_offsets)]
+
+    def total(self, groups: Sequence[Group] = ((),)) -> np.ndarray:
+        """The sums of some groups together; by default of an ungrouped table."""
+        return sum((self.sums[group] for group in groups if group in self.sums), np.zeros((self.width, self.width)))
+
+    def _matrices(self, table: pa.Table) -> dict[Group, np.ndarray]:
+        """Place each collected sum in the upper triangle of its group's matrix, and mirror that."""
+        positions = {_ANY_LEVEL: 0}
+        for at, (levels, offset) in enumerate(zip(self.levels, self.level_offsets)):
+            positions |= {(at, level): position for position, level in enumerate(levels, offset)}
+        first, second = (np.array([positions[key] for key in row_keys(table, side)], int) for side in (_FIRST, _SECOND))
+        keys = row_keys(table, table.column_names[: table.column_names.index(_FIRST[0])])
         numbers = {key: number for number, key in enumerate(dict.fromkeys(keys))}
         group = np.array([numbers[key] for key in keys], int)
 
-        sums = np.zeros((len(numbers), width, width))
-        whole, single = second == 0, (first == 0) & (second > 0)
-        for (i, j), values in zip(regression.products(), to_arrays(found.columns[len(by) + len(_PAIR) :])):
-            sums[group[whole], i, j] = values[whole]
+        sums = np.zeros((len(numbers), self.width, self.width))
+        of_all_rows, of_one_level = second == 0, (first == 0) & (second > 0)
+        counts = table["sum_0_0"].to_numpy()
+        sums[group, first, second] = counts
+        sums[group[of_one_level], second[of_one_level], second[of_one_level]] = counts[of_one_level]
+        for name, (i, j) in self.regression.products().items():
+            values = table[name].to_numpy()
+            sums[group[of_all_rows], i, j] = values[of_all_rows]
             if i == 0:
-                sums[group[single], j, second[single]] = values[single]
-            if j == 0:
-                sums[group, first, second] = values
-                sums[group[single], second[single], second[single]] = values[single]
-        moments.sums.update({key: np.triu(sums[at]) + np.triu(sums[at], 1).T for key, at in numbers.items()})
-        return moments
-
-    def total(self, groups: Sequence[Hashable] = ((),)) -> np.ndarray:
-        """The sums of some groups together; by default of an ungrouped table."""
-        width = self.level_offsets[-1]
-        return sum((self.sums[group] for group in groups if group in self.sums), np.zeros((width, width)))
+                sums[group[of_one_level], j, second[of_one_level]] = values[of_one_level]
+        return {key: np.triu(sums[at]) + np.triu(sums[at], 1).T for key, at in numbers.items()}

@@ -7,24 +7,29 @@ which each donor is equally likely, and all features and repeats cost a single s
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
+from dataclasses import dataclass
 from enum import StrEnum
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spark_explain.functions import keyed
-from spark_explain.functions.expressions import first_match, literal, quote, stack
+from spark_explain.functions.columns import col, cols, first_match
 from spark_explain.functions.metrics import varies
 from spark_explain.models.base import Input, Model, require_inputs
 from spark_explain.models.linear import LinearModel
 from spark_explain.plans.batches import Columns, to_arrays
-from spark_explain.plans.layout import aggregate, collect_bounded, spread
+from spark_explain.plans.bounded import collect_bounded
+from spark_explain.plans.layout import spread
 
 BUCKET_ROWS = 2048
 MAX_STRATA = 10_000
 
+_BUCKET_SCHEMA = "side string, feature string, repeat_no long, n long, loss double, rise double"
+
 
 class Metric(StrEnum):
     """Scores of the form ``1 - weighted loss``, so that buckets can be added up."""
@@ -34,38 +39,17 @@ class Metric(StrEnum):
     R2 = "r2"
 
 
-def _shuffled_losses(
-    model: Model, metric: Metric, columns: Columns, truth: np.ndarray, repeats: int, random: np.random.Generator
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each row's own loss, and per feature its loss by row and repeat with that feature shuffled."""
+@dataclass(frozen=True)
+class _Side:
+    """Rows that are scored together, and the weight of one row's loss by its class, or under None for any."""
 
-    def loss(predictions: np.ndarray) -> np.ndarray:
-        if metric == Metric.R2:
-            return np.square(predictions[0] - truth[:, None])
-        return (model.most_probable(predictions) != truth[:, None]).astype(float)
+    n_rows: int
+    weights: dict[float | None, float]
 
-    substitutes, picks = {}, {}
-    for at, column in enumerate(columns):
-        donors = _random_cycles(len(column), repeats, random)
-        distinct, codes = np.unique(column, return_inverse=True)
-        if len(distinct) < repeats:
-            # Trying each value once is cheaper than trying each donor.
-            substitutes[at], picks[at] = distinct[None], codes[donors]
-        else:
-            substitutes[at] = column[donors]
-    shuffled = [
-        np.take_along_axis(loss(predictions), picks[at], axis=1) if at in picks else loss(predictions)
-        for at, predictions in model.predict_varied(columns, substitutes).items()
-    ]
-    return loss(model.predict([column[:, None] for column in columns])), shuffled
-
-
-def _random_cycles(size: int, repeats: int, random: np.random.Generator) -> np.ndarray:
-    """By row and repeat, the next row along a random cycle through all rows."""
-    cycles = random.permuted(np.tile(np.arange(size), (repeats, 1)), axis=1).T
-    donors = np.empty_like(cycles)
-    np.put_along_axis(donors, cycles, np.roll(cycles, -1, axis=0), axis=0)
-    return donors
+    def row_weights(self, truth: np.ndarray) -> np.ndarray:
+        if None in self.weights:
+            return np.full(len(truth), self.weights[None])
+        return sum(weight * (truth == label) for label, weight in self.weights.items())
 
 
 def permutation_importance(
@@ -84,58 +68,95 @@ def permutation_importance(
     null if the target is constant.
     """
     require_inputs(df, model.inputs)
-    truth = f"CAST({quote(target)} AS DOUBLE)" if metric == Metric.R2 else Input(target, model.classes).sql()
-    rows = df.selectExpr(
-        f"CAST({quote(by) if by else 0} AS STRING) AS side",
-        f"{keyed.hash64(quote(key), f'shuffle/{seed}')} AS draw",
-        f"{truth} AS truth",
-        *(f"{sql} AS input_{at}" for at, sql in enumerate(model.input_sql())),
+    rows = df.select(
+        (col(by) if by else F.lit(0)).cast("string").alias("side"),
+        keyed.hash64(key, f"shuffle/{seed}").alias("draw"),
+        (col(target).cast("double") if metric == Metric.R2 else Input(target, model.classes).column()).alias("truth"),
+        *(value.alias(f"input_{at}") for at, value in enumerate(model.input_columns())),
     )
-    strata = aggregate(
-        rows.selectExpr("side", "truth", f"{'truth' if metric == Metric.BALANCED_ACCURACY else '0D'} AS stratum"),
-        ["side", "stratum"],
-        n="count(*)",
-        scale=f"IF({varies('truth')}, var_pop(truth), NULL)" if metric == Metric.R2 else "1D",
-    )
-    divisors, sizes, features = defaultdict(dict), Counter(), model.features
-    for row in collect_bounded(strata, MAX_STRATA, "groups and classes"):
-        divisors[row.side][row.stratum] = row.n * (row.scale or np.nan)
-        sizes[row.side] += row.n
-    buckets = first_match(((f"side <=> {literal(side)}", literal(1 + n // BUCKET_ROWS)) for side, n in sizes.items()), "1")
+    sides, features = _measure_sides(rows, metric), model.features
 
     def score_bucket(bucket: pa.Table) -> pa.Table:
-        side = bucket["side"][0].as_py()
-        draws, truths, *columns = to_arrays(bucket.sort_by("draw").columns[1:-1])
+        side, size = bucket["side"][0].as_py(), len(features) * repeats
+        draws, truth, *columns = to_arrays(bucket.drop_columns(["side", "bucket"]).sort_by("draw").columns)
         random = np.random.default_rng(int(draws[0]) % 2**64)
-        own, shuffled = _shuffled_losses(model, metric, columns, truths, repeats, random)
-        weights = np.zeros(len(truths))
-        for stratum, divisor in divisors[side].items():
-            members = truths == stratum if metric == Metric.BALANCED_ACCURACY else slice(None)
-            weights[members] = 1 / (divisor * len(divisors[side]))
-        size = len(features) * repeats
+        own, shuffled = _shuffled_losses(model, metric, columns, truth, repeats, random)
+        weights = sides[side].row_weights(truth)
         return pa.table(
             {
                 "side": pa.array([side] * size, pa.string()),
                 "feature": np.repeat(features, repeats),
                 "repeat_no": np.tile(np.arange(repeats), len(features)),
-                "n": np.full(size, len(truths)),
+                "n": np.full(size, len(truth)),
                 "loss": np.full(size, weights @ own[:, 0]),
                 "rise": np.concatenate([weights @ (losses - own) for losses in shuffled]),
             }
         )
 
-    bucketed = spread(rows.selectExpr("*", f"pmod(draw, {buckets}) AS bucket"), "side", "bucket")
-    schema = "side string, feature string, repeat_no long, n long, loss double, rise double"
-    importances = aggregate(
-        bucketed.groupBy("side", "bucket").applyInArrow(score_bucket, schema),
-        ["side", "feature", "repeat_no"],
-        n_rows="sum(n)",
-        baseline="nanvl(1 - sum(loss), NULL)",
-        importance="nanvl(sum(rise), NULL)",
+    counts = ((col("side").eqNullSafe(name), 1 + side.n_rows // BUCKET_ROWS) for name, side in sides.items())
+    bucketed = spread(rows.withColumn("bucket", F.pmod("draw", first_match(counts, 1))), "side", "bucket")
+    no_score = F.lit(None).cast("double")
+    importances = (
+        bucketed.groupBy("side", "bucket")
+        .applyInArrow(score_bucket, _BUCKET_SCHEMA)
+        .groupBy("side", "feature", "repeat_no")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.nanvl(1 - F.sum("loss"), no_score).alias("baseline"),
+            F.nanvl(F.sum("rise"), no_score).alias("importance"),
+        )
     )
     return importances.withColumnRenamed("side", by) if by else importances.drop("side")
 
 
+def _measure_sides(rows: DataFrame, metric: Metric) -> dict[str, _Side]:
+    """One aggregate that turns the metric into a weight for each row."""
+    stratum = col("truth") if metric == Metric.BALANCED_ACCURACY else F.lit(None).cast("double")
+    scale = F.when(varies("truth"), F.var_pop("truth")).otherwise(np.nan) if metric == Metric.R2 else F.lit(1.0)
+    summary = rows.groupBy("side", stratum.alias("stratum")).agg(F.count("*").alias("n"), scale.alias("scale"))
+    strata = defaultdict(list)
+    for row in collect_bounded(summary, MAX_STRATA, "groups and classes"):
+        strata[row.side].append(row)
+    return {
+        side: _Side(sum(row.n for row in own), {row.stratum: 1 / (row.n * row.scale * len(own)) for row in own})
+        for side, own in strata.items()
+    }
+
+
+def _shuffled_losses(
+    model: Model, metric: Metric, columns: Columns, truth: np.ndarray, repeats: int, random: np.random.Generator
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each row's own loss, and per feature its loss by row and repeat with that feature shuffled."""
+
+    def loss(predictions: np.ndarray) -> np.ndarray:
+        if metric == Metric.R2:
+            return np.square(predictions[0] - truth[:, None])
+        return (model.most_probable(predictions) != truth[:, None]).astype(float)
+
+    substitutes, picks = {}, {}
+    for at, column in enumerate(columns):
+        donors = _random_cycles(len(column), repeats, random)
+        distinct, codes = np.unique(column, return_inverse=True)
+        if len(distinct) < repeats:
+            # Trying each value once is cheaper than trying each donor.
+            substitutes[at], picks[at] = distinct[None], codes[donors]
+        else:
+            substitutes[at] = column[donors]
+    shuffled = [
+        np.take_along_axis(loss(predictions), picks[at], axis=1) if at in picks else loss(predictions)
+        for at, predictions in model.predict_varied(columns, substitutes).items()
+    ]
+    return loss(model.predict([column[:, None] for column in columns])), shuffled
+
+
+def _random_cycles(size: int, repeats: int, random: np.random.Generator) -> np.ndarray:
+    """By row and repeat, the next row along a random cycle through all rows."""
+    cycles = random.permuted(np.tile(np.arange(size), (repeats, 1)), axis=1).T
+    donors = np.empty_like(cycles)
+    np.put_along_axis(donors, cycles, np.roll(cycles, -1, axis=0), axis=0)
+    return donors
+
+
 def linear_importances(model: LinearModel, df: DataFrame, target: str) -> DataFrame:
     """Three importances of each raw feature's effect on a linear score, as ``(method, feature, importance)``.
 
@@ -143,27 +164,24 @@ def linear_importances(model: LinearModel, df: DataFrame, target: str) -> DataFr
     ``permutation`` is the fall in the score's R-squared, averaged over all possible shuffles in closed form.
     """
     require_inputs(df, model.inputs)
-    effects = [f"effect_{at}" for at in range(len(model.inputs))]
-    rows = df.selectExpr(
-        *(f"{model.effect_sql(item)} AS {name}" for item, name in zip(model.inputs, effects)),
-        f"{model.link.to_score_sql(quote(target))} AS truth",
-    ).selectExpr("*", f"truth - ({' + '.join(effects)}) AS residual")
-    means = aggregate(rows, [], **{name: f"avg({name})" for name in effects}).first()
-    long = rows.selectExpr(
-        stack(
-            [(literal(f), name, literal(means[name] or 0.0)) for f, name in zip(model.features, effects)],
-            ["feature", "effect", "mean"],
-        ),
-        "truth",
-        "residual",
-    )
-    fall = "2 * (var_pop(effect) + covar_pop(effect, residual))"
-    summary = aggregate(
-        long,
-        ["feature"],
-        coefficient=f"IF({varies('effect')} OR count(*) = 1, stddev_samp(effect), 0D)",
-        shapley=f"IF({varies('effect')}, avg(abs(effect - mean)), 0D)",
-        permutation=f"IF({varies('truth')}, IF({varies('effect')}, try_divide({fall}, var_pop(truth)), 0D), NULL)",
+    effects = cols(model.features)
+    rows = df.select(
+        *(F.expr(model.effect_sql(item)).alias(item.feature) for item in model.inputs),
+        model.link.to_score(col(target)).alias("_truth"),
+    ).withColumn("_residual", col("_truth") - sum(effects))
+    means = rows.agg(*map(F.avg, effects)).first()
+    centered = [(effect - mean).alias(name) for name, effect, mean in zip(model.features, effects, means)]
+
+    fall = 2 * (F.var_pop("effect") + F.covar_pop("effect", "_residual"))
+    methods = {
+        "coefficient": F.stddev_samp("effect"),
+        "shapley": F.when(varies("effect"), F.avg(F.abs("effect"))).otherwise(0.0),
+        "permutation": F.when(varies("_truth"), F.try_divide(fall, F.var_pop("_truth"))),
+    }
+    return (
+        rows.unpivot(["_truth", "_residual"], centered, "feature", "effect")
+        .groupBy("feature")
+        .agg(*(importance.alias(method) for method, importance in methods.items()))
+        .unpivot("feature", list(methods), "method", "importance")
+        .select("method", "feature", "importance")
     )
-    methods = [(literal(method), method) for method in summary.columns[1:]]
-    return summary.selectExpr("feature", stack(methods, ["method", "importance"])).select("method", "feature", "importance")

@@ -1,28 +1,32 @@
-"""Stacking and ranking of per-feature results, whose groups hold one row per feature."""
+"""Stacking and ranking of per-feature results, which have a few rows for each feature."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import literal, quote, quoted, snap
+from spark_explain.functions.columns import ColumnOrName, cols, snap
 
 
-def stack_results(results: Mapping[str, DataFrame], label: str) -> DataFrame:
+def stack_results(results: Mapping[object, DataFrame], label: str) -> DataFrame:
     """Append tables of equal columns, each under its name in the column ``label``."""
-    named = (df.selectExpr(f"{literal(name)} AS {quote(label)}", "*") for name, df in results.items())
-    return reduce(DataFrame.unionByName, named)
+    return reduce(DataFrame.unionByName, (df.select(F.lit(name).alias(label), "*") for name, df in results.items()))
 
 
 def rank_features(
-    df: DataFrame, importance: str, by: Sequence[str] = (), descending: bool = False, name: str = "feature_rank"
+    df: DataFrame,
+    importance: ColumnOrName,
+    by: Sequence[str] = (),
+    descending: bool = False,
+    name: str = "feature_rank",
 ) -> DataFrame:
-    """Number the features of each group from 1 by the expression ``importance``; ties go by name.
+    """Number the features of each group from 1 by ``importance``; ties go by name.
 
     A feature may have several rows, as long as they have the same importance.
     """
-    order = f"{snap(importance)} {'DESC' if descending else 'ASC'}, feature"
-    window = f"PARTITION BY {', '.join(quoted(by))} ORDER BY {order}" if by else f"ORDER BY {order}"
-    return df.selectExpr("*", f"CAST(dense_rank() OVER ({window}) AS BIGINT) AS {quote(name)}")
+    size = snap(importance)
+    window = Window.partitionBy(*cols(by)).orderBy(size.desc() if descending else size, "feature")
+    return df.withColumn(name, F.dense_rank().over(window).cast("long"))

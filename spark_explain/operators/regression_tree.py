@@ -10,16 +10,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import NEGLIGIBLE, finite_or_null, literal, quote, stack
+from spark_explain.functions.columns import col, cols, finite_or_error
+from spark_explain.functions.sql import NEGLIGIBLE
 from spark_explain.models.base import Input, require_inputs
 from spark_explain.models.trees import TreeEnsemble
 from spark_explain.operators.growth import NOISE, TIE_TOLERANCE, Binning, Sapling, Splits
 from spark_explain.plans.batches import Columns, to_arrays
 from spark_explain.plans.blocks import Block, RowBlocks
-from spark_explain.plans.layout import aggregate, arrow_if_small, cached, cut_lineage, local_frame
+from spark_explain.plans.bounded import arrow_if_small, local_frame
+from spark_explain.plans.layout import cached, cut_lineage
 from spark_explain.plans.ordering import running_totals, slice_by_range
 
 MAX_HISTOGRAM_CELLS = 1 << 18
@@ -44,33 +46,36 @@ class RegressionTree:
     def node_table(self, spark: SparkSession) -> DataFrame:
         """One row per node; ``path`` is ``T`` for the root plus ``L`` or ``R`` for each step down."""
         (tree,) = self.model.trees
-        paths = {0: "T"}
-        for split in np.flatnonzero(tree.feature >= 0):
-            paths[tree.left[split]], paths[tree.right[split]] = paths[split] + "L", paths[split] + "R"
-        rules = [(self.model.features[f], t) if f >= 0 else (None, None) for f, t in zip(tree.feature, tree.threshold)]
-        rows = [(path, *rules[at], int(tree.cover[at]), tree.value[at], self.impurity[at]) for at, path in paths.items()]
-        return local_frame(
-            spark, rows, "path string, feature string, threshold double, n_rows long, mean double, impurity double"
-        )
+        paths, rows = {0: "T"}, []
+        for node, feature in enumerate(tree.feature):
+            rule = (None, None)
+            if feature >= 0:
+                rule = (self.model.features[feature], tree.threshold[node])
+                paths |= {tree.left[node]: paths[node] + "L", tree.right[node]: paths[node] + "R"}
+            rows.append((paths[node], *rule, int(tree.cover[node]), tree.value[node], self.impurity[node]))
+        schema = "path string, feature string, threshold double, n_rows long, mean double, impurity double"
+        return local_frame(spark, rows, schema)
 
 
 def fit_regression_tree(df: DataFrame, features: Sequence[str], target: str, max_depth: int) -> RegressionTree:
     """Split each node where squared error falls most. Ties go to the first feature, then the lower threshold."""
     require_inputs(df, map(Input, [*features, target]))
-    values = [f"x_{at}" for at in range(len(features))]
-    checked = (f"coalesce({finite_or_null(quote(name))}, raise_error('A number is missing.'))" for name in (*features, target))
-    rows = df.selectExpr(*(f"{sql} AS {name}" for sql, name in zip(checked, [*values, "y"])))
+    names = [f"x_{at}" for at in range(len(features))]
+    rows = df.select(*map(finite_or_error, [*features, target])).toDF(*names, "y")
     first = rows.first()
     if first is None:
         raise ValueError("There are no rows to fit.")
-    y = f"(y - {literal(first.y)})"
-    cells = cut_lineage(aggregate(rows, values, n="sum(1D)", total=f"sum({y})", squares=f"sum({y} * {y})"))
-    by_feature = stack([(str(at), name) for at, name in enumerate(values)], ["feature", "value"])
-    distinct = arrow_if_small(cells.selectExpr(by_feature).distinct(), MAX_HISTOGRAM_CELLS >> max(max_depth - 1, 0))
+    # Targets are measured from any one of them, which keeps their squares from cancelling.
+    y = col("y") - first.y
+    cells = cut_lineage(rows.groupBy(*names).agg(F.sum(F.lit(1.0)), F.sum(y), F.sum(y * y)).toDF(*names, *_SUMS))
+    each_feature = F.posexplode(F.array(*names)).alias("feature", "value")
+
     sapling = Sapling(len(features), len(_SUMS))
+    distinct = arrow_if_small(cells.select(each_feature).distinct(), MAX_HISTOGRAM_CELLS >> max(max_depth - 1, 0))
     if distinct is None:
         while sapling.depth < max_depth and len(sapling.open):
-            sapling.grow(_search_sorted(cells.selectExpr(f"{_route_sql(sapling, 0)} AS node", by_feature, *_SUMS), sapling))
+            routed = cells.select(_leaf_of(sapling, names).alias("node"), each_feature, *_SUMS)
+            sapling.grow(_search_sorted(routed.where(col("node") >= int(sapling.open[0]))))
     else:
         feature, value = to_arrays(distinct.columns)
         ordered = [np.sort(value[feature == at]) for at in range(len(features))]
@@ -82,43 +87,47 @@ def _grow_from_histograms(cells: DataFrame, sapling: Sapling, binning: Binning,
     def prepare(columns: Columns) -> Block:
         return binning.apply(columns[: -len(_SUMS)]), np.array(columns[-len(_SUMS) :])
 
-    def histogram(block: Block) -> list[np.ndarray]:
-        return [sapling.histogram(block[0], sapling.route(block[0]), block[1], binning.sizes)]
+    def histogram(block: Block) -> Block:
+        bins, sums = block
+        return [sapling.histogram(bins, sapling.route(bins), sums, binning.sizes)]
 
     with RowBlocks(cells, cells.columns, prepare) as blocks:
         while sapling.depth < max_depth and len(sapling.open):
             sapling.grow(sapling.best_splits(blocks.total(histogram)[0], binning, min_leaf=1))
 
 
-def _route_sql(sapling: Sapling, node: int) -> str:
+def _leaf_of(sapling: Sapling, names: Sequence[str], node: int = 0) -> Column:
     if sapling.feature[node] < 0:
-        return str(node)
-    left, right = (_route_sql(sapling, sapling.left[node] + side) for side in (0, 1))
-    return f"IF(x_{sapling.feature[node]} <= {literal(sapling.threshold[node])}, {left}, {right})"
+        return F.lit(int(node))
+    left, right = (_leaf_of(sapling, names, sapling.left[node] + side) for side in (0, 1))
+    return F.when(col(names[sapling.feature[node]]) <= float(sapling.threshold[node]), left).otherwise(right)
 
 
-def _search_sorted(cells: DataFrame, sapling: Sapling) -> Splits:
+def _search_sorted(cells: DataFrame) -> Splits:
     """Score a split just below every distinct value of every open node and feature."""
-    by = ["node", "feature"]
-    sums = aggregate(cells.where(f"node >= {sapling.open[0]}"), [*by, "value"], **{s: f"sum({s})" for s in _SUMS})
-    totals = running_totals(slice_by_range(sums, [*by, "value"]), by, ["value"], _SUMS)
-    left_mean = "try_divide(total_before, n_before)"
-    step = f"({left_mean} - (total_total - total_before) / (n_total - n_before))"
-    gain = f"IF(abs({step}) > {literal(NOISE)} * abs({left_mean}), {step} * {step} * n_before * (1 - n_before / n_total), 0)"
-    with cached(totals.selectExpr("*", f"{gain} AS gain")) as scored:
-        # One row per open node, so these are bounded by the size of the tree.
-        tops = F.broadcast(aggregate(scored, ["node"], top="max(gain)"))
-        tied = scored.join(tops, "node").where(f"gain >= top * {literal(1 - TIE_TOLERANCE)}")
-        left, whole = (", ".join(f"{name}_{side}" for name in _SUMS) for side in ("before", "total"))
-        best = aggregate(tied, ["node"], best=f"min(struct(feature, value, gain, array({left}) AS l, array({whole}) AS w))")
-        below = "max(IF(feature = best.feature AND value < best.value, value, NULL))"
-        found = aggregate(scored.join(F.broadcast(best), "node"), ["node", "best"], below=below).collect()
+    keys = ["node", "feature", "value"]
+    sums = cells.groupBy(*keys).sum(*_SUMS).toDF(*keys, *_SUMS)
+    totals = running_totals(slice_by_range(sums, keys), ["node", "feature"], ["value"], _SUMS)
+    left, whole = (cols(f"{name}_{side}" for name in _SUMS) for side in ("before", "total"))
+    left_mean = F.try_divide(left[1], left[0])
+    step = left_mean - (whole[1] - left[1]) / (whole[0] - left[0])
+    gain = F.when(F.abs(step) > NOISE * F.abs(left_mean), step * step * left[0] * (1 - left[0] / whole[0]))
+    split = F.struct("feature", "value", "gain", F.array(*left).alias("left"), F.array(*whole).alias("whole"))
+
+    with cached(totals.withColumn("gain", F.zeroifnull(gain))) as scored:
+        # These tables have one row per open node, so they are bounded by the size of the tree.
+        tops = scored.groupBy("node").agg(F.max("gain").alias("top"))
+        tied = scored.join(F.broadcast(tops), "node").where(col("gain") >= col("top") * (1 - TIE_TOLERANCE))
+        best = tied.groupBy("node").agg(F.min(split).alias("best"))
+        is_below = (col("feature") == col("best")["feature"]) & (col("value") < col("best")["value"])
+        below = F.max(F.when(is_below, col("value"))).alias("below")
+        found = scored.join(F.broadcast(best), "node").groupBy("node", "best").agg(below).collect()
     found.sort(key=lambda row: row.node)
     return Splits(
         feature=np.array([row.best.feature if row.best.gain > 0 else -1 for row in found]),
         cut=np.zeros(len(found), dtype=int),
         threshold=np.array([(row.below + row.best.value) / 2 if row.best.gain > 0 else 0 for row in found]),
         gain=np.array([row.best.gain for row in found]),
-        left_sums=np.array([row.best.l for row in found]),
-        sums=np.array([row.best.w for row in found]),
+        left_sums=np.array([row.best.left for row in found]),
+        sums=np.array([row.best.whole for row in found]),
     )

@@ -7,19 +7,24 @@ solvers such as MLlib's stop long before it has done so.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import NEGLIGIBLE, NULL_LEVEL, literal, quote, quoted, snap
+from spark_explain.functions.columns import NULL_LEVEL, ColumnOrName, col, cols, snap
 from spark_explain.functions.metrics import varies
+from spark_explain.functions.sql import NEGLIGIBLE
 from spark_explain.models.base import Input
 from spark_explain.models.linear import INTERCEPT, LinearModel, Term, indicator_terms
-from spark_explain.operators.moments import Moments, Regression, centered_measure_sql
-from spark_explain.plans.batches import Columns, sum_batches
-from spark_explain.plans.layout import aggregate, local_frame
+from spark_explain.operators.moments import Moments, Regression
+from spark_explain.plans.batches import Columns, NewRows, doubles, expand_batches, sum_batches
+from spark_explain.plans.bounded import local_frame
+
+COEFFICIENTS_SCHEMA = "feature string, coef double, n_train long"
 
 TINY_ALPHA = 1e-10
 ALPHA_EXPONENTS = range(-10, 11)
@@ -57,7 +62,7 @@ class RidgeFit:
         """``(feature, coef, n_train)``, the intercept included."""
         weights = {INTERCEPT: float(self.model.intercepts[0])} | self.model.coefficients()
         rows = [(name, weight * (abs(weight) >= NEGLIGIBLE), self.n_rows) for name, weight in weights.items()]
-        return local_frame(spark, rows, "feature string, coef double, n_train long")
+        return local_frame(spark, rows, COEFFICIENTS_SCHEMA)
 
 
 class RidgePath:
@@ -103,6 +108,7 @@ class RidgePath:
         return self.basis @ (self.least_squares / (1 + alpha * self.stiffness))
 
     def fit(self, alpha: float) -> RidgeFit:
+        """The model for one penalty."""
         weights = self._weights(alpha)
         means = self.means.copy()
         means[1 : len(self.moments.origin) + 1] += self.moments.origin
@@ -149,6 +155,7 @@ def _penalty_basis(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_ridge(df: DataFrame, regression: Regression, alpha: float = TINY_ALPHA) -> RidgeFit:
+    """Learn levels, scaling and weights from ``df``, whose numbers and target must be finite."""
     moments = Moments.measure(df, regression)
     return RidgePath(moments, moments.total()).fit(alpha)
 
@@ -172,15 +179,15 @@ def _leave_one_out(projected: np.ndarray, n_rows: int, shrinkage: np.ndarray, so
 
 
 def leave_one_out_errors(
-    df: DataFrame, paths: Sequence[RidgePath], alphas: Sequence[float], trains_on: Sequence[str] = ("TRUE",)
+    df: DataFrame, paths: Sequence[RidgePath], alphas: Sequence[float], trains_on: Sequence[Column]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The mean squared error of every path and penalty, and each path's best penalty, in one scan.
 
     ``trains_on`` gives, for each path, the condition that selects its rows. Ties go to the first penalty.
     """
     moments = paths[0].moments
-    measures, positions = centered_measure_sql(moments.regression, moments.origin), moments.indicator_position_sql()
-    width, n_measures, n_design = moments.level_offsets[-1], len(measures), len(measures) + len(positions)
+    measures, positions = moments.regression.measures(moments.origin), moments.indicator_positions()
+    width, n_measures, n_design = moments.width, len(measures), len(measures) + len(positions)
     studies = []
     for path in paths:
         penalties = np.outer(path.stiffness, alphas)
@@ -210,43 +217,46 @@ def fit_ridge_cv(
     """The fit with the penalty of least leave-one-out error, and the error of every penalty."""
     moments = Moments.measure(df, regression)
     path = RidgePath(moments, moments.total())
-    (errors,), (best,) = leave_one_out_errors(df, [path], alphas)
+    (errors,), (best,) = leave_one_out_errors(df, [path], alphas, [F.lit(True)])
     return path.fit(alphas[best]), errors.tolist()
 
 
-def ridge_by_group(df: DataFrame, by: Sequence[str], features: tuple[str, str], target: str, alpha: float) -> DataFrame:
-    """A two-feature ridge fit for each group, as one aggregate and a closed form.
+def ridge_by_group(
+    df: DataFrame, by: Sequence[str], features: Sequence[str], target: ColumnOrName, alpha: float
+) -> DataFrame:
+    """A separate fit on a few unscaled numbers for each group, however many or unequal the groups are.
 
-    ``target`` is an expression. ``<feature>_importance`` is the weight times the sample deviation.
+    An aggregate reduces each group to one row of moments, and those rows are solved in batches. Returns
+    ``n_rows``, ``intercept``, ``<feature>_coef`` and ``<feature>_importance``, the weight times the sample deviation.
     """
-    a, b = quoted(features)
-
-    def scatter(x: str, y: str) -> str:
-        return f"IF({varies(x)} AND {varies(y)}, covar_pop({x}, {y}) * count(*), 0D)"
-
-    sums = aggregate(
-        df.selectExpr(*quoted(by), a, b, f"{target} AS _y"),
-        by,
-        n_rows="count(*)",
-        **{f"_mean_{name}": f"avg({column})" for name, column in (("a", a), ("b", b), ("y", "_y"))},
-        _aa=scatter(a, a),
-        _ab=scatter(a, b),
-        _bb=scatter(b, b),
-        _ay=scatter(a, "_y"),
-        _by=scatter(b, "_y"),
-    )
-    penalty = literal(float(alpha))
-    determinant = f"((_aa + {penalty}) * (_bb + {penalty}) - _ab * _ab)"
-    solved = sums.selectExpr(
-        "*",
-        f"try_divide((_bb + {penalty}) * _ay - _ab * _by, {determinant}) AS _a",
-        f"try_divide((_aa + {penalty}) * _by - _ab * _ay, {determinant}) AS _b",
+    if alpha <= 0:
+        raise ValueError("A small group has no single fit without a positive alpha.")
+    variables, size = cols([*features, target]), len(features) + 1
+    pairs = list(combinations_with_replacement(range(size), 2))
+    moments = df.groupBy(*cols(by)).agg(
+        F.count("*").alias("n_rows"),
+        *(F.avg(variable).alias(f"_mean_{at}") for at, variable in enumerate(variables)),
+        *(varies(variable).alias(f"_varies_{at}") for at, variable in enumerate(variables)),
+        *(F.covar_pop(variables[i], variables[j]).alias(f"_covariance_{i}_{j}") for i, j in pairs),
     )
-    named = list(zip("ab", features))
-    return solved.selectExpr(
-        *quoted(by),
+
+    def solve(columns: Columns) -> Iterator[NewRows]:
+        n_rows, means, varying, covariances = np.split(np.array(columns, dtype=float), [1, 1 + size, 1 + 2 * size])
+        scatter = np.empty((len(n_rows[0]), size, size))
+        for (i, j), covariance in zip(pairs, covariances):
+            scatter[:, i, j] = scatter[:, j, i] = n_rows[0] * covariance * varying[i] * varying[j]
+        weights = np.linalg.solve(scatter[:, :-1, :-1] + alpha * np.eye(size - 1), scatter[:, :-1, -1:])[..., 0].T
+        norms = np.sqrt(scatter.diagonal(axis1=1, axis2=2).T[:-1])
+        yield None, [means[-1] - (weights * means[:-1]).sum(axis=0), *weights, *(weights * norms)]
+
+    coefs, scaled = ([f"_{kind}_{at}" for at in range(len(features))] for kind in ("coef", "scaled"))
+    schema = doubles([INTERCEPT, *coefs, *scaled])
+    fits = expand_batches(moments, [*by, "n_rows"], moments.columns[len(by) :], solve, schema)
+    importances = (F.try_divide(name, F.sqrt(col("n_rows") - 1)) for name in scaled)
+    return fits.select(
+        *cols(by),
         "n_rows",
-        f"{snap('(_mean_y - _a * _mean_a - _b * _mean_b)')} AS {INTERCEPT}",
-        *(f"{snap(f'_{w}')} AS {quote(name + '_coef')}" for w, name in named),
-        *(f"{snap(f'_{w} * sqrt(try_divide(_{w}{w}, n_rows - 1))')} AS {quote(name + '_importance')}" for w, name in named),
+        snap(INTERCEPT).alias(INTERCEPT),
+        *(snap(coef).alias(f"{feature}_coef") for feature, coef in zip(features, coefs)),
+        *(snap(importance).alias(f"{feature}_importance") for feature, importance in zip(features, importances)),
     )

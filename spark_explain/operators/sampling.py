@@ -7,18 +7,18 @@ ones first find where to cut the hash order, and are then plain projections too.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spark_explain.functions import keyed
-from spark_explain.functions.expressions import first_match, literal, quote, quoted, stack
-from spark_explain.plans.layout import TooLargeError, aggregate
-from spark_explain.plans.ordering import row_numbers
-from spark_explain.plans.selection import BY_LEADING_BITS, order_statistics
+from spark_explain.functions import keyed, sql
+from spark_explain.functions.columns import col, stack
+from spark_explain.plans.bounded import TooLargeError
+from spark_explain.plans.layout import shuffle_partitions, spread
+from spark_explain.plans.selection import Group, by_leading_bits, order_statistics
 
 TRAIN, TEST = "train", "test"
 IS_TRAIN, IS_TEST = f"split = '{TRAIN}'", f"split = '{TEST}'"
@@ -26,45 +26,31 @@ MAX_CLASSES = 64
 BACKGROUND_ROWS = 100
 
 
-def hash_split(df: DataFrame, key: str, seed: int, test_share: float = 0.25) -> DataFrame:
-    """Add ``split``. A row keeps its side whichever other rows come or go."""
+def _require_share(test_share: float) -> None:
     if not 0 < test_share < 1:
         raise ValueError("test_share must lie between 0 and 1.")
-    held_out = f"{keyed.md5_hex(quote(key), f'split/{seed}')} < '{int(test_share * 2**52):013x}'"
-    return df.selectExpr("*", f"IF({held_out}, '{TEST}', '{TRAIN}') AS split")
 
 
-def _exact_parts(
-    df: DataFrame,
-    key: str,
-    salts: Sequence[str],
-    stratify: str | None,
-    part_sizes: Callable[[list[int]], list[list[int]]],
-) -> list[str]:
-    """Per salt, an expression that deals each class at random into parts of the sizes asked for."""
-    label = f"CAST({quote(stratify)} AS STRING)" if stratify else "''"
-    hashes = [keyed.hash64(quote(key), salt) for salt in salts]
-    draws = [(f"struct({draw} AS draw, {label} AS label)", value) for draw, value in enumerate(hashes)]
-    starts: dict[str | None, list[int]] = {}
-
-    def first_ranks(sizes: dict[Hashable, int]) -> dict[Hashable, list[int]]:
-        classes = sorted({name for _, name in sizes}, key=lambda name: (name is not None, name))
-        if len(classes) > MAX_CLASSES:
-            raise TooLargeError(f"More than {MAX_CLASSES} classes to stratify by.")
-        for name, parts in zip(classes, part_sizes([sizes[0, name] for name in classes])):
-            starts[name] = [rank for rank in accumulate(parts) if rank < sizes[0, name]]
-        return {(draw, name): starts[name] for draw, name in sizes}
+def _side(held_out: Column) -> Column:
+    return F.when(held_out, TEST).otherwise(TRAIN)
 
-    _, cuts = order_statistics(df.selectExpr(stack(draws, ["part", "value"])), first_ranks, BY_LEADING_BITS)
 
-    def part_within(draw: int, name: str | None) -> str:
-        below = (f"{hashes[draw]} < {literal(cuts[(draw, name), rank])}" for rank in starts[name])
-        return first_match(((test, f"{part}L") for part, test in enumerate(below)), f"{len(starts[name])}L")
+def hash_split(df: DataFrame, key: str, seed: int, test_share: float = 0.25) -> DataFrame:
+    """Add ``split``. A row keeps its side whichever other rows come or go."""
+    _require_share(test_share)
+    return df.withColumn("split", _side(keyed.md5_below(key, f"split/{seed}", test_share)))
+
+
+def exact_split(df: DataFrame, key: str, seed: int, test_share: float = 0.25, stratify: str | None = None) -> DataFrame:
+    """Add ``split``, holding out exactly ``test_share`` of the rows, rounded up, and so of each class."""
+    _require_share(test_share)
 
-    return [
-        first_match(((f"{label} <=> {literal(name)}", part_within(draw, name)) for name in starts), "0L")
-        for draw in range(len(salts))
-    ]
+    def test_then_train(sizes: list[int]) -> list[list[int]]:
+        quotas = _apportion(math.ceil(test_share * sum(sizes)), sizes)
+        return [[quota, size - quota] for quota, size in zip(quotas, sizes)]
+
+    dealt = _deal(df, key, {"split": f"split/{seed}"}, stratify, test_then_train)
+    return dealt.withColumn("split", _side(col("split") == 0))
 
 
 def _apportion(total: int, sizes: Sequence[int]) -> list[int]:
@@ -75,19 +61,40 @@ def _apportion(total: int, sizes: Sequence[int]) -> list[int]:
     return [whole + (at in favoured) for at, (whole, _) in enumerate(shares)]
 
 
-def exact_split(
-    df: DataFrame, key: str, seed: int, test_share: float = 0.25, stratify: str | None = None
+def _deal(
+    df: DataFrame,
+    key: str,
+    salts: Mapping[str, str],
+    stratify: str | None,
+    part_sizes: Callable[[list[int]], list[list[int]]],
 ) -> DataFrame:
-    """Add ``split``, holding out exactly ``test_share`` of the rows, rounded up, and so of each class."""
-    if not 0 < test_share < 1:
-        raise ValueError("test_share must lie between 0 and 1.")
+    """Deal each class at random into numbered parts, once for each column name in ``salts``.
 
-    def test_then_train(sizes: list[int]) -> list[list[int]]:
-        quotas = _apportion(math.ceil(test_share * sum(sizes)), sizes)
-        return [[quota, size - quota] for quota, size in zip(quotas, sizes)]
+    ``part_sizes`` maps the sizes of the classes to the sizes of each one's parts.
+    """
+    label = col(stratify).cast("string") if stratify else F.lit("")
+    hashed = df.withColumns({"_label": label} | {name: keyed.hash64(key, salt) for name, salt in salts.items()})
+    part_starts: dict[str | None, list[int]] = {}
+
+    def first_ranks(sizes: dict[Group, int]) -> dict[Group, list[int]]:
+        classes = sorted({name for _, name in sizes}, key=lambda name: (name is not None, name))
+        if len(classes) > MAX_CLASSES:
+            raise TooLargeError(f"More than {MAX_CLASSES} classes to stratify by.")
+        for name, parts in zip(classes, part_sizes([sizes[0, name] for name in classes])):
+            part_starts[name] = [rank for rank in accumulate(parts) if rank < sizes[0, name]]
+        return {(draw, name): part_starts[name] for draw, name in sizes}
+
+    draws = hashed.select("_label", F.posexplode(F.array(*salts)).alias("_draw", "_hash"))
+    _, cuts = order_statistics(draws, ["_draw", "_label"], "_hash", first_ranks, bucket=by_leading_bits)
 
-    (part,) = _exact_parts(df, key, [f"split/{seed}"], stratify, test_then_train)
-    return df.selectExpr("*", f"IF({part} = 0, '{TEST}', '{TRAIN}') AS split")
+    def part(draw: int, column: str) -> Column:
+        by_class = []
+        for name, ranks in part_starts.items():
+            below = ((f"{column} < {sql.literal(cuts[(draw, name), rank])}", f"{at}L") for at, rank in enumerate(ranks))
+            by_class.append((f"_label <=> {sql.literal(name)}", sql.first_match(below, f"{len(ranks)}L")))
+        return F.expr(sql.first_match(by_class, "0L"))
+
+    return hashed.withColumns({column: part(draw, column) for draw, column in enumerate(salts)}).drop("_label")
 
 
 @dataclass(frozen=True)
@@ -107,69 +114,77 @@ class Folds:
         """Every ``(repeat, held-out fold)``."""
         return [(repeat, fold) for repeat in range(self.repeats) for fold in range(self.k)]
 
-    def long_sql(self) -> str:
-        """A generator of ``(repeat_no, fold)`` from the fold columns."""
-        return stack([(f"{repeat}L", column) for repeat, column in enumerate(self.columns)], ["repeat_no", "fold"])
+    @property
+    def _salts(self) -> dict[str, str]:
+        return {name: f"{self.salt}/{repeat}" for repeat, name in enumerate(self.columns)}
+
+    def trains_on(self) -> list[Column]:
+        """For each of :attr:`fits`, whether a row belongs to its training rows."""
+        return [col(self.columns[repeat]) != fold for repeat, fold in self.fits]
+
+    def each_repeat(self) -> Column:
+        """A generator of a row's ``(repeat_no, fold)`` in every repeat."""
+        return stack([(F.lit(at).cast("long"), name) for at, name in enumerate(self.columns)], ["repeat_no", "fold"])
 
     def by_hash(self, df: DataFrame, key: str) -> DataFrame:
         """Folds of equal size on average, at no cost beyond the hash."""
-        return self._attach(df, [f"{keyed.md5_number(quote(key), salt)} % {self.k}" for salt in self._salts()])
+        return df.withColumns({name: keyed.md5_number(key, salt) % self.k for name, salt in self._salts.items()})
 
     def balanced(self, df: DataFrame, key: str, stratify: str | None = None) -> DataFrame:
         """Folds whose sizes differ by at most one, in total and within each class."""
 
-        def deal(sizes: list[int]) -> list[list[int]]:
-            firsts = accumulate(sizes, initial=0)
+        def in_turn(sizes: list[int]) -> list[list[int]]:
             return [
-                [(size - (fold - first) % self.k + self.k - 1) // self.k for fold in range(self.k)]
-                for first, size in zip(firsts, sizes)
+                [len(range((fold - first) % self.k, size, self.k)) for fold in range(self.k)]
+                for first, size in zip(accumulate(sizes, initial=0), sizes)
             ]
 
         try:
-            return self._attach(df, _exact_parts(df, key, self._salts(), stratify, deal))
+            return _deal(df, key, self._salts, stratify, in_turn)
         except TooLargeError:
             return self.round_robin(df, key, stratify)
 
-    def round_robin(self, df: DataFrame, key: str, stratify: str) -> DataFrame:
-        """Deal the rows out in turn, ordered by class and MD5.
+    def round_robin(self, df: DataFrame, key: str, stratify: str | None = None) -> DataFrame:
+        """Deal the rows out in turn, ordered by their class as text and then by MD5.
 
-        As even as :meth:`balanced`, for any number of classes and reproducible in any SQL engine, at the
-        price of a distributed sort.
+        As even as :meth:`balanced`, for any number of classes and reproducible in any SQL engine, at the price
+        of a shuffle. Rows are numbered within buckets of equal leading digits, so a large class is no large task.
         """
-        draws = [(str(repeat), keyed.md5_number(quote(key), salt)) for repeat, salt in enumerate(self._salts())]
-        order = df.selectExpr(quote(key), quote(stratify), stack(draws, ["_repeat", "_draw"]))
-        ranked = row_numbers(order, ["_repeat"], [stratify, "_draw", key], "_rank")
-        folds = {name: f"max(IF(_repeat = {at}, _rank % {self.k}, NULL))" for at, name in enumerate(self.columns)}
-        return df.join(aggregate(ranked, [key], **folds), key)
-
-    def _salts(self) -> list[str]:
-        return [f"{self.salt}/{repeat}" for repeat in range(self.repeats)]
+        label = F.coalesce(F.concat(F.lit("="), col(stratify).cast("string")), F.lit("")) if stratify else F.lit("")
+        hashes = F.array(*(keyed.md5_hex(key, salt) for salt in self._salts.values()))
+        draws = spread(df, key).select(col(key), label.alias("_label"), F.posexplode(hashes).alias("_repeat", "_hash"))
+        digits = 1 + math.ceil(math.log(shuffle_partitions(df), 16))
+        draws, bucket = draws.withColumn("_lead", F.substring("_hash", 1, digits)), ["_lead", "_repeat", "_label"]
 
-    def _attach(self, df: DataFrame, folds: Sequence[str]) -> DataFrame:
-        return df.selectExpr("*", *(f"{fold} AS {name}" for fold, name in zip(folds, self.columns)))
+        earlier = Window.partitionBy("_repeat").orderBy("_label", "_lead").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = draws.groupBy(*bucket).count().withColumn("_offset", F.zeroifnull(F.sum("count").over(earlier)))
+        placed = draws.withColumn("_place", F.row_number().over(Window.partitionBy(*bucket).orderBy("_hash")) - 1)
+        fold = (col("_offset") + col("_place")) % self.k
+        by_repeat = (F.max(F.when(col("_repeat") == at, fold)).alias(name) for at, name in enumerate(self.columns))
+        return df.join(placed.join(offsets, bucket).groupBy(col(key)).agg(*by_repeat), key)
 
 
-def _numbered_top(df: DataFrame, order: Sequence[str], size: int, name: str, first: int) -> DataFrame:
-    """A distributed top-k; only the ``size`` rows that remain are numbered in one task."""
-    top = df.orderBy(*map(F.expr, order)).limit(size)
-    return top.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) + {first - 1}L AS {name}", "*")
+def _numbered(top: DataFrame, order: Column, name: str, first: int) -> DataFrame:
+    """Number the few rows that a top-k has left."""
+    return top.select((F.row_number().over(Window.orderBy(order)) + (first - 1)).cast("long").alias(name), "*")
 
 
 def first_rows(df: DataFrame, key: str, size: int = 5) -> DataFrame:
     """The rows with the smallest keys, numbered from 0 in ``row_no``."""
-    return _numbered_top(df, [quote(key)], size, "row_no", 0)
+    return _numbered(df.orderBy(col(key)).limit(size), col(key), "row_no", first=0)
 
 
 def keyed_sample(df: DataFrame, key: str, size: int = BACKGROUND_ROWS, salt: str = "background") -> DataFrame:
     """A uniform sample: the ``size`` rows with the smallest MD5, numbered from 1 in ``sample_no``."""
-    drawn = df.selectExpr("*", f"{keyed.md5_hex(quote(key), salt)} AS _draw")
-    return _numbered_top(drawn, ["_draw"], size, "sample_no", 1).drop("_draw")
+    drawn = df.withColumn("_draw", keyed.md5_hex(key, salt)).orderBy("_draw").limit(size)
+    return _numbered(drawn, col("_draw"), "sample_no", first=1).drop("_draw")
 
 
 def add_noise_probes(df: DataFrame, key: str, seed: int) -> DataFrame:
     """Add ``random_cat`` (0 to 2) and ``random_num`` (standard normal). Any importance they get is bias."""
-    return df.selectExpr(
-        *quoted(df.columns),
-        f"{keyed.uniform_int(quote(key), f'random_cat/{seed}', 3)} AS random_cat",
-        f"{keyed.normal(quote(key), f'random_num/{seed}')} AS random_num",
+    return df.withColumns(
+        {
+            "random_cat": keyed.uniform_int(key, f"random_cat/{seed}", 3).cast("int"),
+            "random_num": keyed.normal(key, f"random_num/{seed}"),
+        }
     )

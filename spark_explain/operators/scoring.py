@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import add, first_match, literal, quote, quoted, stack
+from spark_explain.functions.columns import col, cols, stack
+from spark_explain.functions.metrics import abs_error
 from spark_explain.models.base import Model, require_inputs
-from spark_explain.models.linear import LinearModel, Link
+from spark_explain.plans.bounded import local_frame
+from spark_explain.plans.layout import COPIES
 from spark_explain.plans.ordering import group_quantiles, sliced_value_counts
+from spark_explain.plans.selection import order_statistics
 
 OVERALL = "all"
 
@@ -17,40 +21,49 @@ OVERALL = "all"
 def classify(model: Model, df: DataFrame) -> DataFrame:
     """Add ``predicted``, the most probable class (the first on a tie), and its ``probability``."""
     require_inputs(df, model.inputs)
-    names = [literal(name) for name in model.classes]
-    outputs = [f"_output_{at}" for at in range(model.n_outputs)]
-    if isinstance(model, LinearModel):
-        scored = df.selectExpr("*", *(f"{model.score_sql(at)} AS {name}" for at, name in enumerate(outputs)))
-    else:
-        scored = df.withColumns({name: model.prediction(at) for at, name in enumerate(outputs)})
-    top = f"greatest({', '.join(outputs)}, {outputs[0]})"
-    predicted = first_match((f"{output} = {top}", name) for output, name in zip(outputs, names))
-    if isinstance(model, LinearModel) and model.link == Link.SOFTMAX:
-        probability = f"1 / {add([f'exp({output} - {top})' for output in outputs])}"
-    elif isinstance(model, LinearModel):
-        predicted, probability = f"IF({top} > 0, {names[1]}, {names[0]})", model.link.to_prediction_sql(f"abs({top})")
-    elif model.n_outputs == 1:
-        predicted, probability = f"IF({top} > 0.5D, {names[1]}, {names[0]})", f"greatest({top}, 1 - {top})"
-    else:
-        probability = top
-    return scored.selectExpr(*quoted(df.columns), f"{predicted} AS predicted", f"{probability} AS probability")
-
-
-def predict_each(models: Mapping[str, Model], df: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep`` with one ``(model_name, prediction)`` per model, from a single scan."""
-    for at, model in enumerate(models.values()):
+    scores = {f"_score_{at}": model.score(at) for at in range(model.n_outputs)}
+    odds = {f"_odds_{at}": value for at, value in enumerate(model.class_odds(cols(scores)))}
+    by_class = F.array(*odds)
+    best = F.array_max(by_class)
+    predicted = F.element_at(F.lit(list(model.classes)), F.array_position(by_class, best).cast("int"))
+    return (
+        df.withColumns(scores)
+        .withColumns(odds)
+        .select(*cols(df.columns), predicted.alias("predicted"), (best / sum(cols(odds))).alias("probability"))
+    )
+
+
+def predict_each(models: Mapping[object, Model], df: DataFrame, keep: Sequence[str], label: str) -> DataFrame:
+    """``keep`` with each model's name, in the column ``label``, and its ``prediction``; from a single scan."""
+    cells = []
+    for at, (name, model) in enumerate(models.items()):
         df = model.transform(df, f"_prediction_{at}")
-    cells = [(literal(name), f"_prediction_{at}") for at, name in enumerate(models)]
-    return df.selectExpr(*quoted(keep), stack(cells, ["model_name", "prediction"]))
+        cells.append((F.lit(name), f"_prediction_{at}"))
+    return df.select(*cols(keep), stack(cells, [label, "prediction"]))
+
+
+def overall_and_by(df: DataFrame, group: str, scope: str, *scores: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Aggregates for each value of ``group``, and for all rows, in one pass.
+
+    The column ``scope`` holds ``scope`` or ``all``, which tells a null group from the total.
+    """
+    keys = [*within, group]
+    label = F.when(F.grouping(col(group)) == 1, OVERALL).otherwise(scope).alias("scope")
+    totals = df.groupingSets([cols(keys), cols(within)], *cols(keys)).agg(label, *scores)
+    return totals.select(*cols([*within, "scope", group]), *cols(totals.columns[len(keys) + 1 :]))
 
 
-def with_overall(df: DataFrame, group: str, scope: str) -> DataFrame:
-    """Each row twice: under ``scope`` with its group, and under the scope ``all`` with a null group."""
-    others = quoted(column for column in df.columns if column != group)
-    return df.selectExpr(stack([(literal(scope), quote(group)), (literal(OVERALL), "NULL")], ["scope", group]), *others)
+def median_abs_error(df: DataFrame, group: str, scope: str, truth: str, prediction: str) -> DataFrame:
+    """``n_rows`` and the exact ``median_error``, laid out as by :func:`overall_and_by`; groups may be of any size."""
+    errors = df.select(col(group), abs_error(truth, prediction).alias("_error"))
+    counts = sliced_value_counts(errors, [group], "_error")
+    by_group = group_quantiles(counts, [group], "_error", {"median_error": 0.5}).drop("slices")
+    by_group = by_group.select(F.lit(scope).alias("scope"), "*")
 
+    def middle_ranks(sizes: dict[tuple, int]) -> dict[tuple, list[int]]:
+        return {key: [(size - 1) // 2, size // 2] for key, size in sizes.items()}
 
-def median_abs_error(df: DataFrame, by: Sequence[str], truth: str, prediction: str) -> DataFrame:
-    """The exact ``median_error`` and ``n_rows`` of each group, however large."""
-    errors = df.selectExpr(*quoted(by), f"abs({quote(truth)} - {quote(prediction)}) AS _error")
-    return group_quantiles(sliced_value_counts(errors, by, "_error"), by, "_error", {"median_error": 0.5}).drop("_slices")
+    sizes, middle = order_statistics(counts, [], "_error", middle_ranks, weight=COPIES)
+    overall = [(OVERALL, size, sum(middle.values()) / len(middle)) for size in sizes.values()]
+    schema = "scope string, n_rows long, median_error double"
+    return by_group.unionByName(local_frame(df.sparkSession, overall, schema), allowMissingColumns=True)

@@ -7,111 +7,49 @@ shuffle and no join against the background.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from enum import StrEnum
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import add, literal, quoted, snap, stack
-from spark_explain.models.base import Input, Model, require_inputs
+from spark_explain.functions import sql
+from spark_explain.functions.columns import cols
+from spark_explain.models.base import Model, require_inputs
 from spark_explain.models.linear import LinearModel
 from spark_explain.models.trees import TreeEnsemble
-from spark_explain.operators.coalitions import Game, Predict, shapley_matrix
-from spark_explain.operators.tree_shapley import TreePatterns
-from spark_explain.plans.batches import Columns, expand_batches, select_arguments, sum_batches, to_arrays
-from spark_explain.plans.layout import aggregate, arrow_bounded, local_frame
+from spark_explain.operators.coalitions import Coefficients, Game
+from spark_explain.operators.explanation import Background, Explanation, Method
+from spark_explain.operators.tree_shapley import PatternCounts, leaf_patterns, tree_contributions
+from spark_explain.plans.batches import Columns, NewRows, expand_batches, sum_batches
+from spark_explain.plans.bounded import TooLargeError
+from spark_explain.plans.layout import COPIES, merge_equal_rows
 
 MAX_EXACT_FEATURES = 12
-MAX_LOCAL_BACKGROUND = 2000
-SMALLEST_PROBABILITY = 1e-15
-
-
-class Method(StrEnum):
-    LINEAR = "linear"
-    INTERVENTIONAL = "interventional"
-    TREE_PATH = "tree_path_dependent"
-    EXACT = "exact"
-    SAMPLED = "sampled"
+MAX_PATTERN_COUNTS = 16_000_000
 
 
 class RefusedError(ValueError):
     """The method asked for does not fit the model or background. No other is used in its place."""
 
 
-@dataclass(frozen=True)
-class Background:
-    """The rows that stand in for absent features. It is never subsampled here; see ``sampling.keyed_sample``."""
-
-    rows: DataFrame
-    weight: str = "1D"
-
-    def arguments(self, model: Model) -> list[str]:
-        require_inputs(self.rows, model.inputs)
-        return [*model.input_sql(), f"CAST({self.weight} AS DOUBLE)"]
-
-    def if_small(self, model: Model) -> Columns | None:
-        """The inputs and, last, the weights, if there are few rows."""
-        rows = select_arguments(self.rows, self.arguments(model)).take(MAX_LOCAL_BACKGROUND + 1)
-        if not rows:
-            raise ValueError("The background has no rows.")
-        return list(np.array(rows).T.copy()) if len(rows) <= MAX_LOCAL_BACKGROUND else None
-
-    def game(self, model: Model, predict: Predict) -> Game:
-        columns = self.if_small(model)
-        if columns is None:
-            rows = select_arguments(self.rows, self.arguments(model))
-            merged = aggregate(rows, rows.columns[:-1], weight=f"sum({rows.columns[-1]})")
-            what = "distinct background rows for a black-box model; pass a sample"
-            columns = to_arrays(arrow_bounded(merged, MAX_LOCAL_BACKGROUND, what).columns)
-        return Game(predict, columns[:-1], columns[-1])
-
-
-@dataclass(frozen=True)
-class Explanation:
-    """One row per explained row: ``keep``, ``base_value``, and a ``phi`` and an input ``value`` per feature.
-
-    A model with several outputs has a row for each, named in ``outcome``.
-    """
-
-    frame: DataFrame
-    keep: list[str]
-    features: list[str]
-    method: Method
-
-    @property
-    def phi(self) -> list[str]:
-        return [f"phi_{at}" for at in range(len(self.features))]
-
-    @property
-    def values(self) -> list[str]:
-        return [f"value_{at}" for at in range(len(self.features))]
-
-    @property
-    def output_sql(self) -> str:
-        """The explained output, rebuilt from its parts."""
-        return add(["base_value", *self.phi])
-
-    def long(self, **extra: str) -> DataFrame:
-        """``keep``, ``feature``, ``feature_value``, ``phi``, ``base_value`` and the ``extra`` expressions."""
-        rows = self.frame.selectExpr("*", *(f"{sql} AS {name}" for name, sql in extra.items()))
-        cells = list(zip(map(literal, self.features), self.values, self.phi))
-        return rows.selectExpr(*quoted(self.keep), stack(cells, ["feature", "feature_value", "phi"]), "base_value", *extra)
-
-
 def choose_method(model: Model, has_background: bool, demanded: Method | None = None) -> Method:
     """The cheapest method that fits, or the one ``demanded`` if it does."""
-    fitting = []
-    if isinstance(model, TreeEnsemble):
-        fitting.append(Method.INTERVENTIONAL if has_background else Method.TREE_PATH)
-    if has_background:
-        fitting += [Method.LINEAR] * isinstance(model, LinearModel)
-        fitting += [Method.EXACT] * (len(model.inputs) <= MAX_EXACT_FEATURES) + [Method.SAMPLED]
-    if not fitting or (demanded and demanded not in fitting):
-        given = f"a {type(model).__name__} {'with' if has_background else 'without'} a background"
-        raise RefusedError(f"Cannot explain {given} by {demanded or 'any method'}; possible: {', '.join(fitting) or 'none'}.")
-    return demanded or fitting[0]
+    fits = {
+        Method.LINEAR: has_background and isinstance(model, LinearModel),
+        Method.INTERVENTIONAL: has_background and isinstance(model, TreeEnsemble),
+        Method.TREE_PATH: not has_background and isinstance(model, TreeEnsemble),
+        Method.EXACT: has_background and len(model.inputs) <= MAX_EXACT_FEATURES,
+        Method.SAMPLED: has_background,
+    }
+    possible = [method for method, fitting in fits.items() if fitting]
+    if not possible or (demanded and demanded not in possible):
+        raise RefusedError(
+            f"Cannot explain a {type(model).__name__} {'with' if has_background else 'without'} a background "
+            f"by {demanded or 'any method'}; possible: {', '.join(possible) or 'none'}."
+        )
+    return demanded or possible[0]
 
 
 def explain(
@@ -132,36 +70,29 @@ def explain(
     require_inputs(df, model.inputs)
     if method == Method.LINEAR:
         effects = [[model.effect_sql(item, at) for item in model.inputs] for at in range(model.n_outputs)]
-        return _explain_sum(model, df, keep, background, model.features, model.input_sql(), effects)
+        return _explain_sum(model, df, keep, background, {item.feature: item.sql() for item in model.inputs}, effects)
     if method in (Method.INTERVENTIONAL, Method.TREE_PATH):
-        return _explain_trees(model, df, keep, background, method)
-
-    game = background.game(model, model.predict)
+        return _explain_trees(model, df, keep, _pattern_counts(model, background), method)
+    *others, weights = background.bounded(model)
+    game = Game(model.predict, others, weights)
     coefficients = game.exact_coefficients() if method == Method.EXACT else game.sampled_coefficients(tolerance, seed)
-    outcomes = model.classes if model.n_outputs > 1 else ()
+    return _explain_game(model, df, keep, game, coefficients, method)
 
-    def explain_batch(columns: Columns) -> Iterator[tuple[None, list]]:
-        phi, size = game.contributions(columns, coefficients), len(columns[0])
-        for at, base in enumerate(game.base_values()):
-            outcome = [pa.repeat(outcomes[at], size)] if outcomes else []
-            yield None, [*outcome, np.full(size, base), *phi[:, at], *columns]
 
-    schema = ("outcome string, " if outcomes else "") + _wide_schema(model)
-    frame = expand_batches(df, keep, model.input_sql(), explain_batch, schema)
-    return Explanation(frame, [*keep, *["outcome"] * bool(outcomes)], model.features, method)
-
-
-def _wide_schema(model: Model) -> str:
-    names = [f"{kind}_{at}" for kind in ("phi", "value") for at in range(len(model.inputs))]
-    return ", ".join(f"{name} double" for name in ["base_value", *names])
+def explain_distinct(
+    model: Model, df: DataFrame, background: Background | None = None, method: Method | None = None
+) -> Explanation:
+    """Explain each distinct combination of features once; cheaper when only summaries are wanted and rows repeat."""
+    require_inputs(df, model.inputs)
+    return replace(explain(model, merge_equal_rows(df, model.features), [COPIES], background, method), copies=COPIES)
 
 
 def explain_terms(model: LinearModel, df: DataFrame, keep: Sequence[str], background: Background) -> Explanation:
     """Explain a linear score by its terms, so that every level indicator is a feature of its own."""
     require_inputs(df, model.inputs)
-    values = [term.sql() for term in model.terms]
-    effects = [[f"({literal(weight)} * {value})" for weight, value in zip(row, values)] for row in model.weights]
-    return _explain_sum(model, df, keep, background, [term.name for term in model.terms], values, effects)
+    values = {term.name: term.sql() for term in model.terms}
+    effects = [[f"{sql.literal(w)} * {value}" for w, value in zip(row, values.values())] for row in model.weights]
+    return _explain_sum(model, df, keep, background, values, effects)
 
 
 def _explain_sum(
@@ -169,105 +100,75 @@ def _explain_sum(
     df: DataFrame,
     keep: Sequence[str],
     background: Background,
-    names: list[str],
-    values: Sequence[str],
+    values: dict[str, str],
     effects: Sequence[Sequence[str]],
 ) -> Explanation:
-    """For a sum of effects, a Shapley value is the effect minus its mean over the background."""
-    weight = background.arguments(model)[-1]
-    flat = [effect for row in effects for effect in row]
-    averages = {f"mean_{at}": f"try_divide(sum({weight} * {effect}), sum({weight}))" for at, effect in enumerate(flat)}
-    means = np.array(aggregate(background.rows, [], **averages).first(), dtype=float).reshape(len(effects), -1)
+    """For a sum of effects, a Shapley value is the effect minus its mean over the background.
+
+    ``values`` gives each feature's input as SQL, and ``effects`` its effect on each output.
+    """
+    require_inputs(background.rows, model.inputs)
+    averages = [f"try_divide(sum(_weight * {effect}), sum(_weight))" for row in effects for effect in row]
+    found = background.rows.withColumn("_weight", background.weights()).selectExpr(*averages).first()
+    means = np.array(found, dtype=float).reshape(len(effects), -1)
     if np.isnan(means).any():
         raise ValueError("The background has no rows.")
-    cells = [
-        [literal(intercept + row_means.sum()), *(snap(f"({e} - {literal(mean)})") for e, mean in zip(row, row_means))]
-        for intercept, row, row_means in zip(model.intercepts, effects, means)
+    by_output = [
+        [sql.literal(intercept + own.sum()), *(f"{effect} - {sql.literal(mean)}" for effect, mean in zip(row, own))]
+        for intercept, row, own in zip(model.intercepts, effects, means)
     ]
-    columns = ["base_value", *(f"phi_{at}" for at in range(len(names)))]
-    inputs = [f"{value} AS value_{at}" for at, value in enumerate(values)]
-    if len(cells) == 1:
-        frame = df.selectExpr(*quoted(keep), *(f"{sql} AS {name}" for sql, name in zip(cells[0], columns)), *inputs)
-        return Explanation(frame, list(keep), names, Method.LINEAR)
-    by_outcome = stack([(literal(name), *row) for name, row in zip(model.classes, cells)], ["outcome", *columns])
-    return Explanation(df.selectExpr(*quoted(keep), by_outcome, *inputs), [*keep, "outcome"], names, Method.LINEAR)
+    names, kept = ["base_value", *(f"phi_{at}" for at in range(len(values)))], list(keep)
+    if len(by_output) == 1:
+        parts = [f"{part} AS {name}" for part, name in zip(by_output[0], names)]
+    else:
+        rows = ((sql.literal(outcome), *own) for outcome, own in zip(model.classes, by_output))
+        parts, kept = [sql.stack(rows, ["outcome", *names])], [*keep, "outcome"]
+    parts += [f"{value} AS value_{at}" for at, value in enumerate(values.values())]
+    return Explanation(df.select(*cols(keep), *map(F.expr, parts)), kept, list(values), Method.LINEAR)
+
+
+def _pattern_counts(model: TreeEnsemble, background: Background | None) -> PatternCounts:
+    """A small background travels with the tasks; a large one is counted on the cluster first."""
+    sizes = [patterns.size for patterns in leaf_patterns(model)]
+    if background is None:
+        return lambda _, patterns: patterns.training_counts()
+    if (few := background.if_small(model)) is not None:
+        bins, weights = model.bins(few[:-1]), few[-1]
+        return lambda _, patterns: patterns.count(bins, weights)
+    if sum(sizes) > MAX_PATTERN_COUNTS:
+        raise TooLargeError("These trees have too many leaves for a background of any size; pass a sample.")
+
+    def count_batch(columns: Columns) -> np.ndarray:
+        bins = model.bins(columns[:-1])
+        return np.concatenate([patterns.count(bins, columns[-1]) for patterns in leaf_patterns(model)])
+
+    counts = sum_batches(background.rows, background.arguments(model), count_batch, [sum(sizes)])
+    by_tree = np.split(counts, np.cumsum(sizes))
+    return lambda at, _: by_tree[at]
 
 
 def _explain_trees(
-    model: TreeEnsemble, df: DataFrame, keep: Sequence[str], background: Background | None, method: Method
+    model: TreeEnsemble, df: DataFrame, keep: Sequence[str], counts: PatternCounts, method: Method
 ) -> Explanation:
-    patterns, counts = TreePatterns(model), None
-
-    def count(columns: Columns) -> np.ndarray:
-        return patterns.count(columns[:-1], columns[-1])
-
-    if background is not None:
-        few = background.if_small(model)
-        counts = count(few) if few else sum_batches(background.rows, background.arguments(model), count, [patterns.size])
-    base, tables = patterns.tabulate(counts)
-
-    def explain_batch(columns: Columns) -> Iterator[tuple[None, list]]:
-        yield None, [np.full(len(columns[0]), base), *patterns.contributions(columns, tables), *columns]
+    def explain_batch(columns: Columns) -> Iterator[NewRows]:
+        base, phi = tree_contributions(model, columns, counts)
+        yield None, [np.full(len(columns[0]), base), *phi, *columns]
 
-    frame = expand_batches(df, keep, model.input_sql(), explain_batch, _wide_schema(model))
+    frame = expand_batches(df, keep, model.input_columns(), explain_batch, Explanation.schema(len(model.inputs)))
     return Explanation(frame, list(keep), model.features, method)
 
 
-def _class_games(model: Model, background: Background, worth: str) -> list[Game]:
-    """For each class, a game on its ``probability`` or on its log ``loss``."""
-    if len(model.inputs) > MAX_EXACT_FEATURES:
-        raise RefusedError(f"Every feature set is tried, so at most {MAX_EXACT_FEATURES} features can be explained.")
-
-    def outcome(label: int) -> Predict:
-        if worth == "probability":
-            return lambda columns: model.probability(columns, label)[None]
-        return lambda columns: -np.log(np.maximum(model.probability(columns, label), np.finfo(float).tiny))[None]
-
-    shared = background.game(model, model.predict)
-    return [Game(outcome(label), shared.background, shared.weights) for label in range(len(model.classes))]
-
-
-def _labelled(model: Model, df: DataFrame, label: str) -> tuple[DataFrame, list[str]]:
-    require_inputs(df, model.inputs)
-    code = Input(label, model.classes).sql()
-    return df.where(f"{code} >= 0"), [*model.input_sql(), code]
-
-
-def explain_loss(model: Model, df: DataFrame, keep: Sequence[str], label: str, background: Background) -> Explanation:
-    """Exact Shapley values of the log loss of each row whose ``label`` is a class; negative ones help."""
-    games = _class_games(model, background, "loss")
-
-    def explain_batch(arguments: Columns) -> Iterator[tuple[np.ndarray, list]]:
-        for code, game in enumerate(games):
-            if (rows := np.flatnonzero(arguments[-1] == code)).size:
-                columns = [column[rows] for column in arguments[:-1]]
-                phi = game.contributions(columns, game.exact_coefficients())[:, 0]
-                yield rows, [np.full(len(rows), game.base_values()[0]), *phi, *columns]
-
-    rows, arguments = _labelled(model, df, label)
-    frame = expand_batches(rows, keep, arguments, explain_batch, _wide_schema(model))
-    return Explanation(frame, list(keep), model.features, Method.EXACT)
-
-
-def sage_importance(model: Model, df: DataFrame, label: str, background: Background) -> DataFrame:
-    """Each feature's Shapley share of the log loss that a classifier removes (Covert et al., NeurIPS 2020).
-
-    One scan sums the loss of every feature set over the rows whose ``label`` is a class.
-    """
-    games, coalitions = _class_games(model, background, "probability"), range(1 << len(model.inputs))
+def _explain_game(
+    model: Model, df: DataFrame, keep: Sequence[str], game: Game, coefficients: Coefficients, method: Method
+) -> Explanation:
+    by_class = model.n_outputs > 1
 
-    def loss_sums(arguments: Columns) -> np.ndarray:
-        sums = np.zeros(len(coalitions) + 1)
-        for code, game in enumerate(games):
-            if (rows := np.flatnonzero(arguments[-1] == code)).size:
-                worths = game.worths([column[rows] for column in arguments[:-1]], coalitions)
-                sums += [*(-np.log(np.maximum(worth, SMALLEST_PROBABILITY)).sum() for worth in worths), len(rows)]
-        return sums
+    def explain_batch(columns: Columns) -> Iterator[NewRows]:
+        phi, size = game.contributions(columns, coefficients), len(columns[0])
+        for at, base in enumerate(game.base_values()):
+            outcome = [pa.repeat(model.classes[at], size)] if by_class else []
+            yield None, [*outcome, np.full(size, base), *phi[:, at], *columns]
 
-    sums = sum_batches(*_labelled(model, df, label), loss_sums, [len(coalitions) + 1])
-    if not sums[-1]:
-        raise ValueError("No row has one of the model's classes.")
-    losses = sums[:-1] / sums[-1]
-    importances = -losses @ shapley_matrix(len(model.inputs))
-    rows = [(feature, value, losses[0], losses[-1]) for feature, value in zip(model.features, importances)]
-    return local_frame(df.sparkSession, rows, "feature string, importance double, base_loss double, model_loss double")
+    schema = ("outcome string, " if by_class else "") + Explanation.schema(len(model.inputs))
+    frame = expand_batches(df, keep, model.input_columns(), explain_batch, schema)
+    return Explanation(frame, [*keep, "outcome"] if by_class else list(keep), model.features, method)

@@ -1,4 +1,4 @@
-"""Distributions as tables: the numbers behind box, histogram, joint, density and regression plots."""
+"""Distributions as tables: the numbers behind histogram, joint, density, regression and boundary plots."""
 
 from __future__ import annotations
 
@@ -6,104 +6,47 @@ import math
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from spark_explain.functions import metrics
-from spark_explain.functions.expressions import NEGLIGIBLE, all_finite, is_finite, literal, quote, quoted, stack
+from spark_explain.functions.columns import all_finite, col, cols, each_index, stack
+from spark_explain.functions.sql import NEGLIGIBLE
 from spark_explain.models.base import Model
 from spark_explain.operators.scoring import classify
-from spark_explain.plans.layout import aggregate, cut_lineage, local_frame
-from spark_explain.plans.lookup import join_null_safe, lookup
-from spark_explain.plans.ordering import SLICE, group_quantiles, sliced_value_counts
-from spark_explain.plans.selection import few_group_quantiles
+from spark_explain.plans.bounded import local_frame
+from spark_explain.plans.layout import COPIES, cut_lineage, merge_equal_rows
 
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SMALLEST_DENSITY = 1e-12
 # Beyond this many bandwidths a normal density underflows to zero, so skipping those points loses nothing.
 KERNEL_REACH = 39
 
 
-def _inside(value: str, whisker: float, slack: float) -> str:
-    reach = f"{literal(float(whisker))} * (q3 - q1)"
-    return f"({value} >= q1 - {reach} - {literal(slack)} AND {value} <= q3 + {reach} + {literal(slack)})"
+def _as_double(name: str, alias: str) -> Column:
+    return col(name).cast("double").alias(alias)
 
 
-def _boxes(rows: DataFrame, by: Sequence[str], value: str, count: str, whisker: float, **extra: str) -> DataFrame:
-    """From values that stand beside their group's quartiles. Whiskers never end inside the box."""
-    inside = _inside(value, whisker, NEGLIGIBLE)
-    return aggregate(
-        rows,
-        by,
-        n_rows=f"sum({count})",
-        **extra,
-        whisker_low=f"least(min(IF({inside}, {value}, NULL)), max(q1))",
-        **{name: f"max({name})" for name in QUARTILES},
-        whisker_high=f"greatest(max(IF({inside}, {value}, NULL)), max(q3))",
-        n_outliers=f"sum(IF({inside}, 0L, {count}))",
-    )
-
-
-def box_stats(df: DataFrame, by: Sequence[str], value: str, whisker: float = 1.5) -> DataFrame:
-    """Exact quartiles, whiskers and outlier counts of the finite values of groups of any number and size."""
-    counts = sliced_value_counts(df.where(is_finite(quote(value))), by, value)
-    quartiles = group_quantiles(counts, by, value, QUARTILES)
-    per_slice = quartiles.selectExpr(*quoted(by), *QUARTILES, f"explode(_slices) AS {SLICE}")
-    return _boxes(join_null_safe(counts, per_slice, [*by, SLICE]), by, quote(value), "n", whisker)
-
-
-def few_group_box_stats(rows: DataFrame, whisker: float = 1.5) -> DataFrame:
-    """The same and the ``mean``, for the ``value`` of a few large ``part``s; a few scans and no sort."""
-    quartiles = few_group_quantiles(rows, list(QUARTILES.values()))
-    schema = StructType([rows.schema["part"], *StructType.fromDDL("q1 double, median double, q3 double")])
-    table = local_frame(rows.sparkSession, [(part, *values) for part, values in quartiles.items()], schema)
-    beside = join_null_safe(rows.where("value IS NOT NULL"), table, ["part"], broadcast=True)
-    return _boxes(beside, ["part"], "value", "1L", whisker, mean="avg(value)")
-
-
-def approx_box_stats(
-    df: DataFrame, by: Sequence[str], columns: Sequence[str], whisker: float = 1.5, rank_error: float = 2e-4
-) -> DataFrame:
-    """Per group and ``feature``: quartiles from a sketch, and the exact count of values beyond their fences."""
-    cells = [(literal(column), f"CAST({quote(column)} AS DOUBLE)") for column in columns]
-    values = df.selectExpr(*quoted(by), stack(cells, ["feature", "value"])).where(is_finite("value"))
-    groups, shares = [*by, "feature"], literal(list(QUARTILES.values()))
-    sketched = aggregate(values, groups, found=f"percentile_approx(value, {shares}, {round(1 / rank_error)})")
-    quartiles = sketched.selectExpr(*quoted(groups), *(f"found[{at}] AS {name}" for at, name in enumerate(QUARTILES)))
-    return aggregate(
-        lookup(values, cut_lineage(quartiles), groups),
-        groups,
-        n_values="count(*)",
-        min_value="min(value)",
-        **{name: f"max({name})" for name in QUARTILES},
-        max_value="max(value)",
-        n_outliers=f"count_if(NOT {_inside('value', whisker, 0.0)})",
-    )
-
-
-def _bin_sql(value: str, low: float, high: float, bins: int) -> str:
+def _bin(name: str, low: float, high: float, bins: int) -> Column:
     """The last bin is closed, and a value on an edge falls above it despite rounding."""
     if low == high:
-        return "0L"
-    return f"least(floor(({value} - {literal(low)}) / {literal((high - low) / bins)} + {literal(NEGLIGIBLE)}), {bins - 1}L)"
+        return F.lit(0).cast("long")
+    return F.least(F.floor((col(name) - low) / ((high - low) / bins) + NEGLIGIBLE), F.lit(bins - 1))
 
 
 def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     """Counts and densities of the finite values in equal bins from least to greatest, empty bins included."""
-    rows = df.selectExpr(f"CAST({quote(column)} AS DOUBLE) AS value").where(is_finite("value"))
-    total, low, high = aggregate(rows, [], n="count(*)", low="min(value)", high="max(value)").first()
-    low, high = (low or 0.0, high or 0.0)
+    rows = df.where(all_finite([column])).select(_as_double(column, "value"))
+    total, low, high = rows.agg(F.count("*"), F.zeroifnull(F.min("value")), F.zeroifnull(F.max("value"))).first()
     if low == high:
         low, high = low - 0.5, high + 0.5
-    empty = local_frame(df.sparkSession, [(at, 0) for at in range(bins if total else 0)], "bin_no long, n long")
-    counts = rows.selectExpr(f"{_bin_sql('value', low, high, bins)} AS bin_no", "1L AS n").union(empty)
-    width = literal((high - low) / bins)
-    return aggregate(counts, ["bin_no"], n_rows="sum(n)").selectExpr(
-        "bin_no",
-        f"{literal(low)} + bin_no * {width} AS bin_low",
-        f"{literal(low)} + (bin_no + 1) * {width} AS bin_high",
-        "n_rows",
-        f"n_rows / {width} / {total} AS density",
+    every_bin = df.sparkSession.range(bins if total else 0, numPartitions=1).select("id", F.lit(0))
+    counts = rows.select(_bin("value", low, high, bins).alias("bin_no"), F.lit(1).alias("n")).union(every_bin)
+    width = (high - low) / bins
+    return counts.groupBy("bin_no").agg(
+        (low + col("bin_no") * width).alias("bin_low"),
+        (low + (col("bin_no") + 1) * width).alias("bin_high"),
+        F.sum("n").alias("n_rows"),
+        (F.sum("n") / width / total).alias("density"),
     )
 
 
@@ -112,83 +55,102 @@ def joint_distribution(df: DataFrame, by: Sequence[str], x: str, y: str, bins: i
 
     All groups share the bins; a margin has -1 on the other axis.
     """
-    rows = df.where(all_finite([x, y])).selectExpr(*quoted(by), f"double({quote(x)}) AS _x", f"double({quote(y)}) AS _y")
-    bounds = aggregate(rows, [], x_low="min(_x)", x_high="max(_x)", y_low="min(_y)", y_high="max(_y)").first()
-    binned = rows.selectExpr(
-        *quoted(by), f"{_bin_sql('_x', *bounds[:2], bins)} AS _x", f"{_bin_sql('_y', *bounds[2:], bins)} AS _y"
-    )
-    kinds = stack([("'joint'", "_x", "_y"), ("'x'", "_x", "-1L"), ("'y'", "-1L", "_y")], ["kind", "x_bin", "y_bin"])
-    cells = aggregate(binned, [*by, "_x", "_y"], n="count(*)").selectExpr(*quoted(by), kinds, "n")
+    rows = df.where(all_finite([x, y])).select(*cols(by), _as_double(x, "_x"), _as_double(y, "_y"))
+    x_low, x_high, y_low, y_high = rows.agg(F.min("_x"), F.max("_x"), F.min("_y"), F.max("_y")).first()
+    binned = rows.withColumns({"_x": _bin("_x", x_low, x_high, bins), "_y": _bin("_y", y_low, y_high, bins)})
+    margin = F.lit(-1).cast("long")
+    kinds = [(F.lit("joint"), "_x", "_y"), (F.lit("x"), "_x", margin), (F.lit("y"), margin, "_y")]
     # A group has at most bins² cells, so it can be finished within one task.
-    grouped = cells.repartition(*quoted([*by, "kind"]))
-    counts = aggregate(grouped, [*by, "kind", "x_bin", "y_bin"], n_rows="sum(n)")
-    return counts.selectExpr("*", f"n_rows / sum(n_rows) OVER (PARTITION BY {', '.join(quoted([*by, 'kind']))}) AS share")
+    groups = cols([*by, "kind"])
+    return (
+        merge_equal_rows(binned, binned.columns)
+        .select(*cols(by), stack(kinds, ["kind", "x_bin", "y_bin"]), COPIES)
+        .repartition(*groups)
+        .groupBy(*groups, "x_bin", "y_bin")
+        .agg(F.sum(COPIES).alias("n_rows"))
+        .withColumn("share", col("n_rows") / F.sum("n_rows").over(Window.partitionBy(*groups)))
+    )
 
 
 def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200, cut: float = 3.0) -> DataFrame:
     """Gaussian density of each column's finite values on an even grid, with Scott's bandwidth.
 
-    Equal values are counted first, and each then meets only the grid points that its kernel reaches.
+    The grid reaches ``cut`` bandwidths beyond the values; a constant column has none. Equal values are counted
+    first, and each then meets only the grid points that its kernel reaches.
     """
-    cells = [(literal(column), f"CAST({quote(column)} AS DOUBLE)") for column in columns]
-    values = df.selectExpr(stack(cells, ["variable", "value"])).where(is_finite("value"))
-    scales = aggregate(values, ["variable"], n="count(*)", low="min(value)", high="max(value)", sd="stddev_samp(value)")
-    grids = []
-    for variable, n, low, high, deviation in scales.where("low < high").collect():
-        bandwidth = deviation * n**-0.2
-        grids.append((variable, n, bandwidth, low - cut * bandwidth, (high - low + 2 * cut * bandwidth) / (points - 1)))
-    grid = local_frame(df.sparkSession, grids, "variable string, total long, bandwidth double, start double, step double")
-
-    first = f"greatest(floor((value - {KERNEL_REACH} * bandwidth - start) / step), 0L)"
-    last = f"least(ceil((value + {KERNEL_REACH} * bandwidth - start) / step), {points - 1}L)"
-    counts = join_null_safe(aggregate(values, ["variable", "value"], n="count(*)"), grid, ["variable"], broadcast=True)
-    reached = counts.where("total IS NOT NULL").selectExpr("*", f"explode(sequence({first}, {last})) AS grid_no")
-    distance = "((start + grid_no * step - value) / bandwidth)"
-    kernels = reached.selectExpr(*grid.columns, "grid_no", f"n * exp(-{distance} * {distance} / 2) AS mass")
-    everywhere = grid.selectExpr("*", f"explode(sequence(0L, {points - 1}L)) AS grid_no", "0D AS mass")
-    density = f"sum(mass) / (total * bandwidth * {literal(math.sqrt(2 * math.pi))})"
-    curves = aggregate(kernels.union(everywhere), [*grid.columns, "grid_no"], density=density)
-    return curves.selectExpr(
+    numbers = [_as_double(name, name) for name in columns]
+    values = df.unpivot([], numbers, "variable", "value").where(all_finite(["value"]))
+    counts = cut_lineage(merge_equal_rows(values, values.columns))
+    grids = _density_grids(counts, points, cut)
+
+    value, bandwidth, start, step = cols(["value", "bandwidth", "start", "step"])
+    first = F.greatest(F.floor((value - KERNEL_REACH * bandwidth - start) / step), F.lit(0))
+    last = F.least(F.ceil((value + KERNEL_REACH * bandwidth - start) / step), F.lit(points - 1))
+    grid_value = start + col("grid_no") * step
+    distance = (grid_value - value) / bandwidth
+    masses = (
+        counts.join(F.broadcast(grids), "variable")
+        .withColumn("grid_no", F.explode(F.sequence(first, last)))
+        .groupBy("variable", "grid_no")
+        .agg(F.sum(col(COPIES) * F.exp(-distance * distance / 2)).alias("mass"))
+    )
+    density = col("mass") / (col("n") * bandwidth * math.sqrt(math.tau))
+    curves = grids.withColumn("grid_no", each_index(points)).join(masses, ["variable", "grid_no"], "left")
+    return curves.select(
         "variable",
         "grid_no",
-        "start + grid_no * step AS grid_value",
-        "bandwidth",
-        f"IF(density < {literal(SMALLEST_DENSITY)}, 0D, density) AS density",
+        grid_value.alias("grid_value"),
+        bandwidth,
+        F.when(density >= SMALLEST_DENSITY, density).otherwise(0.0).alias("density"),
     )
 
 
-def line_sql(x: str, y: str) -> dict[str, str]:
-    """Aggregates for the least-squares line of ``y`` on ``x``; null if ``x`` is constant."""
-    slope = f"IF({metrics.varies(x)}, IF({metrics.varies(y)}, try_divide(covar_pop({x}, {y}), var_pop({x})), 0D), NULL)"
-    return {"slope": slope, "intercept": f"avg({y}) - {slope} * avg({x})"}
+def _density_grids(counts: DataFrame, points: int, cut: float) -> DataFrame:
+    """One row per variable that varies: its count ``n``, its ``bandwidth``, and its grid's ``start`` and ``step``."""
+    value, copies = col("value"), col(COPIES)
+    means = counts.groupBy("variable").agg((F.sum(copies * value) / F.sum(copies)).alias("mean"))
+    offset = value - col("mean")
+    summary = (
+        counts.join(F.broadcast(means), "variable")
+        .groupBy("variable")
+        .agg(F.sum(copies), F.sum(copies * offset * offset), F.min(value), F.max(value))
+    )
+    grids = []
+    for variable, n, scatter, low, high in summary.collect():
+        if low < high:
+            bandwidth = math.sqrt(scatter / (n - 1)) * n**-0.2
+            step = (high - low + 2 * cut * bandwidth) / (points - 1)
+            grids.append((variable, n, bandwidth, low - cut * bandwidth, step))
+    schema = "variable string, n long, bandwidth double, start double, step double"
+    return local_frame(counts.sparkSession, grids, schema)
 
 
 def pairwise_regression(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The line and correlation of every ordered pair of columns, over the rows where all are finite."""
-    pairs = [(literal(x), literal(y), quote(x), quote(y)) for x, y in combinations(columns, 2)]
-    rows = df.where(all_finite(columns)).selectExpr(stack(pairs, ["first", "second", "a", "b"]))
-    forward, backward = line_sql("a", "b"), line_sql("b", "a")
-    lines = aggregate(
-        rows,
-        ["first", "second"],
-        n_rows="count(*)",
-        correlation=metrics.correlation("a", "b"),
-        **forward,
-        **{f"back_{name}": sql for name, sql in backward.items()},
+    numbers = {name: col(name).cast("double") for name in columns}
+    pairs = [(F.lit(a), F.lit(b), numbers[a], numbers[b]) for a, b in combinations(columns, 2)]
+    lines = (
+        df.where(all_finite(columns))
+        .select(stack(pairs, ["a_name", "b_name", "a", "b"]))
+        .groupBy("a_name", "b_name")
+        .agg(
+            F.count("*").alias("n_rows"),
+            metrics.correlation("a", "b").alias("correlation"),
+            F.array(*metrics.line("a", "b")).alias("forward"),
+            F.array(*metrics.line("b", "a")).alias("backward"),
+        )
+    )
+    both_ways = stack([("a_name", "b_name", "forward"), ("b_name", "a_name", "backward")], ["x_name", "y_name", "line"])
+    return lines.select(both_ways, "n_rows", "correlation").select(
+        "x_name", "y_name", "n_rows", col("line")[0].alias("slope"), col("line")[1].alias("intercept"), "correlation"
     )
-    both = [("first", "second", "slope", "intercept"), ("second", "first", "back_slope", "back_intercept")]
-    stacked = lines.selectExpr(stack(both, ["x_name", "y_name", "slope", "intercept"]), "n_rows", "correlation")
-    return stacked.select("x_name", "y_name", "n_rows", "slope", "intercept", "correlation")
 
 
 def predicted_vs_actual(df: DataFrame, truth: str, prediction: str, top: int) -> DataFrame:
     """Rows and mean residual per pair of whole numbers, with everything from ``top`` up in one bin."""
-    bins = [f"{truth}_bin", f"{prediction}_bin"]
-    cells = df.selectExpr(
-        *(f"floor(least({quote(column)}, {top})) AS {quote(name)}" for column, name in zip((truth, prediction), bins)),
-        f"{quote(truth)} - {quote(prediction)} AS residual",
-    )
-    return aggregate(cells, bins, n_rows="count(*)", mean_residual="avg(residual)")
+    bins = (F.floor(F.least(col(name), F.lit(top))).alias(f"{name}_bin") for name in (truth, prediction))
+    residual = col(truth) - col(prediction)
+    return df.groupBy(*bins).agg(F.count("*").alias("n_rows"), F.avg(residual).alias("mean_residual"))
 
 
 def decision_grid(model: Model, df: DataFrame, by: Sequence[str], points: int = 100, margin: float = 1.0) -> DataFrame:
@@ -198,20 +160,10 @@ def decision_grid(model: Model, df: DataFrame, by: Sequence[str], points: int =
     """
     if len(model.features) != 2:
         raise ValueError("A decision grid needs a model of two features.")
-    ends = {
-        f"_{end}_{at}": f"{end}({quote(feature)}) {sign} {literal(float(margin))}"
-        for at, feature in enumerate(model.features)
-        for end, sign in (("min", "-"), ("max", "+"))
-    }
-    bounds = aggregate(df.where(all_finite(model.features)), by, **ends).where("_min_0 IS NOT NULL")
-    cells = bounds.selectExpr("*", f"explode(sequence(0L, {points * points - 1}L)) AS _cell")
-    steps = [f"(_cell DIV {points})", f"(_cell % {points})"]
-    grid = cells.selectExpr(
-        *quoted(by),
-        *(f"{step} AS {quote(feature + '_step')}" for feature, step in zip(model.features, steps)),
-        *(
-            f"_min_{at} + (_max_{at} - _min_{at}) * {step} / {points - 1} AS {quote(feature)}"
-            for at, (feature, step) in enumerate(zip(model.features, steps))
-        ),
-    )
-    return classify(model, grid)
+    ends = (F.array(F.min(col(name)) - margin, F.max(col(name)) + margin).alias(name) for name in model.features)
+    bounds = df.where(all_finite(model.features)).groupBy(*cols(by)).agg(*ends, F.count("*").alias("_n"))
+    grid, steps = bounds.where("_n > 0"), [f"{name}_step" for name in model.features]
+    for name, step in zip(model.features, steps):
+        low, high = col(name)[0], col(name)[1]
+        grid = grid.withColumn(step, each_index(points)).withColumn(name, low + (high - low) * col(step) / (points - 1))
+    return classify(model, grid.select(*cols([*by, *steps, *model.features])))

@@ -9,106 +9,102 @@ in training. The games are those of Lundberg et al. (Nature Machine Intelligence
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
 from spark_explain.models.trees import Tree, TreeEnsemble
-from spark_explain.operators.coalitions import distinct_rows, shapley_matrix
+from spark_explain.operators.coalitions import distinct_rows, memberships, shapley_matrix
 from spark_explain.plans.batches import Columns
-from spark_explain.plans.layout import TooLargeError
+from spark_explain.plans.bounded import TooLargeError
 
 MAX_TABLE_CELLS = 32_000_000
 
 
-def _subset_sums(values: np.ndarray) -> np.ndarray:
-    """Along axis 1, which is indexed by bitmask, the sum over each mask's subsets."""
-    sums = values.copy()
-    for bit in range(values.shape[1].bit_length() - 1):
-        halves = sums.reshape(len(sums), -1, 2, 1 << bit, *sums.shape[2:])
-        halves[:, :, 1] += halves[:, :, 0]
-    return sums
-
+class LeafPatterns:
+    """The patterns of one tree's leaves: bitmasks, laid end to end in ``size`` positions.
 
-class _Patterns:
-    """One tree's patterns. Short paths are padded with features that every row satisfies."""
+    Short paths are padded with features that every row satisfies.
+    """
 
     def __init__(self, tree: Tree, edges: Sequence[np.ndarray]):
         leaves = tree.leaves(len(edges))
         self.values = tree.weight * tree.value[leaves.nodes]
         self.on_path = np.isfinite(leaves.low) | np.isfinite(leaves.high)
         self.length = max(1, int(self.on_path.sum(axis=1).max()))
-        places = np.argsort(~self.on_path, axis=1, kind="stable")
-        self.players = places[:, : self.length]
-        self.shares = np.take_along_axis(leaves.share, self.players, axis=1)
         self.size = len(self.values) << self.length
-        self.bits, self.cells = [], {}
-        for feature, (cuts, place) in enumerate(zip(edges, places.argsort(axis=1).T)):
+        if self.size * len(edges) > MAX_TABLE_CELLS:
+            raise TooLargeError("A tree is too deep to tabulate; explain the model with the sampled method.")
+        # Each leaf's features, those on its path first. A feature's place in this order is its bit.
+        order = np.argsort(~self.on_path, axis=1, kind="stable")
+        self.players = order[:, : self.length]
+        self.shares = np.take_along_axis(leaves.share, self.players, axis=1)
+        # Per feature and bin of the model: the bit that it sets in each leaf, and its bin in this tree alone.
+        self._bits, self._own_bins = [], {}
+        for feature, (cuts, place) in enumerate(zip(edges, order.argsort(axis=1).T)):
             tops = np.append(cuts, np.inf)
             satisfied = (leaves.low[:, feature] < tops[:, None]) & (tops[:, None] <= leaves.high[:, feature])
-            self.bits.append(((satisfied & (place < self.length)) << place).astype(np.int32))
-            if (own := np.unique(tree.threshold[tree.feature == feature])).size:
-                self.cells[feature] = np.searchsorted(own, tops), len(own) + 1
+            self._bits.append(((satisfied & (place < self.length)) << place).astype(np.int32))
+            if (thresholds := np.unique(tree.threshold[tree.feature == feature])).size:
+                self._own_bins[feature] = np.searchsorted(thresholds, tops), len(thresholds) + 1
 
     def locate(self, bins: Columns) -> tuple[np.ndarray, np.ndarray]:
-        """The table position in every leaf for each kind of row that the tree tells apart, and each row's kind."""
-        cells = ((codes.take(bins[feature]), count) for feature, (codes, count) in self.cells.items())
+        """The position in every leaf for each kind of row that the tree tells apart, and each row's kind."""
+        cells = ((codes.take(bins[feature]), count) for feature, (codes, count) in self._own_bins.items())
         examples, kinds = distinct_rows(cells, len(bins[0]))
-        patterns = sum(bits.take(column.take(examples), axis=0) for bits, column in zip(self.bits, bins))
+        patterns = sum(bits.take(column.take(examples), axis=0) for bits, column in zip(self._bits, bins))
         return patterns + (np.arange(len(self.values)) << self.length), kinds
 
-    def training_frequencies(self) -> np.ndarray:
-        satisfied = (np.arange(1 << self.length)[:, None] >> np.arange(self.length)) & 1
-        return np.where(satisfied, self.shares[:, None], 1 - self.shares[:, None]).prod(axis=2).ravel()
+    def count(self, bins: Columns, weights: np.ndarray) -> np.ndarray:
+        """The weight of the rows that show each pattern."""
+        positions, kinds = self.locate(bins)
+        return np.bincount(positions.ravel(), np.bincount(kinds, weights).repeat(len(self.values)), self.size)
+
+    def training_counts(self) -> np.ndarray:
+        """How often each pattern would occur if every split passed its training share independently."""
+        shares = self.shares[:, None]
+        return np.where(memberships(self.length), shares, 1 - shares).prod(axis=2).ravel()
 
-    def tabulate(self, frequencies: np.ndarray) -> tuple[float, np.ndarray]:
-        """The tree's base value, and its contributions by table position and feature.
+    def tabulate(self, counts: np.ndarray) -> tuple[float, np.ndarray]:
+        """The tree's base value, and its contributions by position and feature, against a background's counts.
 
         A coalition reaches a leaf if the row satisfies its members and the background satisfies the rest.
         """
-        by_leaf = frequencies.reshape(len(self.values), -1)
-        worths = _subset_sums(by_leaf[:, ::-1]) * self.values[:, None]
+        by_leaf = counts.reshape(len(self.values), -1)
+        worths = _subset_sums(by_leaf[:, ::-1]) * self.values[:, None] / by_leaf[0].sum()
         by_player = _subset_sums(worths[:, :, None] * shapley_matrix(self.length))
         table = np.zeros((*by_leaf.shape, self.on_path.shape[1]))
         np.put_along_axis(table, self.players[:, None], by_player, axis=2)
         return worths[:, 0].sum(), (table * self.on_path[:, None]).reshape(self.size, -1)
 
 
-class TreePatterns:
-    """The patterns of all trees of a model, laid end to end in ``size`` positions."""
+# A background's counts for the tree at a position in the model.
+PatternCounts = Callable[[int, LeafPatterns], np.ndarray]
 
-    def __init__(self, model: TreeEnsemble):
-        self.edges = model.edges
-        self.trees = [_Patterns(tree, model.edges) for tree in model.trees]
-        self.size = sum(tree.size for tree in self.trees)
-        if self.size * len(self.edges) > MAX_TABLE_CELLS:
-            raise TooLargeError("The trees are too deep to tabulate; explain them with the sampled method.")
 
-    def _bins(self, columns: Columns) -> Columns:
-        return [np.searchsorted(cuts, column) for cuts, column in zip(self.edges, columns, strict=True)]
+def _subset_sums(values: np.ndarray) -> np.ndarray:
+    """Along axis 1, which is indexed by bitmask, the sum over each mask's subsets."""
+    sums = values.copy()
+    for bit in range(values.shape[1].bit_length() - 1):
+        halves = sums.reshape(len(sums), -1, 2, 1 << bit, *sums.shape[2:])
+        halves[:, :, 1] += halves[:, :, 0]
+    return sums
 
-    def count(self, columns: Columns, weights: np.ndarray) -> np.ndarray:
-        """The weight of the rows that show each pattern."""
-        bins, counts = self._bins(columns), []
-        for tree in self.trees:
-            positions, kinds = tree.locate(bins)
-            counts.append(np.bincount(positions.ravel(), np.bincount(kinds, weights).repeat(len(tree.values)), tree.size))
-        return np.concatenate(counts)
-
-    def tabulate(self, counts: np.ndarray | None) -> tuple[float, list[np.ndarray]]:
-        """The base value and each tree's table, for a background's pattern counts or for none."""
-        if counts is None:
-            frequencies = [tree.training_frequencies() for tree in self.trees]
-        else:
-            total = counts[: 1 << self.trees[0].length].sum()
-            frequencies = np.split(counts / total, np.cumsum([tree.size for tree in self.trees])[:-1])
-        bases, tables = zip(*(tree.tabulate(own) for tree, own in zip(self.trees, frequencies)))
-        return float(sum(bases)), list(tables)
-
-    def contributions(self, columns: Columns, tables: Sequence[np.ndarray]) -> np.ndarray:
-        """Shapley values by feature and row."""
-        bins, phi = self._bins(columns), np.zeros((len(columns[0]), len(columns)))
-        for tree, table in zip(self.trees, tables):
-            positions, kinds = tree.locate(bins)
-            phi += sum(table.take(in_leaf, axis=0) for in_leaf in positions.T).take(kinds, axis=0)
-        return np.ascontiguousarray(phi.T)
+
+def leaf_patterns(model: TreeEnsemble) -> Iterator[LeafPatterns]:
+    """Tree by tree, so that memory does not grow with their number."""
+    return (LeafPatterns(tree, model.edges) for tree in model.trees)
+
+
+def tree_contributions(model: TreeEnsemble, columns: Columns, counts: PatternCounts) -> tuple[float, np.ndarray]:
+    """The base value, and the Shapley values by feature and row."""
+    bins = model.bins(columns)
+    examples, row_kinds = distinct_rows(zip(bins, (len(cuts) + 1 for cuts in model.edges)), len(bins[0]))
+    bins = [column.take(examples) for column in bins]
+    base, phi = 0.0, np.zeros((len(examples), len(columns)))
+    for at, patterns in enumerate(leaf_patterns(model)):
+        tree_base, table = patterns.tabulate(counts(at, patterns))
+        positions, kinds = patterns.locate(bins)
+        base += tree_base
+        phi += sum(table.take(in_leaf, axis=0) for in_leaf in positions.T).take(kinds, axis=0)
+    return base, np.ascontiguousarray(phi.T).take(row_kinds, axis=1)

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from spark_explain.functions.expressions import NEGLIGIBLE, quote
+from spark_explain.functions.columns import all_finite
+from spark_explain.functions.sql import NEGLIGIBLE
 from spark_explain.models.base import require_inputs
 from spark_explain.models.trees import TreeEnsemble
 from spark_explain.plans.batches import Columns, sum_batches
-from spark_explain.plans.layout import local_frame
+from spark_explain.plans.bounded import local_frame
 
 
 def node_sums(model: TreeEnsemble, df: DataFrame, target: str, origin: float = 0.0) -> list[np.ndarray]:
@@ -31,8 +32,8 @@ def node_sums(model: TreeEnsemble, df: DataFrame, target: str, origin: float = 0
             sums += [np.bincount(slots.ravel(), weights, n_slots) for weights in (None, repeated, repeated * repeated)]
         return sums[:, masks.leaf_slots].T
 
-    known = df.where(f"{quote(target)} IS NOT NULL")
-    leaves = sum_batches(known, [*model.input_sql(), quote(target)], leaf_sums, (len(masks.leaf_slots), 3))
+    known = df.where(all_finite([target]))
+    leaves = sum_batches(known, [*model.input_columns(), target], leaf_sums, (len(masks.leaf_slots), 3))
     counts = [np.count_nonzero(tree.feature < 0) for tree in model.trees]
     result = []
     for tree, own in zip(model.trees, np.split(leaves, np.cumsum(counts)[:-1])):
@@ -57,7 +58,9 @@ def node_statistics(model: TreeEnsemble, df: DataFrame, target: str) -> DataFram
     return local_frame(df.sparkSession, rows, f"{schema}, impurity double")
 
 
-def impurity_importance(spark: SparkSession, model: TreeEnsemble, sums: Sequence[np.ndarray] | None = None) -> DataFrame:
+def impurity_importance(
+    spark: SparkSession, model: TreeEnsemble, sums: Sequence[np.ndarray] | None = None
+) -> DataFrame:
     """Each feature's share of a tree's decrease in impurity, averaged over the trees that have any.
 
     It is measured on the rows behind :func:`node_sums` if those are given, and otherwise on the training

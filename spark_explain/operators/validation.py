@@ -1,4 +1,4 @@
-"""Cross-validation and coefficient stability. All folds share each scan of the table."""
+"""Cross-validation of linear models, and the stability of their coefficients. All folds share each scan."""
 
 from __future__ import annotations
 
@@ -10,21 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_explain.functions import metrics
-from spark_explain.functions.expressions import add, literal, quote, quoted, stack
+from spark_explain.functions.columns import col, cols, stack
 from spark_explain.models.linear import LinearModel, Link
 from spark_explain.operators.logistic import LogisticRows
-from spark_explain.operators.moments import Moments, Regression, centered_measure_sql
+from spark_explain.operators.moments import Moments, Regression
 from spark_explain.operators.ridge import ALPHAS, TINY_ALPHA, RidgeFit, RidgePath, leave_one_out_errors
 from spark_explain.operators.sampling import Folds
-from spark_explain.plans.layout import aggregate, local_frame
+from spark_explain.plans.bounded import local_frame
 
+# A refit is named by its repeat and the fold that it holds out.
 Fit = tuple[int, int]
 
 SCORES_SCHEMA = "repeat_no long, fold long, n_train long, n_test long, train_score double, test_score double"
-
-
-def _trains_on(folds: Folds) -> list[str]:
-    return [f"{folds.columns[repeat]} != {fold}" for repeat, fold in folds.fits]
+FIVE_NUMBERS = {"min_coef": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max_coef": 1.0}
 
 
 class RidgeFolds:
@@ -36,7 +34,7 @@ class RidgeFolds:
 
     def __init__(self, df: DataFrame, regression: Regression, folds: Folds, origin: Sequence[float] | None = None):
         self.df, self.regression, self.folds = df, regression, folds
-        self.moments = Moments.measure(df, regression, folds.long_sql(), origin)
+        self.moments = Moments.measure(df, regression, folds.each_repeat(), origin)
 
     def _paths(self, without: Sequence[str] = ()) -> dict[Fit, RidgePath]:
         paths = {}
@@ -52,41 +50,41 @@ class RidgeFolds:
     def tuned_fits(self, alphas: Sequence[float] = ALPHAS) -> dict[Fit, RidgeFit]:
         """Each fit with the penalty of least leave-one-out error on its own rows; one more scan."""
         paths = self._paths()
-        _, best = leave_one_out_errors(self.df, list(paths.values()), alphas, _trains_on(self.folds))
+        _, best = leave_one_out_errors(self.df, list(paths.values()), alphas, self.folds.trains_on())
         return {fit: path.fit(alphas[at]) for (fit, path), at in zip(paths.items(), best)}
 
-    def scores(self, alpha: float = TINY_ALPHA) -> DataFrame:
-        """R-squared, in the target's own units, of each fit on its training and held-out rows."""
-        weights = [(*fit, path.shared_weights(alpha)) for fit, path in self._paths().items()]
-        models = local_frame(self.df.sparkSession, weights, "repeat_no long, held_out long, weights array<double>")
-        numbers = centered_measure_sql(self.regression, self.moments.origin)[:-1]
-        positions = self.moments.indicator_position_sql()
-        rows = self.df.selectExpr(
-            f"{quote(self.regression.target)} AS truth",
-            *self.folds.columns,
-            *(f"{sql} AS number_{at}" for at, sql in enumerate(numbers, 1)),
-            *(f"{sql} AS position_{at}" for at, sql in enumerate(positions)),
-        ).selectExpr("*", self.folds.long_sql())
-        score = add(
-            ["weights[0]"]
-            + [f"weights[{at}] * number_{at}" for at in range(1, len(numbers) + 1)]
-            + [f"weights[position_{at}]" for at in range(len(positions))]
+    def predictions(self, alpha: float = TINY_ALPHA) -> DataFrame:
+        """``(repeat_no, fold, is_test, truth, prediction)`` for every row under every fit."""
+        listed = [(*fit, path.shared_weights(alpha)) for fit, path in self._paths().items()]
+        models = local_frame(self.df.sparkSession, listed, "repeat_no long, held_out long, weights array<double>")
+        measures = self.regression.measures(self.moments.origin)[:-1]
+        numbers = {f"number_{at}": value for at, value in enumerate(measures)}
+        positions = {f"position_{at}": value for at, value in enumerate(self.moments.indicator_positions())}
+        rows = self.df.withColumns(numbers | positions).select(
+            self.folds.each_repeat(), col(self.regression.target).alias("truth"), *numbers, *positions
         )
-        predicted = rows.join(F.broadcast(models), "repeat_no").selectExpr(
+        weights = col("weights")
+        effects = [weights[at] * value for at, value in enumerate(cols(numbers), 1)]
+        effects += [weights[position] for position in cols(positions)]
+        return rows.join(F.broadcast(models), "repeat_no").select(
             "repeat_no",
-            "held_out AS fold",
-            "fold = held_out AS is_test",
+            col("held_out").alias("fold"),
+            (col("fold") == col("held_out")).alias("is_test"),
             "truth",
-            f"{self.regression.link.to_prediction_sql(score)} AS prediction",
+            self.regression.link.to_prediction(sum(effects, weights[0])).alias("prediction"),
+        )
+
+    def scores(self, alpha: float = TINY_ALPHA) -> DataFrame:
+        """R-squared, in the target's own units, of each fit on its training and held-out rows."""
+        by_side = (
+            self.predictions(alpha)
+            .groupBy("repeat_no", "fold", "is_test")
+            .agg(F.count("*").alias("n"), metrics.r2("truth", "prediction").alias("score"))
         )
-        sides = aggregate(predicted, ["repeat_no", "fold", "is_test"], n="count(*)", r2=metrics.r2("truth", "prediction"))
-        return aggregate(
-            sides,
-            ["repeat_no", "fold"],
-            n_train="sum(IF(is_test, 0, n))",
-            n_test="sum(IF(is_test, n, 0))",
-            train_score="max(IF(is_test, NULL, r2))",
-            test_score="max(IF(is_test, r2, NULL))",
+        sides = {"train": ~col("is_test"), "test": col("is_test")}
+        return by_side.groupBy("repeat_no", "fold").agg(
+            *(F.sum(F.when(on_side, col("n")).otherwise(0)).alias(f"n_{side}") for side, on_side in sides.items()),
+            *(F.max(F.when(on_side, col("score"))).alias(f"{side}_score") for side, on_side in sides.items()),
         )
 
 
@@ -94,7 +92,7 @@ def cross_validate_logistic(
     df: DataFrame, numbers: Sequence[str], label: str, classes: tuple[str, str], folds: Folds, c: float = 1.0
 ) -> tuple[DataFrame, dict[Fit, LinearModel]]:
     """Refit scaling and model on every fold; returns their balanced accuracies and the models."""
-    with LogisticRows(df, numbers, label, classes, _trains_on(folds)) as rows:
+    with LogisticRows(df, numbers, label, classes, folds.trains_on()) as rows:
         models = rows.fit(Link.LOGIT, standardize=True, c=c)
         hits = rows.hits(models)
 
@@ -111,8 +109,8 @@ def cross_validate_logistic(
 
 def summarize_scores(scores: DataFrame) -> DataFrame:
     """``(score, mean, std)``: the mean and sample deviation over the folds of the train and test score."""
-    long = scores.selectExpr(stack([(literal(name), name) for name in ("train_score", "test_score")], ["score", "value"]))
-    return aggregate(long, ["score"], mean="avg(value)", std="stddev_samp(value)")
+    long = scores.unpivot([], ["train_score", "test_score"], "score", "value")
+    return long.groupBy("score").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
 
 
 def fold_coefficients(spark: SparkSession, fits: Mapping[Fit, RidgeFit]) -> DataFrame:
@@ -122,33 +120,29 @@ def fold_coefficients(spark: SparkSession, fits: Mapping[Fit, RidgeFit]) -> Data
         for key, fit in fits.items()
         for feature, coef, _, importance in fit.importances(ddof=0)
     ]
-    return local_frame(
-        spark, rows, "repeat_no long, fold long, feature string, alpha double, coef double, importance double"
-    )
+    schema = "repeat_no long, fold long, feature string, alpha double, coef double, importance double"
+    return local_frame(spark, rows, schema)
 
 
 def coefficient_covariation(coefficients: DataFrame, features: Sequence[str]) -> DataFrame:
     """How the weights of each pair of ``features`` move together over the fits. Near ±1 means collinear."""
     names = sorted(features)
-    columns = {f"coef_{at}": f"max(IF(feature = {literal(name)}, coef, NULL))" for at, name in enumerate(names)}
-    per_fit = aggregate(coefficients, ["repeat_no", "fold"], **columns)
-    pairs = [(literal(a), literal(b), x, y) for (a, x), (b, y) in combinations(zip(names, columns), 2)]
-    return aggregate(
-        per_fit.selectExpr(stack(pairs, ["feature_a", "feature_b", "a", "b"])),
-        ["feature_a", "feature_b"],
-        std_a="stddev_samp(a)",
-        std_b="stddev_samp(b)",
-        correlation=metrics.correlation("a", "b"),
+    per_fit = coefficients.groupBy("repeat_no", "fold").pivot("feature", names).agg(F.max("coef"))
+    pairs = [(F.lit(a), F.lit(b), a, b) for a, b in combinations(names, 2)]
+    return (
+        per_fit.select(stack(pairs, ["feature_a", "feature_b", "coef_a", "coef_b"]))
+        .groupBy("feature_a", "feature_b")
+        .agg(
+            F.stddev_samp("coef_a").alias("std_a"),
+            F.stddev_samp("coef_b").alias("std_b"),
+            metrics.correlation("coef_a", "coef_b").alias("correlation"),
+        )
     )
 
 
-def coefficient_ranges(coefficients: DataFrame, by: Sequence[str], value: str = "coef") -> DataFrame:
+def coefficient_ranges(coefficients: DataFrame, by: Sequence[str]) -> DataFrame:
     """The five-number summary of each feature's weights. A group has one row per fit, so it is small."""
-    quartiles = aggregate(
-        coefficients,
-        [*by, "feature"],
-        n_fits="count(*)",
-        five=f"percentile({quote(value)}, array(0D, 0.25D, 0.5D, 0.75D, 1D))",
+    return coefficients.groupBy(*cols(by), "feature").agg(
+        F.count("*").alias("n_fits"),
+        *(F.percentile("coef", share).alias(name) for name, share in FIVE_NUMBERS.items()),
     )
-    names = ("min_coef", "q1", "median", "q3", "max_coef")
-    return quartiles.selectExpr(*quoted(by), "feature", "n_fits", *(f"five[{at}] AS {n}" for at, n in enumerate(names)))

@@ -1 +1 @@
-"""Execution patterns that stay balanced under skew, shared by the operators."""
+"""Query patterns that hold up under skew and executor loss, shared by the operators."""

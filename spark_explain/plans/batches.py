@@ -13,24 +13,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from spark_explain.functions.expressions import quoted
-from spark_explain.plans.layout import aggregate
+from spark_explain.functions.columns import ColumnOrName, cols
 
 Columns = Sequence[np.ndarray]
+Batches = Iterator[pa.RecordBatch]
+# Positions of rows in a batch, or None for all of them, and new columns for those rows.
+NewRows = tuple[np.ndarray | None, Sequence]
 
-BATCH_ROWS = 32_768
+BATCH_ROWS = 60_000
 
 
-def select_arguments(df: DataFrame, arguments: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def select_arguments(df: DataFrame, arguments: Sequence[ColumnOrName], keep: Sequence[str] = ()) -> DataFrame:
     """Only what Python needs, since Spark cannot prune columns through a Python function."""
-    return df.selectExpr(*quoted(keep), *(f"{sql} AS _argument_{i}" for i, sql in enumerate(arguments)))
+    names = (f"_argument_{at}" for at in range(len(arguments)))
+    return df.select(*cols(keep), *cols(arguments)).toDF(*keep, *names)
 
 
 def to_arrays(columns: Iterable[pa.Array | pa.ChunkedArray]) -> list[np.ndarray]:
+    """Arrow columns as NumPy arrays; a null number becomes NaN."""
     return [column.to_numpy(zero_copy_only=False) for column in columns]
 
 
-def regroup(batches: Iterable[pa.RecordBatch], rows: int = BATCH_ROWS) -> Iterator[pa.RecordBatch]:
+def doubles(names: Iterable[str]) -> str:
+    """The schema of DOUBLE columns with plain ``names``."""
+    return ", ".join(f"{name} double" for name in names)
+
+
+def regroup(batches: Iterable[pa.RecordBatch], rows: int = BATCH_ROWS) -> Batches:
     """Merge consecutive batches until they hold ``rows``; equal rows within a batch share their work."""
     pending, size = [], 0
     for batch in batches:
@@ -46,20 +55,16 @@ def regroup(batches: Iterable[pa.RecordBatch], rows: int = BATCH_ROWS) -> Iterat
 def expand_batches(
     df: DataFrame,
     keep: Sequence[str],
-    arguments: Sequence[str],
-    function: Callable[[Columns], Iterable[tuple[np.ndarray | None, Sequence]]],
+    arguments: Sequence[ColumnOrName],
+    function: Callable[[Columns], Iterable[NewRows]],
     schema: str,
 ) -> DataFrame:
-    """The ``keep`` columns beside the columns of ``schema``.
-
-    ``function`` yields pairs of row positions (None for all rows) and new columns for those rows.
-    """
-    rows = select_arguments(df, arguments, keep)
-    width = len(keep)
+    """The ``keep`` columns beside those that ``function`` computes, whose types are ``schema``."""
+    rows, width = select_arguments(df, arguments, keep), len(keep)
     result = StructType(rows.schema.fields[:width] + StructType.fromDDL(schema).fields)
     names = result.names
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in regroup(batches):
             for positions, computed in function(to_arrays(batch.columns[width:])):
                 kept = [column if positions is None else column.take(positions) for column in batch.columns[:width]]
@@ -69,14 +74,14 @@ def expand_batches(
 
 
 def sum_batches(
-    df: DataFrame, arguments: Sequence[str], function: Callable[[Columns], np.ndarray], shape: Sequence[int]
+    df: DataFrame, arguments: Sequence[ColumnOrName], function: Callable[[Columns], np.ndarray], shape: Sequence[int]
 ) -> np.ndarray:
     """The sum over all batches of an array of fixed ``shape``.
 
     Partial sums meet in a shuffle, so the amount collected does not depend on the number of tasks.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         partial = np.zeros(shape)
         for batch in regroup(batches):
             partial += function(to_arrays(batch.columns))
@@ -84,7 +89,7 @@ def sum_batches(
         yield pa.record_batch({"slot": slots, "part": partial.ravel()[slots]})
 
     partials = select_arguments(df, arguments).mapInArrow(run, "slot long, part double")
-    slots, sums = to_arrays(aggregate(partials, ["slot"], total="sum(part)").toArrow().columns)
+    slots, sums = to_arrays(partials.groupBy("slot").sum("part").toArrow().columns)
     total = np.zeros(shape)
     total.ravel()[slots] = sums
     return total

@@ -14,12 +14,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spark_explain.plans.batches import Columns, regroup, select_arguments, to_arrays
+from spark_explain.functions.columns import ColumnOrName
+from spark_explain.plans.batches import Batches, Columns, regroup, select_arguments, to_arrays
 from spark_explain.plans.layout import cut_lineage
 
 Block = Sequence[np.ndarray]
-Batches = Iterator[pa.RecordBatch]
 
 # The most partial sums that meet in one place.
 FAN_IN = 64
@@ -30,14 +31,14 @@ _SCHEMA = "key long, arrays array<binary>"
 class RowBlocks:
     """The ``arguments`` of ``df``, turned into blocks by ``prepare``. Use it as a context manager."""
 
-    def __init__(self, df: DataFrame, arguments: Sequence[str], prepare: Callable[[Columns], Block]):
+    def __init__(self, df: DataFrame, arguments: Sequence[ColumnOrName], prepare: Callable[[Columns], Block]):
         def pack_rows(batches: Batches) -> Batches:
             for batch in regroup(batches):
                 yield _pack(0, prepare(to_arrays(batch.columns)))
 
         self._blocks = cut_lineage(select_arguments(df, arguments).mapInArrow(pack_rows, _SCHEMA)).persist()
-        tasks = self._blocks.selectExpr("spark_partition_id() + 1 AS task")
-        self._n_tasks = tasks.selectExpr("coalesce(max(task), 1)").first()[0]
+        (last_task,) = self._blocks.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()
+        self._n_tasks = 1 + (last_task or 0)
 
     def __enter__(self) -> RowBlocks:
         return self

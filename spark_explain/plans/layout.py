@@ -1,35 +1,27 @@
-"""Where rows live: parallelism, cut lineage, and the checked way in and out of local memory."""
+"""Where rows live and how often they are computed: parallelism, checkpoints and caching."""
 
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from spark_explain.functions.expressions import quoted
+from spark_explain.functions.columns import cols
 
+COPIES = "n_copies"
 MIN_TASK_BYTES = 64 << 10
 FULL_TASK_BYTES = 16 << 20
+MAX_CONCURRENT_STEPS = 8
 
-
-class TooLargeError(ValueError):
-    """Something that must be as small as a model turned out to grow with the data."""
-
-
-def aggregate(df: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
-    """Group by columns and compute named SQL aggregates."""
-    columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
-    return df.groupBy(*quoted(by)).agg(*columns)
+_FOLDER_LOCK = threading.Lock()
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -43,19 +35,33 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     size = int(df._jdf.queryExecution().analyzed().stats().sizeInBytes())
     if not MIN_TASK_BYTES < size < cores * FULL_TASK_BYTES:
         return df
-    return df.repartition(min(cores, 1 + size // MIN_TASK_BYTES), *quoted(keys))
+    return df.repartition(min(cores, 1 + size // MIN_TASK_BYTES), *cols(keys))
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """How many tasks follow a shuffle, which is how far a hot key is worth splitting."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def merge_equal_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct combination of ``columns`` once, with its number of rows in ``n_copies``."""
+    return df.groupBy(*cols(dict.fromkeys(columns))).agg(F.count("*").alias(COPIES))
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a local session may do without the setting; it then gets a temporary folder.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="spark-explain-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _FOLDER_LOCK:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if context.master != "local" and not context.master.startswith("local["):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            folder = tempfile.mkdtemp(prefix="spark-explain-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -80,39 +86,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect all of a model-sized table, or refuse; the result is never cut short."""
-    rows = df.take(limit + 1)
-    if len(rows) > limit:
-        raise TooLargeError(f"More than {limit:,} {what}.")
-    return rows
-
-
-def arrow_if_small(df: DataFrame, limit: int) -> pa.Table | None:
-    """All of ``df`` as an Arrow table, or None if it has more than ``limit`` rows."""
-    table = df.limit(limit + 1).toArrow()
-    return table if table.num_rows <= limit else None
-
-
-def arrow_bounded(df: DataFrame, limit: int, what: str) -> pa.Table:
-    """Like :func:`collect_bounded`, in columns."""
-    table = arrow_if_small(df, limit)
-    if table is None:
-        raise TooLargeError(f"More than {limit:,} {what}.")
-    return table
-
-
-def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
-    """Model-sized rows as a local relation, which Spark reads without starting Python workers."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    fields = to_arrow_schema(struct)
-    columns = list(zip(*rows)) or [()] * len(fields)
-    arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
-    return spark.createDataFrame(pa.Table.from_arrays(arrays, names=fields.names), struct)
-
-
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that one's idle cores serve another; returns their results."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

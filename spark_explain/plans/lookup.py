@@ -4,28 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from spark_explain.functions.expressions import add, quote, quoted
-from spark_explain.plans.layout import aggregate
+from spark_explain.functions.columns import col, cols
+from spark_explain.plans.layout import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 << 20
+ROW_BYTES, CELL_BYTES = 32, 16
 
 
-def join_null_safe(df: DataFrame, table: DataFrame, on: Sequence[str], broadcast: bool = False) -> DataFrame:
-    """Left join in which null keys match each other. Set ``broadcast`` only for a table of checked size."""
-    aliases = {name: f"_on_{i}" for i, name in enumerate(on)}
-    table = table.withColumnsRenamed(aliases)
-    condition = " AND ".join(f"{quote(name)} <=> {alias}" for name, alias in aliases.items())
-    return df.join(F.broadcast(table) if broadcast else table, F.expr(condition), "left").drop(*aliases.values())
+def join_null_safe(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on columns of the same names, with null keys matching each other."""
+    aliases = {name: f"_on_{at}" for at, name in enumerate(on)}
+    matches = [col(name).eqNullSafe(col(alias)) for name, alias in aliases.items()]
+    return df.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def row_bytes(table: DataFrame) -> str:
-    """An expression for the memory that a row of a flat table takes in a broadcast."""
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    return add([f"{32 + 16 * len(table.columns)}L", *(f"coalesce(octet_length({text}), 0)" for text in quoted(texts))])
+def row_bytes(table: DataFrame) -> Column:
+    """The memory that a row of a flat table takes in a broadcast."""
+    texts = cols(field.name for field in table.schema if isinstance(field.dataType, StringType))
+    fixed = F.lit(ROW_BYTES + CELL_BYTES * len(table.columns))
+    return sum((F.zeroifnull(F.octet_length(text)) for text in texts), fixed)
 
 
 def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], size: int | None = None) -> DataFrame:
@@ -36,10 +37,9 @@ def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], size: int | None
     key spreads over all tasks while a rare key is not multiplied.
     """
     if size is None:
-        size = aggregate(table, [], size=f"sum({row_bytes(table)})").first().size or 0
+        size = table.agg(F.sum(row_bytes(table))).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
-        return join_null_safe(df, table, on, broadcast=True)
-    salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = df.selectExpr("*", f"pmod(xxhash64({', '.join(quoted(df.columns))}), {salts}) AS _salt")
-    needed = join_null_safe(salted.select(*quoted(on), "_salt").distinct(), table, on)
+        return join_null_safe(df, F.broadcast(table), on)
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*cols(df.columns)), F.lit(shuffle_partitions(df))))
+    needed = join_null_safe(salted.select(*cols(on), "_salt").distinct(), table, on)
     return join_null_safe(salted, needed, [*on, "_salt"]).drop("_salt")

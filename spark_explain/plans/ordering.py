@@ -1,4 +1,4 @@
-"""Running totals, quantiles and successor search within groups of any number and size.
+"""Running totals, ranks and quantiles within groups of any number and size.
 
 A window over a group puts the whole group into one task. Here the ordered rows are first cut into
 slices of even size. Each slice is given a seed row that sums up the slices before it, and the
@@ -9,88 +9,92 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import literal, quote, quoted
-from spark_explain.plans.layout import aggregate, cut_lineage
+from spark_explain.functions.columns import col, cols
+from spark_explain.plans.layout import COPIES, cut_lineage, merge_equal_rows
 
 SLICE = "_slice"
 
+_IS_ROW = "_is_row"
+
 
 def slice_by_range(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number even slices of ``df`` in the given order. No combination of ``order`` may be hot.
 
     The range boundaries come from a sample, so the result is stored to give every reader the same slices.
     """
-    return cut_lineage(df.repartitionByRange(*quoted(order)).selectExpr("*", f"spark_partition_id() AS {SLICE}"))
+    return cut_lineage(df.repartitionByRange(*cols(order)).withColumn(SLICE, F.spark_partition_id()))
 
 
-def _window(by: Sequence[str], order: Sequence[str], frame: str) -> str:
-    return f"OVER (PARTITION BY {', '.join(quoted(by))} ORDER BY {', '.join(quoted(order))} ROWS BETWEEN {frame})"
+def _earlier(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*cols(by)).orderBy(*cols(order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_seeds(sliced: DataFrame, seeds: DataFrame) -> DataFrame:
-    rows = sliced.selectExpr("*", "TRUE AS _is_row")
-    return rows.unionByName(seeds.selectExpr("*", "FALSE AS _is_row"), allowMissingColumns=True)
+def _continue_from(
+    seeds: DataFrame, sliced: DataFrame, by: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """Add ``aggregates`` over the seed and the earlier rows of each row's slice."""
+    both = sliced.withColumn(_IS_ROW, F.lit(True)).unionByName(
+        seeds.withColumn(_IS_ROW, F.lit(False)), allowMissingColumns=True
+    )
+    window = _earlier([*by, SLICE], [_IS_ROW, *order])
+    running = both.withColumns({name: aggregate.over(window) for name, aggregate in aggregates.items()})
+    return running.where(_IS_ROW).drop(_IS_ROW)
 
 
 def running_totals(sliced: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """Add ``<weight>_before``, the sum over the group's earlier rows, and ``<weight>_total``.
-
-    ``sliced`` has a ``_slice`` column that never decreases along ``order`` within a group.
-    """
-    sizes = aggregate(sliced, [*by, SLICE], **{weight: f"sum({quote(weight)})" for weight in weights})
-    earlier_slices = _window(by, [SLICE], "UNBOUNDED PRECEDING AND 1 PRECEDING")
-    all_slices = _window(by, [SLICE], "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    seeds = sizes.selectExpr(
-        *quoted(by),
-        SLICE,
-        *(f"coalesce(sum({quote(weight)}) {earlier_slices}, 0) AS {quote(weight)}" for weight in weights),
-        *(f"sum({quote(weight)}) {all_slices} AS {quote('_all_' + weight)}" for weight in weights),
-    )
-    earlier_rows = _window([*by, SLICE], ["_is_row", *order], "UNBOUNDED PRECEDING AND 1 PRECEDING")
-    totals = _with_seeds(sliced, seeds).selectExpr(
-        *quoted(sliced.columns),
-        "_is_row",
-        *(f"sum({quote(weight)}) {earlier_rows} AS {quote(weight + '_before')}" for weight in weights),
-        *(f"max({quote('_all_' + weight)}) {earlier_rows} AS {quote(weight + '_total')}" for weight in weights),
+    """Add ``<weight>_before``, the sum over the group's earlier rows, and ``<weight>_total``."""
+    sums = {weight: F.sum(col(weight)) for weight in weights}
+    by_slice = sliced.groupBy(*cols(by), SLICE).agg(*(total.alias(weight) for weight, total in sums.items()))
+    earlier_slices, whole_group = _earlier(by, [SLICE]), Window.partitionBy(*cols(by))
+    seeds = by_slice.withColumns(
+        {weight: F.zeroifnull(total.over(earlier_slices)) for weight, total in sums.items()}
+        | {f"{weight}_total": total.over(whole_group) for weight, total in sums.items()}
     )
-    return totals.where("_is_row").drop("_is_row")
+    befores = {f"{weight}_before": total for weight, total in sums.items()}
+    totals = {f"{weight}_total": F.max(col(f"{weight}_total")) for weight in weights}
+    return _continue_from(seeds, sliced, by, order, befores | totals)
 
 
 def running_max(sliced: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the greatest non-null ``value`` among the group's earlier rows, as column ``name``."""
-    greatest = aggregate(sliced, [*by, SLICE], **{value: f"max({quote(value)})"})
-    earlier_slices = _window(by, [SLICE], "UNBOUNDED PRECEDING AND 1 PRECEDING")
-    seeds = greatest.selectExpr(*quoted(by), SLICE, f"max({quote(value)}) {earlier_slices} AS {quote(value)}")
-    earlier_rows = _window([*by, SLICE], ["_is_row", *order], "UNBOUNDED PRECEDING AND 1 PRECEDING")
-    carried = _with_seeds(sliced, seeds).selectExpr("*", f"max({quote(value)}) {earlier_rows} AS {quote(name)}")
-    return carried.where("_is_row").drop("_is_row")
+    greatest = F.max(col(value))
+    by_slice = sliced.groupBy(*cols(by), SLICE).agg(greatest.alias(value))
+    seeds = by_slice.withColumn(value, greatest.over(_earlier(by, [SLICE])))
+    return _continue_from(seeds, sliced, by, order, {name: greatest})
 
 
 def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0 along ``order``, which must have no ties."""
-    sliced = slice_by_range(df, [*by, *order]).selectExpr("*", "1L AS _one")
-    numbered = running_totals(sliced, by, order, ["_one"])
-    return numbered.selectExpr(*quoted(df.columns), f"_one_before AS {quote(name)}")
+    sliced = slice_by_range(df, [*by, *order]).withColumn("_one", F.lit(1))
+    return running_totals(sliced, by, order, ["_one"]).select(*cols(df.columns), col("_one_before").alias(name))
 
 
 def sliced_value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct non-null values with their count ``n``, sliced. Counting first defuses ties."""
-    counts = aggregate(df.where(f"{quote(value)} IS NOT NULL"), [*by, value], n="count(*)")
-    return slice_by_range(counts, [*by, value])
+    """Each group's distinct non-null values with their ``n_copies``, sliced. Counting first defuses ties."""
+    return slice_by_range(merge_equal_rows(df.where(col(value).isNotNull()), [*by, value]), [*by, value])
 
 
 def group_quantiles(counts: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Exact, linearly interpolated quantiles of :func:`sliced_value_counts`, one row per group.
 
-    Also returns ``n_rows`` and ``_slices``, the slices that hold the group.
+    Also returns ``n_rows`` and ``slices``, the slices that hold the group.
     """
-    picks = {}
-    for name, share in quantiles.items():
-        position = f"{literal(float(share))} * (n_total - 1)"
-        low = f"min(IF(n_before + n > floor({position}), {quote(value)}, NULL))"
-        high = f"min(IF(n_before + n > ceil({position}), {quote(value)}, NULL))"
-        picks[name] = f"{low} + ({high} - {low}) * max({position} - floor({position}))"
-    ranked = running_totals(counts, by, [value], ["n"])
-    return aggregate(ranked, by, n_rows="sum(n)", **picks, _slices=f"sequence(min({SLICE}), max({SLICE}))")
+    ranks_taken, last_rank = col(f"{COPIES}_before") + col(COPIES), col(f"{COPIES}_total") - 1
+
+    def at_rank(rank: Column) -> Column:
+        return F.min(F.when(ranks_taken > rank, col(value)))
+
+    def quantile(share: float) -> Column:
+        position = last_rank * float(share)
+        low, high = at_rank(F.floor(position)), at_rank(F.ceil(position))
+        return low + (high - low) * F.max(position - F.floor(position))
+
+    ranked = running_totals(counts, by, [value], [COPIES])
+    return ranked.groupBy(*cols(by)).agg(
+        F.sum(COPIES).alias("n_rows"),
+        *(quantile(share).alias(name) for name, share in quantiles.items()),
+        F.sequence(F.min(SLICE), F.max(SLICE)).alias("slices"),
+    )

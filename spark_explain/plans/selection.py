@@ -1,117 +1,166 @@
 """Exact order statistics of a few large groups, without sorting or shuffling their rows.
 
 Each scan counts the values in narrow buckets and keeps the buckets that hold a wanted rank. The next
-scan divides only those. Two scans settle millions of rows, and four settle trillions.
+scan divides only those. Two scans settle millions of rows, and three or four settle trillions.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
-from spark_explain.functions.expressions import finite_or_null, quote, stack
+from spark_explain.functions import sql
+from spark_explain.functions.columns import ColumnOrName, col, cols
 from spark_explain.plans.batches import to_arrays
-from spark_explain.plans.layout import aggregate, arrow_bounded, local_frame
+from spark_explain.plans.bounded import arrow_bounded, local_frame, row_keys
+from spark_explain.plans.lookup import join_null_safe
 
-MAX_BUCKETS = 2_000_000
-SUBDIVISIONS = 2048
+Group = tuple
 
-# Bucket numbers that rise with the value: steps of under 1% for any double, even steps for a hash.
-BY_MAGNITUDE = "IF(value = 0, 0L, IF(value < 0, -1, 1) * floor((ln(abs(value)) + 746) * 128))"
-BY_LEADING_BITS = "shiftright(value, 55)"
-_WITHIN_BRACKET = f"floor((value - low) / (high - low) * {SUBDIVISIONS})"
+MAX_BUCKETS = 500_000
 
 
-class _Buckets(NamedTuple):
-    """Consecutive non-empty buckets of one group; ``ends`` holds the rank after each."""
+def by_magnitude(value: Column) -> Column:
+    """Buckets for any doubles: their numbers rise with the value, in steps of under 1%."""
+    return F.zeroifnull(F.sign(value).cast("long") * F.floor((F.log(F.abs(value)) + 746) * 128))
+
+
+def by_leading_bits(value: Column) -> Column:
+    """1,024 even buckets for 64-bit hashes."""
+    return F.shiftright(value, 54)
+
+
+class _Bracket(NamedTuple):
+    """A group's values from ``low`` to ``high``, which take the ranks from ``start`` up to ``end``.
 
+    They all lie in the same ``bucket`` of the first scan.
+    """
+
+    group: Group
+    bucket: int
+    low: float
+    high: float
     start: int
+    end: int
+
+
+class _Buckets(NamedTuple):
+    """Consecutive non-empty buckets; ``ends`` holds the number of values up to the end of each."""
+
     ends: np.ndarray
+    numbers: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
 
-
-def _count_buckets(rows: DataFrame, bucket: str) -> dict[Hashable, _Buckets]:
-    bucketed = rows.selectExpr("part", "value", f"{bucket} AS bucket")
-    counts = aggregate(bucketed, ["part", "bucket"], n="count(*)", low="min(value)", high="max(value)")
-    table = arrow_bounded(counts, MAX_BUCKETS, "buckets; there are too many groups").sort_by("bucket")
-    positions = defaultdict(list)
-    for position, part in enumerate(table["part"].to_pylist()):
-        positions[part if not isinstance(part, dict) else tuple(part.values())].append(position)
-    sizes, lows, highs = to_arrays(table.select(["n", "low", "high"]).columns)
-    return {part: _Buckets(0, np.cumsum(sizes[at]), lows[at], highs[at]) for part, at in positions.items()}
+    def around(self, group: Group, rank: int, offset: int = 0) -> _Bracket:
+        """The bucket that holds ``rank``, if ``offset`` values come before the first."""
+        at = np.searchsorted(self.ends, rank - offset, side="right")
+        start, end = offset + int(self.ends[at - 1] if at else 0), offset + int(self.ends[at])
+        return _Bracket(group, self.numbers[at].item(), self.lows[at].item(), self.highs[at].item(), start, end)
 
 
 def order_statistics(
-    rows: DataFrame,
-    wanted: Callable[[dict[Hashable, int]], Mapping[Hashable, Iterable[int]]],
-    first_bucket: str = BY_MAGNITUDE,
-) -> tuple[dict[Hashable, int], dict[tuple[Hashable, int], float]]:
-    """The size of each ``part`` of ``rows``, and its ``value`` at chosen ranks, counted from 0.
-
-    ``wanted`` maps the sizes to the ranks. Null values are ignored; a struct ``part`` becomes a tuple.
+    df: DataFrame,
+    by: Sequence[str],
+    value: ColumnOrName,
+    wanted: Callable[[dict[Group, int]], Mapping[Group, Iterable[int]]],
+    weight: str | None = None,
+    bucket: Callable[[Column], Column] = by_magnitude,
+) -> tuple[dict[Group, int], dict[tuple[Group, int], float]]:
+    """The size of each group, and its ``value`` at chosen ranks, counted from 0.
+
+    ``wanted`` maps the sizes to the ranks. A row counts ``weight`` times, and null values are ignored.
     """
-    rows = rows.where("value IS NOT NULL")
-    first = _count_buckets(rows, first_bucket)
-    sizes = {part: int(buckets.ends[-1]) for part, buckets in first.items()}
-    pending = [(part, rank, first[part]) for part, ranks in wanted(sizes).items() for rank in set(ranks)]
-    part_type, value_type = rows.schema["part"].dataType, rows.schema["value"].dataType
-    schema = StructType().add("bracket", IntegerType()).add("of", part_type).add("low", value_type).add("high", value_type)
+    rows = (
+        df.select(*cols(by), col(value).alias("_value"), (col(weight) if weight else F.lit(1)).alias("_weight"))
+        .where("_value IS NOT NULL")
+        .withColumn("_bucket", bucket(col("_value")))
+    )
+    first = _count_buckets(rows, by, col("_bucket"))
+    sizes = {group: int(buckets.ends[-1]) for group, buckets in first.items()}
+    pending = {(rank, first[group].around(group, rank)) for group, ranks in wanted(sizes).items() for rank in ranks}
     found = {}
     while pending:
-        brackets = defaultdict(list)
-        for part, rank, buckets in pending:
-            at = np.searchsorted(buckets.ends, rank - buckets.start, side="right")
-            start, end = buckets.start + int(buckets.ends[at - 1] if at else 0), buckets.start + int(buckets.ends[at])
-            low, high = buckets.lows[at].item(), buckets.highs[at].item()
-            if rank == start or low == high:
-                found[part, rank] = low
-            elif rank == end - 1:
-                found[part, rank] = high
+        unsettled = defaultdict(list)
+        for rank, bracket in pending:
+            if rank == bracket.start or bracket.low == bracket.high:
+                found[bracket.group, rank] = bracket.low
+            elif rank == bracket.end - 1:
+                found[bracket.group, rank] = bracket.high
             else:
-                brackets[part, start, low, high].append(rank)
-        if not brackets:
-            break
-        bounds = [(number, part, low, high) for number, (part, _, low, high) in enumerate(brackets)]
-        inside = rows.join(
-            F.broadcast(local_frame(rows.sparkSession, bounds, schema)),
-            F.expr("part <=> `of` AND value >= low AND value <= high"),
-        )
-        finer = _count_buckets(inside.selectExpr("bracket AS part", "value", "low", "high"), _WITHIN_BRACKET)
-        pending = [
-            (part, rank, finer[number]._replace(start=start))
-            for number, ((part, start, _, _), ranks) in enumerate(brackets.items())
-            for rank in ranks
-        ]
+                unsettled[bracket].append(rank)
+        finer = _subdivide(rows, by, list(unsettled)) if unsettled else {}
+        pending = {
+            (rank, buckets.around(bracket.group, rank, bracket.start))
+            for bracket, buckets in finer.items()
+            for rank in unsettled[bracket]
+        }
     return sizes, found
 
 
-def few_group_quantiles(rows: DataFrame, shares: Sequence[float]) -> dict[Hashable, list[float]]:
-    """Exact, linearly interpolated quantiles of ``value`` for each ``part`` that has one."""
-
-    def neighbours(size: int) -> list[int]:
-        return [bound(share * (size - 1)) for share in shares for bound in (math.floor, math.ceil)]
-
-    sizes, values = order_statistics(rows, lambda sizes: {part: neighbours(size) for part, size in sizes.items()})
-
-    def interpolate(part: Hashable, position: float) -> float:
-        low, high = values[part, math.floor(position)], values[part, math.ceil(position)]
+def _count_buckets(rows: DataFrame, by: Sequence[str], bucket: Column) -> dict[Group, _Buckets]:
+    counts = rows.groupBy(*cols(by), bucket.alias("_part")).agg(
+        F.sum("_weight").alias("_size"),
+        F.max("_bucket").alias("_number"),
+        F.min("_value").alias("_least"),
+        F.max("_value").alias("_greatest"),
+    )
+    table = arrow_bounded(counts, MAX_BUCKETS, "buckets; there are too many groups").sort_by("_least")
+    positions = defaultdict(list)
+    for position, group in enumerate(row_keys(table, by)):
+        positions[group].append(position)
+    sizes, numbers, lows, highs = to_arrays(table.columns[-4:])
+    return {group: _Buckets(sizes[at].cumsum(), numbers[at], lows[at], highs[at]) for group, at in positions.items()}
+
+
+def _subdivide(rows: DataFrame, by: Sequence[str], brackets: Sequence[_Bracket]) -> dict[_Bracket, _Buckets]:
+    """One scan that cuts each bracket into even steps, or into single values once few are left."""
+    keys, kind = [*by, "_bucket"], rows.schema["_value"].dataType
+    schema = StructType([rows.schema[name] for name in keys]).add("_low", kind).add("_high", kind).add("_no", "long")
+    bounds = [(*each.group, each.bucket, each.low, each.high, at) for at, each in enumerate(brackets)]
+    value, low, high = cols(["_value", "_low", "_high"])
+    nearby = join_null_safe(rows, F.broadcast(local_frame(rows.sparkSession, bounds, schema)), keys, "inner")
+    if sum(each.end - each.start for each in brackets) <= MAX_BUCKETS:
+        step = value
+    else:
+        step = F.floor((value - low) / (high - low) * max(MAX_BUCKETS // len(brackets) - 1, 1))
+    counted = _count_buckets(nearby.where(value.between(low, high)), ["_no"], step)
+    return {brackets[at]: buckets for (at,), buckets in counted.items()}
+
+
+def few_group_quantiles(
+    df: DataFrame, by: Sequence[str], value: ColumnOrName, shares: Sequence[float], weight: str | None = None
+) -> dict[Group, list[float]]:
+    """Exact, linearly interpolated quantiles of ``value`` for each group that has one."""
+
+    def neighbours(sizes: dict[Group, int]) -> dict[Group, list[int]]:
+        return {
+            group: [bound(share * (size - 1)) for share in shares for bound in (math.floor, math.ceil)]
+            for group, size in sizes.items()
+        }
+
+    sizes, values = order_statistics(df, by, value, neighbours, weight)
+
+    def interpolate(group: Group, position: float) -> float:
+        low, high = values[group, math.floor(position)], values[group, math.ceil(position)]
         return low + (high - low) * (position - math.floor(position))
 
-    return {part: [interpolate(part, share * (size - 1)) for share in shares] for part, size in sizes.items()}
+    return {group: [interpolate(group, share * (size - 1)) for share in shares] for group, size in sizes.items()}
 
 
-def column_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float]]:
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float], weight: str | None = None
+) -> dict[str, list[float]]:
     """Exact quantiles of the finite values of each column that has one."""
     if not columns:
         return {}
-    cells = [(str(number), finite_or_null(quote(column))) for number, column in enumerate(columns)]
-    found = few_group_quantiles(df.selectExpr(stack(cells, ["part", "value"])), shares)
-    return {columns[number]: values for number, values in found.items()}
+    cells = sql.stack(((str(at), sql.finite_or_null(name)) for at, name in enumerate(columns)), ["_at", "_cell"])
+    found = few_group_quantiles(df.selectExpr("*", cells), ["_at"], "_cell", shares, weight)
+    return {columns[at]: quantiles for (at,), quantiles in found.items()}

@@ -1,62 +1,65 @@
-"""Summaries of Shapley values, for plots, audits and debugging."""
+"""Summaries of Shapley values of the stored wage models, for plots, audits and debugging."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from spark_explain import datasets
-from spark_explain.datasets import KEY
+from spark_explain.datasets import AREA, KEY
 from spark_explain.operators import attributions
-from spark_explain.operators.shapley import Background, explain, explain_terms
+from spark_explain.operators.explanation import Background
+from spark_explain.operators.shapley import explain, explain_distinct, explain_terms
 from spark_explain.plans.layout import spread
-from spark_explain.queries.explaining import explain_wages
+from spark_explain.recipes import boosted_wage_setting, explain_wages, explain_wages_by_path
+
+SENSITIVE_FEATURES = ("sex", "race")
 
 
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's mean absolute contribution to the stored boosted model, largest first."""
-    return attributions.mean_contributions(explain_wages(spark, data_dir, [])).drop("mean_phi")
+    """Each feature's mean absolute contribution to the boosted wage: a global view made of local ones."""
+    explanation = explain_distinct(*boosted_wage_setting(spark, data_dir))
+    return attributions.mean_contributions(explanation).drop("mean_phi")
 
 
 def shap_abs_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box statistics of those absolute contributions, with whiskers so long that they show the whole range."""
-    return attributions.abs_distribution(explain_wages(spark, data_dir, []), whisker=100)
+    """Box statistics of the absolute contributions to the boosted wage, with whiskers long enough for the tails.
+
+    They tell a feature that matters a little to everyone from one that matters greatly to a few.
+    """
+    return attributions.abs_distribution(explain_distinct(*boosted_wage_setting(spark, data_dir)), whisker=100)
 
 
 def shap_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each respondent, the stored ridge model's nine largest terms and the rest, from mean score to own score."""
-    rows = datasets.wage_survey(spark, data_dir)
-    explanation = explain_terms(datasets.wage_ridge(spark, data_dir), spread(rows, KEY), [KEY], Background(rows))
-    return attributions.waterfall(explanation)
+    """For each respondent, the ridge model's nine largest terms and the rest, from mean score to own score."""
+    model, rows = datasets.wage_ridge(spark, data_dir), datasets.respondents(spark, data_dir)
+    return attributions.waterfall(explain_terms(model, spread(rows, KEY), [KEY], Background(rows)))
 
 
 def shap_force(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each respondent, what pushes the boosted prediction up and down, as stacked segments."""
+    """For each respondent, what pushes the boosted wage up and down, as stacked segments."""
     return attributions.force_segments(explain_wages(spark, data_dir, [KEY]))
 
 
 def shap_beeswarm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every contribution beside how high its feature's value is."""
-    return attributions.beeswarm(explain_wages(spark, data_dir, [KEY]))
+    """Every contribution to the boosted wage beside how high its feature's value is, which shows its direction."""
+    model, rows, background = boosted_wage_setting(spark, data_dir)
+    explanation = explain(model, spread(rows, KEY), [KEY], background)
+    return attributions.beeswarm(explanation, summary=explain_distinct(model, rows, background))
 
 
 def shap_importance_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which features drive the boosted predictions in each area."""
-    return attributions.mean_contributions(explain_wages(spark, data_dir, ["area_id"], with_background=False), ["area_id"])
+    """Which features drive the boosted wage in each area, by their mean path-dependent contribution."""
+    return attributions.mean_contributions(explain_wages_by_path(spark, data_dir, [AREA]), by=[AREA])
 
 
 def sensitive_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By sex and by race: how much the feature moves the boosted prediction, and how large the errors are."""
-    sensitive = ["sex", "race"]
-    explanation = explain_wages(spark, data_dir, [*sensitive, "wage"])
-    known = explanation.frame.selectExpr("*", f"{datasets.KNOWN_WAGE} AS known_wage")
-    return attributions.level_audit(replace(explanation, frame=known), sensitive, "known_wage")
+    """By sex and by race: how much that feature moves the boosted wage, and how large the model's errors are."""
+    explanation = explain_wages(spark, data_dir, [*SENSITIVE_FEATURES, "wage"])
+    return attributions.level_audit(explanation, SENSITIVE_FEATURES, datasets.known_wage())
 
 
 def worst_errors_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's five worst boosted predictions, with the feature that contributed most to each."""
-    model = datasets.wage_boost(spark, data_dir)
-    rows = datasets.table(spark, data_dir, "wage_survey", datasets.HAS_WAGE)
-    worst = attributions.worst_errors(model, rows, KEY, ["area_id"], "wage", size=5)
-    return attributions.top_feature(explain(model, worst, [KEY, "area_id", "error_rank", "wage", "prediction"]))
+    model, rows = datasets.wage_boost(spark, data_dir), spread(datasets.wage_earners(spark, data_dir), KEY)
+    worst = attributions.worst_errors(model, rows, KEY, [AREA], "wage", size=5)
+    return attributions.top_feature(explain(model, worst, [KEY, AREA, "error_rank", "wage", "prediction"]))

@@ -1,84 +1,74 @@
-"""Distributions of features, targets and predictions."""
+"""Distributions of features, targets and predictions, reduced to tables small enough to plot."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spark_explain import datasets
-from spark_explain.datasets import BOOSTING_SEED, HAS_WAGE, KEY, LINEAR_SEED
-from spark_explain.functions.expressions import level_text
-from spark_explain.operators import bands, summaries, tree_statistics
+from spark_explain.datasets import AREA, BOOSTING_SEED, KEY
+from spark_explain.functions.columns import level_text
+from spark_explain.operators import bands, boxes, summaries, tree_statistics
 from spark_explain.operators.logistic import fit_logistic
 from spark_explain.operators.sampling import IS_TRAIN, hash_split
-from spark_explain.sources.tables import read_table
+from spark_explain.plans.layout import spread
 
 TOP_WAGE_BIN = 27
 
 _WAGE_AND_NUMBERS = ("wage", *datasets.WAGE_NUMBERS)
 
 
-def _with_wage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return HAS_WAGE.usable(datasets.wage_survey(spark, data_dir))
-
-
-def _complete_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    complete = datasets.COMPLETE_ANSWERS.usable(datasets.wage_survey(spark, data_dir))
-    return hash_split(complete, KEY, LINEAR_SEED).where(IS_TRAIN)
-
-
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts of the wages of every area."""
-    return summaries.box_stats(_with_wage(spark, data_dir), ["area_id"], "wage")
+    return boxes.box_stats(datasets.wage_earners(spark, data_dir), [AREA], "wage")
 
 
 def box_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched box statistics of every census number within each income class."""
-    labelled = datasets.table(spark, data_dir, "census_income", datasets.HAS_INCOME_CLASS)
-    return summaries.approx_box_stats(labelled, ["income_class"], datasets.CENSUS_NUMBERS)
+    """Box statistics of every census number within each income class, with quartiles from sketches."""
+    labelled = datasets.HAS_INCOME_CLASS.usable(datasets.census(spark, data_dir))
+    return boxes.approx_box_stats(spread(labelled, KEY), ["income_class"], datasets.CENSUS_NUMBERS)
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The density of the training wages in 30 equal bins."""
-    return summaries.histogram(hash_split(_with_wage(spark, data_dir), KEY, BOOSTING_SEED).where(IS_TRAIN), "wage")
+    """The density of the training wages in 30 equal bins, which puts an absolute error into proportion."""
+    train = hash_split(datasets.wage_earners(spark, data_dir), KEY, BOOSTING_SEED).where(IS_TRAIN)
+    return summaries.histogram(train, "wage")
 
 
 def joint_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joint and marginal counts of experience and wage in each sector."""
-    rows = _with_wage(spark, data_dir).selectExpr(f"{level_text('sector')} AS sector", "experience", "wage")
+    rows = datasets.wage_earners(spark, data_dir).withColumn("sector", level_text("sector"))
     return summaries.joint_distribution(rows, ["sector"], "experience", "wage")
 
 
 def regression_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line of wage on education, with a 95% band from 1,000 resamples."""
-    return bands.regression_band(_with_wage(spark, data_dir), "education", "wage")
+    """The least-squares line of wage on education, with a 95% band from 1,000 resamples."""
+    return bands.regression_band(datasets.wage_earners(spark, data_dir), "education", "wage")
 
 
 def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth densities of the wage and the three numbers over the training rows."""
-    return summaries.kernel_density(_complete_training_rows(spark, data_dir), _WAGE_AND_NUMBERS)
+    """Smooth densities of wage, education, experience and age over the training rows."""
+    return summaries.kernel_density(datasets.complete_answers(spark, data_dir).where(IS_TRAIN), _WAGE_AND_NUMBERS)
 
 
 def pairwise_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A line and a correlation for each pair of those columns, which exposes collinear features."""
-    return summaries.pairwise_regression(_complete_training_rows(spark, data_dir), _WAGE_AND_NUMBERS)
+    """A line and a correlation for each pair among wage and the three numbers, which exposes collinear features."""
+    return summaries.pairwise_regression(datasets.complete_answers(spark, data_dir).where(IS_TRAIN), _WAGE_AND_NUMBERS)
 
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted wages of the stored ridge model, counted in cells of one unit."""
-    predicted = datasets.wage_ridge(spark, data_dir).transform(_with_wage(spark, data_dir))
+    predicted = datasets.wage_ridge(spark, data_dir).transform(datasets.wage_earners(spark, data_dir))
     return summaries.predicted_vs_actual(predicted, "wage", "prediction", TOP_WAGE_BIN)
 
 
 def decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a logistic model on age and schooling predicts each income class, over each side's range."""
-    rows = hash_split(datasets.COMPLETE_CENSUS.usable(read_table(spark, data_dir, "census_income")), KEY, LINEAR_SEED)
+    rows = datasets.complete_census(spark, data_dir)
     model = fit_logistic(rows.where(IS_TRAIN), ("age", "education_num"), "income_class", datasets.INCOME_CLASSES)
     return summaries.decision_grid(model, rows, ["split"])
 
 
 def tree_node_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule of every node of the stored boosted model, with the count, mean and variance of the wages there."""
-    rows = datasets.table(spark, data_dir, "wage_survey", HAS_WAGE)
-    return tree_statistics.node_statistics(datasets.wage_boost(spark, data_dir), rows, "wage").withColumnRenamed(
-        "mean", "mean_wage"
-    )
+    model, rows = datasets.wage_boost(spark, data_dir), spread(datasets.wage_earners(spark, data_dir), KEY)
+    return tree_statistics.node_statistics(model, rows, "wage").withColumnRenamed("mean", "mean_wage")

@@ -2,87 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from spark_explain import datasets
-from spark_explain.datasets import BOOSTING_SEED, KEY, LINEAR_SEED
-from spark_explain.functions.expressions import add, finite_or_null, snap
+from spark_explain.datasets import BOOSTING_SEED, KEY, SEED, WAGE_CATEGORIES, WAGE_INDICATOR_ORDER, WAGE_NUMBERS
+from spark_explain.functions.columns import finite_or_null, snap
 from spark_explain.operators import features
 from spark_explain.operators.features import ColumnTransform, MeanImpute, OneHot, Ordinal, Passthrough, StandardScale
 from spark_explain.operators.sampling import IS_TRAIN, hash_split
+from spark_explain.operators.vocabulary import Vocabulary, sparse_one_hot
 from spark_explain.sources.tables import read_table
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each respondent's active level indicators, and the columns whose level no training row has."""
-    rows = hash_split(datasets.wage_survey(spark, data_dir), KEY, LINEAR_SEED)
-    return features.sparse_one_hot(rows.where(IS_TRAIN), rows, datasets.WAGE_INDICATOR_ORDER, [KEY, "split"])
+    rows = hash_split(datasets.respondents(spark, data_dir), KEY, SEED)
+    return sparse_one_hot(rows.where(IS_TRAIN), rows, WAGE_INDICATOR_ORDER, keep=[KEY, "split"])
 
 
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted training codes of the passengers' categories, and of the tickets, whose number grows with the table."""
     columns = [*datasets.PASSENGER_CATEGORIES, "ticket"]
     # Copies change no vocabulary, so it is learned without first removing them.
-    train = hash_split(read_table(spark, data_dir, "passengers"), KEY, LINEAR_SEED).where(IS_TRAIN)
-    rows = hash_split(datasets.passengers(spark, data_dir, columns), KEY, LINEAR_SEED)
-    return features.Vocabulary(train, columns).encode(rows).drop(*columns)
+    train = hash_split(read_table(spark, data_dir, "passengers"), KEY, SEED).where(IS_TRAIN)
+    rows = hash_split(datasets.passengers(spark, data_dir, columns), KEY, SEED)
+    return Vocabulary(train, columns).encode(rows).drop(*columns)
 
 
 def mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passengers' numbers with missing ones filled by the training mean, and how many were."""
     numbers = datasets.PASSENGER_NUMBERS
-    rows = hash_split(datasets.passengers(spark, data_dir, numbers), KEY, LINEAR_SEED)
-    n_missing = add([f"IF({finite_or_null(name)} IS NULL, 1L, 0L)" for name in numbers])
-    design = ColumnTransform(MeanImpute(numbers)).fit(rows.where(IS_TRAIN))
-    return design.transform(rows.selectExpr("*", f"{n_missing} AS n_missing")).select(KEY, "split", *numbers, "n_missing")
+    n_missing = sum(finite_or_null(name).isNull().cast("long") for name in numbers)
+    rows = hash_split(datasets.passengers(spark, data_dir, numbers), KEY, SEED).withColumn("n_missing", n_missing)
+    filled = ColumnTransform(MeanImpute(numbers)).fit(rows.where(IS_TRAIN)).transform(rows)
+    return filled.select(KEY, "split", *numbers, "n_missing")
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The census numbers in training standard deviations from the training mean."""
-    numbers = datasets.CENSUS_NUMBERS
-    rows = hash_split(read_table(spark, data_dir, "census_income"), KEY, LINEAR_SEED)
+    numbers, rows = datasets.CENSUS_NUMBERS, hash_split(datasets.census(spark, data_dir), KEY, SEED)
     scaled = ColumnTransform(StandardScale(numbers)).fit(rows.where(IS_TRAIN)).transform(rows)
-    return scaled.selectExpr(KEY, "split", *(f"{snap(name)} AS {name}" for name in numbers))
-
-
-def _complete_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hash_split(datasets.COMPLETE_ANSWERS.usable(datasets.wage_survey(spark, data_dir)), KEY, LINEAR_SEED)
+    return scaled.select(KEY, "split", *(snap(name).alias(name) for name in numbers))
 
 
 def column_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level indicators followed by standardised numbers, as one list whose metadata names its elements."""
-    rows = _complete_answers(spark, data_dir)
-    transform = ColumnTransform(OneHot(datasets.WAGE_INDICATOR_ORDER), StandardScale(datasets.WAGE_NUMBERS))
-    return transform.fit(rows.where(IS_TRAIN)).as_array(rows, [KEY, "split"])
+    rows = datasets.complete_answers(spark, data_dir)
+    transform = ColumnTransform(OneHot(WAGE_INDICATOR_ORDER), StandardScale(WAGE_NUMBERS))
+    return transform.fit(rows.where(IS_TRAIN)).as_array(rows, keep=[KEY, "split"])
 
 
 def feature_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample deviation of every indicator and unscaled number, which shows why raw weights do not compare."""
-    train = _complete_answers(spark, data_dir).where(IS_TRAIN)
-    design = ColumnTransform(OneHot(datasets.WAGE_INDICATOR_ORDER), Passthrough(datasets.WAGE_NUMBERS)).fit(train)
+    train = datasets.complete_answers(spark, data_dir).where(IS_TRAIN)
+    design = ColumnTransform(OneHot(WAGE_INDICATOR_ORDER), Passthrough(WAGE_NUMBERS)).fit(train)
     return features.feature_spread(design, train)
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later deliveries as a tree model would see them, coded with the levels of the earlier training rows."""
-    train = hash_split(datasets.wage_survey(spark, data_dir), KEY, BOOSTING_SEED).where(IS_TRAIN)
-    design = ColumnTransform(Ordinal(datasets.WAGE_CATEGORIES), Passthrough(datasets.WAGE_NUMBERS)).fit(train)
-    return design.as_long(datasets.deliveries(spark, data_dir), ["delivery_id"])
-
-
-def mllib_classifier_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scaling and an MLlib classifier as one ``Pipeline``: each row's named design columns and its probability."""
-    numbers = list(datasets.CENSUS_NUMBERS)
-    usable = datasets.table(spark, data_dir, "census_income", datasets.COMPLETE_CENSUS)
-    rows = hash_split(usable, KEY, LINEAR_SEED).selectExpr(KEY, "split", *numbers, "double(income_class = 'upper') AS label")
-    stages = [
-        ColumnTransform(StandardScale(numbers)),
-        VectorAssembler(inputCols=numbers, outputCol="features"),
-        LogisticRegression(),
-    ]
-    scored = Pipeline(stages=stages).fit(rows.where(IS_TRAIN)).transform(rows)
-    return scored.select(KEY, "split", *numbers, vector_to_array("probability")[1].alias("probability"))
+    train = hash_split(datasets.respondents(spark, data_dir), KEY, BOOSTING_SEED).where(IS_TRAIN)
+    design = ColumnTransform(Ordinal(WAGE_CATEGORIES), Passthrough(WAGE_NUMBERS)).fit(train)
+    return design.as_long(datasets.deliveries(spark, data_dir), keep=[datasets.DELIVERY])

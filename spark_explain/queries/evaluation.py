@@ -1,126 +1,126 @@
-"""Applying stored models to whole tables, and scoring them."""
+"""Applying stored models to whole tables, and scoring them. An explanation is only as good as its model."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spark_explain import datasets
-from spark_explain.datasets import BOOSTING_SEED, HAS_WAGE, INCOME_CLASSES, KEY
+from spark_explain.datasets import AREA, BOOSTING_SEED, INCOME_CLASSES, KEY
 from spark_explain.functions import metrics
-from spark_explain.functions.expressions import literal
+from spark_explain.functions.columns import col
+from spark_explain.models.base import Model
 from spark_explain.operators import scoring
+from spark_explain.operators.ranking import stack_results
 from spark_explain.operators.sampling import hash_split
-from spark_explain.plans.layout import aggregate, spread, together
+from spark_explain.operators.scoring import classify, overall_and_by, predict_each
+from spark_explain.plans.layout import spread, together
 from spark_explain.sources.published import Output
-from spark_explain.sources.tables import read_table
 
-_BY_AREA = ["scope", "area_id"]
+
+def _wage_models(spark: SparkSession, data_dir: str) -> list[Model]:
+    return together(spark, lambda: datasets.wage_ridge(spark, data_dir), lambda: datasets.wage_boost(spark, data_dir))
 
 
 def predict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every respondent's wage by the stored ridge and boosted models, written to ``predictions``."""
-    rows = datasets.table(spark, data_dir, "wage_survey")
-    rows = datasets.wage_ridge(spark, data_dir).transform(rows, "ridge_wage")
-    rows = datasets.wage_boost(spark, data_dir).transform(rows, "boost_wage")
-    return Output(spark, output, "predict").publish("predictions", rows.select(KEY, "ridge_wage", "boost_wage"))
+    ridge, boost = _wage_models(spark, data_dir)
+    rows = spread(datasets.respondents(spark, data_dir), KEY)
+    predicted = boost.transform(ridge.transform(rows, "ridge_wage"), "boost_wage")
+    return Output(spark, output, "predict").publish("predictions", predicted.select(KEY, "ridge_wage", "boost_wage"))
 
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class and its probability for every row of three tables, by three kinds of stored model."""
     requests = {
-        "income_logit": lambda: (datasets.income_logit(spark, data_dir), read_table(spark, data_dir, "census_income")),
-        "species_softmax": lambda: (datasets.species_softmax(spark, data_dir), read_table(spark, data_dir, "flowers")),
-        "survival_forest": lambda: (
-            datasets.survival_forest(spark, data_dir),
-            datasets.passengers(spark, data_dir, datasets.PASSENGER_FEATURES),
+        "income_logit": lambda: classify(datasets.income_logit(spark, data_dir), datasets.census(spark, data_dir)),
+        "species_softmax": lambda: classify(
+            datasets.species_softmax(spark, data_dir), datasets.flowers(spark, data_dir)
+        ),
+        "survival_forest": lambda: classify(
+            datasets.survival_forest(spark, data_dir), datasets.passengers(spark, data_dir)
         ),
     }
-    classified = (
-        scoring.classify(model, rows).selectExpr(f"{literal(name)} AS model_name", KEY, "predicted", "probability")
-        for name, (model, rows) in zip(requests, together(spark, *requests.values()))
-    )
-    return reduce(DataFrame.union, classified)
+    verdicts = (rows.select(KEY, "predicted", "probability") for rows in together(spark, *requests.values()))
+    return stack_results(dict(zip(requests, verdicts)), "model_name")
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forest's share of correct predictions, overall and by passenger class."""
-    labelled = datasets.HAS_OUTCOME.usable(datasets.passengers(spark, data_dir))
-    classified = scoring.classify(datasets.survival_forest(spark, data_dir), labelled)
-    truth = "CAST(survived AS STRING)"
-    return aggregate(
-        scoring.with_overall(classified, "pclass", "pclass"),
-        ["scope", "pclass"],
-        n_rows="count(*)",
-        n_correct=metrics.n_correct(truth, "predicted"),
-        accuracy=metrics.accuracy(truth, "predicted"),
+    classified = classify(datasets.survival_forest(spark, data_dir), datasets.labelled_passengers(spark, data_dir))
+    truth = col("survived").cast("string")
+    return overall_and_by(
+        classified,
+        "pclass",
+        "pclass",
+        F.count("*").alias("n_rows"),
+        metrics.n_correct(truth, "predicted").alias("n_correct"),
+        metrics.accuracy(truth, "predicted").alias("accuracy"),
     )
 
 
 def balanced_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored income model's recall of each class and their mean, overall and by area."""
-    labelled = datasets.HAS_INCOME_CLASS.usable(read_table(spark, data_dir, "census_income"))
-    classified = scoring.classify(datasets.income_logit(spark, data_dir), labelled)
-    return aggregate(
-        scoring.with_overall(classified, "area_id", "area"),
-        _BY_AREA,
-        n_rows="count(*)",
-        **{f"recall_{name}": metrics.recall("income_class", "predicted", name) for name in INCOME_CLASSES},
-        balanced_accuracy=metrics.balanced_accuracy("income_class", "predicted", INCOME_CLASSES),
+    """The stored income model's recall of each class and their mean, overall and by area.
+
+    Most people are in the lower class, so plain accuracy would flatter a model that ignores the upper one.
+    """
+    labelled = datasets.HAS_INCOME_CLASS.usable(datasets.census(spark, data_dir))
+    return overall_and_by(
+        classify(datasets.income_logit(spark, data_dir), labelled),
+        AREA,
+        "area",
+        F.count("*").alias("n_rows"),
+        *(metrics.recall("income_class", "predicted", name).alias(f"recall_{name}") for name in INCOME_CLASSES),
+        metrics.balanced_accuracy("income_class", "predicted", INCOME_CLASSES).alias("balanced_accuracy"),
     )
 
 
-def _wage_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both stored models' predictions for the rows with a wage, once by area and once overall."""
-    models = {"wage_ridge": datasets.wage_ridge(spark, data_dir), "wage_boost": datasets.wage_boost(spark, data_dir)}
-    predicted = scoring.predict_each(models, datasets.table(spark, data_dir, "wage_survey", HAS_WAGE), ["area_id", "wage"])
-    return scoring.with_overall(predicted, "area_id", "area")
+def _score_wage_models(spark: SparkSession, data_dir: str, *scores: Column) -> DataFrame:
+    models = dict(zip(("wage_ridge", "wage_boost"), _wage_models(spark, data_dir)))
+    rows = spread(datasets.wage_earners(spark, data_dir), KEY)
+    predicted = predict_each(models, rows, keep=[AREA, "wage"], label="model_name")
+    return overall_and_by(predicted, AREA, "area", F.count("*").alias("n_rows"), *scores, within=["model_name"])
 
 
 def regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute error, percentage error and R-squared of both stored wage models, overall and by area."""
-    return aggregate(
-        _wage_predictions(spark, data_dir),
-        ["model_name", *_BY_AREA],
-        n_rows="count(*)",
-        mae=metrics.mean_abs_error("wage", "prediction"),
-        mape=metrics.mean_abs_pct_error("wage", "prediction"),
-        r2=metrics.r2("wage", "prediction"),
+    return _score_wage_models(
+        spark,
+        data_dir,
+        metrics.mean_abs_error("wage", "prediction").alias("mae"),
+        metrics.mean_abs_pct_error("wage", "prediction").alias("mape"),
+        metrics.r2("wage", "prediction").alias("r2"),
     )
 
 
-def _boosted_score_by_split(spark: SparkSession, data_dir: str, **score: str) -> DataFrame:
-    rows = hash_split(spread(HAS_WAGE.usable(datasets.wage_survey(spark, data_dir)), KEY), KEY, BOOSTING_SEED)
-    return aggregate(datasets.wage_boost(spark, data_dir).transform(rows), ["split"], n_rows="count(*)", **score)
+def median_abs_error_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median absolute error of both stored wage models, overall and by area, from sketches in one pass."""
+    median = metrics.approx_median_abs_error("wage", "prediction")
+    return _score_wage_models(spark, data_dir, median.alias("median_error"))
 
 
-def mean_abs_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored boosted model's mean absolute error on each side of the split."""
-    return _boosted_score_by_split(spark, data_dir, mae=metrics.mean_abs_error("wage", "prediction"))
+def median_abs_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ridge model's exact median absolute error in wage units, overall and by area."""
+    predicted = datasets.wage_ridge(spark, data_dir).transform(datasets.wage_earners(spark, data_dir))
+    return scoring.median_abs_error(predicted, AREA, "area", "wage", "prediction")
 
 
-def mean_abs_pct_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Its mean absolute error in percent of the wage, on each side."""
-    return _boosted_score_by_split(spark, data_dir, mape=metrics.mean_abs_pct_error("wage", "prediction"))
+def _score_boosted_by_split(spark: SparkSession, data_dir: str, score: Column) -> DataFrame:
+    rows = hash_split(spread(datasets.wage_earners(spark, data_dir), KEY), KEY, BOOSTING_SEED)
+    predicted = datasets.wage_boost(spark, data_dir).transform(rows)
+    return predicted.groupBy("split").agg(F.count("*").alias("n_rows"), score)
 
 
-def r_squared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of the wage's variance that it explains, on each side."""
-    return _boosted_score_by_split(spark, data_dir, r2=metrics.r2("wage", "prediction"))
+def mean_abs_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored boosted model's mean absolute error on each side of the split."""
+    return _score_boosted_by_split(spark, data_dir, metrics.mean_abs_error("wage", "prediction").alias("mae"))
 
 
-def median_abs_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ridge model's exact median absolute error in wage units, overall and by area."""
-    predicted = datasets.wage_ridge(spark, data_dir).transform(datasets.table(spark, data_dir, "wage_survey", HAS_WAGE))
-    return scoring.median_abs_error(scoring.with_overall(predicted, "area_id", "area"), _BY_AREA, "wage", "prediction")
+def mean_abs_pct_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored boosted model's mean absolute error in percent of the wage, on each side of the split."""
+    return _score_boosted_by_split(spark, data_dir, metrics.mean_abs_pct_error("wage", "prediction").alias("mape"))
 
 
-def median_abs_error_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median absolute error of both stored wage models from sketches, in one pass and without a sort."""
-    return aggregate(
-        _wage_predictions(spark, data_dir),
-        ["model_name", *_BY_AREA],
-        n_rows="count(*)",
-        median_error=metrics.approx_median_abs_error("wage", "prediction"),
-    )
+def r_squared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the wage's variance that the stored boosted model explains, on each side of the split."""
+    return _score_boosted_by_split(spark, data_dir, metrics.r2("wage", "prediction").alias("r2"))

@@ -1,157 +1,145 @@
-"""Shapley values for every row of a table."""
+"""Shapley values for every row of a table. A sampled background is 100 rows of the same table."""
 
 from __future__ import annotations
 
 import logging
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spark_explain import datasets
-from spark_explain.datasets import KEY, sampled_background
-from spark_explain.functions.expressions import add, literal, snap
+from spark_explain.datasets import KEY
+from spark_explain.functions.columns import col, snap
 from spark_explain.models.base import Model, PredictionFunction
-from spark_explain.operators import attributions, shapley
-from spark_explain.operators.features import ColumnTransform, MeanImpute, Ordinal
-from spark_explain.operators.shapley import Background, Explanation, Method, RefusedError, explain
-from spark_explain.plans.layout import aggregate, cut_lineage, local_frame, spread, together
-from spark_explain.sources.mllib import from_mllib
-from spark_explain.sources.tables import read_table
+from spark_explain.operators import attributions, losses
+from spark_explain.operators.explanation import Background, Method
+from spark_explain.operators.ranking import stack_results
+from spark_explain.operators.shapley import RefusedError, explain, explain_distinct
+from spark_explain.plans.bounded import local_frame
+from spark_explain.plans.layout import COPIES, spread, together
+from spark_explain.recipes import explain_wages, explain_wages_by_path
 
 log = logging.getLogger(__name__)
 
 
-def _long(explanation: Explanation, *columns: str, **extra: str) -> DataFrame:
-    """The explanation's keys, ``feature`` and ``columns``, with negligible contributions as 0."""
-    picked = (f"{snap(name)} AS {name}" if name in ("phi", "feature_value") else name for name in columns)
-    return explanation.long(**extra).selectExpr(*explanation.keep, "feature", *picked, *extra)
-
-
-def explain_wages(spark: SparkSession, data_dir: str, keep: list[str], with_background: bool = True) -> Explanation:
-    """The stored boosted model's score for every respondent, against the sampled background or against none."""
-    rows = datasets.wage_survey(spark, data_dir)
-    background = sampled_background(rows) if with_background else None
-    return explain(datasets.wage_boost(spark, data_dir), spread(rows, KEY), keep, background)
-
-
 def shap_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored income model's log-odds, explained against the whole census."""
-    rows = read_table(spark, data_dir, "census_income")
+    """The stored income model's log-odds for every person, explained against the whole census."""
+    rows = datasets.census(spark, data_dir)
     explanation = explain(datasets.income_logit(spark, data_dir), rows, [KEY], Background(rows))
-    return _long(explanation, "feature_value", "phi", "base_value")
+    return explanation.long().withColumn("feature_value", snap("feature_value"))
 
 
 def shap_tree_interventional(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored boosted model's score, with absent features taken from 100 sampled respondents."""
-    return _long(explain_wages(spark, data_dir, [KEY]), "feature_value", "phi", "base_value")
+    """The stored boosted model's wage for every respondent, with absent features taken from a sampled background."""
+    return explain_wages(spark, data_dir, [KEY]).long()
 
 
 def shap_tree_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same without a background: an absent feature follows both branches by their training counts."""
-    return _long(explain_wages(spark, data_dir, [KEY], with_background=False), "feature_value", "phi", "base_value")
+    """The boosted wage explained without a background: an absent feature follows both branches by training counts."""
+    return explain_wages_by_path(spark, data_dir, [KEY]).long()
 
 
 def shap_full_background(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with every respondent as background, still in time linear in the table."""
-    rows = datasets.table(spark, data_dir, "wage_survey")
-    return _long(explain(datasets.wage_boost(spark, data_dir), rows, [KEY], Background(rows)), "phi", "base_value")
+    """The boosted wage explained with every respondent as background, in time linear in the table.
+
+    These are the true interventional values, which a sampled background only estimates.
+    """
+    rows = spread(datasets.respondents(spark, data_dir), KEY)
+    return explain(datasets.wage_boost(spark, data_dir), rows, [KEY], Background(rows)).long().drop("feature_value")
 
 
 def shap_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class probability of the stored species model, treated as a black box, over all feature sets."""
-    rows = read_table(spark, data_dir, "flowers")
+    rows = datasets.flowers(spark, data_dir)
     black_box = PredictionFunction.of(datasets.species_softmax(spark, data_dir))
-    return _long(explain(black_box, spread(rows, KEY), [KEY], sampled_background(rows), Method.EXACT), "phi", "base_value")
+    background = Background.sample(rows, KEY, black_box.features)
+    return explain(black_box, spread(rows, KEY), [KEY], background, Method.EXACT).long().drop("feature_value")
 
 
 def shap_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ridge model's predicted wage, treated as a black box, over sampled feature orders."""
-    rows = datasets.wage_survey(spark, data_dir)
+    """The stored ridge model's predicted wage, treated as a black box, over sampled feature orders.
+
+    This is the method for a model with too many features to try every set of them.
+    """
+    rows = datasets.respondents(spark, data_dir)
     black_box = PredictionFunction.of(datasets.wage_ridge(spark, data_dir))
-    explanation = explain(black_box, spread(rows, KEY), [KEY], sampled_background(rows), Method.SAMPLED)
-    return _long(explanation, "phi", "base_value", prediction=explanation.output_sql)
+    background = Background.sample(rows, KEY, black_box.features)
+    explanation = explain(black_box, spread(rows, KEY), [KEY], background, Method.SAMPLED)
+    return explanation.long(prediction=explanation.output()).drop("feature_value")
 
 
-def _serve(request: str, model: Model, rows: DataFrame, with_background: bool, method: Method | None = None) -> DataFrame:
+def _serve(model: Model, rows: DataFrame, with_background: bool, method: Method | None = None) -> DataFrame:
+    background = Background.sample(rows, KEY, model.features) if with_background else None
     try:
-        explanation = explain(model, spread(rows, KEY), [], sampled_background(rows) if with_background else None, method)
+        explanation = explain_distinct(model, rows, background, method)
     except RefusedError as refusal:
-        log.warning("Request %s is refused. %s", request, refusal)
-        schema = "request string, method string, n_rows long, base_value double, mean_abs_total double"
-        return local_frame(rows.sparkSession, [(request, "refused", None, None, None)], schema)
-    total = add([f"abs({phi})" for phi in explanation.phi])
-    summary = aggregate(explanation.frame, [], n_rows="count(*)", base_value="max(base_value)", mean_abs_total=f"avg({total})")
-    return summary.selectExpr(f"{literal(request)} AS request", f"{literal(explanation.method.value)} AS method", "*")
+        log.warning("A request is refused. %s", refusal)
+        schema = "method string, n_rows long, base_value double, mean_abs_total double"
+        return local_frame(rows.sparkSession, [("refused", None, None, None)], schema)
+    total = sum(map(F.abs, explanation.phi))
+    return explanation.frame.agg(
+        F.lit(explanation.method.value).alias("method"),
+        F.zeroifnull(F.sum(COPIES)).alias("n_rows"),
+        F.max("base_value").alias("base_value"),
+        (F.sum(total * col(COPIES)) / F.sum(COPIES)).alias("mean_abs_total"),
+    )
 
 
 def explain_auto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five requests to the one entry point, with the method that it chose; an impossible one is refused."""
-    loaders = (datasets.income_logit, datasets.wage_boost, datasets.species_softmax)
+    """Five requests to the one entry point, ``explain``, with the method that it chose for each.
+
+    The methods give different values, so a demand that cannot be met is refused rather than served by another.
+    """
+    models = (datasets.income_logit, datasets.wage_boost, datasets.species_softmax)
+    tables = (datasets.census, datasets.respondents, datasets.flowers)
     logit, boost, softmax, census, wages, flowers = together(
-        spark,
-        *(partial(load, spark, data_dir) for load in loaders),
-        *(partial(read_table, spark, data_dir, name) for name in ("census_income", "wage_survey", "flowers")),
+        spark, *(partial(load, spark, data_dir) for load in models + tables)
     )
     confidence = PredictionFunction(softmax.inputs, lambda columns: softmax.predict(columns).max(axis=0))
-    answers = together(
-        spark,
-        lambda: _serve("linear_background", logit, census, with_background=True),
-        lambda: _serve("trees_background", boost, wages, with_background=True),
-        lambda: _serve("trees_alone", boost, wages, with_background=False),
-        lambda: _serve("trees_forced", boost, wages, with_background=False, method=Method.INTERVENTIONAL),
-        lambda: _serve("function_background", confidence, flowers, with_background=True),
-    )
-    return reduce(DataFrame.union, answers)
+    requests = {
+        "linear_background": lambda: _serve(logit, census, with_background=True),
+        "trees_background": lambda: _serve(boost, wages, with_background=True),
+        "trees_alone": lambda: _serve(boost, wages, with_background=False),
+        "trees_forced": lambda: _serve(boost, wages, with_background=False, method=Method.INTERVENTIONAL),
+        "function_background": lambda: _serve(confidence, flowers, with_background=True),
+    }
+    return stack_results(dict(zip(requests, together(spark, *requests.values()))), "request")
 
 
 def shap_additivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each passenger's base value and contributions rebuild the stored forest's own prediction."""
     model = datasets.survival_forest(spark, data_dir)
-    rows = model.transform(spread(datasets.passengers(spark, data_dir, model.features), KEY))
-    checked = attributions.additivity(explain(model, rows, [KEY, "prediction"]), "prediction")
+    predicted = model.transform(spread(datasets.passengers(spark, data_dir), KEY))
+    checked = attributions.additivity(explain(model, predicted, [KEY, "prediction"]), "prediction")
     return checked.select(KEY, "base_value", "phi_up", "phi_down", "rebuilt", "prediction", "adds_up")
 
 
 def shap_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the stored forest's interventional and path-dependent values disagree, by feature."""
-    model = datasets.survival_forest(spark, data_dir)
-    rows = datasets.passengers(spark, data_dir, model.features)
-    both = attributions.side_by_side(spread(rows, KEY), [KEY], (model, sampled_background(rows)), (model, None))
-    return aggregate(
-        both,
-        ["feature"],
-        mean_abs_interventional="avg(abs(phi_first))",
-        mean_abs_path="avg(abs(phi_second))",
-        mean_abs_diff="avg(abs(phi_first - phi_second))",
-        max_abs_diff="max(abs(phi_first - phi_second))",
+    model, rows = datasets.survival_forest(spark, data_dir), datasets.passengers(spark, data_dir)
+    background = Background.sample(rows, KEY, model.features)
+    both = attributions.side_by_side(spread(rows, KEY), [KEY], (model, background), (model, None))
+    difference = F.abs(col("phi_first") - col("phi_second"))
+    return both.groupBy("feature").agg(
+        F.avg(F.abs("phi_first")).alias("mean_abs_interventional"),
+        F.avg(F.abs("phi_second")).alias("mean_abs_path"),
+        F.avg(difference).alias("mean_abs_diff"),
+        F.max(difference).alias("max_abs_diff"),
     )
 
 
 def shap_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which measurements raise or lower each labelled flower's log loss under the stored species model."""
-    rows = read_table(spark, data_dir, "flowers")
-    model = datasets.species_softmax(spark, data_dir)
-    explanation = shapley.explain_loss(model, spread(rows, KEY), [KEY], "species", sampled_background(rows))
-    return _long(explanation, "phi", "base_value AS base_loss", loss=snap(explanation.output_sql))
+    model, rows = datasets.species_softmax(spark, data_dir), datasets.flowers(spark, data_dir)
+    background = Background.sample(rows, KEY, model.features)
+    explanation = losses.explain_loss(model, spread(rows, KEY), [KEY], "species", background)
+    contributions = explanation.long(loss=snap(explanation.output()))
+    return contributions.select(KEY, "feature", "phi", col("base_value").alias("base_loss"), "loss")
 
 
 def sage_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each census number's share of the log loss that the stored income model removes."""
-    rows = read_table(spark, data_dir, "census_income")
-    model = datasets.income_logit(spark, data_dir)
-    return shapley.sage_importance(model, spread(rows, KEY), "income_class", sampled_background(rows))
-
-
-def mllib_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shapley importance of a survival tree fitted by MLlib, which shows how to bring one's own model."""
-    rows = cut_lineage(spread(datasets.HAS_OUTCOME.usable(datasets.passengers(spark, data_dir)), KEY))
-    stages = [
-        ColumnTransform(Ordinal(datasets.PASSENGER_CATEGORIES), MeanImpute(datasets.PASSENGER_NUMBERS, default=0.0)),
-        VectorAssembler(inputCols=list(datasets.PASSENGER_FEATURES), outputCol="features"),
-        DecisionTreeClassifier(labelCol="survived", maxDepth=5, seed=datasets.LINEAR_SEED),
-    ]
-    design, _, tree = Pipeline(stages=stages).fit(rows).stages
-    return attributions.mean_contributions(explain(from_mllib(spark, tree, design.inputs), rows, [], Background(rows)))
+    model, rows = datasets.income_logit(spark, data_dir), datasets.census(spark, data_dir)
+    background = Background.sample(rows, KEY, model.features)
+    return losses.sage_importance(model, spread(rows, KEY), "income_class", background)

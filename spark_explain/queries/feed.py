@@ -1,81 +1,81 @@
 """Queries that follow the feed of later deliveries.
 
-Called again with the same ``output``, each resumes where it stopped and takes in only what is new.
+Called again with the same ``output``, each resumes where it stopped and takes in only what is new. Copies of a
+delivery count once however far apart they arrive, and no delivery is too late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spark_explain import datasets
-from spark_explain.datasets import KEY, WAGE_FEATURES
+from spark_explain.datasets import AREA, DELIVERY, KEY, WAGE_FEATURES
 from spark_explain.functions import metrics
-from spark_explain.functions.expressions import snap
+from spark_explain.functions.columns import col
 from spark_explain.operators.attributions import mean_contributions
 from spark_explain.operators.explanation_store import ExplanationStore
 from spark_explain.operators.shapley import explain
-from spark_explain.plans.layout import aggregate
+from spark_explain.recipes import LOG_WAGE
 from spark_explain.sources.published import Output
 from spark_explain.sources.tables import read_table, table_path
 from spark_explain.streaming import runs
 from spark_explain.streaming.ridge import RunningRidge
 
-DELIVERY = "delivery_id"
 
-
-def _deliveries(spark: SparkSession, data_dir: str, condition: str, *columns: str) -> DataFrame:
-    """The deliveries that meet ``condition``, each once, with their features and ``columns``."""
+def _deliveries(spark: SparkSession, data_dir: str, condition: Column, *columns: Column | str) -> DataFrame:
+    """A stream of the deliveries that meet ``condition``, each once, with their features and ``columns``."""
     stream = runs.read_stream(spark, table_path(data_dir, "wage_feed"), datasets.FEED_SCHEMA)
-    return runs.first_copies(stream.where(condition).selectExpr(DELIVERY, *WAGE_FEATURES, *columns), DELIVERY)
+    return runs.first_copies(stream.where(condition).select(DELIVERY, *WAGE_FEATURES, *columns), DELIVERY)
 
 
 def stream_predict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the stored boosted model's prediction for every delivery to ``predictions``, exactly once."""
-    scored = datasets.wage_boost(spark, data_dir).transform(_deliveries(spark, data_dir, "TRUE", KEY, "area_id"))
+    scored = datasets.wage_boost(spark, data_dir).transform(_deliveries(spark, data_dir, F.lit(True), KEY, AREA))
     folder = Output(spark, output, "stream_predict")
-    return runs.append_rows(scored.select(DELIVERY, KEY, "area_id", "prediction"), folder, "predictions")
+    return runs.append_rows(scored.select(DELIVERY, KEY, AREA, "prediction"), folder, "predictions")
 
 
 def stream_daily_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep that model's errors by interview day current in ``daily_scores``; late answers update their day."""
-    columns = ("CAST(surveyed_at AS DATE) AS survey_day", f"{datasets.KNOWN_WAGE} AS wage")
-    scored = datasets.wage_boost(spark, data_dir).transform(_deliveries(spark, data_dir, "surveyed_at IS NOT NULL", *columns))
-    daily = aggregate(
-        scored,
-        ["survey_day"],
-        n_deliveries="count(*)",
-        n_labelled="count(wage)",
-        mean_prediction="avg(prediction)",
-        mae=metrics.mean_abs_error("wage", "prediction"),
-        mape=metrics.mean_abs_pct_error("wage", "prediction"),
-        r2=metrics.r2("wage", "prediction"),
+    """Keep the boosted model's errors by interview day current in ``daily_scores``; late answers update their day."""
+    day = col("surveyed_at").cast("date")
+    dated = _deliveries(spark, data_dir, day.isNotNull(), day.alias("survey_day"), datasets.known_wage().alias("wage"))
+    scored = datasets.wage_boost(spark, data_dir).transform(dated)
+    daily = scored.groupBy("survey_day").agg(
+        F.count("*").alias("n_deliveries"),
+        F.count("wage").alias("n_labelled"),
+        F.avg("prediction").alias("mean_prediction"),
+        metrics.mean_abs_error("wage", "prediction").alias("mae"),
+        metrics.mean_abs_pct_error("wage", "prediction").alias("mape"),
+        metrics.r2("wage", "prediction").alias("r2"),
     )
     return runs.keep_current(daily, Output(spark, output, "stream_daily_scores"), "daily_scores")
 
 
 def stream_shap_importance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each feature's mean contribution by week current in ``weekly_importance``, to show drift."""
-    week = "trunc(CAST(surveyed_at AS DATE), 'week') AS week_start"
-    dated = _deliveries(spark, data_dir, "surveyed_at IS NOT NULL", week)
+    """Keep each feature's mean contribution by week current in ``weekly_importance``, to show when reasons shift."""
+    week = F.trunc(col("surveyed_at").cast("date"), "week")
+    dated = _deliveries(spark, data_dir, week.isNotNull(), week.alias("week_start"))
     weekly = mean_contributions(explain(datasets.wage_boost(spark, data_dir), dated, ["week_start"]), ["week_start"])
     report = weekly.drop("feature_rank").withColumnRenamed("n_rows", "n_deliveries")
     return runs.keep_current(report, Output(spark, output, "stream_shap_importance"), "weekly_importance")
 
 
 def stream_ridge_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep ``coefficients`` equal to one log-wage fit on all complete deliveries so far."""
-    complete = _deliveries(spark, data_dir, datasets.COMPLETE_ANSWERS.condition, "wage")
-    return RunningRidge(Output(spark, output, "stream_ridge_refresh"), datasets.LOG_WAGE).follow(complete)
+    """Keep ``coefficients`` equal to one log-wage fit on all complete deliveries so far, reading each only once."""
+    complete = _deliveries(spark, data_dir, datasets.COMPLETE_ANSWERS.passes(), "wage")
+    return RunningRidge(Output(spark, output, "stream_ridge_refresh"), LOG_WAGE).follow(complete)
 
 
 def explanation_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Explain every respondent's newest answers, merging the feed into the explanations of the first answers.
 
     The latest interview wins; on a tie a delivery beats the first answers, and a larger delivery id wins.
+    Respondents whose answers stand are not explained again.
     """
     folder = Output(spark, output, "explanation_upsert")
     store = ExplanationStore(folder, datasets.wage_boost(spark, data_dir), KEY, stamp=["surveyed_at", DELIVERY])
-    store.create(datasets.wage_survey(spark, data_dir).selectExpr("*", f"CAST(NULL AS BIGINT) AS {DELIVERY}"))
+    store.create(datasets.respondents(spark, data_dir).withColumn(DELIVERY, F.lit(None).cast("long")))
     store.merge(read_table(spark, data_dir, "wage_feed"))
     current = store.read()
-    return current.long(prediction=current.output_sql).selectExpr(KEY, "feature", DELIVERY, f"{snap('phi')} AS phi", "prediction")
+    return current.long(prediction=current.output()).select(KEY, "feature", DELIVERY, "phi", "prediction")

@@ -5,119 +5,113 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spark_explain import datasets
-from spark_explain.datasets import BOOSTING_SEED, KEY, LINEAR_SEED, LOG_WAGE, LOG_WAGE_STANDARDIZED
-from spark_explain.functions import metrics
-from spark_explain.functions.expressions import all_finite, literal
-from spark_explain.models.linear import INTERCEPT, LinearModel
-from spark_explain.models.trees import TreeEnsemble
-from spark_explain.operators import ridge as ridge_models
-from spark_explain.operators.boosting import BoostedFit, fit_boosting
-from spark_explain.operators.forest import Forest, fit_forests
+from spark_explain.datasets import AREA, BOOSTING_SEED, CENSUS_NUMBERS, DELIVERY, INCOME_CLASSES, KEY, SEED
+from spark_explain.functions import metrics, sql
+from spark_explain.functions.columns import all_finite, col
+from spark_explain.models.linear import INTERCEPT
+from spark_explain.operators.forest import Forest
 from spark_explain.operators.logistic import class_counts, fit_logistic, fit_softmax
 from spark_explain.operators.regression_tree import fit_regression_tree
+from spark_explain.operators.ridge import ALPHA_EXPONENTS, ALPHAS, fit_ridge, fit_ridge_cv, ridge_by_group
 from spark_explain.operators.sampling import IS_TRAIN, hash_split
 from spark_explain.operators.scoring import predict_each
-from spark_explain.plans.layout import aggregate, cut_lineage, local_frame, spread, together
+from spark_explain.plans.bounded import local_frame
+from spark_explain.plans.layout import spread, together
+from spark_explain.recipes import LEAF_SIZES, LOG_WAGE, LOG_WAGE_STANDARDIZED, boost_wages, survival_forests
 from spark_explain.sources.model_tables import load_linear_model, save_models
 from spark_explain.sources.published import Output
 from spark_explain.sources.screening import Screen
-from spark_explain.sources.tables import read_table
-
-
-def _complete_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hash_split(datasets.COMPLETE_ANSWERS.usable(datasets.wage_survey(spark, data_dir)), KEY, LINEAR_SEED)
 
 
 def ridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights for log wage on indicators and standardised numbers, which compare directly."""
-    train = _complete_answers(spark, data_dir).where(IS_TRAIN)
-    return ridge_models.fit_ridge(train, LOG_WAGE_STANDARDIZED).coefficient_table(spark)
+    """Weights for log wage on level indicators and standardised numbers, which compare directly.
+
+    Categories keep all their levels, so the design is singular; a tiny penalty makes each one's weights sum to 0.
+    """
+    train = datasets.complete_answers(spark, data_dir).where(IS_TRAIN)
+    return fit_ridge(train, LOG_WAGE_STANDARDIZED).coefficient_table(spark)
 
 
 def scaled_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """What drives wages: each weight on an unscaled feature, times that feature's standard deviation."""
-    fit = ridge_models.fit_ridge(_complete_answers(spark, data_dir).where(IS_TRAIN), LOG_WAGE)
+    fit = fit_ridge(datasets.complete_answers(spark, data_dir).where(IS_TRAIN), LOG_WAGE)
     return local_frame(spark, fit.importances(ddof=1), "feature string, coef double, std double, importance double")
 
 
 def transformed_target(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit the logarithm of the wage and predict the wage itself. Wages without one go to ``no_logarithm``."""
-    everyone = datasets.wage_survey(spark, data_dir)
-    rows = hash_split(datasets.COMPLETE_ANSWERS.usable(everyone), KEY, LINEAR_SEED)
-    refused = datasets.HAS_WAGE.rejected(everyone.select(KEY, "wage"))
+    """Fit the logarithm of the wage, which tames its long tail, and predict the wage itself.
+
+    Rows whose wage has no logarithm are written to ``no_logarithm``.
+    """
+    rows = datasets.complete_answers(spark, data_dir)
+    refused = datasets.HAS_WAGE.rejected(datasets.respondents(spark, data_dir).select(KEY, "wage"))
     fit, _ = together(
         spark,
-        lambda: ridge_models.fit_ridge(rows.where(IS_TRAIN), LOG_WAGE),
+        lambda: fit_ridge(rows.where(IS_TRAIN), LOG_WAGE),
         lambda: Output(spark, output, "transformed_target").publish("no_logarithm", refused),
     )
-    scored = rows.selectExpr(KEY, "split", "wage", f"{fit.model.score_sql()} AS log_prediction")
-    return scored.selectExpr("*", f"{fit.model.link.to_prediction_sql('log_prediction')} AS prediction")
+    scored = rows.select(KEY, "split", "wage", fit.model.score().alias("log_prediction"))
+    return scored.withColumn("prediction", fit.model.link.to_prediction(col("log_prediction")))
 
 
 def ridge_loo_cv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The leave-one-out error of 21 penalties. The refit with the best one goes to ``coefficients``."""
-    train = _complete_answers(spark, data_dir).where(IS_TRAIN)
-    fit, errors = ridge_models.fit_ridge_cv(train, LOG_WAGE_STANDARDIZED)
+    """The leave-one-out error of 21 ridge penalties. The refit with the best one is written to ``coefficients``."""
+    fit, errors = fit_ridge_cv(datasets.complete_answers(spark, data_dir).where(IS_TRAIN), LOG_WAGE_STANDARDIZED)
     Output(spark, output, "ridge_loo_cv").publish("coefficients", fit.coefficient_table(spark))
-    rows = [
-        (exponent, alpha, error, alpha == fit.alpha)
-        for exponent, alpha, error in zip(ridge_models.ALPHA_EXPONENTS, ridge_models.ALPHAS, errors)
-    ]
+    rows = zip(ALPHA_EXPONENTS, ALPHAS, errors, (alpha == fit.alpha for alpha in ALPHAS))
     return local_frame(spark, rows, "exponent long, alpha double, loo_mse double, chosen boolean")
 
 
 def ridge_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """One small log-wage model per area, to compare the effects of education and experience."""
     features = ("education", "experience")
-    rows = datasets.HAS_WAGE.usable(datasets.wage_survey(spark, data_dir)).where(all_finite(features))
-    return ridge_models.ridge_by_group(rows, ["area_id"], features, "log10(wage)", alpha=1.0)
+    rows = datasets.wage_earners(spark, data_dir).where(all_finite(features)).withColumn("log_wage", F.log10("wage"))
+    return ridge_by_group(rows, [AREA], features, "log_wage", alpha=1.0)
 
 
 def fit_store_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit on all complete answers, save the model, and score the later deliveries from the saved copy.
+    """Fit the wage model on all complete answers, save it, and score the later deliveries from the saved copy.
 
-    A delivery with a missing number or an unseen level gets that status and no prediction.
+    A delivery with a missing number or an unseen level gets that status and no prediction. Writes ``model``
+    and ``predictions``.
     """
     folder = Output(spark, output, "fit_store_score")
-    train = datasets.COMPLETE_ANSWERS.usable(datasets.wage_survey(spark, data_dir))
     model_folder = folder.new_folder("model")
-    save_models(spark, {"wage": ridge_models.fit_ridge(train, LOG_WAGE_STANDARDIZED).model}, model_folder)
+    train = datasets.COMPLETE_ANSWERS.usable(datasets.respondents(spark, data_dir))
+    save_models(spark, {"wage": fit_ridge(train, LOG_WAGE_STANDARDIZED).model}, model_folder)
 
     model = load_linear_model(spark, model_folder, "wage")
     scorable = Screen(
         {
-            "missing_number": all_finite(item.feature for item in model.inputs if not item.is_category),
+            "missing_number": sql.all_finite(item.feature for item in model.inputs if not item.is_category),
             "unseen_level": " AND ".join(f"{item.sql()} >= 0" for item in model.inputs if item.is_category),
         }
     )
-    checked = datasets.deliveries(spark, data_dir).selectExpr("*", f"{scorable.reason_sql('ok')} AS status")
-    scored = checked.selectExpr("delivery_id", "status", f"IF(status = 'ok', {model.prediction_sql()}, NULL) AS prediction")
-    return folder.publish("predictions", scored)
-
-
-def _income_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LinearModel]:
-    rows = hash_split(datasets.COMPLETE_CENSUS.usable(read_table(spark, data_dir, "census_income")), KEY, LINEAR_SEED)
-    return rows, fit_logistic(rows.where(IS_TRAIN), datasets.CENSUS_NUMBERS, "income_class", datasets.INCOME_CLASSES)
+    checked = datasets.deliveries(spark, data_dir).withColumn("status", scorable.reason(otherwise="ok"))
+    prediction = F.when(col("status") == "ok", model.prediction()).alias("prediction")
+    return folder.publish("predictions", checked.select(DELIVERY, "status", prediction))
 
 
 def logistic_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's probability of the upper income class, from a logistic model on standardised numbers."""
-    rows, model = _income_model(spark, data_dir)
+    rows = datasets.complete_census(spark, data_dir)
+    model = fit_logistic(rows.where(IS_TRAIN), CENSUS_NUMBERS, "income_class", INCOME_CLASSES)
     return model.transform(rows, "probability").select(KEY, "split", "income_class", "probability")
 
 
 def coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That model's weights: the change in log-odds for one standard deviation of each number."""
-    _, model = _income_model(spark, data_dir)
+    """The logistic income model's weights: the change in log-odds for one standard deviation of each number."""
+    train = datasets.complete_census(spark, data_dir).where(IS_TRAIN)
+    model = fit_logistic(train, CENSUS_NUMBERS, "income_class", INCOME_CLASSES)
     return local_frame(spark, model.coefficients().items(), "feature string, coef double")
 
 
 def logistic_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and weights of each species in a softmax model on two flower widths."""
-    usable = datasets.COMPLETE_FLOWERS.usable(read_table(spark, data_dir, "flowers"))
-    train = hash_split(usable, KEY, LINEAR_SEED).where(IS_TRAIN)
+    train = hash_split(datasets.COMPLETE_FLOWERS.usable(datasets.flowers(spark, data_dir)), KEY, SEED).where(IS_TRAIN)
     counts = class_counts(train, "species")
     model = fit_softmax(train, datasets.FLOWER_WIDTHS, "species", list(counts))
     rows = [
@@ -128,56 +122,40 @@ def logistic_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, "species string, term string, coef double, odds_factor double, n_train long")
 
 
-def survival_forests(spark: SparkSession, data_dir: str, *forests: Forest) -> tuple[DataFrame, list[TreeEnsemble]]:
-    """The labelled passengers with their split, and forests fitted on the training side."""
-    labelled = datasets.HAS_OUTCOME.usable(datasets.passengers(spark, data_dir))
-    rows = cut_lineage(hash_split(spread(labelled, KEY), KEY, LINEAR_SEED))
-    train = rows.where(IS_TRAIN)
-    inputs = datasets.tree_inputs(train, datasets.PASSENGER_CATEGORIES, datasets.PASSENGER_NUMBERS)
-    return rows, fit_forests(train, KEY, inputs, "survived", forests)
-
-
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled passenger's survival probability and class, from a forest of 100 trees."""
     rows, (model,) = survival_forests(spark, data_dir, Forest())
-    scored = model.transform(rows, "probability")
-    return scored.selectExpr(KEY, "split", "survived", "probability", "IF(probability > 0.5, 1, 0) AS predicted")
+    scored = model.transform(rows, "probability").select(KEY, "split", "survived", "probability")
+    return scored.withColumn("predicted", (col("probability") > 0.5).cast("int"))
 
 
 def refit_with_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy on both sides for forests that differ only in leaf size; the gap shows overfitting."""
-    leaf_sizes = (1, 20)
-    rows, models = survival_forests(spark, data_dir, *(Forest(min_leaf=size) for size in leaf_sizes))
-    scored = predict_each(dict(zip(map(str, leaf_sizes), models)), rows, ["split", "survived"])
-    return aggregate(
-        scored.selectExpr("CAST(model_name AS BIGINT) AS min_leaf", "*"),
-        ["min_leaf", "split"],
-        n_rows="count(*)",
-        accuracy=metrics.accuracy("survived", "IF(prediction > 0.5, 1, 0)"),
+    """Accuracy on both sides for two survival forests that differ only in leaf size; the gap shows overfitting."""
+    rows, models = survival_forests(spark, data_dir, *(Forest(min_leaf=size) for size in LEAF_SIZES))
+    scored = predict_each(dict(zip(LEAF_SIZES, models)), rows, keep=["split", "survived"], label="min_leaf")
+    predicted = (col("prediction") > 0.5).cast("int")
+    return scored.groupBy("min_leaf", "split").agg(
+        F.count("*").alias("n_rows"), metrics.accuracy("survived", predicted).alias("accuracy")
     )
 
 
-def boost_wages(train: DataFrame) -> BoostedFit:
-    """Boosted trees for the wage on all ten features, coded and filled from ``train``."""
-    return fit_boosting(train, KEY, datasets.tree_inputs(train, datasets.WAGE_CATEGORIES, datasets.WAGE_NUMBERS), "wage")
-
-
 def boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each respondent's wage as predicted by boosted trees that stop early."""
-    rows = hash_split(datasets.table(spark, data_dir, "wage_survey", datasets.HAS_WAGE), KEY, BOOSTING_SEED)
+    """Each wage as predicted by boosted trees, which stop growing once a validation tenth no longer gains."""
+    rows = hash_split(datasets.wage_earners(spark, data_dir), KEY, BOOSTING_SEED)
     fit = boost_wages(rows.where(IS_TRAIN))
-    return fit.model.transform(rows).selectExpr(KEY, "split", "wage", "prediction", f"{literal(fit.best_round)} AS n_rounds")
+    n_rounds = F.lit(fit.best_round).cast("long").alias("n_rounds")
+    return fit.model.transform(spread(rows, KEY)).select(KEY, "split", "wage", "prediction", n_rounds)
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and validation error after each boosting round, until the latter stops falling."""
-    fit = boost_wages(datasets.table(spark, data_dir, "wage_survey", datasets.HAS_WAGE))
+    """Training and validation error after each boosted tree, until the latter stops falling."""
+    fit = boost_wages(datasets.wage_earners(spark, data_dir))
     rows = [(at, *errors, at == fit.best_round) for at, errors in enumerate(zip(fit.train_mse, fit.validation_mse))]
     return local_frame(spark, rows, "round_no long, train_mse double, validation_mse double, best boolean")
 
 
 def tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes of a depth-4 tree for the wage on the three numbers."""
-    rows = datasets.COMPLETE_ANSWERS.usable(datasets.wage_survey(spark, data_dir))
+    """The nodes of a depth-4 tree for the wage on education, experience and age, with exact thresholds."""
+    rows = datasets.COMPLETE_ANSWERS.usable(datasets.respondents(spark, data_dir))
     tree = fit_regression_tree(rows, datasets.WAGE_NUMBERS, "wage", max_depth=4)
     return tree.node_table(spark).withColumnRenamed("mean", "mean_wage")

@@ -2,64 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from spark_explain import datasets
-from spark_explain.datasets import KEY, LINEAR_SEED
+from spark_explain.datasets import KEY, SEED
+from spark_explain.functions.columns import col
 from spark_explain.operators import permutation, ranking, tree_statistics
 from spark_explain.operators.forest import Forest
 from spark_explain.operators.permutation import Metric
-from spark_explain.operators.sampling import IS_TRAIN, TEST, TRAIN, hash_split
+from spark_explain.operators.sampling import TEST, TRAIN, hash_split
 from spark_explain.plans.layout import together
-from spark_explain.queries.fitting import survival_forests
-from spark_explain.sources.tables import read_table
+from spark_explain.recipes import survival_forests
 
 
 def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's share of the Gini decrease when all labelled passengers pass down the stored forest."""
     model = datasets.survival_forest(spark, data_dir)
-    labelled = datasets.HAS_OUTCOME.usable(datasets.passengers(spark, data_dir))
-    return tree_statistics.impurity_importance(spark, model, tree_statistics.node_sums(model, labelled, "survived"))
+    sums = tree_statistics.node_sums(model, datasets.labelled_passengers(spark, data_dir), "survived")
+    return tree_statistics.impurity_importance(spark, model, sums)
 
 
 def stack_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That importance on each side of the split, stacked under the side's name and ranked within it."""
+    """The stored forest's impurity importance on each side of the split, in one table and ranked within each side."""
     model = datasets.survival_forest(spark, data_dir)
-    rows = hash_split(datasets.HAS_OUTCOME.usable(datasets.passengers(spark, data_dir)), KEY, LINEAR_SEED)
+    rows = hash_split(datasets.labelled_passengers(spark, data_dir), KEY, SEED)
 
     def measure(side: str) -> DataFrame:
-        sums = tree_statistics.node_sums(model, rows.where(f"split = '{side}'"), "survived")
+        sums = tree_statistics.node_sums(model, rows.where(col("split") == side), "survived")
         return tree_statistics.impurity_importance(spark, model, sums).drop("n_splits")
 
-    sides = dict(zip((TRAIN, TEST), together(spark, lambda: measure(TRAIN), lambda: measure(TEST))))
-    return ranking.rank_features(ranking.stack_results(sides, "split"), "importance", by=["split"])
+    train, test = together(spark, lambda: measure(TRAIN), lambda: measure(TEST))
+    return ranking.rank_features(ranking.stack_results({TRAIN: train, TEST: test}, "split"), "importance", by=["split"])
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored income model's loss of balanced accuracy with each number shuffled, ten times over."""
     model = datasets.income_logit(spark, data_dir)
-    labelled = datasets.HAS_INCOME_CLASS.usable(read_table(spark, data_dir, "census_income"))
-    drops = permutation.permutation_importance(model, labelled, KEY, "income_class", Metric.BALANCED_ACCURACY, repeats=10)
+    rows = datasets.HAS_INCOME_CLASS.usable(datasets.census(spark, data_dir))
+    drops = permutation.permutation_importance(model, rows, KEY, "income_class", Metric.BALANCED_ACCURACY, repeats=10)
     return drops.drop("n_rows")
 
 
 def permutation_importance_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored boosted model's loss of R-squared with each raw feature shuffled, five times over."""
-    rows = datasets.HAS_WAGE.usable(datasets.wage_survey(spark, data_dir))
-    return permutation.permutation_importance(datasets.wage_boost(spark, data_dir), rows, KEY, "wage", Metric.R2).drop("n_rows")
+    model, rows = datasets.wage_boost(spark, data_dir), datasets.wage_earners(spark, data_dir)
+    return permutation.permutation_importance(model, rows, KEY, "wage", Metric.R2, repeats=5).drop("n_rows")
 
 
 def permutation_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fresh forest's loss of accuracy on training and test rows, in the training ranking; a gap is overfitting."""
+    """A fresh forest's loss of accuracy on training and on test rows, in the training ranking.
+
+    A feature that matters on the training side only is one that the forest has overfitted.
+    """
     rows, (model,) = survival_forests(spark, data_dir, Forest(min_leaf=20))
     drops = permutation.permutation_importance(model, rows, KEY, "survived", Metric.ACCURACY, repeats=10, by="split")
     # Every feature has as many repeats, so the summed count of lost rows ranks as the mean does, with exact ties.
-    lost = f"sum(IF({IS_TRAIN}, round(importance * n_rows), 0)) OVER (PARTITION BY feature) AS lost"
-    return ranking.rank_features(drops.selectExpr("*", lost), "lost", name="train_rank").drop("lost")
+    lost_rows = F.when(col("split") == TRAIN, F.round(col("importance") * col("n_rows")))
+    totals = drops.withColumn("lost", F.sum(lost_rows).over(Window.partitionBy("feature")))
+    return ranking.rank_features(totals, "lost", name="train_rank").drop("lost")
 
 
 def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ridge model's features, ranked by coefficient, Shapley and permutation importance."""
-    rows = datasets.table(spark, data_dir, "wage_survey", datasets.HAS_WAGE)
-    importances = permutation.linear_importances(datasets.wage_ridge(spark, data_dir), rows, "wage")
-    return ranking.rank_features(importances, "importance", by=["method"])
+    """The stored ridge model's features, ranked by coefficient, Shapley and permutation importance side by side."""
+    model, rows = datasets.wage_ridge(spark, data_dir), datasets.wage_earners(spark, data_dir)
+    return ranking.rank_features(permutation.linear_importances(model, rows, "wage"), "importance", by=["method"])

@@ -3,62 +3,76 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spark_explain import datasets
 from spark_explain.datasets import KEY
-from spark_explain.functions.expressions import quoted
+from spark_explain.functions.columns import col, cols
 from spark_explain.operators.sampling import first_rows
-from spark_explain.sources import tables
 from spark_explain.sources.causal import causal_points
-from spark_explain.sources.tables import read_fields, read_table
+from spark_explain.sources.profiling import profile_fields
+from spark_explain.sources.tables import (
+    CATEGORY,
+    FEATURE,
+    NUMBER,
+    TARGET,
+    columns_with,
+    modelling_table,
+    read_fields,
+    read_table,
+)
 
 
 def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each passenger's target and declared features, without the columns that give the target away."""
+    """Each passenger's target and declared features, without the columns that give the target away.
+
+    An absent or mistyped column is an error, and each column keeps its role as metadata.
+    """
     fields = read_fields(spark, data_dir)["passengers"]
-    rows = tables.modelling_table(read_table(spark, data_dir, "passengers"), fields, keep=[KEY]).distinct()
-    (target,) = tables.columns_with(rows, role="target")
-    features = tables.columns_with(rows, kind="category") + tables.columns_with(rows, kind="number")
-    return rows.select(KEY, *quoted([target, *features])).withColumnRenamed(target, "target")
+    rows = modelling_table(read_table(spark, data_dir, "passengers"), fields, keep=[KEY]).distinct()
+    (target,) = columns_with(rows, role=TARGET)
+    features = columns_with(rows, kind=CATEGORY) + columns_with(rows, kind=NUMBER)
+    return rows.select(KEY, col(target).alias("target"), *cols(features))
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wage beside its features, without the age that education and experience already determine."""
     fields = [field for field in datasets.WAGE_FIELDS if field.name != "age"]
-    return tables.modelling_table(read_table(spark, data_dir, "wage_survey"), fields, keep=[KEY])
+    return modelling_table(datasets.respondents(spark, data_dir), fields, keep=[KEY])
 
 
 def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each census row's declared features, as one list of numbers and one of categories."""
-    fields = read_fields(spark, data_dir)["census_income"]
-    rows = tables.modelling_table(read_table(spark, data_dir, "census_income"), fields, keep=[KEY])
-    numbers, categories = (", ".join(quoted(tables.columns_with(rows, kind=kind))) for kind in ("number", "category"))
-    (target,) = quoted(tables.columns_with(rows, role="target"))
-    return rows.selectExpr(
+    rows = modelling_table(datasets.census(spark, data_dir), read_fields(spark, data_dir)["census_income"], keep=[KEY])
+    numbers, categories = (F.array(*cols(columns_with(rows, kind=kind))) for kind in (NUMBER, CATEGORY))
+    (target,) = columns_with(rows, role=TARGET)
+    return rows.select(
         KEY,
-        f"CAST(array({numbers}) AS ARRAY<DOUBLE>) AS numbers",
-        f"CAST(array({categories}) AS ARRAY<STRING>) AS categories",
-        f"{target} AS target",
+        numbers.cast("array<double>").alias("numbers"),
+        categories.cast("array<string>").alias("categories"),
+        col(target).alias("target"),
     )
 
 
 def dataset_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, distinct values and undeclared levels of every feature and target of every dataset."""
+    """Missing values, distinct values and undeclared levels of every feature and target of every dataset.
+
+    Run it before fitting: every undeclared level becomes a feature of its own.
+    """
     checked = {}
     for dataset, declared in read_fields(spark, data_dir).items():
-        fields = [field for field in declared if field.role in ("feature", "target")]
+        fields = [field for field in declared if field.role in (FEATURE, TARGET)]
         rows = read_table(spark, data_dir, dataset)
-        tables.require_fields(rows, fields)
         if dataset not in datasets.UNIQUELY_KEYED:
-            rows = rows.select(KEY, *quoted(field.name for field in fields)).distinct()
+            rows = modelling_table(rows, fields, keep=[KEY]).distinct()
         checked[dataset] = rows, fields
-    return tables.profile_fields(checked)
+    return profile_fields(checked)
 
 
 def take_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five respondents with the smallest ids."""
-    preview = first_rows(datasets.wage_survey(spark, data_dir), KEY)
-    return preview.selectExpr("row_no", KEY, *(f"{field.sql()} AS {field.name}" for field in datasets.WAGE_FIELDS))
+    """The five respondents with the smallest ids: a preview that does not depend on how rows are stored."""
+    preview = first_rows(datasets.respondents(spark, data_dir), KEY)
+    return preview.select("row_no", KEY, *(field.column() for field in datasets.WAGE_FIELDS))
 
 
 def causal_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,48 +1,46 @@
-"""Hold-outs, folds, samples and noise columns."""
+"""Hold-outs, folds, samples and noise columns. All are random, yet the same on every run and in any row order."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spark_explain import datasets
-from spark_explain.datasets import KEY, LINEAR_SEED
+from spark_explain.datasets import KEY, SEED
 from spark_explain.operators.sampling import Folds, add_noise_probes, exact_split, keyed_sample
 from spark_explain.plans.layout import cut_lineage
-from spark_explain.sources.tables import read_table
+from spark_explain.sources.tables import FEATURE
 
 
 def noise_probes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random category and a random number for each passenger, unrelated to survival."""
-    return add_noise_probes(datasets.passengers(spark, data_dir, ["survived"]), KEY, LINEAR_SEED)
+    """A random category and a random number for each passenger; any importance that they get is bias."""
+    return add_noise_probes(datasets.passengers(spark, data_dir, ["survived"]), KEY, SEED)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out exactly a quarter of the respondents at random."""
-    return exact_split(read_table(spark, data_dir, "wage_survey").select(KEY), KEY, LINEAR_SEED)
+    return exact_split(datasets.respondents(spark, data_dir).select(KEY), KEY, SEED)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out a quarter of the labelled passengers, keeping the share of survivors."""
-    labelled = cut_lineage(datasets.HAS_OUTCOME.usable(datasets.passengers(spark, data_dir, ["survived"])))
-    return exact_split(labelled, KEY, LINEAR_SEED, stratify="survived")
+    labelled = cut_lineage(datasets.labelled_passengers(spark, data_dir, columns=[]))
+    return exact_split(labelled, KEY, SEED, stratify="survived")
 
 
 def repeated_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each respondent's fold in five independent divisions into five equal folds."""
     folds = Folds()
-    assigned = folds.balanced(read_table(spark, data_dir, "wage_survey").select(KEY), KEY)
-    return assigned.selectExpr(KEY, folds.long_sql())
+    return folds.balanced(datasets.respondents(spark, data_dir), KEY).select(KEY, folds.each_repeat())
 
 
 def repeated_stratified_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for the census, with every income class spread evenly over the folds."""
-    folds = Folds()
-    labelled = read_table(spark, data_dir, "census_income").select(KEY, "income_class").where("income_class IS NOT NULL")
-    assigned = folds.balanced(labelled, KEY, stratify="income_class")
-    return assigned.selectExpr(KEY, "income_class", folds.long_sql()).select(KEY, "repeat_no", "income_class", "fold")
+    """Five divisions of the census into five folds, with every income class spread evenly over the folds."""
+    folds, labelled = Folds(), datasets.census(spark, data_dir).where("income_class IS NOT NULL")
+    assigned = folds.balanced(labelled, KEY, stratify="income_class").select(KEY, "income_class", folds.each_repeat())
+    return assigned.select(KEY, "repeat_no", "income_class", "fold")
 
 
 def background_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 respondents who stand in for absent features in Shapley queries."""
-    features = (f"{field.sql()} AS {field.name}" for field in datasets.WAGE_FIELDS if field.role == "feature")
-    return keyed_sample(datasets.wage_survey(spark, data_dir), KEY).selectExpr(KEY, "sample_no", *features)
+    features = (field.column() for field in datasets.WAGE_FIELDS if field.role == FEATURE)
+    return keyed_sample(datasets.respondents(spark, data_dir), KEY).select(KEY, "sample_no", *features)

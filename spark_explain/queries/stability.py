@@ -1,33 +1,28 @@
-"""Cross-validation, and how far coefficients move from fold to fold."""
+"""Cross-validation, and how far coefficients move from fold to fold. All use five repeats of five folds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spark_explain import datasets
-from spark_explain.datasets import KEY
+from spark_explain.datasets import CENSUS_NUMBERS, INCOME_CLASSES, KEY
 from spark_explain.operators import validation
-from spark_explain.operators.moments import typical_values
 from spark_explain.operators.sampling import Folds
-from spark_explain.operators.validation import RidgeFolds, fold_coefficients, summarize_scores
-from spark_explain.plans.layout import cut_lineage, spread, together
+from spark_explain.operators.validation import fold_coefficients, summarize_scores
+from spark_explain.plans.layout import cut_lineage, together
+from spark_explain.recipes import wage_folds
 from spark_explain.sources.model_tables import save_models
 from spark_explain.sources.published import Output
-from spark_explain.sources.tables import read_table
 
-_FIT = ("repeat_no", "fold", "feature")
-
-
-def wage_folds(answers: DataFrame) -> RidgeFolds:
-    """The 25 refits of the standardised log-wage model on the complete ``answers``."""
-    folds, complete, regression = Folds(), datasets.COMPLETE_ANSWERS.usable(answers), datasets.LOG_WAGE_STANDARDIZED
-    rows = folds.by_hash(spread(complete, KEY), KEY)
-    return RidgeFolds(rows, regression, folds, origin=typical_values(complete, regression))
+_KEYS = ("repeat_no", "fold", "feature")
 
 
 def cross_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """R-squared of 25 refits on their training and held-out rows. Also writes ``models`` and ``summary``."""
-    folder, study = Output(spark, output, "cross_validate"), wage_folds(datasets.wage_survey(spark, data_dir))
+    """R-squared of 25 refits of the wage model on their training and held-out rows.
+
+    Levels and scaling are learned anew in each. Also writes the 25 ``models`` and the scores' ``summary``.
+    """
+    folder, study = Output(spark, output, "cross_validate"), wage_folds(datasets.respondents(spark, data_dir))
     models = {f"repeat_{repeat}_fold_{fold}": fit.model for (repeat, fold), fit in study.fits().items()}
     scores, _ = together(
         spark, lambda: cut_lineage(study.scores()), lambda: save_models(spark, models, folder.new_folder("models"))
@@ -37,39 +32,37 @@ def cross_validate(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and sample deviation of those 25 training and held-out scores."""
-    return summarize_scores(wage_folds(datasets.wage_survey(spark, data_dir)).scores())
+    """The mean and sample deviation of the wage model's 25 training and held-out scores."""
+    return summarize_scores(wage_folds(datasets.respondents(spark, data_dir)).scores())
 
 
 def cross_validate_logistic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Balanced accuracy of the income model refitted on 25 stratified folds. Also writes ``summary``."""
-    folds = Folds()
-    usable = datasets.COMPLETE_CENSUS.usable(read_table(spark, data_dir, "census_income"))
-    rows = folds.round_robin(spread(usable, KEY), KEY, stratify="income_class")
-    scores, _ = validation.cross_validate_logistic(
-        rows, datasets.CENSUS_NUMBERS, "income_class", datasets.INCOME_CLASSES, folds
-    )
+    """Balanced accuracy of the income model refitted on 25 stratified folds. Also writes their ``summary``."""
+    folds, complete = Folds(), datasets.COMPLETE_CENSUS.usable(datasets.census(spark, data_dir))
+    rows = folds.round_robin(complete, KEY, stratify="income_class")
+    scores, _ = validation.cross_validate_logistic(rows, CENSUS_NUMBERS, "income_class", INCOME_CLASSES, folds)
     Output(spark, output, "cross_validate_logistic").publish("summary", summarize_scores(scores))
     return scores
 
 
 def coef_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights of all 25 refits; one that varies widely should not be read alone."""
-    return fold_coefficients(spark, wage_folds(datasets.wage_survey(spark, data_dir)).fits()).select(*_FIT, "coef")
+    """The weights of all 25 refits of the wage model; one that varies widely should not be read alone."""
+    fits = wage_folds(datasets.respondents(spark, data_dir)).fits()
+    return fold_coefficients(spark, fits).select(*_KEYS, "coef")
 
 
 def coef_covariation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the weights of education, experience and age move together over the refits."""
+    """How the weights of education, experience and age move together over the refits, which reveals collinearity."""
     return validation.coefficient_covariation(coef_stability(spark, data_dir), datasets.WAGE_NUMBERS)
 
 
 def drop_feature_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights once the collinear age is dropped, also scaled by each fold's feature spread."""
-    fits = wage_folds(datasets.wage_survey(spark, data_dir)).fits(without=["age"])
-    return fold_coefficients(spark, fits).select(*_FIT, "coef", "importance")
+    """The refits' weights once the collinear age is dropped, also scaled by each fold's feature spread."""
+    fits = wage_folds(datasets.respondents(spark, data_dir)).fits(without=["age"])
+    return fold_coefficients(spark, fits).select(*_KEYS, "coef", "importance")
 
 
 def regularized_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights when each refit picks its own penalty by leave-one-out error."""
-    fits = wage_folds(datasets.wage_survey(spark, data_dir)).tuned_fits()
-    return fold_coefficients(spark, fits).select(*_FIT, "alpha", "coef")
+    """The refits' weights when each picks its own penalty by leave-one-out error, which steadies collinear ones."""
+    fits = wage_folds(datasets.respondents(spark, data_dir)).tuned_fits()
+    return fold_coefficients(spark, fits).select(*_KEYS, "alpha", "coef")

@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spark_explain import datasets
-from spark_explain.datasets import KEY, PASSENGER_FEATURES
-from spark_explain.operators import counterfactuals, dependence
+from spark_explain.datasets import KEY
+from spark_explain.operators import dependence
+from spark_explain.operators.counterfactuals import search_counterfactuals
+from spark_explain.operators.single_edits import single_edits
 from spark_explain.plans.layout import cut_lineage, spread
-from spark_explain.sources.tables import read_table
 
 
 def _stored_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored, so that copies are removed once for all the passes that follow."""
-    return cut_lineage(spread(datasets.passengers(spark, data_dir, PASSENGER_FEATURES), KEY))
+    return cut_lineage(spread(datasets.passengers(spark, data_dir), KEY))
 
 
 def ice_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each passenger's survival probability under the stored forest at 20 ages."""
+    """Each passenger's survival probability under the stored forest at 20 ages.
+
+    Curves of different shapes show that age interacts with other features, which their mean would hide.
+    """
     rows = _stored_passengers(spark, data_dir)
     grid = dependence.percentile_grids(rows, ["age"]).get("age", [])
     return dependence.ice_curves(datasets.survival_forest(spark, data_dir), rows, [KEY], "age", grid)
@@ -25,18 +29,19 @@ def ice_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean boosted wage with each feature in turn set to each of its levels or grid values."""
-    model, rows = datasets.wage_boost(spark, data_dir), datasets.wage_survey(spark, data_dir)
+    model, rows = datasets.wage_boost(spark, data_dir), datasets.respondents(spark, data_dir)
     grids = dependence.percentile_grids(rows, [item.feature for item in model.inputs if not item.is_category])
-    return dependence.partial_dependence(model, spread(rows, KEY), grids)
+    return dependence.partial_dependence(model, rows, grids)
 
 
 def counterfactual_single_edit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each person predicted to earn less, the smallest change to each number that would flip that."""
-    rows = read_table(spark, data_dir, "census_income")
-    return counterfactuals.single_edits(datasets.income_logit(spark, data_dir), rows, KEY)
+    """For each person predicted to be in the lower income class, the smallest change to each number that flips it."""
+    return single_edits(datasets.income_logit(spark, data_dir), datasets.census(spark, data_dir), KEY)
 
 
 def counterfactual_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each passenger, up to three near, plausible and different changes that flip the stored forest."""
-    model = datasets.survival_forest(spark, data_dir)
-    return counterfactuals.search_counterfactuals(model, _stored_passengers(spark, data_dir), KEY)
+    """For each passenger, up to three near, plausible and different changes that flip the stored forest.
+
+    Each result row is the passenger as edited, with the ``changed`` features, their ``distance`` and both predictions.
+    """
+    return search_counterfactuals(datasets.survival_forest(spark, data_dir), _stored_passengers(spark, data_dir), KEY)

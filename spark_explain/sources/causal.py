@@ -9,8 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from spark_explain.functions.expressions import literal, quote, stack
-from spark_explain.functions.keyed import normal
+from spark_explain.functions import keyed, sql
+from spark_explain.functions.columns import col
 
 # Each structure's (x, y) in terms of the independent standard normal draws e1 and e2.
 SCENARIOS = {
@@ -25,7 +25,6 @@ def causal_points(ids: DataFrame, key: str, scenarios: Sequence[str] = tuple(SCE
     unknown = [scenario for scenario in scenarios if scenario not in SCENARIOS]
     if unknown or not scenarios:
         raise ValueError(f"Unknown scenarios {unknown}; choose from {list(SCENARIOS)}.")
-    column = quote(key)
-    draws = ids.selectExpr(column, *(f"{normal(column, f'causal/{seed}/{name}')} AS {name}" for name in ("e1", "e2")))
-    points = stack([(literal(scenario), *SCENARIOS[scenario]) for scenario in scenarios], ["scenario", "x", "y"])
-    return draws.selectExpr(column, points).select("scenario", column, "x", "y")
+    draws = ids.select(col(key), *(keyed.normal(key, f"causal/{seed}/{name}").alias(name) for name in ("e1", "e2")))
+    points = sql.stack(((sql.literal(name), *SCENARIOS[name]) for name in scenarios), ["scenario", "x", "y"])
+    return draws.selectExpr("*", points).select("scenario", col(key), "x", "y")

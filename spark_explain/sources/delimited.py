@@ -4,28 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import first_match, is_finite, literal, quote, quoted
-from spark_explain.sources.tables import Field
+from spark_explain.functions.columns import all_finite, col, cols, first_match
+from spark_explain.sources.tables import CATEGORY, NUMBER, Field
 
-# The export format: padding, the marks of comment and header lines, no value, and a decimal number.
+# The export format: padding, the marks of comment and header lines, quotes, no value, and a decimal number.
 PADDING = " \t\r"
 SKIP_MARKS = ("%", "@")
+QUOTE = "'"
 NO_VALUE = ("?", "")
 NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 OK = "ok"
 
 
-def _trim(text: str) -> str:
-    return f"btrim({text}, {literal(PADDING)})"
+def _trim(text: Column) -> Column:
+    return F.btrim(text, F.lit(PADDING))
 
 
-def _unquote(text: str) -> str:
-    mark = literal("'")
-    is_quoted = f"length({text}) > 1 AND startswith({text}, {mark}) AND endswith({text}, {mark})"
-    return f"IF({is_quoted}, substring({text}, 2, length({text}) - 2), {text})"
+def _unquote(text: Column) -> Column:
+    length = F.length(text)
+    is_quoted = text.startswith(QUOTE) & text.endswith(QUOTE) & (length > 1)
+    return F.when(is_quoted, F.substring(text, F.lit(2), length - 2)).otherwise(text)
+
+
+def _value_or_null(text: Column) -> Column:
+    return F.when(~text.isin(*NO_VALUE), text)
 
 
 def parse_lines(lines: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
@@ -34,30 +40,29 @@ def parse_lines(lines: DataFrame, text: str, fields: Sequence[Field]) -> DataFra
     Blank, comment and header lines are skipped. Every comma separates, quoted or not. The status names
     the first fault: ``field_count``, ``bad_number`` or ``bad_level``.
     """
-    keep, line = quoted(lines.columns), _trim(quote(text))
-    cells = [f"_cell_{at}" for at in range(len(fields))]
-    no_value = ", ".join(map(literal, NO_VALUE))
-    values = (
-        lines.where(f"left({line}, 1) NOT IN ('', {', '.join(map(literal, SKIP_MARKS))})")
-        .selectExpr(*keep, f"split({quote(text)}, ',', -1) AS _parts")
-        .selectExpr(*keep, "size(_parts) AS _size", *(f"{_trim(f'get(_parts, {i})')} AS {c}" for i, c in enumerate(cells)))
-        .selectExpr(*keep, "_size", *(f"{_unquote(cell)} AS {cell}" for cell in cells))
-        .selectExpr(*keep, "_size", *(f"IF({cell} IN ({no_value}), NULL, {cell}) AS {cell}" for cell in cells))
-    )
-    faults = [(f"_size != {len(fields)}", "'field_count'")]
+    cells = F.split(col(text), ",")
+    for clean in (_trim, _unquote, _value_or_null):
+        cells = F.transform(cells, clean)
+    is_data = ~F.substring(_trim(col(text)), 1, 1).isin("", *SKIP_MARKS)
+    texts = {field: F.get("_cells", at) for at, field in enumerate(fields)}
+    typed = {field.name: cell.try_cast("double") if field.kind == NUMBER else cell for field, cell in texts.items()}
+
+    faults = [(F.size("_cells") != len(fields), "field_count")]
     faults += [
-        (f"NOT ({cell} RLIKE {literal(NUMBER_PATTERN)} AND {is_finite(f'try_cast({cell} AS DOUBLE)')})", "'bad_number'")
-        for cell, field in zip(cells, fields)
-        if field.kind == "number"
+        (~(cell.rlike(NUMBER_PATTERN) & all_finite([field.name])), "bad_number")
+        for field, cell in texts.items()
+        if field.kind == NUMBER
     ]
     faults += [
-        (f"NOT array_contains(CAST({literal(field.levels)} AS ARRAY<STRING>), {cell})", "'bad_level'")
-        for cell, field in zip(cells, fields)
-        if field.kind == "category"
+        (cell.isNotNull() & ~cell.isin(list(field.levels)), "bad_level")
+        for field, cell in texts.items()
+        if field.kind == CATEGORY
     ]
-    typed = (f"try_cast({cell} AS DOUBLE)" if field.kind == "number" else cell for cell, field in zip(cells, fields))
-    return values.selectExpr("*", f"{first_match(faults, literal(OK))} AS status").selectExpr(
-        *keep,
-        "status",
-        *(f"IF(status = {literal(OK)}, {value}, NULL) AS {quote(field.name)}" for value, field in zip(typed, fields)),
+    is_ok = col("status") == OK
+    return (
+        lines.where(is_data)
+        .withColumn("_cells", cells)
+        .withColumns(typed)
+        .withColumn("status", first_match(faults, OK))
+        .select(*cols(lines.columns), "status", *(F.when(is_ok, col(name)).alias(name) for name in typed))
     )

@@ -1,54 +1,84 @@
-"""Trees fitted by MLlib, converted so that every explanation here applies to them."""
+"""Models fitted by MLlib, converted so that every explanation here applies to them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, RandomForestClassificationModel
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel
+import numpy as np
+from pyspark.ml import Model as FittedStage
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+)
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    GBTRegressionModel,
+    LinearRegressionModel,
+    RandomForestRegressionModel,
+)
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import literal
+from spark_explain.functions.columns import col
 from spark_explain.models.base import Input
+from spark_explain.models.linear import LinearModel, Link, Term
 from spark_explain.models.trees import TreeEnsemble
-from spark_explain.plans.layout import collect_bounded, new_folder
+from spark_explain.plans.bounded import collect_bounded
+from spark_explain.plans.layout import new_folder
 from spark_explain.sources.model_tables import MAX_MODEL_ROWS, trees_from_rows
 
-_CLASSIFIERS = (DecisionTreeClassificationModel, RandomForestClassificationModel)
-_REGRESSORS = (DecisionTreeRegressionModel, RandomForestRegressionModel, GBTRegressionModel)
+_TREE_CLASSIFIERS = (DecisionTreeClassificationModel, RandomForestClassificationModel)
+_TREE_REGRESSORS = (DecisionTreeRegressionModel, RandomForestRegressionModel, GBTRegressionModel)
 
 
-def from_mllib(spark: SparkSession, model: object, inputs: Sequence[Input]) -> TreeEnsemble:
-    """Convert a tree, forest or boosted regressor, or a binary tree or forest classifier.
+def from_mllib(spark: SparkSession, model: FittedStage, inputs: Sequence[Input]) -> LinearModel | TreeEnsemble:
+    """Convert a linear or logistic regression, a tree-based regressor, or a binary tree or forest classifier.
 
-    ``inputs`` describes the feature vector, in order; all of it must have been fitted as continuous. MLlib
-    shows its nodes only in saved models, so the model is saved to the shared folder and read back.
+    ``inputs`` describes the feature vector, in order; trees must have been fitted with all of it continuous.
+    Classes are named by their MLlib label: ``"0"``, ``"1"`` and so on.
     """
-    classifies = isinstance(model, _CLASSIFIERS)
-    if not (classifies and model.numClasses == 2 or isinstance(model, _REGRESSORS)):
-        raise TypeError(f"Cannot convert this {type(model).__name__}.")
-    folder = new_folder(spark, "mllib")
+    if isinstance(model, LinearRegressionModel | LogisticRegressionModel):
+        return _linear_model(model, tuple(inputs))
+    if isinstance(model, _TREE_REGRESSORS) or (isinstance(model, _TREE_CLASSIFIERS) and model.numClasses == 2):
+        return _tree_model(spark, model, tuple(inputs))
+    raise TypeError(f"Cannot convert this {type(model).__name__}.")
+
+
+def _linear_model(model: LinearRegressionModel | LogisticRegressionModel, inputs: tuple[Input, ...]) -> LinearModel:
+    terms = tuple(Term(item.feature, item) for item in inputs)
+    if isinstance(model, LinearRegressionModel):
+        return LinearModel(inputs, terms, model.coefficients.toArray()[None], np.array([model.intercept]))
+    weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+    link = Link.LOGIT if len(intercepts) == 1 else Link.SOFTMAX
+    return LinearModel(inputs, terms, weights, intercepts, link, tuple(map(str, range(model.numClasses))))
+
+
+def _tree_model(spark: SparkSession, model: FittedStage, inputs: tuple[Input, ...]) -> TreeEnsemble:
+    """MLlib shows its nodes only in saved models, so the model is saved to the shared folder and read back."""
+    classifies, folder = isinstance(model, _TREE_CLASSIFIERS), new_folder(spark, "mllib")
     model.save(folder)
     saved = spark.read.parquet(f"{folder}/data")
     if "treeID" in saved.columns:
-        saved, count = saved.selectExpr("treeID", "nodeData.*"), model.getNumTrees
+        saved, count = saved.select("treeID", "nodeData.*"), model.getNumTrees
         weights = model.treeWeights if isinstance(model, GBTRegressionModel) else [1 / count] * count
     else:
-        saved, weights = saved.selectExpr("0 AS treeID", "*"), [1.0]
-    features = [item.feature for item in inputs]
+        saved, weights = saved.withColumn("treeID", F.lit(0)), [1.0]
+
     # Node statistics are the weight of each class, or the weight, sum and sum of squares of the target.
-    cover = "(impurityStats[0] + impurityStats[1])" if classifies else "impurityStats[0]"
-    nodes = saved.selectExpr(
-        "treeID AS tree_no",
-        "id AS node_no",
-        "leftChild AS left_no",
-        "rightChild AS right_no",
-        f"get({literal(features)}, split.featureIndex) AS feature",
-        "IF(split.numCategories > 0, raise_error('Splits on sets of levels are not supported.'),"
-        " coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)) AS threshold",
-        f"impurityStats[1] / {cover} AS leaf_value",
-        f"{cover} AS cover",
-        f"{literal(weights)}[treeID] AS tree_weight",
+    features, split, statistics = [item.feature for item in inputs], col("split"), col("impurityStats")
+    cover = statistics[0] + statistics[1] if classifies else statistics[0]
+    by_levels = F.when(split["numCategories"] > 0, F.raise_error("Splits on sets of levels are not supported."))
+    nodes = saved.select(
+        col("treeID").alias("tree_no"),
+        col("id").alias("node_no"),
+        col("leftChild").alias("left_no"),
+        col("rightChild").alias("right_no"),
+        F.get(F.lit(features), split["featureIndex"]).alias("feature"),
+        by_levels.otherwise(F.zeroifnull(F.get(split["leftCategoriesOrThreshold"], 0))).alias("threshold"),
+        (statistics[1] / cover).alias("leaf_value"),
+        cover.alias("cover"),
+        F.get(F.lit(weights), "treeID").alias("tree_weight"),
     )
     trees = trees_from_rows(features, collect_bounded(nodes, MAX_MODEL_ROWS, "nodes"))
-    return TreeEnsemble(tuple(inputs), trees, ("0", "1") if classifies else ())
+    return TreeEnsemble(inputs, trees, ("0", "1") if classifies else ())

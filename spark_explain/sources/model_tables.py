@@ -14,11 +14,12 @@ from functools import partial
 import numpy as np
 from pyspark.sql import Row, SparkSession
 
-from spark_explain.functions.expressions import literal
+from spark_explain.functions.columns import col
 from spark_explain.models.base import Input, Model
 from spark_explain.models.linear import INTERCEPT, LinearModel, Link, Term
 from spark_explain.models.trees import Tree, TreeEnsemble
-from spark_explain.plans.layout import collect_bounded, local_frame, together
+from spark_explain.plans.bounded import collect_bounded, local_frame
+from spark_explain.plans.layout import together
 from spark_explain.sources.tables import table_path
 
 MAX_MODEL_ROWS = 2_000_000
@@ -44,7 +45,7 @@ def _read(spark: SparkSession, folder: str, name: str, parts: str) -> tuple[list
     """A model's inputs and its terms or nodes, fetched in one job."""
     tables = ("model_inputs", parts)
     stored = spark.read.schema(_schema(*tables)).parquet(*(table_path(folder, table) for table in tables))
-    rows = collect_bounded(stored.where(f"model_name = {literal(name)}").coalesce(1), MAX_MODEL_ROWS, "model rows")
+    rows = collect_bounded(stored.where(col("model_name") == name).coalesce(1), MAX_MODEL_ROWS, "model rows")
     inputs = [
         Input(row.feature, tuple(row.levels), row.null_level)
         if row.is_category

@@ -17,6 +17,8 @@ from spark_explain.plans.layout import new_folder
 
 @dataclass(frozen=True)
 class PublishedTable:
+    """The versions of one table, in the folder ``path``."""
+
     spark: SparkSession
     path: str
 
@@ -66,9 +68,11 @@ class Output:
         self.path = path.rstrip("/") if path else new_folder(spark, job)
 
     def table(self, name: str) -> PublishedTable:
+        """One of the job's tables, written yet or not."""
         return PublishedTable(self.spark, f"{self.path}/{name}")
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
+        """Write the next version of a table, and return it as read back."""
         return self.table(name).publish(df)
 
     def new_folder(self, name: str) -> str:

@@ -5,32 +5,34 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import first_match, literal
+from spark_explain.functions.sql import first_match, literal
 
 
 @dataclass(frozen=True)
 class Screen:
-    """``requirements`` maps each reason for rejection to the condition that a usable row meets."""
+    """``requirements`` maps each reason for rejection to the SQL condition that a usable row meets."""
 
     requirements: Mapping[str, str]
 
     def __and__(self, other: Screen) -> Screen:
         return Screen({**self.requirements, **other.requirements})
 
-    @property
-    def condition(self) -> str:
-        return " AND ".join(f"({condition})" for condition in self.requirements.values())
+    def passes(self) -> Column:
+        """True for a usable row; false or null for any other."""
+        return F.expr(" AND ".join(f"({condition})" for condition in self.requirements.values()))
 
-    def reason_sql(self, otherwise: str | None = None) -> str:
+    def reason(self, otherwise: str | None = None) -> Column:
         """The first requirement that a row fails."""
         failures = ((f"({condition}) IS NOT TRUE", literal(reason)) for reason, condition in self.requirements.items())
-        return first_match(failures, literal(otherwise))
+        return F.expr(first_match(failures, literal(otherwise)))
 
     def usable(self, df: DataFrame) -> DataFrame:
-        return df.where(self.condition)
+        """The rows that meet every requirement."""
+        return df.where(self.passes())
 
     def rejected(self, df: DataFrame) -> DataFrame:
         """The other rows, with their ``reason``."""
-        return df.where(f"({self.condition}) IS NOT TRUE").selectExpr("*", f"{self.reason_sql()} AS reason")
+        return df.where(~self.passes().eqNullSafe(True)).withColumn("reason", self.reason())

@@ -2,43 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType
 
-from spark_explain.functions.expressions import finite_or_null, first_match, literal, quote, quoted, stack
-from spark_explain.plans.layout import aggregate, collect_bounded, local_frame
+from spark_explain.functions.columns import col, cols, finite_or_null
+from spark_explain.plans.bounded import collect_bounded
 
+NUMBER, CATEGORY, TEXT = "number", "category", "text"
+FEATURE, TARGET, UNUSED = "feature", "target", "unused"
 MAX_FIELDS = 100_000
 
 _FIELDS_SCHEMA = (
     "dataset string, field_no int, field_name string, field_kind string, field_role string, levels array<string>"
 )
-_TYPES_OF_KIND = {"number": NumericType, "category": (StringType, IntegralType, BooleanType), "text": StringType}
+_TYPES_OF_KIND = {NUMBER: NumericType, CATEGORY: (StringType, IntegralType, BooleanType), TEXT: StringType}
 
 
 @dataclass(frozen=True)
 class Field:
-    """``kind`` is number, category or text; ``role`` is feature, target or unused."""
+    """A declared column. ``kind`` is number, category or text; ``role`` is feature, target or unused."""
 
     name: str
     kind: str
-    role: str = "feature"
+    role: str = FEATURE
     levels: tuple[str, ...] = ()
 
-    def sql(self) -> str:
-        """The column, with NaN and infinite numbers as null."""
-        return finite_or_null(quote(self.name)) if self.kind == "number" else quote(self.name)
+    def column(self) -> Column:
+        """The column, with NaN and infinite numbers as null, and with its role and kind as metadata."""
+        value = finite_or_null(self.name) if self.kind == NUMBER else col(self.name)
+        return value.alias(self.name, metadata={"role": self.role, "kind": self.kind})
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: one Parquet file or a folder of them."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the schema of its files, so that absent and mistyped columns can be noticed."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -47,9 +51,8 @@ def read_fields(spark: SparkSession, data_dir: str) -> dict[str, list[Field]]:
     table = spark.read.schema(_FIELDS_SCHEMA).parquet(table_path(data_dir, "dataset_fields"))
     fields: dict[str, list[Field]] = {}
     for row in sorted(collect_bounded(table, MAX_FIELDS, "declared fields"), key=lambda row: row.field_no):
-        fields.setdefault(row.dataset, []).append(
-            Field(row.field_name, row.field_kind, row.field_role, tuple(row.levels))
-        )
+        field = Field(row.field_name, row.field_kind, row.field_role, tuple(row.levels))
+        fields.setdefault(row.dataset, []).append(field)
     return fields
 
 
@@ -69,15 +72,11 @@ def modelling_table(df: DataFrame, fields: Sequence[Field], keep: Sequence[str]
     Each column carries its role and kind as metadata, which Parquet preserves; see :func:`columns_with`.
     """
     require_fields(df, fields)
-    used = [field for role in ("target", "feature") for field in fields if field.role == role]
-    table = df.selectExpr(*quoted(keep), *(f"{field.sql()} AS {quote(field.name)}" for field in used))
-    schema = table.schema
-    for field in used:
-        schema[field.name].metadata = {"role": field.role, "kind": field.kind}
-    return table.to(schema)
+    used = (field for role in (TARGET, FEATURE) for field in fields if field.role == role)
+    return df.select(*cols(keep), *(field.column() for field in used))
 
 
-def columns_with(df: DataFrame, role: str = "feature", kind: str | None = None) -> list[str]:
+def columns_with(df: DataFrame, role: str = FEATURE, kind: str | None = None) -> list[str]:
     """The columns of a :func:`modelling_table` that have the role and, if given, the kind."""
     return [
         column.name
@@ -86,51 +85,6 @@ def columns_with(df: DataFrame, role: str = "feature", kind: str | None = None)
     ]
 
 
-def profile_fields(tables: Mapping[str, tuple[DataFrame, Sequence[Field]]]) -> DataFrame:
-    """Per dataset and field: its rows, missing values, distinct values and undeclared levels.
-
-    Values are counted before the shuffle, so a value that fills most of a table costs one row per task.
-    """
-    cells, declared = [], []
-    for dataset, (df, fields) in tables.items():
-        require_fields(df, fields)
-        entries = []
-        for field in fields:
-            number = field.sql() if field.kind == "number" else "CAST(NULL AS DOUBLE)"
-            text = f"CAST({'NULL' if field.kind == 'number' else field.sql()} AS STRING)"
-            entries.append((str(len(declared)), number, text))
-            declared.append((dataset, field))
-        cells.append(df.selectExpr(stack(entries, ["field", "number", "text"])))
-    # One weightless cell per field gives an empty table its rows of zeros.
-    spark = cells[0].sparkSession
-    zeros = local_frame(
-        spark, [(at, None, None, 0) for at in range(len(declared))], "field int, number double, text string, n long"
-    )
-    counts = aggregate(reduce(DataFrame.union, cells), ["field", "number", "text"], n="count(*)").union(zeros)
-    undeclared = first_match(
-        (
-            (f"field = {at}", f"NOT array_contains(CAST({literal(field.levels)} AS ARRAY<STRING>), text)")
-            for at, (_, field) in enumerate(declared)
-            if field.kind == "category"
-        ),
-        "FALSE",
-    )
-    missing = "(number IS NULL AND text IS NULL)"
-    profile = aggregate(
-        counts,
-        ["field"],
-        n_rows="sum(n)",
-        n_missing=f"sum(IF({missing}, n, 0))",
-        n_distinct=f"count_if(NOT {missing})",
-        n_undeclared=f"sum(IF({undeclared}, n, 0))",
-    )
-    return profile.selectExpr(
-        f"{literal([dataset for dataset, _ in declared])}[field] AS dataset",
-        f"{literal([field.name for _, field in declared])}[field] AS field_name",
-        *profile.columns[1:],
-    )
-
-
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """The columns of a numeric Spark type, for a table without declared fields."""
-    return [column.name for column in df.schema if isinstance(column.dataType, NumericType) and column.name not in exclude]
+    return [field.name for field in df.schema if isinstance(field.dataType, NumericType) and field.name not in exclude]

@@ -5,16 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spark_explain.functions.expressions import literal
 from spark_explain.operators.moments import Moments, Regression, add_moment_tables, moment_table, typical_values
-from spark_explain.operators.ridge import TINY_ALPHA, RidgePath
-from spark_explain.plans.layout import cached, local_frame
+from spark_explain.operators.ridge import COEFFICIENTS_SCHEMA, TINY_ALPHA, RidgePath
+from spark_explain.plans.bounded import local_frame
+from spark_explain.plans.layout import cached
 from spark_explain.sources.published import Output
 from spark_explain.streaming.runs import for_each_batch
 
-COEFFICIENTS_SCHEMA = "feature string, coef double, n_train long"
-
 
 @dataclass(frozen=True)
 class RunningRidge:
@@ -28,6 +27,7 @@ class RunningRidge:
     alpha: float = TINY_ALPHA
 
     def add_batch(self, batch: DataFrame, number: int) -> None:
+        """Publish the ``moments`` and ``coefficients`` as of batch ``number``."""
         spark, table = self.output.spark, self.output.table("moments")
         earlier = [path for version, path in table.versions().items() if version < number]
         previous = spark.read.parquet(earlier[-1]) if earlier else None
@@ -37,7 +37,7 @@ class RunningRidge:
             sums = moment_table(rows, self.regression, origin)
             if known:
                 sums = add_moment_tables(sums.unionByName(previous.drop("origin")))
-            stored = table.publish(sums.selectExpr("*", f"{literal(origin)} AS origin"), number)
+            stored = table.publish(sums.withColumn("origin", F.lit(origin)), number)
         moments = Moments.from_table(stored.drop("origin"), self.regression, origin)
         if moments.sums:
             fit = RidgePath(moments, moments.total()).fit(self.alpha)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from spark_explain.functions.expressions import quote
-from spark_explain.plans.batches import regroup
+from spark_explain.functions.columns import col
+from spark_explain.plans.batches import Batches, regroup
+from spark_explain.plans.bounded import local_frame
 from spark_explain.sources.published import Output
 
 # Keys are remembered for good, so state belongs on disk rather than on the heap.
@@ -38,11 +38,11 @@ def first_copies(stream: DataFrame, key: str) -> DataFrame:
     delivery repeated in bulk does not flood one task.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin_out(batches: Batches) -> Batches:
         for batch in regroup(batches):
             yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
-    return stream.where(f"{quote(key)} IS NOT NULL").mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    return stream.where(col(key).isNotNull()).mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
 def run_available(writer: DataStreamWriter, output: Output) -> None:
@@ -76,4 +76,4 @@ def keep_current(totals: DataFrame, output: Output, name: str) -> DataFrame:
     table = output.table(name)
     run_available(totals.writeStream.outputMode("complete").foreachBatch(table.publish), output)
     latest = table.latest()
-    return output.spark.createDataFrame([], totals.schema) if latest is None else latest
+    return local_frame(output.spark, [], totals.schema) if latest is None else latest

@@ -127,7 +127,7 @@ def inputs(model, rows: pd.DataFrame) -> np.ndarray:
     for item in model.inputs:
         raw = rows[item.feature]
         if item.is_category:
-            texts = raw.map(lambda value: str(int(value)) if isinstance(value, float) and value == value else str(value))
+            texts = (raw.astype("Int64") if raw.dtype == float else raw).astype(str)
             columns.append([item.levels.index(text) if text in item.levels else -1 for text in texts])
         else:
             columns.append((raw.fillna(item.fill) - item.center) / item.spread)

@@ -37,7 +37,8 @@ def assert_rows(df: DataFrame, rows: Iterable[Sequence], **tolerances: float) ->
     """A DataFrame holds exactly these rows."""
     actual = df.toArrow()
     columns = list(zip(*rows)) or [()] * actual.num_columns
-    expected = pa.table({field.name: pa.array(column, field.type) for field, column in zip(actual.schema, columns, strict=True)})
+    arrays = [pa.array(column, field.type) for field, column in zip(actual.schema, columns, strict=True)]
+    expected = pa.table(arrays, names=actual.column_names)
     assert_same_table(actual, expected, **tolerances)
 
 

@@ -1,13 +1,13 @@
 import math
 
 import pytest
-from comparing import assert_rows, ordered
+from comparing import assert_rows
 
-from spark_explain.operators import features
-from spark_explain.operators.features import ColumnTransform, MeanImpute, OneHot, Ordinal, StandardScale, Vocabulary
+from spark_explain.operators import features, vocabulary
+from spark_explain.operators.features import ColumnTransform, MeanImpute, OneHot, Ordinal, StandardScale
+from spark_explain.operators.vocabulary import Vocabulary
 from spark_explain.plans import lookup
-from spark_explain.plans.layout import TooLargeError
-from spark_explain.queries import encoding
+from spark_explain.plans.bounded import TooLargeError
 
 
 def test_one_hot_of_one_two_and_three_levels(frame):
@@ -41,18 +41,11 @@ def test_a_design_refuses_an_unbounded_category(spark, monkeypatch):
 
 @pytest.mark.parametrize("inline, broadcast", [(1000, 1 << 20), (0, 1 << 20), (0, 0)])
 def test_vocabulary_codes_are_the_same_at_every_size(frame, monkeypatch, many_slices, inline, broadcast):
-    monkeypatch.setattr(features, "MAX_INLINE_LEVELS", inline)
-    monkeypatch.setattr(features, "MAX_BROADCAST_BYTES", broadcast)
+    monkeypatch.setattr(vocabulary, "MAX_INLINE_LEVELS", inline)
+    monkeypatch.setattr(vocabulary, "MAX_BROADCAST_BYTES", broadcast)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", broadcast)
     tickets = [f"T{number}" for number in range(90)] + ["Ö", "", "😀", "￿"] + ["hot"] * 60 + [None] * 20
     rows = frame(id=range(len(tickets)), ticket=tickets)
     known = sorted({ticket for at, ticket in enumerate(tickets) if at >= 10 and ticket is not None})
     found = Vocabulary(rows.where("id >= 10"), ["ticket"]).encode(rows).drop("ticket")
     assert_rows(found, [(at, known.index(ticket) if ticket in known else -1) for at, ticket in enumerate(tickets)])
-
-
-def test_a_design_feeds_an_mllib_pipeline(spark, data_dir, read):
-    rows = ordered(encoding.mllib_classifier_features(spark, data_dir), "row_id")
-    train = rows[rows.split == "train"].merge(read("census_income")[["row_id", "income_class"]])
-    assert train.age.std(ddof=0) == pytest.approx(1)
-    assert train.probability.mean() == pytest.approx((train.income_class == "upper").mean(), abs=1e-3)

@@ -6,8 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spark_explain.functions import keyed, metrics
-from spark_explain.functions.expressions import finite_or_null, literal, quote
-from spark_explain.plans.layout import aggregate
+from spark_explain.functions.columns import finite_or_null
+from spark_explain.functions.sql import literal
 
 VALUES = st.one_of(st.text(), st.floats(allow_nan=False), st.integers(-(2**63), 2**63 - 1), st.booleans(), st.none())
 
@@ -22,16 +22,16 @@ def test_literals_survive_the_parser(spark, values):
 def test_awkward_column_names(frame):
     name = "sepal.width (cm) `union`"
     rows = frame(**{name: [1.0, math.nan, math.inf, -math.inf, None]})
-    assert sorted(rows.selectExpr(finite_or_null(quote(name))).toArrow().column(0).drop_null().to_pylist()) == [1.0]
+    assert rows.select(finite_or_null(name)).toArrow().column(0).drop_null().to_pylist() == [1.0]
 
 
 def test_md5_draws_match_hashlib(spark):
-    for key, number in spark.range(-2, 3).selectExpr("id", keyed.md5_number("id", "split/42")).collect():
+    for key, number in spark.range(-2, 3).select("id", keyed.md5_number("id", "split/42")).collect():
         assert number == int(hashlib.md5(f"split/42:{key}".encode()).hexdigest()[:13], 16)
 
 
 def test_keyed_draws_are_normal_and_independent(spark):
-    draws = spark.range(20_000).selectExpr("id", keyed.normal("id", "a"), keyed.normal("id", "b")).toArrow()
+    draws = spark.range(20_000).select("id", keyed.normal("id", "a"), keyed.normal("id", "b")).toArrow()
     ids, a, b = (column.to_numpy() for column in draws.columns)
     expected = np.array([(1 + math.erf(value / math.sqrt(2))) / 2 for value in np.sort(a)])
     assert np.abs(expected - np.arange(len(a)) / len(a)).max() < 2 / math.sqrt(len(a))
@@ -44,12 +44,10 @@ def test_metrics_on_odd_groups(frame):
         truth=[1.0, 2.0, 3.0, 0.1, 0.1, 0.0, None],
         prediction=[1.0, 2.0, 2.0, 0.1, 0.2, 1.0, 5.0],
     )
-    scores = aggregate(
-        rows,
-        ["group"],
-        r2=metrics.r2("truth", "prediction"),
-        mape=metrics.mean_abs_pct_error("truth", "prediction"),
-        balanced=metrics.balanced_accuracy("truth", "prediction", [1.0, 2.0, 3.0, 4.0]),
+    scores = rows.groupBy("group").agg(
+        metrics.r2("truth", "prediction").alias("r2"),
+        metrics.mean_abs_pct_error("truth", "prediction").alias("mape"),
+        metrics.balanced_accuracy("truth", "prediction", [1.0, 2.0, 3.0, 4.0]),
     )
     found = {row.group: row for row in scores.collect()}
     assert np.allclose(found["plain"][1:], (0.5, 100 / 9, 2 / 3))

@@ -42,7 +42,8 @@ def softmax_gradient(x, truth, theta):
 
 def test_separable_rows_with_a_constant_and_an_outlier(frame):
     x = np.array([*np.linspace(-1, 1, 39), 1e4])
-    model = fit_logistic(frame(x=x, constant=[0.1] * 40, y=np.where(x > 0.2, "b", "a")), ["x", "constant"], "y", ("a", "b"))
+    rows = frame(x=x, constant=[0.1] * 40, y=np.where(x > 0.2, "b", "a"))
+    model = fit_logistic(rows, ["x", "constant"], "y", ("a", "b"))
     expected = brute_force.logistic(((x - x.mean()) / x.std())[:, None], x > 0.2)
     assert [*model.intercepts, *model.weights[0]] == pytest.approx([*expected, 0], abs=1e-8)
 
@@ -86,20 +87,24 @@ def test_cross_validation(spark, data_dir, people):
         for fold in range(5):
             own, held = dealt[np.arange(len(dealt)) % 5 != fold], dealt[fold::5]
             score = fit(own)[2]
-            rows.append((repeat, fold, len(own), len(held), mean_recall(own, score(own)), mean_recall(held, score(held))))
+            recalls = [mean_recall(side, score(side)) for side in (own, held)]
+            rows.append((repeat, fold, len(own), len(held), *recalls))
     assert_rows(stability.cross_validate_logistic(spark, data_dir), rows)
 
 
 def test_income_audit(spark, data_dir, people, tmp_path):
     weights, scaled, score = fit(people[~is_test(people)])
-    report = ordered(classifiers.income_model_audit(spark, data_dir, str(tmp_path)), "feature").set_index("feature").loc[NUMBERS]
+    audit = classifiers.income_model_audit(spark, data_dir, str(tmp_path))
+    report = ordered(audit, "feature").set_index("feature").loc[NUMBERS]
     np.testing.assert_allclose(report.coef, weights, atol=1e-8)
-    np.testing.assert_allclose(report.mean_abs_phi, np.abs(scaled(people[is_test(people)]) * weights).mean(axis=0), atol=1e-8)
+    contributions = scaled(people[is_test(people)]) * weights
+    np.testing.assert_allclose(report.mean_abs_phi, np.abs(contributions).mean(axis=0), atol=1e-8)
     slack, baseline = 1 / math.sqrt(people.y.sum()), mean_recall(people, score(people))
     assert np.abs(report[["cv_train_mean", "cv_test_mean"]] - baseline).max().max() < slack
     random = np.random.default_rng(0)
     for name in NUMBERS:
-        shuffled = [mean_recall(people, score(people.assign(**{name: random.permutation(people[name])}))) for _ in range(20)]
+        copies = (people.assign(**{name: random.permutation(people[name])}) for _ in range(20))
+        shuffled = [mean_recall(people, score(copy)) for copy in copies]
         assert abs(report.score_drop[name] - (baseline - np.mean(shuffled))) < slack / 2
     assert len(pd.read_parquet(tmp_path / "fold_scores")) == 25
     assert len(pd.read_parquet(tmp_path / "contributions")) == 6 * is_test(people).sum()
@@ -110,7 +115,8 @@ def test_species_model_and_its_regions(spark, data_dir, read):
     train = flowers[~is_test(flowers)]
     found = ordered(fitting.logistic_multinomial(spark, data_dir), "species")
     theta = found.pivot(index="species", columns="term", values="coef")[["intercept", *WIDTHS]]
-    assert np.abs(softmax_gradient(train[WIDTHS].to_numpy(), pd.get_dummies(train.species).to_numpy(), theta.to_numpy())).max() < 1e-6
+    gradient = softmax_gradient(train[WIDTHS].to_numpy(), pd.get_dummies(train.species).to_numpy(), theta.to_numpy())
+    assert np.abs(gradient).max() < 1e-6
     assert found.groupby("species").n_train.first().to_dict() == train.species.value_counts().to_dict()
 
     grids = ordered(classifiers.species_boundary_report(spark, data_dir), "split", "sepal_step", "petal_step")

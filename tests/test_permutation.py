@@ -60,7 +60,8 @@ def test_balanced_accuracy_of_the_stored_logit(spark, data_dir, read):
         predicted = brute_force.linear_scores(model, x)[:, 0] > 0
         return (predicted[upper].mean() + 1 - predicted[~upper].mean()) / 2
 
-    assert_like_plain_shuffles(importance.permutation_importance(spark, data_dir), model, brute_force.inputs(model, used), score)
+    found = importance.permutation_importance(spark, data_dir)
+    assert_like_plain_shuffles(found, model, brute_force.inputs(model, used), score)
 
 
 def test_r_squared_of_the_stored_ensemble(spark, data_dir, read):

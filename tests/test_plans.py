@@ -5,12 +5,13 @@ import pandas as pd
 import pytest
 from comparing import assert_rows, ordered
 
-from spark_explain.plans import blocks, lookup
+from spark_explain.plans import blocks, lookup, selection
 from spark_explain.plans.batches import sum_batches
 from spark_explain.plans.blocks import RowBlocks
-from spark_explain.plans.layout import TooLargeError, collect_bounded, cut_lineage
+from spark_explain.plans.bounded import TooLargeError, collect_bounded
+from spark_explain.plans.layout import cut_lineage
 from spark_explain.plans.ordering import SLICE, group_quantiles, row_numbers, slice_by_range, sliced_value_counts
-from spark_explain.plans.selection import column_quantiles
+from spark_explain.plans.selection import column_quantiles, few_group_quantiles
 
 SHARES = {"least": 0.0, "low": 0.05, "median": 0.5, "high": 0.75, "greatest": 1.0}
 
@@ -37,7 +38,7 @@ def test_group_quantiles(frame, many_slices, skewed):
         (None if pd.isna(group) else group, len(own), *np.quantile(own.value, list(SHARES.values())))
         for group, own in skewed.groupby("group", dropna=False)
     ]
-    assert_rows(found.drop("_slices"), expected)
+    assert_rows(found.drop("slices"), expected)
 
 
 def test_column_quantiles_of_awkward_columns(frame):
@@ -56,6 +57,17 @@ def test_column_quantiles_of_awkward_columns(frame):
         np.testing.assert_allclose(values, np.quantile(finite, list(SHARES.values())), rtol=1e-15)
 
 
+def test_weighted_quantiles_narrow_down_over_several_scans(frame, monkeypatch):
+    monkeypatch.setattr(selection, "MAX_BUCKETS", 60)
+    random = np.random.default_rng(2)
+    values, copies = 1e6 + random.random(4000) ** 8, random.integers(1, 4, size=4000)
+    rows = frame(group=[None, "b"] * 2000, value=values, copies=copies)
+    found = few_group_quantiles(rows, ["group"], "value", list(SHARES.values()), "copies")
+    for first, group in enumerate([None, "b"]):
+        expected = np.quantile(values[first::2].repeat(copies[first::2]), list(SHARES.values()))
+        np.testing.assert_allclose(found[(group,)], expected, rtol=1e-15)
+
+
 @pytest.mark.parametrize("limit", [0, lookup.MAX_BROADCAST_BYTES])
 def test_lookup_with_and_without_a_broadcast(frame, monkeypatch, skewed, limit):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", limit)

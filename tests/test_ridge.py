@@ -121,7 +121,8 @@ def test_penalty_search(spark, data_dir, train):
 def test_saved_model_scores_the_feed(spark, data_dir, read, answers):
     arrivals = read("wage_feed")
     seen = [arrivals[name].fillna("nan").isin(answers[name].fillna("nan")) for name in brute_force.CATEGORIES]
-    status = np.select([arrivals[NUMBERS].isna().any(axis=1), ~np.all(seen, axis=0)], ["missing_number", "unseen_level"], "ok")
+    faults = [arrivals[NUMBERS].isna().any(axis=1), ~np.all(seen, axis=0)]
+    status = np.select(faults, ["missing_number", "unseen_level"], "ok")
     predictions = np.where(status == "ok", 10 ** predict(answers, arrivals, True), None)
     assert_rows(fitting.fit_store_score(spark, data_dir), zip(arrivals.delivery_id, status, predictions))
 
@@ -140,14 +141,16 @@ def test_cross_validation(spark, data_dir, folds, tmp_path):
     rows = [(*key, len(own), len(held), r2(own, own), r2(own, held)) for key, (own, held) in folds.items()]
     assert_rows(stability.cross_validate(spark, data_dir, str(tmp_path)), rows)
     scores = {"train_score": [row[4] for row in rows], "test_score": [row[5] for row in rows]}
-    assert_rows(stability.score_summary(spark, data_dir), [(k, np.mean(v), np.std(v, ddof=1)) for k, v in scores.items()])
+    summary = [(name, np.mean(values), np.std(values, ddof=1)) for name, values in scores.items()]
+    assert_rows(stability.score_summary(spark, data_dir), summary)
     (terms,) = tmp_path.glob("models/*/linear_terms.parquet")
     assert pd.read_parquet(terms).model_name.nunique() == 25
 
 
 def test_fold_coefficients(spark, data_dir, folds, tuned):
     plain = {key: fit(own, True)[1] for key, (own, _) in folds.items()}
-    assert_rows(stability.coef_stability(spark, data_dir), [(*k, *pair) for k, w in plain.items() for pair in w.items()])
+    rows = [(*key, *pair) for key, weights in plain.items() for pair in weights.items()]
+    assert_rows(stability.coef_stability(spark, data_dir), rows)
 
     table = pd.DataFrame(plain).T
     pairs = [("age", "education"), ("age", "experience"), ("education", "experience")]
@@ -161,7 +164,11 @@ def test_fold_coefficients(spark, data_dir, folds, tuned):
 
 def test_stability_study(spark, data_dir, folds, tuned):
     reduced = {key: fit(own, True, numbers=NUMBERS[:2])[1:] for key, (own, _) in folds.items()}
-    rows = [(*key, name, w, w * x[name].std(ddof=0)) for key, (weights, x) in reduced.items() for name, w in weights.items()]
+    rows = [
+        (*key, name, weight, weight * x[name].std(ddof=0))
+        for key, (weights, x) in reduced.items()
+        for name, weight in weights.items()
+    ]
     assert_rows(stability.drop_feature_stability(spark, data_dir), rows)
 
     studies = {

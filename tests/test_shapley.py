@@ -4,7 +4,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from brute_force import ensemble, inputs, linear_scores, mixed, shapley, softmax
-from comparing import assert_rows, ordered
+from comparing import assert_rows, assert_same_table, ordered
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,11 +13,11 @@ from spark_explain.jobs import pitfalls
 from spark_explain.models.base import Input, PredictionFunction
 from spark_explain.models.trees import TreeEnsemble
 from spark_explain.operators import attributions
-from spark_explain.operators import shapley as explaining_rows
 from spark_explain.operators.coalitions import Game
-from spark_explain.operators.shapley import Background, Explanation, Method, RefusedError, choose_method, explain
-from spark_explain.operators.tree_shapley import TreePatterns
-from spark_explain.plans.layout import TooLargeError
+from spark_explain.operators.explanation import Background, Explanation, Method
+from spark_explain.operators.shapley import RefusedError, choose_method, explain, explain_distinct
+from spark_explain.operators.tree_shapley import tree_contributions
+from spark_explain.plans.bounded import TooLargeError
 from spark_explain.queries import explaining
 
 INPUTS = tuple(Input(name) for name in "abcde")
@@ -38,14 +38,13 @@ def by_feature(df, features, value="phi", index="row_id"):
 @given(st.integers(0, 10**6))
 def test_tree_tables_equal_enumeration(seed):
     model, rows, others = random_case(seed)
-    patterns = TreePatterns(model)
+    bins = model.bins(list(others.T))
     games = [
-        (patterns.count(list(others.T), np.ones(9)), lambda s: ensemble(model, mixed(rows, others, s)).mean(axis=1)),
-        (None, lambda s: ensemble(model, rows, s)),
+        (lambda _, tree: tree.count(bins, np.ones(9)), lambda s: ensemble(model, mixed(rows, others, s)).mean(axis=1)),
+        (lambda _, tree: tree.training_counts(), lambda s: ensemble(model, rows, s)),
     ]
     for counts, worth in games:
-        base, tables = patterns.tabulate(counts)
-        phi = patterns.contributions(list(rows.T), tables)
+        base, phi = tree_contributions(model, list(rows.T), counts)
         np.testing.assert_allclose(phi, shapley(worth, 5), atol=1e-12)
         assert base == pytest.approx(worth(set())[0]) and not phi[4].any()
 
@@ -53,16 +52,18 @@ def test_tree_tables_equal_enumeration(seed):
 def test_sampling_meets_its_tolerance_on_a_wide_function():
     random = np.random.default_rng(0)
     rows, others, slopes = random.normal(size=(30, 11)), random.normal(size=(40, 11)), random.random(11) / 4
-    function = PredictionFunction.from_matrix_function([Input(str(at)) for at in range(11)], lambda x: np.exp(x @ slopes))
+    wide = [Input(str(at)) for at in range(11)]
+    function = PredictionFunction.from_matrix_function(wide, lambda x: np.exp(x @ slopes))
     game = Game(function.predict, list(others.T), np.ones(40))
     coefficients = game.sampled_coefficients(0.02, seed=0)
-    exact, estimate = (game.contributions(list(rows.T), each)[:, 0] for each in (game.exact_coefficients(), coefficients))
+    exact = game.contributions(list(rows.T), game.exact_coefficients())[:, 0]
+    estimate = game.contributions(list(rows.T), coefficients)[:, 0]
     assert len(coefficients) < 500 and np.linalg.norm(estimate - exact) < 0.04 * np.linalg.norm(exact)
     np.testing.assert_allclose(estimate.sum(axis=0), np.exp(rows @ slopes) - np.exp(others @ slopes).mean())
 
 
 def test_a_large_background_is_counted_on_the_cluster(frame, monkeypatch):
-    monkeypatch.setattr(explaining_rows, "MAX_LOCAL_BACKGROUND", 10)
+    monkeypatch.setattr("spark_explain.operators.explanation.MAX_LOCAL_BACKGROUND", 10)
     model, rows, others = random_case(1)
     expected = shapley(lambda s: ensemble(model, mixed(rows, others, s)).mean(axis=1), 5).T
     table = frame(row_id=range(20), **dict(zip("abcde", rows.T)))
@@ -74,6 +75,16 @@ def test_a_large_background_is_counted_on_the_cluster(frame, monkeypatch):
         explain(model, table, ["row_id"], Background(table), Method.EXACT)
 
 
+def test_summaries_of_distinct_rows_equal_those_of_all_rows(frame):
+    model, rows, _ = random_case(2)
+    repeated = rows[np.random.default_rng(0).geometric(0.3, size=200) % 20]
+    table = frame(row_id=range(200), **dict(zip("abcde", repeated.T)))
+    each, distinct = explain(model, table, ["row_id"]), explain_distinct(model, table)
+    for summarize in (attributions.mean_contributions, lambda own: attributions.abs_distribution(own, whisker=1.5)):
+        assert_same_table(summarize(distinct).toArrow(), summarize(each).toArrow())
+    assert_same_table(attributions.beeswarm(each, distinct).toArrow(), attributions.beeswarm(each).toArrow())
+
+
 def test_no_method_is_switched_silently(spark, data_dir):
     trees, linear = random_case(0)[0], datasets.income_logit(spark, data_dir)
     wide = PredictionFunction(tuple(Input(str(at)) for at in range(13)), sum)
@@ -92,7 +103,7 @@ def test_no_method_is_switched_silently(spark, data_dir):
 def test_linear_scores_of_several_classes(spark, data_dir, read):
     model, flowers = datasets.species_softmax(spark, data_dir), spark.read.parquet(f"{data_dir}/flowers.parquet")
     explanation = explain(model, flowers, ["row_id"], Background(flowers))
-    rebuilt = ordered(explanation.frame.selectExpr("row_id", "outcome", f"{explanation.output_sql} AS score"), "row_id", "outcome")
+    rebuilt = ordered(explanation.frame.withColumn("score", explanation.output()), "row_id", "outcome")
     np.testing.assert_allclose(rebuilt.score, linear_scores(model, inputs(model, read("flowers"))).ravel(), atol=1e-8)
 
 
@@ -115,7 +126,9 @@ def test_class_probabilities_and_losses(spark, data_dir, read):
 
     phi, base, own = shapley(loss, 4), loss(set()), loss({0, 1, 2, 3})
     ids = flowers.row_id[known]
-    expected = [(key, name, phi[j, i], base[i], own[i]) for i, key in enumerate(ids) for j, name in enumerate(model.features)]
+    expected = [
+        (key, name, phi[j, i], base[i], own[i]) for i, key in enumerate(ids) for j, name in enumerate(model.features)
+    ]
     assert_rows(explaining.shap_loss(spark, data_dir), expected)
 
 
@@ -147,7 +160,8 @@ def test_sage(spark, data_dir, read):
         chances = 1 / (1 + np.exp(-signs * linear_scores(model, mixed(rows, others, members))[..., 0]))
         return -np.log(np.maximum(chances.mean(axis=1), 1e-15)).mean()
 
-    expected = [(name, -value, loss(set()), loss(set(range(6)))) for name, value in zip(model.features, shapley(loss, 6))]
+    ends = loss(set()), loss(set(range(6)))
+    expected = [(name, -value, *ends) for name, value in zip(model.features, shapley(loss, 6))]
     assert_rows(explaining.sage_importance(spark, data_dir), expected)
 
 
@@ -207,7 +221,3 @@ def test_twin_trees_with_missing_cells(spark, tmp_path):
     report = twin_study(spark, tmp_path, {(0, 0): 3, (1, 1): 1})
     assert report.loc["x0_first", "exact", 1, 1].phi.tolist() == pytest.approx([75, 0])
     assert report.loc["x1_first", "exact", 1, 1].phi.tolist() == pytest.approx([0, 75])
-
-
-def test_an_mllib_tree_is_explained(spark, data_dir):
-    assert ordered(explaining.mllib_tree_importance(spark, data_dir), "feature_rank").feature[0] == "sex"

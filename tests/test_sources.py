@@ -3,10 +3,6 @@ import numpy as np
 import pandas as pd
 import pytest
 from comparing import assert_rows, ordered
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 
 from spark_explain import datasets
 from spark_explain.__main__ import main
@@ -16,10 +12,10 @@ from spark_explain.models.trees import TreeEnsemble
 from spark_explain.operators.moments import Regression
 from spark_explain.operators.ridge import fit_ridge
 from spark_explain.sources.delimited import parse_lines
-from spark_explain.sources.mllib import from_mllib
 from spark_explain.sources.model_tables import load_linear_model, load_tree_model, save_models
+from spark_explain.sources.profiling import profile_fields
 from spark_explain.sources.published import PublishedTable
-from spark_explain.sources.tables import Field, columns_with, modelling_table, profile_fields
+from spark_explain.sources.tables import Field, columns_with, modelling_table
 
 FIELDS = [Field("x", "number"), Field("kind", "category", "target", ("a", "b c"))]
 
@@ -59,7 +55,9 @@ def test_declared_columns_are_checked_and_keep_their_roles(spark, frame, tmp_pat
         modelling_table(frame(x=["1"], kind=["a"]), FIELDS)
     modelling_table(frame(x=[1], kind=["a"], leak=[1]), FIELDS).write.parquet(str(tmp_path / "table"))
     stored = spark.read.parquet(str(tmp_path / "table"))
-    assert (stored.columns, columns_with(stored, kind="number"), columns_with(stored, "target")) == (["kind", "x"], ["x"], ["kind"])
+    assert stored.columns == ["kind", "x"]
+    assert columns_with(stored, kind="number") == ["x"]
+    assert columns_with(stored, role="target") == ["kind"]
 
 
 def test_profile_of_an_empty_table(frame):
@@ -80,34 +78,25 @@ def test_a_failed_write_is_never_seen(spark, tmp_path):
 
 def test_models_survive_saving(spark, frame, tmp_path):
     random = np.random.default_rng(0)
-    rows = frame(id=range(60), kind=["", None, "it's", "é"] * 15, x=random.integers(6, size=60) * 1.0, y=random.random(60))
+    kinds = ["", None, "it's", "é"] * 15
+    rows = frame(id=range(60), kind=kinds, x=random.integers(6, size=60) * 1.0, y=random.random(60))
     linear = fit_ridge(rows, Regression(["kind"], ["x"], "y", standardize=True)).model
-    trees = TreeEnsemble((Input("kind", ("é", "")), Input("x", fill=2.0)), (brute_force.random_tree(random, 2, 9, 0.3),))
+    inputs = Input("kind", ("é", "")), Input("x", fill=2.0)
+    trees = TreeEnsemble(inputs, (brute_force.random_tree(random, 2, 9, 0.3),))
     save_models(spark, {"linear": linear, "trees": trees}, str(tmp_path))
     for model, loaded in (
         (linear, load_linear_model(spark, str(tmp_path), "linear")),
         (trees, load_tree_model(spark, str(tmp_path), "trees")),
     ):
-        assert ordered(loaded.transform(rows), "id").prediction.tolist() == ordered(model.transform(rows), "id").prediction.tolist()
+        before, after = (ordered(each.transform(rows), "id").prediction.tolist() for each in (model, loaded))
+        assert before == after
     with pytest.raises(ValueError, match="no model 'other'"):
         load_tree_model(spark, str(tmp_path), "other")
 
 
 def test_a_model_refuses_a_table_without_its_inputs(spark, data_dir):
     with pytest.raises(ValueError, match="no column 'age'"):
-        datasets.wage_boost(spark, data_dir).transform(datasets.wage_survey(spark, data_dir).drop("age"))
-
-
-@pytest.mark.parametrize(
-    "learner", [DecisionTreeRegressor, lambda: GBTRegressor(maxIter=3), lambda: RandomForestClassifier(numTrees=4)]
-)
-def test_mllib_trees_predict_the_same(spark, frame, learner):
-    a, b = np.random.default_rng(0).normal(size=(2, 200))
-    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(frame(a=a, b=b, label=(a * b > 0) * 1.0))
-    fitted = learner().fit(rows)
-    scored = from_mllib(spark, fitted, [Input("a"), Input("b")]).transform(fitted.transform(rows), "converted")
-    own = vector_to_array("probability")[1] if "probability" in scored.columns else "prediction"
-    np.testing.assert_allclose(*np.array(scored.select(own, "converted").collect()).T, atol=1e-12)
+        datasets.wage_boost(spark, data_dir).transform(datasets.respondents(spark, data_dir).drop("age"))
 
 
 def test_command_line(spark, data_dir, tmp_path, capsys):

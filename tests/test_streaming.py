@@ -73,7 +73,7 @@ def test_nothing_has_arrived(spark, arrivals, query):
 
 
 def test_a_merge_explains_only_what_changed(spark, data_dir, tmp_path):
-    answers = datasets.wage_survey(spark, data_dir).orderBy("row_id").limit(1).drop("row_id")
+    answers = datasets.respondents(spark, data_dir).orderBy("row_id").limit(1).drop("row_id")
 
     def versions(*rows):
         stamps = ", ".join(f"struct({key} AS row_id, CAST({stamp} AS INT) AS stamp)" for key, stamp in rows)
@@ -82,7 +82,8 @@ def test_a_merge_explains_only_what_changed(spark, data_dir, tmp_path):
     def stamps(df):
         return sorted((row.row_id, row.stamp) for row in df.collect())
 
-    store = ExplanationStore(Output(spark, str(tmp_path), "store"), datasets.wage_boost(spark, data_dir), "row_id", ["stamp"])
+    folder = Output(spark, str(tmp_path), "store")
+    store = ExplanationStore(folder, datasets.wage_boost(spark, data_dir), "row_id", ["stamp"])
     store.create(versions((1, 5), (2, 5), (3, "NULL"), (4, 5)))
     changes = versions((1, 6), (1, 7), (1, 7), (2, 4), (3, 0), (4, "NULL"), (5, "NULL"))
     assert stamps(store.merge(changes)) == [(1, 7), (3, 0), (5, None)]

@@ -10,6 +10,7 @@ from spark_explain import datasets
 from spark_explain.jobs import pitfalls
 from spark_explain.operators import summaries
 from spark_explain.operators.bands import regression_band
+from spark_explain.operators.boxes import QUARTILES, box_stats
 from spark_explain.queries import distributions, evaluation
 
 
@@ -23,18 +24,20 @@ def test_box_stats_of_odd_groups(frame, many_slices):
     groups = {"single": [4.0], "fence": [1.0, 2.0, 3.0, 4.0, 7.0], None: [1.0, 1.0, 1.0, 100.0, math.nan, None]}
     rows = frame(group=[name for name, own in groups.items() for _ in own], value=sum(groups.values(), []))
     expected = [("single", 1, 4, 4, 4, 4, 4, 0), ("fence", 5, 1, 2, 3, 4, 7, 0), (None, 4, 1, 1, 1, 25.75, 25.75, 1)]
-    assert_rows(summaries.box_stats(rows, ["group"], "value"), expected)
+    assert_rows(box_stats(rows, ["group"], "value"), expected)
 
 
 def test_histogram_edges(frame):
-    assert_rows(summaries.histogram(frame(x=[0.0, 0.1, 0.3]), "x", 3).select("bin_no", "n_rows"), [(0, 1), (1, 1), (2, 1)])
+    on_edges = summaries.histogram(frame(x=[0.0, 0.1, 0.3]), "x", 3)
+    assert_rows(on_edges.select("bin_no", "n_rows"), [(0, 1), (1, 1), (2, 1)])
     assert_rows(summaries.histogram(frame(x=[2.0, 2.0]), "x", 2), [(0, 1.5, 2, 0, 0), (1, 2, 2.5, 2, 2)])
     assert summaries.histogram(frame(x=[math.nan]), "x").collect() == []
 
 
 def test_constant_columns(frame):
     rows = frame(x=[0.1] * 3, y=[1.0, 2.0, 4.0], group=["g"] * 3)
-    assert_rows(summaries.pairwise_regression(rows, ["x", "y"]), [("x", "y", 3, None, None, None), ("y", "x", 3, 0, 0.1, None)])
+    lines = [("x", "y", 3, None, None, None), ("y", "x", 3, 0, 0.1, None)]
+    assert_rows(summaries.pairwise_regression(rows, ["x", "y"]), lines)
     assert {row.variable for row in summaries.kernel_density(rows, ["x", "y"]).collect()} == {"y"}
     assert {row.x_bin for row in summaries.joint_distribution(rows, ["group"], "x", "y").collect()} == {0, -1}
     assert regression_band(rows, "x", "y").collect() == []
@@ -46,7 +49,7 @@ def test_sketched_boxes(spark, data_dir, read):
     for box in boxes:
         values = census[census.income_class == box.income_class][box.feature].dropna()
         assert (box.n_values, box.min_value, box.max_value) == (len(values), values.min(), values.max())
-        for name, share in summaries.QUARTILES.items():
+        for name, share in QUARTILES.items():
             assert_near_quantile(box[name], values, share)
         reach = 1.5 * (box.q3 - box.q1)
         assert box.n_outliers == ((values < box.q1 - reach) | (values > box.q3 + reach)).sum()
@@ -88,7 +91,9 @@ def test_band_ignores_layout(frame):
 def test_causal_structures_look_alike(spark, data_dir, tmp_path):
     report = ordered(pitfalls.causal_scenario_study(spark, data_dir, str(tmp_path)), "scenario").set_index("scenario")
     slack = 10 / math.sqrt(report.n.iloc[0])
-    assert len(report) == 3 and (np.abs(report.drop(columns="n") - [0, 1, 1, 4, 1, 1]) < slack * np.array([1, 1, 1, 3, 1, 1])).all().all()
+    misses = np.abs(report.drop(columns="n") - [0, 1, 1, 4, 1, 1]).to_numpy()
+    assert len(report) == 3
+    assert (misses < slack * np.array([1, 1, 1, 3, 1, 1])).all()
     np.testing.assert_allclose(report.loc["X causes y"], report.loc["Z causes X and y"])
     assert len(pd.read_parquet(tmp_path / "bands")) == 300
     np.testing.assert_allclose(pd.read_parquet(tmp_path / "counts").groupby(["scenario", "kind"]).share.sum(), [1] * 9)

@@ -121,14 +121,16 @@ def test_forest_queries(spark, data_dir):
     right = (test.predicted == test.survived).mean()
     assert rows.probability.between(0, 1).all() and right > test.survived.value_counts(normalize=True).max() + 0.04
 
-    scores = ordered(fitting.refit_with_params(spark, data_dir), "min_leaf", "split").set_index(["min_leaf", "split"]).accuracy
+    refits = ordered(fitting.refit_with_params(spark, data_dir), "min_leaf", "split")
+    scores = refits.set_index(["min_leaf", "split"]).accuracy
     assert scores[1, "test"] == pytest.approx(right)
     assert scores[1, "train"] - scores[1, "test"] > scores[20, "train"] - scores[20, "test"]
 
     drops = ordered(importance.permutation_by_split(spark, data_dir), "split", "feature", "repeat_no")
     assert len(drops) == 140 and drops[drops.split == "test"].baseline.iloc[0] == pytest.approx(scores[20, "test"])
     np.testing.assert_allclose(drops.importance * drops.n_rows, (drops.importance * drops.n_rows).round(), atol=1e-8)
-    ranking = drops[drops.split == "train"].groupby("feature").importance.mean().round(12).sort_values(kind="stable").index
+    means = drops[drops.split == "train"].groupby("feature").importance.mean()
+    ranking = means.round(12).sort_values(kind="stable").index
     assert drops.groupby("feature").train_rank.max()[ranking].tolist() == list(range(1, 8)) and ranking[-1] == "sex"
 
 

@@ -7,8 +7,8 @@ from comparing import assert_rows, assert_same_table, ordered
 from spark_explain import datasets
 from spark_explain.models.base import Input
 from spark_explain.models.linear import LinearModel, Link, Term
-from spark_explain.operators import counterfactuals, dependence
-from spark_explain.operators.counterfactuals import Search, search_counterfactuals, single_edits
+from spark_explain.operators import dependence, single_edits
+from spark_explain.operators.counterfactuals import Search, search_counterfactuals
 from spark_explain.queries import what_if
 
 
@@ -38,23 +38,24 @@ def test_partial_dependence(spark, data_dir, read):
     assert_rows(what_if.partial_dependence(spark, data_dir), rows)
 
 
-@pytest.mark.parametrize("limit", [0, counterfactuals.MAX_BROADCAST_VALUES])
+@pytest.mark.parametrize("limit", [0, single_edits.MAX_BROADCAST_VALUES])
 def test_single_edits_must_cross_zero_strictly(frame, monkeypatch, many_slices, limit):
-    monkeypatch.setattr(counterfactuals, "MAX_BROADCAST_VALUES", limit)
+    monkeypatch.setattr(single_edits, "MAX_BROADCAST_VALUES", limit)
     items = tuple(Input(name, fill=1.0) for name in ("up", "down", "idle"))
-    model = LinearModel(items, tuple(Term(i.feature, i) for i in items), np.array([[1.0, -1, 0]]), np.zeros(1), Link.LOGIT)
+    terms = tuple(Term(item.feature, item) for item in items)
+    model = LinearModel(items, terms, np.array([[1.0, -1, 0]]), np.zeros(1), Link.LOGIT)
     rows = frame(id=[1, 2, 3, 4], up=[0.0, 2.0, None, 3.0], down=[2.0, 2.0, 5.0, -1.0], idle=[7.0, 8.0, 9.0, 9.0])
     expected = [
         *[(1, "up", -2, 0, 3, 3, True), (1, "down", -2, 2, -1, 3, False), (1, "idle", -2, 7, None, None, False)],
         *[(2, "up", 0, 2, 3, 1, True), (2, "down", 0, 2, -1, 3, False), (2, "idle", 0, 8, None, None, False)],
         *[(3, "up", -4, 1, None, None, False), (3, "down", -4, 5, -1, 6, True), (3, "idle", -4, 9, None, None, False)],
     ]
-    assert_rows(single_edits(model, rows, "id"), expected)
+    assert_rows(single_edits.single_edits(model, rows, "id"), expected)
 
 
 def test_sorted_search_equals_broadcast_search(spark, data_dir, monkeypatch, many_slices):
     broadcast = what_if.counterfactual_single_edit(spark, data_dir).toArrow()
-    monkeypatch.setattr(counterfactuals, "MAX_BROADCAST_VALUES", 0)
+    monkeypatch.setattr(single_edits, "MAX_BROADCAST_VALUES", 0)
     assert_same_table(what_if.counterfactual_single_edit(spark, data_dir).toArrow(), broadcast)
 
 
