@@ -16,9 +16,10 @@ from typing import NamedTuple
 import numpy as np
 
 from spark_explain.models.base import Input, Model, combine
-from spark_explain.plans.batches import Columns
+from spark_explain.plans.batches import Columns, distinct_rows
 
 CHUNK_CELLS = 1 << 16
+MAX_CURVE_CELLS = 1 << 23
 # One tree's curve over one feature takes about as long as scoring this many words of leaves.
 WORDS_PER_CURVE = 12
 
@@ -34,6 +35,15 @@ class Leaves(NamedTuple):
     high: np.ndarray
     share: np.ndarray
 
+    @property
+    def on_path(self) -> np.ndarray:
+        """Whether a split on the feature lies between the root and the leaf."""
+        return np.isfinite(self.low) | np.isfinite(self.high)
+
+    def take(self, positions: np.ndarray | int) -> Leaves:
+        """Some of the leaves, or a single one."""
+        return Leaves(*(values[positions] for values in self))
+
 
 @dataclass(frozen=True, eq=False)
 class Tree:
@@ -123,6 +133,13 @@ class LeafMasks:
             parts = (masks.take(at[rows] if len(at) > 1 else at, axis=0) for masks, at in zip(self.masks, bins))
             yield rows, np.bitwise_count(combine(np.bitwise_and, parts) - 1) + self.first_slots
 
+    def scores(self, bins: Columns) -> np.ndarray:
+        """The sum of the values of the leaves reached."""
+        scores = np.empty(np.broadcast_shapes(*(column.shape for column in bins)))
+        for rows, slots in self.slots(bins):
+            scores[rows] = self.values.take(slots).sum(axis=-1)
+        return scores
+
     def curves(self, bins: Columns) -> list[np.ndarray]:
         """Per feature, each row's score in every bin of that feature while the other features stay as they are."""
         curves = [np.empty((len(bins[0]), len(masks))) for masks in self.masks]
@@ -183,22 +200,32 @@ class TreeEnsemble(Model):
         """How many thresholds lie below each value; the trees cannot tell values in one bin apart."""
         return [np.searchsorted(cuts, column) for cuts, column in zip(self.edges, columns, strict=True)]
 
+    def distinct_bins(self, columns: Columns) -> tuple[list[np.ndarray], np.ndarray]:
+        """The bins of each kind of row that the trees tell apart, and each row's kind."""
+        bins = self.bins(columns)
+        examples, kinds = distinct_rows(zip(bins, (len(cuts) + 1 for cuts in self.edges)), len(bins[0]))
+        return [column.take(examples) for column in bins], kinds
+
     def predict(self, columns: Columns) -> np.ndarray:
-        scores = np.empty(np.broadcast_shapes(*(column.shape for column in columns)))
-        for rows, slots in self.leaf_masks.slots(self.bins(columns)):
-            scores[rows] = self.leaf_masks.values.take(slots).sum(axis=-1)
-        return scores[None]
+        if any(column.ndim > 1 for column in columns):
+            return self.leaf_masks.scores(self.bins(columns))[None]
+        bins, kinds = self.distinct_bins(np.broadcast_arrays(*columns))
+        return self.leaf_masks.scores(bins).take(kinds)[None]
 
     def predict_varied(self, columns: Columns, substitutes: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
         """A few substitutes in small trees are scored one by one; otherwise whole curves are cheaper."""
         words = len(self.leaf_masks.first_slots) * sum(values.shape[1] for values in substitutes.values())
         if words <= WORDS_PER_CURVE * len(self.inputs) * len(self.trees):
             return super().predict_varied(columns, substitutes)
-        curves = self.leaf_masks.curves(self.bins(columns))
-        return {
-            at: np.take_along_axis(curves[at], np.searchsorted(self.edges[at], values), axis=1)[None]
-            for at, values in substitutes.items()
-        }
+        n_rows, step = len(columns[0]), max(1, MAX_CURVE_CELLS // sum(len(cuts) + 1 for cuts in self.edges))
+        varied = {at: np.empty((1, n_rows, values.shape[1])) for at, values in substitutes.items()}
+        for rows in (slice(start, start + step) for start in range(0, n_rows, step)):
+            bins, kinds = self.distinct_bins([column[rows] for column in columns])
+            curves = self.leaf_masks.curves(bins)
+            for at, values in substitutes.items():
+                places = np.searchsorted(self.edges[at], values[rows] if len(values) > 1 else values)
+                varied[at][0, rows] = curves[at][kinds[:, None], places]
+        return varied
 
     def expected_value(self) -> float:
         """The mean prediction over the rows that the trees were fitted on."""

@@ -12,9 +12,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import compress
 
 import numpy as np
-import pyarrow as pa
 
-from spark_explain.plans.batches import Columns
+from spark_explain.plans.batches import Columns, distinct_rows, factorize
 
 Predict = Callable[[Columns], np.ndarray]
 Coefficients = Mapping[int, np.ndarray]
@@ -25,31 +24,6 @@ PILOT_ORDERS = 24
 MIN_ORDERS = 2
 
 
-def _factorize(values: np.ndarray) -> tuple[np.ndarray, int]:
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.indices.to_numpy().astype(np.intp), len(encoded.dictionary)
-
-
-def distinct_rows(columns: Iterable[tuple[np.ndarray, int]], n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """One row of each distinct kind, and each row's kind. Columns are ``(codes, number of codes)``."""
-    kinds, size = np.zeros(n_rows, dtype=np.intp), 1
-    for codes, count in columns:
-        if size * count >= 1 << 62:
-            kinds, size = _factorize(kinds)
-        kinds, size = kinds * count + codes, size * count
-    if size > 4 * n_rows:
-        kinds, size = _factorize(kinds)
-    examples = np.full(size, -1)
-    examples[kinds] = np.arange(n_rows)
-    occurs = examples >= 0
-    return examples[occurs], (occurs.cumsum() - 1).take(kinds)
-
-
-def distinct_values(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
-    """:func:`distinct_rows` for columns of any numbers."""
-    return distinct_rows(map(_factorize, columns), len(columns[0]))
-
-
 def memberships(players: int) -> np.ndarray:
     """By coalition and player, 1 if the player is a member."""
     return (np.arange(1 << players)[:, None] >> np.arange(players)) & 1
@@ -77,7 +51,7 @@ class Game:
 
         Rows that agree inside a coalition, and background rows that agree outside it, are predicted once.
         """
-        own_codes, other_codes = list(map(_factorize, columns)), list(map(_factorize, self.background))
+        own_codes, other_codes = list(map(factorize, columns)), list(map(factorize, self.background))
         for coalition in coalitions:
             inside = [bool(coalition >> at & 1) for at in range(len(columns))]
             rows, row_kinds = distinct_rows(compress(own_codes, inside), len(columns[0]))

@@ -19,8 +19,7 @@ from spark_explain.functions import sql
 from spark_explain.functions.columns import all_finite, col, finite_or_null, names_where
 from spark_explain.models.base import Input, require_inputs
 from spark_explain.models.trees import TreeEnsemble
-from spark_explain.operators.coalitions import distinct_values
-from spark_explain.plans.batches import Columns, NewRows, doubles, expand_batches, sum_batches
+from spark_explain.plans.batches import Columns, NewRows, distinct_values, doubles, expand_batches, sum_batches
 from spark_explain.plans.layout import COPIES, merge_equal_rows, together
 
 SEARCH_ROWS = 2048
@@ -53,8 +52,12 @@ def search_counterfactuals(model: TreeEnsemble, df: DataFrame, key: str, search:
 
     def search_batch(columns: Columns) -> Iterator[NewRows]:
         examples, kinds = distinct_values(columns)
-        chunks = np.array_split(np.column_stack(columns)[examples], 1 + len(examples) // SEARCH_ROWS)
+        distinct = np.column_stack(columns)[examples]
+        # Rows in the same bins share their predictions if they are searched in the same chunk.
+        order = np.lexsort(model.bins(distinct.T))
+        chunks = np.array_split(distinct[order], 1 + len(order) // SEARCH_ROWS)
         results = np.concatenate([_GreedySearch(model, choices, search, chunk).run() for chunk in chunks])
+        kinds = order.argsort().take(kinds)
         scores = model.predict(columns)[0]
         for number in range(search.per_row):
             found = np.isfinite(results[kinds, number, 0])

@@ -7,6 +7,7 @@ which each donor is equally likely, and all features and repeats cost a single s
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from dataclasses import dataclass
 from enum import StrEnum
@@ -23,9 +24,11 @@ from spark_explain.models.base import Input, Model, require_inputs
 from spark_explain.models.linear import LinearModel
 from spark_explain.plans.batches import Columns, to_arrays
 from spark_explain.plans.bounded import collect_bounded
-from spark_explain.plans.layout import spread
+from spark_explain.plans.layout import shuffle_partitions
 
 BUCKET_ROWS = 2048
+ENOUGH_BUCKETS = 8
+MAX_BUCKET_CELLS = 1 << 22
 MAX_STRATA = 10_000
 
 _BUCKET_SCHEMA = "side string, feature string, repeat_no long, n long, loss double, rise double"
@@ -93,8 +96,10 @@ def permutation_importance(
             }
         )
 
-    counts = ((col("side").eqNullSafe(name), 1 + side.n_rows // BUCKET_ROWS) for name, side in sides.items())
-    bucketed = spread(rows.withColumn("bucket", F.pmod("draw", first_match(counts, 1))), "side", "bucket")
+    counts = {name: _bucket_count(side.n_rows, len(features) * repeats) for name, side in sides.items()}
+    own_count = first_match(((col("side").eqNullSafe(name), count) for name, count in counts.items()), 1)
+    tasks = min(max(counts.values(), default=1), shuffle_partitions(df))
+    bucketed = rows.withColumn("bucket", F.pmod("draw", own_count).cast("int")).repartitionById(tasks, "bucket")
     no_score = F.lit(None).cast("double")
     importances = (
         bucketed.groupBy("side", "bucket")
@@ -109,6 +114,15 @@ def permutation_importance(
     return importances.withColumnRenamed("side", by) if by else importances.drop("side")
 
 
+def _bucket_count(n_rows: int, shuffles: int) -> int:
+    """Buckets grow as far as a task's memory allows, since equal rows in one share their predictions.
+
+    The count depends on the rows alone, never on the cluster, so the shuffles are the same everywhere.
+    """
+    largest = max(BUCKET_ROWS, MAX_BUCKET_CELLS // shuffles)
+    return min(1 + n_rows // BUCKET_ROWS, ENOUGH_BUCKETS * math.ceil(n_rows / (ENOUGH_BUCKETS * largest)))
+
+
 def _measure_sides(rows: DataFrame, metric: Metric) -> dict[str, _Side]:
     """One aggregate that turns the metric into a weight for each row."""
     stratum = col("truth") if metric == Metric.BALANCED_ACCURACY else F.lit(None).cast("double")
@@ -146,7 +160,7 @@ def _shuffled_losses(
         np.take_along_axis(loss(predictions), picks[at], axis=1) if at in picks else loss(predictions)
         for at, predictions in model.predict_varied(columns, substitutes).items()
     ]
-    return loss(model.predict([column[:, None] for column in columns])), shuffled
+    return loss(model.predict(columns)[..., None]), shuffled
 
 
 def _random_cycles(size: int, repeats: int, random: np.random.Generator) -> np.ndarray:

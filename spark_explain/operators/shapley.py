@@ -21,7 +21,7 @@ from spark_explain.models.linear import LinearModel
 from spark_explain.models.trees import TreeEnsemble
 from spark_explain.operators.coalitions import Coefficients, Game
 from spark_explain.operators.explanation import Background, Explanation, Method
-from spark_explain.operators.tree_shapley import PatternCounts, leaf_patterns, tree_contributions
+from spark_explain.operators.tree_shapley import PatternCounts, leaf_groups, tree_contributions
 from spark_explain.plans.batches import Columns, NewRows, expand_batches, sum_batches
 from spark_explain.plans.bounded import TooLargeError
 from spark_explain.plans.layout import COPIES, merge_equal_rows
@@ -129,22 +129,22 @@ def _explain_sum(
 
 def _pattern_counts(model: TreeEnsemble, background: Background | None) -> PatternCounts:
     """A small background travels with the tasks; a large one is counted on the cluster first."""
-    sizes = [patterns.size for patterns in leaf_patterns(model)]
     if background is None:
         return lambda _, patterns: patterns.training_counts()
     if (few := background.if_small(model)) is not None:
         bins, weights = model.bins(few[:-1]), few[-1]
         return lambda _, patterns: patterns.count(bins, weights)
+    sizes = [patterns.size for patterns in leaf_groups(model)]
     if sum(sizes) > MAX_PATTERN_COUNTS:
-        raise TooLargeError("These trees have too many leaves for a background of any size; pass a sample.")
+        raise TooLargeError("These trees are too large for a background of any size; pass a sample.")
 
     def count_batch(columns: Columns) -> np.ndarray:
         bins = model.bins(columns[:-1])
-        return np.concatenate([patterns.count(bins, columns[-1]) for patterns in leaf_patterns(model)])
+        return np.concatenate([patterns.count(bins, columns[-1]) for patterns in leaf_groups(model)])
 
     counts = sum_batches(background.rows, background.arguments(model), count_batch, [sum(sizes)])
-    by_tree = np.split(counts, np.cumsum(sizes))
-    return lambda at, _: by_tree[at]
+    by_group = np.split(counts, np.cumsum(sizes))
+    return lambda at, _: by_group[at]
 
 
 def _explain_trees(

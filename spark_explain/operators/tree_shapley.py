@@ -5,36 +5,35 @@ satisfies. So a background matters only through how often each pattern occurs, w
 over a table of any size, and a leaf's contributions can be tabulated by the pattern of the explained
 row. The path-dependent method is the same game with features satisfied independently, each as often as
 in training. The games are those of Lundberg et al. (Nature Machine Intelligence, 2020).
+
+A leaf with too many features on its path for a table is solved row by row instead, just as exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
-from spark_explain.models.trees import Tree, TreeEnsemble
-from spark_explain.operators.coalitions import distinct_rows, memberships, shapley_matrix
-from spark_explain.plans.batches import Columns
-from spark_explain.plans.bounded import TooLargeError
+from spark_explain.models.trees import Leaves, Tree, TreeEnsemble
+from spark_explain.operators.coalitions import CHUNK_CELLS, memberships, shapley_matrix
+from spark_explain.plans.batches import Columns, distinct_rows
 
-MAX_TABLE_CELLS = 32_000_000
+MAX_TABLE_FEATURES = 12
+MAX_TABLE_CELLS = 8_000_000
 
 
 class LeafPatterns:
-    """The patterns of one tree's leaves: bitmasks, laid end to end in ``size`` positions.
+    """The patterns of some leaves of one tree: bitmasks, laid end to end in ``size`` positions.
 
     Short paths are padded with features that every row satisfies.
     """
 
-    def __init__(self, tree: Tree, edges: Sequence[np.ndarray]):
-        leaves = tree.leaves(len(edges))
-        self.values = tree.weight * tree.value[leaves.nodes]
-        self.on_path = np.isfinite(leaves.low) | np.isfinite(leaves.high)
+    def __init__(self, tree: Tree, leaves: Leaves, edges: Sequence[np.ndarray]):
+        self.values, self.on_path = tree.weight * tree.value[leaves.nodes], leaves.on_path
         self.length = max(1, int(self.on_path.sum(axis=1).max()))
         self.size = len(self.values) << self.length
-        if self.size * len(edges) > MAX_TABLE_CELLS:
-            raise TooLargeError("A tree is too deep to tabulate; explain the model with the sampled method.")
         # Each leaf's features, those on its path first. A feature's place in this order is its bit.
         order = np.argsort(~self.on_path, axis=1, kind="stable")
         self.players = order[:, : self.length]
@@ -65,8 +64,14 @@ class LeafPatterns:
         shares = self.shares[:, None]
         return np.where(memberships(self.length), shares, 1 - shares).prod(axis=2).ravel()
 
-    def tabulate(self, counts: np.ndarray) -> tuple[float, np.ndarray]:
-        """The tree's base value, and its contributions by position and feature, against a background's counts.
+    def contributions(self, bins: Columns, counts: np.ndarray) -> tuple[float, np.ndarray]:
+        """The leaves' part of the base value, and of the contributions by row and feature."""
+        base, table = self._tabulate(counts)
+        positions, kinds = self.locate(bins)
+        return base, sum(table.take(in_leaf, axis=0) for in_leaf in positions.T).take(kinds, axis=0)
+
+    def _tabulate(self, counts: np.ndarray) -> tuple[float, np.ndarray]:
+        """The base value, and the contributions by position and feature, against a background's counts.
 
         A coalition reaches a leaf if the row satisfies its members and the background satisfies the rest.
         """
@@ -78,8 +83,53 @@ class LeafPatterns:
         return worths[:, 0].sum(), (table * self.on_path[:, None]).reshape(self.size, -1)
 
 
-# A background's counts for the tree at a position in the model.
-PatternCounts = Callable[[int, LeafPatterns], np.ndarray]
+class LongPath:
+    """One leaf whose patterns are too many to list, so that only those of the background are kept.
+
+    Its worth is a product with a factor per feature. Each Shapley value is then the integral of a polynomial
+    (Owen, Management Science, 1972), which Gauss-Legendre quadrature gives exactly.
+    """
+
+    size = math.inf
+
+    def __init__(self, tree: Tree, leaf: Leaves, edges: Sequence[np.ndarray]):
+        self.value, self.players = tree.weight * tree.value[leaf.nodes], np.flatnonzero(leaf.on_path)
+        self.shares = leaf.share[self.players]
+        tops = {at: np.append(edges[at], np.inf) for at in self.players}
+        self._satisfied = {at: (leaf.low[at] < top) & (top <= leaf.high[at]) for at, top in tops.items()}
+
+    def _patterns(self, bins: Columns) -> np.ndarray:
+        return np.column_stack([by_bin.take(bins[at]) for at, by_bin in self._satisfied.items()])
+
+    def count(self, bins: Columns, weights: np.ndarray) -> np.ndarray:
+        """A line for each pattern that occurs: 0 or 1 by feature and, last, the weight of its rows."""
+        patterns, kinds = np.unique(self._patterns(bins), axis=0, return_inverse=True)
+        return np.column_stack([patterns, np.bincount(kinds.ravel(), weights)])
+
+    def training_counts(self) -> np.ndarray:
+        """A single line, which satisfies each feature by its training share."""
+        return np.append(self.shares, 1)[None]
+
+    def contributions(self, bins: Columns, counts: np.ndarray) -> tuple[float, np.ndarray]:
+        """The leaf's part of the base value, and of the contributions by row and feature."""
+        others, weights = counts[:, :-1], self.value * counts[:, -1] / counts[:, -1].sum()
+        patterns, phi = self._patterns(bins), np.zeros((len(bins[0]), len(bins)))
+        chunks = np.array_split(patterns, 1 + len(patterns) * len(others) // CHUNK_CELLS)
+        for node, width in zip(*np.polynomial.legendre.leggauss((len(self.players) + 1) // 2)):
+            gains = [_expected_gains(own, others, weights, (node + 1) / 2) for own in chunks]
+            phi[:, self.players] += width / 2 * np.concatenate(gains)
+        return others.prod(axis=1) @ weights, phi
+
+
+# A background's counts for the group of leaves at a position in :func:`leaf_groups`.
+PatternCounts = Callable[[int, LeafPatterns | LongPath], np.ndarray]
+
+
+def _expected_gains(own: np.ndarray, others: np.ndarray, weights: np.ndarray, chance: float) -> np.ndarray:
+    """What each feature adds to a leaf's worth if every other one is a member with the same ``chance``."""
+    if_satisfied, if_not = chance + (1 - chance) * others, np.maximum((1 - chance) * others, np.finfo(float).tiny)
+    worths = np.exp(own @ np.log(if_satisfied).T + ~own @ np.log(if_not).T) * weights
+    return np.where(own, worths @ ((1 - others) / if_satisfied), -worths.sum(axis=1, keepdims=True) / (1 - chance))
 
 
 def _subset_sums(values: np.ndarray) -> np.ndarray:
@@ -91,20 +141,26 @@ def _subset_sums(values: np.ndarray) -> np.ndarray:
     return sums
 
 
-def leaf_patterns(model: TreeEnsemble) -> Iterator[LeafPatterns]:
-    """Tree by tree, so that memory does not grow with their number."""
-    return (LeafPatterns(tree, model.edges) for tree in model.trees)
+def leaf_groups(model: TreeEnsemble) -> Iterator[LeafPatterns | LongPath]:
+    """All leaves, in groups of bounded size, so that memory grows neither with the trees nor with their depth."""
+    width = len(model.inputs)
+    for tree in model.trees:
+        leaves = tree.leaves(width)
+        lengths = leaves.on_path.sum(axis=1)
+        short = np.flatnonzero(lengths <= MAX_TABLE_FEATURES)
+        step = max(1, MAX_TABLE_CELLS // (width << lengths[short].max(initial=0)))
+        for start in range(0, len(short), step):
+            yield LeafPatterns(tree, leaves.take(short[start : start + step]), model.edges)
+        for at in np.flatnonzero(lengths > MAX_TABLE_FEATURES):
+            yield LongPath(tree, leaves.take(at), model.edges)
 
 
 def tree_contributions(model: TreeEnsemble, columns: Columns, counts: PatternCounts) -> tuple[float, np.ndarray]:
     """The base value, and the Shapley values by feature and row."""
-    bins = model.bins(columns)
-    examples, row_kinds = distinct_rows(zip(bins, (len(cuts) + 1 for cuts in model.edges)), len(bins[0]))
-    bins = [column.take(examples) for column in bins]
-    base, phi = 0.0, np.zeros((len(examples), len(columns)))
-    for at, patterns in enumerate(leaf_patterns(model)):
-        tree_base, table = patterns.tabulate(counts(at, patterns))
-        positions, kinds = patterns.locate(bins)
-        base += tree_base
-        phi += sum(table.take(in_leaf, axis=0) for in_leaf in positions.T).take(kinds, axis=0)
-    return base, np.ascontiguousarray(phi.T).take(row_kinds, axis=1)
+    bins, kinds = model.distinct_bins(columns)
+    base, phi = 0.0, np.zeros((len(bins[0]), len(columns)))
+    for at, group in enumerate(leaf_groups(model)):
+        group_base, group_phi = group.contributions(bins, counts(at, group))
+        base += group_base
+        phi += group_phi
+    return base, np.ascontiguousarray(phi.T).take(kinds, axis=1)

@@ -39,6 +39,32 @@ def doubles(names: Iterable[str]) -> str:
     return ", ".join(f"{name} double" for name in names)
 
 
+def factorize(values: np.ndarray) -> tuple[np.ndarray, int]:
+    """A code for each value, and the number of codes."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.intp), len(encoded.dictionary)
+
+
+def distinct_rows(columns: Iterable[tuple[np.ndarray, int]], n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """One row of each distinct kind, and each row's kind. Columns are ``(codes, number of codes)``."""
+    kinds, size = np.zeros(n_rows, dtype=np.intp), 1
+    for codes, count in columns:
+        if size * count >= 1 << 62:
+            kinds, size = factorize(kinds)
+        kinds, size = kinds * count + codes, size * count
+    if size > 4 * n_rows:
+        kinds, size = factorize(kinds)
+    examples = np.full(size, -1)
+    examples[kinds] = np.arange(n_rows)
+    occurs = examples >= 0
+    return examples[occurs], (occurs.cumsum() - 1).take(kinds)
+
+
+def distinct_values(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`distinct_rows` for columns of any numbers."""
+    return distinct_rows(map(factorize, columns), len(columns[0]))
+
+
 def regroup(batches: Iterable[pa.RecordBatch], rows: int = BATCH_ROWS) -> Batches:
     """Merge consecutive batches until they hold ``rows``; equal rows within a batch share their work."""
     pending, size = [], 0

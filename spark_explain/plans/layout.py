@@ -27,13 +27,14 @@ _FOLDER_LOCK = threading.Lock()
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash a small input over the cores before costly per-row work; leave a large one in place.
 
-    A few Parquet row groups would otherwise keep all but a few cores idle. ``keys`` must have no hot value.
+    A few Parquet row groups would otherwise keep most cores idle. An input with a file for every core is
+    spread already. ``keys`` must have no hot value.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(df._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    if not MIN_TASK_BYTES < size < cores * FULL_TASK_BYTES:
+    if not MIN_TASK_BYTES < size < cores * FULL_TASK_BYTES or len(df.inputFiles()) >= cores:
         return df
     return df.repartition(min(cores, 1 + size // MIN_TASK_BYTES), *cols(keys))
 

@@ -16,6 +16,7 @@ ECHO = PredictionFunction((Input("x"), Input("unused")), lambda columns: columns
 
 def test_each_value_is_used_once_within_its_side(frame, monkeypatch):
     monkeypatch.setattr(permutation, "BUCKET_ROWS", 16)
+    monkeypatch.setattr(permutation, "MAX_BUCKET_CELLS", 0)
     x = np.arange(200.0)
     # Against a truth that is constant within a side, only the set of values decides the score.
     model = PredictionFunction(ECHO.inputs, lambda columns: columns[0] % 3 == 0, ("0", "1"))
@@ -28,6 +29,7 @@ def test_each_value_is_used_once_within_its_side(frame, monkeypatch):
 
 def test_small_buckets_shuffle_like_the_whole_column_in_any_layout(frame, monkeypatch):
     monkeypatch.setattr(permutation, "BUCKET_ROWS", 32)
+    monkeypatch.setattr(permutation, "MAX_BUCKET_CELLS", 0)
     x = np.arange(4000.0)
     rows = frame(id=range(4000), x=x, unused=-x, y=x)
     found = permutation_importance(ECHO, rows, "id", "y", Metric.R2, 20)
@@ -38,6 +40,12 @@ def test_small_buckets_shuffle_like_the_whole_column_in_any_layout(frame, monkey
     assert_same_table(found.toArrow(), again.toArrow(), rtol=1e-12)
 
 
+def test_rows_are_shuffled_once_for_all_features_and_repeats(spark):
+    rows = spark.range(50_000).selectExpr("id", "id AS x", "id AS unused", "id AS y")
+    plan = permutation_importance(ECHO, rows, "id", "y", Metric.R2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("FlatMapGroupsInArrow")[1].count("Exchange") == 1
+
+
 def test_r_squared_of_a_constant_target_is_null(frame):
     rows = frame(id=[1, 2, 3], x=[1.0, 2.0, 3.0], unused=[0.0] * 3, y=[0.1] * 3)
     assert {row[-2:] for row in permutation_importance(ECHO, rows, "id", "y", Metric.R2).collect()} == {(None, None)}

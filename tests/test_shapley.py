@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from spark_explain import datasets
 from spark_explain.jobs import pitfalls
 from spark_explain.models.base import Input, PredictionFunction
-from spark_explain.models.trees import TreeEnsemble
-from spark_explain.operators import attributions
+from spark_explain.models.trees import Tree, TreeEnsemble
+from spark_explain.operators import attributions, tree_shapley
 from spark_explain.operators.coalitions import Game
 from spark_explain.operators.explanation import Background, Explanation, Method
 from spark_explain.operators.shapley import RefusedError, choose_method, explain, explain_distinct
@@ -34,9 +34,7 @@ def by_feature(df, features, value="phi", index="row_id"):
     return df.toArrow().to_pandas().pivot(index=index, columns="feature", values=value)[list(features)].to_numpy()
 
 
-@settings(max_examples=25, deadline=None)
-@given(st.integers(0, 10**6))
-def test_tree_tables_equal_enumeration(seed):
+def assert_equals_enumeration(seed):
     model, rows, others = random_case(seed)
     bins = model.bins(list(others.T))
     games = [
@@ -49,6 +47,34 @@ def test_tree_tables_equal_enumeration(seed):
         assert base == pytest.approx(worth(set())[0]) and not phi[4].any()
 
 
+@settings(max_examples=25, deadline=None)
+@given(st.integers(0, 10**6))
+def test_tree_tables_equal_enumeration(seed):
+    assert_equals_enumeration(seed)
+
+
+@pytest.mark.parametrize("longest_in_a_table", [0, 2, 4])
+def test_long_paths_and_split_tables_equal_enumeration(monkeypatch, longest_in_a_table):
+    monkeypatch.setattr(tree_shapley, "MAX_TABLE_FEATURES", longest_in_a_table)
+    monkeypatch.setattr(tree_shapley, "MAX_TABLE_CELLS", 200)
+    for seed in range(10):
+        assert_equals_enumeration(seed)
+
+
+def test_a_path_through_forty_features_is_shared_equally(frame):
+    # A chain that predicts 1 only if all 40 features are 1. Node 2k splits on feature k.
+    nodes, names = np.arange(81), [f"x{at}" for at in range(40)]
+    splits = (nodes % 2 == 0) & (nodes < 80)
+    feature, left, right = (np.where(splits, values, -1) for values in (nodes // 2, nodes + 1, nodes + 2))
+    tree = Tree(feature, splits / 2, left, right, (nodes == 80) * 1.0, np.where(splits, 41.0 - nodes // 2, 1))
+    model = TreeEnsemble(tuple(map(Input, names)), (tree,))
+    rows = frame(row_id=[0, 1], **dict.fromkeys(names, [0.0, 1.0]))
+    found = explain(model, rows, ["row_id"], Background(rows)).long()
+    np.testing.assert_allclose(by_feature(found, names), np.repeat([[-1 / 80], [1 / 80]], 40, axis=1))
+    by_path = explain(model, rows, ["row_id"])
+    assert_rows(by_path.frame.select("row_id", "base_value", by_path.output()), [(0, 1 / 41, 0), (1, 1 / 41, 1)])
+
+
 def test_sampling_meets_its_tolerance_on_a_wide_function():
     random = np.random.default_rng(0)
     rows, others, slopes = random.normal(size=(30, 11)), random.normal(size=(40, 11)), random.random(11) / 4

@@ -8,6 +8,7 @@ from brute_force import NUMBERS, complete, is_test
 from comparing import assert_rows, ordered
 
 from spark_explain.jobs import classifiers, wages
+from spark_explain.models import trees
 from spark_explain.models.base import Input
 from spark_explain.models.trees import TreeEnsemble
 from spark_explain.operators import regression_tree
@@ -42,6 +43,18 @@ def test_bitmask_scoring_equals_walking_the_trees(leaves):
         np.testing.assert_allclose(varied[0], expected, atol=1e-12)
 
 
+def test_curves_shared_by_equal_rows_give_each_row_its_own_substitutes(monkeypatch):
+    monkeypatch.setattr(trees, "WORDS_PER_CURVE", 0)
+    monkeypatch.setattr(trees, "MAX_CURVE_CELLS", 2000)
+    random = np.random.default_rng(0)
+    model = TreeEnsemble(INPUTS, tuple(brute_force.random_tree(random, 3, size) for size in (70, 9)))
+    rows, substitutes = random.integers(3, size=(300, 3)).astype(float), random.uniform(-1, 6, (300, 4))
+    edited = np.repeat(rows[:, None], 4, axis=1)
+    edited[..., 1] = substitutes
+    found = model.predict_varied(list(rows.T), {1: substitutes})[1][0]
+    np.testing.assert_allclose(found, brute_force.ensemble(model, edited), atol=1e-12)
+
+
 @pytest.mark.parametrize("max_cells", [0, regression_tree.MAX_HISTOGRAM_CELLS])
 def test_exact_tree_by_histogram_and_by_sort(spark, frame, monkeypatch, many_slices, max_cells):
     monkeypatch.setattr(regression_tree, "MAX_HISTOGRAM_CELLS", max_cells)
