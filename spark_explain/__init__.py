@@ -22,6 +22,7 @@ from spark_explain.operators.regression_tree import fit_regression_tree
 from spark_explain.operators.ridge import fit_ridge, fit_ridge_cv
 from spark_explain.operators.sampling import Folds, exact_split, hash_split
 from spark_explain.operators.shapley import explain
+from spark_explain.operators.stages import Learner, TransformedTarget
 from spark_explain.session import get_session
 from spark_explain.sources.mllib import from_mllib
 
@@ -33,6 +34,7 @@ __all__ = [
     "Folds",
     "Forest",
     "Input",
+    "Learner",
     "LinearModel",
     "Link",
     "MeanImpute",
@@ -45,6 +47,7 @@ __all__ = [
     "PredictionFunction",
     "Regression",
     "StandardScale",
+    "TransformedTarget",
     "TreeEnsemble",
     "exact_split",
     "explain",

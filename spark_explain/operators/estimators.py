@@ -1,4 +1,4 @@
-"""Cross-validation and permutation importance for any ``pyspark.ml`` estimator or fitted pipeline.
+"""Cross-validation, permutation importance and Shapley values for any ``pyspark.ml`` estimator or model.
 
 Nothing here looks into the model. It is fitted and applied as a DataFrame transformation, and judged by an
 aggregate such as those of :mod:`spark_explain.functions.metrics`, in which higher must be better.
@@ -13,12 +13,15 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spark_explain.functions import keyed
+from spark_explain.functions import keyed, sql
 from spark_explain.functions.columns import col, cols, each_index
+from spark_explain.operators.coalitions import shapley_matrix
+from spark_explain.operators.explanation import MAX_LOCAL_BACKGROUND, Background, Explanation, Method
 from spark_explain.operators.permutation import BUCKET_ROWS
 from spark_explain.operators.sampling import Folds
+from spark_explain.operators.shapley import MAX_EXACT_FEATURES, RefusedError
 from spark_explain.operators.validation import SCORES_SCHEMA, Fit
-from spark_explain.plans.bounded import local_frame
+from spark_explain.plans.bounded import collect_bounded, local_frame
 from spark_explain.plans.layout import cached, shuffle_partitions, together
 
 
@@ -78,3 +81,46 @@ def permutation_importance(
         .where(col("feature").isNotNull())
         .select("feature", "repeat_no", "baseline", (col("baseline") - col("score")).alias("importance"))
     )
+
+
+def explain_transformer(
+    model: Transformer,
+    df: DataFrame,
+    keep: Sequence[str],
+    features: Sequence[str],
+    output: Column,
+    background: Background,
+) -> Explanation:
+    """Exact Shapley values of ``output``, a column over the model's result, for raw features of any type.
+
+    ``keep`` must identify a row and hold no feature. Each row is predicted once per feature set and background
+    row, so this suits few features. Those copies are summed where they are made; the shuffle has one row per row.
+    """
+    if len(features) > MAX_EXACT_FEATURES:
+        raise RefusedError(f"Cannot try every set of more than {MAX_EXACT_FEATURES} features.")
+    factors = shapley_matrix(len(features))
+    values = {f"value_{at}": col(name).try_cast("double") for at, name in enumerate(features)}
+    each_coalition = F.posexplode(F.expr(sql.literal(factors))).alias("_coalition", "_factors")
+    mixed = {
+        name: F.when(F.getbit("_coalition", F.lit(at)) == 1, col(name)).otherwise(col("_donor")[name])
+        for at, name in enumerate(features)
+    }
+    copies = df.withColumns(values).select("*", each_coalition).withColumn("_donor", _each_donor(background, features))
+    worths = model.transform(copies.withColumns(mixed)).withColumn("_worth", output * col("_donor")["_share"])
+    frame = worths.groupBy(*cols(keep)).agg(
+        F.sum(F.when(col("_coalition") == 0, col("_worth"))).alias("base_value"),
+        *(F.sum(col("_worth") * col("_factors")[at]).alias(f"phi_{at}") for at in range(len(features))),
+        *(F.max(name).alias(name) for name in values),
+    )
+    return Explanation(frame, list(keep), list(features), Method.EXACT)
+
+
+def _each_donor(background: Background, features: Sequence[str]) -> Column:
+    """A generator of the few distinct background rows, each with its ``_share`` of their weight."""
+    merged = background.rows.groupBy(*cols(features)).agg(F.sum(background.weights()).alias("_share"))
+    donors = collect_bounded(merged, MAX_LOCAL_BACKGROUND, "distinct background rows; pass a sample")
+    if not donors:
+        raise ValueError("The background has no rows.")
+    total = sum(weight for *_, weight in donors)
+    table = local_frame(merged.sparkSession, [(*row, weight / total) for *row, weight in donors], merged.schema)
+    return F.explode(table.agg(F.collect_list(F.struct("*"))).scalar())

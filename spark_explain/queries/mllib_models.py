@@ -1,22 +1,26 @@
-"""Bringing one's own model: survival classifiers built from MLlib stages, then validated and explained."""
+"""Bringing one's own model: classifiers built from MLlib stages, then validated and explained."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spark_explain import datasets
-from spark_explain.datasets import KEY, PASSENGER_FEATURES, SEED
+from spark_explain.datasets import FLOWER_WIDTHS, KEY, PASSENGER_FEATURES, SEED
 from spark_explain.functions import metrics
+from spark_explain.functions.columns import col
 from spark_explain.operators import estimators
 from spark_explain.operators.attributions import mean_contributions
 from spark_explain.operators.explanation import Background
 from spark_explain.operators.sampling import IS_TEST, IS_TRAIN, Folds, hash_split
 from spark_explain.operators.shapley import explain
-from spark_explain.plans.layout import cut_lineage, spread
+from spark_explain.plans.layout import COPIES, cut_lineage, merge_equal_rows, spread
 from spark_explain.recipes import tree_encoding
 from spark_explain.sources.mllib import from_mllib
 
@@ -66,3 +70,24 @@ def mllib_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     design, _, tree = _survival_classifier().fit(rows.where(IS_TRAIN)).stages
     model = from_mllib(spark, tree, design.inputs)
     return mean_contributions(explain(model, rows.where(IS_TEST), [], Background(rows.where(IS_TRAIN))))
+
+
+def mllib_black_box_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per species, how much each width moves the probability that MLlib's naive Bayes gives to that species.
+
+    The model is used through ``transform`` alone, which is the way to explain one that cannot be converted.
+    """
+    rows = hash_split(datasets.COMPLETE_FLOWERS.usable(datasets.flowers(spark, data_dir)), KEY, SEED)
+    stages = [
+        StringIndexer(inputCol="species", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"),
+        VectorAssembler(inputCols=list(FLOWER_WIDTHS), outputCol="features"),
+        NaiveBayes(modelType="gaussian"),
+    ]
+    train = rows.where(IS_TRAIN)
+    model, background = Pipeline(stages=stages).fit(train), Background.sample(train, KEY, FLOWER_WIDTHS)
+    # A species without training rows has probability 0.
+    own_probability = F.zeroifnull(F.get(vector_to_array("probability"), col("label").cast("int")))
+    cells = merge_equal_rows(rows, ["species", *FLOWER_WIDTHS]).withColumn("widths", F.array(*FLOWER_WIDTHS))
+    keep = ["species", "widths", COPIES]
+    explanation = estimators.explain_transformer(model, cells, keep, FLOWER_WIDTHS, own_probability, background)
+    return mean_contributions(replace(explanation, copies=COPIES), by=["species"])

@@ -1,5 +1,6 @@
 """Working with models and stages from ``pyspark.ml``."""
 
+import brute_force
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,12 +10,17 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
+from pyspark.sql import functions as F
 
 from spark_explain.functions import metrics
 from spark_explain.models.base import Input
 from spark_explain.operators import estimators
+from spark_explain.operators.explanation import Background
 from spark_explain.operators.features import ColumnTransform, MeanImpute, OneHot, StandardScale
+from spark_explain.operators.moments import Regression
+from spark_explain.operators.ridge import fit_ridge
 from spark_explain.operators.sampling import Folds
+from spark_explain.operators.stages import Learner, TransformedTarget
 from spark_explain.queries import mllib_models
 from spark_explain.sources.mllib import from_mllib
 
@@ -91,6 +97,57 @@ def test_any_transformer_gets_permutation_importances(frame):
     assert_rows(found, expected, rtol=0.08)
 
 
+@pytest.mark.parametrize("from_this_library", [True, False])
+def test_any_regressor_fits_a_transformed_target(frame, from_this_library):
+    own = [Learner(lambda train: fit_ridge(train, Regression([], ["x"], "y")).model)]
+    mllib = [VectorAssembler(inputCols=["x"], outputCol="features"), LinearRegression(labelCol="y")]
+    regressor = TransformedTarget(Pipeline(stages=own if from_this_library else mllib), "y", F.log, F.exp)
+    x = np.arange(8.0)
+    rows = frame(id=range(8), x=x, y=np.exp(1 + x / 2))
+    assert_rows(regressor.fit(rows).transform(rows).select("id", "prediction"), enumerate(np.exp(1 + x / 2)))
+    with pytest.raises(Exception, match="cannot be transformed"):
+        regressor.fit(frame(x=x, y=x))
+
+
+def test_any_transformer_gets_exact_shapley_values(frame):
+    random, names = np.random.default_rng(0), ["a", "b", "kind"]
+    x, others = random.integers(3, size=(12, 3)).astype(float), random.integers(3, size=(30, 3)).astype(float)
+
+    def table(values):
+        kinds = [[None, "", "it's"][int(code)] for code in values[:, 2]]
+        return frame(id=range(len(values)), a=values[:, 0], b=values[:, 1], kind=kinds)
+
+    def worth(members):
+        a, b, kind = brute_force.mixed(x, others, members).T
+        return (a * b * (kind == 0) + a).mean(axis=0)
+
+    model = SQLTransformer(statement="SELECT *, IF(kind IS NULL, a * b, 0) + a AS z FROM __THIS__")
+    found = estimators.explain_transformer(model, table(x), ["id"], names, F.col("z"), Background(table(others)))
+    expected = zip(range(12), worth(set()), *brute_force.shapley(worth, 3))
+    assert_rows(found.frame.select("id", "base_value", *found.phi), expected)
+
+
+def test_naive_bayes_is_explained_as_a_black_box(spark, data_dir, read):
+    widths = ["sepal_width", "petal_width"]
+    rows = read("flowers").dropna(subset=[*widths, "species"])
+    train = rows[~brute_force.is_test(rows)]
+    by_species, others = train.groupby("species")[widths], brute_force.background(train)[widths].to_numpy()
+    means, variances = by_species.mean().to_numpy(), by_species.var(ddof=0).to_numpy()
+
+    def chances(x):
+        misfits = (np.square(x[..., None, :] - means) / variances + np.log(variances)).sum(axis=-1) / 2
+        return brute_force.softmax(np.log(by_species.size().to_numpy()) - misfits)
+
+    x = rows[widths].to_numpy()
+    phi = brute_force.shapley(lambda members: chances(brute_force.mixed(x, others, members)).mean(axis=1), 2)
+    expected = [
+        (species, feature, len(own), values[own, at].mean(), np.abs(values[own, at]).mean())
+        for at, (species, own) in enumerate(sorted(rows.groupby("species").indices.items()))
+        for feature, values in zip(widths, phi)
+    ]
+    assert_rows(mllib_models.mllib_black_box_importance(spark, data_dir).drop("feature_rank"), expected, atol=1e-7)
+
+
 def test_survival_tree_queries(spark, data_dir, read):
     rows = ordered(mllib_models.mllib_classifier_features(spark, data_dir), "row_id")
     rows = rows.merge(read("passengers")[["row_id", "survived"]])
