@@ -46,9 +46,9 @@ def mean_abs_error(truth: ColumnOrName, prediction: ColumnOrName) -> Column:
     return F.avg(abs_error(truth, prediction))
 
 
-def mean_abs_pct_error(truth: ColumnOrName, prediction: ColumnOrName) -> Column:
-    """In percent of the truth. A zero truth gives a huge error instead of a division by zero."""
-    return 100 * F.avg(abs_error(truth, prediction) / F.greatest(F.abs(col(truth)), F.lit(SMALLEST_DIVISOR)))
+def mean_abs_pct_error(truth: ColumnOrName, prediction: ColumnOrName, floor: float = SMALLEST_DIVISOR) -> Column:
+    """In percent of the truth, or of ``floor`` if that is larger; a truth that is never zero needs no floor."""
+    return 100 * F.avg(abs_error(truth, prediction) / F.greatest(F.abs(col(truth)), F.lit(floor)))
 
 
 def approx_median_abs_error(truth: ColumnOrName, prediction: ColumnOrName, rank_error: float = 1e-4) -> Column:

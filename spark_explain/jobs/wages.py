@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,7 +122,7 @@ def _r2_drops(model: Model, test: DataFrame) -> dict[str, float]:
 def _errors_by_side(model: Model, rows: DataFrame) -> dict[str, float | None]:
     errors = (
         metric(F.when(col("split") == side, col("wage")), "prediction").alias(f"{side}_{name}")
-        for name, metric in (("mae", metrics.mean_abs_error), ("mape", metrics.mean_abs_pct_error))
+        for name, metric in (("mae", metrics.mean_abs_error), ("mape", partial(metrics.mean_abs_pct_error, floor=0.0)))
         for side in (TRAIN, TEST)
     )
     return model.transform(rows).agg(*errors).first().asDict()

@@ -119,6 +119,10 @@ class Model(ABC):
             return output[label]
         return output[0] if label else 1 - output[0]
 
+    def log_loss(self, columns: Columns, label: int) -> np.ndarray:
+        """Minus the logarithm of :meth:`probability`, which stays finite if that is 0."""
+        return -np.log(np.maximum(self.probability(columns, label), np.finfo(float).tiny))
+
     def decide(self, columns: Columns) -> np.ndarray:
         """The position of the predicted class; ties go to the first."""
         return self.most_probable(self.predict(columns))

@@ -146,6 +146,14 @@ class LinearModel(Model):
         score = self.scores(columns)[0]
         return sigmoid(score if label else -score)
 
+    def log_loss(self, columns: Columns, label: int) -> np.ndarray:
+        """From the scores, so that it is right even where the probability underflows."""
+        scores = self.scores(columns)
+        if self.link == Link.LOGIT:
+            return np.logaddexp(0, -scores[0] if label else scores[0])
+        scores = scores - scores.max(axis=0)
+        return np.log(np.exp(scores).sum(axis=0)) - scores[label]
+
     def decide(self, columns: Columns) -> np.ndarray:
         scores = self.scores(columns)
         return scores.argmax(axis=0) if self.link == Link.SOFTMAX else scores[0] > 0

@@ -12,8 +12,8 @@ from spark_explain.functions.columns import all_finite, col, cols
 from spark_explain.functions.sql import NEGLIGIBLE
 from spark_explain.plans.batches import doubles
 from spark_explain.plans.bounded import local_frame
-from spark_explain.plans.layout import COPIES, cut_lineage
-from spark_explain.plans.lookup import join_null_safe, lookup
+from spark_explain.plans.layout import COPIES, cut_lineage, merge_equal_rows
+from spark_explain.plans.lookup import MAX_BROADCAST_BYTES, join_null_safe, lookup, table_bytes
 from spark_explain.plans.ordering import SLICE, group_quantiles, sliced_value_counts
 from spark_explain.plans.selection import few_group_quantiles
 
@@ -71,14 +71,20 @@ def approx_box_stats(
     values = df.unpivot(cols(by), numbers, "feature", "value").where(all_finite(["value"]))
     sketch = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
     quartiles = values.groupBy(*cols(groups)).agg(*(sketch[at].alias(name) for at, name in enumerate(QUARTILES)))
+    quartiles = cut_lineage(quartiles)
+    size = table_bytes(quartiles)
+    # Without a broadcast, a value that fills most of a large group would fill one task of the join.
+    counts = values.withColumn(COPIES, F.lit(1))
+    if size > MAX_BROADCAST_BYTES:
+        counts = merge_equal_rows(values, values.columns)
     return (
-        lookup(values, cut_lineage(quartiles), groups)
+        lookup(counts, quartiles, groups, size)
         .groupBy(*cols(groups))
         .agg(
-            F.count("*").alias("n_values"),
+            F.sum(COPIES).alias("n_values"),
             F.min("value").alias("min_value"),
             *(F.max(name).alias(name) for name in QUARTILES),
             F.max("value").alias("max_value"),
-            F.count_if(~_inside_fences(col("value"), whisker)).alias("n_outliers"),
+            F.sum(F.when(_inside_fences(col("value"), whisker), 0).otherwise(col(COPIES))).alias("n_outliers"),
         )
     )

@@ -23,6 +23,8 @@ from spark_explain.plans.batches import Columns
 from spark_explain.plans.blocks import Block, RowBlocks
 
 CLASSES = ("0", "1")
+# The histogram bins that one task holds. The levels of deep forests take several passes to stay within it.
+MAX_PASS_BINS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,11 @@ def fit_forests(
     arguments = [*(item.column() for item in inputs), keyed.hash64(key, "bootstrap"), label]
     with RowBlocks(df, arguments, prepare) as blocks:
         while growing := [(*tree, sapling) for tree, sapling in saplings.items() if _open_nodes(*tree, sapling)]:
-            for at, splits in _search_level(blocks, binning, growing).items():
-                growing[at][-1].grow(splits)
+            widest = max(sapling.candidates.size for *_, sapling in growing) * max_bins
+            step = max(1, MAX_PASS_BINS // widest)
+            for first in range(0, len(growing), step):
+                for at, splits in _search_level(blocks, binning, growing[first : first + step]).items():
+                    growing[first + at][-1].grow(splits)
     return [
         TreeEnsemble(
             tuple(inputs),
@@ -97,4 +102,4 @@ def _search_level(blocks: RowBlocks, binning: Binning, growing: list[tuple[Fores
         forest, _, sapling = growing[at]
         return sapling.best_splits(sums[0], binning, forest.min_leaf)
 
-    return {at: Splits(*found) for at, found in blocks.total_by_key(histograms, search).items()}
+    return {at: Splits(*found) for at, found in blocks.total_by_key(histograms, search, len(growing)).items()}

@@ -17,6 +17,7 @@ from spark_explain.functions import keyed
 from spark_explain.models.base import Input
 from spark_explain.models.trees import Tree
 from spark_explain.plans.batches import Columns, to_arrays
+from spark_explain.plans.bounded import arrow_bounded
 
 EDGE_SAMPLE_ROWS = 10_000
 TIE_TOLERANCE = 1e-9
@@ -38,11 +39,12 @@ class Binning:
 
         The sample only places the edges; splits and leaf values are then found from all rows.
         """
-        values = (item.column().alias(item.feature) for item in inputs)
-        rows = df.select(keyed.hash64(key, "edges").alias("_draw"), *values)
-        sample = rows.orderBy("_draw").limit(EDGE_SAMPLE_ROWS).drop("_draw").toArrow()
-        if not sample.num_rows:
+        n_rows = df.count()
+        if not n_rows:
             raise ValueError("There are no rows to fit.")
+        drawn = df.where(keyed.uniform(key, "edges") < EDGE_SAMPLE_ROWS / n_rows)
+        values = drawn.select(*(item.column().alias(item.feature) for item in inputs))
+        sample = arrow_bounded(values, 2 * EDGE_SAMPLE_ROWS, "sampled rows; the key must be unique")
         edges = []
         for column in to_arrays(sample.columns):
             distinct = np.unique(column)

@@ -20,17 +20,13 @@ from spark_explain.plans.bounded import local_frame
 SMALLEST_MEAN_PROBABILITY = 1e-15
 
 
-def _log_loss(probability: np.ndarray, smallest: float = np.finfo(float).tiny) -> np.ndarray:
-    return -np.log(np.maximum(probability, smallest))
-
-
-def _class_games(model: Model, background: Background, worth: Callable[[np.ndarray], np.ndarray]) -> list[Game]:
-    """For each class, a game on ``worth`` of that class's probability."""
+def _class_games(model: Model, background: Background, output: Callable[[Columns, int], np.ndarray]) -> list[Game]:
+    """For each class, a game on the model's ``output`` for that class."""
     choose_method(model, has_background=True, demanded=Method.EXACT)
     *others, weights = background.bounded(model)
 
     def of_class(label: int) -> Predict:
-        return lambda columns: worth(model.probability(columns, label))[None]
+        return lambda columns: output(columns, label)[None]
 
     return [Game(of_class(label), others, weights) for label in range(len(model.classes))]
 
@@ -52,7 +48,7 @@ def _by_class(games: Sequence[Game], arguments: Columns) -> Iterator[tuple[Game,
 
 def explain_loss(model: Model, df: DataFrame, keep: Sequence[str], label: str, background: Background) -> Explanation:
     """Explain each row's log loss; a negative contribution helps the prediction."""
-    games = _class_games(model, background, _log_loss)
+    games = _class_games(model, background, model.log_loss)
 
     def explain_batch(arguments: Columns) -> Iterator[NewRows]:
         for game, rows, columns in _by_class(games, arguments):
@@ -69,14 +65,14 @@ def sage_importance(model: Model, df: DataFrame, label: str, background: Backgro
 
     One scan sums the loss of every feature set.
     """
-    games = _class_games(model, background, lambda probability: probability)
+    games = _class_games(model, background, model.probability)
     coalitions = range(1 << len(model.inputs))
 
     def loss_sums(arguments: Columns) -> np.ndarray:
         sums = np.zeros(1 + len(coalitions))
         for game, rows, columns in _by_class(games, arguments):
-            losses = (_log_loss(mean, SMALLEST_MEAN_PROBABILITY).sum() for mean in game.worths(columns, coalitions))
-            sums += [len(rows), *losses]
+            means = (np.maximum(mean, SMALLEST_MEAN_PROBABILITY) for mean in game.worths(columns, coalitions))
+            sums += [len(rows), *(-np.log(mean).sum() for mean in means)]
         return sums
 
     n_rows, *sums = sum_batches(*_labelled(model, df, label), loss_sums, [1 + len(coalitions)])

@@ -18,6 +18,7 @@ from spark_explain.functions import keyed, sql
 from spark_explain.functions.columns import col, stack
 from spark_explain.plans.bounded import TooLargeError
 from spark_explain.plans.layout import shuffle_partitions, spread
+from spark_explain.plans.ordering import running_totals, slice_by_range
 from spark_explain.plans.selection import Group, by_leading_bits, order_statistics
 
 TRAIN, TEST = "train", "test"
@@ -154,12 +155,12 @@ class Folds:
         hashes = F.array(*(keyed.md5_hex(key, salt) for salt in self._salts.values()))
         draws = spread(df, key).select(col(key), label.alias("_label"), F.posexplode(hashes).alias("_repeat", "_hash"))
         digits = 1 + math.ceil(math.log(shuffle_partitions(df), 16))
-        draws, bucket = draws.withColumn("_lead", F.substring("_hash", 1, digits)), ["_lead", "_repeat", "_label"]
+        draws, bucket = draws.withColumn("_lead", F.substring("_hash", 1, digits)), ["_repeat", "_label", "_lead"]
 
-        earlier = Window.partitionBy("_repeat").orderBy("_label", "_lead").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = draws.groupBy(*bucket).count().withColumn("_offset", F.zeroifnull(F.sum("count").over(earlier)))
+        sizes = slice_by_range(draws.groupBy(*bucket).count(), bucket)
+        offsets = running_totals(sizes, ["_repeat"], ["_label", "_lead"], ["count"])
         placed = draws.withColumn("_place", F.row_number().over(Window.partitionBy(*bucket).orderBy("_hash")) - 1)
-        fold = (col("_offset") + col("_place")) % self.k
+        fold = (col("count_before") + col("_place")) % self.k
         by_repeat = (F.max(F.when(col("_repeat") == at, fold)).alias(name) for at, name in enumerate(self.columns))
         return df.join(placed.join(offsets, bucket).groupBy(col(key)).agg(*by_repeat), key)
 

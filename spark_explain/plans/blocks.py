@@ -7,25 +7,28 @@ cached: passes read memory, and a lost executor's blocks come back from the shar
 
 from __future__ import annotations
 
-import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_explain.functions.columns import ColumnOrName
+from spark_explain.functions.columns import ColumnOrName, col
 from spark_explain.plans.batches import Batches, Columns, regroup, select_arguments, to_arrays
 from spark_explain.plans.layout import cut_lineage
 
 Block = Sequence[np.ndarray]
+Keyed = Iterable[tuple[int, Block]]
 
 # The most partial sums that meet in one place.
 FAN_IN = 64
+# Each task of a pass sends its own sums, so their number follows the cluster rather than the table.
+TASKS_PER_CORE = 4
 
-_SCHEMA = "key long, arrays array<binary>"
+_SCHEMA = "key int, arrays binary"
 
 
 class RowBlocks:
@@ -34,11 +37,11 @@ class RowBlocks:
     def __init__(self, df: DataFrame, arguments: Sequence[ColumnOrName], prepare: Callable[[Columns], Block]):
         def pack_rows(batches: Batches) -> Batches:
             for batch in regroup(batches):
-                yield _pack(0, prepare(to_arrays(batch.columns)))
+                yield _pack({0: prepare(to_arrays(batch.columns))})
 
         self._blocks = cut_lineage(select_arguments(df, arguments).mapInArrow(pack_rows, _SCHEMA)).persist()
         (last_task,) = self._blocks.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()
-        self._n_tasks = 1 + (last_task or 0)
+        self._n_partitions = 1 + (last_task or 0)
 
     def __enter__(self) -> RowBlocks:
         return self
@@ -48,22 +51,21 @@ class RowBlocks:
 
     def total(self, function: Callable[[Block], Block]) -> Block:
         """The sums over all blocks of each array that ``function`` returns; empty without rows."""
-        partials, count = self._partial_sums(lambda block: [(0, function(block))]), self._n_tasks
-        while count > FAN_IN:
-            count = math.ceil(count / FAN_IN)
-            partials = partials.repartition(count).mapInArrow(_merge_sums, _SCHEMA)
+        partials = self._partial_sums(lambda block: [(0, function(block))], n_keys=1)
         return _sum_by_key(_unpack(partials.toArrow().to_batches())).get(0, [])
 
     def total_by_key(
-        self, function: Callable[[Block], Iterable[tuple[int, Block]]], finish: Callable[[int, Block], Block]
+        self, function: Callable[[Block], Keyed], finish: Callable[[int, Block], Block], n_keys: int
     ) -> dict[int, Block]:
-        """Sum arrays by key and ``finish`` each sum on the executors; for sums too large to collect."""
+        """Sum arrays by keys from 0 to ``n_keys - 1``, and ``finish`` each sum on the executors.
+
+        This is for sums that are too large to collect.
+        """
 
         def finish_sums(batches: Batches) -> Batches:
-            for key, sums in _sum_by_key(_unpack(batches)).items():
-                yield _pack(key, finish(key, sums))
+            yield _pack({key: finish(key, sums) for key, sums in _sum_by_key(_unpack(batches)).items()})
 
-        by_key = self._partial_sums(function).repartition(self._n_tasks, "key")
+        by_key = self._partial_sums(function, n_keys).repartitionById(min(n_keys, self._n_tasks), "key")
         return dict(_unpack(by_key.mapInArrow(finish_sums, _SCHEMA).toArrow().to_batches()))
 
     def update(self, function: Callable[[Block], Block]) -> None:
@@ -71,37 +73,43 @@ class RowBlocks:
 
         def update_blocks(batches: Batches) -> Batches:
             for key, block in _unpack(batches):
-                yield _pack(key, function(block))
+                yield _pack({key: function(block)})
 
         updated = cut_lineage(self._blocks.mapInArrow(update_blocks, _SCHEMA))
         self._blocks.unpersist()
         self._blocks = updated.persist()
 
-    def _partial_sums(self, function: Callable[[Block], Iterable[tuple[int, Block]]]) -> DataFrame:
-        """One row per task and key."""
+    @property
+    def _n_tasks(self) -> int:
+        return min(self._n_partitions, TASKS_PER_CORE * self._blocks.sparkSession.sparkContext.defaultParallelism)
+
+    def _partial_sums(self, function: Callable[[Block], Keyed], n_keys: int) -> DataFrame:
+        """At most ``FAN_IN`` rows per key: those of the tasks, merged in stages if there are more."""
 
         def sum_blocks(batches: Batches) -> Batches:
-            results = (result for _, block in _unpack(batches) for result in function(block))
-            for key, sums in _sum_by_key(results).items():
-                yield _pack(key, sums)
+            yield _pack(_sum_by_key(result for _, block in _unpack(batches) for result in function(block)))
 
-        return self._blocks.mapInArrow(sum_blocks, _SCHEMA)
+        per_key = self._n_tasks
+        partials, origin = self._blocks.coalesce(per_key).mapInArrow(sum_blocks, _SCHEMA), F.spark_partition_id()
+        while per_key > FAN_IN:
+            per_key = math.ceil(per_key / FAN_IN)
+            routed = partials.withColumn("task", col("key") * per_key + origin % per_key)
+            partials = routed.repartitionById(n_keys * per_key, "task").mapInArrow(_merge_sums, _SCHEMA)
+        return partials
 
 
-def _pack(key: int, arrays: Block) -> pa.RecordBatch:
-    buffers = [io.BytesIO() for _ in arrays]
-    for buffer, array in zip(buffers, arrays):
-        np.save(buffer, array)
-    return pa.record_batch({"key": [key], "arrays": [[buffer.getvalue() for buffer in buffers]]})
+def _pack(blocks: Mapping[int, Block]) -> pa.RecordBatch:
+    packed = pa.array([pickle.dumps(list(arrays), protocol=5) for arrays in blocks.values()], pa.binary())
+    return pa.record_batch({"key": pa.array(list(blocks), pa.int32()), "arrays": packed})
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Keyed:
     for batch in batches:
         for key, arrays in zip(batch["key"].to_pylist(), batch["arrays"]):
-            yield key, [np.load(io.BytesIO(array)) for array in arrays.as_py()]
+            yield key, pickle.loads(arrays.as_buffer())
 
 
-def _sum_by_key(results: Iterable[tuple[int, Block]]) -> dict[int, Block]:
+def _sum_by_key(results: Keyed) -> dict[int, Block]:
     sums: dict[int, Block] = {}
     for key, arrays in results:
         sums[key] = [a + b for a, b in zip(sums[key], arrays, strict=True)] if key in sums else arrays
@@ -109,5 +117,4 @@ def _sum_by_key(results: Iterable[tuple[int, Block]]) -> dict[int, Block]:
 
 
 def _merge_sums(batches: Batches) -> Batches:
-    for key, sums in _sum_by_key(_unpack(batches)).items():
-        yield _pack(key, sums)
+    yield _pack(_sum_by_key(_unpack(batches)))

@@ -29,15 +29,20 @@ def row_bytes(table: DataFrame) -> Column:
     return sum((F.zeroifnull(F.octet_length(text)) for text in texts), fixed)
 
 
+def table_bytes(table: DataFrame) -> int:
+    """The measured size of a flat table in a broadcast."""
+    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
+
+
 def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], size: int | None = None) -> DataFrame:
     """Add to each row of ``df`` the columns of the one row of ``table`` that matches ``on``.
 
     ``table`` must be stored, as it is read twice unless its ``size`` in bytes is given. A small table is
     broadcast. A large one is first copied for each salt that a key really has in ``df``, so that a hot
-    key spreads over all tasks while a rare key is not multiplied.
+    key spreads over all tasks while a rare key is not multiplied. Equal rows share a salt, so merge them first.
     """
     if size is None:
-        size = table.agg(F.sum(row_bytes(table))).first()[0] or 0
+        size = table_bytes(table)
     if size <= MAX_BROADCAST_BYTES:
         return join_null_safe(df, F.broadcast(table), on)
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*cols(df.columns)), F.lit(shuffle_partitions(df))))

@@ -46,7 +46,7 @@ def stream_daily_scores(spark: SparkSession, data_dir: str, output: str | None =
         F.count("wage").alias("n_labelled"),
         F.avg("prediction").alias("mean_prediction"),
         metrics.mean_abs_error("wage", "prediction").alias("mae"),
-        metrics.mean_abs_pct_error("wage", "prediction").alias("mape"),
+        metrics.mean_abs_pct_error("wage", "prediction", floor=0.0).alias("mape"),
         metrics.r2("wage", "prediction").alias("r2"),
     )
     return runs.keep_current(daily, Output(spark, output, "stream_daily_scores"), "daily_scores")

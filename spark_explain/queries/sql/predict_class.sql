@@ -6,7 +6,9 @@ FROM (
 UNION ALL
 FROM (
     WITH subject AS (SELECT row_id AS id, * FROM flowers), model AS (SELECT 'species_softmax' AS model_name), {inputs}, {linear_scores}
-    SELECT model_name, id, first(outcome ORDER BY score DESC, outcome), exp(max(score)) / sum(exp(score)) FROM linear_scores GROUP BY ALL
+    SELECT model_name, id, first(outcome ORDER BY score DESC, outcome), 1 / sum(exp(score - top))
+    FROM (SELECT *, max(score) OVER (PARTITION BY id) AS top FROM linear_scores)
+    GROUP BY ALL
 )
 UNION ALL
 FROM (

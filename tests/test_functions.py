@@ -2,6 +2,7 @@ import hashlib
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -54,3 +55,8 @@ def test_metrics_on_odd_groups(frame):
     assert found["constant"].r2 is None
     assert found["zero"].mape == 100 * 2.0**52
     assert found["unlabelled"][1:] == (None, None, None)
+
+
+def test_percentage_error_with_and_without_a_floor(frame):
+    floored, plain = metrics.mean_abs_pct_error("y", "z"), metrics.mean_abs_pct_error("y", "z", floor=0.0)
+    assert frame(y=[1e-20], z=[1.0]).agg(floored, plain).first() == pytest.approx((100 * 2.0**52, 1e22))

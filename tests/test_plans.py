@@ -102,11 +102,14 @@ def test_blocks_come_back_after_their_cache_is_lost(spark):
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
-def test_sums_of_many_tasks_are_merged_in_stages(spark, monkeypatch):
+@pytest.mark.parametrize("tasks_per_core", [1, blocks.TASKS_PER_CORE])
+def test_sums_of_many_tasks_are_merged_in_stages(spark, monkeypatch, tasks_per_core):
     monkeypatch.setattr(blocks, "FAN_IN", 3)
+    monkeypatch.setattr(blocks, "TASKS_PER_CORE", tasks_per_core)
+
+    def by_parity(block):
+        return [(odd, [block[0][block[0] % 2 == odd].sum()]) for odd in (0, 1)]
+
     with RowBlocks(spark.range(0, 100, 1, 11), ["id"], tuple) as rows:
         assert rows.total(lambda block: [block[0].sum(), len(block[0])]) == [4950, 100]
-        by_parity = rows.total_by_key(
-            lambda block: [(odd, [block[0][block[0] % 2 == odd].sum()]) for odd in (0, 1)], lambda _, sums: [-sums[0]]
-        )
-    assert by_parity == {0: [-2450], 1: [-2500]}
+        assert rows.total_by_key(by_parity, lambda _, sums: [-sums[0]], n_keys=2) == {0: [-2450], 1: [-2500]}

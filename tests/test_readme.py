@@ -5,15 +5,15 @@ from pathlib import Path
 
 from spark_explain.catalog import catalog
 
-README = (Path(__file__).parents[1] / "README.md").read_text()
+README = Path(__file__).parents[1] / "README.md"
 
 
 def test_the_example_runs(spark, data_dir, capsys):
-    (example,) = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
+    (example,) = re.findall(r"```python\n(.*?)```", README.read_text(), re.DOTALL)
     exec(example, {"data_dir": data_dir})
     assert "mean_abs_phi" in capsys.readouterr().out
 
 
 def test_every_job_is_listed():
     jobs = [name for name, query in catalog().items() if ".jobs." in query.__module__]
-    assert jobs and all(f"`{name}`" in README for name in jobs)
+    assert jobs and all(f"`{name}`" in README.read_text() for name in jobs)

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from spark_explain import datasets
 from spark_explain.jobs import pitfalls
 from spark_explain.models.base import Input, PredictionFunction
+from spark_explain.models.linear import LinearModel, Link, Term
 from spark_explain.models.trees import Tree, TreeEnsemble
 from spark_explain.operators import attributions, tree_shapley
 from spark_explain.operators.coalitions import Game
@@ -158,6 +159,14 @@ def test_class_probabilities_and_losses(spark, data_dir, read):
     assert_rows(explaining.shap_loss(spark, data_dir), expected)
 
 
+def test_log_loss_is_right_where_the_probability_underflows():
+    one, far = (INPUTS[:1], (Term("a", INPUTS[0]),)), [np.array([5000.0])]
+    logit = LinearModel(*one, np.array([[1.0]]), np.zeros(1), Link.LOGIT, ("no", "yes"))
+    three = LinearModel(*one, np.array([[-1.0], [0.0], [1.0]]), np.zeros(3), Link.SOFTMAX, tuple("xyz"))
+    assert [logit.log_loss(far, label).item() for label in range(2)] == [5000, 0]
+    assert [three.log_loss(far, label).item() for label in range(3)] == [10_000, 5000, 0]
+
+
 def test_sampled_wages(spark, data_dir, read):
     model, answers = datasets.wage_ridge(spark, data_dir), read("wage_survey")
     rows, others = inputs(model, answers), inputs(model, brute_force.background(answers))

@@ -43,7 +43,11 @@ def test_constant_columns(frame):
     assert regression_band(rows, "x", "y").collect() == []
 
 
-def test_sketched_boxes(spark, data_dir, read):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_sketched_boxes(spark, data_dir, read, monkeypatch, broadcast):
+    if not broadcast:
+        for module in ("operators.boxes", "plans.lookup"):
+            monkeypatch.setattr(f"spark_explain.{module}.MAX_BROADCAST_BYTES", 0)
     census, boxes = read("census_income"), distributions.box_stats_approx(spark, data_dir).collect()
     assert len(boxes) == 12
     for box in boxes:

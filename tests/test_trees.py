@@ -11,7 +11,7 @@ from spark_explain.jobs import classifiers, wages
 from spark_explain.models import trees
 from spark_explain.models.base import Input
 from spark_explain.models.trees import TreeEnsemble
-from spark_explain.operators import regression_tree
+from spark_explain.operators import forest, regression_tree
 from spark_explain.operators.boosting import Boosting, fit_boosting
 from spark_explain.operators.forest import Forest, fit_forest
 from spark_explain.operators.tree_statistics import impurity_importance, node_sums
@@ -87,6 +87,14 @@ def test_forest_finds_the_signal_in_any_layout(spark, frame, planted):
         assert sum(shares.values()) == pytest.approx(1) and shares["a"] > 0.7
 
 
+def test_a_level_in_several_passes_gives_the_same_forest(frame, planted, monkeypatch):
+    rows, settings = frame(**planted), Forest(n_trees=3, max_depth=2)
+    at_once = fit_forest(rows, "id", INPUTS, "label", settings)
+    monkeypatch.setattr(forest, "MAX_PASS_BINS", 256)
+    for tree, twin in zip(at_once.trees, fit_forest(rows, "id", INPUTS, "label", settings).trees, strict=True):
+        np.testing.assert_array_equal([tree.threshold, tree.value], [twin.threshold, twin.value])
+
+
 def test_boosting_rounds_are_true_gradient_steps(frame, planted):
     settings = Boosting(max_rounds=14, validation_share=0, max_leaves=7)
     fit = fit_boosting(frame(**planted), "id", INPUTS, "y", settings)
@@ -151,10 +159,10 @@ def test_noise_fools_impurity_but_not_test_permutation(spark, data_dir, read, tm
     report = ordered(classifiers.survival_importance_audit(spark, data_dir, str(tmp_path)), "min_leaf", "feature")
     overgrown, constrained = (report[report.min_leaf == size].set_index("feature") for size in (1, 20))
     labelled = read("passengers").survived.dropna()
-    for forest in (overgrown, constrained):
-        assert len(forest) == 9 and forest.mdi.sum() == pytest.approx(1) and forest.test_drop.idxmax() == "sex"
-        assert abs(forest.test_drop["random_num"]) < 1 / math.sqrt(len(labelled) / 4)
-        assert forest.test_accuracy.iloc[0] > labelled.value_counts(normalize=True).max()
+    for audit in (overgrown, constrained):
+        assert len(audit) == 9 and audit.mdi.sum() == pytest.approx(1) and audit.test_drop.idxmax() == "sex"
+        assert abs(audit.test_drop["random_num"]) < 1 / math.sqrt(len(labelled) / 4)
+        assert audit.test_accuracy.iloc[0] > labelled.value_counts(normalize=True).max()
     assert overgrown.mdi["random_num"] > constrained.mdi["random_num"]
     assert overgrown.train_accuracy.iloc[0] > constrained.train_accuracy.iloc[0]
     assert len(pd.read_parquet(tmp_path / "shuffles")) == 2 * 2 * 9 * 10
