@@ -1 +1,18 @@
-"""DataFrame operators that prepare data and fit, score and explain models."""
+"""DataFrame operators that prepare data and fit, score and explain models. They know no particular dataset.
+
+Preparing
+    ``sampling`` (splits and folds), ``features`` (fitted transforms), ``vocabulary`` (categories of any size).
+Fitting
+    ``ridge`` from ``moments``; ``logistic``; ``regression_tree``, ``forest`` and ``boosting``, which share
+    ``growth``; ``stages`` puts any of them into a ``pyspark.ml`` chain.
+Scoring
+    ``scoring`` by group, ``validation`` across folds, and ``estimators`` for any ``pyspark.ml`` model.
+Explaining a model
+    ``permutation``, ``tree_statistics`` (impurity), ``dependence`` and ``ranking``.
+Explaining a row
+    ``shapley`` chooses between ``tree_shapley`` and ``coalitions``, and returns an ``explanation`` that
+    ``attributions`` summarises and ``explanation_store`` keeps current. ``losses`` explains errors, and
+    ``single_edits`` and ``counterfactuals`` find what would change a verdict.
+Describing data
+    ``summaries``, ``boxes`` and ``bands``; the last resamples by ``bootstrap``, as forests do.
+"""

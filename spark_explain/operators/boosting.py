@@ -117,15 +117,15 @@ def fit_boosting(
             raise ValueError("There are no rows to fit.")
         start = Sapling(width)
         start.sums[0] = n_rows[0], totals[0]
-        # A table too small to have validation rows is judged by its training rows.
-        judge = 1 if n_rows[1] else 0
+        # A table too small to have validation rows is stopped by its training loss.
+        watched = 1 if n_rows[1] else 0
         offset, folded, final, growing, losses = start.means[0], 0, [], deque(), []
         while True:
             growing.append(Sapling(width))
             errors, *histograms = _run_pass(blocks, binning, offset, final[folded:], list(growing), settings.rate)
             if len(losses) == len(final):
                 losses.append(errors / np.maximum(n_rows, 1))
-                if len(final) == settings.max_rounds or settings.has_stalled([loss[judge] for loss in losses]):
+                if len(final) == settings.max_rounds or settings.has_stalled([loss[watched] for loss in losses]):
                     break
             for tree, histogram in zip(growing, histograms):
                 tree.grow(tree.best_splits(histogram, binning, settings.min_leaf), settings.max_leaves)
@@ -136,11 +136,11 @@ def fit_boosting(
                 _fold_in(blocks, offset, final[folded:], settings.rate)
                 offset, folded = 0.0, len(final)
 
-    best = int(np.argmin([loss[judge] for loss in losses]))
+    best = int(np.argmin([loss[watched] for loss in losses]))
     trees = [start.to_tree(), *(tree.to_tree(settings.rate, number) for number, tree in enumerate(final[:best], 1))]
     return BoostedFit(
         TreeEnsemble(tuple(inputs), tuple(trees)),
         best,
         [float(loss[0]) for loss in losses],
-        [float(loss[1]) if judge else None for loss in losses],
+        [float(loss[1]) if watched else None for loss in losses],
     )

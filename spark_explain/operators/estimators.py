@@ -1,6 +1,6 @@
 """Cross-validation, permutation importance and Shapley values for any ``pyspark.ml`` estimator or model.
 
-Nothing here looks into the model. It is fitted and applied as a DataFrame transformation, and judged by an
+Nothing here looks into the model. It is fitted and applied as a DataFrame transformation, and scored by an
 aggregate such as those of :mod:`spark_explain.functions.metrics`, in which higher must be better.
 """
 

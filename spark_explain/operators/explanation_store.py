@@ -15,6 +15,8 @@ from spark_explain.operators.shapley import explain
 from spark_explain.plans.layout import spread
 from spark_explain.sources.published import Output
 
+MAX_PENDING_MERGES = 32
+
 
 @dataclass(frozen=True)
 class ExplanationStore:
@@ -22,6 +24,7 @@ class ExplanationStore:
 
     A merge publishes only the rows that it changes, so it never rewrites the table and is safe to stop
     or repeat. Readers lay the changes over the last snapshot, and :meth:`compact` makes a new snapshot.
+    A folder holds the explanations of one model; a new model needs a new folder.
     """
 
     folder: Output
@@ -42,10 +45,13 @@ class ExplanationStore:
         stored = current.select(col(self.key), stamp.alias("_stored"))
         candidates = self._newest(arrivals.select(*cols([self.key, *self.stamp, *self.model.features])))
         winners = candidates.join(stored, self.key, "left").where(col("_stored").isNull() | (stamp > col("_stored")))
-        return self.folder.table("changes").publish(self._explain(winners), version + 1)
+        changed = self.folder.table("changes").publish(self._explain(winners), version + 1)
+        if version + 1 - max(self.folder.table("snapshots").versions()) >= MAX_PENDING_MERGES:
+            self.compact()
+        return changed
 
     def compact(self) -> None:
-        """Fold the changes so far into a new snapshot, which spares readers the join."""
+        """Fold the changes so far into a new snapshot, which spares readers the join. Merges do so now and then."""
         version, current = self._current()
         self.folder.table("snapshots").publish(current, version)
 

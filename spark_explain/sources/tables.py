@@ -12,7 +12,7 @@ from spark_explain.functions.columns import col, cols, finite_or_null
 from spark_explain.plans.bounded import collect_bounded
 
 NUMBER, CATEGORY, TEXT = "number", "category", "text"
-FEATURE, TARGET, UNUSED = "feature", "target", "unused"
+FEATURE, TARGET = "feature", "target"
 MAX_FIELDS = 100_000
 
 _FIELDS_SCHEMA = (

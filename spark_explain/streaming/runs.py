@@ -20,13 +20,13 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A backlog is taken in steps, so that a failure costs one of them rather than the whole run.
+MAX_BATCH_BYTES = 64 << 30
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream a folder of Parquet files, or a single file, with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # The file source takes a plain path for a folder; a pattern may match either.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 

@@ -1,4 +1,4 @@
-"""The README's example runs, and its list of jobs is complete."""
+"""The README's example runs, and the lists of jobs and queries are complete."""
 
 import re
 from pathlib import Path
@@ -17,3 +17,8 @@ def test_the_example_runs(spark, data_dir, capsys):
 def test_every_job_is_listed():
     jobs = [name for name, query in catalog().items() if ".jobs." in query.__module__]
     assert jobs and all(f"`{name}`" in README.read_text() for name in jobs)
+
+
+def test_every_query_is_described():
+    guide = (README.parent / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE) == list(catalog())

@@ -6,9 +6,11 @@ import pytest
 from comparing import assert_same_table
 
 from spark_explain import datasets
+from spark_explain.operators import explanation_store
 from spark_explain.operators.explanation_store import ExplanationStore
 from spark_explain.queries import feed
 from spark_explain.sources.published import Output, PublishedTable
+from spark_explain.streaming import runs
 
 
 class Arrivals:
@@ -42,13 +44,23 @@ def arrivals(data_dir, tmp_path):
         feed.explanation_upsert,
     ],
 )
-def test_three_runs_equal_one(spark, data_dir, arrivals, query):
+def test_three_runs_equal_one(spark, data_dir, arrivals, monkeypatch, query):
+    monkeypatch.setattr(explanation_store, "MAX_PENDING_MERGES", 3)
     for _ in range(3):
         arrivals.deliver()
         query(spark, arrivals.data_dir, arrivals.output)
     assert_same_table(query(spark, arrivals.data_dir, arrivals.output).toArrow(), query(spark, data_dir).toArrow())
 
 
+def test_a_backlog_is_taken_in_steps(spark, data_dir, arrivals, monkeypatch):
+    monkeypatch.setattr(runs, "MAX_BATCH_BYTES", 1)
+    for _ in range(3):
+        arrivals.deliver()
+    stepwise = feed.stream_ridge_refresh(spark, arrivals.data_dir, arrivals.output)
+    assert_same_table(stepwise.toArrow(), feed.stream_ridge_refresh(spark, data_dir).toArrow())
+    assert list(PublishedTable(spark, f"{arrivals.output}/moments").versions()) == [0, 1, 2]
+
+
 @pytest.mark.parametrize("query", [feed.stream_daily_scores, feed.stream_ridge_refresh])
 def test_a_batch_that_stops_after_writing_is_counted_once(spark, data_dir, arrivals, monkeypatch, query):
     publish = PublishedTable.publish
@@ -72,7 +84,8 @@ def test_nothing_has_arrived(spark, arrivals, query):
     assert query(spark, arrivals.data_dir, arrivals.output).collect() == []
 
 
-def test_a_merge_explains_only_what_changed(spark, data_dir, tmp_path):
+def test_a_merge_explains_only_what_changed(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(explanation_store, "MAX_PENDING_MERGES", 2)
     answers = datasets.respondents(spark, data_dir).orderBy("row_id").limit(1).drop("row_id")
 
     def versions(*rows):
@@ -88,6 +101,6 @@ def test_a_merge_explains_only_what_changed(spark, data_dir, tmp_path):
     changes = versions((1, 6), (1, 7), (1, 7), (2, 4), (3, 0), (4, "NULL"), (5, "NULL"))
     assert stamps(store.merge(changes)) == [(1, 7), (3, 0), (5, None)]
     assert stamps(store.merge(changes)) == []
-    store.compact()
+    assert list(folder.table("snapshots").versions()) == [0, 2]
     assert stamps(store.merge(versions((2, 9), (1, 6)))) == [(2, 9)]
     assert stamps(store.read().frame) == [(1, 7), (2, 9), (3, 0), (4, 5), (5, None)]
