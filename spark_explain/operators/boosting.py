@@ -102,7 +102,7 @@ def fit_boosting(
 ) -> BoostedFit:
     """Boost on a random ``1 - validation_share`` of the rows and stop by the rest."""
     require_inputs(df, inputs)
-    binning, width = Binning.by_quantiles(df, key, inputs, settings.max_bins), len(inputs)
+    binning, width = Binning.by_quantiles(df, inputs, settings.max_bins), len(inputs)
     depth = math.ceil(math.log2(settings.max_leaves))
 
     def prepare(columns: Columns) -> Block:

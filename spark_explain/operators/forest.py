@@ -43,7 +43,7 @@ def fit_forests(
 ) -> list[TreeEnsemble]:
     """Fit one forest for each of the settings, all in the same passes over the rows."""
     require_inputs(df, inputs)
-    binning, width = Binning.by_quantiles(df, key, inputs, max_bins), len(inputs)
+    binning, width = Binning.by_quantiles(df, inputs, max_bins), len(inputs)
 
     def prepare(columns: Columns) -> Block:
         if not np.isin(columns[-1], (0, 1)).all():

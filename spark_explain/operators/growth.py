@@ -13,13 +13,14 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from spark_explain.functions import keyed
+from spark_explain.functions import sql
 from spark_explain.models.base import Input
 from spark_explain.models.trees import Tree
-from spark_explain.plans.batches import Columns, to_arrays
-from spark_explain.plans.bounded import arrow_bounded
+from spark_explain.plans.batches import Columns
+from spark_explain.plans.selection import even_cuts
 
-EDGE_SAMPLE_ROWS = 10_000
+# A continuous feature fills some thousand buckets, and a scan collects those of all its features.
+FEATURES_PER_SCAN = 32
 TIE_TOLERANCE = 1e-9
 NOISE = 1e-11
 
@@ -34,26 +35,22 @@ class Binning:
     values: Sequence[np.ndarray] | None = None
 
     @classmethod
-    def by_quantiles(cls, df: DataFrame, key: str, inputs: Sequence[Input], max_bins: int) -> Binning:
-        """Edges at the quantiles of a keyed sample. Unlike a sketch's, they do not depend on row order.
-
-        The sample only places the edges; splits and leaf values are then found from all rows.
-        """
-        n_rows = df.count()
-        if not n_rows:
+    def by_quantiles(cls, df: DataFrame, inputs: Sequence[Input], max_bins: int) -> Binning:
+        """A bin for each level of a category with few, and otherwise bins that hold about equally many rows."""
+        edges, counted = {}, []
+        for at, item in enumerate(inputs):
+            if item.is_category and len(item.levels) < max_bins:
+                edges[at] = np.arange(len(item.levels)) - 0.5
+            else:
+                counted.append((str(at), item.sql()))
+        cuts = {}
+        for first in range(0, len(counted), FEATURES_PER_SCAN):
+            cells = df.selectExpr(sql.stack(counted[first : first + FEATURES_PER_SCAN], ["at", "value"]))
+            cuts |= even_cuts(cells, ["at"], "value", max_bins)
+        if not cuts and df.isEmpty():
             raise ValueError("There are no rows to fit.")
-        drawn = df.where(keyed.uniform(key, "edges") < EDGE_SAMPLE_ROWS / n_rows)
-        values = drawn.select(*(item.column().alias(item.feature) for item in inputs))
-        sample = arrow_bounded(values, 2 * EDGE_SAMPLE_ROWS, "sampled rows; the key must be unique")
-        edges = []
-        for column in to_arrays(sample.columns):
-            distinct = np.unique(column)
-            midpoints = (distinct[:-1] + distinct[1:]) / 2
-            if len(distinct) > max_bins:
-                quantiles = np.quantile(column, np.arange(1, max_bins) / max_bins, method="lower")
-                midpoints = midpoints[np.unique(np.searchsorted(distinct, quantiles).clip(max=len(midpoints) - 1))]
-            edges.append(midpoints)
-        return cls(edges)
+        edges |= {at: own for (at,), own in cuts.items()}
+        return cls([edges.get(at, np.empty(0)) for at in range(len(inputs))])
 
     @property
     def sizes(self) -> np.ndarray:

@@ -65,6 +65,15 @@ class _Buckets(NamedTuple):
         start, end = offset + int(self.ends[at - 1] if at else 0), offset + int(self.ends[at])
         return _Bracket(group, self.numbers[at].item(), self.lows[at].item(), self.highs[at].item(), start, end)
 
+    def crowded(self, group: Group, parts: int) -> list[_Bracket]:
+        """The buckets of several values that hold more than one of ``parts`` even shares."""
+        too_full = np.diff(self.ends, prepend=0) > self.ends[-1] / parts
+        return [self.around(group, end - 1) for end in self.ends[too_full & (self.lows < self.highs)]]
+
+    def gaps(self, offset: int = 0) -> np.ndarray:
+        """A line for each pair of neighbouring buckets: the number of values below their gap, and its middle."""
+        return np.column_stack([offset + self.ends[:-1], self.highs[:-1] / 2 + self.lows[1:] / 2])
+
 
 def order_statistics(
     df: DataFrame,
@@ -78,11 +87,7 @@ def order_statistics(
 
     ``wanted`` maps the sizes to the ranks. A row counts ``weight`` times, and null values are ignored.
     """
-    rows = (
-        df.select(*cols(by), col(value).alias("_value"), (col(weight) if weight else F.lit(1)).alias("_weight"))
-        .where("_value IS NOT NULL")
-        .withColumn("_bucket", bucket(col("_value")))
-    )
+    rows = _bucketed(df, by, value, weight, bucket)
     first = _count_buckets(rows, by, col("_bucket"))
     sizes = {group: int(buckets.ends[-1]) for group, buckets in first.items()}
     pending = {(rank, first[group].around(group, rank)) for group, ranks in wanted(sizes).items() for rank in ranks}
@@ -105,6 +110,39 @@ def order_statistics(
     return sizes, found
 
 
+def even_cuts(df: DataFrame, by: Sequence[str], value: ColumnOrName, parts: int) -> dict[Group, np.ndarray]:
+    """Ascending cuts that divide each group into at most ``parts`` of about even size, in one or two scans.
+
+    Every cut lies midway between two neighbouring values. All rows are counted exactly, so unlike a sample's
+    or a sketch's, the cuts overlook no outlying value and do not depend on row order.
+    """
+    rows = _bucketed(df, by, value, None, by_magnitude)
+    first = _count_buckets(rows, by, col("_bucket"))
+    gaps = {group: [buckets.gaps()] for group, buckets in first.items()}
+    if crowded := [bracket for group, buckets in first.items() for bracket in buckets.crowded(group, parts)]:
+        for bracket, buckets in _subdivide(rows, by, crowded).items():
+            gaps[bracket.group].append(buckets.gaps(bracket.start))
+
+    def choose(group: Group) -> np.ndarray:
+        ranks, middles = np.sort(np.concatenate(gaps[group]), axis=0).T
+        if len(middles) < parts:
+            return middles
+        wanted = first[group].ends[-1] * np.arange(1, parts) / parts
+        return np.unique(middles.take(np.searchsorted(ranks, wanted), mode="clip"))
+
+    return {group: choose(group) for group in first}
+
+
+def _bucketed(
+    df: DataFrame, by: Sequence[str], value: ColumnOrName, weight: str | None, bucket: Callable[[Column], Column]
+) -> DataFrame:
+    return (
+        df.select(*cols(by), col(value).alias("_value"), (col(weight) if weight else F.lit(1)).alias("_weight"))
+        .where("_value IS NOT NULL")
+        .withColumn("_bucket", bucket(col("_value")))
+    )
+
+
 def _count_buckets(rows: DataFrame, by: Sequence[str], bucket: Column) -> dict[Group, _Buckets]:
     counts = rows.groupBy(*cols(by), bucket.alias("_part")).agg(
         F.sum("_weight").alias("_size"),

@@ -11,9 +11,10 @@ from spark_explain.jobs import classifiers, wages
 from spark_explain.models import trees
 from spark_explain.models.base import Input
 from spark_explain.models.trees import TreeEnsemble
-from spark_explain.operators import forest, regression_tree
+from spark_explain.operators import forest, growth, regression_tree
 from spark_explain.operators.boosting import Boosting, fit_boosting
 from spark_explain.operators.forest import Forest, fit_forest
+from spark_explain.operators.growth import Binning
 from spark_explain.operators.tree_statistics import impurity_importance, node_sums
 from spark_explain.queries import fitting, importance
 
@@ -71,6 +72,27 @@ def test_tree_regressor(spark, data_dir, read):
     assert_rows(fitting.tree_regressor(spark, data_dir), expected)
 
 
+def test_a_level_or_value_of_a_single_row_has_its_own_bin(spark):
+    rows = spark.range(200_000).selectExpr("if(id = 7, 'rare', 'usual') AS kind", "if(id = 9, 50, id % 3) AS size")
+    binning = Binning.by_quantiles(rows, [Input("kind", ("rare", "usual")), Input("size")], max_bins=8)
+    assert [cuts.tolist() for cuts in binning.edges] == [[-0.5, 0.5], [0.5, 1.5, 26]]
+    for item in (Input("kind", ("usual",)), Input("size")):
+        with pytest.raises(ValueError, match="no rows"):
+            Binning.by_quantiles(rows.where("size < 0"), [item], max_bins=8)
+
+
+def test_bins_are_even_around_heaps_and_far_from_zero(frame, monkeypatch):
+    monkeypatch.setattr(growth, "FEATURES_PER_SCAN", 3)
+    smooth = np.random.default_rng(0).normal(size=6000)
+    heaped = np.where(np.arange(6000) % 3, smooth, 0.25)
+    columns = {"smooth": smooth, "offset": 1.7e9 + smooth, "heaped": heaped, "constant": np.ones(6000)}
+    binning = Binning.by_quantiles(frame(**columns), list(map(Input, columns)), max_bins=20)
+    sizes = dict(zip(columns, map(np.bincount, binning.apply(list(columns.values())))))
+    np.testing.assert_allclose([sizes["smooth"], sizes["offset"]], np.full((2, 20), 300), rtol=0.1)
+    assert sizes["heaped"].max() < 2000 + 330 and np.sort(sizes["heaped"])[-2] < 330
+    assert sizes["constant"].tolist() == [6000]
+
+
 def test_forest_finds_the_signal_in_any_layout(spark, frame, planted):
     train, test = planted[:2000], planted[2000:]
     settings = Forest(n_trees=20, max_depth=6, min_leaf=5)
