@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_explain.functions import keyed, sql
-from spark_explain.functions.columns import col, stack
+from spark_explain.functions.columns import col, cols, stack
 from spark_explain.plans.bounded import TooLargeError
-from spark_explain.plans.layout import shuffle_partitions, spread
-from spark_explain.plans.ordering import running_totals, slice_by_range
+from spark_explain.plans.layout import COPIES, cut_lineage, merge_equal_rows, shuffle_partitions, spread
+from spark_explain.plans.lookup import lookup
+from spark_explain.plans.ordering import row_numbers, running_totals, slice_by_range
 from spark_explain.plans.selection import Group, by_leading_bits, order_statistics
 
 TRAIN, TEST = "train", "test"
@@ -36,6 +37,10 @@ def _side(held_out: Column) -> Column:
     return F.when(held_out, TEST).otherwise(TRAIN)
 
 
+def _label(stratify: str | None) -> Column:
+    return col(stratify).cast("string") if stratify else F.lit("")
+
+
 def hash_split(df: DataFrame, key: str, seed: int, test_share: float = 0.25) -> DataFrame:
     """Add ``split``. A row keeps its side whichever other rows come or go."""
     _require_share(test_share)
@@ -50,10 +55,34 @@ def exact_split(df: DataFrame, key: str, seed: int, test_share: float = 0.25, st
         quotas = _apportion(math.ceil(test_share * sum(sizes)), sizes)
         return [[quota, size - quota] for quota, size in zip(quotas, sizes)]
 
-    dealt = _deal(df, key, {"split": f"split/{seed}"}, stratify, test_then_train)
+    salt = f"split/{seed}"
+    try:
+        dealt = _deal(df, key, {"split": salt}, stratify, test_then_train)
+    except TooLargeError:
+        return _split_by_rank(df, key, salt, test_share, stratify)
     return dealt.withColumn("split", _side(col("split") == 0))
 
 
+def _split_by_rank(df: DataFrame, key: str, salt: str, test_share: float, stratify: str | None) -> DataFrame:
+    """The same split for any number of classes, at the price of a sort. A large class is ranked in slices."""
+    hashed = df.withColumns({"_label": _label(stratify), "_hash": keyed.hash64(key, salt)})
+    quotas = _test_quotas(cut_lineage(merge_equal_rows(hashed, ["_label"])), test_share)
+    ranked = lookup(row_numbers(hashed, ["_label"], ["_hash"], "_rank"), quotas, ["_label"])
+    sides = ranked.withColumn("split", _side(col("_rank") < col("_quota")))
+    return sides.select(*cols(dict.fromkeys([*df.columns, "split"])))
+
+
+def _test_quotas(sizes: DataFrame, test_share: float) -> DataFrame:
+    """:func:`_apportion` for a table of class sizes. The product of two counts may not fit a BIGINT."""
+    (n_rows,) = sizes.agg(F.sum(COPIES)).first()
+    n_test = math.ceil(test_share * n_rows)
+    product = f"(CAST({COPIES} AS DECIMAL(19, 0)) * {n_test})"
+    shares = sizes.selectExpr("_label", f"{product} DIV {n_rows} AS whole", f"-bigint({product} % {n_rows}) AS claim")
+    left_over = n_test - shares.agg(F.sum("whole")).first()[0]
+    in_turn = row_numbers(shares, [], ["claim", "_label"], "turn")
+    return cut_lineage(in_turn.selectExpr("_label", f"whole + bigint(turn < {left_over}) AS _quota"))
+
+
 def _apportion(total: int, sizes: Sequence[int]) -> list[int]:
     """Divide ``total`` in proportion to ``sizes``; what is left goes to the largest remainders."""
     shares = [divmod(total * size, sum(sizes)) for size in sizes]
@@ -73,8 +102,8 @@ def _deal(
 
     ``part_sizes`` maps the sizes of the classes to the sizes of each one's parts.
     """
-    label = col(stratify).cast("string") if stratify else F.lit("")
-    hashed = df.withColumns({"_label": label} | {name: keyed.hash64(key, salt) for name, salt in salts.items()})
+    hashes = {name: keyed.hash64(key, salt) for name, salt in salts.items()}
+    hashed = df.withColumns({"_label": _label(stratify)} | hashes)
     part_starts: dict[str | None, list[int]] = {}
 
     def first_ranks(sizes: dict[Group, int]) -> dict[Group, list[int]]:

@@ -36,6 +36,17 @@ def test_stratified_leftovers_go_to_the_largest_remainders(frame):
     assert dict(rows.where("split = 'test'").groupBy("label").count().collect()) == {"a": 3, "b": 2, None: 1}
 
 
+def test_many_classes_are_split_as_few_are(frame, monkeypatch, many_slices):
+    labels = ["hot"] * 150 + [None] * 5 + [f"class {at % 90}" for at in range(302)]
+    rows = frame(id=range(len(labels)), label=labels)
+    monkeypatch.setattr("spark_explain.plans.lookup.MAX_BROADCAST_BYTES", 0)
+    by_rank = ordered(exact_split(rows, "id", 3, stratify="label"), "id")
+    by_class = (by_rank.split == "test").groupby(by_rank.label, dropna=False)
+    assert by_class.sum().sum() == 115 and (abs(by_class.sum() - by_class.size() * 115 / 457) < 1).all()
+    monkeypatch.setattr(sampling, "MAX_CLASSES", 100)
+    pd.testing.assert_frame_equal(by_rank, ordered(exact_split(rows, "id", 3, stratify="label"), "id"))
+
+
 @pytest.mark.parametrize("max_classes", [2, sampling.MAX_CLASSES])
 def test_balanced_folds_with_rare_classes(frame, monkeypatch, many_slices, max_classes):
     monkeypatch.setattr(sampling, "MAX_CLASSES", max_classes)
