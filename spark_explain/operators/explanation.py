@@ -69,7 +69,7 @@ class Background:
             return few
         rows = select_arguments(self.rows, self.arguments(model))
         merged = rows.groupBy(*rows.columns[:-1]).sum(rows.columns[-1])
-        what = "distinct background rows for a black-box model; pass a sample"
+        what = "distinct background rows for this model; pass a sample"
         return to_arrays(arrow_bounded(merged, MAX_LOCAL_BACKGROUND, what).columns)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_explain.functions import sql
-from spark_explain.functions.columns import cols
+from spark_explain.functions.columns import ColumnOrName, cols
 from spark_explain.models.base import Model, require_inputs
 from spark_explain.models.linear import LinearModel
 from spark_explain.models.trees import TreeEnsemble
@@ -23,10 +23,10 @@ from spark_explain.operators.coalitions import Coefficients, Game
 from spark_explain.operators.explanation import Background, Explanation, Method
 from spark_explain.operators.tree_shapley import PatternCounts, leaf_groups, tree_contributions
 from spark_explain.plans.batches import Columns, NewRows, expand_batches, sum_batches
-from spark_explain.plans.bounded import TooLargeError
 from spark_explain.plans.layout import COPIES, merge_equal_rows
 
 MAX_EXACT_FEATURES = 12
+# The counts that travel with the tasks of one pass. A larger ensemble takes several passes.
 MAX_PATTERN_COUNTS = 16_000_000
 
 
@@ -72,7 +72,7 @@ def explain(
         effects = [[model.effect_sql(item, at) for item in model.inputs] for at in range(model.n_outputs)]
         return _explain_sum(model, df, keep, background, {item.feature: item.sql() for item in model.inputs}, effects)
     if method in (Method.INTERVENTIONAL, Method.TREE_PATH):
-        return _explain_trees(model, df, keep, _pattern_counts(model, background), method)
+        return _explain_trees(model, df, keep, background, method)
     *others, weights = background.bounded(model)
     game = Game(model.predict, others, weights)
     coefficients = game.exact_coefficients() if method == Method.EXACT else game.sampled_coefficients(tolerance, seed)
@@ -127,35 +127,79 @@ def _explain_sum(
     return Explanation(df.select(*cols(keep), *map(F.expr, parts)), kept, list(values), Method.LINEAR)
 
 
-def _pattern_counts(model: TreeEnsemble, background: Background | None) -> PatternCounts:
-    """A small background travels with the tasks; a large one is counted on the cluster first."""
+def _tree_passes(model: TreeEnsemble, background: Background | None) -> Iterator[tuple[TreeEnsemble, PatternCounts]]:
+    """The trees of each pass, with their counts of the background.
+
+    A small background travels with the tasks. A large one is counted on the cluster, for as many trees at a time
+    as ``MAX_PATTERN_COUNTS`` allows.
+    """
     if background is None:
-        return lambda _, patterns: patterns.training_counts()
-    if (few := background.if_small(model)) is not None:
-        bins, weights = model.bins(few[:-1]), few[-1]
-        return lambda _, patterns: patterns.count(bins, weights)
-    sizes = [patterns.size for patterns in leaf_groups(model)]
-    if sum(sizes) > MAX_PATTERN_COUNTS:
-        raise TooLargeError("These trees are too large for a background of any size; pass a sample.")
+        yield model, lambda _, patterns: patterns.training_counts()
+    elif (few := background.if_small(model)) is not None:
+        yield model, _count_in_tasks(model, few)
+    elif parts := _countable_parts(model):
+        yield from ((part, _count_on_cluster(part, background)) for part in parts)
+    else:
+        yield model, _count_in_tasks(model, background.bounded(model))
+
+
+def _countable_parts(model: TreeEnsemble) -> list[TreeEnsemble]:
+    """Runs of trees whose patterns fit one pass each; none if a single tree has too many."""
+    parts, room = [], 0
+    for tree in model.trees:
+        size = sum(patterns.size for patterns in leaf_groups(replace(model, trees=(tree,))))
+        if size > MAX_PATTERN_COUNTS:
+            return []
+        if size > room:
+            parts.append([])
+            room = MAX_PATTERN_COUNTS
+        parts[-1].append(tree)
+        room -= size
+    return [replace(model, trees=tuple(trees)) for trees in parts]
 
+
+def _count_in_tasks(model: TreeEnsemble, background: Columns) -> PatternCounts:
+    bins, weights = model.bins(background[:-1]), background[-1]
+    return lambda _, patterns: patterns.count(bins, weights)
+
+
+def _count_on_cluster(model: TreeEnsemble, background: Background) -> PatternCounts:
     def count_batch(columns: Columns) -> np.ndarray:
-        bins = model.bins(columns[:-1])
-        return np.concatenate([patterns.count(bins, columns[-1]) for patterns in leaf_groups(model)])
+        bins, kinds = model.distinct_bins(columns[:-1])
+        weights = np.bincount(kinds, columns[-1])
+        return np.concatenate([patterns.count(bins, weights) for patterns in leaf_groups(model)])
 
+    sizes = [patterns.size for patterns in leaf_groups(model)]
     counts = sum_batches(background.rows, background.arguments(model), count_batch, [sum(sizes)])
     by_group = np.split(counts, np.cumsum(sizes))
     return lambda at, _: by_group[at]
 
 
 def _explain_trees(
-    model: TreeEnsemble, df: DataFrame, keep: Sequence[str], counts: PatternCounts, method: Method
+    model: TreeEnsemble, df: DataFrame, keep: Sequence[str], background: Background | None, method: Method
 ) -> Explanation:
-    def explain_batch(columns: Columns) -> Iterator[NewRows]:
+    """Shapley values add up over trees, so each pass adds its own to the stored sums of those before it."""
+    explanation, arguments = None, model.input_columns()
+    for part, counts in _tree_passes(model, background):
+        if explanation is not None:
+            df, arguments = explanation.stored().frame, [*explanation.values, "base_value", *explanation.phi]
+        explanation = Explanation(_add_trees(part, counts, df, keep, arguments), list(keep), model.features, method)
+    return explanation
+
+
+def _add_trees(
+    model: TreeEnsemble, counts: PatternCounts, df: DataFrame, keep: Sequence[str], arguments: Sequence[ColumnOrName]
+) -> DataFrame:
+    """``arguments`` are the inputs and, after the first pass, the base value and contributions so far."""
+    width = len(model.inputs)
+
+    def explain_batch(batch: Columns) -> Iterator[NewRows]:
+        columns, earlier = batch[:width], batch[width:]
         base, phi = tree_contributions(model, columns, counts)
-        yield None, [np.full(len(columns[0]), base), *phi, *columns]
+        own = [np.full(len(columns[0]), base), *phi]
+        yield None, [*(map(np.add, own, earlier) if earlier else own), *columns]
 
-    frame = expand_batches(df, keep, model.input_columns(), explain_batch, Explanation.schema(len(model.inputs)))
-    return Explanation(frame, list(keep), model.features, method)
+    return expand_batches(df, keep, arguments, explain_batch, Explanation.schema(width))
 
 
 def _explain_game(

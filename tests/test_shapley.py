@@ -102,6 +102,21 @@ def test_a_large_background_is_counted_on_the_cluster(frame, monkeypatch):
         explain(model, table, ["row_id"], Background(table), Method.EXACT)
 
 
+@pytest.mark.parametrize("counts_per_pass, local_rows", [(16 * 20, 5), (16 * 40, 5), (1, 10)])
+def test_trees_beyond_one_pass_equal_enumeration(frame, monkeypatch, counts_per_pass, local_rows):
+    monkeypatch.setattr("spark_explain.operators.explanation.MAX_LOCAL_BACKGROUND", local_rows)
+    monkeypatch.setattr("spark_explain.operators.shapley.MAX_PATTERN_COUNTS", counts_per_pass)
+    random, (_, rows, others) = np.random.default_rng(0), random_case(3)
+    model = TreeEnsemble(INPUTS, tuple(brute_force.random_tree(random, 4, size, 0.5) for size in (20, 1, 20, 20)))
+    table = frame(row_id=range(20), **dict(zip("abcde", rows.T)))
+    found = explain(model, table, ["row_id"], Background(frame(**dict(zip("abcde", np.tile(others, (5, 1)).T)))))
+    expected = shapley(lambda s: ensemble(model, mixed(rows, others, s)).mean(axis=1), 5).T
+    result = ordered(found.frame, "row_id")
+    np.testing.assert_allclose(result[found.phi], expected, atol=1e-12)
+    np.testing.assert_allclose(result.base_value, ensemble(model, others).mean())
+    np.testing.assert_array_equal(result[found.values], rows)
+
+
 def test_summaries_of_distinct_rows_equal_those_of_all_rows(frame):
     model, rows, _ = random_case(2)
     repeated = rows[np.random.default_rng(0).geometric(0.3, size=200) % 20]
