@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ class ExplanationStore:
     def create(self, rows: DataFrame) -> None:
         """Explain ``rows``, whose keys are unique, unless the table exists already."""
         snapshots = self.folder.table("snapshots")
-        if not snapshots.versions():
+        if snapshots.last_version() < 0:
             snapshots.publish(self._explain(spread(rows, self.key)), version=0)
 
     def merge(self, arrivals: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ class ExplanationStore:
         candidates = self._newest(arrivals.select(*cols([self.key, *self.stamp, *self.model.features])))
         winners = candidates.join(stored, self.key, "left").where(col("_stored").isNull() | (stamp > col("_stored")))
         changed = self.folder.table("changes").publish(self._explain(winners), version + 1)
-        if version + 1 - max(self.folder.table("snapshots").versions()) >= MAX_PENDING_MERGES:
+        if version + 1 - self.folder.table("snapshots").last_version() >= MAX_PENDING_MERGES:
             self.compact()
         return changed
 
@@ -70,12 +71,12 @@ class ExplanationStore:
 
     def _current(self) -> tuple[int, DataFrame]:
         """The number of the last change, and the table as of that change."""
-        snapshots, spark = self.folder.table("snapshots").versions(), self.folder.spark
-        if not snapshots:
+        snapshot, spark = next(self.folder.table("snapshots").newest_first(), None), self.folder.spark
+        if snapshot is None:
             raise ValueError(f"There is no table of explanations at {self.folder.path}.")
-        version = max(snapshots)
-        rows = spark.read.parquet(snapshots[version])
-        later = {at: path for at, path in self.folder.table("changes").versions().items() if at > version}
+        version, path = snapshot
+        rows = spark.read.parquet(path)
+        later = dict(takewhile(lambda change: change[0] > version, self.folder.table("changes").newest_first()))
         if not later:
             return version, rows
         changes = spark.read.schema(rows.schema).parquet(*later.values())

@@ -7,7 +7,9 @@ One writer at a time is assumed.
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,30 +24,39 @@ class PublishedTable:
     spark: SparkSession
     path: str
 
-    def versions(self) -> dict[int, str]:
-        """The folder of each complete version, oldest first."""
+    def newest_first(self) -> Iterator[tuple[int, str]]:
+        """The number and folder of each complete version. A folder is looked into only once it is asked for."""
         root = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        names = sorted(entry.getPath().getName() for entry in files.listStatus(root)) if files.exists(root) else []
-        return {
-            int(name.split("-")[1]): f"{self.path}/{name}"
-            for name in names
-            if name.startswith("version-") and files.exists(root.suffix(f"/{name}/_SUCCESS"))
-        }
+        names = [entry.getPath().getName() for entry in files.listStatus(root)] if files.exists(root) else []
+        last = None
+        for name in sorted((name for name in names if name.startswith("version-")), reverse=True):
+            version = int(name.split("-")[1])
+            if version != last and files.exists(root.suffix(f"/{name}/_SUCCESS")):
+                last = version
+                yield version, f"{self.path}/{name}"
+
+    def versions(self) -> dict[int, str]:
+        """The folder of each complete version, oldest first."""
+        return dict(sorted(self.newest_first()))
+
+    def last_version(self) -> int:
+        """The number of the newest complete version, or -1 if there is none."""
+        return next((version for version, _ in self.newest_first()), -1)
 
     def publish(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``df`` as the given or the next version, and return it as read back."""
         if version is None:
-            version = max(self.versions(), default=-1) + 1
+            version = self.last_version() + 1
         folder = f"{self.path}/version-{version:012d}-{uuid.uuid4().hex}"
         writer = (df.coalesce(1) if df.isLocal() else df).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
-    def latest(self) -> DataFrame | None:
-        """The newest version, for a table that is replaced as a whole."""
-        folders = list(self.versions().values())
-        return self.spark.read.parquet(folders[-1]) if folders else None
+    def latest(self, before: float = math.inf) -> DataFrame | None:
+        """The newest version, or the newest ``before`` a number, for a table that is replaced as a whole."""
+        folder = next((folder for version, folder in self.newest_first() if version < before), None)
+        return self.spark.read.parquet(folder) if folder else None
 
     def appended(self) -> DataFrame | None:
         """All versions together, for a table that grows."""

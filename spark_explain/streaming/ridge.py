@@ -29,8 +29,7 @@ class RunningRidge:
     def add_batch(self, batch: DataFrame, number: int) -> None:
         """Publish the ``moments`` and ``coefficients`` as of batch ``number``."""
         spark, table = self.output.spark, self.output.table("moments")
-        earlier = [path for version, path in table.versions().items() if version < number]
-        previous = spark.read.parquet(earlier[-1]) if earlier else None
+        previous = table.latest(before=number)
         known = previous.select("origin").first() if previous is not None else None
         with cached(batch) as rows:
             origin = known.origin if known else typical_values(rows, self.regression)

@@ -76,6 +76,15 @@ def test_a_failed_write_is_never_seen(spark, tmp_path):
     assert (list(table.versions()), table.latest().count(), table.appended().count()) == ([0, 1], 5, 8)
 
 
+def test_a_repeated_version_counts_once(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path))
+    assert table.last_version() == -1
+    for size, version in ((1, 0), (2, 4), (2, 4), (3, 10)):
+        table.publish(spark.range(size), version)
+    assert (list(table.versions()), table.last_version(), table.appended().count()) == ([0, 4, 10], 10, 6)
+    assert table.latest(before=10).count() == 2 and table.latest(before=0) is None
+
+
 def test_models_survive_saving(spark, frame, tmp_path):
     random = np.random.default_rng(0)
     kinds = ["", None, "it's", "é"] * 15
