@@ -189,6 +189,17 @@ def side_by_side(
     return two.frame.select(*cols(keep), stack(cells, ["feature", "phi_first", "phi_second"]))
 
 
+def disagreement(both: DataFrame, first: str, second: str) -> DataFrame:
+    """Per feature of a :func:`side_by_side`: each side's mean size, under its name, and how far the two differ."""
+    difference = F.abs(col("phi_first") - col("phi_second"))
+    return both.groupBy("feature").agg(
+        F.avg(F.abs("phi_first")).alias(f"mean_abs_{first}"),
+        F.avg(F.abs("phi_second")).alias(f"mean_abs_{second}"),
+        F.avg(difference).alias("mean_abs_diff"),
+        F.max(difference).alias("max_abs_diff"),
+    )
+
+
 def level_audit(explanation: Explanation, features: Sequence[str], truth: ColumnOrName) -> DataFrame:
     """For each level of the given features: the mean output, that feature's contribution, and the error.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spark_explain.functions import metrics
-from spark_explain.functions.columns import all_finite, col, cols, each_index
+from spark_explain.functions.columns import all_finite, col, cols, each_index, stack
 from spark_explain.operators.bootstrap import TABLE_BITS, poisson_table
 from spark_explain.plans.batches import doubles, to_arrays
 from spark_explain.plans.bounded import collect_bounded, local_frame
@@ -67,6 +68,14 @@ def regression_band(
     )
 
 
+def pairwise_bands(df: DataFrame, columns: Sequence[str], points: int = 100, resamples: int = 1000) -> DataFrame:
+    """A :func:`regression_band` over ``x`` for every ordered pair of columns, on the rows where all are finite."""
+    numbers = {name: col(name).cast("double") for name in columns}
+    pairs = [(F.lit(x), F.lit(y), numbers[x], numbers[y]) for x, y in permutations(columns, 2)]
+    paired = df.where(all_finite(columns)).select(stack(pairs, ["x_name", "y_name", "x", "y"]))
+    return regression_band(paired, "x", "y", ["x_name", "y_name"], points, resamples)
+
+
 def _fit_lines(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's line, range and size as a local table, numbered in ``_line``."""
     slope, intercept = metrics.line("_x", "_y")

@@ -55,6 +55,12 @@ def pairwise_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.pairwise_regression(datasets.complete_answers(spark, data_dir).where(IS_TRAIN), _WAGE_AND_NUMBERS)
 
 
+def pairwise_regression_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line of each pair among wage and the three numbers, with a 95% band that shows how well it is known."""
+    train = datasets.complete_answers(spark, data_dir).where(IS_TRAIN)
+    return bands.pairwise_bands(spread(train, KEY), _WAGE_AND_NUMBERS)
+
+
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted wages of the stored ridge model, counted in cells of one unit."""
     predicted = datasets.wage_ridge(spark, data_dir).transform(datasets.wage_earners(spark, data_dir))

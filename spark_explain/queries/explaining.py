@@ -14,11 +14,11 @@ from spark_explain.functions.columns import col, snap
 from spark_explain.models.base import Model, PredictionFunction
 from spark_explain.operators import attributions, losses
 from spark_explain.operators.explanation import Background, Method
-from spark_explain.operators.ranking import stack_results
+from spark_explain.operators.ranking import rank_features, stack_results
 from spark_explain.operators.shapley import RefusedError, explain, explain_distinct
 from spark_explain.plans.bounded import local_frame
 from spark_explain.plans.layout import COPIES, spread, together
-from spark_explain.recipes import explain_wages, explain_wages_by_path
+from spark_explain.recipes import boosted_wage_setting, explain_wages, explain_wages_by_path
 
 log = logging.getLogger(__name__)
 
@@ -120,13 +120,18 @@ def shap_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     model, rows = datasets.survival_forest(spark, data_dir), datasets.passengers(spark, data_dir)
     background = Background.sample(rows, KEY, model.features)
     both = attributions.side_by_side(spread(rows, KEY), [KEY], (model, background), (model, None))
-    difference = F.abs(col("phi_first") - col("phi_second"))
-    return both.groupBy("feature").agg(
-        F.avg(F.abs("phi_first")).alias("mean_abs_interventional"),
-        F.avg(F.abs("phi_second")).alias("mean_abs_path"),
-        F.avg(difference).alias("mean_abs_diff"),
-        F.max(difference).alias("max_abs_diff"),
-    )
+    return attributions.disagreement(both, "interventional", "path")
+
+
+def shap_background_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the boosted wage's values against a sampled background miss those against every respondent.
+
+    A feature whose difference is large beside its importance needs a larger background.
+    """
+    model, rows, sampled = boosted_wage_setting(spark, data_dir)
+    rows = spread(rows, KEY)
+    both = attributions.side_by_side(rows, [], (model, sampled), (model, Background(rows)))
+    return attributions.disagreement(both, "sampled", "full")
 
 
 def shap_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +148,19 @@ def sage_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     model, rows = datasets.income_logit(spark, data_dir), datasets.census(spark, data_dir)
     background = Background.sample(rows, KEY, model.features)
     return losses.sage_importance(model, spread(rows, KEY), "income_class", background)
+
+
+def output_vs_loss_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each census number moves the stored income model's log-odds, beside how much loss it removes.
+
+    The first never looks at the truth. A feature that ranks high in it and low in the second sways the model
+    without making it right. Both cover the labelled people, against the same sampled background.
+    """
+    model, rows = datasets.income_logit(spark, data_dir), datasets.census(spark, data_dir)
+    background, labelled = Background.sample(rows, KEY, model.features), datasets.HAS_INCOME_CLASS.usable(rows)
+    on_output = attributions.mean_contributions(explain(model, labelled, [], background))
+    on_loss = losses.sage_importance(model, spread(labelled, KEY), "income_class", background)
+    both = on_output.join(on_loss, "feature").select(
+        "feature", "mean_abs_phi", col("feature_rank").alias("output_rank"), col("importance").alias("loss_removed")
+    )
+    return rank_features(both, "loss_removed", descending=True, name="loss_rank")

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from spark_explain import datasets
 from spark_explain.datasets import KEY, SEED
 from spark_explain.functions.columns import col
-from spark_explain.operators import permutation, ranking, tree_statistics
+from spark_explain.operators import boxes, permutation, ranking, tree_statistics
 from spark_explain.operators.forest import Forest
 from spark_explain.operators.permutation import Metric
 from spark_explain.operators.sampling import TEST, TRAIN, hash_split
-from spark_explain.plans.layout import together
+from spark_explain.plans.layout import cut_lineage, together
 from spark_explain.recipes import survival_forests
 
+# Ten shuffles are too few to tell an outlier, so the whiskers reach far.
+SHUFFLE_WHISKER = 10
+
 
 def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's share of the Gini decrease when all labelled passengers pass down the stored forest."""
@@ -44,6 +47,16 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return drops.drop("n_rows")
 
 
+def permutation_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics of each census number's ten permutation importances, ranked by their ascending mean.
+
+    A feature whose whiskers reach across 0 cannot be told from one that the stored income model ignores.
+    """
+    drops = cut_lineage(permutation_importance(spark, data_dir))
+    spreads = boxes.few_group_box_stats(drops, ["feature"], "importance", SHUFFLE_WHISKER)
+    return ranking.rank_features(spreads.withColumnRenamed("n_rows", "n_repeats"), "mean")
+
+
 def permutation_importance_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored boosted model's loss of R-squared with each raw feature shuffled, five times over."""
     model, rows = datasets.wage_boost(spark, data_dir), datasets.wage_earners(spark, data_dir)

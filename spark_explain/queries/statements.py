@@ -5,17 +5,24 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-FOLDER = Path(__file__).parent / "sql"
+QUERY_FOLDER = Path(__file__).parent / "sql"
+JOB_FOLDER = Path(__file__).parents[1] / "jobs" / "sql"
+SHARED_FOLDER = QUERY_FOLDER / "shared"
+
+
+def _files() -> dict[str, Path]:
+    return {path.stem: path for folder in (QUERY_FOLDER, JOB_FOLDER) for path in folder.glob("*.sql")}
 
 
 def _expand(path: Path) -> str:
-    return re.sub(r"\{(\w+)\}", lambda part: _expand(FOLDER / "shared" / f"{part[1]}.sql"), path.read_text().strip())
+    return re.sub(r"\{(\w+)\}", lambda part: _expand(SHARED_FOLDER / f"{part[1]}.sql"), path.read_text().strip())
 
 
 def statement(name: str) -> str:
     """The statement in ``sql/<name>.sql``, with each ``{part}`` replaced by ``sql/shared/<part>.sql``."""
-    return _expand(FOLDER / f"{name}.sql")
+    return _expand(_files()[name])
 
 
 def statement_names() -> list[str]:
-    return sorted(path.stem for path in FOLDER.glob("*.sql"))
+    """The queries and jobs that have a statement."""
+    return sorted(_files())

@@ -72,6 +72,18 @@ def test_balanced_accuracy_of_the_stored_logit(spark, data_dir, read):
     assert_like_plain_shuffles(found, model, brute_force.inputs(model, used), score)
 
 
+def test_spread_of_the_shuffles(spark, data_dir):
+    drops = ordered(importance.permutation_importance(spark, data_dir), "feature").groupby("feature").importance
+    boxes = ordered(importance.permutation_spread(spark, data_dir), "feature_rank")
+    assert boxes.feature.tolist() == drops.mean().sort_values(kind="stable").index.tolist()
+    for box in boxes.itertuples():
+        own = drops.get_group(box.feature)
+        q1, median, q3 = own.quantile([0.25, 0.5, 0.75])
+        inside = own[own.between(q1 - 10 * (q3 - q1), q3 + 10 * (q3 - q1))]
+        expected = own.mean(), 10, inside.min(), q1, median, q3, inside.max(), 10 - len(inside)
+        assert box[2:10] == pytest.approx(expected)
+
+
 def test_r_squared_of_the_stored_ensemble(spark, data_dir, read):
     model, used = datasets.wage_boost(spark, data_dir), read("wage_survey").query("wage > 0")
 

@@ -149,6 +149,25 @@ def test_linear_scores_of_several_classes(spark, data_dir, read):
     np.testing.assert_allclose(rebuilt.score, linear_scores(model, inputs(model, read("flowers"))).ravel(), atol=1e-8)
 
 
+def test_output_and_loss_importance_equal_enumeration(spark, data_dir, read):
+    model, census = datasets.income_logit(spark, data_dir), read("census_income")
+    used = census[census.income_class.isin(model.classes)]
+    rows, others = inputs(model, used), inputs(model, brute_force.background(census))
+    signs = np.where(used.income_class == "upper", 1, -1)[:, None]
+
+    def scores(members):
+        return linear_scores(model, mixed(rows, others, members))[..., 0]
+
+    def minus_loss(members):
+        chances = np.exp(-np.logaddexp(0, -signs * scores(members))).mean(axis=1)
+        return np.log(np.maximum(chances, 1e-15)).mean()
+
+    sizes, removed = np.abs(shapley(lambda s: scores(s).mean(axis=1), 6)).mean(axis=1), shapley(minus_loss, 6)
+    output_ranks, loss_ranks = ((-values).argsort().argsort() + 1 for values in (sizes, removed))
+    expected = zip(model.features, sizes, output_ranks, removed, loss_ranks)
+    assert_rows(explaining.output_vs_loss_importance(spark, data_dir), expected)
+
+
 def test_class_probabilities_and_losses(spark, data_dir, read):
     model, flowers = datasets.species_softmax(spark, data_dir), read("flowers")
     rows, others = inputs(model, flowers), inputs(model, brute_force.background(flowers))

@@ -14,6 +14,16 @@ from spark_explain.operators.boxes import QUARTILES, box_stats
 from spark_explain.queries import distributions, evaluation
 
 
+def assert_like_robust_errors(band, values, target):
+    x = np.column_stack([np.ones(len(values)), values])
+    line, inverse = np.linalg.lstsq(x, target)[0], np.linalg.inv(x.T @ x)
+    covariance = inverse @ (x.T * np.square(target - x @ line).to_numpy()) @ x @ inverse
+    grid = np.column_stack([np.ones(100), np.linspace(values.min(), values.max(), 100)])
+    reach = 1.96 * np.sqrt(np.einsum("ij,jk,ik->i", grid, covariance, grid))
+    np.testing.assert_allclose(band[["x", "fitted"]], np.column_stack([grid[:, 1], grid @ line]), atol=1e-9)
+    np.testing.assert_allclose([band.fitted - band.band_low, band.band_high - band.fitted], [reach, reach], rtol=0.2)
+
+
 def assert_near_quantile(found, values, share):
     values, size = np.sort(values), len(values)
     low, high = math.floor((share - 0.001) * size), math.ceil((share + 0.001) * size + 1)
@@ -76,14 +86,17 @@ def test_sketched_median_errors(spark, data_dir, read):
 
 def test_band_matches_robust_standard_errors(spark, data_dir, read):
     used = read("wage_survey").query("wage > 0").dropna(subset="education")
-    x = np.column_stack([np.ones(len(used)), used.education])
-    line, inverse = np.linalg.lstsq(x, used.wage)[0], np.linalg.inv(x.T @ x)
-    covariance = inverse @ (x.T * np.square(used.wage - x @ line).to_numpy()) @ x @ inverse
-    grid = np.column_stack([np.ones(100), np.linspace(used.education.min(), used.education.max(), 100)])
-    reach = 1.96 * np.sqrt(np.einsum("ij,jk,ik->i", grid, covariance, grid))
     band = ordered(distributions.regression_band(spark, data_dir), "grid_no")
-    np.testing.assert_allclose(band[["education", "fitted"]], np.column_stack([grid[:, 1], grid @ line]), atol=1e-9)
-    np.testing.assert_allclose([band.fitted - band.band_low, band.band_high - band.fitted], [reach, reach], rtol=0.2)
+    assert_like_robust_errors(band.rename(columns={"education": "x"}), used.education, used.wage)
+
+
+def test_every_pair_has_its_band(spark, data_dir, read):
+    used = brute_force.complete(read("wage_survey"))
+    train = used[~brute_force.is_test(used, 42)]
+    bands = ordered(distributions.pairwise_regression_bands(spark, data_dir), "grid_no").groupby(["x_name", "y_name"])
+    assert bands.ngroups == 12
+    for (x_name, y_name), band in bands:
+        assert_like_robust_errors(band, train[x_name], train[y_name])
 
 
 def test_band_ignores_layout(frame):
