@@ -2,7 +2,8 @@
 
 The fit minimises the summed log loss plus ``1 / (2 c)`` times the summed squared weights, with free
 intercepts. Each pass sums gradients and Hessians for all models at once, so that 25 folds take the same
-handful of passes as a single fit. With MLlib each fold would take tens of passes of its own.
+handful of passes as a single fit. With MLlib each fold would take tens of passes of its own. Folds have
+nearly the same minimum, so the long first steps are taken for one of them, and the others start from there.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from spark_explain.plans.bounded import collect_bounded
 MAX_CLASSES = 256
 MAX_PASSES = 60
 STEP_TOLERANCE = 1e-5
+START_TOLERANCE = 0.1
 CONSTANT_BELOW = 1e-12
 CHUNK_CELLS = 1 << 17
 MIN_CHUNK_ROWS = 256
@@ -104,7 +106,14 @@ class LogisticRows:
         if not standardize:
             means, deviations = np.zeros_like(means), np.ones_like(deviations)
         penalties = np.insert(np.square(deviations / scale) / c, 0, 0, axis=1)
-        theta = self._minimise(np.log(counts + 0.5), center, scale, penalties, link == Link.LOGIT)
+        binary, log_priors = link == Link.LOGIT, np.log(counts[:1] + 0.5)
+        intercepts = np.diff(log_priors) if binary else log_priors
+        theta = np.zeros((*intercepts.shape, len(center) + 1))
+        theta[..., 0] = intercepts
+        if len(counts) > 1:
+            start = self._minimise(theta, center, scale, penalties[:1], binary, START_TOLERANCE)
+            theta = start.repeat(len(counts), axis=0)
+        theta = self._minimise(theta, center, scale, penalties, binary, STEP_TOLERANCE)
         models = []
         for fitted, mean, deviation in zip(theta, means, deviations):
             slopes = fitted[:, 1:] / scale
@@ -117,12 +126,19 @@ class LogisticRows:
         return models
 
     def _minimise(
-        self, log_priors: np.ndarray, center: np.ndarray, scale: np.ndarray, penalties: np.ndarray, binary: bool
+        self,
+        start: np.ndarray,
+        center: np.ndarray,
+        scale: np.ndarray,
+        penalties: np.ndarray,
+        binary: bool,
+        tolerance: float,
     ) -> np.ndarray:
-        """Parameters by model, score and ``[intercept, *numbers]``. A step that raises the loss is halved."""
-        intercepts = np.diff(log_priors) if binary else log_priors
-        theta = np.zeros((*intercepts.shape, len(center) + 1))
-        theta[..., 0] = intercepts
+        """Parameters by model, score and ``[intercept, *numbers]``, for as many models as have a ``start``.
+
+        A step that raises the loss is halved, and the search ends once all steps are under ``tolerance``.
+        """
+        theta = start.copy()
         penalties = np.broadcast_to(penalties[:, None], theta.shape)
         step, best = np.zeros_like(theta), np.full(len(theta), np.inf)
         chunk_rows = max(MIN_CHUNK_ROWS, CHUNK_CELLS // (theta.size * theta.shape[1]))
@@ -131,7 +147,7 @@ class LogisticRows:
             values, labels, trains = block
             design = np.insert((values - center[:, None]) / scale[:, None], 0, 1, axis=0)
             chunks = (slice(start, start + chunk_rows) for start in range(0, len(labels), chunk_rows))
-            parts = [_loss_terms(design[:, at], labels[at], trains[:, at], theta, binary) for at in chunks]
+            parts = [_loss_terms(design[:, at], labels[at], trains[: len(theta), at], theta, binary) for at in chunks]
             return [sum(terms) for terms in zip(*parts)]
 
         for _ in range(MAX_PASSES):
@@ -147,7 +163,7 @@ class LogisticRows:
                 step[at] = np.linalg.lstsq(hessian, gradient, rcond=1e-13)[0].reshape(penalty.shape)
                 theta[at] -= step[at]
                 best[at] = loss
-            if np.abs(step).max() < STEP_TOLERANCE:
+            if np.abs(step).max() < tolerance:
                 return theta
         raise ArithmeticError(f"The fit did not converge in {MAX_PASSES} passes.")
 

@@ -25,6 +25,7 @@ from spark_explain.plans.selection import Group, by_leading_bits, order_statisti
 TRAIN, TEST = "train", "test"
 IS_TRAIN, IS_TEST = f"split = '{TRAIN}'", f"split = '{TEST}'"
 MAX_CLASSES = 64
+MIN_LEAD_DIGITS = 3
 BACKGROUND_ROWS = 100
 
 
@@ -183,15 +184,19 @@ class Folds:
         label = F.coalesce(F.concat(F.lit("="), col(stratify).cast("string")), F.lit("")) if stratify else F.lit("")
         hashes = F.array(*(keyed.md5_hex(key, salt) for salt in self._salts.values()))
         draws = spread(df, key).select(col(key), label.alias("_label"), F.posexplode(hashes).alias("_repeat", "_hash"))
-        digits = 1 + math.ceil(math.log(shuffle_partitions(df), 16))
-        draws, bucket = draws.withColumn("_lead", F.substring("_hash", 1, digits)), ["_repeat", "_label", "_lead"]
+        digits = max(MIN_LEAD_DIGITS, math.ceil(math.log(shuffle_partitions(df), 16)))
+        lead = F.conv(F.substring("_hash", 1, digits), 16, 10).cast("long")
+        # Spark sorts by a prefix of the first key alone, so the key with the most values goes first.
+        draws, bucket = draws.withColumns({"_lead": lead, "_hash": F.unhex("_hash")}), ["_lead", "_repeat", "_label"]
 
-        sizes = slice_by_range(draws.groupBy(*bucket).count(), bucket)
+        sizes = slice_by_range(draws.groupBy(*bucket).count(), ["_repeat", "_label", "_lead"])
         offsets = running_totals(sizes, ["_repeat"], ["_label", "_lead"], ["count"])
         placed = draws.withColumn("_place", F.row_number().over(Window.partitionBy(*bucket).orderBy("_hash")) - 1)
-        fold = (col("count_before") + col("_place")) % self.k
-        by_repeat = (F.max(F.when(col("_repeat") == at, fold)).alias(name) for at, name in enumerate(self.columns))
-        return df.join(placed.join(offsets, bucket).groupBy(col(key)).agg(*by_repeat), key)
+        fold = ((col("count_before") + col("_place")) % self.k).alias("_fold")
+        # A key's repeats lie in different tasks, so there is nothing to combine before the shuffle.
+        by_key = placed.join(offsets, bucket).select(col(key), "_repeat", fold).repartition(col(key)).groupBy(col(key))
+        by_repeat = (F.max(F.when(col("_repeat") == at, col("_fold"))) for at in range(self.repeats))
+        return df.join(by_key.agg(*by_repeat).toDF(key, *self.columns), key)
 
 
 def _numbered(top: DataFrame, order: Column, name: str, first: int) -> DataFrame:
