@@ -9,6 +9,8 @@ from spark_explain.jobs import wages
 from spark_explain.models.linear import Link
 from spark_explain.operators.moments import Regression
 from spark_explain.operators.ridge import ALPHAS, fit_ridge, fit_ridge_cv
+from spark_explain.operators.sampling import Folds
+from spark_explain.operators.validation import RidgeFolds
 from spark_explain.queries import feed, fitting, stability
 
 
@@ -185,3 +187,19 @@ def test_stability_study(spark, data_dir, folds, tuned):
     assert_rows(found, rows)
     ranges = ordered(found.where("feature = 'experience'").selectExpr("study", "max_coef - min_coef AS width"), "width")
     assert ranges.study.iloc[-1] == "plain"
+
+
+@pytest.mark.parametrize("link", [Link.IDENTITY, Link.LOG10])
+def test_fold_scores_of_constant_and_empty_sides(frame, link):
+    x, y = np.arange(10.0), np.array([7.1, 7.1, 7.1, 1.0, 4.0, 2.5, 9.0, 12.0, 30.0, 5.0])
+    fold, logs = np.array([0, 0, 0, 1, 1, 1, 2, 2, 2, 3]), link == Link.LOG10
+
+    def expected(held_out):
+        train = fold != held_out
+        scores = np.polyval(np.polyfit(x[train], (np.log10(y) if logs else y)[train], 1), x)
+        errors = np.square((10**scores if logs else scores) - y)
+        r2 = (1 - errors[side].mean() / y[side].var() if len(set(y[side])) > 1 else None for side in (train, ~train))
+        return 0, held_out, train.sum(), (~train).sum(), *r2
+
+    refits = RidgeFolds(frame(x=x, y=y, fold_0=fold), Regression([], ["x"], "y", link), Folds(repeats=1))
+    assert_rows(refits.scores(), map(expected, range(5)))
