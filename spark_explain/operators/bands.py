@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from spark_explain.functions import metrics
 from spark_explain.functions.columns import all_finite, col, cols, each_index, stack
-from spark_explain.operators.bootstrap import TABLE_BITS, poisson_table
+from spark_explain.operators.bootstrap import merged_weights
 from spark_explain.plans.batches import doubles, to_arrays
 from spark_explain.plans.bounded import collect_bounded, local_frame
 from spark_explain.plans.layout import COPIES, merge_equal_rows, shuffle_partitions
@@ -21,7 +21,6 @@ from spark_explain.plans.lookup import join_null_safe
 
 MAX_GROUPS = 10_000
 BUCKET_ROWS = 16_384
-CHUNK_POINTS = 128
 
 # Sums over a resample's points of the weight w, times powers of the centred x and the residual r.
 _SUMS = ("w", "wx", "wxx", "wr", "wxr")
@@ -124,12 +123,6 @@ def _refit(placed: DataFrame, resamples: int, seed: int) -> DataFrame:
 def _resample_sums(
     x: np.ndarray, residual: np.ndarray, copies: np.ndarray, resamples: int, random: np.random.Generator
 ) -> np.ndarray:
-    """Weighted sums by resample. A point that stands for ``c`` equal rows draws one Poisson(c) weight."""
-    table, terms = poisson_table().astype(float), np.array([np.ones_like(x), x, x * x, residual, x * residual])
-    sums = np.zeros((len(terms), resamples))
-    for start in range(0, len(x), CHUNK_POINTS):
-        counts = copies[start : start + CHUNK_POINTS]
-        weights = table.take(random.integers(1 << TABLE_BITS, size=(len(counts), resamples), dtype=np.uint16))
-        weights[counts > 1] = random.poisson(counts[counts > 1, None], (np.count_nonzero(counts > 1), resamples))
-        sums += terms[:, start : start + CHUNK_POINTS] @ weights
-    return sums
+    """The ``_SUMS`` of each resample, over points that each stand for ``copies`` rows."""
+    terms = np.array([np.ones_like(x), x, x * x, residual, x * residual])
+    return sum(terms[:, points] @ weights for points, weights in merged_weights(copies, resamples, random))

@@ -3,16 +3,39 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
 TABLE_BITS = 16
-
-
-def poisson_table() -> np.ndarray:
-    """Poisson(1) draws by 16 uniform bits, which is far cheaper than drawing them one by one."""
-    cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-    return np.searchsorted(cumulative, (np.arange(1 << TABLE_BITS) + 0.5) / (1 << TABLE_BITS)).astype(np.uint8)
+MAX_TABLE_MEAN = 32
+CHUNK_POINTS = 128
+
+
+def poisson_table(mean: int = 1) -> np.ndarray:
+    """Poisson draws of a small ``mean`` by 16 uniform bits, which is far cheaper than drawing them one by one."""
+    draws = np.arange(12 + 3 * mean, dtype=np.uint8)
+    chances = np.append(math.exp(-mean), mean / draws[1:]).cumprod()
+    ends = np.rint(chances.cumsum() * (1 << TABLE_BITS)).astype(int)
+    return draws.repeat(np.diff(ends, prepend=0))
+
+
+def merged_weights(
+    copies: np.ndarray, resamples: int, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of a few points at a time, with their weights by resample.
+
+    A point that stands for ``c`` equal rows draws a single Poisson(c) weight, which is the sum of theirs.
+    """
+    table_means = np.where(copies <= MAX_TABLE_MEAN, copies, 0)
+    for mean in np.unique(table_means).tolist():
+        own, table = np.flatnonzero(table_means == mean), poisson_table(mean).astype(float)
+        for points in np.array_split(own, math.ceil(len(own) / CHUNK_POINTS)):
+            shape = (len(points), resamples)
+            if mean:
+                yield points, table.take(random.integers(1 << TABLE_BITS, size=shape, dtype=np.uint16))
+            else:
+                yield points, random.poisson(copies[points, None], shape)
 
 
 def keyed_weights(table: np.ndarray, hashes: np.ndarray, multiplier: np.uint64) -> np.ndarray:

@@ -10,6 +10,7 @@ from spark_explain import datasets
 from spark_explain.jobs import pitfalls
 from spark_explain.operators import summaries
 from spark_explain.operators.bands import regression_band
+from spark_explain.operators.bootstrap import merged_weights
 from spark_explain.operators.boxes import QUARTILES, box_stats
 from spark_explain.queries import distributions, evaluation
 
@@ -99,6 +100,13 @@ def test_every_pair_has_its_band(spark, data_dir, read):
         assert_like_robust_errors(band, train[x_name], train[y_name])
 
 
+def test_merged_points_weigh_as_their_rows_together():
+    copies = np.array([1] * 300 + [2, 7, 32, 33, 5000, 2])
+    points, weights = map(np.concatenate, zip(*merged_weights(copies, 40_000, np.random.default_rng(0))))
+    assert sorted(points) == list(range(len(copies)))
+    np.testing.assert_allclose([weights.mean(axis=1), weights.var(axis=1)], [copies[points]] * 2, rtol=0.04)
+
+
 def test_band_ignores_layout(frame):
     random = np.random.default_rng(0)
     rows = frame(x=random.integers(9, size=500) * 1.0, y=random.integers(5, size=500) * 1.0)
