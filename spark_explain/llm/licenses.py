@@ -145,10 +145,13 @@ def _hits(docs: DataFrame, wordings: list[list[str]], gram_words: int) -> DataFr
 
 def _merge_diagonals(hits: DataFrame) -> DataFrame:
     """One row per run of neighbouring diagonals, with the ``span`` of words that voted for it, in order."""
+
+    def placed(word: Column, at: Column) -> Column:
+        return F.struct((col("position") + at).alias("position"), word.alias("word"))
+
     match = ["doc_id", "template_no", "label", "length", "needed", "shift"]
-    placed = F.transform("gram", lambda word, at: F.struct((col("position") + at).alias("position"), word.alias("word")))
-    by_template = hits.repartition("doc_id", "template_no")
-    diagonals = by_template.groupBy(*match, "diagonal").agg(F.flatten(F.collect_set(placed)).alias("votes"))
+    votes = F.flatten(F.collect_set(F.transform("gram", placed))).alias("votes")
+    diagonals = hits.repartition("doc_id", "template_no").groupBy(*match, "diagonal").agg(votes)
     ascending = Window.partitionBy("doc_id", "template_no").orderBy("diagonal")
     gaps = diagonals.withColumn("is_apart", col("diagonal") - F.lag("diagonal").over(ascending) > col("shift"))
     runs = gaps.withColumn("run", F.count_if("is_apart").over(ascending))

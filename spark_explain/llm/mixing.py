@@ -212,7 +212,8 @@ def _pieces(documents: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFram
     length = STRETCH_BLOCKS * recipe.block_tokens
 
     def by_stretch(intervals: DataFrame, start: str, end: str) -> DataFrame:
-        return intervals.selectExpr("*", f"explode(sequence({start} div {length}, ({end} - 1) div {length})) AS stretch")
+        stretches = F.expr(f"sequence({start} div {length}, ({end} - 1) div {length})")
+        return intervals.withColumn("stretch", F.explode(stretches))
 
     met = by_stretch(copies, "doc_start", "doc_end").join(
         by_stretch(shares, "quota_start", "quota_end").hint("merge"), ["source_no", "stretch"]

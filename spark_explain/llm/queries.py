@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 
 from spark_explain.functions.columns import col
 from spark_explain.llm.decontamination import find_benchmark_items
+from spark_explain.llm.html_text import rendered
 from spark_explain.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from spark_explain.llm.licenses import scan_licenses
 from spark_explain.llm.mixing import Recipe, Source, plan_mix
+from spark_explain.llm.neighbours import Search, build_index
+from spark_explain.llm.quality import QualityModel, fit_quality
 from spark_explain.llm.simhash import near_duplicates
+from spark_explain.llm.toxicity import ToxicityModel, fit_toxicity
+from spark_explain.llm.warc import write_warc
+from spark_explain.plans.layout import new_folder, spread
 from spark_explain.sources.tables import read_table
 
+TOXIC_FROM, GOOD_FROM = 0.7, 0.3
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 
 
@@ -26,15 +33,77 @@ def _repeating_weights(sources: Sequence[Source]) -> list[float]:
 TRAINING_MIX = Recipe(_repeating_weights, total_share=1.5, max_epochs=2)
 
 
+def _held_out_for_toxicity() -> Column:
+    return F.crc32(col("doc_id").cast("string")) % 3 == 1
+
+
+def _held_out_for_quality() -> Column:
+    return F.crc32(col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity classifier, with a third of the labels held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out_for_toxicity())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier, with a fifth of the labels held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out_for_quality())
+    return fit_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def _scores(docs: DataFrame, model: ToxicityModel | QualityModel, held_out: Column, threshold: float) -> DataFrame:
+    texts = spread(docs.select("doc_id", "text"), "doc_id")
+    scored = texts.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (col("score") >= threshold).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, whether it reaches 0.7, and whether its label was held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    return _scores(docs, toxicity_model(spark, data_dir), _held_out_for_toxicity(), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, whether it reaches 0.3, and whether its label was held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    return _scores(docs, quality_model(spark, data_dir), _held_out_for_quality(), GOOD_FROM)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return build_index(embeddings).nearest(embeddings.where("vec_id % 20 = 0"), search=Search(k=20))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, and read back each one's record type and the size and SHA-1 of its full payload."""
+    archive = write_warc(read_table(spark, data_dir, "pages"), output or new_folder(spark, "warc"))
+    return archive.pages(archive.index()).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+        "url",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's title and all of its visible text, with the layout of its blocks, lists and tables."""
+    pages = spread(read_table(spark, data_dir, "pages"), "page_id")
+    return pages.select("page_id", "url", rendered("html").alias("page")).select("page_id", "url", "page.*")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, how many, and where the most similar one stands."""
     docs = read_table(spark, data_dir, "documents")
     copies = find_benchmark_items(docs, read_table(spark, data_dir, "benchmark"))
     closest = F.min_by(F.struct("item_id", "first_word", "similarity"), F.struct(-col("similarity"), "item_id"))
     found = copies.groupBy("doc_id").agg(F.count("*").alias("n_items"), closest.alias("closest"))
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
-        "doc_id", col("n_items").isNotNull().alias("contaminated"), F.zeroifnull("n_items").alias("n_items"), "closest.*"
-    )
+    counted = docs.select("doc_id").join(found, "doc_id", "left").fillna({"n_items": 0})
+    return counted.select("doc_id", (col("n_items") > 0).alias("contaminated"), "n_items", "closest.*")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

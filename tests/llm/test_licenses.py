@@ -40,7 +40,8 @@ def check_query(spark, folder):
 
 
 def test_query_matches_brute_force(spark, corpus_dir):
-    assert set(check_query(spark, corpus_dir).values()) == {"", "mit", "apache", "gpl", "cc-by-nc", "all-rights-reserved"}
+    labels = set(check_query(spark, corpus_dir).values())
+    assert labels == {"", "mit", "apache", "gpl", "cc-by-nc", "all-rights-reserved"}
 
 
 def test_query_on_odd_rows(spark, table, tmp_path):
