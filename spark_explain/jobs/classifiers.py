@@ -14,7 +14,7 @@ from spark_explain.functions import sql
 from spark_explain.functions.columns import col, snap
 from spark_explain.operators.attributions import mean_contributions
 from spark_explain.operators.explanation import Background
-from spark_explain.operators.forest import Forest, fit_forests
+from spark_explain.operators.forest import fit_forests
 from spark_explain.operators.logistic import class_counts, fit_logistic, fit_softmax
 from spark_explain.operators.permutation import Metric, permutation_importance
 from spark_explain.operators.ranking import stack_results
@@ -34,7 +34,7 @@ from spark_explain.operators.tree_statistics import impurity_importance
 from spark_explain.operators.validation import cross_validate_logistic, summarize_scores
 from spark_explain.plans.bounded import local_frame
 from spark_explain.plans.layout import cut_lineage, spread, together
-from spark_explain.recipes import LEAF_SIZES, tree_inputs
+from spark_explain.recipes import CONSTRAINED, FOREST_BINS, LEAF_SIZES, OVERGROWN, tree_inputs
 from spark_explain.sources.published import Output
 from spark_explain.sources.screening import Screen
 from spark_explain.sources.tables import numeric_columns
@@ -45,8 +45,8 @@ SHUFFLES = 10
 def survival_importance_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Show that impurity importance rewards noise in an overgrown forest, and test permutation does not.
 
-    Two noise columns join the passenger features, and two forests differ only in leaf size. Writes
-    ``rejected``, each shuffle's importance as ``shuffles``, and ``report``.
+    Two noise columns join the passenger features, and two forests of 100 trees of depth 16 on 32 bins differ only
+    in leaf size. Writes ``rejected``, each shuffle's importance as ``shuffles``, and ``report``.
     """
     folder = Output(spark, output, "survival_importance_audit")
     columns = [*datasets.PASSENGER_FEATURES, "survived"]
@@ -58,8 +58,8 @@ def survival_importance_audit(spark: SparkSession, data_dir: str, output: str |
     )
     train = rows.where(IS_TRAIN)
     categories, numbers = (*datasets.PASSENGER_CATEGORIES, "random_cat"), (*datasets.PASSENGER_NUMBERS, "random_num")
-    settings = [Forest(min_leaf=size) for size in LEAF_SIZES]
-    forests = fit_forests(train, KEY, tree_inputs(train, categories, numbers), "survived", settings)
+    inputs = tree_inputs(train, categories, numbers)
+    forests = fit_forests(train, KEY, inputs, "survived", [OVERGROWN, CONSTRAINED], FOREST_BINS)
 
     def by_leaf_size(results: Sequence[DataFrame]) -> DataFrame:
         stacked = stack_results(dict(zip(LEAF_SIZES, results)), "min_leaf")

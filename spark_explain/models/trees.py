@@ -1,7 +1,8 @@
 """Sums of binary trees, which covers single trees, forests and boosted ensembles.
 
 Hundreds of nested conditions make a generated method too large for the JVM to compile, so trees are
-scored over Arrow batches instead, with the leaf bitmasks of Lucchese et al. (QuickScorer, SIGIR 2015).
+scored over Arrow batches instead: small ones with the leaf bitmasks of Lucchese et al. (QuickScorer, SIGIR 2015),
+and large ones by walking them. Both give the same values.
 """
 
 from __future__ import annotations
@@ -19,8 +20,11 @@ from spark_explain.models.base import Input, Model, combine
 from spark_explain.plans.batches import Columns, distinct_rows
 
 CHUNK_CELLS = 1 << 16
+WALK_CELLS = 1 << 13
 MAX_CURVE_CELLS = 1 << 23
-# One tree's curve over one feature takes about as long as scoring this many words of leaves.
+# Masks take a word for every bin and 64 leaves, so they are built only up to these sizes.
+MAX_MASK_WORDS, MAX_MASKED_LEAVES = 1 << 21, 1 << 20
+# Costs are counted in words of leaves scored, each about as dear as a step down a tree. This is one tree's curve.
 WORDS_PER_CURVE = 12
 
 
@@ -111,32 +115,27 @@ class LeafMasks:
         low, high = np.concatenate([each.low for each in leaves]), np.concatenate([each.high for each in leaves])
 
         self.first_slots = np.arange(words[-1]) * (bits + 1)
-        self.leaf_slots = places + places // bits
+        leaf_slots = places + places // bits
         self.values = np.zeros(words[-1] * (bits + 1))
-        self.values[self.leaf_slots] = np.concatenate([tree.weight * tree.value[tree.feature < 0] for tree in trees])
+        self.values[leaf_slots] = np.concatenate([tree.weight * tree.value[tree.feature < 0] for tree in trees])
         # By feature and slot: a leaf takes the bins from its first up to, but not including, its end.
         self.first_bins, self.end_bins = np.zeros((2, len(edges), len(self.values)), dtype=np.int32)
         self.masks = []
         for feature, cuts in enumerate(edges):
             tops = np.append(cuts, np.inf)
             first, end = (np.searchsorted(tops, bound[:, feature], side="right") for bound in (low, high))
-            self.first_bins[feature, self.leaf_slots], self.end_bins[feature, self.leaf_slots] = first, end
+            self.first_bins[feature, leaf_slots], self.end_bins[feature, leaf_slots] = first, end
             bins = np.arange(len(tops))[:, None]
             possible = np.zeros((len(tops), words[-1] * bits), dtype=bool)
             possible[:, places] = (first <= bins) & (bins < end)
             self.masks.append(np.packbits(possible, axis=1, bitorder="little").view(f"<u{bits // 8}"))
 
-    def slots(self, bins: Columns) -> Iterator[tuple[slice, np.ndarray]]:
-        """The slot reached in every word, for chunks of rows small enough to stay in the cache."""
-        shape = np.broadcast_shapes(*(column.shape for column in bins))
-        for rows in self._chunks(shape):
-            parts = (masks.take(at[rows] if len(at) > 1 else at, axis=0) for masks, at in zip(self.masks, bins))
-            yield rows, np.bitwise_count(combine(np.bitwise_and, parts) - 1) + self.first_slots
-
     def scores(self, bins: Columns) -> np.ndarray:
-        """The sum of the values of the leaves reached."""
+        """The sum of the values of the leaves reached, for chunks of rows small enough to stay in the cache."""
         scores = np.empty(np.broadcast_shapes(*(column.shape for column in bins)))
-        for rows, slots in self.slots(bins):
+        for rows in self._chunks(scores.shape):
+            parts = (masks.take(at[rows] if len(at) > 1 else at, axis=0) for masks, at in zip(self.masks, bins))
+            slots = np.bitwise_count(combine(np.bitwise_and, parts) - 1) + self.first_slots
             scores[rows] = self.values.take(slots).sum(axis=-1)
         return scores
 
@@ -176,6 +175,75 @@ class LeafMasks:
         return (slice(start, start + step) for start in range(0, shape[0], step))
 
 
+class TreeWalk:
+    """The nodes of all trees, end to end, for walking them side by side. A leaf is both of its own children."""
+
+    def __init__(self, trees: Sequence[Tree], edges: Sequence[np.ndarray], depth: int):
+        counts = [len(tree.feature) for tree in trees]
+        self.roots, self.depth, self.sizes = np.cumsum(counts) - counts, depth, [len(cuts) + 1 for cuts in edges]
+        self.feature = np.concatenate([tree.feature for tree in trees])
+        self.values = np.concatenate([tree.weight * tree.value for tree in trees])
+        children = np.vstack([np.column_stack([tree.left, tree.right]) + at for tree, at in zip(trees, self.roots)])
+        self.children = np.where(self.feature[:, None] < 0, np.arange(len(children))[:, None], children).ravel()
+        thresholds, self.cut = np.concatenate([tree.threshold for tree in trees]), np.zeros(len(children), np.int32)
+        for feature, cuts in enumerate(edges):
+            splits = np.flatnonzero(self.feature == feature)
+            self.cut[splits] = np.searchsorted(cuts, thresholds[splits])
+
+    def leaves(self, bins: Columns) -> Iterator[tuple[slice, np.ndarray]]:
+        """The leaves reached, by tree and row, for a few trees and rows at a time. The bins are flat arrays."""
+        for rows, roots, cells in self._chunks(bins):
+            node, starts = roots[:, None], np.arange(0, len(cells), len(bins))
+            for _ in range(max(self.depth, 1)):
+                goes_right = cells.take(starts + self.feature.take(node)) > self.cut.take(node)
+                node = self.children.take(2 * node + goes_right)
+            yield rows, node
+
+    def scores(self, bins: Columns) -> np.ndarray:
+        """The sum of the values of the leaves reached."""
+        bins = np.broadcast_arrays(*bins)
+        scores = np.zeros(bins[0].size)
+        for rows, nodes in self.leaves([column.flat for column in bins]):
+            for values in self.values.take(nodes):
+                scores[rows] += values
+        return scores.reshape(bins[0].shape)
+
+    def curves(self, bins: Columns) -> list[np.ndarray]:
+        """Like :meth:`LeafMasks.curves`: each leaf that a row can reach is a step up and, at its end, down."""
+        steps = [np.zeros((len(bins[0]), size + 1)) for size in self.sizes]
+        for rows, roots, cells in self._chunks(bins):
+            for feature, own in enumerate(steps):
+                for row, leaf, first, end in self._reachable(roots, cells, feature):
+                    np.add.at(own[rows].ravel(), row * own.shape[1] + first, self.values[leaf])
+                    np.subtract.at(own[rows].ravel(), row * own.shape[1] + end, self.values[leaf])
+        return [own.cumsum(axis=1)[:, :-1] for own in steps]
+
+    def _reachable(self, roots: np.ndarray, cells: np.ndarray, varied: int) -> Iterator[np.ndarray]:
+        """Follow both sides of the splits on ``varied``; yields rows, leaves and the range of bins between them."""
+        width = len(self.sizes)
+        start = np.broadcast_arrays(np.arange(len(cells) // width), roots[:, None], 0, self.sizes[varied])
+        paths = np.reshape(start, (4, -1))
+        while paths.size:
+            feature = self.feature[paths[1]]
+            yield paths.compress(feature < 0, axis=1)
+            row, node, first, end = paths.compress((feature >= 0) & (feature != varied), axis=1)
+            goes_right = cells[row * width + self.feature[node]] > self.cut[node]
+            followed = row, self.children[2 * node + goes_right], first, end
+            row, node, first, end = paths.compress(feature == varied, axis=1)
+            middle = np.clip(self.cut[node] + 1, first, end)
+            left, right = (row, self.children[2 * node], first, middle), (row, self.children[2 * node + 1], middle, end)
+            paths = np.hstack([followed, left, right])
+
+    def _chunks(self, bins: Columns) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Many rows take one tree at a time, which then stays in the cache, and few rows take many trees."""
+        for start in range(0, len(bins[0]), WALK_CELLS):
+            rows = slice(start, start + WALK_CELLS)
+            cells = np.column_stack([column[rows] for column in bins]).astype(np.min_scalar_type(max(self.sizes)))
+            step = WALK_CELLS // len(cells)
+            for first in range(0, len(self.roots), step):
+                yield rows, self.roots[first : first + step], cells.ravel()
+
+
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble(Model):
     """Predicts the sum over its trees of the tree's weight times the value of the leaf reached."""
@@ -193,9 +261,30 @@ class TreeEnsemble(Model):
 
     @cached_property
     def leaf_masks(self) -> LeafMasks:
-        """The trees in the form that scores batches."""
+        """The form that scores small trees fastest."""
         return LeafMasks(self.trees, self.edges)
 
+    @cached_property
+    def walk(self) -> TreeWalk:
+        """The form that scores trees of any size."""
+        return TreeWalk(self.trees, self.edges, self._depth)
+
+    @cached_property
+    def _depth(self) -> int:
+        return max(sum(1 for _ in tree.layers()) for tree in self.trees)
+
+    @cached_property
+    def _words(self) -> float:
+        """The cost of scoring a row by masks; infinite if they would be too large."""
+        words = sum(math.ceil(np.count_nonzero(tree.feature < 0) / 64) for tree in self.trees)
+        fits = 64 * words <= MAX_MASKED_LEAVES and words * sum(map(len, self.edges)) <= MAX_MASK_WORDS
+        return words if fits else math.inf
+
+    @property
+    def _steps(self) -> int:
+        """The cost of scoring a row by walking."""
+        return len(self.trees) * max(self._depth, 1)
+
     def bins(self, columns: Columns) -> list[np.ndarray]:
         """How many thresholds lie below each value; the trees cannot tell values in one bin apart."""
         return [np.searchsorted(cuts, column) for cuts, column in zip(self.edges, columns, strict=True)]
@@ -207,21 +296,24 @@ class TreeEnsemble(Model):
         return [column.take(examples) for column in bins], kinds
 
     def predict(self, columns: Columns) -> np.ndarray:
+        scorer = self.leaf_masks if self._words <= self._steps else self.walk
         if any(column.ndim > 1 for column in columns):
-            return self.leaf_masks.scores(self.bins(columns))[None]
+            return scorer.scores(self.bins(columns))[None]
         bins, kinds = self.distinct_bins(np.broadcast_arrays(*columns))
-        return self.leaf_masks.scores(bins).take(kinds)[None]
+        return scorer.scores(bins).take(kinds)[None]
 
     def predict_varied(self, columns: Columns, substitutes: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
-        """A few substitutes in small trees are scored one by one; otherwise whole curves are cheaper."""
-        words = len(self.leaf_masks.first_slots) * sum(values.shape[1] for values in substitutes.values())
-        if words <= WORDS_PER_CURVE * len(self.inputs) * len(self.trees):
+        """A few substitutes are scored one by one; for more, whole curves are cheaper."""
+        one_by_one = min(self._words, self._steps) * sum(values.shape[1] for values in substitutes.values())
+        by_masks, by_walk = self._words / 4 + WORDS_PER_CURVE * len(self.trees), WORDS_PER_CURVE * self._steps
+        if one_by_one <= len(self.inputs) * min(by_masks, by_walk):
             return super().predict_varied(columns, substitutes)
+        scorer = self.leaf_masks if by_masks <= by_walk else self.walk
         n_rows, step = len(columns[0]), max(1, MAX_CURVE_CELLS // sum(len(cuts) + 1 for cuts in self.edges))
         varied = {at: np.empty((1, n_rows, values.shape[1])) for at, values in substitutes.items()}
         for rows in (slice(start, start + step) for start in range(0, n_rows, step)):
             bins, kinds = self.distinct_bins([column[rows] for column in columns])
-            curves = self.leaf_masks.curves(bins)
+            curves = scorer.curves(bins)
             for at, values in substitutes.items():
                 places = np.searchsorted(self.edges[at], values[rows] if len(values) > 1 else values)
                 varied[at][0, rows] = curves[at][kinds[:, None], places]

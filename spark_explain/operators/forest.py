@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,30 +19,38 @@ from spark_explain.functions import keyed
 from spark_explain.models.base import Input, require_inputs
 from spark_explain.models.trees import TreeEnsemble
 from spark_explain.operators.bootstrap import keyed_weights, poisson_table
-from spark_explain.operators.growth import Binning, Sapling, Splits
+from spark_explain.operators.growth import Binning, Sapling, Splits, best_splits, by_candidate
 from spark_explain.plans.batches import Columns
 from spark_explain.plans.blocks import Block, RowBlocks
+from spark_explain.plans.bounded import TooLargeError
 
 CLASSES = ("0", "1")
 # The histogram bins that one task holds. The levels of deep forests take several passes to stay within it.
 MAX_PASS_BINS = 1 << 24
+# Rows that can no longer reach an open node are dropped after every so many levels.
+LEVELS_PER_SWEEP = 4
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Settings of a forest. ``features_per_split`` defaults to the square root of their number, rounded up."""
+    """Settings of a forest. ``features_per_split`` defaults to the square root of their number, rounded up.
+
+    Every node above ``max_depth`` is split if any feature can split it. A model must fit into memory, so a forest
+    that passes ``max_nodes`` is refused rather than cut short. A hundred trees of depth 16 never do.
+    """
 
     n_trees: int = 100
-    max_depth: int = 10
+    max_depth: int = 16
     min_leaf: int = 1
     features_per_split: int | None = None
     seed: int = 42
+    max_nodes: int = 1 << 24
 
 
 def fit_forests(
     df: DataFrame, key: str, inputs: Sequence[Input], label: str, forests: Sequence[Forest], max_bins: int = 32
 ) -> list[TreeEnsemble]:
-    """Fit one forest for each of the settings, all in the same passes over the rows."""
+    """Fit one forest for each of the settings, all in the same passes. Numbers are cut into ``max_bins`` even bins."""
     require_inputs(df, inputs)
     binning, width = Binning.by_quantiles(df, inputs, max_bins), len(inputs)
 
@@ -50,22 +59,21 @@ def fit_forests(
             raise ValueError("Every label must be 0 or 1.")
         return binning.apply(columns[:width]), columns[width].view(np.uint64), columns[-1].astype(np.uint8)
 
-    saplings = {(forest, number): Sapling(width) for forest in forests for number in range(forest.n_trees)}
+    trees = [[_RandomTree(forest, number, width) for number in range(forest.n_trees)] for forest in forests]
     arguments = [*(item.column() for item in inputs), keyed.hash64(key, "bootstrap"), label]
     with RowBlocks(df, arguments, prepare) as blocks:
-        while growing := [(*tree, sapling) for tree, sapling in saplings.items() if _open_nodes(*tree, sapling)]:
-            widest = max(sapling.candidates.size for *_, sapling in growing) * max_bins
-            step = max(1, MAX_PASS_BINS // widest)
+        while growing := [tree for own in trees for tree in own if len(tree.open)]:
+            frontiers = [tree.frontier() for tree in growing]
+            step = max(1, MAX_PASS_BINS // max(binning.sizes[each.candidates].sum() for each in frontiers))
             for first in range(0, len(growing), step):
-                for at, splits in _search_level(blocks, binning, growing[first : first + step]).items():
-                    growing[first + at][-1].grow(splits)
+                for at, (uncuttable, *splits) in _search(blocks, binning, frontiers[first : first + step]).items():
+                    growing[first + at].advance(Splits(*splits), uncuttable)
+            for forest, own in zip(forests, trees):
+                if sum(len(tree.feature) for tree in own) > forest.max_nodes:
+                    raise TooLargeError(f"More than {forest.max_nodes:,} nodes; lower max_depth or raise min_leaf.")
     return [
-        TreeEnsemble(
-            tuple(inputs),
-            tuple(saplings[forest, number].to_tree(1 / forest.n_trees, number) for number in range(forest.n_trees)),
-            CLASSES,
-        )
-        for forest in forests
+        TreeEnsemble(tuple(inputs), tuple(tree.to_tree(1 / len(own), at) for at, tree in enumerate(own)), CLASSES)
+        for own in trees
     ]
 
 
@@ -74,32 +82,118 @@ def fit_forest(df: DataFrame, key: str, inputs: Sequence[Input], label: str, for
     return fit_forests(df, key, inputs, label, [forest])[0]
 
 
-def _open_nodes(forest: Forest, number: int, sapling: Sapling) -> bool:
-    """Open the leaves worth splitting and draw their features. A leaf whose last draw failed draws again."""
-    if sapling.depth:
-        rows, positives = sapling.sums[sapling.leaves].T
-        sapling.open = sapling.leaves[(rows >= 2 * forest.min_leaf) & (0 < positives) & (positives < rows)]
-    draws = np.random.default_rng([forest.seed, number, sapling.depth]).random((len(sapling.open), sapling.width))
-    sapling.candidates = draws.argsort(axis=1)[:, : forest.features_per_split or math.ceil(math.sqrt(sapling.width))]
-    return sapling.depth < forest.max_depth and len(sapling.open) > 0
+class _Frontier(NamedTuple):
+    """All that a pass needs of a tree: the splits that lead to its open nodes, and their candidate features.
+
+    The open nodes are numbered first. They are followed by one node for all closed branches, and then by the splits.
+    """
+
+    root: int
+    depth: int
+    feature: np.ndarray
+    cut: np.ndarray
+    children: np.ndarray
+    candidates: np.ndarray
+    min_leaf: int
+    multiplier: np.uint64
+
+    def route(self, bins: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of ``rows`` that reach an open node, and the nodes that they reach."""
+        closed, node = len(self.candidates), np.full(len(rows), self.root)
+        starts, children = self.feature.astype(np.intp) * bins.shape[1], self.children.astype(np.intp)
+        for remaining in reversed(range(self.depth)):
+            node = children.take(2 * node + (bins.take(starts.take(node) + rows) > self.cut.take(node)))
+            if remaining % LEVELS_PER_SWEEP == 0:
+                going_on = np.flatnonzero(node != closed)
+                rows, node = rows.take(going_on), node.take(going_on)
+        return rows, node
+
+
+class _RandomTree(Sapling):
+    """A sapling whose nodes draw features until one splits them or none is left.
+
+    A feature that cannot cut a node cannot cut its descendants either, so they do not draw it while others remain.
+    """
+
+    def __init__(self, forest: Forest, number: int, width: int):
+        super().__init__(width)
+        self.forest, self._random = forest, np.random.default_rng([forest.seed, number])
+        self._multiplier = self._random.integers(1 << 64, dtype=np.uint64) | np.uint64(1)
+        self._parents = np.zeros(1, np.intp)
+        # By open node: its depth, and by feature whether that cannot cut it, or has been searched in vain.
+        self._depths, (self._uncuttable, self._tried) = np.zeros(1, int), np.zeros((2, 1, width), bool)
+
+    def frontier(self) -> _Frontier:
+        """Draw the candidates of the open nodes for the next pass."""
+        order = (self._random.random(self._tried.shape) + self._tried).argsort(axis=1)
+        self.candidates = order[:, : self.forest.features_per_split or math.ceil(math.sqrt(self.width))]
+        is_above, nodes, depth = np.zeros(len(self.feature), bool), self.open, self._depths.max()
+        for _ in range(depth):
+            nodes = self._parents[nodes]
+            is_above[nodes] = True
+        splits, ends = np.flatnonzero(is_above), np.arange(len(self.open) + 1)
+        numbers = np.full(len(self.feature), ends[-1])
+        numbers[self.open], numbers[splits] = ends[:-1], len(ends) + np.arange(len(splits))
+        children = np.append(ends.repeat(2), numbers[self.left[splits, None] + [0, 1]])
+        feature, cut = (np.append(0 * ends, values[splits]) for values in (self.feature, self.cut))
+        arrays = map(_narrow, (feature, cut, children, self.candidates))
+        return _Frontier(numbers[0], depth, *arrays, self.forest.min_leaf, self._multiplier)
+
+    def advance(self, splits: Splits, uncuttable: np.ndarray) -> None:
+        """Make the splits, and open the children worth splitting and the nodes that have features left to try."""
+        drawn = np.arange(len(self.open))[:, None], self.candidates
+        self._uncuttable[drawn], self._tried[drawn] = uncuttable, True
+        searched, made = self.open, splits.feature >= 0
+        self.grow(splits)
+        again, of_child = np.flatnonzero(~made), np.flatnonzero(made).repeat(2)
+        self._parents = np.append(self._parents, searched[of_child])
+
+        nodes, origins = np.append(searched[again], self.open), np.append(again, of_child)
+        depths, tried = (self._depths + made)[origins], np.vstack([self._tried[again], self._uncuttable[of_child]])
+        rows, positives = self.sums[nodes].T
+        is_mixed = (rows >= 2 * self.forest.min_leaf) & (0 < positives) & (positives < rows)
+        is_open = is_mixed & (depths < self.forest.max_depth) & ~tried.all(axis=1)
+        self.open, self._depths, self._tried = nodes[is_open], depths[is_open], tried[is_open]
+        self._uncuttable = self._uncuttable[origins[is_open]]
+
+
+def _search(blocks: RowBlocks, binning: Binning, frontiers: list[_Frontier]) -> dict[int, Block]:
+    """One pass. For each frontier: which candidates cannot cut their node, and then the arrays of the best splits.
+
+    Deep nodes hold few of a task's rows, so only the non-zero counts by bin and label are shuffled.
+    """
+    table, sizes = poisson_table(), binning.sizes
 
+    def count(block: Block) -> Iterator[tuple[int, Block]]:
+        bins, hashes, labels = block
+        for at, frontier in enumerate(frontiers):
+            weights = keyed_weights(table, hashes, frontier.multiplier)
+            rows, node = frontier.route(bins, np.flatnonzero(weights > 0))
+            widths, starts = sizes[frontier.candidates], frontier.candidates.T.astype(np.intp) * bins.shape[1]
+            firsts = (widths.cumsum().reshape(widths.shape) - widths).T
+            slots = 2 * (firsts.take(node, axis=1) + bins.take(starts.take(node, axis=1) + rows)) + labels.take(rows)
+            yield at, _sparse_sums(slots.ravel(), np.tile(weights.take(rows), len(slots)))
 
-def _search_level(blocks: RowBlocks, binning: Binning, growing: list[tuple[Forest, int, Sapling]]) -> dict[int, Splits]:
-    """One pass: the best splits of the open nodes, by position in ``growing``."""
-    table, sizes = poisson_table(), binning.sizes
-    seeds = [np.random.SeedSequence([forest.seed, number]) for forest, number, _ in growing]
-    multipliers = [seed.generate_state(1, np.uint64)[0] | np.uint64(1) for seed in seeds]
-
-    def histograms(block: Block) -> Iterator[tuple[int, Block]]:
-        all_bins, hashes, labels = block
-        for at, ((_, _, sapling), multiplier) in enumerate(zip(growing, multipliers)):
-            weights = keyed_weights(table, hashes, multiplier)
-            drawn = np.flatnonzero(weights)
-            bins, weights = all_bins.take(drawn, axis=1), weights.take(drawn).astype(float)
-            yield at, [sapling.histogram(bins, sapling.route(bins), [weights, weights * labels.take(drawn)], sizes)]
-
-    def search(at: int, sums: Block) -> Splits:
-        forest, _, sapling = growing[at]
-        return sapling.best_splits(sums[0], binning, forest.min_leaf)
-
-    return {at: Splits(*found) for at, found in blocks.total_by_key(histograms, search, len(growing)).items()}
+    def add(first: Block, second: Block) -> Block:
+        return _sparse_sums(*map(np.append, first, second))
+
+    def search(at: int, sums: Block) -> Block:
+        candidates, min_leaf = frontiers[at].candidates.astype(np.intp), frontiers[at].min_leaf
+        negatives, positives = np.bincount(*sums, 2 * sizes[candidates].sum()).reshape(-1, 2).T
+        cells = by_candidate(np.array([negatives + positives, positives]), sizes[candidates])
+        below = cells[0].cumsum(axis=-1)
+        uncuttable = np.minimum(below, below[..., -1:] - below).max(axis=-1) < min_leaf
+        return uncuttable, *best_splits(cells, candidates, binning, min_leaf)
+
+    return blocks.total_by_key(count, search, len(frontiers), add)
+
+
+def _sparse_sums(slots: np.ndarray, counts: np.ndarray) -> Block:
+    sums = np.bincount(slots, counts)
+    occupied = np.flatnonzero(sums > 0)
+    return _narrow(occupied), _narrow(sums.take(occupied))
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 up, in the smallest type that holds them."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))

@@ -89,14 +89,14 @@ class Splits(NamedTuple):
 class Sapling:
     """A tree in the making, as arrays by node; a right child follows its left sibling.
 
-    ``open`` lists the nodes of the next pass, and ``candidates`` the features that each may use (None for all).
+    ``open`` lists the nodes of the next pass, and ``depth`` counts the passes so far.
     """
 
     def __init__(self, width: int, statistics: int = 2):
         self.width, self.depth = width, 0
         self.feature, self.cut, self.left = np.array([-1]), np.array([_NO_CUT]), np.array([0])
         self.threshold, self.sums = np.zeros(1), np.zeros((1, statistics))
-        self.open, self.candidates = np.array([0]), None
+        self.open = np.array([0])
 
     @property
     def leaves(self) -> np.ndarray:
@@ -106,9 +106,6 @@ class Sapling:
     def means(self) -> np.ndarray:
         return self.sums[:, 1] / np.maximum(self.sums[:, 0], 1)
 
-    def _candidates(self) -> np.ndarray:
-        return np.tile(np.arange(self.width), (len(self.open), 1)) if self.candidates is None else self.candidates
-
     def route(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of each row. A leaf is its own left child, and no bin exceeds its cut."""
         rows, starts = np.arange(bins.shape[1]), self.feature * bins.shape[1]
@@ -118,44 +115,22 @@ class Sapling:
         return node
 
     def histogram(self, bins: np.ndarray, node: np.ndarray, statistics: Columns, sizes: np.ndarray) -> np.ndarray:
-        """Sums by statistic and by open node, candidate and bin, laid end to end."""
-        places = np.full(len(self.feature), -1)
-        places[self.open] = np.arange(len(self.open))
-        place = places.take(node)
-        rows = np.flatnonzero(place >= 0)
-        if len(rows) < len(node):
-            place, statistics = place.take(rows), [values.take(rows) for values in statistics]
-        candidates = self._candidates()
-        widths = sizes[candidates]
-        starts = (widths.cumsum() - widths.ravel()).reshape(widths.shape)
-        sums = np.zeros((len(statistics), widths.sum()))
-        for features, first in zip(candidates.T, starts.T):
-            if self.candidates is None and len(rows) == len(node):
-                slots = first.take(place) + bins[features[0]]
-            else:
-                slots = first.take(place) + bins.take((features * bins.shape[1]).take(place) + rows)
-            for total, values in zip(sums, statistics):
-                total += np.bincount(slots, values, len(total))
-        return sums
+        """Sums by statistic and by open node, feature and bin, laid end to end."""
+        n_open = len(self.open)
+        # Rows in closed nodes are summed in one further place, which is dropped.
+        places = np.full(len(self.feature), n_open)
+        places[self.open] = np.arange(n_open)
+        place, by_feature = places.take(node), []
+        for column, size in zip(bins, sizes):
+            slots = place * size + column
+            sums = [np.bincount(slots, values, (n_open + 1) * size) for values in statistics]
+            by_feature.append(np.reshape(sums, (len(statistics), -1, size))[:, :n_open])
+        return np.concatenate(by_feature, axis=-1).reshape(len(statistics), -1)
 
     def best_splits(self, histogram: np.ndarray, binning: Binning, min_leaf: int) -> Splits:
-        """The best split of each open node. Ties go to the first candidate and then to the lowest threshold."""
-        candidates, nodes = self._candidates(), np.arange(len(self.open))
-        widths = binning.sizes[candidates]
-        # By statistic, node, candidate and bin; candidates with fewer bins are padded with empty ones.
-        cells = np.zeros((len(histogram), *widths.shape, widths.max()))
-        cells[:, np.arange(widths.max()) < widths[..., None]] = histogram
-        left = cells.cumsum(axis=-1)
-
-        gains = (_split_gains(left, min_leaf) * (cells[0] > 0)).reshape(len(nodes), -1)
-        best = (gains >= gains.max(axis=1, keepdims=True) * (1 - TIE_TOLERANCE)).argmax(axis=1)
-        candidate, cut = np.divmod(best, widths.max())
-        feature = np.where(gains[nodes, best] > 0, candidates[nodes, candidate], -1)
-
-        left_sums, sums = left[:, nodes, candidate, cut].T, left[:, nodes, candidate, -1].T
-        next_occupied = (left[0, nodes, candidate] > left_sums[:, :1]).argmax(axis=1)
-        thresholds = binning.thresholds(feature, cut, next_occupied)
-        return Splits(feature, cut, thresholds, gains[nodes, best], left_sums, sums)
+        """The best split of each open node among all features."""
+        features = np.tile(np.arange(self.width), (len(self.open), 1))
+        return best_splits(by_candidate(histogram, binning.sizes[features]), features, binning, min_leaf)
 
     def grow(self, splits: Splits, max_leaves: int | None = None) -> None:
         """Make the splits, or the best of them that ``max_leaves`` allows, and open the new nodes."""
@@ -174,13 +149,34 @@ class Sapling:
         self.cut = np.append(self.cut, np.full(len(children), _NO_CUT))
         self.threshold = np.append(self.threshold, np.zeros(len(children)))
         self.left = np.append(self.left, children)
-        self.open, self.candidates, self.depth = children, None, self.depth + 1
+        self.open, self.depth = children, self.depth + 1
 
     def to_tree(self, weight: float = 1.0, number: int = 0, offset: float = 0.0) -> Tree:
         """The finished tree; each node predicts its mean target plus ``offset``."""
-        is_leaf = self.feature < 0
-        left, right = np.where(is_leaf, -1, self.left), np.where(is_leaf, -1, self.left + 1)
-        return Tree(self.feature, self.threshold, left, right, self.means + offset, self.sums[:, 0], weight, number)
+        feature, left, right = np.where(self.feature < 0, -1, [self.feature, self.left, self.left + 1]).astype(np.int32)
+        return Tree(feature, self.threshold, left, right, self.means + offset, self.sums[:, 0], weight, number)
+
+
+def by_candidate(histogram: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """A histogram by statistic, node, candidate feature and bin; candidates with fewer bins get empty ones."""
+    cells = np.zeros((len(histogram), *widths.shape, widths.max()))
+    is_bin = np.arange(widths.max()) < widths[..., None]
+    for padded, sums in zip(cells, histogram):
+        padded[is_bin] = sums
+    return cells
+
+
+def best_splits(cells: np.ndarray, candidates: np.ndarray, binning: Binning, min_leaf: int) -> Splits:
+    """The best split of each node in :func:`by_candidate`. Ties go to the first candidate, then the lowest cut."""
+    nodes, left = np.arange(len(candidates)), cells.cumsum(axis=-1)
+    gains = (_split_gains(left, min_leaf) * (cells[0] > 0)).reshape(len(nodes), -1)
+    best = (gains >= gains.max(axis=1, keepdims=True) * (1 - TIE_TOLERANCE)).argmax(axis=1)
+    candidate, cut = np.divmod(best, cells.shape[-1])
+    feature = np.where(gains[nodes, best] > 0, candidates[nodes, candidate], -1)
+
+    left_sums, sums = left[:, nodes, candidate, cut].T, left[:, nodes, candidate, -1].T
+    next_occupied = (left[0, nodes, candidate] > left_sums[:, :1]).argmax(axis=1)
+    return Splits(feature, cut, binning.thresholds(feature, cut, next_occupied), gains[nodes, best], left_sums, sums)
 
 
 def _split_gains(left: np.ndarray, min_leaf: int) -> np.ndarray:

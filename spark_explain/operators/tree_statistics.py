@@ -21,26 +21,19 @@ def node_sums(model: TreeEnsemble, df: DataFrame, target: str, origin: float = 0
     Rows are summed into leaves as they are read, so the shuffle carries only a few numbers per leaf and task.
     """
     require_inputs(df, model.inputs)
-    masks = model.leaf_masks
-    n_slots, n_words = len(masks.values), len(masks.first_slots)
+    walk = model.walk
 
     def leaf_sums(columns: Columns) -> np.ndarray:
-        y = columns[-1] - origin
-        sums = np.zeros((3, n_slots))
-        for rows, slots in masks.slots(model.bins(columns[:-1])):
-            repeated = np.repeat(y[rows], n_words)
-            sums += [np.bincount(slots.ravel(), weights, n_slots) for weights in (None, repeated, repeated * repeated)]
-        return sums[:, masks.leaf_slots].T
+        y, sums = columns[-1] - origin, np.zeros((3, len(walk.values)))
+        for rows, leaves in walk.leaves(model.bins(columns[:-1])):
+            repeated = np.tile(y[rows], len(leaves))
+            for power, own in enumerate(sums):
+                np.add.at(own, leaves.ravel(), repeated**power)
+        return sums
 
     known = df.where(all_finite([target]))
-    leaves = sum_batches(known, [*model.input_columns(), target], leaf_sums, (len(masks.leaf_slots), 3))
-    counts = [np.count_nonzero(tree.feature < 0) for tree in model.trees]
-    result = []
-    for tree, own in zip(model.trees, np.split(leaves, np.cumsum(counts)[:-1])):
-        sums = np.zeros((len(tree.feature), 3))
-        sums[tree.feature < 0] = own
-        result.append(tree.roll_up(sums))
-    return result
+    sums = sum_batches(known, [*model.input_columns(), target], leaf_sums, (3, len(walk.values)))
+    return [tree.roll_up(own) for tree, own in zip(model.trees, np.split(sums.T, walk.roots[1:]))]
 
 
 def node_statistics(model: TreeEnsemble, df: DataFrame, target: str) -> DataFrame:

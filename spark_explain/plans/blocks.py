@@ -2,7 +2,7 @@
 
 A fit makes tens of passes over the same rows, and converting them for NumPy costs more than a pass does.
 So they are packed once into a DataFrame that has a block of arrays in each row. It is checkpointed and
-cached: passes read memory, and a lost executor's blocks come back from the shared folder.
+cached: passes read memory, and a lost executor's blocks are rebuilt from the shared folder.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,23 @@ from spark_explain.plans.layout import cut_lineage
 
 Block = Sequence[np.ndarray]
 Keyed = Iterable[tuple[int, Block]]
+Add = Callable[[Block, Block], Block]
 
 # The most partial sums that meet in one place.
 FAN_IN = 64
 # Each task of a pass sends its own sums, so their number follows the cluster rather than the table.
 TASKS_PER_CORE = 4
+# An update builds on the cache of the one before. Every so many start from the checkpoint, to keep plans short.
+MAX_CHAINED_UPDATES = 8
 
 _SCHEMA = "key int, arrays binary"
 
 
+def add_arrays(first: Block, second: Block) -> Block:
+    """The sum of two blocks, array by array."""
+    return [a + b for a, b in zip(first, second, strict=True)]
+
+
 class RowBlocks:
     """The ``arguments`` of ``df``, turned into blocks by ``prepare``. Use it as a context manager."""
 
@@ -39,7 +48,8 @@ class RowBlocks:
             for batch in regroup(batches):
                 yield _pack({0: prepare(to_arrays(batch.columns))})
 
-        self._blocks = cut_lineage(select_arguments(df, arguments).mapInArrow(pack_rows, _SCHEMA)).persist()
+        self._stored = cut_lineage(select_arguments(df, arguments).mapInArrow(pack_rows, _SCHEMA))
+        self._blocks, self._updates = self._stored.persist(), []
         (last_task,) = self._blocks.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()
         self._n_partitions = 1 + (last_task or 0)
 
@@ -51,11 +61,15 @@ class RowBlocks:
 
     def total(self, function: Callable[[Block], Block]) -> Block:
         """The sums over all blocks of each array that ``function`` returns; empty without rows."""
-        partials = self._partial_sums(lambda block: [(0, function(block))], n_keys=1)
-        return _sum_by_key(_unpack(partials.toArrow().to_batches())).get(0, [])
+        partials = self._partial_sums(lambda block: [(0, function(block))], 1, add_arrays)
+        return _sum_by_key(_unpack(partials.toArrow().to_batches()), add_arrays).get(0, [])
 
     def total_by_key(
-        self, function: Callable[[Block], Keyed], finish: Callable[[int, Block], Block], n_keys: int
+        self,
+        function: Callable[[Block], Keyed],
+        finish: Callable[[int, Block], Block],
+        n_keys: int,
+        add: Add = add_arrays,
     ) -> dict[int, Block]:
         """Sum arrays by keys from 0 to ``n_keys - 1``, and ``finish`` each sum on the executors.
 
@@ -63,38 +77,45 @@ class RowBlocks:
         """
 
         def finish_sums(batches: Batches) -> Batches:
-            yield _pack({key: finish(key, sums) for key, sums in _sum_by_key(_unpack(batches)).items()})
+            yield _pack({key: finish(key, sums) for key, sums in _sum_by_key(_unpack(batches), add).items()})
 
-        by_key = self._partial_sums(function, n_keys).repartitionById(min(n_keys, self._n_tasks), "key")
+        by_key = self._partial_sums(function, n_keys, add).repartitionById(min(n_keys, self._n_tasks), "key")
         return dict(_unpack(by_key.mapInArrow(finish_sums, _SCHEMA).toArrow().to_batches()))
 
     def update(self, function: Callable[[Block], Block]) -> None:
-        """Replace every block."""
+        """Replace every block, in the cache only. A lost block is rebuilt by repeating the updates."""
+        self._updates.append(function)
+        restarts = len(self._updates) % MAX_CHAINED_UPDATES == 0
+        source, updates = (self._stored, list(self._updates)) if restarts else (self._blocks, [function])
 
         def update_blocks(batches: Batches) -> Batches:
             for key, block in _unpack(batches):
-                yield _pack({key: function(block)})
+                yield _pack({key: reduce(lambda arrays, update: update(arrays), updates, block)})
 
-        updated = cut_lineage(self._blocks.mapInArrow(update_blocks, _SCHEMA))
+        updated = source.mapInArrow(update_blocks, _SCHEMA).persist()
+        updated.count()
         self._blocks.unpersist()
-        self._blocks = updated.persist()
+        self._blocks = updated
 
     @property
     def _n_tasks(self) -> int:
         return min(self._n_partitions, TASKS_PER_CORE * self._blocks.sparkSession.sparkContext.defaultParallelism)
 
-    def _partial_sums(self, function: Callable[[Block], Keyed], n_keys: int) -> DataFrame:
+    def _partial_sums(self, function: Callable[[Block], Keyed], n_keys: int, add: Add) -> DataFrame:
         """At most ``FAN_IN`` rows per key: those of the tasks, merged in stages if there are more."""
 
         def sum_blocks(batches: Batches) -> Batches:
-            yield _pack(_sum_by_key(result for _, block in _unpack(batches) for result in function(block)))
+            yield _pack(_sum_by_key((result for _, block in _unpack(batches) for result in function(block)), add))
+
+        def merge_sums(batches: Batches) -> Batches:
+            yield _pack(_sum_by_key(_unpack(batches), add))
 
         per_key = self._n_tasks
         partials, origin = self._blocks.coalesce(per_key).mapInArrow(sum_blocks, _SCHEMA), F.spark_partition_id()
         while per_key > FAN_IN:
             per_key = math.ceil(per_key / FAN_IN)
             routed = partials.withColumn("task", col("key") * per_key + origin % per_key)
-            partials = routed.repartitionById(n_keys * per_key, "task").mapInArrow(_merge_sums, _SCHEMA)
+            partials = routed.repartitionById(n_keys * per_key, "task").mapInArrow(merge_sums, _SCHEMA)
         return partials
 
 
@@ -109,12 +130,8 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Keyed:
             yield key, pickle.loads(arrays.as_buffer())
 
 
-def _sum_by_key(results: Keyed) -> dict[int, Block]:
+def _sum_by_key(results: Keyed, add: Add) -> dict[int, Block]:
     sums: dict[int, Block] = {}
     for key, arrays in results:
-        sums[key] = [a + b for a, b in zip(sums[key], arrays, strict=True)] if key in sums else arrays
+        sums[key] = add(sums[key], arrays) if key in sums else arrays
     return sums
-
-
-def _merge_sums(batches: Batches) -> Batches:
-    yield _pack(_sum_by_key(_unpack(batches)))

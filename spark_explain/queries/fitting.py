@@ -12,7 +12,6 @@ from spark_explain.datasets import AREA, BOOSTING_SEED, CENSUS_NUMBERS, DELIVERY
 from spark_explain.functions import metrics, sql
 from spark_explain.functions.columns import all_finite, col
 from spark_explain.models.linear import INTERCEPT
-from spark_explain.operators.forest import Forest
 from spark_explain.operators.logistic import class_counts, fit_logistic, fit_softmax
 from spark_explain.operators.regression_tree import fit_regression_tree
 from spark_explain.operators.ridge import ALPHA_EXPONENTS, ALPHAS, fit_ridge, fit_ridge_cv, ridge_by_group
@@ -20,7 +19,15 @@ from spark_explain.operators.sampling import IS_TRAIN, hash_split
 from spark_explain.operators.scoring import predict_each
 from spark_explain.plans.bounded import local_frame
 from spark_explain.plans.layout import spread, together
-from spark_explain.recipes import LEAF_SIZES, LOG_WAGE, LOG_WAGE_STANDARDIZED, boost_wages, survival_forests
+from spark_explain.recipes import (
+    CONSTRAINED,
+    LEAF_SIZES,
+    LOG_WAGE,
+    LOG_WAGE_STANDARDIZED,
+    OVERGROWN,
+    boost_wages,
+    survival_forests,
+)
 from spark_explain.sources.model_tables import load_linear_model, save_models
 from spark_explain.sources.published import Output
 from spark_explain.sources.screening import Screen
@@ -123,15 +130,18 @@ def logistic_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled passenger's survival probability and class, from a forest of 100 trees."""
-    rows, (model,) = survival_forests(spark, data_dir, Forest())
+    """Each labelled passenger's survival probability and class, from 100 trees of depth 16 on 32 bins."""
+    rows, (model,) = survival_forests(spark, data_dir, OVERGROWN)
     scored = model.transform(rows, "probability").select(KEY, "split", "survived", "probability")
     return scored.withColumn("predicted", (col("probability") > 0.5).cast("int"))
 
 
 def refit_with_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy on both sides for two survival forests that differ only in leaf size; the gap shows overfitting."""
-    rows, models = survival_forests(spark, data_dir, *(Forest(min_leaf=size) for size in LEAF_SIZES))
+    """Accuracy on both sides for two survival forests that differ only in leaf size; the gap shows overfitting.
+
+    Both have 100 trees of depth 16 on 32 bins.
+    """
+    rows, models = survival_forests(spark, data_dir, OVERGROWN, CONSTRAINED)
     scored = predict_each(dict(zip(LEAF_SIZES, models)), rows, keep=["split", "survived"], label="min_leaf")
     predicted = (col("prediction") > 0.5).cast("int")
     return scored.groupBy("min_leaf", "split").agg(

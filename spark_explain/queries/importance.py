@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,10 @@ from spark_explain import datasets
 from spark_explain.datasets import KEY, SEED
 from spark_explain.functions.columns import col
 from spark_explain.operators import boxes, permutation, ranking, tree_statistics
-from spark_explain.operators.forest import Forest
 from spark_explain.operators.permutation import Metric
 from spark_explain.operators.sampling import TEST, TRAIN, hash_split
 from spark_explain.plans.layout import cut_lineage, together
-from spark_explain.recipes import survival_forests
+from spark_explain.recipes import CONSTRAINED, survival_forests
 
 # Ten shuffles are too few to tell an outlier, so the whiskers reach far.
 SHUFFLE_WHISKER = 10
@@ -66,9 +67,10 @@ def permutation_importance_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh forest's loss of accuracy on training and on test rows, in the training ranking.
 
-    A feature that matters on the training side only is one that the forest has overfitted.
+    A feature that matters on the training side only is one that the forest has overfitted. Its 100 trees grow on
+    32 bins down to leaves of 20 rows, or to depth 30.
     """
-    rows, (model,) = survival_forests(spark, data_dir, Forest(min_leaf=20))
+    rows, (model,) = survival_forests(spark, data_dir, replace(CONSTRAINED, max_depth=30))
     drops = permutation.permutation_importance(model, rows, KEY, "survived", Metric.ACCURACY, repeats=10, by="split")
     # Every feature has as many repeats, so the summed count of lost rows ranks as the mean does, with exact ties.
     lost_rows = F.when(col("split") == TRAIN, F.round(col("importance") * col("n_rows")))

@@ -24,8 +24,10 @@ from spark_explain.plans.layout import cut_lineage, spread, together
 
 LOG_WAGE = Regression(WAGE_INDICATOR_ORDER, WAGE_NUMBERS, "wage", Link.LOG10)
 LOG_WAGE_STANDARDIZED = replace(LOG_WAGE, standardize=True)
-# An overgrown forest and a constrained one.
-LEAF_SIZES = (1, 20)
+OVERGROWN = Forest(n_trees=100, max_depth=16, min_leaf=1)
+CONSTRAINED = replace(OVERGROWN, min_leaf=20)
+LEAF_SIZES = (OVERGROWN.min_leaf, CONSTRAINED.min_leaf)
+FOREST_BINS = 32
 
 
 def tree_encoding(categories: Sequence[str], numbers: Sequence[str]) -> ColumnTransform:
@@ -55,7 +57,7 @@ def survival_forests(spark: SparkSession, data_dir: str, *forests: Forest) -> tu
     rows = cut_lineage(hash_split(spread(datasets.labelled_passengers(spark, data_dir), KEY), KEY, SEED))
     train = rows.where(IS_TRAIN)
     inputs = tree_inputs(train, datasets.PASSENGER_CATEGORIES, datasets.PASSENGER_NUMBERS)
-    return rows, fit_forests(train, KEY, inputs, "survived", forests)
+    return rows, fit_forests(train, KEY, inputs, "survived", forests, FOREST_BINS)
 
 
 def boosted_wage_setting(spark: SparkSession, data_dir: str) -> tuple[TreeEnsemble, DataFrame, Background]:

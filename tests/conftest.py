@@ -62,13 +62,19 @@ def _roughen(name: str, table: pa.Table, random: np.random.Generator) -> pa.Tabl
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, tmp_path_factory) -> str:
-    root, scale = Path(os.environ["TEST_DATA_DIR"]), request.config.getoption("--scale")
-    if scale:
-        return str(root / scale)
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=1)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(request, data_root, tmp_path_factory) -> str:
+    if scale := request.config.getoption("--scale"):
+        return str(data_root / scale)
     folder, random = tmp_path_factory.mktemp("tables"), np.random.default_rng(7)
     for name in DATA_TABLES + FIXED_TABLES:
-        table = pq.read_table(root / "sf0.001" / f"{name}.parquet")
+        table = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
         pq.write_table(_roughen(name, table, random) if name in DATA_TABLES else table, folder / f"{name}.parquet")
     return str(folder)
 

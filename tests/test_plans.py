@@ -91,7 +91,8 @@ def test_sum_batches_with_and_without_rows(spark):
     assert sum_batches(spark.range(100).where("id < 0"), ["id"], sums, [3]).tolist() == [0, 0, 0]
 
 
-def test_blocks_come_back_after_their_cache_is_lost(spark):
+def test_blocks_come_back_after_their_cache_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_CHAINED_UPDATES", 3)
     with RowBlocks(spark.range(0, 100, 1, 3), ["id"], tuple) as rows:
         for updates in range(1, 5):
             rows.update(lambda block: (block[0] + 1,))

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import brute_force
 import numpy as np
@@ -16,6 +17,7 @@ from spark_explain.operators.boosting import Boosting, fit_boosting
 from spark_explain.operators.forest import Forest, fit_forest
 from spark_explain.operators.growth import Binning
 from spark_explain.operators.tree_statistics import impurity_importance, node_sums
+from spark_explain.plans.bounded import TooLargeError
 from spark_explain.queries import fitting, importance
 
 INPUTS = tuple(Input(name) for name in "abc")
@@ -31,8 +33,11 @@ def planted():
     return pd.DataFrame(x, columns=list("abc")).assign(id=np.arange(3000), y=y, label=(y > 0.5).astype(int))
 
 
+@pytest.mark.parametrize("mask_words", [-1, trees.MAX_MASK_WORDS])
 @pytest.mark.parametrize("leaves", [1, 2, 16, 17, 32, 33, 64, 65, 200])
-def test_bitmask_scoring_equals_walking_the_trees(leaves):
+def test_scoring_with_and_without_masks_equals_recursion(monkeypatch, leaves, mask_words):
+    monkeypatch.setattr(trees, "MAX_MASK_WORDS", mask_words)
+    monkeypatch.setattr(trees, "WALK_CELLS", 256)
     random = np.random.default_rng(leaves)
     model = TreeEnsemble(INPUTS, tuple(brute_force.random_tree(random, 3, size, 0.5) for size in (leaves, 1, 5)))
     rows, others = random.integers(-1, 6, (300, 3)).astype(float), random.integers(-1, 6, (7, 3)).astype(float)
@@ -44,8 +49,11 @@ def test_bitmask_scoring_equals_walking_the_trees(leaves):
         np.testing.assert_allclose(varied[0], expected, atol=1e-12)
 
 
-def test_curves_shared_by_equal_rows_give_each_row_its_own_substitutes(monkeypatch):
-    monkeypatch.setattr(trees, "WORDS_PER_CURVE", 0)
+@pytest.mark.parametrize("mask_words", [-1, trees.MAX_MASK_WORDS])
+def test_curves_shared_by_equal_rows_give_each_row_its_own_substitutes(monkeypatch, mask_words):
+    monkeypatch.setattr(trees, "MAX_MASK_WORDS", mask_words)
+    monkeypatch.setattr(trees, "WALK_CELLS", 20)
+    monkeypatch.setattr(trees, "WORDS_PER_CURVE", 1)
     monkeypatch.setattr(trees, "MAX_CURVE_CELLS", 2000)
     random = np.random.default_rng(0)
     model = TreeEnsemble(INPUTS, tuple(brute_force.random_tree(random, 3, size) for size in (70, 9)))
@@ -117,6 +125,35 @@ def test_a_level_in_several_passes_gives_the_same_forest(frame, planted, monkeyp
         np.testing.assert_array_equal([tree.threshold, tree.value], [twin.threshold, twin.value])
 
 
+@pytest.mark.parametrize("min_leaf", [1, 4])
+def test_no_splittable_leaf_ends_above_the_depth_limit(frame, monkeypatch, min_leaf):
+    monkeypatch.setattr(forest, "poisson_table", lambda: np.ones(1 << 16, np.uint8))
+    random, names = np.random.default_rng(0), list("abcdef")
+    rows = pd.DataFrame(random.integers([2, 2, 2, 3, 1, 9], size=(400, 6)), columns=names)
+    rows = rows.assign(id=np.arange(400), label=random.integers(2, size=400))
+    settings = Forest(n_trees=4, max_depth=7, min_leaf=min_leaf, features_per_split=2)
+    for tree in fit_forest(frame(**rows), "id", list(map(Input, names)), "label", settings).trees:
+        numbered, depths = replace(tree, value=np.arange(len(tree.value)), weight=1), tree.depths()
+        assert depths.max() == 7
+        for leaf, own in rows.groupby(brute_force.walk(numbered, rows[names].to_numpy())):
+            assert (len(own), own.label.mean()) == pytest.approx((tree.cover[leaf], tree.value[leaf]))
+            sides = (own.label[own[name] <= value] for name in names for value in own[name].unique())
+            means = [side.mean() for side in sides if min_leaf <= len(side) <= len(own) - min_leaf]
+            assert depths[leaf] == 7 or np.allclose(means, own.label.mean())
+
+
+def test_a_forest_with_too_many_nodes_is_refused(frame, planted):
+    with pytest.raises(TooLargeError, match="nodes"):
+        fit_forest(frame(**planted), "id", INPUTS, "label", Forest(n_trees=2, max_nodes=10))
+
+
+def test_the_overgrown_forest_still_overfits_a_large_table(spark, data_root):
+    refits = ordered(fitting.refit_with_params(spark, str(data_root / "sf0.1")), "min_leaf", "split")
+    scores = refits.set_index(["min_leaf", "split"]).accuracy
+    overgrown, constrained = (scores[size, "train"] - scores[size, "test"] for size in (1, 20))
+    assert refits.n_rows.max() > 40_000 and overgrown > 0.04 and overgrown > 2.5 * constrained
+
+
 def test_boosting_rounds_are_true_gradient_steps(frame, planted):
     settings = Boosting(max_rounds=14, validation_share=0, max_leaves=7)
     fit = fit_boosting(frame(**planted), "id", INPUTS, "y", settings)
