@@ -11,7 +11,7 @@ Shards of the index meet blocks of queries in tasks of bounded size, and only ea
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_explain.functions.columns import col, each_index
-from spark_explain.functions.keyed import hash64, uniform_int
+from spark_explain.functions.keyed import uniform_int
 from spark_explain.plans.batches import Batches
+from spark_explain.plans.bounded import collect_bounded
 from spark_explain.plans.layout import cut_lineage
 
 MIN_BITS = 256
+# The rotation is a dense matrix that travels with the tasks.
+MAX_DIMENSIONS = 8192
 QUERIES_AT_ONCE = 256
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -90,7 +93,7 @@ class BitIndex:
         Ties go to the smaller ``vec_id``. Queries are screened like the indexed rows, and get fewer than ``k`` rows
         only if there are fewer candidates. Without queries or candidates there are no rows.
         """
-        queries, quantizer = cut_lineage(_usable(queries, key, vector)), self.quantizer
+        queries, quantizer = cut_lineage(_one_per_id(_usable(queries, key, vector))), self.quantizer
         n_shards = max(math.ceil(self.n_rows / search.shard_rows), 1)
         n_blocks = max(math.ceil(queries.count() / search.block_queries), 1)
         shards = self.rows.withColumn("shard", uniform_int("vec_id", "shard", n_shards))
@@ -108,26 +111,33 @@ class BitIndex:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(col("rank") <= search.k)
 
+    def recall(
+        self, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", search: Search = Search()
+    ) -> float | None:
+        """The share of the true neighbours that :meth:`nearest` finds, or None if there are none to find.
+
+        No estimate can miss by more standard errors than the root of the number of bits, so a search with bounds
+        that wide is exact. It reranks nearly every vector, so pass a sample of the queries.
+        """
+        certain = replace(search, confidence=math.sqrt(self.quantizer.rotation.shape[1]))
+        true, found = (self.nearest(queries, key, vector, each) for each in (certain, search))
+        both = true.join(found.selectExpr("query_id", "vec_id", "1 AS is_found"), ["query_id", "vec_id"], "left")
+        return both.agg(F.avg(F.zeroifnull("is_found"))).first()[0]
+
 
 def build_index(
-    vectors: DataFrame,
-    key: str = "vec_id",
-    vector: str = "embedding",
-    min_bits: int = MIN_BITS,
-    centre_rows: int = 4096,
-    seed: int = 0,
+    vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", min_bits: int = MIN_BITS, seed: int = 0
 ) -> BitIndex:
-    """Encode every usable vector in a bit per dimension, and at least ``min_bits``.
+    """Encode every usable vector in a bit per dimension, and at least ``min_bits``. Nothing is sampled.
 
-    Only the centre comes from a sample, of ``centre_rows`` rows. Rows without an id, and vectors that are null,
-    empty, zero or hold a null or non-finite component, take no part. Of rows that share an id, the greatest vector
-    counts. A vector that is shorter than others is continued by zeros. An empty table gives an empty index.
+    Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite component, take no part.
+    Of rows that share an id, the greatest vector counts. A vector that is shorter than others is continued by
+    zeros. An empty table gives an empty index.
     """
-    rows = cut_lineage(_usable(vectors, key, vector))
-    n_rows, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    sample = _matrix(rows.orderBy(hash64("vec_id", f"centre/{seed}")).limit(centre_rows).toArrow()["vector"], width)
-    bits = 64 * math.ceil(max(width, min_bits) / 64)
-    quantizer = Quantizer.draw(sample.sum(axis=0) / max(len(sample), 1), bits, seed)
+    rows = _usable(vectors, key, vector)
+    centre = _centre(rows)
+    width = len(centre)
+    quantizer = Quantizer.draw(centre, 64 * math.ceil(max(width, min_bits) / 64), seed)
 
     def encode(batches: Batches) -> Batches:
         for batch in batches:
@@ -136,7 +146,16 @@ def build_index(
             yield pa.record_batch(columns, names=["vec_id", "vector", "code", "scale", "error"])
 
     schema = f"{rows.schema.toDDL()}, code binary, scale double, error double"
-    return BitIndex(quantizer, cut_lineage(rows.mapInArrow(encode, schema)), n_rows)
+    encoded = cut_lineage(_one_per_id(rows).mapInArrow(encode, schema))
+    return BitIndex(quantizer, encoded, encoded.count())
+
+
+def _centre(rows: DataFrame) -> np.ndarray:
+    """The mean of each component, rounded to single precision so that the order of the rows does not show."""
+    components = rows.select(F.posexplode("vector").alias("at", "value")).groupBy("at").avg("value")
+    means = np.array([mean for _, mean in sorted(collect_bounded(components, MAX_DIMENSIONS, "dimensions"))] or [0.0])
+    fractions, exponents = np.frexp(means)
+    return np.ldexp(fractions.astype(np.float32).astype(float), exponents)
 
 
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -145,7 +164,11 @@ def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
 
     rows = vectors.select(col(key).cast("long").alias("vec_id"), col(vector).alias("vector"))
     usable = col("vec_id").isNotNull() & F.forall("vector", is_finite) & F.exists("vector", lambda value: value != 0)
-    return rows.where(usable).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    return rows.where(usable)
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -41,6 +41,14 @@ def test_recall_over_many_shards_with_clusters_and_unequal_lengths(table):
     assert recall(found.toPandas(), range(4000), vectors, range(60), 10) >= 0.98
 
 
+def test_measured_recall_is_that_against_brute_force(table):
+    vectors = np.random.default_rng(2).normal(size=(1500, 64))
+    rows, hasty = table(list(enumerate(vectors.tolist())), VECTORS), Search(k=10, confidence=0.0)
+    index, queries = build_index(rows, min_bits=64), rows.where("vec_id < 30")
+    expected = recall(index.nearest(queries, search=hasty).toPandas(), range(1500), vectors, range(30), 10)
+    assert index.recall(queries, search=hasty) == pytest.approx(expected) and expected < 0.9
+
+
 def test_estimates_are_unbiased_and_within_their_bounds():
     random = np.random.default_rng(1)
     vectors, queries = random.exponential(size=(2000, 48)), random.normal(size=(50, 48))
