@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_explain.functions.columns import ColumnOrName, col
-from spark_explain.llm.texts import text_or_empty, texts_by_id, without_ids
+from spark_explain.llm.ids import without_ids
+from spark_explain.llm.texts import text_or_empty, texts_by_id
 from spark_explain.llm.windows import BITS, window_fingerprints, with_block_keys
 from spark_explain.plans.layout import cut_lineage
 

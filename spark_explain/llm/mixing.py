@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from spark_explain.functions.columns import col
 from spark_explain.functions.keyed import hash64
+from spark_explain.llm.ids import one_row_per_id, stored_for_join
 from spark_explain.llm.texts import text_or_empty
 from spark_explain.plans.batches import Columns, NewRows, expand_batches
 from spark_explain.plans.bounded import collect_bounded, local_frame
@@ -110,8 +111,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe, key: str = "doc_id", text: str = "
     as the largest of them, and rows without an id are left out. An empty table gives an empty mix.
     """
     rows = docs.select(col(key).alias("doc_id"), col(source).cast("string").alias("source"), col(text).alias("text"))
-    sizes = spread(rows.where("doc_id IS NOT NULL"), "doc_id").select("doc_id", _size(col("text")), "source")
-    largest = sizes.repartition("doc_id").groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("row"))
+    sizes = spread(rows.where("doc_id IS NOT NULL"), "doc_id").withColumn("size", _size(col("text")))
+    largest = sizes.groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("row"))
     sizes = cut_lineage(largest.select("doc_id", "row.*"))
 
     totals = dict(collect_bounded(sizes.groupBy("source").sum("size"), recipe.max_sources, "sources"))
@@ -142,19 +143,13 @@ def mix_sources(
     ``shard``, ``epoch``, ``first_token`` and ``n_tokens`` are added, and replace any columns of those names.
     """
     plan = plan_mix(docs, recipe, key, text, source)
-    pieces = plan.pieces.join(plan.documents.select("doc_id", "size"), "doc_id")
+    pieces = stored_for_join(plan.pieces.join(plan.documents.select("doc_id", "size"), "doc_id"))
 
-    def rank(row: Column) -> Column:
-        return F.struct(_size(row[text]), row[source].cast("string").alias("source"), row[text].alias("text"))
+    def largest_first(row: Column) -> list[Column]:
+        return [_size(row[text]).desc(), row[source].cast("string").desc(), row[text].desc()]
 
-    def larger(first: Column, second: Column) -> Column:
-        return F.when(rank(second) > rank(first), second).otherwise(first)
-
-    # Tokens are counted again only where an id has several rows.
-    rows = docs.select(col(key).alias("doc_id"), F.struct("*").alias("row")).repartition("doc_id")
-    by_id = rows.groupBy("doc_id").agg(F.collect_list("row").alias("rows"))
-    largest = F.aggregate(F.expr("slice(rows, 2, size(rows))"), col("rows")[0], larger)
-    joined = by_id.select("doc_id", largest.alias("row")).join(pieces, "doc_id")
+    rows = one_row_per_id(docs, key, largest_first).select(col(key).alias("doc_id"), F.struct("*").alias("row"))
+    joined = rows.join(pieces, "doc_id")
 
     whole = col("row")[text]
     tokens = F.regexp_extract_all(whole, F.lit(TOKEN_WITH_SPACE), 0)
@@ -166,7 +161,7 @@ def mix_sources(
 
 
 def _size(text: Column) -> Column:
-    return F.regexp_count(text_or_empty(text), F.lit(TOKEN)).cast("long").alias("size")
+    return F.regexp_count(text_or_empty(text), F.lit(TOKEN)).cast("long")
 
 
 def _weights(weights: Weights, names: list[Source]) -> np.ndarray:

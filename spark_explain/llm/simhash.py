@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from spark_explain.functions.columns import ColumnOrName, col
 from spark_explain.llm.components import connected_components
+from spark_explain.llm.ids import one_row_per_id, without_ids
 from spark_explain.llm.texts import apply_to_each, texts_by_id, utf8
 from spark_explain.plans.layout import cut_lineage
 
@@ -75,10 +76,8 @@ def drop_near_duplicates(
     Of rows that share that id, the one whose text sorts first stays.
     """
     groups = near_duplicates(docs, key, text, shingle_words, max_distance)
-    rows = docs.select(col(key).alias("doc_id"), F.struct("*").alias("row"))
-    kept = rows.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
-    copy_no = F.row_number().over(Window.partitionBy("doc_id").orderBy(col("row")[text]))
-    return kept.withColumn("copy_no", copy_no).where("copy_no = 1").select("row.*")
+    superseded = groups.groupBy("doc_id").agg(F.max("component_id").alias("kept_id")).where("kept_id < doc_id")
+    return one_row_per_id(without_ids(docs, key, superseded), key, lambda row: [row[text]])
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, crowd: int | None = None) -> DataFrame:

@@ -33,12 +33,6 @@ def texts_by_id(docs: DataFrame, key: str, text: str) -> DataFrame:
     return spread(rows.where("doc_id IS NOT NULL"), "doc_id")
 
 
-def without_ids(docs: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
-    """The rows that have an id which is not a ``doc_id`` of ``unwanted``, with their columns unchanged."""
-    ids = unwanted.select(col("doc_id").alias(key))
-    return docs.where(col(key).isNotNull()).join(ids, key, "left_anti").select(*map(col, docs.columns))
-
-
 def apply_to_each(function: Callable, result: pa.DataType, *arguments: Column) -> Column:
     """``function`` of each row's arguments. Rows travel in Arrow batches, and are unpacked one at a time."""
 
