@@ -17,16 +17,17 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spark_explain.functions.columns import col
 from spark_explain.llm import warc_records
+from spark_explain.llm.ids import one_row_per_id, stored_for_join
 from spark_explain.llm.texts import utf8
 from spark_explain.llm.warc_records import RESPONSE, REVISIT, Record
 from spark_explain.plans.batches import Batches
-from spark_explain.plans.layout import cut_lineage
+from spark_explain.plans.layout import cut_lineage, shuffle_partitions
 
 INDEX_BATCH_ROWS = 4096
 
@@ -84,7 +85,8 @@ class WarcArchive:
                         yield _batch(list(map(warc_records.decode, members)), _RECORD)
 
         places = entries.select("archive", "offset", "length").dropna()
-        striped = places.repartition("archive", F.expr(f"offset div {max_read}"))
+        # Entries are tiny beside their records, so Spark would merge the partitions unless their number is stated.
+        striped = places.repartition(shuffle_partitions(places), "archive", F.expr(f"offset div {max_read}"))
         return striped.sortWithinPartitions("archive", "offset").mapInArrow(fetch, from_arrow_schema(_RECORD))
 
     def pages(self, entries: DataFrame) -> DataFrame:
@@ -113,10 +115,10 @@ def write_warc(
     one with the greatest digest and URL is written; rows without an id are left out. No pages give an empty index.
     """
     rows = pages.select(col(key).cast("long").alias("page_id"), col(url).alias("url"), utf8(html).alias("payload"))
-    rows = rows.where("page_id IS NOT NULL").withColumn("digest", F.sha1("payload"))
-    copy_no = F.row_number().over(Window.partitionBy("page_id").orderBy(F.desc("digest"), F.desc("url")))
-    planned = rows.join(_revisits(rows, writing.min_revisit_bytes), "page_id", "left").withColumn("copy_no", copy_no)
-    records = planned.where("copy_no = 1").selectExpr(
+    rows = rows.withColumn("digest", F.sha1("payload"))
+    rows = one_row_per_id(rows, "page_id", lambda row: [row["digest"].desc(), row["url"].desc()])
+    revisits = stored_for_join(_revisits(rows, writing.min_revisit_bytes))
+    records = rows.join(revisits, "page_id", "left").selectExpr(
         "page_id", "url", "refers_to", "original_url", "digest", "IF(refers_to IS NULL, payload, NULL) AS payload"
     )
     uri = _arrow_uri(pages.sparkSession, folder)
@@ -145,8 +147,8 @@ def coalesce_ranges(ranges: Iterable[Range], max_gap: int, max_read: int) -> Ite
 
 def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     """The pages that revisit another. Both sides of the join are stored, so that Spark can split a hot digest."""
-    page = F.max(F.struct("digest", "url", F.length("payload").alias("size"))).alias("page")
-    pages = cut_lineage(rows.groupBy("page_id").agg(page).select("page_id", "page.*").where(col("size") >= min_bytes))
+    described = rows.select("page_id", "url", "digest", F.length("payload").alias("size"))
+    pages = cut_lineage(described.where(col("size") >= min_bytes))
     last = F.max(F.struct(col("page_id").alias("refers_to"), col("url").alias("original_url"))).alias("last")
     groups = pages.groupBy("digest", "size").agg(last, F.count("*").alias("n_pages")).where("n_pages > 1")
     responses = cut_lineage(groups.select("digest", "size", "last.*"))
