@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spark_explain.functions.columns import col
 from spark_explain.llm.texts import text_or_empty
 from spark_explain.plans.layout import cut_lineage
+from spark_explain.plans.lookup import lookup, table_bytes
 from spark_explain.plans.ordering import row_numbers
 
 SIDES = ("chosen", "rejected")
@@ -73,43 +74,45 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
+    turns: DataFrame,
     key: str = "conv_id",
+    side: str = "side",
     template: ChatTemplate = ChatTemplate(),
     max_turns: int = 1024,
 ) -> DataFrame:
-    """Pair two tables of turns (``key``, ``turn``, ``role``, ``text``) by their key.
+    """Pair the conversations in a table of ``key``, ``side`` (chosen or rejected), ``turn``, ``role`` and ``text``.
 
     Returns ``pair_id``, ``part``, ``n_prompt_turns``, ``prompt``, ``chosen``, ``chosen_mask``, ``rejected`` and
     ``rejected_mask``. A pair is one row, with ``part`` 0. Only a pair of over ``max_turns`` turns goes on in further
     parts, whose texts continue one another, so that no row or task grows with a conversation.
 
     Turns are ordered by number, null last, and then by role and text. They are equal if role and text are. A null
-    role is ``unknown`` and a null text empty. Repeated rows count once, and rows without a key are left out. Equal
-    conversations have two empty completions, and a pair that lacks a side has no prompt. Empty tables give no rows.
+    role is ``unknown`` and a null text empty. Repeated rows count once, and rows without a key or on neither side
+    are left out. Equal conversations have two empty completions, and a pair that lacks a side has no prompt. An
+    empty table gives no rows.
     """
-    turns = _turns(chosen, key, "chosen").unionByName(_turns(rejected, key, "rejected"))
+    turns = _turns(turns, key, side)
     sizes = turns.groupBy("pair_id", "side").count()
-    long_pairs = cut_lineage(sizes.where(col("count") > max_turns).select("pair_id").distinct())
-    if long_pairs.count() == 0:
-        parts = _paired(turns.withColumn("part", F.lit(0)))
+    long_pairs = cut_lineage(sizes.where(col("count") > max_turns).selectExpr("pair_id", "true AS is_long").distinct())
+    if size := table_bytes(long_pairs):
+        marked = lookup(turns, long_pairs, ["pair_id"], size)
+        short, long = (marked.where(test).drop("is_long") for test in ("is_long IS NULL", "is_long"))
+        parts = _paired(short.withColumn("part", F.lit(0))).unionByName(_paired_in_parts(long, max_turns))
     else:
-        parts = _paired(turns.join(long_pairs, "pair_id", "left_anti").withColumn("part", F.lit(0)))
-        parts = parts.unionByName(_paired_in_parts(turns.join(long_pairs, "pair_id", "left_semi"), max_turns))
+        parts = _paired(turns.withColumn("part", F.lit(0)))
 
     completions = []
-    for side in SIDES:
-        rest = F.slice(side, col("n_shared") + 1, F.size(side))
-        completions += [template.render(rest).alias(side), template.mask(rest).alias(f"{side}_mask")]
+    for name in SIDES:
+        rest = F.slice(name, col("n_shared") + 1, F.size(name))
+        completions += [template.render(rest).alias(name), template.mask(rest).alias(f"{name}_mask")]
     prompt = template.render(F.slice("chosen", 1, col("n_shared"))).alias("prompt")
     return parts.select("pair_id", "part", col("n_shared").alias("n_prompt_turns"), prompt, *completions)
 
 
 def _turns(conversations: DataFrame, key: str, side: str) -> DataFrame:
-    return conversations.where(col(key).isNotNull()).select(
+    return conversations.where(col(key).isNotNull() & col(side).isin(*SIDES)).select(
         col(key).alias("pair_id"),
-        F.lit(side).alias("side"),
+        col(side).alias("side"),
         col("turn").isNull().alias("is_unnumbered"),
         "turn",
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
