@@ -31,11 +31,21 @@ def labelled_sample(
     known = marks.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     known = known.join(texts.select("doc_id"), "doc_id", "left_semi")
     known = cut_lineage(known.withColumn("draw", hash64("doc_id", f"labelled/{seed}")))
-    negative, positive = (known.where(col("label") == value).orderBy("draw").limit(rows_per_class) for value in (0, 1))
+    sizes = dict(known.groupBy("label").count().collect())
+    negative, positive = (
+        _lowest_draws(known.where(col("label") == value), sizes.get(value, 0), rows_per_class) for value in (0, 1)
+    )
     chosen = texts.join(F.broadcast(negative.union(positive)), "doc_id")
     return cut_lineage(chosen.groupBy("text", "label").agg(F.min("draw").alias("draw")))
 
 
+def _lowest_draws(rows: DataFrame, n_rows: int, wanted: int) -> DataFrame:
+    """Draws are uniform, so a filter first leaves a few times ``wanted``, however many tasks hold rows."""
+    share = (2 * wanted + 100) / max(n_rows, 1)
+    likely = rows.where(col("draw") < int((share - 0.5) * 2**64)) if share < 1 else rows
+    return likely.orderBy("draw").limit(wanted)
+
+
 def prior_log_odds(n_negative: int, n_positive: int) -> float:
     """What a model says of every text when a class has no example; even odds without any."""
     return math.log((n_positive + 1) / (n_negative + 1))

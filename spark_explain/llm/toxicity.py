@@ -164,9 +164,12 @@ def _telling_grams(counts: DataFrame, n_clean: int, n_toxic: int, training: Toxi
     variance = share * (1 - share) * (1 / n_clean + 1 / n_toxic)
     chi_square = F.zeroifnull(F.try_divide((toxic / n_toxic - clean / n_clean) ** 2, variance))
     rated = counts.select("gram", ratio.alias("ratio"), chi_square.alias("chi_square"))
-    best = rated.orderBy(F.desc("chi_square"), "gram").limit(training.max_grams).toArrow()
-    n_significant = np.count_nonzero(best["chi_square"].to_numpy() >= training.min_chi_square)
-    return best.slice(0, max(n_significant, training.min_grams)).sort_by("gram")
+    best_first = F.desc("chi_square"), "gram"
+    significant = rated.where(col("chi_square") >= training.min_chi_square)
+    best = significant.orderBy(*best_first).limit(training.max_grams).toArrow()
+    if best.num_rows < training.min_grams:
+        best = rated.orderBy(*best_first).limit(training.min_grams).toArrow()
+    return best.sort_by("gram")
 
 
 def _fit_weights(design: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
