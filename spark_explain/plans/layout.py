@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -10,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +51,8 @@ def merge_equal_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may do without the setting; it then gets a temporary folder.
+    Only a local session, whose executors are its own threads, may do without the setting. It then uses the scratch
+    folder that Spark made for it and removes when it stops.
     """
     context = spark.sparkContext
     with _FOLDER_LOCK:
@@ -60,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if context.master != "local" and not context.master.startswith("local["):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="spark-explain-")
+            folder = f"{SparkFiles.getRootDirectory()}/shared"
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
