@@ -173,7 +173,27 @@ class Folds:
         try:
             return _deal(df, key, self._salts, stratify, in_turn)
         except TooLargeError:
-            return self.round_robin(df, key, stratify)
+            return self._balanced_by_rank(df, key, stratify)
+
+    def _balanced_by_rank(self, df: DataFrame, key: str, stratify: str | None) -> DataFrame:
+        """The same folds for any number of classes, at the price of a sort. A large class is ranked in slices."""
+        labelled = df.select(col(key), _label(stratify).alias("_label"))
+        sizes = slice_by_range(merge_equal_rows(labelled, ["_label"]), ["_label"])
+        classes = running_totals(sizes, [], ["_label"], [COPIES]).select("_label", COPIES, f"{COPIES}_before")
+        hashes = F.array(*(keyed.hash64(key, salt) for salt in self._salts.values()))
+        draws = labelled.select("*", F.posexplode(hashes).alias("_repeat", "_hash"))
+        ranked = lookup(row_numbers(draws, ["_repeat", "_label"], ["_hash"], "_rank"), cut_lineage(classes), ["_label"])
+        k = self.k
+        fold_sizes = [f"({COPIES} + {k - 1} - pmod({fold} - {COPIES}_before, {k})) DIV {k}" for fold in range(k)]
+        fold = sql.add(f"bigint(_rank >= {sql.add(fold_sizes[: last + 1])})" for last in range(k))
+        return self._beside(df, key, ranked, F.expr(fold))
+
+    def _beside(self, df: DataFrame, key: str, draws: DataFrame, fold: Column) -> DataFrame:
+        """Add to ``df`` a column for each ``_repeat`` of ``draws``, with its ``fold``."""
+        # A key's repeats lie in different tasks, so there is nothing to combine before the shuffle.
+        by_key = draws.select(col(key), "_repeat", fold.alias("_fold")).repartition(col(key)).groupBy(col(key))
+        by_repeat = (F.max(F.when(col("_repeat") == at, col("_fold"))) for at in range(self.repeats))
+        return df.join(by_key.agg(*by_repeat).toDF(key, *self.columns), key)
 
     def round_robin(self, df: DataFrame, key: str, stratify: str | None = None) -> DataFrame:
         """Deal the rows out in turn, ordered by their class as text and then by MD5.
@@ -192,11 +212,7 @@ class Folds:
         sizes = slice_by_range(draws.groupBy(*bucket).count(), ["_repeat", "_label", "_lead"])
         offsets = running_totals(sizes, ["_repeat"], ["_label", "_lead"], ["count"])
         placed = draws.withColumn("_place", F.row_number().over(Window.partitionBy(*bucket).orderBy("_hash")) - 1)
-        fold = ((col("count_before") + col("_place")) % self.k).alias("_fold")
-        # A key's repeats lie in different tasks, so there is nothing to combine before the shuffle.
-        by_key = placed.join(offsets, bucket).select(col(key), "_repeat", fold).repartition(col(key)).groupBy(col(key))
-        by_repeat = (F.max(F.when(col("_repeat") == at, col("_fold"))) for at in range(self.repeats))
-        return df.join(by_key.agg(*by_repeat).toDF(key, *self.columns), key)
+        return self._beside(df, key, placed.join(offsets, bucket), (col("count_before") + col("_place")) % self.k)
 
 
 def _numbered(top: DataFrame, order: Column, name: str, first: int) -> DataFrame:

@@ -47,11 +47,12 @@ def test_many_classes_are_split_as_few_are(frame, monkeypatch, many_slices):
     pd.testing.assert_frame_equal(by_rank, ordered(exact_split(rows, "id", 3, stratify="label"), "id"))
 
 
-@pytest.mark.parametrize("max_classes", [2, sampling.MAX_CLASSES])
-def test_balanced_folds_with_rare_classes(frame, monkeypatch, many_slices, max_classes):
-    monkeypatch.setattr(sampling, "MAX_CLASSES", max_classes)
+def test_balanced_folds_are_the_same_for_few_and_many_classes(frame, monkeypatch, many_slices):
     labels = ["big"] * 403 + ["three"] * 3 + ["it's one"] + ["four"] * 4 + [None] * 7
-    rows = ordered(Folds().balanced(frame(id=range(len(labels)), label=labels), "id", "label"), "id")
+    table = frame(id=range(len(labels)), label=labels)
+    rows = ordered(Folds().balanced(table, "id", "label"), "id")
+    monkeypatch.setattr(sampling, "MAX_CLASSES", 2)
+    pd.testing.assert_frame_equal(ordered(Folds().balanced(table, "id", "label"), "id"), rows)
     assert len(rows) == len(labels)
     for column in Folds().columns:
         assert_even(rows[column])
