@@ -6,23 +6,24 @@ on its own, among those values.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spark_explain.functions import sql
 from spark_explain.functions.columns import all_finite, col, finite_or_null, names_where
 from spark_explain.models.base import Input, require_inputs
 from spark_explain.models.trees import TreeEnsemble
 from spark_explain.plans.batches import Columns, NewRows, distinct_values, doubles, expand_batches, sum_batches
-from spark_explain.plans.layout import COPIES, merge_equal_rows, together
+from spark_explain.plans.bounded import TooLargeError
 
-SEARCH_ROWS = 2048
+# The most rows that are searched at once, and the most cells of their tables by row and bin.
+SEARCH_ROWS, SEARCH_CELLS = 2048, 1 << 21
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,8 @@ class Search:
     """Settings of the search. Features named in ``fixed`` are never changed.
 
     A changed value must occur with each of the row's other values at least ``min_lift`` times as often as
-    chance would have it, with numbers taken in ``ranges`` ranges of equal frequency.
+    chance would have it, with numbers taken in ``ranges`` ranges of equal frequency. Every pair of ranges and
+    levels is counted, so a model that tells more than ``max_ranges`` of them apart is refused.
     """
 
     per_row: int = 3
@@ -38,6 +40,7 @@ class Search:
     fixed: tuple[str, ...] = ()
     min_lift: float = 0.1
     ranges: int = 5
+    max_ranges: int = 2048
 
 
 def search_counterfactuals(model: TreeEnsemble, df: DataFrame, key: str, search: Search = Search()) -> DataFrame:
@@ -47,15 +50,15 @@ def search_counterfactuals(model: TreeEnsemble, df: DataFrame, key: str, search:
     absolute deviations. A row for which the search finds none keeps one unedited copy, numbered 0.
     """
     require_inputs(df, model.inputs)
-    extremes, pairs = together(df.sparkSession, _bin_extremes(model, df).collect, lambda: _bin_pairs(model, df))
-    choices, edits = _Choices.of(model, extremes, pairs, search), [f"edit_{at}" for at in range(len(model.inputs))]
+    choices, edits = _Choices.of(model, df, search), [f"edit_{at}" for at in range(len(model.inputs))]
+    at_once = min(SEARCH_ROWS, max(1, SEARCH_CELLS // choices.starts[-1]))
 
     def search_batch(columns: Columns) -> Iterator[NewRows]:
         examples, kinds = distinct_values(columns)
         distinct = np.column_stack(columns)[examples]
         # Rows in the same bins share their predictions if they are searched in the same chunk.
         order = np.lexsort(model.bins(distinct.T))
-        chunks = np.array_split(distinct[order], 1 + len(order) // SEARCH_ROWS)
+        chunks = np.array_split(distinct[order], math.ceil(len(order) / at_once))
         results = np.concatenate([_GreedySearch(model, choices, search, chunk).run() for chunk in chunks])
         kinds = order.argsort().take(kinds)
         scores = model.predict(columns)[0]
@@ -92,49 +95,50 @@ def _bin_starts(model: TreeEnsemble) -> np.ndarray:
 
 def _bin_extremes(model: TreeEnsemble, df: DataFrame) -> DataFrame:
     """The range, count and mean of the observed inputs in each bin; filled and unknown values are left out."""
-    observed = (
+    observed = [
         F.when(item.column() >= 0 if item.is_category else all_finite([item.feature]), item.column())
         for item in model.inputs
-    )
-    values = df.select(F.posexplode(F.array(*observed)).alias("at", "value")).where("value IS NOT NULL")
-    edges = F.expr(sql.literal(cuts.tolist() for cuts in model.edges)).cast("array<array<double>>")
-    value, copies = col("value"), col(COPIES)
-    return (
-        merge_equal_rows(values, values.columns)
-        .withColumn("bin", F.size(F.filter(edges[col("at")], lambda cut: cut < value)))
-        .groupBy("at", "bin")
-        .agg(F.min(value), F.max(value), F.sum(copies), F.sum(copies * value) / F.sum(copies))
-    )
+    ]
+    starts, edges = _bin_starts(model), model.edges
+
+    def count_values(columns: Columns) -> Iterator[NewRows]:
+        for start, cuts, column in zip(starts, edges, columns):
+            values, counts = np.unique(column[~np.isnan(column)], return_counts=True)
+            yield None, [start + np.searchsorted(cuts, values), values, counts]
+
+    counted = expand_batches(df, [], observed, count_values, "slot long, value double, n long")
+    return counted.groupBy("slot").agg(F.min("value"), F.max("value"), F.sum("n"), F.expr("sum(n * value) / sum(n)"))
 
 
-def _bin_pairs(model: TreeEnsemble, df: DataFrame) -> np.ndarray:
-    """How many rows lie in each pair of bins."""
-    *starts, size = _bin_starts(model)
+def _range_pairs(model: TreeEnsemble, df: DataFrame, ranges: np.ndarray) -> np.ndarray:
+    """How many rows lie in each pair of ranges, given the range of every bin."""
+    starts, size = _bin_starts(model), ranges.max() + 1
 
     def count_pairs(columns: Columns) -> np.ndarray:
-        slots = [start + bins for start, bins in zip(starts, model.bins(columns))]
-        return sum(np.bincount(a * size + b, minlength=size * size) for a in slots for b in slots).reshape(size, size)
+        own = np.array([ranges[start + bins] for start, bins in zip(starts, model.bins(columns))])
+        return sum(np.bincount((first * size + own).ravel(), minlength=size * size) for first in own)
 
-    return sum_batches(df, model.input_columns(), count_pairs, (size, size))
+    return sum_batches(df, model.input_columns(), count_pairs, [size * size]).reshape(size, size)
 
 
 @dataclass(frozen=True, eq=False)
 class _Choices:
-    """Every bin of every feature, end to end: its observed extremes and which other bins go with it."""
+    """Every bin of every feature, end to end, with its observed extremes and range; and which ranges go together."""
 
     starts: np.ndarray
     low: np.ndarray
     high: np.ndarray
     usable: np.ndarray
+    ranges: np.ndarray
     goes_with: np.ndarray
     scales: np.ndarray
 
     @classmethod
-    def of(cls, model: TreeEnsemble, extremes: Sequence[Row], pairs: np.ndarray, search: Search) -> _Choices:
+    def of(cls, model: TreeEnsemble, df: DataFrame, search: Search) -> _Choices:
         starts = _bin_starts(model)
         low, high, counts, means = figures = np.zeros((4, starts[-1]))
-        for at, bin_no, *measured in extremes:
-            figures[:, starts[at] + bin_no] = measured
+        for slot, *measured in _bin_extremes(model, df).collect():
+            figures[:, slot] = measured
 
         # A number's bins are grouped into ranges of equal frequency; a category's each stand alone.
         ranges, scales, usable = np.arange(starts[-1]), np.ones(len(model.inputs)), counts > 0
@@ -147,11 +151,13 @@ class _Choices:
                 numbers = ((shares.cumsum() - shares / 2) * search.ranges).astype(int)
                 ranges[own] = starts[at] + np.searchsorted(numbers, numbers)
 
-        same_range = (ranges[:, None] == ranges).astype(float)
-        alone, n_rows = same_range @ np.diag(pairs), np.diag(pairs)[: starts[1]].sum()
-        frequent = same_range @ pairs @ same_range * n_rows >= search.min_lift * np.outer(alone, alone)
-        owners = np.repeat(np.arange(len(model.inputs)), np.diff(starts))
-        return cls(starts, low, high, usable, frequent | (owners[:, None] == owners), scales)
+        first_bins, ranges = np.unique(ranges, return_inverse=True)
+        if len(first_bins) > search.max_ranges:
+            raise TooLargeError(f"More than {search.max_ranges:,} ranges and levels.")
+        pairs, owners = _range_pairs(model, df, ranges), np.searchsorted(starts, first_bins, side="right")
+        alone = np.diag(pairs)
+        frequent = pairs * alone.sum() / len(model.inputs) >= search.min_lift * np.outer(alone, alone)
+        return cls(starts, low, high, usable, ranges, frequent | (owners[:, None] == owners), scales)
 
     def bins_of(self, at: int) -> slice:
         return slice(self.starts[at], self.starts[at + 1])
@@ -210,8 +216,9 @@ class _GreedySearch:
 
     def _edits(self, rows: np.ndarray) -> Iterator[_Edits]:
         choices, columns = self.choices, list(self.point[rows].T)
-        current = (start + bins for start, bins in zip(choices.starts, self.model.bins(columns)))
-        plausible = choices.usable & np.logical_and.reduce([choices.goes_with[slots] for slots in current])
+        current = (choices.ranges[start + bins] for start, bins in zip(choices.starts, self.model.bins(columns)))
+        fitting = np.logical_and.reduce([choices.goes_with[own] for own in current])
+        plausible = choices.usable & fitting[:, choices.ranges]
         candidates = {at: choices.high[None, choices.bins_of(at)] for at in range(len(columns))}
         for at, (scores,) in self.model.predict_varied(columns, candidates).items():
             own, column = choices.bins_of(at), columns[at][:, None]

@@ -7,8 +7,10 @@ from comparing import assert_rows, assert_same_table, ordered
 from spark_explain import datasets
 from spark_explain.models.base import Input
 from spark_explain.models.linear import LinearModel, Link, Term
+from spark_explain.models.trees import Tree, TreeEnsemble
 from spark_explain.operators import dependence, single_edits
 from spark_explain.operators.counterfactuals import Search, search_counterfactuals
+from spark_explain.plans.bounded import TooLargeError
 from spark_explain.queries import what_if
 
 
@@ -92,3 +94,23 @@ def test_search_finds_the_nearest_single_edit_and_respects_fixed_features(spark,
     by_age = found[found.changed.map(list).map(["age"].__eq__)]
     assert by_age.row_id.tolist() == people.row_id[np.isfinite(least)].tolist()
     np.testing.assert_allclose(np.abs(by_age.age - x[np.isfinite(least), at]), least[np.isfinite(least)])
+
+
+def test_a_forest_with_very_many_thresholds_is_searched_by_ranges(frame):
+    def staircase(feature, depth=14):
+        """A complete tree that predicts about the value of one feature between 0 and 1."""
+        nodes = np.arange(2 ** (depth + 1) - 1)
+        middles, splits = (nodes + 1.5) / 2 ** np.floor(np.log2(nodes + 1)) - 1, nodes < 2**depth - 1
+        used, left, right = np.where(splits, [0 * nodes + feature, 2 * nodes + 1, 2 * nodes + 2], -1)
+        return Tree(used, middles, left, right, middles, np.ones(len(nodes)), weight=0.5)
+
+    model = TreeEnsemble((Input("a"), Input("b")), (staircase(0), staircase(1)), ("0", "1"))
+    a, b = np.random.default_rng(0).random((2, 200))
+    rows = frame(id=range(200), a=a, b=b)
+    assert sum(map(len, model.edges)) > 20_000
+    found = search_counterfactuals(model, rows, "id", Search(max_ranges=12))
+    edits = ordered(found.where("counterfactual_no > 0"), "id")
+    assert edits.id.nunique() == 200 and ((edits.prediction > 0.5) != (edits.new_prediction > 0.5)).all()
+    np.testing.assert_allclose(edits.new_prediction, (edits.a + edits.b) / 2, atol=1e-4)
+    with pytest.raises(TooLargeError):
+        search_counterfactuals(model, rows, "id", Search(max_ranges=9))
