@@ -19,7 +19,6 @@ from spark_explain.plans.bounded import collect_bounded, local_frame
 from spark_explain.plans.layout import COPIES, merge_equal_rows, shuffle_partitions
 from spark_explain.plans.lookup import join_null_safe
 
-MAX_GROUPS = 10_000
 BUCKET_ROWS = 16_384
 
 # Sums over a resample's points of the weight w, times powers of the centred x and the residual r.
@@ -35,8 +34,9 @@ def regression_band(
     resamples: int = 1000,
     level: float = 0.95,
     seed: int = 0,
+    max_groups: int = 10_000,
 ) -> DataFrame:
-    """``fitted``, ``band_low`` and ``band_high`` on an even grid over ``x``, for each of a few groups.
+    """``fitted``, ``band_low`` and ``band_high`` on an even grid over ``x``, for each of up to ``max_groups`` groups.
 
     Distinct points are hashed into small buckets, and each bucket adds its part to the sums of all
     resamples, so the table is not copied for each. A group whose ``x`` is constant has no rows.
@@ -44,7 +44,7 @@ def regression_band(
     rows = df.where(all_finite([x, y])).select(
         *cols(by), col(x).cast("double").alias("_x"), col(y).cast("double").alias("_y")
     )
-    lines = _fit_lines(rows, by)
+    lines = _fit_lines(rows, by, max_groups)
     counts = merge_equal_rows(rows, rows.columns)
     if by:
         placed = join_null_safe(counts, F.broadcast(lines), by, "inner")
@@ -75,7 +75,7 @@ def pairwise_bands(df: DataFrame, columns: Sequence[str], points: int = 100, res
     return regression_band(paired, "x", "y", ["x_name", "y_name"], points, resamples)
 
 
-def _fit_lines(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def _fit_lines(rows: DataFrame, by: Sequence[str], max_groups: int) -> DataFrame:
     """Each group's line, range and size as a local table, numbered in ``_line``."""
     slope, intercept = metrics.line("_x", "_y")
     summary = rows.groupBy(*cols(by)).agg(
@@ -86,7 +86,7 @@ def _fit_lines(rows: DataFrame, by: Sequence[str]) -> DataFrame:
         slope.alias("_slope"),
         intercept.alias("_intercept"),
     )
-    found = sorted(collect_bounded(summary.where("_low < _high"), MAX_GROUPS, "groups"), key=repr)
+    found = sorted(collect_bounded(summary.where("_low < _high"), max_groups, "groups"), key=repr)
     schema = StructType([*summary.schema]).add("_line", "long")
     return local_frame(rows.sparkSession, [(*row, at) for at, row in enumerate(found)], schema)
 

@@ -90,14 +90,17 @@ def explain_transformer(
     features: Sequence[str],
     output: Column,
     background: Background,
+    max_features: int = MAX_EXACT_FEATURES,
+    max_background: int = MAX_LOCAL_BACKGROUND,
 ) -> Explanation:
     """Exact Shapley values of ``output``, a column over the model's result, for raw features of any type.
 
     ``keep`` must identify a row and hold no feature. Each row is predicted once per feature set and background
-    row, so this suits few features. Those copies are summed where they are made; the shuffle has one row per row.
+    row, so more than ``max_features``, or ``max_background`` distinct rows, are refused. Those copies are summed
+    where they are made; the shuffle has one row per row.
     """
-    if len(features) > MAX_EXACT_FEATURES:
-        raise RefusedError(f"Cannot try every set of more than {MAX_EXACT_FEATURES} features.")
+    if len(features) > max_features:
+        raise RefusedError(f"Cannot try every set of more than {max_features} features.")
     factors = shapley_matrix(len(features))
     values = {f"value_{at}": col(name).try_cast("double") for at, name in enumerate(features)}
     each_coalition = F.posexplode(F.expr(sql.literal(factors))).alias("_coalition", "_factors")
@@ -105,7 +108,8 @@ def explain_transformer(
         name: F.when(F.getbit("_coalition", F.lit(at)) == 1, col(name)).otherwise(col("_donor")[name])
         for at, name in enumerate(features)
     }
-    copies = df.withColumns(values).select("*", each_coalition).withColumn("_donor", _each_donor(background, features))
+    each_donor = _each_donor(background, features, max_background)
+    copies = df.withColumns(values).select("*", each_coalition).withColumn("_donor", each_donor)
     worths = model.transform(copies.withColumns(mixed)).withColumn("_worth", output * col("_donor")["_share"])
     frame = worths.groupBy(*cols(keep)).agg(
         F.sum(F.when(col("_coalition") == 0, col("_worth"))).alias("base_value"),
@@ -115,10 +119,10 @@ def explain_transformer(
     return Explanation(frame, list(keep), list(features), Method.EXACT)
 
 
-def _each_donor(background: Background, features: Sequence[str]) -> Column:
+def _each_donor(background: Background, features: Sequence[str], limit: int) -> Column:
     """A generator of the few distinct background rows, each with its ``_share`` of their weight."""
     merged = background.rows.groupBy(*cols(features)).agg(F.sum(background.weights()).alias("_share"))
-    donors = collect_bounded(merged, MAX_LOCAL_BACKGROUND, "distinct background rows; pass a sample")
+    donors = collect_bounded(merged, limit, "distinct background rows; pass a sample or raise max_background")
     if not donors:
         raise ValueError("The background has no rows.")
     total = sum(weight for *_, weight in donors)

@@ -26,8 +26,6 @@ from spark_explain.models.base import Input, require_inputs
 from spark_explain.models.linear import Term, indicator_terms
 from spark_explain.plans.bounded import collect_bounded
 
-MAX_DESIGN_LEVELS = 4096
-
 
 @dataclass(frozen=True)
 class Step(ABC):
@@ -149,11 +147,14 @@ class Design(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
 
 class ColumnTransform(Estimator):
-    """Fit all ``steps`` in one scan. The design lists their columns in the order given."""
+    """Fit all ``steps`` in one scan. The design lists their columns in the order given.
+
+    Levels become part of the query plan, so more than ``max_levels`` in all are refused.
+    """
 
-    def __init__(self, *steps: Step):
+    def __init__(self, *steps: Step, max_levels: int = 4096):
         super().__init__()
-        self.steps = steps
+        self.steps, self.max_levels = steps, max_levels
 
     def _fit(self, df: DataFrame) -> Design:
         treated = [(step, column) for step in self.steps for column in step.columns]
@@ -169,7 +170,7 @@ class ColumnTransform(Estimator):
             )
         )
         profiles = defaultdict(list)
-        for row in collect_bounded(summary, MAX_DESIGN_LEVELS + len(treated), "levels; use a Vocabulary instead"):
+        for row in collect_bounded(summary, self.max_levels + len(treated), "levels; use a Vocabulary instead"):
             profiles[row.at].append(row)
         inputs, terms = [], []
         for at, (step, column) in enumerate(treated):

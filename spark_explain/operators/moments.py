@@ -22,8 +22,6 @@ from spark_explain.models.linear import Link
 from spark_explain.plans.bounded import TooLargeError, arrow_bounded, row_keys
 from spark_explain.plans.selection import Group
 
-MAX_WIDTH = 2048
-MAX_MOMENT_ROWS = 4_000_000
 ORIGIN_ROWS = 101
 
 # A row of a moment table sums the rows that have two levels, each given as (category number, level).
@@ -33,13 +31,18 @@ _ANY_LEVEL = (-1, "")
 
 @dataclass(frozen=True)
 class Regression:
-    """A target, on the scale of ``link``, explained by one-hot ``categories`` and by ``numbers``."""
+    """A target, on the scale of ``link``, explained by one-hot ``categories`` and by ``numbers``.
+
+    The fit is dense, so more than ``max_width`` encoded features, or ``max_level_pairs`` sums, are refused.
+    """
 
     categories: Sequence[str]
     numbers: Sequence[str]
     target: str
     link: Link = Link.IDENTITY
     standardize: bool = False
+    max_width: int = 2048
+    max_level_pairs: int = 4_000_000
 
     def measures(self, origin: Sequence[float] | None = None) -> list[Column]:
         """The numbers and, last, the transformed target, each less its ``origin``."""
@@ -106,12 +109,12 @@ class Moments:
     @classmethod
     def from_table(cls, table: DataFrame, regression: Regression, origin: Sequence[float]) -> Moments:
         """Collect a :func:`moment_table`, whose size depends on the levels but not on the rows."""
-        found = arrow_bounded(table, MAX_MOMENT_ROWS, "pairs of levels")
+        found = arrow_bounded(table, regression.max_level_pairs, "pairs of levels")
         seen = sorted(set(row_keys(found, _SECOND)))
         levels = [tuple(level for owner, level in seen if owner == at) for at in range(len(regression.categories))]
         moments = cls(regression, origin, levels, {})
-        if moments.width > MAX_WIDTH:
-            raise TooLargeError(f"More than {MAX_WIDTH} features for a dense fit.")
+        if moments.width > regression.max_width:
+            raise TooLargeError(f"More than {regression.max_width} features for a dense fit.")
         moments.sums.update(moments._matrices(found))
         return moments
 

@@ -3,7 +3,7 @@ import math
 import pytest
 from comparing import assert_rows
 
-from spark_explain.operators import features, vocabulary
+from spark_explain.operators import vocabulary
 from spark_explain.operators.features import ColumnTransform, MeanImpute, OneHot, Ordinal, StandardScale
 from spark_explain.operators.vocabulary import Vocabulary
 from spark_explain.plans import lookup
@@ -33,10 +33,9 @@ def test_constant_and_empty_numbers(frame):
     assert_rows(ColumnTransform(MeanImpute(names)).fit(train).transform(rows), [(1, 0.1, 5, 4), (2, 2.1, None, 2)])
 
 
-def test_a_design_refuses_an_unbounded_category(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_DESIGN_LEVELS", 10)
+def test_a_design_refuses_an_unbounded_category(spark):
     with pytest.raises(TooLargeError):
-        ColumnTransform(OneHot(["id"])).fit(spark.range(100))
+        ColumnTransform(OneHot(["id"]), max_levels=10).fit(spark.range(100))
 
 
 @pytest.mark.parametrize("inline, broadcast", [(1000, 1 << 20), (0, 1 << 20), (0, 0)])
