@@ -22,7 +22,7 @@ from spark_explain.operators.regression_tree import fit_regression_tree
 from spark_explain.operators.ridge import fit_ridge, fit_ridge_cv
 from spark_explain.operators.sampling import Folds, exact_split, hash_split
 from spark_explain.operators.shapley import explain
-from spark_explain.operators.stages import Learner, TransformedTarget
+from spark_explain.operators.stages import EvenBins, Learner, TransformedTarget
 from spark_explain.session import get_session
 from spark_explain.sources.mllib import from_mllib
 
@@ -30,6 +30,7 @@ __all__ = [
     "Background",
     "Boosting",
     "ColumnTransform",
+    "EvenBins",
     "Explanation",
     "Folds",
     "Forest",

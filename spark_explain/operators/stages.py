@@ -2,17 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Sequence
 
-from pyspark.ml import Estimator, Transformer
+import numpy as np
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_explain.functions.columns import col
-from spark_explain.models.base import Model
+from spark_explain.models.base import Input, Model
+from spark_explain.models.linear import Term
+from spark_explain.operators.features import Design
+from spark_explain.operators.growth import Binning
 
 ColumnFunction = Callable[[Column], Column]
 
+# MLlib's trees look for thresholds in a sample of ``maxBins`` squared rows. This is the most whose square fits an INT.
+UNSAMPLED_MAX_BINS = 46_340
+
+
+class EvenBins(Estimator):
+    """Numbers each of the ``columns``, which may have no missing value, by up to ``max_bins`` bins of even size.
+
+    MLlib's trees and its own discretizer find their cuts by sampling, so their results change with the partitioning.
+    These cuts come from exact counts. A tree that is fitted on the ``outputs`` with ``maxBins=UNSAMPLED_MAX_BINS``
+    tries all of them, and is the same in any layout. Past two billion rows, MLlib may overlook a bin with very few.
+    """
+
+    def __init__(self, columns: Sequence[str], max_bins: int = 32):
+        super().__init__()
+        self.columns, self.max_bins = list(columns), max_bins
+        self.outputs = [f"{name}_bin" for name in columns]
+
+    def _fit(self, df: DataFrame) -> PipelineModel:
+        binning = Binning.by_quantiles(df, [Input(name) for name in self.columns], self.max_bins)
+        # A bucket excludes its upper end, and even a constant column needs two buckets.
+        ends = (np.nextafter(cuts, np.inf).tolist() or [sys.float_info.max] for cuts in binning.edges)
+        splits = [[-np.inf, *inner, np.inf] for inner in ends]
+        buckets = Bucketizer(splitsArray=splits, inputCols=self.columns, outputCols=self.outputs)
+        # Buckets are marked as unordered levels. Passing them through makes them plain numbers again.
+        numbers = [Input(name) for name in self.outputs]
+        return PipelineModel([buckets, Design.of(numbers, [Term(item.feature, item) for item in numbers])])
+
 
 class Scorer(Transformer):
     """Adds a fitted ``model``'s prediction, passed through ``inverse`` if that is given.

@@ -20,25 +20,26 @@ from spark_explain.operators.attributions import mean_contributions
 from spark_explain.operators.explanation import Background
 from spark_explain.operators.sampling import IS_TEST, IS_TRAIN, Folds, hash_split
 from spark_explain.operators.shapley import explain
+from spark_explain.operators.stages import UNSAMPLED_MAX_BINS, EvenBins
 from spark_explain.plans.layout import COPIES, cut_lineage, merge_equal_rows, spread
 from spark_explain.recipes import tree_encoding
-from spark_explain.sources.mllib import from_mllib
+from spark_explain.sources.mllib import from_mllib, without_bins
 
 
 def _survival_classifier() -> Pipeline:
+    bins = EvenBins(PASSENGER_FEATURES, max_bins=32)
     return Pipeline(
         stages=[
             tree_encoding(datasets.PASSENGER_CATEGORIES, datasets.PASSENGER_NUMBERS),
-            VectorAssembler(inputCols=list(PASSENGER_FEATURES), outputCol="features"),
-            DecisionTreeClassifier(labelCol="survived", maxDepth=5, seed=SEED),
+            bins,
+            VectorAssembler(inputCols=bins.outputs, outputCol="features"),
+            DecisionTreeClassifier(labelCol="survived", maxDepth=5, maxBins=UNSAMPLED_MAX_BINS, seed=SEED),
         ]
     )
 
 
 def _split_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MLlib samples its thresholds by position, so rows are put into a fixed order to make the fit repeatable."""
-    rows = hash_split(spread(datasets.labelled_passengers(spark, data_dir), KEY), KEY, SEED)
-    return cut_lineage(rows.sortWithinPartitions(KEY))
+    return cut_lineage(hash_split(spread(datasets.labelled_passengers(spark, data_dir), KEY), KEY, SEED))
 
 
 def mllib_classifier_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +68,8 @@ def mllib_permutation_importance(spark: SparkSession, data_dir: str) -> DataFram
 def mllib_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapley importance of an MLlib survival tree on the test rows, against all training rows as background."""
     rows = _split_passengers(spark, data_dir)
-    design, _, tree = _survival_classifier().fit(rows.where(IS_TRAIN)).stages
-    model = from_mllib(spark, tree, design.inputs)
+    design, bins, _, tree = _survival_classifier().fit(rows.where(IS_TRAIN)).stages
+    model = without_bins(from_mllib(spark, tree, design.inputs), bins)
     return mean_contributions(explain(model, rows.where(IS_TEST), [], Background(rows.where(IS_TRAIN))))
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.ml import Model as FittedStage
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     LogisticRegressionModel,
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from spark_explain.functions.columns import col
 from spark_explain.models.base import Input
 from spark_explain.models.linear import LinearModel, Link, Term
-from spark_explain.models.trees import TreeEnsemble
+from spark_explain.models.trees import Tree, TreeEnsemble
 from spark_explain.plans.bounded import collect_bounded
 from spark_explain.plans.layout import new_folder
 from spark_explain.sources.model_tables import MAX_MODEL_ROWS, trees_from_rows
@@ -45,6 +47,17 @@ def from_mllib(spark: SparkSession, model: FittedStage, inputs: Sequence[Input])
     raise TypeError(f"Cannot convert this {type(model).__name__}.")
 
 
+def without_bins(model: TreeEnsemble, bins: PipelineModel) -> TreeEnsemble:
+    """For trees on the outputs of fitted ``EvenBins``, in that order: the same trees on the columns before binning."""
+    tops = [np.nextafter(splits[1:], -np.inf) for splits in bins.stages[0].getSplitsArray()]
+
+    def convert(tree: Tree) -> Tree:
+        thresholds = [tops[at][int(last)] if at >= 0 else 0.0 for at, last in zip(tree.feature, tree.threshold)]
+        return replace(tree, threshold=np.array(thresholds))
+
+    return replace(model, trees=tuple(map(convert, model.trees)))
+
+
 def _linear_model(model: LinearRegressionModel | LogisticRegressionModel, inputs: tuple[Input, ...]) -> LinearModel:
     terms = tuple(Term(item.feature, item) for item in inputs)
     if isinstance(model, LinearRegressionModel):

@@ -20,9 +20,9 @@ from spark_explain.operators.features import ColumnTransform, MeanImpute, OneHot
 from spark_explain.operators.moments import Regression
 from spark_explain.operators.ridge import fit_ridge
 from spark_explain.operators.sampling import Folds
-from spark_explain.operators.stages import Learner, TransformedTarget
+from spark_explain.operators.stages import UNSAMPLED_MAX_BINS, EvenBins, Learner, TransformedTarget
 from spark_explain.queries import mllib_models
-from spark_explain.sources.mllib import from_mllib
+from spark_explain.sources.mllib import from_mllib, without_bins
 
 LEARNERS = {
     "linear": LinearRegression,
@@ -163,3 +163,24 @@ def test_survival_tree_queries(spark, data_dir, read):
     scores = ordered(mllib_models.mllib_cross_validate(spark, data_dir), "fold")
     assert scores.n_test.sum() == len(rows)
     assert scores.train_score.mean() > scores.test_score.mean() > rows.survived.value_counts(normalize=True).max()
+
+
+def test_a_tree_on_even_bins_converts_to_raw_thresholds(spark, frame):
+    x = np.arange(300.0)
+    rows, bins = frame(x=x, constant=0 * x, label=np.sin(x / 40)), EvenBins(["constant", "x"], max_bins=10)
+    assembler = VectorAssembler(inputCols=bins.outputs, outputCol="features")
+    fitted = Pipeline(stages=[bins, assembler, DecisionTreeRegressor(maxBins=UNSAMPLED_MAX_BINS)]).fit(rows)
+    model = without_bins(from_mllib(spark, fitted.stages[-1], [Input("constant"), Input("x")]), fitted.stages[0])
+    on_and_between_cuts = frame(x=np.arange(-10, 310, 0.5), constant=np.ones(640))
+    both = fitted.transform(on_and_between_cuts).select("prediction", model.prediction())
+    np.testing.assert_allclose(*np.array(both.collect()).T, atol=1e-12)
+    assert len(model.edges[1]) == 9
+
+
+def test_the_survival_tree_is_the_same_in_any_layout(spark, data_root, monkeypatch):
+    folder = str(data_root / "sf0.1")
+    spread_out = mllib_models.mllib_classifier_features(spark, folder).toArrow()
+    assert spread_out.num_rows > 40_000
+    for layout in (lambda rows, key: rows, lambda rows, key: rows.repartition(3)):
+        monkeypatch.setattr(mllib_models, "spread", layout)
+        assert_same_table(mllib_models.mllib_classifier_features(spark, folder).toArrow(), spread_out)
