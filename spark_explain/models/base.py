@@ -86,6 +86,17 @@ def require_inputs(df: DataFrame, inputs: Iterable[Input]) -> None:
             raise TypeError(f"Column {item.feature!r} is {types[item.feature].simpleString()}, not a number.")
 
 
+def class_position(label: str, classes: Sequence[str]) -> Column:
+    """The position of a row's label among ``classes`` as a DOUBLE: -1 if it is none of them, and null if it is null.
+
+    A label that is no class by its text is matched by its value, so that ``1``, ``1.0`` and ``true`` are all ``"1"``.
+    """
+    names, value = literal(list(classes)), quote(label)
+    by_text = f"nullif(array_position({names}, string({value})), 0)"
+    by_value = f"array_position(try_cast({names} AS array<double>), try_cast({value} AS double))"
+    return F.expr(f"IF({value} IS NULL, NULL, coalesce({by_text}, {by_value}, 0) - 1D)")
+
+
 class Model(ABC):
     """A fitted model. A classifier lists its ``classes``; a binary one outputs the second's probability."""
 
@@ -163,16 +174,24 @@ class Model(ABC):
 
 @dataclass(frozen=True, eq=False)
 class PredictionFunction(Model):
-    """Any NumPy function as a model. It is only ever called, never looked into."""
+    """Any NumPy function as a model. It is only ever called, never looked into.
+
+    ``outputs`` is needed only if their number does not follow from the classes, as with a softmax over two.
+    """
 
     inputs: tuple[Input, ...]
     function: Callable[[Columns], np.ndarray]
     classes: tuple[str, ...] = ()
+    outputs: int | None = None
+
+    @property
+    def n_outputs(self) -> int:
+        return self.outputs or super().n_outputs
 
     @classmethod
     def of(cls, model: Model) -> PredictionFunction:
         """A model seen only through its predictions."""
-        return cls(model.inputs, model.predict, model.classes)
+        return cls(model.inputs, model.predict, model.classes, model.n_outputs)
 
     @classmethod
     def from_matrix_function(
@@ -183,7 +202,8 @@ class PredictionFunction(Model):
         def on_columns(columns: Columns) -> np.ndarray:
             matrix = np.stack(np.broadcast_arrays(*columns), axis=-1)
             output = np.asarray(function(matrix.reshape(-1, len(columns))), dtype=float)
-            return output.T.reshape(-1, *matrix.shape[:-1])
+            by_output = output.T.reshape(-1, *matrix.shape[:-1])
+            return by_output[-1:] if len(classes) == 2 else by_output
 
         return cls(tuple(inputs), on_columns, tuple(classes))
 

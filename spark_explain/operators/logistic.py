@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_explain.functions.columns import col, finite_or_null
-from spark_explain.models.base import Input, require_inputs
+from spark_explain.models.base import Input, class_position, require_inputs
 from spark_explain.models.linear import LinearModel, Link, Term, sigmoid, softmax
 from spark_explain.plans.batches import Columns
 from spark_explain.plans.blocks import Block, RowBlocks
 from spark_explain.plans.bounded import collect_bounded
 
-MAX_CLASSES = 256
 MAX_PASSES = 60
 STEP_TOLERANCE = 1e-5
 START_TOLERANCE = 0.1
@@ -30,10 +29,10 @@ CHUNK_CELLS = 1 << 17
 MIN_CHUNK_ROWS = 256
 
 
-def class_counts(df: DataFrame, label: str) -> dict[str, int]:
-    """The rows of each non-null class, in sorted order."""
+def class_counts(df: DataFrame, label: str, max_classes: int = 256) -> dict[str, int]:
+    """The rows of each non-null class, in sorted order. More than ``max_classes`` are refused."""
     counts = df.where(col(label).isNotNull()).groupBy(col(label).cast("string")).count()
-    return dict(sorted(collect_bounded(counts, MAX_CLASSES, "classes")))
+    return dict(sorted(collect_bounded(counts, max_classes, "classes")))
 
 
 def _loss_terms(design: np.ndarray, labels: np.ndarray, trains: np.ndarray, theta: np.ndarray, binary: bool) -> Block:
@@ -58,18 +57,24 @@ class LogisticRows:
     """Cached rows on which one model is fitted for each condition in ``trains_on``. A context manager."""
 
     def __init__(
-        self, df: DataFrame, numbers: Sequence[str], label: str, classes: Sequence[str], trains_on: Sequence[Column]
+        self,
+        df: DataFrame,
+        numbers: Sequence[str],
+        label: str,
+        classes: Sequence[str],
+        trains_on: Sequence[Column],
+        max_passes: int = MAX_PASSES,
     ):
         require_inputs(df, map(Input, numbers))
-        self.numbers, self.classes, width = list(numbers), tuple(classes), len(numbers)
+        self.numbers, self.classes, self.max_passes, width = list(numbers), tuple(classes), max_passes, len(numbers)
 
         def prepare(columns: Columns) -> Block:
-            values, labels = np.array(columns[:width]), columns[width].astype(int)
-            if np.isnan(values).any() or (labels < 0).any():
+            values, labels = np.array(columns[:width]), columns[width]
+            if np.isnan(values).any() or not (labels >= 0).all():
                 raise ValueError("A row has a missing number or an unlisted class.")
-            return values, labels, np.array(columns[width + 1 :])
+            return values, labels.astype(int), np.array(columns[width + 1 :])
 
-        arguments = [*map(finite_or_null, numbers), Input(label, self.classes).column(), *trains_on]
+        arguments = [*map(finite_or_null, numbers), class_position(label, self.classes), *trains_on]
         self._blocks = RowBlocks(df, arguments, prepare)
 
     def __enter__(self) -> LogisticRows:
@@ -150,7 +155,7 @@ class LogisticRows:
             parts = [_loss_terms(design[:, at], labels[at], trains[: len(theta), at], theta, binary) for at in chunks]
             return [sum(terms) for terms in zip(*parts)]
 
-        for _ in range(MAX_PASSES):
+        for _ in range(self.max_passes):
             losses, gradients, hessians = self._blocks.total(sums)
             losses += (penalties * theta * theta).sum(axis=(1, 2)) / 2
             for at, (loss, penalty) in enumerate(zip(losses, penalties)):
@@ -165,7 +170,7 @@ class LogisticRows:
                 best[at] = loss
             if np.abs(step).max() < tolerance:
                 return theta
-        raise ArithmeticError(f"The fit did not converge in {MAX_PASSES} passes.")
+        raise ArithmeticError(f"The fit did not converge in {self.max_passes} passes.")
 
     def hits(self, models: Sequence[LinearModel]) -> np.ndarray:
         """Row counts by model, side (held out, training), true class and whether it is predicted."""
@@ -183,18 +188,30 @@ class LogisticRows:
 
 
 def fit_logistic(
-    df: DataFrame, numbers: Sequence[str], label: str, classes: Sequence[str], standardize: bool = True, c: float = 1.0
+    df: DataFrame,
+    numbers: Sequence[str],
+    label: str,
+    classes: Sequence[str],
+    standardize: bool = True,
+    c: float = 1.0,
+    max_passes: int = MAX_PASSES,
 ) -> LinearModel:
     """Model the log-odds of the second of two ``classes``."""
     if len(classes) != 2:
         raise ValueError("A logistic model has two classes; fit_softmax takes any number.")
-    with LogisticRows(df, numbers, label, classes, [F.lit(True)]) as rows:
+    with LogisticRows(df, numbers, label, classes, [F.lit(True)], max_passes) as rows:
         return rows.fit(Link.LOGIT, standardize, c)[0]
 
 
 def fit_softmax(
-    df: DataFrame, numbers: Sequence[str], label: str, classes: Sequence[str], standardize: bool = False, c: float = 1.0
+    df: DataFrame,
+    numbers: Sequence[str],
+    label: str,
+    classes: Sequence[str],
+    standardize: bool = False,
+    c: float = 1.0,
+    max_passes: int = MAX_PASSES,
 ) -> LinearModel:
     """Model any number of classes, each with weights of its own. The intercepts sum to 0."""
-    with LogisticRows(df, numbers, label, classes, [F.lit(True)]) as rows:
+    with LogisticRows(df, numbers, label, classes, [F.lit(True)], max_passes) as rows:
         return rows.fit(Link.SOFTMAX, standardize, c)[0]

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_explain.functions import keyed
-from spark_explain.functions.columns import col, cols, first_match
+from spark_explain.functions.columns import col, cols, finite_or_null, first_match
 from spark_explain.functions.metrics import varies
-from spark_explain.models.base import Input, Model, require_inputs
+from spark_explain.models.base import Model, class_position, require_inputs
 from spark_explain.models.linear import LinearModel
 from spark_explain.plans.batches import Columns, to_arrays
 from spark_explain.plans.bounded import collect_bounded
@@ -29,7 +29,6 @@ from spark_explain.plans.layout import shuffle_partitions
 BUCKET_ROWS = 2048
 ENOUGH_BUCKETS = 8
 MAX_BUCKET_CELLS = 1 << 22
-MAX_STRATA = 10_000
 
 _BUCKET_SCHEMA = "side string, feature string, repeat_no long, n long, loss double, rise double"
 
@@ -64,20 +63,22 @@ def permutation_importance(
     repeats: int = 5,
     seed: int = 0,
     by: str | None = None,
+    max_groups: int = 10_000,
 ) -> DataFrame:
     """One ``(feature, repeat_no, n_rows, baseline, importance)`` per feature and repeat.
 
-    With ``by``, such as a split, each of its few groups is shuffled and scored on its own. R-squared is
-    null if the target is constant.
+    With ``by``, such as a split, each of up to ``max_groups`` groups is shuffled and scored on its own. Rows with a
+    missing target take no part, and a label that is no class of the model is refused. R-squared is null if the
+    target is constant.
     """
     require_inputs(df, model.inputs)
     rows = df.select(
         (col(by) if by else F.lit(0)).cast("string").alias("side"),
         keyed.hash64(key, f"shuffle/{seed}").alias("draw"),
-        (col(target).cast("double") if metric == Metric.R2 else Input(target, model.classes).column()).alias("truth"),
+        (finite_or_null(target) if metric == Metric.R2 else class_position(target, model.classes)).alias("truth"),
         *(value.alias(f"input_{at}") for at, value in enumerate(model.input_columns())),
-    )
-    sides, features = _measure_sides(rows, metric), model.features
+    ).where("truth IS NOT NULL")
+    sides, features = _measure_sides(rows, metric, max_groups * max(len(model.classes), 1)), model.features
 
     def score_bucket(bucket: pa.Table) -> pa.Table:
         side, size = bucket["side"][0].as_py(), len(features) * repeats
@@ -123,13 +124,17 @@ def _bucket_count(n_rows: int, shuffles: int) -> int:
     return min(1 + n_rows // BUCKET_ROWS, ENOUGH_BUCKETS * math.ceil(n_rows / (ENOUGH_BUCKETS * largest)))
 
 
-def _measure_sides(rows: DataFrame, metric: Metric) -> dict[str, _Side]:
+def _measure_sides(rows: DataFrame, metric: Metric, max_strata: int) -> dict[str, _Side]:
     """One aggregate that turns the metric into a weight for each row."""
     stratum = col("truth") if metric == Metric.BALANCED_ACCURACY else F.lit(None).cast("double")
     scale = F.when(varies("truth"), F.var_pop("truth")).otherwise(np.nan) if metric == Metric.R2 else F.lit(1.0)
-    summary = rows.groupBy("side", stratum.alias("stratum")).agg(F.count("*").alias("n"), scale.alias("scale"))
+    summary = rows.groupBy("side", stratum.alias("stratum")).agg(
+        F.count("*").alias("n"), scale.alias("scale"), F.min("truth").alias("least")
+    )
     strata = defaultdict(list)
-    for row in collect_bounded(summary, MAX_STRATA, "groups and classes"):
+    for row in collect_bounded(summary, max_strata, "groups and classes"):
+        if metric != Metric.R2 and row.least < 0:
+            raise ValueError("Some labels are no class of the model; leave their rows out, or set them to null.")
         strata[row.side].append(row)
     return {
         side: _Side(sum(row.n for row in own), {row.stratum: 1 / (row.n * row.scale * len(own)) for row in own})
