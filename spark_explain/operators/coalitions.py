@@ -19,9 +19,10 @@ Predict = Callable[[Columns], np.ndarray]
 Coefficients = Mapping[int, np.ndarray]
 
 CHUNK_CELLS = 1 << 15
-PILOT_ROWS = 100
 PILOT_ORDERS = 24
 MIN_ORDERS = 2
+# All rows share their orders, so one unlucky draw does not average out. This many times the expected need is drawn.
+SAFETY = 2
 
 
 def memberships(players: int) -> np.ndarray:
@@ -69,28 +70,27 @@ class Game:
         pairs = zip(coefficients.values(), self.worths(columns, coefficients))
         return sum(np.multiply.outer(factors, worth) for factors, worth in pairs)
 
-    def exact_coefficients(self) -> Coefficients:
-        """Every coalition, with the factors by which its worth enters each feature's value."""
-        return dict(enumerate(shapley_matrix(len(self.background))))
-
     def sampled_coefficients(self, tolerance: float, seed: int) -> Coefficients:
         """Coalitions along random feature orders, each also reversed, which is exact up to pairwise interactions.
 
-        A pilot on background rows decides how many orders bring the relative error under ``tolerance``.
-        Whatever their number, a row's values add up to its prediction minus the base value.
+        A pilot explains all the weighted background rows, to see how many orders bring the relative error under
+        ``tolerance``. Whatever their number, a row's values add up to its prediction minus the base value.
         """
         random, width = np.random.default_rng(seed), len(self.background)
         orders = [random.permutation(width).tolist() for _ in range(PILOT_ORDERS)]
-        pilot = [column[:PILOT_ROWS] for column in self.background]
-        estimates = np.array([self.contributions(pilot, _order_coefficients([order])) for order in orders])
-        variance, size = estimates.var(axis=0, ddof=1).mean(), np.square(estimates.mean(axis=0)).mean()
-        needed = max(MIN_ORDERS, math.ceil(variance / (tolerance**2 * size)) if size else 0)
-        if width <= 20 and needed * 2 * width >= 1 << width:
-            return self.exact_coefficients()
+        estimates = np.array([self.contributions(self.background, _order_coefficients([order])) for order in orders])
+        variance = (estimates.var(axis=0, ddof=1) @ self.weights).sum()
+        size = (np.square(estimates.mean(axis=0)) @ self.weights).sum()
+        needed = max(MIN_ORDERS, math.ceil(SAFETY * variance / (tolerance**2 * size)) if size else 0)
         orders += [random.permutation(width).tolist() for _ in range(needed - len(orders))]
         return _order_coefficients(orders[:needed])
 
 
+def exact_coefficients(players: int) -> Coefficients:
+    """Every coalition, with the factors by which its worth enters each feature's value."""
+    return dict(enumerate(shapley_matrix(players)))
+
+
 def _order_coefficients(orders: Sequence[list[int]]) -> Coefficients:
     """The mean gain in worth as each feature joins those before it, in each order and its reverse."""
     coefficients = defaultdict(lambda: np.zeros(len(orders[0])))

@@ -10,12 +10,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spark_explain.functions import sql
+from spark_explain.functions import keyed, sql
 from spark_explain.functions.columns import col, cols, snap
 from spark_explain.models.base import Model, require_inputs
 from spark_explain.operators.sampling import BACKGROUND_ROWS, keyed_sample
 from spark_explain.plans.batches import Columns, doubles, select_arguments, to_arrays
-from spark_explain.plans.bounded import arrow_bounded
+from spark_explain.plans.bounded import arrow_if_small
 from spark_explain.plans.layout import cut_lineage
 
 MAX_LOCAL_BACKGROUND = 2000
@@ -63,14 +63,35 @@ class Background:
             raise ValueError("The background has no rows.")
         return list(np.array(rows, dtype=float).T.copy()) if len(rows) <= MAX_LOCAL_BACKGROUND else None
 
-    def bounded(self, model: Model) -> Columns:
-        """Likewise, with equal rows merged if need be; refuses a background that is large even then."""
+    def merged(self, model: Model) -> DataFrame:
+        """Each distinct combination of inputs once, as ``value_0`` and so on, with its total ``weight``. Stored."""
+        values = value_names(len(model.inputs))
+        rows = self.rows.select(*self.arguments(model)).toDF(*values, "weight")
+        return cut_lineage(rows.groupBy(*values).agg(F.sum("weight").alias("weight")).where("weight > 0"))
+
+    def reduced(self, model: Model) -> Columns | DataFrame:
+        """The :meth:`arguments` as arrays if few rows are distinct, and otherwise the :meth:`merged` table."""
         if (few := self.if_small(model)) is not None:
             return few
-        rows = select_arguments(self.rows, self.arguments(model))
-        merged = rows.groupBy(*rows.columns[:-1]).sum(rows.columns[-1])
-        what = "distinct background rows for this model; pass a sample"
-        return to_arrays(arrow_bounded(merged, MAX_LOCAL_BACKGROUND, what).columns)
+        merged = self.merged(model)
+        table = arrow_if_small(merged, MAX_LOCAL_BACKGROUND)
+        return merged if table is None else to_arrays(table.columns)
+
+
+def value_names(width: int) -> list[str]:
+    """The column of each feature's input."""
+    return [f"value_{at}" for at in range(width)]
+
+
+def weighted_sample(merged: DataFrame, size: int) -> Columns:
+    """Up to ``size`` rows of a :meth:`Background.merged`, weighted so that they stand for all without bias.
+
+    This is the priority sampling of Duffield et al. (Journal of the ACM, 2007), drawn by the rows' values.
+    """
+    priority = col("weight") / keyed.uniform(F.struct(*merged.columns[:-1]), "background")
+    top = merged.withColumn("priority", priority).orderBy(F.desc("priority")).limit(size + 1).toArrow()
+    *values, weights, priorities = to_arrays(top.columns)
+    return [*(column[:size] for column in values), np.maximum(weights[:size], priorities[size:].sum())]
 
 
 @dataclass(frozen=True)
@@ -100,7 +121,7 @@ class Explanation:
     @property
     def values(self) -> list[str]:
         """The column of each feature's input."""
-        return [f"value_{at}" for at in range(len(self.features))]
+        return value_names(len(self.features))
 
     def output(self) -> Column:
         """The explained output, rebuilt from its parts."""

@@ -8,34 +8,60 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-
-from spark_explain.models.base import Input, Model, require_inputs
-from spark_explain.operators.coalitions import Game, Predict, shapley_matrix
-from spark_explain.operators.explanation import Background, Explanation, Method
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spark_explain.functions import sql
+from spark_explain.functions.columns import col, cols
+from spark_explain.models.base import Model, class_position, require_inputs
+from spark_explain.operators.coalitions import Game, Predict, exact_coefficients, shapley_matrix
+from spark_explain.operators.explanation import Background, Explanation, Method, value_names
+from spark_explain.operators.large_background import COALITION, with_worths
 from spark_explain.operators.shapley import choose_method
 from spark_explain.plans.batches import Columns, NewRows, expand_batches, sum_batches
 from spark_explain.plans.bounded import local_frame
+from spark_explain.plans.layout import COPIES, cut_lineage, merge_equal_rows
+from spark_explain.plans.lookup import lookup
 
 SMALLEST_MEAN_PROBABILITY = 1e-15
 
+_CLASS = "_class"
+
+# A number for rows, given their inputs and the position of their class.
+ClassOutput = Callable[[Columns, int], np.ndarray]
+
 
-def _class_games(model: Model, background: Background, output: Callable[[Columns, int], np.ndarray]) -> list[Game]:
-    """For each class, a game on the model's ``output`` for that class."""
+def _labelled(model: Model, df: DataFrame, label: str, keep: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
+    """The rows that have a class, and the names of their inputs followed by that of the class's position."""
     choose_method(model, has_background=True, demanded=Method.EXACT)
-    *others, weights = background.bounded(model)
+    require_inputs(df, model.inputs)
+    arguments = [*value_names(len(model.inputs)), _CLASS]
+    rows = df.select(*cols(keep), *model.input_columns(), class_position(label, model.classes)).toDF(*keep, *arguments)
+    labelled = rows.where(col(_CLASS) >= 0)
+    if labelled.isEmpty() and not rows.where(col(_CLASS) < 0).isEmpty():
+        raise ValueError(f"No label in {label!r} is one of the model's classes.")
+    return labelled, arguments
+
+
+def _class_games(model: Model, others: Columns, output: ClassOutput) -> list[Game]:
+    """For each class, a game on the model's ``output`` for that class, against a small background."""
 
     def of_class(label: int) -> Predict:
         return lambda columns: output(columns, label)[None]
 
-    return [Game(of_class(label), others, weights) for label in range(len(model.classes))]
+    return [Game(of_class(label), others[:-1], others[-1]) for label in range(len(model.classes))]
 
 
-def _labelled(model: Model, df: DataFrame, label: str) -> tuple[DataFrame, list[Column]]:
-    """The rows that have a class, and as arguments the inputs followed by the position of that class."""
-    require_inputs(df, model.inputs)
-    position = Input(label, model.classes).column()
-    return df.where(position >= 0), [*model.input_columns(), position]
+def _own_worths(model: Model, rows: DataFrame, others: DataFrame, output: ClassOutput) -> DataFrame:
+    """Against a large background: each kind of row with every coalition's ``worth`` for the row's own class."""
+    by_class = [f"worth_{at}" for at in range(len(model.classes))]
+
+    def each_class(columns: Columns) -> np.ndarray:
+        return np.array([output(columns, at) for at in range(len(by_class))])
+
+    kinds = cut_lineage(merge_equal_rows(rows, rows.columns))
+    worths = with_worths(kinds, others, range(1 << len(model.inputs)), each_class, by_class)
+    return worths.withColumn("worth", F.array(*by_class)[col(_CLASS).cast("int")])
 
 
 def _by_class(games: Sequence[Game], arguments: Columns) -> Iterator[tuple[Game, np.ndarray, Columns]]:
@@ -48,37 +74,52 @@ def _by_class(games: Sequence[Game], arguments: Columns) -> Iterator[tuple[Game,
 
 def explain_loss(model: Model, df: DataFrame, keep: Sequence[str], label: str, background: Background) -> Explanation:
     """Explain each row's log loss; a negative contribution helps the prediction."""
-    games = _class_games(model, background, model.log_loss)
-
-    def explain_batch(arguments: Columns) -> Iterator[NewRows]:
-        for game, rows, columns in _by_class(games, arguments):
-            phi = game.contributions(columns, game.exact_coefficients())[:, 0]
-            yield rows, [np.full(len(rows), game.base_values()[0]), *phi, *columns]
-
-    labelled, arguments = _labelled(model, df, label)
-    frame = expand_batches(labelled, keep, arguments, explain_batch, Explanation.schema(len(model.inputs)))
+    (rows, arguments), width = _labelled(model, df, label, keep), len(model.inputs)
+    others = background.reduced(model)
+    if isinstance(others, DataFrame):
+        factors, worth = F.expr(sql.literal(shapley_matrix(width)))[col(COALITION)], col("worth")
+        sums = {"base_value": F.sum(F.when(col(COALITION) == 0, worth))}
+        sums |= {f"phi_{at}": F.sum(worth * factors[at]) for at in range(width)}
+        by_kind = _own_worths(model, rows.select(*arguments), others, model.log_loss).groupBy(*arguments)
+        found = cut_lineage(by_kind.agg(*(total.alias(name) for name, total in sums.items())))
+        frame = lookup(rows, found, arguments).select(*cols(keep), *sums, *arguments[:-1])
+        return Explanation(frame, list(keep), model.features, Method.EXACT)
+    games = _class_games(model, others, model.log_loss)
+
+    def explain_batch(batch: Columns) -> Iterator[NewRows]:
+        for game, positions, columns in _by_class(games, batch):
+            phi = game.contributions(columns, exact_coefficients(width))[:, 0]
+            yield positions, [np.full(len(positions), game.base_values()[0]), *phi, *columns]
+
+    frame = expand_batches(rows, keep, arguments, explain_batch, Explanation.schema(width))
     return Explanation(frame, list(keep), model.features, Method.EXACT)
 
 
 def sage_importance(model: Model, df: DataFrame, label: str, background: Background) -> DataFrame:
-    """Each feature's Shapley share of the log loss that the model removes (Covert et al., NeurIPS 2020).
-
-    One scan sums the loss of every feature set.
-    """
-    games = _class_games(model, background, model.probability)
-    coalitions = range(1 << len(model.inputs))
-
-    def loss_sums(arguments: Columns) -> np.ndarray:
-        sums = np.zeros(1 + len(coalitions))
-        for game, rows, columns in _by_class(games, arguments):
-            means = (np.maximum(mean, SMALLEST_MEAN_PROBABILITY) for mean in game.worths(columns, coalitions))
-            sums += [len(rows), *(-np.log(mean).sum() for mean in means)]
-        return sums
-
-    n_rows, *sums = sum_batches(*_labelled(model, df, label), loss_sums, [1 + len(coalitions)])
+    """Each feature's Shapley share of the log loss that the model removes (Covert et al., NeurIPS 2020)."""
+    n_rows, *sums = _loss_sums(model, _labelled(model, df, label)[0], background.reduced(model))
     if not n_rows:
         raise ValueError("No row has one of the model's classes.")
     losses = np.array(sums) / n_rows
     importances = -losses @ shapley_matrix(len(model.inputs))
     rows = [(feature, value, losses[0], losses[-1]) for feature, value in zip(model.features, importances)]
     return local_frame(df.sparkSession, rows, "feature string, importance double, base_loss double, model_loss double")
+
+
+def _loss_sums(model: Model, rows: DataFrame, others: Columns | DataFrame) -> Sequence[float]:
+    """The number of rows, and then the summed loss of every feature set. A small background takes one scan."""
+    if isinstance(others, DataFrame):
+        loss = -F.log(F.greatest("worth", F.lit(SMALLEST_MEAN_PROBABILITY)))
+        by_coalition = _own_worths(model, rows, others, model.probability).groupBy(COALITION)
+        found = sorted(by_coalition.agg(F.sum(COPIES), F.sum(col(COPIES) * loss)).collect())
+        return [found[0][1] if found else 0, *(total for *_, total in found)]
+    games, coalitions = _class_games(model, others, model.probability), range(1 << len(model.inputs))
+
+    def sum_batch(arguments: Columns) -> np.ndarray:
+        sums = np.zeros(1 + len(coalitions))
+        for game, positions, columns in _by_class(games, arguments):
+            means = (np.maximum(mean, SMALLEST_MEAN_PROBABILITY) for mean in game.worths(columns, coalitions))
+            sums += [len(positions), *(-np.log(mean).sum() for mean in means)]
+        return sums
+
+    return sum_batches(rows, rows.columns, sum_batch, [1 + len(coalitions)])

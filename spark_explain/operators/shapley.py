@@ -1,7 +1,7 @@
 """Shapley values for every row of a table: how much each feature moves its prediction from the base value.
 
-The background is reduced to something model-sized first. Explaining is then a map over the rows, with no
-shuffle and no join against the background.
+Wherever it can be, the background is first reduced to something model-sized. Explaining is then a map over the
+rows, with no shuffle. Only a black box, or a tree with very long paths, meets a large background on the cluster.
 """
 
 from __future__ import annotations
@@ -15,32 +15,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_explain.functions import sql
-from spark_explain.functions.columns import ColumnOrName, cols
+from spark_explain.functions.columns import ColumnOrName, col, cols
 from spark_explain.models.base import Model, require_inputs
 from spark_explain.models.linear import LinearModel
 from spark_explain.models.trees import TreeEnsemble
-from spark_explain.operators.coalitions import Coefficients, Game
-from spark_explain.operators.explanation import Background, Explanation, Method
-from spark_explain.operators.tree_shapley import PatternCounts, leaf_groups, tree_contributions
+from spark_explain.operators.coalitions import Coefficients, Game, exact_coefficients
+from spark_explain.operators.explanation import Background, Explanation, Method, value_names, weighted_sample
+from spark_explain.operators.large_background import COALITION, tiled_means, with_worths
+from spark_explain.operators.tree_shapley import PatternCounts, TreeTables, leaf_groups
 from spark_explain.plans.batches import Columns, NewRows, expand_batches, sum_batches
-from spark_explain.plans.layout import COPIES, merge_equal_rows
+from spark_explain.plans.layout import COPIES, cut_lineage, merge_equal_rows
+from spark_explain.plans.lookup import lookup
 
 MAX_EXACT_FEATURES = 12
 # The counts that travel with the tasks of one pass. A larger ensemble takes several passes.
 MAX_PATTERN_COUNTS = 16_000_000
+# So many rows stand for a large background in deciding how many feature orders to sample.
+PILOT_ROWS = 500
 
 
 class RefusedError(ValueError):
     """The method asked for does not fit the model or background. No other is used in its place."""
 
 
-def choose_method(model: Model, has_background: bool, demanded: Method | None = None) -> Method:
+def choose_method(
+    model: Model, has_background: bool, demanded: Method | None = None, max_exact_features: int = MAX_EXACT_FEATURES
+) -> Method:
     """The cheapest method that fits, or the one ``demanded`` if it does."""
     fits = {
         Method.LINEAR: has_background and isinstance(model, LinearModel),
         Method.INTERVENTIONAL: has_background and isinstance(model, TreeEnsemble),
         Method.TREE_PATH: not has_background and isinstance(model, TreeEnsemble),
-        Method.EXACT: has_background and len(model.inputs) <= MAX_EXACT_FEATURES,
+        Method.EXACT: has_background and len(model.inputs) <= max_exact_features,
         Method.SAMPLED: has_background,
     }
     possible = [method for method, fitting in fits.items() if fitting]
@@ -60,23 +66,30 @@ def explain(
     method: Method | None = None,
     tolerance: float = 0.015,
     seed: int = 0,
+    max_exact_features: int = MAX_EXACT_FEATURES,
 ) -> Explanation:
     """Explain every row of ``df`` by the method that :func:`choose_method` names.
 
     The linear method explains the score, before the link; all others explain the prediction. The sampled
-    method aims at a relative root-mean-square error of ``tolerance``.
+    method keeps the relative root-mean-square error, on rows like the background's, under ``tolerance``. The exact
+    one doubles its work with every feature, and so takes no more than ``max_exact_features``.
     """
-    method = choose_method(model, background is not None, method)
+    method = choose_method(model, background is not None, method, max_exact_features)
     require_inputs(df, model.inputs)
     if method == Method.LINEAR:
         effects = [[model.effect_sql(item, at) for item in model.inputs] for at in range(model.n_outputs)]
         return _explain_sum(model, df, keep, background, {item.feature: item.sql() for item in model.inputs}, effects)
     if method in (Method.INTERVENTIONAL, Method.TREE_PATH):
         return _explain_trees(model, df, keep, background, method)
-    *others, weights = background.bounded(model)
-    game = Game(model.predict, others, weights)
-    coefficients = game.exact_coefficients() if method == Method.EXACT else game.sampled_coefficients(tolerance, seed)
-    return _explain_game(model, df, keep, game, coefficients, method)
+    others = background.reduced(model)
+    is_large = isinstance(others, DataFrame)
+    if method == Method.EXACT:
+        coefficients = exact_coefficients(len(model.inputs))
+    else:
+        *pilot, weights = weighted_sample(others, PILOT_ROWS) if is_large else others
+        coefficients = Game(model.predict, pilot, weights).sampled_coefficients(tolerance, seed)
+    frame = (_play_on_cluster if is_large else _play_in_tasks)(model, df, keep, others, coefficients)
+    return Explanation(frame, _identifying(model, keep), model.features, method)
 
 
 def explain_distinct(
@@ -117,18 +130,30 @@ def _explain_sum(
         [sql.literal(intercept + own.sum()), *(f"{effect} - {sql.literal(mean)}" for effect, mean in zip(row, own))]
         for intercept, row, own in zip(model.intercepts, effects, means)
     ]
-    names, kept = ["base_value", *(f"phi_{at}" for at in range(len(values)))], list(keep)
+    parts = [*_each_output(model, by_output), *(f"{value} AS value_{at}" for at, value in enumerate(values.values()))]
+    frame = df.select(*cols(keep), *map(F.expr, parts))
+    return Explanation(frame, _identifying(model, keep), list(values), Method.LINEAR)
+
+
+def _identifying(model: Model, keep: Sequence[str]) -> list[str]:
+    return [*keep, "outcome"] if model.n_outputs > 1 else list(keep)
+
+
+def _each_output(model: Model, by_output: Sequence[Sequence[str]]) -> list[str]:
+    """SQL that names each output's base value and contributions, with a row per ``outcome`` if there are several."""
+    names = ["base_value", *(f"phi_{at}" for at in range(len(by_output[0]) - 1))]
     if len(by_output) == 1:
-        parts = [f"{part} AS {name}" for part, name in zip(by_output[0], names)]
-    else:
-        rows = ((sql.literal(outcome), *own) for outcome, own in zip(model.classes, by_output))
-        parts, kept = [sql.stack(rows, ["outcome", *names])], [*keep, "outcome"]
-    parts += [f"{value} AS value_{at}" for at, value in enumerate(values.values())]
-    return Explanation(df.select(*cols(keep), *map(F.expr, parts)), kept, list(values), Method.LINEAR)
+        return [f"{part} AS {name}" for part, name in zip(by_output[0], names)]
+    rows = ((sql.literal(outcome), *own) for outcome, own in zip(model.classes, by_output))
+    return [sql.stack(rows, ["outcome", *names])]
+
+
+def _with_values(model: Model, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return df.select(*cols(keep), *model.input_columns()).toDF(*keep, *value_names(len(model.inputs)))
 
 
 def _tree_passes(model: TreeEnsemble, background: Background | None) -> Iterator[tuple[TreeEnsemble, PatternCounts]]:
-    """The trees of each pass, with their counts of the background.
+    """The trees of each pass, with their counts of the background; no pass if a tree's patterns are too many to count.
 
     A small background travels with the tasks. A large one is counted on the cluster, for as many trees at a time
     as ``MAX_PATTERN_COUNTS`` allows.
@@ -137,10 +162,8 @@ def _tree_passes(model: TreeEnsemble, background: Background | None) -> Iterator
         yield model, lambda _, patterns: patterns.training_counts()
     elif (few := background.if_small(model)) is not None:
         yield model, _count_in_tasks(model, few)
-    elif parts := _countable_parts(model):
-        yield from ((part, _count_on_cluster(part, background)) for part in parts)
     else:
-        yield model, _count_in_tasks(model, background.bounded(model))
+        yield from ((part, _count_on_cluster(part, background)) for part in _countable_parts(model))
 
 
 def _countable_parts(model: TreeEnsemble) -> list[TreeEnsemble]:
@@ -184,28 +207,41 @@ def _explain_trees(
         if explanation is not None:
             df, arguments = explanation.stored().frame, [*explanation.values, "base_value", *explanation.phi]
         explanation = Explanation(_add_trees(part, counts, df, keep, arguments), list(keep), model.features, method)
-    return explanation
+    return explanation or Explanation(_trees_in_tiles(model, df, keep, background), list(keep), model.features, method)
+
+
+def _trees_in_tiles(model: TreeEnsemble, df: DataFrame, keep: Sequence[str], background: Background) -> DataFrame:
+    """Shapley values are also means over the background, so its blocks can be explained against one by one."""
+    rows, values = _with_values(model, df, keep), value_names(len(model.inputs))
+    names, one_group = ["base_value", *(f"phi_{at}" for at in range(len(values)))], F.lit(0).alias("_group")
+
+    def means(_: int, own: Columns, others: Columns, weights: np.ndarray) -> list[np.ndarray]:
+        base, phi = TreeTables(model, _count_in_tasks(model, [*others, weights])).contributions(own)
+        return [np.full(len(own[0]), base), *phi]
+
+    found = tiled_means(rows.select(one_group, *values), background.merged(model).select(one_group, "*"), means, names)
+    return lookup(rows, found, values).select(*cols(keep), *names, *values)
 
 
 def _add_trees(
     model: TreeEnsemble, counts: PatternCounts, df: DataFrame, keep: Sequence[str], arguments: Sequence[ColumnOrName]
 ) -> DataFrame:
     """``arguments`` are the inputs and, after the first pass, the base value and contributions so far."""
-    width = len(model.inputs)
+    width, tables = len(model.inputs), TreeTables(model, counts)
 
     def explain_batch(batch: Columns) -> Iterator[NewRows]:
         columns, earlier = batch[:width], batch[width:]
-        base, phi = tree_contributions(model, columns, counts)
+        base, phi = tables.contributions(columns)
         own = [np.full(len(columns[0]), base), *phi]
         yield None, [*(map(np.add, own, earlier) if earlier else own), *columns]
 
     return expand_batches(df, keep, arguments, explain_batch, Explanation.schema(width))
 
 
-def _explain_game(
-    model: Model, df: DataFrame, keep: Sequence[str], game: Game, coefficients: Coefficients, method: Method
-) -> Explanation:
-    by_class = model.n_outputs > 1
+def _play_in_tasks(
+    model: Model, df: DataFrame, keep: Sequence[str], others: Columns, coefficients: Coefficients
+) -> DataFrame:
+    game, by_class = Game(model.predict, others[:-1], others[-1]), model.n_outputs > 1
 
     def explain_batch(columns: Columns) -> Iterator[NewRows]:
         phi, size = game.contributions(columns, coefficients), len(columns[0])
@@ -214,5 +250,22 @@ def _explain_game(
             yield None, [*outcome, np.full(size, base), *phi[:, at], *columns]
 
     schema = ("outcome string, " if by_class else "") + Explanation.schema(len(model.inputs))
-    frame = expand_batches(df, keep, model.input_columns(), explain_batch, schema)
-    return Explanation(frame, [*keep, "outcome"] if by_class else list(keep), model.features, method)
+    return expand_batches(df, keep, model.input_columns(), explain_batch, schema)
+
+
+def _play_on_cluster(
+    model: Model, df: DataFrame, keep: Sequence[str], others: DataFrame, coefficients: Coefficients
+) -> DataFrame:
+    """Add up the worths of each distinct combination of inputs, and hand the sums to its rows."""
+    rows, values = _with_values(model, df, keep), value_names(len(model.inputs))
+    coalitions, outputs = list(coefficients), [f"worth_{at}" for at in range(model.n_outputs)]
+    worths = with_worths(cut_lineage(rows.select(*values).distinct()), others, coalitions, model.predict, outputs)
+    factors = F.expr(sql.literal([[float(coalition == 0), *own] for coalition, own in coefficients.items()]))
+    by_output = [[f"_{output}_{at}" for at in range(1 + len(values))] for output in outputs]
+    sums = (
+        F.sum(col(output) * factors[col(COALITION)][at]).alias(name)
+        for output, names in zip(outputs, by_output)
+        for at, name in enumerate(names)
+    )
+    beside = lookup(rows, cut_lineage(worths.groupBy(*values).agg(*sums)), values)
+    return beside.select(*cols(keep), *map(F.expr, _each_output(model, by_output)), *values)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 
@@ -23,6 +24,9 @@ from spark_explain.plans.batches import Columns, distinct_rows
 MAX_TABLE_FEATURES = 12
 MAX_TABLE_CELLS = 8_000_000
 
+# From the bins of rows: some leaves' part of the base value, and of the contributions by row and feature.
+Solver = Callable[[Columns], tuple[float, np.ndarray]]
+
 
 class LeafPatterns:
     """The patterns of some leaves of one tree: bitmasks, laid end to end in ``size`` positions.
@@ -46,6 +50,7 @@ class LeafPatterns:
             self._bits.append(((satisfied & (place < self.length)) << place).astype(np.int32))
             if (thresholds := np.unique(tree.threshold[tree.feature == feature])).size:
                 self._own_bins[feature] = np.searchsorted(thresholds, tops), len(thresholds) + 1
+        self.cells = self.size * len(edges) + sum(bits.size for bits in self._bits)
 
     def locate(self, bins: Columns) -> tuple[np.ndarray, np.ndarray]:
         """The position in every leaf for each kind of row that the tree tells apart, and each row's kind."""
@@ -64,11 +69,15 @@ class LeafPatterns:
         shares = self.shares[:, None]
         return np.where(memberships(self.length), shares, 1 - shares).prod(axis=2).ravel()
 
-    def contributions(self, bins: Columns, counts: np.ndarray) -> tuple[float, np.ndarray]:
-        """The leaves' part of the base value, and of the contributions by row and feature."""
+    def solver(self, counts: np.ndarray) -> Solver:
+        """Tabulate the leaves against a background's counts."""
         base, table = self._tabulate(counts)
-        positions, kinds = self.locate(bins)
-        return base, sum(table.take(in_leaf, axis=0) for in_leaf in positions.T).take(kinds, axis=0)
+
+        def look_up(bins: Columns) -> tuple[float, np.ndarray]:
+            positions, kinds = self.locate(bins)
+            return base, sum(table.take(in_leaf, axis=0) for in_leaf in positions.T).take(kinds, axis=0)
+
+        return look_up
 
     def _tabulate(self, counts: np.ndarray) -> tuple[float, np.ndarray]:
         """The base value, and the contributions by position and feature, against a background's counts.
@@ -90,7 +99,7 @@ class LongPath:
     (Owen, Management Science, 1972), which Gauss-Legendre quadrature gives exactly.
     """
 
-    size = math.inf
+    size = cells = math.inf
 
     def __init__(self, tree: Tree, leaf: Leaves, edges: Sequence[np.ndarray]):
         self.value, self.players = tree.weight * tree.value[leaf.nodes], np.flatnonzero(leaf.on_path)
@@ -110,8 +119,11 @@ class LongPath:
         """A single line, which satisfies each feature by its training share."""
         return np.append(self.shares, 1)[None]
 
-    def contributions(self, bins: Columns, counts: np.ndarray) -> tuple[float, np.ndarray]:
-        """The leaf's part of the base value, and of the contributions by row and feature."""
+    def solver(self, counts: np.ndarray) -> Solver:
+        """There is nothing to prepare, as every row is integrated by itself."""
+        return partial(self._integrate, counts)
+
+    def _integrate(self, counts: np.ndarray, bins: Columns) -> tuple[float, np.ndarray]:
         others, weights = counts[:, :-1], self.value * counts[:, -1] / counts[:, -1].sum()
         patterns, phi = self._patterns(bins), np.zeros((len(bins[0]), len(bins)))
         chunks = np.array_split(patterns, 1 + len(patterns) * len(others) // CHUNK_CELLS)
@@ -155,12 +167,29 @@ def leaf_groups(model: TreeEnsemble) -> Iterator[LeafPatterns | LongPath]:
             yield LongPath(tree, leaves.take(at), model.edges)
 
 
-def tree_contributions(model: TreeEnsemble, columns: Columns, counts: PatternCounts) -> tuple[float, np.ndarray]:
-    """The base value, and the Shapley values by feature and row."""
-    bins, kinds = model.distinct_bins(columns)
-    base, phi = 0.0, np.zeros((len(bins[0]), len(columns)))
-    for at, group in enumerate(leaf_groups(model)):
-        group_base, group_phi = group.contributions(bins, counts(at, group))
-        base += group_base
-        phi += group_phi
-    return base, np.ascontiguousarray(phi.T).take(kinds, axis=1)
+class TreeTables:
+    """A model's leaf tables. A task builds them once if all fit into ``MAX_TABLE_CELLS``, and else for every batch."""
+
+    def __init__(self, model: TreeEnsemble, counts: PatternCounts):
+        self.model, self.counts = model, counts
+        self._kept: list[Solver] = []
+
+    def contributions(self, columns: Columns) -> tuple[float, np.ndarray]:
+        """The base value, and the Shapley values by feature and row."""
+        bins, kinds = self.model.distinct_bins(columns)
+        base, phi = 0.0, np.zeros((len(bins[0]), len(columns)))
+        for solve in self._kept or self._build():
+            group_base, group_phi = solve(bins)
+            base += group_base
+            phi += group_phi
+        return base, np.ascontiguousarray(phi.T).take(kinds, axis=1)
+
+    def _build(self) -> Iterator[Solver]:
+        built, room = [], MAX_TABLE_CELLS
+        for at, group in enumerate(leaf_groups(self.model)):
+            built.append(group.solver(self.counts(at, group)))
+            room -= group.cells
+            yield built[-1]
+            if room < 0:
+                built.clear()
+        self._kept = built

@@ -57,6 +57,16 @@ def shap_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain(black_box, spread(rows, KEY), [KEY], background, Method.EXACT).long().drop("feature_value")
 
 
+def shap_black_box_full_background(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each class probability of the stored species model, as a black box, with every flower as background.
+
+    These are the true values, which a sampled background only estimates.
+    """
+    rows = datasets.flowers(spark, data_dir)
+    black_box = PredictionFunction.of(datasets.species_softmax(spark, data_dir))
+    return explain(black_box, rows, [KEY], Background(rows), Method.EXACT).long().drop("feature_value")
+
+
 def shap_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ridge model's predicted wage, treated as a black box, over sampled feature orders.
 
