@@ -4,18 +4,20 @@ MLlib's booster takes a pass per tree level, has no patience and starts from a f
 than the mean. Here trees overlap so that a round costs one pass: each pass starts a tree and deepens
 the unfinished ones. A young tree picks its upper splits while its predecessors still lack their lowest
 levels. Its last splits and its leaf values come after they are final, so every round is a true
-boosting step and the training loss cannot rise.
+boosting step and the training loss cannot rise. Trees grow by level, so 31 leaves mean at most five levels.
+
+The binned rows are checkpointed once. Their residuals are only cached, and are rebuilt from the trees if lost.
 """
 
 from __future__ import annotations
 
 import math
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_explain.functions import keyed
@@ -23,7 +25,7 @@ from spark_explain.functions.columns import finite_or_error
 from spark_explain.models.base import Input, require_inputs
 from spark_explain.models.trees import TreeEnsemble
 from spark_explain.operators.growth import Binning, Sapling
-from spark_explain.plans.batches import Columns
+from spark_explain.plans.batches import Columns, NewRows, expand_batches
 from spark_explain.plans.blocks import Block, RowBlocks
 
 ROUNDS_PER_UPDATE = 12
@@ -43,6 +45,10 @@ class Boosting:
     max_bins: int = 255
     seed: int = 0
 
+    def validates(self, key: str) -> Column:
+        """Whether a row is held out to decide when to stop. Nothing else is learned from such rows."""
+        return keyed.uniform(key, f"validation/{self.seed}") < self.validation_share
+
     def has_stalled(self, losses: Sequence[float]) -> bool:
         """Whether boosting should stop after rounds with these validation losses."""
         earlier, recent = losses[: -self.patience], losses[-self.patience :]
@@ -59,12 +65,17 @@ class BoostedFit:
     validation_mse: list[float | None]
 
 
-def _cells(df: DataFrame, key: str, inputs: Sequence[Input], target: str, settings: Boosting) -> DataFrame:
-    """Rows with equal inputs always share a leaf, so they are merged into their count, mean and scatter."""
-    held_out = keyed.uniform(key, f"validation/{settings.seed}") < settings.validation_share
-    values, y = (item.column().alias(f"input_{at}") for at, item in enumerate(inputs)), finite_or_error(target)
-    return df.groupBy(*values, held_out.alias("held_out")).agg(
-        F.count("*").alias("n"), F.avg(y).alias("mean"), (F.var_pop(y) * F.count("*")).alias("scatter")
+def _cells(df: DataFrame, inputs: Sequence[Input], binning: Binning, target: str, held_out: Column) -> DataFrame:
+    """Rows in the same bins always share a leaf, so they are merged into their count, mean and scatter."""
+
+    def bin_batch(columns: Columns) -> Iterator[NewRows]:
+        yield None, binning.apply(columns).astype(np.int32)
+
+    rows, values = df.withColumns({"_held_out": held_out, "_y": finite_or_error(target)}), [i.column() for i in inputs]
+    bins = [f"bin_{at}" for at in range(len(inputs))]
+    binned = expand_batches(rows, ["_held_out", "_y"], values, bin_batch, ", ".join(f"{name} int" for name in bins))
+    return binned.groupBy(*bins, "_held_out").agg(
+        F.count("*").alias("n"), F.avg("_y").alias("mean"), (F.var_pop("_y") * F.count("*")).alias("scatter")
     )
 
 
@@ -102,15 +113,15 @@ def fit_boosting(
 ) -> BoostedFit:
     """Boost on a random ``1 - validation_share`` of the rows and stop by the rest."""
     require_inputs(df, inputs)
-    binning, width = Binning.by_quantiles(df, inputs, settings.max_bins), len(inputs)
-    depth = math.ceil(math.log2(settings.max_leaves))
+    binning = Binning.by_quantiles(df.where(~settings.validates(key)), inputs, settings.max_bins)
+    width, depth = len(inputs), math.ceil(math.log2(settings.max_leaves))
 
     def prepare(columns: Columns) -> Block:
         held_out, n, mean, scatter = columns[width:]
         sides = np.array([~held_out, held_out], dtype=float)
-        return binning.apply(columns[:width]), mean, sides * n, sides @ scatter
+        return np.array(columns[:width]).astype(binning.dtype), mean, sides * n, sides @ scatter
 
-    cells = _cells(df, key, inputs, target, settings)
+    cells = _cells(df, inputs, binning, target, settings.validates(key))
     with RowBlocks(cells, cells.columns, prepare) as blocks:
         n_rows, totals = blocks.total(lambda block: [block[2].sum(axis=1), block[2] @ block[1]])
         if not n_rows[0]:

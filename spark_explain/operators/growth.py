@@ -56,12 +56,16 @@ class Binning:
     def sizes(self) -> np.ndarray:
         return np.array([len(cuts) + 1 for cuts in self.edges])
 
+    @property
+    def dtype(self) -> np.dtype:
+        return np.min_scalar_type(self.sizes.max())
+
     def apply(self, columns: Columns) -> np.ndarray:
         """Bin numbers by feature and row."""
         if any(np.isnan(column).any() for column in columns):
             raise ValueError("Trees need every number; fill the missing ones first.")
         bins = [np.searchsorted(cuts, column) for cuts, column in zip(self.edges, columns, strict=True)]
-        return np.array(bins, dtype=np.min_scalar_type(self.sizes.max()))
+        return np.array(bins, dtype=self.dtype)
 
     def thresholds(self, feature: np.ndarray, below: np.ndarray, above: np.ndarray) -> np.ndarray:
         """For each split, a threshold between two bins that are neighbours within its node; 0 for no feature."""

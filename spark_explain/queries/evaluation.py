@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_explain import datasets
-from spark_explain.datasets import AREA, BOOSTING_SEED, INCOME_CLASSES, KEY
+from spark_explain.datasets import AREA, INCOME_CLASSES, KEY
 from spark_explain.functions import metrics
 from spark_explain.functions.columns import col
 from spark_explain.models.base import Model
 from spark_explain.operators import scoring
 from spark_explain.operators.ranking import stack_results
-from spark_explain.operators.sampling import hash_split
 from spark_explain.operators.scoring import classify, overall_and_by, predict_each
 from spark_explain.plans.layout import spread, together
+from spark_explain.recipes import boosted_wage_predictions
 from spark_explain.sources.published import Output
 
 
@@ -106,21 +106,20 @@ def median_abs_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_boosted_by_split(spark: SparkSession, data_dir: str, score: Column) -> DataFrame:
-    rows = hash_split(spread(datasets.wage_earners(spark, data_dir), KEY), KEY, BOOSTING_SEED)
-    predicted = datasets.wage_boost(spark, data_dir).transform(rows)
+    predicted, _ = boosted_wage_predictions(spark, data_dir)
     return predicted.groupBy("split").agg(F.count("*").alias("n_rows"), score)
 
 
 def mean_abs_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored boosted model's mean absolute error on each side of the split."""
+    """The mean absolute error of boosted trees on the rows that they were fitted on, and on the test rows."""
     return _score_boosted_by_split(spark, data_dir, metrics.mean_abs_error("wage", "prediction").alias("mae"))
 
 
 def mean_abs_pct_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored boosted model's mean absolute error in percent of the wage, on each side of the split."""
+    """The mean absolute error of boosted trees in percent of the wage, on their training and on the test rows."""
     return _score_boosted_by_split(spark, data_dir, metrics.mean_abs_pct_error("wage", "prediction").alias("mape"))
 
 
 def r_squared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of the wage's variance that the stored boosted model explains, on each side of the split."""
+    """The share of the wage's variance that boosted trees explain, on their training and on the test rows."""
     return _score_boosted_by_split(spark, data_dir, metrics.r2("wage", "prediction").alias("r2"))

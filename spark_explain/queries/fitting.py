@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_explain import datasets
-from spark_explain.datasets import AREA, BOOSTING_SEED, CENSUS_NUMBERS, DELIVERY, INCOME_CLASSES, KEY, SEED
+from spark_explain.datasets import AREA, CENSUS_NUMBERS, DELIVERY, INCOME_CLASSES, KEY, SEED
 from spark_explain.functions import metrics, sql
 from spark_explain.functions.columns import all_finite, col
 from spark_explain.models.linear import INTERCEPT
@@ -18,14 +18,16 @@ from spark_explain.operators.ridge import ALPHA_EXPONENTS, ALPHAS, fit_ridge, fi
 from spark_explain.operators.sampling import IS_TRAIN, hash_split
 from spark_explain.operators.scoring import predict_each
 from spark_explain.plans.bounded import local_frame
-from spark_explain.plans.layout import spread, together
+from spark_explain.plans.layout import together
 from spark_explain.recipes import (
     CONSTRAINED,
     LEAF_SIZES,
     LOG_WAGE,
     LOG_WAGE_STANDARDIZED,
     OVERGROWN,
+    WAGE_BOOSTING,
     boost_wages,
+    boosted_wage_predictions,
     survival_forests,
 )
 from spark_explain.sources.model_tables import load_linear_model, save_models
@@ -151,15 +153,17 @@ def refit_with_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wage as predicted by boosted trees, which stop growing once a validation tenth no longer gains."""
-    rows = hash_split(datasets.wage_earners(spark, data_dir), KEY, BOOSTING_SEED)
-    fit = boost_wages(rows.where(IS_TRAIN))
-    n_rounds = F.lit(fit.best_round).cast("long").alias("n_rounds")
-    return fit.model.transform(spread(rows, KEY)).select(KEY, "split", "wage", "prediction", n_rounds)
+    predicted, fit = boosted_wage_predictions(spark, data_dir)
+    return predicted.select(KEY, "split", "wage", "prediction", F.lit(fit.best_round).cast("long").alias("n_rounds"))
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and validation error after each boosted tree, until the latter stops falling."""
-    fit = boost_wages(datasets.wage_earners(spark, data_dir))
+    """Training and validation error after each boosted tree, until the latter stops falling.
+
+    Codes, fill values and bins are learned without the validation rows.
+    """
+    earners = datasets.wage_earners(spark, data_dir)
+    fit = boost_wages(earners, coded_from=earners.where(~WAGE_BOOSTING.validates(KEY)))
     rows = [(at, *errors, at == fit.best_round) for at, errors in enumerate(zip(fit.train_mse, fit.validation_mse))]
     return local_frame(spark, rows, "round_no long, train_mse double, validation_mse double, best boolean")
 

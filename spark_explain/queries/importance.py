@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spark_explain import datasets
-from spark_explain.datasets import KEY, SEED
+from spark_explain.datasets import KEY
 from spark_explain.functions.columns import col
 from spark_explain.operators import boxes, permutation, ranking, tree_statistics
 from spark_explain.operators.permutation import Metric
-from spark_explain.operators.sampling import TEST, TRAIN, hash_split
+from spark_explain.operators.sampling import TEST, TRAIN
 from spark_explain.plans.layout import cut_lineage, together
-from spark_explain.recipes import CONSTRAINED, survival_forests
+from spark_explain.recipes import CONSTRAINED, OVERGROWN, survival_forests
 
 # Ten shuffles are too few to tell an outlier, so the whiskers reach far.
 SHUFFLE_WHISKER = 10
@@ -28,9 +28,8 @@ def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stack_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored forest's impurity importance on each side of the split, in one table and ranked within each side."""
-    model = datasets.survival_forest(spark, data_dir)
-    rows = hash_split(datasets.labelled_passengers(spark, data_dir), KEY, SEED)
+    """An overgrown forest's impurity importance on its training and on the test rows, ranked within each side."""
+    rows, (model,) = survival_forests(spark, data_dir, OVERGROWN)
 
     def measure(side: str) -> DataFrame:
         sums = tree_statistics.node_sums(model, rows.where(col("split") == side), "survived")

@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spark_explain import datasets
 from spark_explain.datasets import KEY, SEED, WAGE_CATEGORIES, WAGE_FEATURES, WAGE_INDICATOR_ORDER, WAGE_NUMBERS
+from spark_explain.functions.columns import col
 from spark_explain.models.base import Input
 from spark_explain.models.linear import Link
 from spark_explain.models.trees import TreeEnsemble
-from spark_explain.operators.boosting import BoostedFit, fit_boosting
+from spark_explain.operators.boosting import BoostedFit, Boosting, fit_boosting
 from spark_explain.operators.explanation import Background, Explanation
 from spark_explain.operators.features import ColumnTransform, MeanImpute, Ordinal
 from spark_explain.operators.forest import Forest, fit_forests
 from spark_explain.operators.moments import Regression, typical_values
+from spark_explain.operators.ranking import stack_results
 from spark_explain.operators.sampling import IS_TRAIN, Folds, hash_split
 from spark_explain.operators.shapley import explain
-from spark_explain.operators.validation import RidgeFolds
+from spark_explain.operators.validation import RidgeFolds, fold_coefficients
 from spark_explain.plans.layout import cut_lineage, spread, together
 
 LOG_WAGE = Regression(WAGE_INDICATOR_ORDER, WAGE_NUMBERS, "wage", Link.LOG10)
@@ -28,6 +30,7 @@ OVERGROWN = Forest(n_trees=100, max_depth=16, min_leaf=1)
 CONSTRAINED = replace(OVERGROWN, min_leaf=20)
 LEAF_SIZES = (OVERGROWN.min_leaf, CONSTRAINED.min_leaf)
 FOREST_BINS = 32
+WAGE_BOOSTING = Boosting(rate=0.1, max_leaves=31, min_leaf=20, max_bins=255)
 
 
 def tree_encoding(categories: Sequence[str], numbers: Sequence[str]) -> ColumnTransform:
@@ -47,9 +50,31 @@ def wage_folds(respondents: DataFrame) -> RidgeFolds:
     return RidgeFolds(folds.by_hash(spread(complete, KEY), KEY), LOG_WAGE_STANDARDIZED, folds, origin)
 
 
-def boost_wages(train: DataFrame) -> BoostedFit:
-    """Boosted trees for the wage on all ten features, coded and filled from ``train``."""
-    return fit_boosting(train, KEY, tree_inputs(train, WAGE_CATEGORIES, WAGE_NUMBERS), "wage")
+def wage_studies(spark: SparkSession, refits: RidgeFolds) -> DataFrame:
+    """The weights of the same refits in three studies, named in ``study``.
+
+    ``plain`` is all but unpenalised, ``no_age`` drops the collinear age and scales the weights by their
+    feature's spread, and ``tuned`` picks each refit's penalty.
+    """
+    studies = {
+        "plain": fold_coefficients(spark, refits.fits()),
+        "no_age": fold_coefficients(spark, refits.fits(without=["age"])).withColumn("coef", col("importance")),
+        "tuned": fold_coefficients(spark, refits.tuned_fits()),
+    }
+    return stack_results(studies, "study").drop("importance").coalesce(1)
+
+
+def boost_wages(rows: DataFrame, coded_from: DataFrame | None = None) -> BoostedFit:
+    """Boosted trees for the wage on all ten features. Codes and fill values come from ``coded_from`` or ``rows``."""
+    inputs = tree_inputs(rows if coded_from is None else coded_from, WAGE_CATEGORIES, WAGE_NUMBERS)
+    return fit_boosting(rows, KEY, inputs, "wage", WAGE_BOOSTING)
+
+
+def boosted_wage_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, BoostedFit]:
+    """The wage earners with their ``split`` and the ``prediction`` of trees boosted on the training side."""
+    rows = hash_split(datasets.wage_earners(spark, data_dir), KEY, datasets.BOOSTING_SEED)
+    fit = boost_wages(rows.where(IS_TRAIN))
+    return fit.model.transform(spread(rows, KEY)), fit
 
 
 def survival_forests(spark: SparkSession, data_dir: str, *forests: Forest) -> tuple[DataFrame, list[TreeEnsemble]]:
