@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from spark_explain.jobs import classifiers, ingest, pitfalls, wages
+from spark_explain.jobs import classifiers, extremes, ingest, pitfalls, wages
 from spark_explain.queries import (
     attribution,
     distributions,
@@ -24,7 +24,7 @@ from spark_explain.queries import (
     what_if,
 )
 
-JOB_MODULES = (ingest, wages, classifiers, pitfalls)
+JOB_MODULES = (ingest, wages, classifiers, extremes, pitfalls)
 QUERY_MODULES = (
     loading,
     splitting,

@@ -12,22 +12,20 @@ from spark_explain.datasets import BOOSTING_SEED, COMPLETE_ANSWERS, HAS_WAGE, KE
 from spark_explain.functions import metrics
 from spark_explain.functions.columns import col
 from spark_explain.models.base import Model
+from spark_explain.operators.attributions import LARGEST_GAP
 from spark_explain.operators.explanation import Background
 from spark_explain.operators.permutation import Metric, permutation_importance
-from spark_explain.operators.ranking import stack_results
 from spark_explain.operators.ridge import fit_ridge
 from spark_explain.operators.sampling import IS_TEST, IS_TRAIN, TEST, TRAIN, hash_split
 from spark_explain.operators.shapley import explain
-from spark_explain.operators.validation import coefficient_ranges, fold_coefficients
+from spark_explain.operators.validation import coefficient_ranges
 from spark_explain.plans.batches import doubles
 from spark_explain.plans.bounded import local_frame
 from spark_explain.plans.layout import spread, together
 from spark_explain.plans.selection import few_group_quantiles
-from spark_explain.recipes import LOG_WAGE, boost_wages, wage_folds
+from spark_explain.recipes import LOG_WAGE, boost_wages, wage_folds, wage_studies
 from spark_explain.sources.published import Output
 
-LARGEST_GAP = 1e-6
-
 
 def wage_coefficient_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit log wage by ridge, and report each weight times its feature's spread beside the median errors.
@@ -65,12 +63,7 @@ def wage_stability_study(spark: SparkSession, data_dir: str, output: str | None
     refits, _ = together(
         spark, lambda: wage_folds(everyone), lambda: folder.publish("rejected", COMPLETE_ANSWERS.rejected(everyone))
     )
-    studies = {
-        "plain": fold_coefficients(spark, refits.fits()),
-        "no_age": fold_coefficients(spark, refits.fits(without=["age"])).withColumn("coef", col("importance")),
-        "tuned": fold_coefficients(spark, refits.tuned_fits()),
-    }
-    coefficients = folder.publish("fold_coefficients", stack_results(studies, "study").drop("importance").coalesce(1))
+    coefficients = folder.publish("fold_coefficients", wage_studies(spark, refits))
     return folder.publish("summary", coefficient_ranges(coefficients, ["study"]))
 
 

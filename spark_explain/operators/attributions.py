@@ -12,17 +12,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_explain.functions import metrics, sql
-from spark_explain.functions.columns import ColumnOrName, col, cols, level_text, snap, stack
+from spark_explain.functions.columns import ColumnOrName, col, cols, level_text, names_where, snap, stack
 from spark_explain.functions.sql import NEGLIGIBLE
-from spark_explain.models.base import Model
+from spark_explain.models.base import Model, require_inputs
 from spark_explain.operators.boxes import few_group_box_stats
 from spark_explain.operators.explanation import Background, Explanation
 from spark_explain.operators.ranking import rank_features
 from spark_explain.operators.shapley import explain
-from spark_explain.plans.layout import together
+from spark_explain.plans.layout import cut_lineage, together
+from spark_explain.plans.lookup import lookup
 from spark_explain.plans.selection import column_quantiles
 
 OTHER = "other"
+# The most by which rounding may keep contributions from adding up to a score.
+LARGEST_GAP = 1e-6
 
 
 def _by_size(features: Sequence[str], sizes: Sequence[str], contributions: Sequence[str]) -> Column:
@@ -229,3 +232,33 @@ def worst_errors(model: Model, df: DataFrame, key: str, by: Sequence[str], truth
     worst_first = Window.partitionBy(*cols(by)).orderBy(metrics.abs_error(truth, "prediction").desc(), col(key))
     ranked = model.transform(df).withColumn("error_rank", F.row_number().over(worst_first))
     return ranked.where(col("error_rank") <= size).withColumn("error_rank", col("error_rank").cast("long"))
+
+
+def extreme_rows(model: Model, df: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+    """Each group's row with the ``highest`` and with the ``lowest`` ``score``, as named in ``extreme``.
+
+    Of scores that differ only by rounding, the smallest key wins. One scan finds each group's extremes and a second
+    the rows that reach them, so no group is gathered in a task.
+    """
+    require_inputs(df, model.inputs)
+    own, score = [name for name in dict.fromkeys([key, *model.features]) if name not in by], col("score")
+    scored = df.select(*cols(by), *cols(own), model.score().alias("score"))
+    ends = cut_lineage(scored.groupBy(*cols(by)).agg(F.max(score).alias("_highest"), F.min(score).alias("_lowest")))
+    reached = names_where((F.abs(score - col(f"_{name}")) <= NEGLIGIBLE, name) for name in ("highest", "lowest"))
+    tied = lookup(scored, ends, by).withColumn("extreme", F.explode(reached))
+    first = F.min(F.struct(*cols(own), score)).alias("_row")
+    return tied.groupBy(*cols(by), "extreme").agg(first).select(*cols(by), "extreme", "_row.*")
+
+
+def extreme_waterfalls(model: Model, df: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+    """A :func:`waterfall` with a step for every feature, for the :func:`extreme_rows` of a linear or tree model.
+
+    All of ``df`` is the background. Raises ``ArithmeticError`` if the steps do not lead to a row's ``score``.
+    """
+    names = [*by, "extreme", key]
+    explanation = explain(model, extreme_rows(model, df, key, by), [*names, "score"], Background(df)).stored()
+    (gap,) = explanation.frame.agg(F.max(metrics.abs_error("score", explanation.output()))).first()
+    if gap is not None and not gap < LARGEST_GAP:
+        raise ArithmeticError(f"Contributions miss a score by {gap}.")
+    steps = waterfall(explanation, len(model.inputs)).withColumnRenamed("term", "feature")
+    return steps.select(*cols(names), "step_no", "feature", "phi", "start_value", "end_value", "score")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,13 +20,13 @@ from spark_explain.plans.selection import few_group_quantiles
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def _inside_fences(value: Column, whisker: float, slack: float = 0.0) -> Column:
+def _inside_fences(value: Column, whisker: float | Column, slack: float = 0.0) -> Column:
     q1, q3 = col("q1"), col("q3")
-    reach = float(whisker) * (q3 - q1)
+    reach = (q3 - q1) * whisker
     return value.between(q1 - reach - slack, q3 + reach + slack)
 
 
-def _box(value: Column, copies: Column, whisker: float) -> list[Column]:
+def _box(value: Column, copies: Column, whisker: float | Column) -> list[Column]:
     """Aggregates over values that stand beside their group's quartiles. Whiskers never end inside the box."""
     inside = _inside_fences(value, whisker, NEGLIGIBLE)
     return [
@@ -63,6 +63,14 @@ def few_group_box_stats(
     return beside.groupBy(*cols(by)).agg(mean.alias("mean"), *_box(col(value), copies, whisker))
 
 
+def small_group_box_stats(df: DataFrame, by: Sequence[str], value: str, whisker: float | Column = 1.5) -> DataFrame:
+    """:func:`box_stats` for groups that are small by their nature, such as one value for each refit."""
+    group = Window.partitionBy(*cols(by))
+    quartiles = {name: F.percentile(col(value), share).over(group) for name, share in QUARTILES.items()}
+    beside = df.where(all_finite([value])).withColumns(quartiles)
+    return beside.groupBy(*cols(by)).agg(*_box(col(value), F.lit(1), whisker))
+
+
 def approx_box_stats(
     df: DataFrame, by: Sequence[str], columns: Sequence[str], whisker: float = 1.5, rank_error: float = 2e-4
 ) -> DataFrame:

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spark_explain import datasets
-from spark_explain.datasets import CENSUS_NUMBERS, INCOME_CLASSES, KEY
-from spark_explain.operators import validation
+from spark_explain.datasets import CENSUS_NUMBERS, INCOME_CLASSES, KEY, WAGE_FEATURES
+from spark_explain.functions import metrics
+from spark_explain.functions.columns import col
+from spark_explain.models.trees import TreeEnsemble
+from spark_explain.operators import boxes, estimators, validation
+from spark_explain.operators.regression_tree import fit_regression_tree
 from spark_explain.operators.sampling import Folds
+from spark_explain.operators.stages import Learner, Scorer, TransformedTarget
 from spark_explain.operators.validation import fold_coefficients, summarize_scores
 from spark_explain.plans.layout import cut_lineage, together
-from spark_explain.recipes import wage_folds
+from spark_explain.recipes import tree_encoding, wage_folds, wage_studies
 from spark_explain.sources.model_tables import save_models
 from spark_explain.sources.published import Output
 
 _KEYS = ("repeat_no", "fold", "feature")
+_MODEL_NAME = "repeat_{}_fold_{}"
 
 
 def cross_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -23,7 +33,7 @@ def cross_validate(spark: SparkSession, data_dir: str, output: str | None = None
     Levels and scaling are learned anew in each. Also writes the 25 ``models`` and the scores' ``summary``.
     """
     folder, study = Output(spark, output, "cross_validate"), wage_folds(datasets.respondents(spark, data_dir))
-    models = {f"repeat_{repeat}_fold_{fold}": fit.model for (repeat, fold), fit in study.fits().items()}
+    models = {_MODEL_NAME.format(*name): fit.model for name, fit in study.fits().items()}
     scores, _ = together(
         spark, lambda: cut_lineage(study.scores()), lambda: save_models(spark, models, folder.new_folder("models"))
     )
@@ -45,6 +55,30 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str, output: str | No
     return scores
 
 
+def cross_validate_transformed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """R-squared, in wage units, of a depth-4 tree for log wage on the training and held-out rows of 25 folds.
+
+    Codes, fill values and tree are learned anew in each, through the interface that takes any regressor and any
+    target transform. Also writes the 25 ``models``, which score in log10 units.
+    """
+    folds, score = Folds(), metrics.r2("wage", "prediction")
+    rows = folds.by_hash(datasets.wage_earners(spark, data_dir), KEY).select(*WAGE_FEATURES, "wage", *folds.columns)
+    tree = Learner(lambda train: fit_regression_tree(train, sorted(WAGE_FEATURES), "wage", max_depth=4).model)
+    chain = Pipeline(stages=[tree_encoding(datasets.WAGE_CATEGORIES, datasets.WAGE_NUMBERS), tree])
+    regressor = TransformedTarget(chain, "wage", F.log10, lambda logarithm: F.pow(10.0, logarithm))
+    scores, fits = estimators.cross_validate(regressor, rows, folds, score)
+    models = {_MODEL_NAME.format(*name): _on_raw_features(fit) for name, fit in fits.items()}
+    save_models(spark, models, Output(spark, output, "cross_validate_transformed").new_folder("models"))
+    return scores
+
+
+def _on_raw_features(fit: Scorer) -> TreeEnsemble:
+    """A chain's tree with its encoding built in, which is how models are stored."""
+    design, tree = fit.model.stages
+    inputs = {item.feature: item for item in design.inputs}
+    return replace(tree.model, inputs=tuple(inputs[name] for name in tree.model.features))
+
+
 def coef_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of all 25 refits of the wage model; one that varies widely should not be read alone."""
     fits = wage_folds(datasets.respondents(spark, data_dir)).fits()
@@ -66,3 +100,13 @@ def regularized_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refits' weights when each picks its own penalty by leave-one-out error, which steadies collinear ones."""
     fits = wage_folds(datasets.respondents(spark, data_dir)).tuned_fits()
     return fold_coefficients(spark, fits).select(*_KEYS, "alpha", "coef")
+
+
+def coef_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outliers of each wage weight over the refits, to find folds that throw a weight off.
+
+    The studies are those of ``wage_stability_study``. Whiskers reach 10 box lengths, or 1.5 once age is dropped.
+    """
+    weights = wage_studies(spark, wage_folds(datasets.respondents(spark, data_dir)))
+    whisker = F.when(col("study") == "no_age", 1.5).otherwise(10.0)
+    return boxes.small_group_box_stats(weights, ["study", "feature"], "coef", whisker).drop("n_rows")

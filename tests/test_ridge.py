@@ -188,6 +188,18 @@ def test_stability_study(spark, data_dir, folds, tuned):
     ranges = ordered(found.where("feature = 'experience'").selectExpr("study", "max_coef - min_coef AS width"), "width")
     assert ranges.study.iloc[-1] == "plain"
 
+    def box(weights, reach):
+        q1, median, q3 = weights.quantile([0.25, 0.5, 0.75])
+        inside = weights[weights.between(q1 - reach * (q3 - q1) - 1e-9, q3 + reach * (q3 - q1) + 1e-9)]
+        return min(q1, *inside), q1, median, q3, max(q3, *inside), len(weights) - len(inside)
+
+    boxes = [
+        (study, name, *box(column.dropna(), 1.5 if study == "no_age" else 10))
+        for study, fits in studies.items()
+        for name, column in pd.DataFrame(fits).items()
+    ]
+    assert_rows(stability.coef_boxes(spark, data_dir), boxes)
+
 
 @pytest.mark.parametrize("link", [Link.IDENTITY, Link.LOG10])
 def test_fold_scores_of_constant_and_empty_sides(frame, link):

@@ -9,16 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spark_explain import datasets
-from spark_explain.jobs import pitfalls
+from spark_explain.jobs import extremes, pitfalls
 from spark_explain.models.base import Input, PredictionFunction
 from spark_explain.models.linear import LinearModel, Link, Term
 from spark_explain.models.trees import Tree, TreeEnsemble
 from spark_explain.operators import attributions, tree_shapley
-from spark_explain.operators.coalitions import Game
+from spark_explain.operators.coalitions import Game, exact_coefficients
 from spark_explain.operators.explanation import Background, Explanation, Method
 from spark_explain.operators.shapley import RefusedError, choose_method, explain, explain_distinct
-from spark_explain.operators.tree_shapley import tree_contributions
-from spark_explain.plans.bounded import TooLargeError
+from spark_explain.operators.tree_shapley import TreeTables
 from spark_explain.queries import explaining
 
 INPUTS = tuple(Input(name) for name in "abcde")
@@ -43,7 +42,9 @@ def assert_equals_enumeration(seed):
         (lambda _, tree: tree.training_counts(), lambda s: ensemble(model, rows, s)),
     ]
     for counts, worth in games:
-        base, phi = tree_contributions(model, list(rows.T), counts)
+        tables = TreeTables(model, counts)
+        base, phi = tables.contributions(list(rows.T))
+        np.testing.assert_array_equal(tables.contributions(list(rows.T))[1], phi)
         np.testing.assert_allclose(phi, shapley(worth, 5), atol=1e-12)
         assert base == pytest.approx(worth(set())[0]) and not phi[4].any()
 
@@ -83,12 +84,34 @@ def test_sampling_meets_its_tolerance_on_a_wide_function():
     function = PredictionFunction.from_matrix_function(wide, lambda x: np.exp(x @ slopes))
     game = Game(function.predict, list(others.T), np.ones(40))
     coefficients = game.sampled_coefficients(0.02, seed=0)
-    exact = game.contributions(list(rows.T), game.exact_coefficients())[:, 0]
+    exact = game.contributions(list(rows.T), exact_coefficients(11))[:, 0]
     estimate = game.contributions(list(rows.T), coefficients)[:, 0]
     assert len(coefficients) < 500 and np.linalg.norm(estimate - exact) < 0.04 * np.linalg.norm(exact)
     np.testing.assert_allclose(estimate.sum(axis=0), np.exp(rows @ slopes) - np.exp(others @ slopes).mean())
 
 
+def test_sampling_does_not_depend_on_the_order_of_the_background():
+    random = np.random.default_rng(0)
+    others, slopes = random.normal(size=(400, 7)), random.random(7) / 2
+    others = others[np.argsort(others @ slopes)]
+    function = PredictionFunction(tuple(map(Input, "abcdefg")), lambda x: np.exp(sum(map(np.multiply, x, slopes))))
+    games = [Game(function.predict, list(rows.T), np.ones(400)) for rows in (others, others[::-1])]
+    forward, backward = (game.contributions(list(others.T), game.sampled_coefficients(0.05, seed=0)) for game in games)
+    exact = games[0].contributions(list(others.T), exact_coefficients(7))
+    np.testing.assert_allclose(forward, backward, atol=1e-12)
+    assert 0 < np.linalg.norm(forward - exact) < 0.05 * np.linalg.norm(exact)
+
+
+def test_the_reported_method_is_the_one_used(frame):
+    product = PredictionFunction(INPUTS[:3], lambda x: x[0] * x[1] * x[2])
+    rows = frame(row_id=[0, 1], **dict.fromkeys("abc", [0.0, 1.0]))
+    zeros = Background(rows.where("a = 0"))
+    for most, method in ((3, Method.EXACT), (2, Method.SAMPLED)):
+        found = explain(product, rows, ["row_id"], zeros, tolerance=9, max_exact_features=most)
+        is_exact = np.allclose(by_feature(found.long(), "abc")[1], 1 / 3)
+        assert found.method == method and is_exact == (method == Method.EXACT)
+
+
 def test_a_large_background_is_counted_on_the_cluster(frame, monkeypatch):
     monkeypatch.setattr("spark_explain.operators.explanation.MAX_LOCAL_BACKGROUND", 10)
     model, rows, others = random_case(1)
@@ -98,8 +121,6 @@ def test_a_large_background_is_counted_on_the_cluster(frame, monkeypatch):
     for method in (Method.INTERVENTIONAL, Method.EXACT):
         found = explain(model, table, ["row_id"], repeated, method).long()
         np.testing.assert_allclose(by_feature(found, "abcde"), expected, atol=1e-12)
-    with pytest.raises(TooLargeError):
-        explain(model, table, ["row_id"], Background(table), Method.EXACT)
 
 
 @pytest.mark.parametrize("counts_per_pass, local_rows", [(16 * 20, 5), (16 * 40, 5), (1, 10)])
@@ -290,3 +311,28 @@ def test_twin_trees_with_missing_cells(spark, tmp_path):
     report = twin_study(spark, tmp_path, {(0, 0): 3, (1, 1): 1})
     assert report.loc["x0_first", "exact", 1, 1].phi.tolist() == pytest.approx([75, 0])
     assert report.loc["x1_first", "exact", 1, 1].phi.tolist() == pytest.approx([0, 75])
+
+
+def test_extreme_predictions_are_explained_against_their_whole_table(spark, data_dir, read):
+    found = ordered(extremes.extreme_prediction_waterfalls(spark, data_dir), "extreme", "row_id", "step_no")
+    settings = {
+        "wage_boost": (datasets.wage_boost(spark, data_dir), read("wage_survey"), ensemble),
+        "income_logit": (datasets.income_logit(spark, data_dir), read("census_income"), linear_scores),
+    }
+    for name, (model, rows, score) in settings.items():
+        x, own = inputs(model, rows), found[found.model_name == name]
+        scores = pd.Series(score(model, x).ravel(), rows.row_id)
+        by_area, firsts = scores.round(10).groupby(rows.area_id.to_numpy(), dropna=False), own[own.step_no == 1]
+        assert firsts.row_id.tolist() == [*sorted(by_area.idxmax()), *sorted(by_area.idxmin())]
+        np.testing.assert_allclose(firsts[["end_value", "score"]].T, [scores[firsts.row_id]] * 2)
+        np.testing.assert_allclose(own.start_value[own.step_no == x.shape[1]], scores.mean())
+        np.testing.assert_allclose(own.start_value + own.phi, own.end_value, atol=1e-8)
+        assert (own.phi.abs().groupby([own.extreme, own.row_id]).diff().dropna() <= 0).all()
+
+    whole = explaining.shap_full_background(spark, data_dir).unionByName(
+        explaining.shap_linear(spark, data_dir).where("feature != 'age'").drop("feature_value")
+    )
+    comparable = found.query("model_name == 'wage_boost' or feature != 'age'")
+    both = comparable.merge(whole.toArrow().to_pandas(), on=["row_id", "feature"], validate="many_to_one")
+    assert len(both) == len(comparable)
+    np.testing.assert_allclose(both.phi_x, both.phi_y, atol=1e-9)

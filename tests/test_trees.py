@@ -5,9 +5,11 @@ import brute_force
 import numpy as np
 import pandas as pd
 import pytest
-from brute_force import NUMBERS, complete, is_test
+from brute_force import CATEGORIES, NUMBERS, complete, fold_of, is_test
 from comparing import assert_rows, ordered
+from pyspark.sql import functions as F
 
+from spark_explain import datasets
 from spark_explain.jobs import classifiers, wages
 from spark_explain.models import trees
 from spark_explain.models.base import Input
@@ -18,7 +20,9 @@ from spark_explain.operators.forest import Forest, fit_forest
 from spark_explain.operators.growth import Binning
 from spark_explain.operators.tree_statistics import impurity_importance, node_sums
 from spark_explain.plans.bounded import TooLargeError
-from spark_explain.queries import fitting, importance
+from spark_explain.queries import evaluation, fitting, importance, stability
+from spark_explain.recipes import WAGE_BOOSTING, boost_wages
+from spark_explain.sources.model_tables import load_tree_model
 
 INPUTS = tuple(Input(name) for name in "abc")
 
@@ -173,13 +177,26 @@ def test_boosting_a_constant_target_stops_at_once(frame):
     assert (fit.best_round, len(fit.train_mse), fit.model.predict([np.zeros(1)]).item()) == (0, 11, 3)
 
 
-def test_loss_curve(spark, data_dir):
+def test_the_loss_curve_stops_early_and_learns_nothing_from_validation_rows(spark, data_dir, tmp_path, monkeypatch):
     curve = ordered(fitting.boosting_loss_curve(spark, data_dir), "round_no")
     errors = curve.validation_mse.to_numpy()
     assert curve.round_no.tolist() == list(range(len(curve))) and (np.diff(curve.train_mse) <= 0).all()
     assert errors[-10:].min() >= 0.999 * errors[:-10].min() and errors.min() < 0.9 * errors[0]
     assert np.flatnonzero(curve.best).tolist() == [errors.argmin()]
 
+    def boost_and_keep(*arguments, **options):
+        fits.append(boost_wages(*arguments, **options))
+        return fits[-1]
+
+    fits, changes = [], {"sector": F.lit("a new sector"), "age": F.col("age") + 0.3, "education": F.lit(99.0)}
+    monkeypatch.setattr(fitting, "boost_wages", boost_and_keep)
+    validates = WAGE_BOOSTING.validates("row_id")
+    changed = {name: F.when(validates, value).otherwise(F.col(name)) for name, value in changes.items()}
+    datasets.respondents(spark, data_dir).withColumns(changed).write.parquet(f"{tmp_path}/wage_survey.parquet")
+    shared = ordered(fitting.boosting_loss_curve(spark, str(tmp_path)), "round_no").merge(curve, on="round_no")
+    np.testing.assert_allclose(shared.train_mse_x, shared.train_mse_y, rtol=1e-12)
+    assert len(shared) > 10 and not any("a new sector" in (item.levels or ()) for item in fits[0].model.inputs)
+
 
 def test_boosting_beats_the_mean_and_is_explained(spark, data_dir, read, tmp_path):
     rows = ordered(fitting.boosted_regressor(spark, data_dir), "row_id")
@@ -195,6 +212,40 @@ def test_boosting_beats_the_mean_and_is_explained(spark, data_dir, read, tmp_pat
     assert len(pd.read_parquet(tmp_path / "contributions")) == 10 * len(test)
 
 
+def test_scores_by_side_are_those_of_trees_fitted_on_the_training_side(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("spark_explain.recipes.WAGE_BOOSTING", replace(WAGE_BOOSTING, max_rounds=1, max_leaves=4))
+    sides = ordered(fitting.boosted_regressor(spark, data_dir), "row_id").eval("error = abs(wage - prediction)")
+    scores = {
+        evaluation.mean_abs_error: lambda rows: rows.error.mean(),
+        evaluation.mean_abs_pct_error: lambda rows: 100 * (rows.error / rows.wage).mean(),
+        evaluation.r_squared: lambda rows: 1 - np.mean(rows.error**2) / rows.wage.var(ddof=0),
+    }
+    for query, score in scores.items():
+        assert_rows(query(spark, data_dir), [(side, len(rows), score(rows)) for side, rows in sides.groupby("split")])
+
+
+def test_a_tree_for_log_wage_is_refitted_on_every_fold(spark, data_dir, read, tmp_path):
+    found = ordered(stability.cross_validate_transformed(spark, data_dir, str(tmp_path)), "repeat_no", "fold")
+    rows, features = read("wage_survey").query("wage > 0"), sorted(CATEGORIES + NUMBERS)
+    assert len(found) == 25 and (found.n_train + found.n_test == len(rows)).all()
+    for repeat, fold in [(0, 0), (2, 3), (4, 4)]:
+        trains = fold_of(rows, repeat) != fold
+        x = rows[NUMBERS].fillna(rows[NUMBERS][trains].mean()).assign(target=np.log10(rows.wage))
+        for name in CATEGORIES:
+            x[name] = pd.Index(sorted(rows[name][trains].dropna().unique())).get_indexer(rows[name])
+        paths, predictions = pd.Series("T", x.index), pd.Series(np.nan, x.index)
+        for path, feature, threshold, _, mean, _ in brute_force.regression_tree(x[trains], features, "target", 4):
+            predictions[paths == path] = 10**mean
+            if feature:
+                paths = paths.mask(paths == path, path + (x[feature] > threshold).map({False: "L", True: "R"}))
+        errors = np.square(rows.wage - predictions)
+        scores = [1 - errors[side].mean() / rows.wage[side].var(ddof=0) for side in (trains, ~trains)]
+        expected = [repeat, fold, trains.sum(), (~trains).sum(), *scores]
+        assert found.iloc[5 * repeat + fold].tolist() == pytest.approx(expected)
+    saved = load_tree_model(spark, str(next((tmp_path / "models").iterdir())), "repeat_4_fold_4")
+    np.testing.assert_allclose(10 ** brute_force.ensemble(saved, brute_force.inputs(saved, rows)), predictions)
+
+
 def test_forest_queries(spark, data_dir):
     rows = ordered(fitting.random_forest(spark, data_dir), "row_id")
     test = rows[rows.split == "test"]
