@@ -21,21 +21,32 @@ from spark_explain.session import get_session
 from spark_explain.sources.published import Output
 from spark_explain.sources.tables import read_table
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """Texts fill Spark's default batches of 64 MB, which a task holds several times over. A stated limit is kept."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that score below the toxicity threshold. Each row is judged by its text alone."""
+    _limit_arrow_batches(spark)
     score = queries.toxicity_model(spark, sf_dir).score("text")
     return spread(docs, "doc_id").where(score < queries.TOXIC_FROM)
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that reach the quality threshold. Each row is judged by its text alone."""
+    _limit_arrow_batches(spark)
     score = queries.quality_model(spark, sf_dir).score("text")
     return spread(docs, "doc_id").where(score >= queries.GOOD_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of linked fingerprints. Rows without an id go."""
+    _limit_arrow_batches(spark)
     return drop_near_duplicates(docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE)
 
 
