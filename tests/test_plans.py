@@ -1,15 +1,18 @@
 """The skew-safe execution patterns agree with their one-task equivalents."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
 from comparing import assert_rows, ordered
+from pyspark import SparkFiles
 
 from spark_explain.plans import blocks, lookup, selection
 from spark_explain.plans.batches import sum_batches
 from spark_explain.plans.blocks import RowBlocks
 from spark_explain.plans.bounded import TooLargeError, collect_bounded
-from spark_explain.plans.layout import cut_lineage
+from spark_explain.plans.layout import cut_lineage, shared_folder
 from spark_explain.plans.ordering import SLICE, group_quantiles, row_numbers, slice_by_range, sliced_value_counts
 from spark_explain.plans.selection import column_quantiles, few_group_quantiles
 
@@ -114,3 +117,14 @@ def test_sums_of_many_tasks_are_merged_in_stages(spark, monkeypatch, tasks_per_c
     with RowBlocks(spark.range(0, 100, 1, 11), ["id"], tuple) as rows:
         assert rows.total(lambda block: [block[0].sum(), len(block[0])]) == [4950, 100]
         assert rows.total_by_key(by_parity, lambda _, sums: [-sums[0]], n_keys=2) == {0: [-2450], 1: [-2500]}
+
+
+def test_only_a_local_session_may_name_no_shared_folder(spark):
+    def session_without_folder(master):
+        context = Mock(master=master, **{"getCheckpointDir.return_value": None})
+        return Mock(conf={}, sparkContext=context)
+
+    assert shared_folder(session_without_folder("local[2]")).startswith(SparkFiles.getRootDirectory())
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session_without_folder(master))
