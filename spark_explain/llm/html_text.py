@@ -43,6 +43,7 @@ def rendered(html: ColumnOrName) -> Column:
     """A struct of a page's ``title`` and visible ``text``. This is a map: every row is rendered by itself.
 
     Both are empty for a null or empty page. Broken, truncated, very long and deeply nested pages are rendered whole.
+    Repeated rows get equal results, an empty table stays empty, and no other column is read.
     """
     return apply_to_each(render, pa.struct({"title": pa.string(), "text": pa.string()}), text_or_empty(html))
 

@@ -64,7 +64,10 @@ class QualityModel(NamedTuple):
         return probability(np.tanh(pooled @ self.hidden + self.hidden_bias) @ self.output + self.output_bias).item()
 
     def score(self, text: ColumnOrName) -> Column:
-        """:meth:`probability` as a column. A null or empty text scores as one chunk of padding."""
+        """:meth:`probability` as a column. A null or empty text scores as one chunk of padding.
+
+        A text of any length is read whole. No other column is read, so repeated texts get equal scores.
+        """
         return apply_to_each(self.probability, pa.float64(), utf8(text))
 
 

@@ -85,7 +85,10 @@ class ToxicityModel:
         return float(probability(self.bias + PRESENCE * for_presence.sum() + density @ for_density))
 
     def score(self, text: ColumnOrName) -> Column:
-        """:meth:`probability` as a column. A null or empty text has no features, and scores by the bias alone."""
+        """:meth:`probability` as a column. A null or empty text has no features, and scores by the bias alone.
+
+        A text of any length is read whole. No other column is read, so repeated texts get equal scores.
+        """
         return apply_to_each(self.probability, pa.float64(), text_or_empty(text))
 
 

@@ -1,16 +1,13 @@
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
 from spark_explain.plans.bounded import local_frame
 
 
 @pytest.fixture(scope="session")
-def corpus_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def corpus_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -66,7 +66,7 @@ def test_without_both_classes_every_text_scores_the_same(table, name, marks, exp
 
 
 def test_the_sample_is_bounded_per_class(table):
-    docs, marks = [(key, str(key)) for key in range(100)], [(key, int(key < 4)) for key in range(300)]
+    docs, marks = [(key, str(key)) for key in range(1000)], [(key, int(key < 4)) for key in range(3000)]
     sample = labelled_sample(table(docs), table(marks, LABELS), "doc_id", "text", "mark", rows_per_class=10, seed=0)
     assert Counter(row.label for row in sample.collect()) == {0: 10, 1: 4}
 

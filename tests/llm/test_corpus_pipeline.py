@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
@@ -49,3 +52,11 @@ def test_stages_take_odd_rows_and_empty_tables(spark, table, corpus_dir, name, s
     assert ids.count(1) == (1 if name == "near_dedup" else 2)
     assert (None in ids) == (name in ("toxicity", "quality"))
     assert stage(spark, docs.limit(0), corpus_dir).collect() == []
+
+
+def test_the_documented_example_runs(spark, corpus_dir, capsys):
+    guide = Path(__file__).parents[2] / "docs" / "corpus.md"
+    (example,) = re.findall(r"```python\n(.*?)```", guide.read_text(), re.DOTALL)
+    exec(example, {"data_dir": corpus_dir})
+    tokens = dict(re.findall(r"(src\d+)\|\s*(\d+)", capsys.readouterr().out))
+    assert len(tokens) == 2 and int(tokens["src0"]) / int(tokens["src1"]) == pytest.approx(3, rel=0.01)
