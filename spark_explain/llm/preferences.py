@@ -121,13 +121,19 @@ def _turns(conversations: DataFrame, key: str, side: str) -> DataFrame:
 
 
 def _paired(turns: DataFrame) -> DataFrame:
-    """Each part's turns on both sides, and ``n_shared``, the length of their longest common prefix."""
+    """Each part's turns on both sides, and ``n_shared``, the length of their longest common prefix.
+
+    A turn that both sides have in one task is shuffled once. Each side only lists the hashes of its turns.
+    """
 
     def in_order(side: str) -> Column:
-        ordered = F.sort_array(F.collect_set(F.when(col("side") == side, F.struct(*_TURN_ORDER))))
-        return F.transform(ordered, lambda turn: turn.dropFields("is_unnumbered", "turn")).alias(side)
+        own = F.filter("turns", lambda turn: F.array_contains(side, F.xxhash64(turn)))
+        return F.transform(own, lambda turn: turn.dropFields("is_unnumbered", "turn")).alias(side)
 
-    parts = turns.groupBy("pair_id", "part").agg(*map(in_order, SIDES))
+    whole = F.struct(*_TURN_ORDER)
+    hashes = (F.collect_set(F.when(col("side") == side, F.xxhash64(whole))).alias(side) for side in SIDES)
+    gathered = turns.groupBy("pair_id", "part").agg(F.sort_array(F.collect_set(whole)).alias("turns"), *hashes)
+    parts = gathered.select("pair_id", "part", *map(in_order, SIDES))
     agreements = F.array_append(F.zip_with(*SIDES, lambda first, second: first.eqNullSafe(second)), False)
     return parts.withColumn("n_shared", (F.array_position(agreements, False) - 1).cast("int"))
 
