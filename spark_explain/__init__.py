@@ -23,6 +23,7 @@ from spark_explain.operators.ridge import fit_ridge, fit_ridge_cv
 from spark_explain.operators.sampling import Folds, exact_split, hash_split
 from spark_explain.operators.shapley import explain
 from spark_explain.operators.stages import EvenBins, Learner, TransformedTarget
+from spark_explain.operators.tree_regressor import TreeRegressor
 from spark_explain.session import get_session
 from spark_explain.sources.mllib import from_mllib
 
@@ -50,6 +51,7 @@ __all__ = [
     "StandardScale",
     "TransformedTarget",
     "TreeEnsemble",
+    "TreeRegressor",
     "exact_split",
     "explain",
     "fit_boosting",

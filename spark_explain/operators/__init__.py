@@ -4,7 +4,8 @@ Preparing
     ``sampling`` (splits and folds), ``features`` (fitted transforms), ``vocabulary`` (categories of any size).
 Fitting
     ``ridge`` from ``moments``; ``logistic``; ``regression_tree``, ``forest`` and ``boosting``, which share
-    ``growth``; ``stages`` puts any of them into a ``pyspark.ml`` chain.
+    ``growth``; ``stages`` puts any of them into a ``pyspark.ml`` chain, and ``tree_regressor`` fits a tree and its
+    encoding on all folds at once.
 Scoring
     ``scoring`` by group, ``validation`` across folds, and ``estimators`` for any ``pyspark.ml`` model.
 Explaining a model

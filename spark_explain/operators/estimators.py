@@ -20,10 +20,14 @@ from spark_explain.operators.explanation import MAX_LOCAL_BACKGROUND, Background
 from spark_explain.operators.permutation import BUCKET_ROWS
 from spark_explain.operators.sampling import Folds
 from spark_explain.operators.shapley import MAX_EXACT_FEATURES, RefusedError
+from spark_explain.operators.stages import fit_folds_together
 from spark_explain.operators.validation import SCORES_SCHEMA, Fit
 from spark_explain.plans.bounded import collect_bounded, local_frame
 from spark_explain.plans.layout import cached, shuffle_partitions, together
 
+# A fit's number of rows and score, by whether it was trained on those rows.
+Sides = dict[bool, tuple[int, float | None]]
+
 
 def cross_validate(
     estimator: Estimator, df: DataFrame, folds: Folds, score: Column
@@ -31,21 +35,36 @@ def cross_validate(
     """Refit every stage on every fold; returns the training and held-out scores, and the models.
 
     ``df`` has the columns of ``folds``. Unlike MLlib's ``CrossValidator`` this allows repeats and stratified
-    folds, and reports the training score, whose lead over the held-out one shows overfitting.
+    folds, and reports the training score, whose lead over the held-out one shows overfitting. The folds of a
+    ``FoldEstimator`` share their passes and are scored in one scan; others are fitted apart, on cached rows.
     """
-
-    def refit(rows: DataFrame, trains: Column) -> tuple[Transformer, tuple]:
-        model = estimator.fit(rows.where(trains))
-        by_side = model.transform(rows).groupBy(trains).agg(F.count("*"), score).collect()
-        sides = {side: (n_rows, value) for side, n_rows, value in by_side}
-        (n_train, train_score), (n_test, test_score) = sides[True], sides.get(False, (0, None))
-        return model, (n_train, n_test, train_score, test_score)
-
-    with cached(df) as rows:
-        refits = together(df.sparkSession, *(partial(refit, rows, trains) for trains in folds.trains_on()))
-    scores = [(*fit, *figures) for fit, (_, figures) in zip(folds.fits, refits)]
-    models = {fit: model for fit, (model, _) in zip(folds.fits, refits)}
-    return local_frame(df.sparkSession, scores, SCORES_SCHEMA), models
+    if shared := fit_folds_together(estimator, df, folds):
+        models, sides = shared.models, _score_together(shared.predictions, df, folds, score)
+    else:
+        with cached(df) as rows:
+            refits = (partial(_refit, estimator, rows, trains, score) for trains in folds.trains_on())
+            models, sides = zip(*together(df.sparkSession, *refits))
+    scores = []
+    for fit, own in zip(folds.fits, sides):
+        (n_train, train_score), (n_test, test_score) = own[True], own.get(False, (0, None))
+        scores.append((*fit, n_train, n_test, train_score, test_score))
+    return local_frame(df.sparkSession, scores, SCORES_SCHEMA), dict(zip(folds.fits, models))
+
+
+def _refit(estimator: Estimator, df: DataFrame, trains: Column, score: Column) -> tuple[Transformer, Sides]:
+    model = estimator.fit(df.where(trains))
+    by_side = model.transform(df).groupBy(trains).agg(F.count("*"), score).collect()
+    return model, {side: (n_rows, value) for side, n_rows, value in by_side}
+
+
+def _score_together(predictions: Column, df: DataFrame, folds: Folds, score: Column) -> list[Sides]:
+    scored = df.withColumns({"_predictions": predictions, "_trains": F.array(*folds.trains_on())}).drop("prediction")
+    copies = scored.select("*", F.posexplode("_predictions").alias("_fit", "prediction"))
+    by_side = copies.groupBy("_fit", F.get("_trains", "_fit")).agg(F.count("*"), score).collect()
+    sides: list[Sides] = [{} for _ in folds.fits]
+    for at, side, n_rows, value in by_side:
+        sides[at][side] = n_rows, value
+    return sides
 
 
 def shuffled_copies(df: DataFrame, key: str, features: Sequence[str], repeats: int, seed: int = 0) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import sys
+from abc import abstractmethod
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -16,6 +18,7 @@ from spark_explain.models.base import Input, Model
 from spark_explain.models.linear import Term
 from spark_explain.operators.features import Design
 from spark_explain.operators.growth import Binning
+from spark_explain.operators.sampling import Folds
 
 ColumnFunction = Callable[[Column], Column]
 
@@ -73,7 +76,27 @@ class Learner(Estimator):
         return Scorer(self.learn(df))
 
 
-class TransformedTarget(Estimator):
+class FoldFits(NamedTuple):
+    """A model for each of ``Folds.fits``, and all their ``predictions`` for a row, as an array in that order."""
+
+    models: list[Transformer]
+    predictions: Column
+
+
+class FoldEstimator(Estimator):
+    """An estimator that can fit all folds of a cross-validation in the same passes."""
+
+    @abstractmethod
+    def fit_folds(self, df: DataFrame, folds: Folds) -> FoldFits | None:
+        """The models that ``fit`` gives on each fold's training rows, or None if they must be fitted one by one."""
+
+
+def fit_folds_together(estimator: Estimator, df: DataFrame, folds: Folds) -> FoldFits | None:
+    """:meth:`FoldEstimator.fit_folds`, or None for any other estimator."""
+    return estimator.fit_folds(df, folds) if isinstance(estimator, FoldEstimator) else None
+
+
+class TransformedTarget(FoldEstimator):
     """Fit any ``regressor`` on ``forward(target)``, and predict in the target's own units by ``inverse``.
 
     A target for which ``forward`` gives null, as the logarithm of 0 does, fails the fit.
@@ -84,5 +107,16 @@ class TransformedTarget(Estimator):
         self.regressor, self.target, self.forward, self.inverse = regressor, target, forward, inverse
 
     def _fit(self, df: DataFrame) -> Scorer:
-        transformed = F.coalesce(self.forward(col(self.target)), F.raise_error("A target cannot be transformed."))
-        return Scorer(self.regressor.fit(df.withColumn(self.target, transformed)), self.inverse)
+        return Scorer(self.regressor.fit(self._transformed(df)), self.inverse)
+
+    def fit_folds(self, df: DataFrame, folds: Folds) -> FoldFits | None:
+        """The folds share their passes if those of the regressor do."""
+        fits = fit_folds_together(self.regressor, self._transformed(df), folds)
+        if fits is None:
+            return None
+        predictions = F.transform(fits.predictions, lambda prediction: self.inverse(prediction))
+        return FoldFits([Scorer(model, self.inverse) for model in fits.models], predictions)
+
+    def _transformed(self, df: DataFrame) -> DataFrame:
+        target = F.coalesce(self.forward(col(self.target)), F.raise_error("A target cannot be transformed."))
+        return df.withColumn(self.target, target)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +9,13 @@ from spark_explain import datasets
 from spark_explain.datasets import CENSUS_NUMBERS, INCOME_CLASSES, KEY, WAGE_FEATURES
 from spark_explain.functions import metrics
 from spark_explain.functions.columns import col
-from spark_explain.models.trees import TreeEnsemble
 from spark_explain.operators import boxes, estimators, validation
-from spark_explain.operators.regression_tree import fit_regression_tree
 from spark_explain.operators.sampling import Folds
-from spark_explain.operators.stages import Learner, Scorer, TransformedTarget
+from spark_explain.operators.stages import TransformedTarget
+from spark_explain.operators.tree_regressor import TreeRegressor
 from spark_explain.operators.validation import fold_coefficients, summarize_scores
-from spark_explain.plans.layout import cut_lineage, together
-from spark_explain.recipes import tree_encoding, wage_folds, wage_studies
+from spark_explain.plans.layout import cut_lineage, spread, together
+from spark_explain.recipes import wage_folds, wage_studies
 from spark_explain.sources.model_tables import save_models
 from spark_explain.sources.published import Output
 
@@ -59,26 +55,18 @@ def cross_validate_transformed(spark: SparkSession, data_dir: str, output: str |
     """R-squared, in wage units, of a depth-4 tree for log wage on the training and held-out rows of 25 folds.
 
     Codes, fill values and tree are learned anew in each, through the interface that takes any regressor and any
-    target transform. Also writes the 25 ``models``, which score in log10 units.
+    target transform. All folds share each pass. Also writes the 25 ``models``, which score in log10 units.
     """
     folds, score = Folds(), metrics.r2("wage", "prediction")
-    rows = folds.by_hash(datasets.wage_earners(spark, data_dir), KEY).select(*WAGE_FEATURES, "wage", *folds.columns)
-    tree = Learner(lambda train: fit_regression_tree(train, sorted(WAGE_FEATURES), "wage", max_depth=4).model)
-    chain = Pipeline(stages=[tree_encoding(datasets.WAGE_CATEGORIES, datasets.WAGE_NUMBERS), tree])
-    regressor = TransformedTarget(chain, "wage", F.log10, lambda logarithm: F.pow(10.0, logarithm))
+    rows = folds.by_hash(spread(datasets.wage_earners(spark, data_dir).select(KEY, *WAGE_FEATURES, "wage"), KEY), KEY)
+    tree = TreeRegressor(datasets.WAGE_CATEGORIES, datasets.WAGE_NUMBERS, "wage", max_depth=4)
+    regressor = TransformedTarget(tree, "wage", F.log10, lambda logarithm: F.pow(10.0, logarithm))
     scores, fits = estimators.cross_validate(regressor, rows, folds, score)
-    models = {_MODEL_NAME.format(*name): _on_raw_features(fit) for name, fit in fits.items()}
+    models = {_MODEL_NAME.format(*name): fit.model.model for name, fit in fits.items()}
     save_models(spark, models, Output(spark, output, "cross_validate_transformed").new_folder("models"))
     return scores
 
 
-def _on_raw_features(fit: Scorer) -> TreeEnsemble:
-    """A chain's tree with its encoding built in, which is how models are stored."""
-    design, tree = fit.model.stages
-    inputs = {item.feature: item for item in design.inputs}
-    return replace(tree.model, inputs=tuple(inputs[name] for name in tree.model.features))
-
-
 def coef_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of all 25 refits of the wage model; one that varies widely should not be read alone."""
     fits = wage_folds(datasets.respondents(spark, data_dir)).fits()
