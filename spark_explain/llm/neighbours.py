@@ -5,32 +5,43 @@ random, and only the signs are kept. With one correction scalar they give an unb
 and a second bounds its error. A vector is reranked exactly only if its upper bound reaches the k-th best so far, so
 there is no number of candidates to tune.
 
-Shards of the index meet blocks of queries in tasks of bounded size, and only each task's k best are shuffled.
+Shards of the index meet blocks of queries in tasks of bounded size, and only each task's k best are shuffled. A
+shard is sent once per block and a block once per shard, so both are as large as a task's memory allows.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spark_explain.functions.columns import col, each_index
 from spark_explain.functions.keyed import uniform_int
 from spark_explain.plans.batches import Batches
 from spark_explain.plans.bounded import collect_bounded
-from spark_explain.plans.layout import cut_lineage
+from spark_explain.plans.layout import cut_lineage, shuffle_partitions
 
 MIN_BITS = 256
 # The rotation is a dense matrix that travels with the tasks.
 MAX_DIMENSIONS = 8192
-QUERIES_AT_ONCE = 256
+# The components of a shard, and of a block of queries, that one task holds: 64 MB in double precision.
+MAX_TASK_COMPONENTS = 1 << 23
+# All but a tiny index makes at least this many tasks. It does not follow the cluster, so neither do the results.
+MIN_SHARDS = 8
+VECTORS_AT_ONCE, QUERIES_AT_ONCE = 2048, 256
+RERANKED_COMPONENTS_AT_ONCE = 1 << 16
 
-_FOUND = "query_id long, vec_id long, score double"
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_TINY = np.finfo(float).tiny
 
 
 @dataclass(frozen=True)
@@ -55,26 +66,33 @@ class Quantizer:
         errors = lengths / cosines * np.sqrt(np.maximum(1 - cosines**2, 0) / (bits - 1))
         return np.packbits(rotated > 0, axis=1), lengths / cosines / math.sqrt(bits), errors
 
+    def estimator(self, codes: np.ndarray, scales: np.ndarray) -> np.ndarray:
+        """A column for each code, whose product with a query estimates that with its vector less the centre.
+
+        The signs are rotated back rather than the queries forth, so an estimate costs the same for any number of bits.
+        """
+        signs = 2 * np.unpackbits(codes, axis=1).astype(np.float32) - 1
+        return self.rotation.astype(np.float32) @ signs.T * scales
+
     def estimate(self, queries: np.ndarray, codes: np.ndarray, scales: np.ndarray) -> np.ndarray:
-        """The estimated inner products of queries of length 1 (rows) with encoded vectors (columns)."""
-        rotated = (queries @ self.rotation).astype(np.float32)
-        with_signs = 2 * rotated @ np.unpackbits(codes, axis=1).T.astype(np.float32) - rotated.sum(axis=1)[:, None]
-        return with_signs * scales + (queries @ self.centre)[:, None]
+        """The estimated inner products of queries (rows) with encoded vectors (columns)."""
+        return queries @ self.estimator(codes, scales) + (queries @ self.centre)[:, None]
 
 
 @dataclass(frozen=True)
 class Search:
     """How to search.
 
-    Upper bounds lie ``confidence`` standard errors above the estimates. A task takes about ``shard_rows`` vectors
-    and ``block_queries`` queries. With ``exclude_own``, a query does not find the vector that has its id.
+    Upper bounds lie ``confidence`` standard errors above the estimates. A task takes up to about ``shard_rows``
+    vectors and ``block_queries`` queries, and fewer if they are wide. With ``exclude_own``, a query does not find
+    the vector that has its id.
     """
 
     k: int = 20
     confidence: float = 2.5
     exclude_own: bool = True
-    shard_rows: int = 8192
-    block_queries: int = 4096
+    shard_rows: int = 131_072
+    block_queries: int = 65_536
 
 
 @dataclass(frozen=True)
@@ -94,19 +112,25 @@ class BitIndex:
         only if there are fewer candidates. Without queries or candidates there are no rows.
         """
         queries, quantizer = cut_lineage(_one_per_id(_usable(queries, key, vector))), self.quantizer
-        n_shards = max(math.ceil(self.n_rows / search.shard_rows), 1)
-        n_blocks = max(math.ceil(queries.count() / search.block_queries), 1)
+        fitting = MAX_TASK_COMPONENTS // max(len(quantizer.centre), search.k)
+        shard_rows = min(search.shard_rows, fitting, max(self.n_rows / MIN_SHARDS, VECTORS_AT_ONCE))
+        n_shards = max(math.ceil(self.n_rows / shard_rows), 1)
+        n_blocks = max(math.ceil(queries.count() / min(search.block_queries, fitting)), 1)
         shards = self.rows.withColumn("shard", uniform_int("vec_id", "shard", n_shards))
         blocks = queries.withColumn("block", uniform_int("vec_id", "block", n_blocks))
 
+        def by_task(rows: DataFrame) -> GroupedData:
+            tasks = rows.withColumn("task", F.expr(f"int(shard * {n_blocks} + block)")).drop("shard", "block")
+            # A task's work is the product of its two sides, so Spark must not merge partitions by their size.
+            return tasks.repartitionById(min(n_shards * n_blocks, shuffle_partitions(tasks)), "task").groupBy("task")
+
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
             return _search_shard(quantizer, shard, block, search)
 
         found = (
-            shards.withColumn("block", each_index(n_blocks))
-            .groupBy("shard", "block")
-            .cogroup(blocks.withColumn("shard", each_index(n_shards)).groupBy("shard", "block"))
-            .applyInArrow(search_shard, _FOUND)
+            by_task(shards.withColumn("block", each_index(n_blocks)))
+            .cogroup(by_task(blocks.withColumn("shard", each_index(n_shards))))
+            .applyInArrow(search_shard, from_arrow_schema(_FOUND))
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(col("rank") <= search.k)
@@ -180,38 +204,86 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _search_shard(quantizer: Quantizer, shard: pa.Table, block: pa.Table, search: Search) -> pa.Table:
-    width, bits = quantizer.rotation.shape
-    ids, scales, errors = (shard[name].to_numpy() for name in ("vec_id", "scale", "error"))
-    codes = np.frombuffer(b"".join(shard["code"].to_pylist()), np.uint8).reshape(len(ids), bits // 8)
-    vectors = _matrix(shard["vector"], width)
-    # The second term covers rounding, so that vectors without an estimation error are still reranked on a tie.
-    margins = search.confidence * errors + 1e-6 * (np.linalg.norm(vectors, axis=1) + np.linalg.norm(quantizer.centre))
-    found = [(ids[:0], ids[:0], scales[:0])]
-    for batch in block.to_batches(QUERIES_AT_ONCE):
-        queries = _matrix(batch["vector"], width)
-        lengths = np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), np.finfo(float).tiny)
-        bounds = (quantizer.estimate(queries / lengths, codes, scales) + margins) * lengths
-        for query_id, query, upper in zip(batch["vec_id"].to_pylist(), queries, bounds):
-            if search.exclude_own:
-                upper[ids == query_id] = -np.inf
-            rows, scores = _rerank(vectors, query, upper, search.k)
-            best = np.lexsort((ids[rows], -scores))[: search.k]
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
-
-
-def _rerank(vectors: np.ndarray, query: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that may be among the ``k`` best, with exact scores. The most promising set the bar for the rest."""
-
-    def exact(rows: np.ndarray) -> np.ndarray:
-        # Unlike a matrix product, this sums every row in the same order, so equal vectors get equal scores.
-        return (vectors[rows] * query).sum(axis=1)
-
-    if len(upper) <= 2 * k:
-        rows = np.flatnonzero(upper > -np.inf)
-        return rows, exact(rows)
-    promising = np.argpartition(upper, -2 * k)[-2 * k :]
-    bar = np.sort(exact(promising))[-k]
-    rows = np.flatnonzero(upper >= min(bar, upper[promising].min()))
-    scores = exact(rows)
-    return rows[scores >= bar], scores[scores >= bar]
+    """Go through a shard in the order of its ids, so that neither ties nor misses depend on how its rows arrive."""
+    width, shard = len(quantizer.centre), shard.sort_by("vec_id").combine_chunks()
+    shard = shard.filter(_copy_numbers(_matrix(shard["vector"], width)) <= search.k)
+    batches = block.combine_chunks().to_batches(QUERIES_AT_ONCE)
+    leaders = [_Leaders(batch, quantizer.centre, search) for batch in batches]
+    for batch in shard.to_batches(VECTORS_AT_ONCE):
+        candidates = _Candidates(batch, quantizer, search.confidence)
+        for each in leaders:
+            each.meet(candidates)
+    return pa.Table.from_batches([each.found() for each in leaders], _FOUND)
+
+
+def _copy_numbers(vectors: np.ndarray) -> np.ndarray:
+    """How many earlier rows equal each one. Ties go to earlier rows, so after k and a query's own none can win."""
+    seen: defaultdict[bytes, Iterator[int]] = defaultdict(count)
+    return np.array([next(seen[vector.tobytes()]) for vector in vectors], int)
+
+
+class _Candidates:
+    """Some rows of the index, with ``bounds`` for queries of length 1 that are followed by a 1.
+
+    Their product, times ``unit``, is an upper bound on the inner product with each vector less the centre.
+    """
+
+    def __init__(self, rows: pa.RecordBatch, quantizer: Quantizer, confidence: float):
+        width, bits = quantizer.rotation.shape
+        self.ids, self.vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"], width)
+        codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(-1, bits // 8)
+        # This covers rounding, so that vectors without an estimation error are still reranked on a tie.
+        rounding = 1e-5 * (np.linalg.norm(self.vectors, axis=1) + np.linalg.norm(quantizer.centre))
+        margins = confidence * rows["error"].to_numpy() + rounding
+        bounds = np.vstack([quantizer.estimator(codes, rows["scale"].to_numpy()), margins])
+        self.unit = np.abs(bounds).max(initial=_TINY)
+        self.bounds = (bounds / self.unit).astype(np.float32)
+
+
+class _Leaders:
+    """Some queries, each with the ``k`` best vectors that it has met so far, best first."""
+
+    def __init__(self, queries: pa.RecordBatch, centre: np.ndarray, search: Search):
+        self._search, self._query_ids = search, queries["vec_id"].to_numpy()
+        self._queries = _matrix(queries["vector"], len(centre))
+        self._lengths, self._offsets = np.maximum(np.linalg.norm(self._queries, axis=1), _TINY), self._queries @ centre
+        directions = self._queries / self._lengths[:, None]
+        self._directions = np.column_stack([directions, np.ones(len(directions))]).astype(np.float32)
+        self._scores = np.full((len(directions), search.k), -np.inf)
+        self._ids = np.zeros(self._scores.shape, np.int64)
+
+    def meet(self, candidates: _Candidates) -> None:
+        """Rerank the candidates whose upper bound reaches a query's k-th best score."""
+        upper = self._directions @ candidates.bounds
+        if np.isneginf(self._scores[:, -1]).any():
+            # Until there is a k-th best, the most promising candidates set the bar for the rest.
+            n_promising = min(2 * self._search.k, upper.shape[1])
+            columns = np.argpartition(upper, -n_promising)[:, -n_promising:].ravel()
+            rows = np.arange(len(upper)).repeat(n_promising)
+            self._rerank(candidates, rows, columns)
+            upper[rows, columns] = -np.inf
+        bars = (self._scores[:, -1] - self._offsets) / self._lengths / candidates.unit
+        reaching = np.flatnonzero(upper > bars[:, None])
+        self._rerank(candidates, *np.divmod(reaching, upper.shape[1]))
+
+    def found(self) -> pa.RecordBatch:
+        """A row for each query and each of its leaders."""
+        rows, places = np.nonzero(self._scores > -np.inf)
+        return pa.record_batch([self._query_ids[rows], self._ids[rows, places], self._scores[rows, places]], _FOUND)
+
+    def _rerank(self, candidates: _Candidates, rows: np.ndarray, columns: np.ndarray) -> None:
+        """Score pairs of a query and a candidate exactly; ``rows`` must ascend."""
+        scores, step = np.empty(len(rows)), max(RERANKED_COMPONENTS_AT_ONCE // self._queries.shape[1], 1)
+        for some in (slice(start, start + step) for start in range(0, len(rows), step)):
+            # Unlike a matrix product, this sums every row in the same order, so equal vectors get equal scores.
+            scores[some] = (self._queries[rows[some]] * candidates.vectors[columns[some]]).sum(axis=1)
+        ids, enters = candidates.ids[columns], scores >= self._scores[rows, -1]
+        if self._search.exclude_own:
+            enters &= ids != self._query_ids[rows]
+        changed, counts = np.unique(rows[enters], return_counts=True)
+        is_new = np.arange(counts.max(initial=0)) < counts[:, None]
+        new_scores, new_ids = np.full(is_new.shape, -np.inf), np.zeros(is_new.shape, np.int64)
+        new_scores[is_new], new_ids[is_new] = scores[enters], ids[enters]
+        scores, ids = np.hstack([self._scores[changed], new_scores]), np.hstack([self._ids[changed], new_ids])
+        best = np.lexsort((ids, -scores))[:, : self._search.k]
+        self._scores[changed], self._ids[changed] = (np.take_along_axis(each, best, axis=1) for each in (scores, ids))

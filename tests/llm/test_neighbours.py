@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from llm.helpers import plan_of
+from spark_explain.llm import neighbours
 from spark_explain.llm.neighbours import Quantizer, Search, build_index
 from spark_explain.llm.queries import nearest_embeddings
 
@@ -38,9 +39,36 @@ def test_recall_over_many_shards_with_clusters_and_unequal_lengths(table):
     vectors *= random.uniform(0.8, 1.2, (4000, 1))
     rows = table(list(enumerate(vectors.tolist())), VECTORS)
     found = build_index(rows).nearest(rows.where("vec_id < 60"), search=Search(k=10, shard_rows=900, block_queries=25))
+    assert plan_of(found).count("Exchange") == 3
     assert recall(found.toPandas(), range(4000), vectors, range(60), 10) >= 0.98
 
 
+@pytest.mark.parametrize("size", [1e-30, 1.0, 1e60])
+def test_wide_bounds_find_the_true_neighbours_through_a_long_shard(table, monkeypatch, size):
+    monkeypatch.setattr(neighbours, "MIN_SHARDS", 1)
+    random = np.random.default_rng(3)
+    vectors = size * random.normal(size=(2 * neighbours.VECTORS_AT_ONCE + 900, 8))
+    vectors[::3] = 2 * vectors[0]
+    vectors = np.vstack([vectors, size * random.normal(size=(neighbours.VECTORS_AT_ONCE, 8))])
+    rows, n_queries = table(list(enumerate(vectors.tolist())), VECTORS), neighbours.QUERIES_AT_ONCE + 9
+    found = build_index(rows).nearest(rows.where(f"vec_id < {n_queries}"), search=Search(k=5, confidence=16))
+    expected = []
+    for query in range(n_queries):
+        by_score = np.argsort(-(vectors * vectors[query]).sum(axis=1), kind="stable")
+        expected += by_score[by_score != query][:5].tolist()
+    assert [row.vec_id for row in found.orderBy("query_id", "rank").collect()] == expected
+
+
+def test_results_do_not_depend_on_the_layout_or_the_blocks(table):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(2000, 64)).tolist()))
+    results = []
+    for vectors, block_queries in (table(rows, VECTORS), 100), (table(rows[::-1], VECTORS).repartition(7), 9):
+        hasty = Search(k=3, confidence=0.0, block_queries=block_queries)
+        found = build_index(vectors, min_bits=64).nearest(vectors.where("vec_id < 60"), search=hasty)
+        results.append(sorted(found.collect()))
+    assert results[0] == results[1]
+
+
 def test_measured_recall_is_that_against_brute_force(table):
     vectors = np.random.default_rng(2).normal(size=(1500, 64))
     rows, hasty = table(list(enumerate(vectors.tolist())), VECTORS), Search(k=10, confidence=0.0)
