@@ -1,4 +1,8 @@
-"""The three CSS properties that decide whether and how an element's text shows."""
+"""The three CSS properties that decide whether and how an element's text shows.
+
+Selectors are matched on the way down the tree: an element hands its children the steps of selectors that it and its
+ancestors have met, so no element looks at another.
+"""
 
 from __future__ import annotations
 
@@ -6,40 +10,129 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import count
+from typing import NamedTuple
 
 from spark_explain.llm.html_tree import Element
 
-_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)\s*+(!\s*+important)?")
-_INLINE = 3
+_SELECTOR_PART = re.compile(
+    r"""(?P<child> \s*+ > \s*+ ) | (?P<descendant> \s++ )
+      | (?P<negated> :not\( )?
+        (?: (?P<tag> [\w-]++ | \* ) | (?P<name> [.\#] [\w-]++ )
+          | \[ (?P<attribute> [\w-]++ ) (?: = ["']? (?P<value> [^\[\]"']*+ ) ["']? )? \] )
+        (?(negated) \) )""",
+    re.VERBOSE,
+)
+# Commas inside parentheses or brackets do not end a selector.
+_SELECTOR = re.compile(r"(?:\([^)]*+\)?|\[[^\]]*+\]?|[^,(\[]++)++")
+# Specificity counts inline styles, ids, classes and attributes, and tags.
+_INLINE = (1, 0, 0, 0)
+
+
+class _Step(NamedTuple):
+    """One element of a selector: the marks that it must and must not have, and the step that it comes ``after``."""
+
+    after: int | None
+    is_child: bool
+    required: frozenset[str]
+    forbidden: frozenset[str]
+
+
+class Ancestry(NamedTuple):
+    """The numbers of the steps that an element's parent has met, and those that any of its ancestors has."""
+
+    parent: frozenset[int] = frozenset()
+    ancestors: frozenset[int] = frozenset()
+
+    def allows(self, step: _Step) -> bool:
+        """Whether the part of a selector before ``step`` is met."""
+        return step.after is None or step.after in (self.parent if step.is_child else self.ancestors)
 
 
 class Styles:
-    """A page's own style sheets. Only selectors of one tag, class or id count, and no rules inside ``@`` blocks."""
+    """A page's own style sheets.
+
+    Selectors may combine tags, classes, ids, attributes, ``:not`` of one of these, descendants and children. Others,
+    such as ``:hover``, match nothing, and nor do rules inside ``@`` blocks.
+    """
 
     def __init__(self, sheets: Iterable[str]):
-        self._rules, self._order = defaultdict(list), count()
+        self._order, steps = count(), {}
+        self._declared: dict[int, dict[str, tuple]] = {}
         for sheet in sheets:
             for selectors, body in _top_level_rules(_COMMENT.sub("", sheet)):
-                for selector in map(str.strip, selectors.split(",")):
-                    specificity = {".": 1, "#": 2}.get(selector[:1], 0)
-                    for declaration in self._declarations(body, specificity):
-                        self._rules[selector if specificity else selector.lower()].append(declaration)
-
-    def of(self, element: Element) -> dict[str, str]:
-        """The declared values that win the cascade: by importance, then specificity, then order."""
-        attributes = element.attributes
-        if not self._rules and "style" not in attributes:
-            return {}
-        classes = (f".{name}" for name in attributes.get("class", "").split())
-        found = self._declarations(attributes.get("style", ""), _INLINE)
-        for selector in (element.tag, f"#{attributes.get('id')}", *classes):
-            found += self._rules.get(selector, ())
-        return {name: value for *_, name, value in sorted(found)}
-
-    def _declarations(self, body: str, specificity: int) -> list[tuple]:
-        found = _DECLARATION.findall(body.lower())
-        return [(bool(important), specificity, next(self._order), name, value) for name, value, important in found]
+                if declarations := _DECLARATION.findall(body.lower()):
+                    for selector in _SELECTOR.findall(selectors):
+                        self._add(steps, selector.strip(), declarations)
+        self._steps_by_mark = defaultdict(list)
+        for step, number in steps.items():
+            self._steps_by_mark[min(step.required - {"*"}, default="*")].append((number, step))
+
+    def of(self, element: Element, ancestry: Ancestry) -> tuple[dict[str, str], Ancestry]:
+        """The values that win the cascade, by importance, specificity and order, and the ancestry of the children."""
+        if not self._declared and "style" not in element.attributes:
+            return {}, ancestry
+        marks = _marks(element)
+        met = frozenset(
+            number
+            for mark in marks
+            for number, step in self._steps_by_mark.get(mark, ())
+            if ancestry.allows(step) and step.required <= marks and marks.isdisjoint(step.forbidden)
+        )
+        found = self._ranked(_DECLARATION.findall(element.attributes.get("style", "").lower()), _INLINE)
+        for number in met:
+            found += self._declared.get(number, {}).values()
+        ancestors = ancestry.ancestors if met <= ancestry.ancestors else ancestry.ancestors | met
+        return {name: value for *_, name, value in sorted(found)}, Ancestry(met, ancestors)
+
+    def _add(self, steps: dict[_Step, int], selector: str, declarations: list[tuple[str, str, str]]) -> None:
+        """Selectors that start alike share their steps, and each keeps only its winning value of a property."""
+        last, kinds = None, ""
+        for is_child, required, forbidden in _compounds(selector):
+            last = steps.setdefault(_Step(last, is_child, frozenset(required), frozenset(forbidden)), len(steps))
+            kinds += "".join(mark[0] for mark in required + forbidden if mark != "*")
+        if last is not None:
+            ids, classes = kinds.count("#"), kinds.count(".") + kinds.count("[")
+            declared = self._declared.setdefault(last, {})
+            for ranked in self._ranked(declarations, (0, ids, classes, len(kinds) - ids - classes)):
+                name = ranked[-2]
+                declared[name] = max(ranked, declared.get(name, ranked))
+
+    def _ranked(self, declarations: list[tuple[str, str, str]], specificity: tuple[int, ...]) -> list[tuple]:
+        return [(bool(stress), specificity, next(self._order), name, value) for name, value, stress in declarations]
+
+
+def _marks(element: Element) -> set[str]:
+    """Every simple selector that an element meets."""
+    attributes = element.attributes
+    marks = {"*", element.tag, f"#{attributes.get('id', '')}"}
+    marks.update(f".{name}" for name in attributes.get("class", "").split())
+    for name, value in attributes.items():
+        marks.update((f"[{name}]", f"[{name}={value}]"))
+    return marks
+
+
+def _compounds(selector: str) -> list[tuple[bool, list[str], list[str]]]:
+    """For each element of a selector: whether it must be a child, and its required and forbidden marks.
+
+    A selector with anything else in it has no elements.
+    """
+    compounds, position = [(False, [], [])], 0
+    while part := _SELECTOR_PART.match(selector, position):
+        position, (_, required, forbidden) = part.end(), compounds[-1]
+        if part["child"] or part["descendant"]:
+            compounds.append((bool(part["child"]), [], []))
+        else:
+            (forbidden if part["negated"] else required).append(_mark(part))
+    is_whole = position == len(selector) and all(required or forbidden for _, required, forbidden in compounds)
+    return compounds if is_whole else []
+
+
+def _mark(part: re.Match[str]) -> str:
+    if part["attribute"]:
+        return f"[{part['attribute'].lower()}{'' if part['value'] is None else '=' + part['value']}]"
+    return part["name"] or part["tag"].lower()
 
 
 def _top_level_rules(sheet: str) -> Iterator[tuple[str, str]]:

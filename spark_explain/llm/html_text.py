@@ -11,13 +11,14 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from spark_explain.functions.columns import ColumnOrName
-from spark_explain.llm.html_styles import Styles
+from spark_explain.llm.html_styles import Ancestry, Styles
 from spark_explain.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Page, tag_set
 from spark_explain.llm.texts import apply_to_each, text_or_empty
 
@@ -29,6 +30,7 @@ BETWEEN_BLANK_LINES = HEADINGS | LISTS | tag_set("blockquote dl figure hr listin
 ON_OWN_LINES = BLOCKS | tag_set("caption legend option textarea")
 PREFORMATTED = tag_set("listing pre textarea xmp")
 INDENTED = tag_set("blockquote dd")
+ROMAN_NUMERALS = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 
 # Limits on padding, which keep the text in proportion to the page. No text is cut.
 MAX_INDENT, MAX_COLUMN_WIDTH, MAX_TABLE_WIDTH, MAX_COLUMN_SPAN = 40, 60, 400, 100
@@ -51,8 +53,10 @@ def rendered(html: ColumnOrName) -> Column:
 def render(html: str) -> tuple[str, str]:
     """The title and the visible text of one page."""
     page, flow = Page(html), _Flow()
+    styles = Styles(page.style_sheets)
+    _, ancestry = styles.of(page.html, Ancestry())
     # Visits are generators that yield the visits of their children, so that nesting takes no recursion.
-    visits = [_visit(page.body, _Context(Styles(page.style_sheets), flow))]
+    visits = [_visit(page.body, _Context(styles, flow), ancestry)]
     while visits:
         if (child := next(visits[-1], None)) is None:
             visits.pop()
@@ -113,13 +117,28 @@ class _List:
         self._is_ordered, self._step = element.tag == "ol", -1 if "reversed" in element.attributes else 1
         n_items = sum(isinstance(child, Element) and child.tag == "li" for child in element.children)
         self._next = _integer(element, "start", n_items if self._step < 0 else 1)
+        self._type = element.attributes.get("type", "1")
 
     def marker(self, item: Element) -> str:
         if not self._is_ordered:
             return "- "
         number = _integer(item, "value", self._next)
         self._next = number + self._step
-        return f"{number}. "
+        return f"{_numeral(number, item.attributes.get('type', self._type))}. "
+
+
+def _numeral(number: int, kind: str) -> str:
+    """A number in letters (``a``, ``A``) or Roman numerals (``i``, ``I``) where it has any, and else in digits."""
+    text = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, len(ascii_lowercase))
+            text = ascii_lowercase[letter] + text
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for symbol, value in ROMAN_NUMERALS.items():
+            times, number = divmod(number, value)
+            text += symbol * times
+    return (text.upper() if kind.isupper() else text) or str(number)
 
 
 class _Table:
@@ -190,9 +209,10 @@ class _Context(NamedTuple):
     table: _Table | None = None
 
 
-def _visit(element: Element, outer: _Context) -> Iterator[Iterator]:
+def _visit(element: Element, outer: _Context, ancestry: Ancestry) -> Iterator[Iterator]:
     """Write an element, yielding the visit of each child element at its place."""
-    tag, style, flow = element.tag, outer.styles.of(element), outer.flow
+    tag, flow = element.tag, outer.flow
+    style, ancestry = outer.styles.of(element, ancestry)
     if _is_hidden(element, style):
         return
     if tag == "br":
@@ -208,7 +228,7 @@ def _visit(element: Element, outer: _Context) -> Iterator[Iterator]:
 
     for child in _shown_children(element):
         if not isinstance(child, str):
-            yield _visit(child, inner)
+            yield _visit(child, inner, ancestry)
         else:
             inner.flow.add(child if inner.is_visible else " ", inner.white_space)
 
@@ -217,13 +237,16 @@ def _visit(element: Element, outer: _Context) -> Iterator[Iterator]:
         flow.add(inner.table.text(), "pre")
     elif tag == "li":
         flow.marker = ""
+    elif style.get("display") == "table-cell":
+        flow.add(" ", "normal")
     flow.indent = indent
     flow.separate(breaks)
 
 
 def _is_hidden(element: Element, style: dict[str, str]) -> bool:
-    if element.tag in NEVER_SHOWN:
-        return True
+    """The body never is: a page that hides all of it does so only until its scripts have run."""
+    if element.tag in NEVER_SHOWN or element.tag == "body":
+        return element.tag != "body"
     if "display" in style:
         return style["display"] == "none"
     return "hidden" in element.attributes or element.tag == "dialog" and "open" not in element.attributes

@@ -67,11 +67,11 @@ class Element:
 class Page:
     """The tree of a page under ``body``, with its ``title`` and the texts of its ``style_sheets``.
 
-    The ``html``, ``head`` and ``body`` tags are always implied, so the page's own are ignored.
+    The ``html``, ``head`` and ``body`` tags are always implied, so the page's own only add attributes.
     """
 
     def __init__(self, html: str):
-        self.body, self.title, self.style_sheets = Element("body", {}), None, []
+        self.html, self.body, self.title, self.style_sheets = Element("html", {}), Element("body", {}), None, []
         self._open = [self.body]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._ended_early: set[int] = set()
@@ -97,6 +97,10 @@ class Page:
 
     def _start(self, tag: str, attributes: str) -> bool:
         """Add an element after those that it implies; true if it stays open."""
+        if tag in ("html", "body"):
+            root = self.html if tag == "html" else self.body
+            for name, value in _attributes(attributes).items():
+                root.attributes.setdefault(name, value)
         if tag in ("html", "head", "body") or tag in TABLE_PARTS and not self._enter_table(tag):
             return False
         if tag in _IMPLIED_ENDS:
@@ -105,8 +109,7 @@ class Page:
             self._close(["p"], SCOPES)
         if tag in HEADINGS and self._open[-1].tag in HEADINGS:
             self._close_from(len(self._open) - 1)
-        pairs = reversed(_ATTRIBUTE.findall(attributes)) if attributes else ()
-        self._push(tag, {name.lower(): double or single or bare for name, double, single, bare in pairs})
+        self._push(tag, _attributes(attributes) if attributes else {})
         if tag in VOID or attributes.endswith("/") and self._innermost(["math", "svg"]):
             self._close_from(len(self._open) - 1)
             return False
@@ -166,6 +169,12 @@ class Page:
         self._open.append(element)
 
 
+def _attributes(text: str) -> dict[str, str]:
+    """The attributes of a start tag; of those with one name, the first counts."""
+    pairs = reversed(_ATTRIBUTE.findall(text))
+    return {name.lower(): double or single or bare for name, double, single, bare in pairs}
+
+
 def _characters(text: str) -> str:
     """Resolve character references. Overlong numbers are shortened first, since Python refuses to convert them."""
     return unescape(_LONG_NUMBER.sub(r"&#0\1", text)) if "&" in text else text

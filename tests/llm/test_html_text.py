@@ -35,6 +35,36 @@ LAYOUTS = {
         "<i>a</i><s class='w x'>b</s><s class=x id=y>c</s><b>d</b><u>e</u>",
         "c\nde",
     ),
+    "open tab": (
+        "<style><!-- .tab.open{display:block} .tab{display:none} --></style><p class=tab>a<p class='open tab'>b",
+        "b",
+    ),
+    "descendants": (
+        "<style>nav ul ul, #x>b{display:none} nav li:hover ul{display:block}</style>"
+        "<nav><ul><li>a<ul><li>b</ul></ul></nav><p id=x><b>c</b><i><b>d</b></i></p><b>e</b>",
+        "- a\n\nd\n\ne",
+    ),
+    "attribute selectors": (
+        "<style>[data-ad], I[lang='x,y'], b:not(.on){display:none}</style>"
+        "<i data-ad>a</i><i lang=x,y>b</i><i lang=z>c</i><b class=on>d</b><b>e</b>",
+        "cd",
+    ),
+    "unknown selectors": ("<style>b::after, i+b, :is(u, b, s) s, b>, >b{display:none}</style><b>a</b>", "a"),
+    "specificity": (
+        "<style>b.x{display:none} .x{display:inline} i{display:none!important} i{display:inline}</style>"
+        "<b class=x>a</b><b class=x style=display:inline>b</b><i style=display:inline>c</i>",
+        "b",
+    ),
+    "page classes": (
+        "<html lang=fr><style>body, html[lang=fr] .en, .home>i{display:none}</style>"
+        "<body class=home><b class=en>a</b><i>b</i>c",
+        "c",
+    ),
+    "styled cells": ("<style>i{display:table-cell}</style><i>a</i><i>b</i>", "a b"),
+    "numerals": (
+        "<ol type=a start=26><li>a<li>b<li type=I value=1994>c<li value=0>d</ol>",
+        "z. a\naa. b\nMCMXCIV. c\n0. d",
+    ),
     "misnested": ("<b hidden><p>a</b></p>b<div><span>c</div></span>d", "b\nc\nd"),
     "attributes": ("<a title='>' href=x/>a</a><svg><title/><text>b</text></svg><p class=\"cut", "ab"),
 }
@@ -62,6 +92,13 @@ def test_hostile_pages_take_linear_time_and_space(piece):
     assert "x" in text and len(text) < 50 * 30_000 and time.process_time() - start < 10
 
 
+@pytest.mark.parametrize("piece", ["b b{display:block}", "[a=", "(", " ", "u,", ":not(", "/*"])
+def test_repetitive_style_sheets_take_linear_time(piece):
+    page = f"<style>{piece * 30_000}i{{display:none}}</style>{'<b>x' * 30_000}"
+    start, text = time.process_time(), render(page)[1]
+    assert text.count("x") == 30_000 and time.process_time() - start < 10
+
+
 def test_odd_rows(table):
     long = prose(200_000, 0)
     rows = [(1, None), (2, ""), (None, "<title> A &amp; B </title>a"), (4, f"<p>{long}"), (5, "b"), (5, "b")]
