@@ -7,7 +7,7 @@ copy always meets a window at distance 0. Short items take a grid of single word
 
 A multi-index finds every window within the Hamming radius of an item's. The passage of exactly the item's length at
 that place is then compared with the item, shingle by shingle. The corpus is only mapped: nothing but these passages
-is shuffled.
+is shuffled, and they go by document, so an item that very many documents hold is verified by many tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from spark_explain.llm.ids import without_ids
 from spark_explain.llm.texts import text_or_empty, texts_by_id
 from spark_explain.llm.windows import BITS, window_fingerprints, with_block_keys
 from spark_explain.plans.layout import cut_lineage
+from spark_explain.plans.lookup import lookup
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 GRID = 4
@@ -65,26 +66,17 @@ def find_benchmark_items(
     """
     items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") >= matching.shingle_words)
     items = cut_lineage(items.distinct().withColumn("item", F.xxhash64("words")))
-    wordings = cut_lineage(items.select("item", "words").distinct())
+    wordings = cut_lineage(items.select("item", F.array_join("words", " ").alias("wording")).distinct())
     corpus = texts_by_id(docs, key, text).select("doc_id", _words("text").alias("words"))
 
-    none = corpus.selectExpr("doc_id", "0L AS item", "0 AS first_word", "words AS passage").limit(0)
+    none = corpus.selectExpr("doc_id", "0L AS item", "0 AS first_word", "'' AS passage").limit(0)
     passages = reduce(DataFrame.unionByName, _near_passages(corpus, wordings, matching), none)
-    compared = passages.join(wordings, "item").select(
-        "doc_id",
-        "item",
-        "first_word",
-        F.size("passage").alias("n_words"),
-        _shingles(col("passage"), matching.shingle_words).alias("found"),
-        _shingles(col("words"), matching.shingle_words).alias("sought"),
-    )
-    norms = F.sqrt(_inner_product("found", "found") * _inner_product("sought", "sought"))
-    cosine = F.zeroifnull(F.try_divide(_inner_product("found", "sought"), norms))
-    scored = compared.withColumn("place", F.struct((-cosine).alias("negated"), "first_word", "n_words"))
-    best = scored.groupBy("doc_id", "item").agg(F.min("place").alias("place"))
-    copies = best.withColumn("similarity", -F.col("place.negated")).where(col("similarity") >= matching.min_similarity)
-    named = copies.join(items.select("item", "item_id"), "item")
-    return named.select("doc_id", "item_id", "place.first_word", "place.n_words", "similarity")
+    scored = _similarities(lookup(passages.repartition("doc_id", "item"), wordings, ["item"]), matching.shingle_words)
+    place = F.struct((-col("similarity")).alias("negated"), "first_word", "n_words")
+    copies = scored.where(col("similarity") >= matching.min_similarity)
+    best = copies.groupBy("doc_id", "item").agg(F.min(place).alias("place"))
+    named = lookup(best, items.select("item", "item_id"), ["item"])
+    return named.selectExpr("doc_id", "item_id", "place.first_word", "place.n_words", "-place.negated AS similarity")
 
 
 def decontaminate(
@@ -107,9 +99,12 @@ def _with_hashes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hashes", pairs)
 
 
-def _near_passages(corpus: DataFrame, items: DataFrame, matching: Matching) -> Iterator[DataFrame]:
-    """The candidates of each pass over the corpus: one pass per grid in use and per part of the index."""
-    places = _item_places(items)
+def _near_passages(corpus: DataFrame, wordings: DataFrame, matching: Matching) -> Iterator[DataFrame]:
+    """The candidates of each pass over the corpus: one pass per grid in use and per part of the index.
+
+    Each is stored before the next starts, so only one part of the index is in use at a time.
+    """
+    places = _item_places(wordings.select("item", F.split("wording", " ").alias("words")))
     grids = places.groupBy("step").agg(F.sort_array(F.collect_set("item_size")), F.count("*"))
     for step, sizes, n_windows in grids.collect():
         sought = window_fingerprints(places.where(col("step") == step), sizes, step).where("size = item_size")
@@ -119,7 +114,7 @@ def _near_passages(corpus: DataFrame, items: DataFrame, matching: Matching) -> I
         n_parts = math.ceil(n_windows / matching.windows_per_pass)
         for part in range(n_parts):
             in_part = F.pmod(F.xxhash64("item", "item_start"), F.lit(n_parts)) == part
-            yield _within_radius(windows, sought.where(in_part), matching.radius)
+            yield cut_lineage(_within_radius(windows, sought.where(in_part), matching.radius).distinct())
 
 
 def _item_places(items: DataFrame) -> DataFrame:
@@ -137,21 +132,22 @@ def _within_radius(windows: DataFrame, sought: DataFrame, radius: int) -> DataFr
     met = with_block_keys(windows, radius).join(F.broadcast(index.drop("size")), "key")
     near = met.where(F.expr("bit_count(fingerprint ^ item_fingerprint)") <= radius)
     placed = near.withColumn("first_word", F.expr("greatest(start - item_start, 0)"))
-    return placed.selectExpr("doc_id", "item", "first_word", "slice(words, first_word + 1, item_words) AS passage")
-
+    passage = F.expr("array_join(slice(words, first_word + 1, item_words), ' ')")
+    return placed.select("doc_id", "item", "first_word", passage.alias("passage"))
 
-def _shingles(words: Column, length: int) -> Column:
-    def shingle(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + at] for at in range(length)))
 
-    return F.when(F.size(words) >= length, F.transform(F.sequence(F.lit(0), F.size(words) - length), shingle))
+def _similarities(pairs: DataFrame, shingle_words: int) -> DataFrame:
+    """The weighted cosine of each ``passage`` and its item's ``wording``, from one row per shingle of either.
 
-
-def _inner_product(left: str, right: str) -> Column:
-    """The sum over shingles of their weights in the two arrays."""
-
-    def add(total: Column, shingle: Column) -> Column:
-        occurrences = F.size(right) - F.size(F.array_remove(right, shingle))
-        return total + F.pow(F.length(shingle), 2) * occurrences
-
-    return F.aggregate(left, F.lit(0.0), add)
+    A passage that is shorter than a shingle gets no row. One that comes twice doubles both sides, to no effect.
+    """
+    candidate = ["doc_id", "item", "first_word", "n_words", "digest"]
+    described = pairs.withColumns({"n_words": F.size(F.split("passage", " ")), "digest": F.xxhash64("passage")})
+    both = F.posexplode(F.array(F.split("passage", " "), F.split("wording", " "))).alias("side", "words")
+    texts = described.where(col("n_words") >= shingle_words).select(*candidate, both)
+    starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - shingle_words)))
+    shingle = F.concat_ws(" ", *(col("words")[col("start") + at] for at in range(shingle_words)))
+    weights = (F.sum(F.when(col("side") == side, F.length("shingle")).otherwise(0.0)) for side in (0, 1))
+    shingles = starts.withColumn("shingle", shingle).groupBy(*candidate, "shingle").agg(*weights)
+    cosine = F.expr("sum(found * sought) / sqrt(sum(found * found) * sum(sought * sought))")
+    return shingles.toDF(*candidate, "shingle", "found", "sought").groupBy(*candidate).agg(cosine.alias("similarity"))

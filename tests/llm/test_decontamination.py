@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from llm.helpers import made_up_words, prose, runs_python
+from llm.helpers import made_up_words, plan_of, prose, runs_python
 from spark_explain.llm.decontamination import MAX_WINDOW, Matching, decontaminate, find_benchmark_items
 from spark_explain.llm.queries import benchmark_contamination
 from spark_explain.llm.windows import window_fingerprints, with_block_keys
+from spark_explain.plans.layout import cut_lineage
 
 ITEMS = "item_id long, text string"
 
@@ -56,7 +57,20 @@ def test_every_fingerprint_within_the_radius_shares_a_key(table, radius):
     assert met.select("pair").distinct().count() == len(values)
 
 
-def test_verbatim_copies_of_any_length_are_found_at_any_offset(table):
+@pytest.fixture
+def stored(monkeypatch):
+    """The intermediate tables that a search stores, whose plans its result no longer shows."""
+    tables = []
+
+    def keep_and_store(df):
+        tables.append(df)
+        return cut_lineage(df)
+
+    monkeypatch.setattr("spark_explain.llm.decontamination.cut_lineage", keep_and_store)
+    return tables
+
+
+def test_verbatim_copies_of_any_length_are_found_at_any_offset(table, stored):
     items = {length: prose(length, length) for length in (5, 6, 11, 12, 13, 14, 15, 37, 68, 69, 300)}
     docs, expected = [], set()
     for length, item in items.items():
@@ -65,7 +79,7 @@ def test_verbatim_copies_of_any_length_are_found_at_any_offset(table):
             docs.append((len(docs), f"{prose(before, 'before')} {disguised} {prose(before % 3, 'after')}"))
             expected.add((docs[-1][0], length, before, length, 1.0))
     found = find_benchmark_items(table(docs), table(list(items.items()), ITEMS), matching=Matching(windows_per_pass=30))
-    assert not runs_python(found)
+    assert not any(map(runs_python, [*stored, found]))
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
@@ -84,6 +98,24 @@ def test_edited_copies_are_verified_by_weighted_cosine(table):
         assert row.similarity == pytest.approx(cosine(reported, items[row.item_id]))
 
 
+def test_a_very_long_item_is_verified_whole(table):
+    item = made_up_words(12_000, "item")
+    edited = [*item[:11_000], *made_up_words(1000, "ending")]
+    docs = table([(1, " ".join(["before", *edited])), (2, " ".join(item[:6000]))])
+    (found,) = find_benchmark_items(docs, table([(7, " ".join(item))], ITEMS)).collect()
+    assert found == (1, 7, 1, 12_000, pytest.approx(cosine(edited, item)))
+
+
+def test_a_hot_item_is_salted_when_the_benchmark_is_too_large_to_broadcast(table, monkeypatch):
+    monkeypatch.setattr("spark_explain.plans.lookup.MAX_BROADCAST_BYTES", 0)
+    hot, rare = prose(20, "hot"), prose(20, "rare")
+    docs = table([(key, f"{prose(key, key)} {hot if key else rare}") for key in range(40)])
+    found = find_benchmark_items(docs, table([(1, hot), (2, hot), (3, rare)], ITEMS))
+    assert "_salt" in plan_of(found)
+    expected = [(key, item, key, 20, 1.0) for key in range(40) for item in ((1, 2) if key else (3,))]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_odd_rows(table):
     item = prose(30, "item")
     benchmark = table([(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")], ITEMS)
