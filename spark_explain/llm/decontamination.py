@@ -1,13 +1,16 @@
-"""Find benchmark items inside documents, by SimHash of item-sized windows. Built-in functions only.
+"""Find benchmark items inside documents, by the shingles of item-sized passages. Built-in functions only.
 
-Words are runs of letters and digits in lower case, so case, spacing and punctuation hide nothing. Windows are
-fingerprinted by their pairs of neighbouring words. In a document they start and end at every fourth word. An item is
-indexed in each of the four ways it can lie on that grid, less the words that stick out at its ends, so a verbatim
-copy always meets a window at distance 0. Short items take a grid of single words, and long ones several windows.
+Words are runs of letters and digits in lower case, so case, spacing and punctuation hide nothing. A passage has as
+many words as the item, or fewer at a document's end. By default the search is exact: it finds what comparing every
+passage with every item would. See :mod:`spark_explain.llm.passages`.
 
-A multi-index finds every window within the Hamming radius of an item's. The passage of exactly the item's length at
-that place is then compared with the item, shingle by shingle. The corpus is only mapped: nothing but these passages
-is shuffled, and they go by document, so an item that very many documents hold is verified by many tasks.
+With a ``radius``, only passages whose SimHash is near the item's are compared. Windows are then fingerprinted by their
+pairs of neighbouring words. In a document they start and end at every fourth word. An item is indexed in each of the
+four ways it can lie on that grid, less the words that stick out at its ends, so a verbatim copy always meets a window
+at distance 0. Short items take a grid of single words, and long ones several windows. A multi-index finds every window
+within the Hamming radius of an item's, and the passage at that place is compared with the item.
+
+Either way passages are shuffled by document, so an item that very many documents hold is verified by many tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from spark_explain.functions.columns import ColumnOrName, col
 from spark_explain.llm.ids import without_ids
+from spark_explain.llm.passages import scored_passages
 from spark_explain.llm.texts import text_or_empty, texts_by_id
 from spark_explain.llm.windows import BITS, window_fingerprints, with_block_keys
 from spark_explain.plans.layout import cut_lineage
@@ -38,20 +42,23 @@ MAX_WINDOW = 64
 class Matching:
     """When a passage counts as a copy of an item.
 
-    Its fingerprint must be within ``radius`` bits, and its similarity at least ``min_similarity``. That is the cosine
-    of the two texts' shingles of ``shingle_words`` words, each weighing its occurrences times its length, so that
-    runs of short common words count least. A smaller radius misses more edited copies, but is faster on a large
-    benchmark. The index is broadcast in parts of about ``windows_per_pass`` windows (3 kB each), and the corpus is
-    read once for each part.
+    Its similarity must be at least ``min_similarity``. That is the cosine of the two texts' shingles of
+    ``shingle_words`` words, each weighing its occurrences times its length, so that runs of short common words count
+    least. The index is broadcast in parts of about ``shingles_per_pass`` shingles, and the corpus is read once for
+    each part and once more for the passages.
+
+    A ``radius`` also asks that a passage's fingerprint be within so many bits of the item's, which misses some edited
+    copies. The parts of that index have about ``windows_per_pass`` windows (3 kB each).
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 9
+    radius: int | None = None
     windows_per_pass: int = 20_000
+    shingles_per_pass: int = 1_000_000
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 2 or not 0 <= self.radius < BITS // 2:
+        if self.shingle_words < 2 or not 0 <= (self.radius or 0) < BITS // 2:
             raise ValueError(f"Shingles take at least two words, and the radius must be from 0 to {BITS // 2 - 1}.")
 
 
@@ -67,11 +74,9 @@ def find_benchmark_items(
     items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") >= matching.shingle_words)
     items = cut_lineage(items.distinct().withColumn("item", F.xxhash64("words")))
     wordings = cut_lineage(items.select("item", F.array_join("words", " ").alias("wording")).distinct())
-    corpus = texts_by_id(docs, key, text).select("doc_id", _words("text").alias("words"))
+    texts = texts_by_id(docs, key, text)
 
-    none = corpus.selectExpr("doc_id", "0L AS item", "0 AS first_word", "'' AS passage").limit(0)
-    passages = reduce(DataFrame.unionByName, _near_passages(corpus, wordings, matching), none)
-    scored = _similarities(lookup(passages.repartition("doc_id", "item"), wordings, ["item"]), matching.shingle_words)
+    scored = (_exact_scores if matching.radius is None else _near_scores)(texts, wordings, matching)
     place = F.struct((-col("similarity")).alias("negated"), "first_word", "n_words")
     copies = scored.where(col("similarity") >= matching.min_similarity)
     best = copies.groupBy("doc_id", "item").agg(F.min(place).alias("place"))
@@ -93,6 +98,19 @@ def _words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(WORD), 0)
 
 
+def _exact_scores(texts: DataFrame, wordings: DataFrame, matching: Matching) -> DataFrame:
+    return scored_passages(
+        texts, _words("text"), wordings, matching.shingle_words, matching.min_similarity, matching.shingles_per_pass
+    )
+
+
+def _near_scores(texts: DataFrame, wordings: DataFrame, matching: Matching) -> DataFrame:
+    corpus = texts.select("doc_id", _words("text").alias("words"))
+    none = corpus.selectExpr("doc_id", "0L AS item", "0 AS first_word", "'' AS passage").limit(0)
+    passages = reduce(DataFrame.unionByName, _near_passages(corpus, wordings, matching), none)
+    return _similarities(lookup(passages.repartition("doc_id", "item"), wordings, ["item"]), matching.shingle_words)
+
+
 def _with_hashes(rows: DataFrame) -> DataFrame:
     n_pairs = F.greatest(F.size("words") - 1, F.lit(0))
     pairs = F.zip_with(F.slice("words", 1, n_pairs), F.slice("words", 2, n_pairs), lambda a, b: F.xxhash64(a, b))

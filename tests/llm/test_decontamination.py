@@ -70,7 +70,8 @@ def stored(monkeypatch):
     return tables
 
 
-def test_verbatim_copies_of_any_length_are_found_at_any_offset(table, stored):
+@pytest.mark.parametrize("matching", [Matching(shingles_per_pass=150), Matching(radius=9, windows_per_pass=30)])
+def test_verbatim_copies_of_any_length_are_found_at_any_offset(table, stored, matching):
     items = {length: prose(length, length) for length in (5, 6, 11, 12, 13, 14, 15, 37, 68, 69, 300)}
     docs, expected = [], set()
     for length, item in items.items():
@@ -78,7 +79,7 @@ def test_verbatim_copies_of_any_length_are_found_at_any_offset(table, stored):
             disguised = item.upper().replace(" ", ",\n ")
             docs.append((len(docs), f"{prose(before, 'before')} {disguised} {prose(before % 3, 'after')}"))
             expected.add((docs[-1][0], length, before, length, 1.0))
-    found = find_benchmark_items(table(docs), table(list(items.items()), ITEMS), matching=Matching(windows_per_pass=30))
+    found = find_benchmark_items(table(docs), table(list(items.items()), ITEMS), matching=matching)
     assert not any(map(runs_python, [*stored, found]))
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
@@ -98,6 +99,29 @@ def test_edited_copies_are_verified_by_weighted_cosine(table):
         assert row.similarity == pytest.approx(cosine(reported, items[row.item_id]))
 
 
+def test_every_copy_that_reaches_the_similarity_is_found(table):
+    # Edited copies made up for the test. Every fifth item repeats itself, and every third opens with the same phrase.
+    draw, items, docs, expected = random.Random(0), [], [], {}
+    for number in range(400):
+        item = made_up_words(draw.randint(25, 60), number)
+        item = item if number % 5 else (item[:9] * 7)[: len(item)]
+        item = item if number % 3 else [*made_up_words(12, "opening"), *item[12:]]
+        copy, at = list(item), draw.randrange(len(item))
+        copy[at : at + draw.randint(0, 3)] = made_up_words(draw.randint(0, 3), f"edit {number}")
+        before, after = (made_up_words(draw.choice([0, 3, 41, 70]), f"{side} {number}") for side in ("lead", "end"))
+        words = [*before, *(copy if number % 7 else item[: len(item) * 85 // 100]), *after]
+        scores = [cosine(words[start : start + len(item)], item) for start in range(len(words) - 4)]
+        if max(scores) >= 0.8:
+            first = scores.index(max(scores))
+            expected[number, number] = (first, min(len(item), len(words) - first), max(scores))
+        items.append((number, " ".join(item)))
+        docs.append((number, " ".join(words)))
+    assert sum(similarity < 0.9 for _, _, similarity in expected.values()) > 150 and len(expected) < len(docs)
+    found = {row[:2]: row[2:] for row in find_benchmark_items(table(docs), table(items, ITEMS)).collect()}
+    assert len(found) == len(expected)
+    assert found == {pair: pytest.approx(copy) for pair, copy in expected.items()}
+
+
 def test_a_very_long_item_is_verified_whole(table):
     item = made_up_words(12_000, "item")
     edited = [*item[:11_000], *made_up_words(1000, "ending")]
