@@ -136,13 +136,18 @@ def _near_passages(corpus: DataFrame, wordings: DataFrame, matching: Matching) -
 
 
 def _item_places(items: DataFrame) -> DataFrame:
-    """The ``start`` and ``item_size`` of each window of each item, and the ``step`` of its grid."""
+    """The ``start`` and ``item_size`` of each window of each item, and the ``step`` of its grid.
+
+    The last window ends with the item's last whole cell, and may overlap the one before it.
+    """
     rows = _with_hashes(items).selectExpr(
         "item", "hashes", "size(words) AS item_words", f"IF(size(words) < {GRID_ITEM_WORDS}, 1, {GRID}) AS step"
     )
     rows = rows.withColumn("skipped", F.expr("explode(sequence(0, step - 1))"))
     rows = rows.withColumn("item_size", F.expr(f"int(least({MAX_WINDOW}, (size(hashes) - skipped) div step * step))"))
-    return rows.withColumn("start", F.expr("explode(sequence(skipped, size(hashes) - item_size, item_size))"))
+    last = "int(skipped + (size(hashes) - skipped) div step * step - item_size)"
+    starts = F.expr(f"array_union(sequence(skipped, {last}, item_size), array({last}))")
+    return rows.withColumn("start", F.explode(starts))
 
 
 def _within_radius(windows: DataFrame, sought: DataFrame, radius: int) -> DataFrame:

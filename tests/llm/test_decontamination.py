@@ -122,6 +122,18 @@ def test_every_copy_that_reaches_the_similarity_is_found(table):
     assert found == {pair: pytest.approx(copy) for pair, copy in expected.items()}
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(radius=9)])
+def test_a_long_item_is_found_without_its_opening(table, matching):
+    # Copies made up for the test, each without the first 15% of its item.
+    items = {length: made_up_words(length, length) for length in range(100, 129)}
+    docs = {key: [*made_up_words(key, "lead"), *item[key * 15 // 100 :]] for key, item in items.items()}
+    assert all(cosine(docs[key][-key:], item) >= 0.8 for key, item in items.items())
+    texts, wordings = ([(key, " ".join(words)) for key, words in side.items()] for side in (docs, items))
+    found = find_benchmark_items(table(texts), table(wordings, ITEMS), matching=matching).collect()
+    assert len(found) == len(items)
+    assert {row[:2] for row in found} == {(key, key) for key in items}
+
+
 def test_a_very_long_item_is_verified_whole(table):
     item = made_up_words(12_000, "item")
     edited = [*item[:11_000], *made_up_words(1000, "ending")]
