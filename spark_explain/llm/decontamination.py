@@ -1,8 +1,9 @@
 """Find benchmark items inside documents, by the shingles of item-sized passages. Built-in functions only.
 
-Words are runs of letters and digits in lower case, so case, spacing and punctuation hide nothing. A passage has as
-many words as the item, or fewer at a document's end. By default the search is exact: it finds what comparing every
-passage with every item would. See :mod:`spark_explain.llm.passages`.
+Words are runs of letters and digits in lower case, so case, spacing and punctuation hide nothing. In scripts that are
+written without spaces, each character is a word. A passage has as many words as the item, or fewer at a document's
+end. By default the search is exact: it finds what comparing every passage with every item would.
+See :mod:`spark_explain.llm.passages`.
 
 With a ``radius``, only passages whose SimHash is near the item's are compared. Windows are then fingerprinted by their
 pairs of neighbouring words. In a document they start and end at every fourth word. An item is indexed in each of the
@@ -31,7 +32,11 @@ from spark_explain.llm.windows import BITS, window_fingerprints, with_block_keys
 from spark_explain.plans.layout import cut_lineage
 from spark_explain.plans.lookup import lookup
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar")
+# The length and voicing signs of kana belong to no script.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in UNSPACED_SCRIPTS) + r"ーｰﾞﾟ"
+# Naming ASCII first spares most characters the lookup of their script.
+WORD = rf"[a-z0-9[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
 GRID = 4
 # The fewest words that cover two whole cells of the grid, wherever they start.
 GRID_ITEM_WORDS = 3 * GRID
@@ -47,6 +52,9 @@ class Matching:
     least. The index is broadcast in parts of about ``shingles_per_pass`` shingles, and the corpus is read once for
     each part and once more for the passages.
 
+    An item with fewer words than a shingle must occur whole. It is sought if its words, joined by spaces, have at
+    least ``min_characters``, since an answer such as "yes" stands in many documents that never copied it.
+
     A ``radius`` also asks that a passage's fingerprint be within so many bits of the item's, which misses some edited
     copies. The parts of that index have about ``windows_per_pass`` windows (3 kB each).
     """
@@ -56,6 +64,7 @@ class Matching:
     radius: int | None = None
     windows_per_pass: int = 20_000
     shingles_per_pass: int = 1_000_000
+    min_characters: int = 10
 
     def __post_init__(self) -> None:
         if self.shingle_words < 2 or not 0 <= (self.radius or 0) < BITS // 2:
@@ -68,10 +77,12 @@ def find_benchmark_items(
     """The most similar copy of each item in each document; of equally similar ones, the first.
 
     ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``, ``first_word`` (from 0), ``n_words``
-    and ``similarity``. Texts that are null, empty or shorter than a shingle match nothing, and documents without an
-    id are left out. Repeated rows count once, and items with equal words are each reported, even under a null id.
+    and ``similarity``. Texts without words match nothing, nor do items too short for ``matching``. Documents without
+    an id are left out. Repeated rows count once, and items with equal words are each reported, even under a null id.
     """
-    items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") >= matching.shingle_words)
+    items = benchmark.select("item_id", _words("text").alias("words"))
+    long_enough = F.length(F.array_join("words", " ")) >= max(matching.min_characters, 1)
+    items = items.where((F.size("words") >= matching.shingle_words) | long_enough)
     items = cut_lineage(items.distinct().withColumn("item", F.xxhash64("words")))
     wordings = cut_lineage(items.select("item", F.array_join("words", " ").alias("wording")).distinct())
     texts = texts_by_id(docs, key, text)
@@ -105,10 +116,16 @@ def _exact_scores(texts: DataFrame, wordings: DataFrame, matching: Matching) ->
 
 
 def _near_scores(texts: DataFrame, wordings: DataFrame, matching: Matching) -> DataFrame:
+    """The scores of passages within the radius. Items shorter than a shingle take the exact search."""
+    is_short = F.size(F.split("wording", " ")) < matching.shingle_words
+    short, wordings = wordings.where(is_short), wordings.where(~is_short)
     corpus = texts.select("doc_id", _words("text").alias("words"))
     none = corpus.selectExpr("doc_id", "0L AS item", "0 AS first_word", "'' AS passage").limit(0)
     passages = reduce(DataFrame.unionByName, _near_passages(corpus, wordings, matching), none)
-    return _similarities(lookup(passages.repartition("doc_id", "item"), wordings, ["item"]), matching.shingle_words)
+    scored = _similarities(lookup(passages.repartition("doc_id", "item"), wordings, ["item"]), matching.shingle_words)
+    if short.isEmpty():
+        return scored
+    return scored.drop("digest").unionByName(_exact_scores(texts, short, matching))
 
 
 def _with_hashes(rows: DataFrame) -> DataFrame:

@@ -28,14 +28,16 @@ def scored_passages(
     """``doc_id``, ``item``, ``first_word``, ``n_words`` and ``similarity`` of each passage that might reach ``least``.
 
     ``texts`` has ``doc_id`` and the columns that ``words`` reads. ``wordings`` is a stored table with a row for each
-    ``item``, whose ``wording`` is its words joined by spaces.
+    ``item``, whose ``wording`` is its words joined by spaces. An item with too few words is a single shingle.
     """
     index = cut_lineage(_index(_with_words(wordings, shingle_words), shingle_words, least))
-    n_parts = max(1, math.ceil(index.count() / shingles_per_pass))
+    n_shingles, widths = index.agg(F.count("*"), F.sort_array(F.collect_set("width"))).first()
+    n_parts = max(1, math.ceil(n_shingles / shingles_per_pass))
+    keys = [_key(width) for width in widths or [shingle_words]]
 
     shingles = texts.select("doc_id", words.alias("words"))
     shingles = shingles.withColumn("start", F.expr("explode(sequence(0, greatest(size(words) - 1, 0)))"))
-    shingles = shingles.select("doc_id", "start", _key(shingle_words).alias("key"))
+    shingles = shingles.select("doc_id", "start", (F.explode(F.array(*keys)) if keys[1:] else keys[0]).alias("key"))
     parts = (index.where(F.pmod("item", F.lit(n_parts)) == part) for part in range(n_parts))
     places = reduce(DataFrame.unionByName, (cut_lineage(_promising(shingles, part)) for part in parts))
     by_doc = cut_lineage(places.groupBy("doc_id").agg(F.expr("collect_list(struct(item, offset, reach)) AS places")))
@@ -49,7 +51,8 @@ def scored_passages(
 
 def _with_words(rows: DataFrame, shingle_words: int) -> DataFrame:
     """Add the ``words`` of each ``wording``, the ``width`` of its shingles, and their number as ``span``."""
-    rows = rows.withColumn("words", F.split("wording", " ")).withColumn("width", F.lit(shingle_words))
+    rows = rows.withColumn("words", F.split("wording", " "))
+    rows = rows.withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
     return rows.withColumn("span", F.expr("size(words) - width + 1"))
 
 

@@ -152,6 +152,23 @@ def test_a_hot_item_is_salted_when_the_benchmark_is_too_large_to_broadcast(table
     assert sorted(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(radius=9)])
+def test_short_and_unspaced_items_are_found(table, matching):
+    # Questions and documents made up for the test.
+    cases = [
+        ("Floccinaucinihilipilification", "FLOCCINAUCINIHILIPILIFICATION!", 0, 1),
+        ("Who founded Zorbia?", "Quiz: who founded zorbia, and when?", 1, 3),
+        ("Name Zorbia's capital", "First, name Zorbia's capital", 1, 4),
+        ("哪一条河最长，为什么？", "老师问哪一条河最长为什么呢", 3, 9),
+        ("コーヒーはどこですか", "Q1コーヒーはどこですかと聞いた", 1, 10),
+        ("แมวกินปลา", "เขาแมวกินปลามาก", 3, 8),
+    ]
+    docs = table([*((key, case[1]) for key, case in enumerate(cases)), (9, "Who founded new Zorbia? Name Zorbia's")])
+    benchmark = table([(key, case[0]) for key, case in enumerate(cases)], ITEMS)
+    found = find_benchmark_items(docs, benchmark, matching=matching).collect()
+    assert sorted(map(tuple, found)) == [(key, key, *case[2:], 1.0) for key, case in enumerate(cases)]
+
+
 def test_odd_rows(table):
     item = prose(30, "item")
     benchmark = table([(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")], ITEMS)
