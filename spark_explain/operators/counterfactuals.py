@@ -1,14 +1,17 @@
 """Near, plausible and varied changes to several features that would flip a tree classifier's verdict on a row.
 
 Spark first measures which values occur in the table, and which occur together. Each row is then searched
-on its own, among those values.
+on its own, among those values: greedily, and if that finds nothing, exhaustively.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +27,13 @@ from spark_explain.plans.bounded import TooLargeError
 
 # The most rows that are searched at once, and the most cells of their tables by row and bin.
 SEARCH_ROWS, SEARCH_CELLS = 2048, 1 << 21
+# A bound adds the leaves in another order than a prediction does.
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class Search:
-    """Settings of the search. Features named in ``fixed`` are never changed.
+    """Settings of the search. Features named in ``fixed`` are never changed, nor more than ``max_changes`` if set.
 
     A changed value must occur with each of the row's other values at least ``min_lift`` times as often as
     chance would have it, with numbers taken in ``ranges`` ranges of equal frequency. Every pair of ranges and
@@ -36,7 +41,7 @@ class Search:
     """
 
     per_row: int = 3
-    max_changes: int = 4
+    max_changes: int | None = None
     fixed: tuple[str, ...] = ()
     min_lift: float = 0.1
     ranges: int = 5
@@ -47,7 +52,8 @@ def search_counterfactuals(model: TreeEnsemble, df: DataFrame, key: str, search:
     """Up to ``per_row`` edited copies of every row that a binary tree classifier puts in the other class.
 
     They are numbered from 1 by ``distance``: 1 per changed category, plus each number's change in mean
-    absolute deviations. A row for which the search finds none keeps one unedited copy, numbered 0.
+    absolute deviations. Where greedy edits find none, the row gets the nearest of all plausible joint changes.
+    Only a row that has none keeps one unedited copy, numbered 0.
     """
     require_inputs(df, model.inputs)
     choices, edits = _Choices.of(model, df, search), [f"edit_{at}" for at in range(len(model.inputs))]
@@ -60,6 +66,9 @@ def search_counterfactuals(model: TreeEnsemble, df: DataFrame, key: str, search:
         order = np.lexsort(model.bins(distinct.T))
         chunks = np.array_split(distinct[order], math.ceil(len(order) / at_once))
         results = np.concatenate([_GreedySearch(model, choices, search, chunk).run() for chunk in chunks])
+        joint = _JointSearch(model, choices, search)
+        for at in np.flatnonzero(np.isnan(results[:, 0, 0])):
+            results[at, 0] = joint.nearest(distinct[order[at]])
         kinds = order.argsort().take(kinds)
         scores = model.predict(columns)[0]
         for number in range(search.per_row):
@@ -88,6 +97,10 @@ def _edited(df: DataFrame, item: Input, edit: Column) -> Column:
     return F.coalesce(edit * item.spread + item.center, finite_or_null(item.feature)).alias(item.feature)
 
 
+def _most_changes(model: TreeEnsemble, search: Search) -> int:
+    return len(model.inputs) if search.max_changes is None else search.max_changes
+
+
 def _bin_starts(model: TreeEnsemble) -> np.ndarray:
     """Where each feature's bins start when all are laid end to end; the last entry is their number."""
     return np.cumsum([0, *(len(cuts) + 1 for cuts in model.edges)])
@@ -192,7 +205,7 @@ class _GreedySearch:
     def run(self) -> np.ndarray:
         """Each row's nearest results, as laid out in ``found``; NaN for no result and for an unchanged feature."""
         rows = np.arange(len(self.point))
-        for _ in range(self.search.max_changes):
+        for _ in range(_most_changes(self.model, self.search)):
             if rows.size:
                 rows = self._step(rows)
         nearest = np.argsort(self.found[:, :, 0], axis=1, kind="stable")[:, : self.search.per_row]
@@ -237,3 +250,78 @@ class _GreedySearch:
         edited[edited == self.original[done]] = np.nan
         distance = self.spent[done] + edits.distances[nearest]
         self.found[done, at], self.free[done, at] = np.column_stack([distance, edits.scores[nearest], edited]), False
+
+
+class _JointSearch:
+    """An exact search by branch and bound, for one row at a time.
+
+    A box allows some bins of each feature. The nearest box is split until each feature has one bin left. A box is
+    given up if the best leaves that it reaches in each tree would together not flip the row.
+    """
+
+    def __init__(self, model: TreeEnsemble, choices: _Choices, search: Search):
+        self.model, self.choices, self.most_changes = model, choices, _most_changes(model, search)
+        self.firsts = choices.starts[:-1]
+        self.owners = np.repeat(np.arange(len(model.inputs)), np.diff(choices.starts))
+        self.is_level = np.array([item.is_category for item in model.inputs])[self.owners]
+        self.hopeless: set[bytes] = set()
+
+    @cached_property
+    def leaves(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """By feature and leaf, its first bin and the one after its last; each leaf's value; each tree's first leaf."""
+        trees, tops = self.model.trees, [np.append(cuts, np.inf) for cuts in self.model.edges]
+        boxes = [tree.leaves(len(tops)) for tree in trees]
+        first, end = (
+            np.array([at + np.searchsorted(top, side, side="right") for at, top, side in zip(self.firsts, tops, sides)])
+            for sides in (np.concatenate([box.low for box in boxes]).T, np.concatenate([box.high for box in boxes]).T)
+        )
+        values = np.concatenate([tree.weight * tree.value[box.nodes] for tree, box in zip(trees, boxes)])
+        return first, end, values, np.cumsum([0, *(len(box.nodes) for box in boxes[:-1])])
+
+    def nearest(self, row: np.ndarray) -> np.ndarray:
+        """The distance, the new score and the edits of the nearest flip; all NaN if there is none."""
+        choices, own = self.choices, self.firsts + self.model.bins(row)
+        values = np.clip(row[self.owners], choices.low, choices.high)
+        values[own] = row
+        steps = np.abs(values - row[self.owners])
+        costs = np.where(self.is_level, np.sign(steps), steps / choices.scales[self.owners])
+        is_own, positive = np.isin(np.arange(len(values)), own), self._score(row) > 0.5
+
+        numbers = count()
+        boxes = [] if own.tobytes() in self.hopeless else [(0.0, next(numbers), choices.usable | is_own)]
+        while boxes:
+            distance, _, box = heapq.heappop(boxes)
+            if np.count_nonzero(box) > len(row):
+                for part in self._split(box, own, is_own):
+                    least = np.minimum.reduceat(np.where(part, costs, np.inf), self.firsts).sum()
+                    allowed = least < np.inf and np.count_nonzero(~part[own]) <= self.most_changes
+                    if allowed and self._may_flip(part, positive):
+                        heapq.heappush(boxes, (least, -next(numbers), part))
+            elif self._is_plausible(box, is_own) and ((score := self._score(values[box])) > 0.5) != positive:
+                return np.array([distance, score, *np.where(is_own, np.nan, values)[box]])
+        self.hopeless.add(own.tobytes())
+        return np.full(2 + len(row), np.nan)
+
+    def _score(self, point: np.ndarray) -> float:
+        return self.model.predict(list(point[:, None, None])).item()
+
+    def _is_plausible(self, point: np.ndarray, is_own: np.ndarray) -> bool:
+        ranges = self.choices.ranges
+        return self.choices.goes_with[np.ix_(ranges[point & ~is_own], ranges[point])].all()
+
+    def _split(self, box: np.ndarray, own: np.ndarray, is_own: np.ndarray) -> Iterator[np.ndarray]:
+        """Halve the undecided feature with the fewest bins, and drop other bins that go with none of a half's."""
+        sizes, ranges = np.add.reduceat(box, self.firsts), self.choices.ranges
+        at = np.where(sizes > 1, sizes, len(box) + 1).argmin()
+        bins = self.firsts[at] + np.flatnonzero(box[self.choices.bins_of(at)])
+        halves = bins[: len(bins) // 2], bins[len(bins) // 2 :]
+        for kept, dropped in (halves, halves[::-1]):
+            part = box.copy()
+            part[dropped] = False
+            yield part & (self.choices.goes_with[ranges[kept]].any(axis=0)[ranges] | is_own & part[own[at]])
+
+    def _may_flip(self, box: np.ndarray, positive: bool) -> bool:
+        first, end, values, trees = self.leaves
+        before, sign = np.append(0, box.cumsum()), -1 if positive else 1
+        reached = (before.take(end) > before.take(first)).all(axis=0)
+        return np.maximum.reduceat(np.where(reached, sign * values, -np.inf), trees).sum() >= sign * 0.5 - ROUNDING

@@ -1,3 +1,5 @@
+from itertools import product
+
 import brute_force
 import numpy as np
 import pytest
@@ -96,6 +98,22 @@ def test_search_finds_the_nearest_single_edit_and_respects_fixed_features(spark,
     np.testing.assert_allclose(np.abs(by_age.age - x[np.isfinite(least), at]), least[np.isfinite(least)])
 
 
+@pytest.mark.parametrize("search, most", [(Search(), 6), (Search(max_changes=2), 2), (Search(fixed=("a",)), 6)])
+def test_rows_that_only_a_joint_change_flips_are_served(frame, search, most):
+    # One tree that predicts 1 only if all six switches are on.
+    nodes = np.arange(13)
+    used, left, right = np.where((nodes % 2 == 0) & (nodes < 12), [nodes // 2, nodes + 1, nodes + 2], -1)
+    tree = Tree(used, np.full(13, 0.5), left, right, 1.0 * (nodes == 12), np.ones(13))
+    model, x = TreeEnsemble(tuple(map(Input, "abcdef")), (tree,)), np.array(list(product([0.0, 1.0], repeat=6)))
+    found = search_counterfactuals(model, frame(id=range(64), **dict(zip("abcdef", x.T))), "id", search)
+    nearest = ordered(found.where("counterfactual_no <= 1 AND id < 63"), "id")
+    off = [[name for name, value in zip("abcdef", row) if not value] for row in x[:63]]
+    expected = [names if len(names) <= most and not set(names) & set(search.fixed) else [] for names in off]
+    assert nearest.changed.map(list).tolist() == expected
+    assert nearest.counterfactual_no.tolist() == [int(bool(names)) for names in expected]
+    assert nearest.distance.fillna(0).tolist() == [2 * len(names) for names in expected]
+
+
 def test_a_forest_with_very_many_thresholds_is_searched_by_ranges(frame):
     def staircase(feature, depth=14):
         """A complete tree that predicts about the value of one feature between 0 and 1."""
