@@ -150,6 +150,10 @@ class Model(ABC):
         own = [column[:, None] for column in columns]
         return {at: self.predict([*own[:at], values, *own[at + 1 :]]) for at, values in substitutes.items()}
 
+    def for_tasks(self) -> Model:
+        """The model without what only explanations need. Send this to tasks that do nothing but predict."""
+        return self
+
     def prediction(self, output: int = 0) -> Column:
         """One output as a column over the raw features."""
 

@@ -176,19 +176,33 @@ class LeafMasks:
 
 
 class TreeWalk:
-    """The nodes of all trees, end to end, for walking them side by side. A leaf is both of its own children."""
+    """The nodes of all trees, end to end, for walking them side by side. A leaf is both of its own children.
+
+    A tree's leaves of equal value are a single node, and numbers take the smallest type that holds them, so that a
+    large forest needs about ten bytes for each split.
+    """
 
     def __init__(self, trees: Sequence[Tree], edges: Sequence[np.ndarray], depth: int):
-        counts = [len(tree.feature) for tree in trees]
-        self.roots, self.depth, self.sizes = np.cumsum(counts) - counts, depth, [len(cuts) + 1 for cuts in edges]
-        self.feature = np.concatenate([tree.feature for tree in trees])
-        self.values = np.concatenate([tree.weight * tree.value for tree in trees])
-        children = np.vstack([np.column_stack([tree.left, tree.right]) + at for tree, at in zip(trees, self.roots)])
-        self.children = np.where(self.feature[:, None] < 0, np.arange(len(children))[:, None], children).ravel()
-        thresholds, self.cut = np.concatenate([tree.threshold for tree in trees]), np.zeros(len(children), np.int32)
-        for feature, cuts in enumerate(edges):
-            splits = np.flatnonzero(self.feature == feature)
-            self.cut[splits] = np.searchsorted(cuts, thresholds[splits])
+        self.depth, self.sizes = depth, [len(cuts) + 1 for cuts in edges]
+        distinct = [np.unique(tree.value[tree.feature < 0]) for tree in trees]
+        # The leaves of all trees come first, so only they need a value.
+        self.values = np.concatenate([tree.weight * own for tree, own in zip(trees, distinct)])
+        size = len(self.values) + sum(np.count_nonzero(tree.feature >= 0) for tree in trees)
+        self.feature = np.full(size, -1, np.min_scalar_type(-1 - len(edges)))
+        self.cut = np.zeros(size, np.min_scalar_type(max(self.sizes)))
+        self.children = np.arange(size, dtype=np.min_scalar_type(size)).repeat(2)
+        self.roots, next_leaf, next_split = np.zeros(len(trees), np.intp), 0, len(self.values)
+        for at, (tree, own) in enumerate(zip(trees, distinct)):
+            splits, leaves = np.flatnonzero(tree.feature >= 0), np.flatnonzero(tree.feature < 0)
+            numbers, places = np.empty(len(tree.feature), np.intp), next_split + np.arange(len(splits))
+            numbers[splits], numbers[leaves] = places, next_leaf + np.unique(tree.value[leaves], return_inverse=True)[1]
+            self.roots[at], self.feature[places] = numbers[0], tree.feature[splits]
+            for side, children in enumerate((tree.left, tree.right)):
+                self.children[2 * places + side] = numbers[children[splits]]
+            for feature, cuts in enumerate(edges):
+                on_feature = np.flatnonzero(tree.feature == feature)
+                self.cut[numbers[on_feature]] = np.searchsorted(cuts, tree.threshold[on_feature])
+            next_leaf, next_split = next_leaf + len(own), next_split + len(splits)
 
     def leaves(self, bins: Columns) -> Iterator[tuple[slice, np.ndarray]]:
         """The leaves reached, by tree and row, for a few trees and rows at a time. The bins are flat arrays."""
@@ -196,7 +210,7 @@ class TreeWalk:
             node, starts = roots[:, None], np.arange(0, len(cells), len(bins))
             for _ in range(max(self.depth, 1)):
                 goes_right = cells.take(starts + self.feature.take(node)) > self.cut.take(node)
-                node = self.children.take(2 * node + goes_right)
+                node = self.children.take(2 * node + goes_right).astype(np.intp)
             yield rows, node
 
     def scores(self, bins: Columns) -> np.ndarray:
@@ -244,46 +258,25 @@ class TreeWalk:
                 yield rows, self.roots[first : first + step], cells.ravel()
 
 
-@dataclass(frozen=True, eq=False)
-class TreeEnsemble(Model):
+class TreeScorer(Model):
     """Predicts the sum over its trees of the tree's weight times the value of the leaf reached."""
 
-    inputs: tuple[Input, ...]
-    trees: tuple[Tree, ...]
-    classes: tuple[str, ...] = ()
-
-    @cached_property
-    def edges(self) -> list[np.ndarray]:
-        """The distinct thresholds of each feature, ascending."""
-        features = np.concatenate([tree.feature for tree in self.trees])
-        thresholds = np.concatenate([tree.threshold for tree in self.trees])
-        return [np.unique(thresholds[features == feature]) for feature in range(len(self.inputs))]
-
-    @cached_property
-    def leaf_masks(self) -> LeafMasks:
-        """The form that scores small trees fastest."""
-        return LeafMasks(self.trees, self.edges)
-
-    @cached_property
-    def walk(self) -> TreeWalk:
-        """The form that scores trees of any size."""
-        return TreeWalk(self.trees, self.edges, self._depth)
-
-    @cached_property
-    def _depth(self) -> int:
-        return max(sum(1 for _ in tree.layers()) for tree in self.trees)
-
-    @cached_property
-    def _words(self) -> float:
-        """The cost of scoring a row by masks; infinite if they would be too large."""
-        words = sum(math.ceil(np.count_nonzero(tree.feature < 0) / 64) for tree in self.trees)
-        fits = 64 * words <= MAX_MASKED_LEAVES and words * sum(map(len, self.edges)) <= MAX_MASK_WORDS
-        return words if fits else math.inf
+    edges: list[np.ndarray]
+    walk: TreeWalk
+    leaf_masks: LeafMasks
+    _n_trees: int
+    _depth: int
+    _words: float = math.inf
 
     @property
     def _steps(self) -> int:
         """The cost of scoring a row by walking."""
-        return len(self.trees) * max(self._depth, 1)
+        return self._n_trees * max(self._depth, 1)
+
+    @property
+    def is_walked(self) -> bool:
+        """Whether the trees are so large that a single prediction is cheaper without masks."""
+        return self._words > self._steps
 
     def bins(self, columns: Columns) -> list[np.ndarray]:
         """How many thresholds lie below each value; the trees cannot tell values in one bin apart."""
@@ -296,7 +289,7 @@ class TreeEnsemble(Model):
         return [column.take(examples) for column in bins], kinds
 
     def predict(self, columns: Columns) -> np.ndarray:
-        scorer = self.leaf_masks if self._words <= self._steps else self.walk
+        scorer = self.walk if self.is_walked else self.leaf_masks
         if any(column.ndim > 1 for column in columns):
             return scorer.scores(self.bins(columns))[None]
         bins, kinds = self.distinct_bins(np.broadcast_arrays(*columns))
@@ -305,7 +298,7 @@ class TreeEnsemble(Model):
     def predict_varied(self, columns: Columns, substitutes: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
         """A few substitutes are scored one by one; for more, whole curves are cheaper."""
         one_by_one = min(self._words, self._steps) * sum(values.shape[1] for values in substitutes.values())
-        by_masks, by_walk = self._words / 4 + WORDS_PER_CURVE * len(self.trees), WORDS_PER_CURVE * self._steps
+        by_masks, by_walk = self._words / 4 + WORDS_PER_CURVE * self._n_trees, WORDS_PER_CURVE * self._steps
         if one_by_one <= len(self.inputs) * min(by_masks, by_walk):
             return super().predict_varied(columns, substitutes)
         scorer = self.leaf_masks if by_masks <= by_walk else self.walk
@@ -319,6 +312,74 @@ class TreeEnsemble(Model):
                 varied[at][0, rows] = curves[at][kinds[:, None], places]
         return varied
 
+
+@dataclass(frozen=True, eq=False)
+class PackedTrees(TreeScorer):
+    """An ensemble reduced to its :class:`TreeWalk`, which is all that a task needs to predict."""
+
+    inputs: tuple[Input, ...]
+    edges: list[np.ndarray]
+    walk: TreeWalk
+    classes: tuple[str, ...] = ()
+
+    @property
+    def _n_trees(self) -> int:
+        return len(self.walk.roots)
+
+    @property
+    def _depth(self) -> int:
+        return self.walk.depth
+
+
+@dataclass(frozen=True, eq=False)
+class TreeEnsemble(TreeScorer):
+    """Trees with everything that was learned about their nodes, as explanations need them."""
+
+    inputs: tuple[Input, ...]
+    trees: tuple[Tree, ...]
+    classes: tuple[str, ...] = ()
+
+    @cached_property
+    def edges(self) -> list[np.ndarray]:
+        """The distinct thresholds of each feature, ascending."""
+        return [
+            np.unique(np.concatenate([np.unique(tree.threshold[tree.feature == feature]) for tree in self.trees]))
+            for feature in range(len(self.inputs))
+        ]
+
+    @cached_property
+    def leaf_masks(self) -> LeafMasks:
+        """The form that scores small trees fastest."""
+        return LeafMasks(self.trees, self.edges)
+
+    @cached_property
+    def walk(self) -> TreeWalk:
+        """The form that scores trees of any size."""
+        return TreeWalk(self.trees, self.edges, self._depth)
+
+    @cached_property
+    def _depth(self) -> int:
+        return max(sum(1 for _ in tree.layers()) for tree in self.trees)
+
+    @cached_property
+    def _words(self) -> float:
+        """The cost of scoring a row by masks; infinite if they would be too large."""
+        words = sum(math.ceil(np.count_nonzero(tree.feature < 0) / 64) for tree in self.trees)
+        fits = 64 * words <= MAX_MASKED_LEAVES and words * sum(map(len, self.edges)) <= MAX_MASK_WORDS
+        return words if fits else math.inf
+
+    @property
+    def _n_trees(self) -> int:
+        return len(self.trees)
+
+    def packed(self) -> PackedTrees:
+        """The same predictions from a fraction of the memory."""
+        return PackedTrees(self.inputs, self.edges, self.walk, self.classes)
+
+    def for_tasks(self) -> Model:
+        """Trees that are small enough for masks travel whole, since tasks build the masks from them."""
+        return self.packed() if math.isinf(self._words) else self
+
     def expected_value(self) -> float:
         """The mean prediction over the rows that the trees were fitted on."""
         leaves = ((tree, tree.feature < 0) for tree in self.trees)

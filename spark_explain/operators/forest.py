@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from spark_explain.functions import keyed
 from spark_explain.models.base import Input, require_inputs
-from spark_explain.models.trees import TreeEnsemble
+from spark_explain.models.trees import Tree, TreeEnsemble
 from spark_explain.operators.bootstrap import keyed_weights, poisson_table
 from spark_explain.operators.growth import Binning, Sapling, Splits, best_splits, by_candidate
 from spark_explain.plans.batches import Columns
@@ -29,6 +29,8 @@ CLASSES = ("0", "1")
 MAX_PASS_BINS = 1 << 24
 # Rows that can no longer reach an open node are dropped after every so many levels.
 LEVELS_PER_SWEEP = 4
+# The search for splits takes a dozen numbers for each bin, so it looks at so many bins at a time.
+SEARCH_BINS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class Forest:
     min_leaf: int = 1
     features_per_split: int | None = None
     seed: int = 42
-    max_nodes: int = 1 << 24
+    max_nodes: int = 1 << 25
 
 
 def fit_forests(
@@ -71,10 +73,7 @@ def fit_forests(
             for forest, own in zip(forests, trees):
                 if sum(len(tree.feature) for tree in own) > forest.max_nodes:
                     raise TooLargeError(f"More than {forest.max_nodes:,} nodes; lower max_depth or raise min_leaf.")
-    return [
-        TreeEnsemble(tuple(inputs), tuple(tree.to_tree(1 / len(own), at) for at, tree in enumerate(own)), CLASSES)
-        for own in trees
-    ]
+    return [TreeEnsemble(tuple(inputs), tuple(_finished(own)), CLASSES) for own in trees]
 
 
 def fit_forest(df: DataFrame, key: str, inputs: Sequence[Input], label: str, forest: Forest = Forest()) -> TreeEnsemble:
@@ -147,6 +146,8 @@ class _RandomTree(Sapling):
         self.grow(splits)
         again, of_child = np.flatnonzero(~made), np.flatnonzero(made).repeat(2)
         self._parents = np.append(self._parents, searched[of_child])
+        by_node = self.feature, self.cut, self.left, self._parents
+        self.feature, self.cut, self.left, self._parents = (numbers.astype(np.int32) for numbers in by_node)
 
         nodes, origins = np.append(searched[again], self.open), np.append(again, of_child)
         depths, tried = (self._depths + made)[origins], np.vstack([self._tried[again], self._uncuttable[of_child]])
@@ -157,6 +158,13 @@ class _RandomTree(Sapling):
         self._uncuttable = self._uncuttable[origins[is_open]]
 
 
+def _finished(saplings: list[_RandomTree]) -> Iterator[Tree]:
+    """Empty ``saplings`` into equally weighted trees, so that a forest is never held twice."""
+    n_trees = len(saplings)
+    for number in range(n_trees):
+        yield saplings.pop(0).to_tree(1 / n_trees, number)
+
+
 def _search(blocks: RowBlocks, binning: Binning, frontiers: list[_Frontier]) -> dict[int, Block]:
     """One pass. For each frontier: which candidates cannot cut their node, and then the arrays of the best splits.
 
@@ -179,11 +187,17 @@ def _search(blocks: RowBlocks, binning: Binning, frontiers: list[_Frontier]) ->
 
     def search(at: int, sums: Block) -> Block:
         candidates, min_leaf = frontiers[at].candidates.astype(np.intp), frontiers[at].min_leaf
-        negatives, positives = np.bincount(*sums, 2 * sizes[candidates].sum()).reshape(-1, 2).T
-        cells = by_candidate(np.array([negatives + positives, positives]), sizes[candidates])
-        below = cells[0].cumsum(axis=-1)
-        uncuttable = np.minimum(below, below[..., -1:] - below).max(axis=-1) < min_leaf
-        return uncuttable, *best_splits(cells, candidates, binning, min_leaf)
+        firsts = np.append(0, sizes[candidates].sum(axis=1).cumsum())
+        counts, found = np.bincount(*sums, 2 * firsts[-1]).reshape(-1, 2), []
+        step = max(1, SEARCH_BINS // (candidates.shape[1] * sizes.max()))
+        for start in range(0, len(candidates), step):
+            own = candidates[start : start + step]
+            negatives, positives = counts[firsts[start] : firsts[start + len(own)]].T
+            cells = by_candidate(np.array([negatives + positives, positives]), sizes[own])
+            below = cells[0].cumsum(axis=-1)
+            uncuttable = np.minimum(below, below[..., -1:] - below).max(axis=-1) < min_leaf
+            found.append((uncuttable, *best_splits(cells, own, binning, min_leaf)))
+        return [np.concatenate(parts) for parts in zip(*found)]
 
     return blocks.total_by_key(count, search, len(frontiers), add)
 

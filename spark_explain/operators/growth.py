@@ -24,7 +24,7 @@ FEATURES_PER_SCAN = 32
 TIE_TOLERANCE = 1e-9
 NOISE = 1e-11
 
-_NO_CUT = np.iinfo(int).max
+_NO_CUT = np.iinfo(np.int32).max
 
 
 @dataclass(frozen=True, eq=False)
@@ -158,7 +158,7 @@ class Sapling:
     def to_tree(self, weight: float = 1.0, number: int = 0, offset: float = 0.0) -> Tree:
         """The finished tree; each node predicts its mean target plus ``offset``."""
         feature, left, right = np.where(self.feature < 0, -1, [self.feature, self.left, self.left + 1]).astype(np.int32)
-        return Tree(feature, self.threshold, left, right, self.means + offset, self.sums[:, 0], weight, number)
+        return Tree(feature, self.threshold, left, right, self.means + offset, self.sums[:, 0].copy(), weight, number)
 
 
 def by_candidate(histogram: np.ndarray, widths: np.ndarray) -> np.ndarray:

@@ -79,12 +79,13 @@ def permutation_importance(
         *(value.alias(f"input_{at}") for at, value in enumerate(model.input_columns())),
     ).where("truth IS NOT NULL")
     sides, features = _measure_sides(rows, metric, max_groups * max(len(model.classes), 1)), model.features
+    scorer = model.for_tasks()
 
     def score_bucket(bucket: pa.Table) -> pa.Table:
         side, size = bucket["side"][0].as_py(), len(features) * repeats
         draws, truth, *columns = to_arrays(bucket.drop_columns(["side", "bucket"]).sort_by("draw").columns)
         random = np.random.default_rng(int(draws[0]) % 2**64)
-        own, shuffled = _shuffled_losses(model, metric, columns, truth, repeats, random)
+        own, shuffled = _shuffled_losses(scorer, metric, columns, truth, repeats, random)
         weights = sides[side].row_weights(truth)
         return pa.table(
             {

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +22,22 @@ def node_sums(model: TreeEnsemble, df: DataFrame, target: str, origin: float = 0
     Rows are summed into leaves as they are read, so the shuffle carries only a few numbers per leaf and task.
     """
     require_inputs(df, model.inputs)
-    walk = model.walk
+    ends = np.cumsum([len(tree.feature) for tree in model.trees])
+    numbers = np.split(np.arange(ends[-1]), ends[:-1])
+    numbered = tuple(replace(tree, value=own, weight=1) for tree, own in zip(model.trees, numbers))
+    packed = replace(model, trees=numbered).packed()
 
     def leaf_sums(columns: Columns) -> np.ndarray:
-        y, sums = columns[-1] - origin, np.zeros((3, len(walk.values)))
-        for rows, leaves in walk.leaves(model.bins(columns[:-1])):
-            repeated = np.tile(y[rows], len(leaves))
+        y, sums = columns[-1] - origin, np.zeros((3, ends[-1]))
+        for rows, leaves in packed.walk.leaves(packed.bins(columns[:-1])):
+            nodes, repeated = packed.walk.values.take(leaves.ravel()), np.tile(y[rows], len(leaves))
             for power, own in enumerate(sums):
-                np.add.at(own, leaves.ravel(), repeated**power)
+                np.add.at(own, nodes, repeated**power)
         return sums
 
     known = df.where(all_finite([target]))
-    sums = sum_batches(known, [*model.input_columns(), target], leaf_sums, (3, len(walk.values)))
-    return [tree.roll_up(own) for tree, own in zip(model.trees, np.split(sums.T, walk.roots[1:]))]
+    sums = sum_batches(known, [*model.input_columns(), target], leaf_sums, (3, ends[-1]))
+    return [tree.roll_up(own) for tree, own in zip(model.trees, np.split(sums.T, ends[:-1]))]
 
 
 def node_statistics(model: TreeEnsemble, df: DataFrame, target: str) -> DataFrame:

@@ -31,6 +31,7 @@ FAN_IN = 64
 TASKS_PER_CORE = 4
 # An update builds on the cache of the one before. Every so many start from the checkpoint, to keep plans short.
 MAX_CHAINED_UPDATES = 8
+PACK_BYTES = 1 << 22
 
 _SCHEMA = "key int, arrays binary"
 
@@ -105,10 +106,10 @@ class RowBlocks:
         """At most ``FAN_IN`` rows per key: those of the tasks, merged in stages if there are more."""
 
         def sum_blocks(batches: Batches) -> Batches:
-            yield _pack(_sum_by_key((result for _, block in _unpack(batches) for result in function(block)), add))
+            return _pack_each(_sum_by_key((result for _, block in _unpack(batches) for result in function(block)), add))
 
         def merge_sums(batches: Batches) -> Batches:
-            yield _pack(_sum_by_key(_unpack(batches), add))
+            return _pack_each(_sum_by_key(_unpack(batches), add))
 
         per_key = self._n_tasks
         partials, origin = self._blocks.coalesce(per_key).mapInArrow(sum_blocks, _SCHEMA), F.spark_partition_id()
@@ -124,6 +125,17 @@ def _pack(blocks: Mapping[int, Block]) -> pa.RecordBatch:
     return pa.record_batch({"key": pa.array(list(blocks), pa.int32()), "arrays": packed})
 
 
+def _pack_each(blocks: dict[int, Block]) -> Batches:
+    """Empty ``blocks`` into small batches, so that a task never holds its sums twice."""
+    pending, size = {}, 0
+    for key in list(blocks):
+        pending[key] = blocks.pop(key)
+        size += sum(np.asarray(array).nbytes for array in pending[key])
+        if size >= PACK_BYTES or not blocks:
+            yield _pack(pending)
+            pending, size = {}, 0
+
+
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Keyed:
     for batch in batches:
         for key, arrays in zip(batch["key"].to_pylist(), batch["arrays"]):
