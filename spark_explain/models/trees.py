@@ -17,11 +17,12 @@ from typing import NamedTuple
 import numpy as np
 
 from spark_explain.models.base import Input, Model, combine
-from spark_explain.plans.batches import Columns, distinct_rows
+from spark_explain.plans.batches import Columns, distinct_rows, gather
 
 CHUNK_CELLS = 1 << 16
 WALK_CELLS = 1 << 13
 MAX_CURVE_CELLS = 1 << 23
+TREES_PER_GRID_STEP = 32
 # Masks take a word for every bin and 64 leaves, so they are built only up to these sizes.
 MAX_MASK_WORDS, MAX_MASKED_LEAVES = 1 << 21, 1 << 20
 # Costs are counted in words of leaves scored, each about as dear as a step down a tree. This is one tree's curve.
@@ -209,8 +210,8 @@ class TreeWalk:
         for rows, roots, cells in self._chunks(bins):
             node, starts = roots[:, None], np.arange(0, len(cells), len(bins))
             for _ in range(max(self.depth, 1)):
-                goes_right = cells.take(starts + self.feature.take(node)) > self.cut.take(node)
-                node = self.children.take(2 * node + goes_right).astype(np.intp)
+                goes_right = gather(cells, starts + gather(self.feature, node)) > gather(self.cut, node)
+                node = gather(self.children, 2 * node + goes_right).astype(np.intp)
             yield rows, node
 
     def scores(self, bins: Columns) -> np.ndarray:
@@ -248,6 +249,42 @@ class TreeWalk:
             left, right = (row, self.children[2 * node], first, middle), (row, self.children[2 * node + 1], middle, end)
             paths = np.hstack([followed, left, right])
 
+    def grid(self, fixed: Mapping[int, int]) -> np.ndarray:
+        """Up to rounding, the score for every combination of bins of the features whose bin is not ``fixed``.
+
+        Each leaf is a step at every corner of its box, so the work follows the leaves rather than cells times trees.
+        """
+        free = [at for at in range(len(self.sizes)) if at not in fixed]
+        box = [(fixed[at], fixed[at] + 1) if at in fixed else (0, size) for at, size in enumerate(self.sizes)]
+        steps = np.zeros([self.sizes[at] + 1 for at in free])
+        for first in range(0, len(self.roots), TREES_PER_GRID_STEP):
+            roots = self.roots[first : first + TREES_PER_GRID_STEP]
+            leaves, boxes = map(np.concatenate, zip(*self._leaves_within(roots, np.array(box, self.cut.dtype))))
+            corners, values = np.zeros((1, len(leaves)), np.intp), self.values.take(leaves)[None]
+            for at, size in zip(free, steps.shape):
+                corners = np.vstack([corners * size + bound for bound in boxes[:, at].T])
+                values = np.vstack([values, -values])
+            np.add.at(steps.ravel(), corners.ravel(), values.ravel())
+        for axis in range(steps.ndim):
+            steps = steps.cumsum(axis=axis)
+        return steps[(slice(-1),) * steps.ndim]
+
+    def _leaves_within(self, roots: np.ndarray, box: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The leaves that overlap ``box``, with their parts of it. A box has a first and an end bin by feature."""
+        node, boxes = roots, np.tile(box, (len(roots), 1, 1))
+        while node.size:
+            leaves, splits = np.flatnonzero(node < len(self.values)), np.flatnonzero(node >= len(self.values))
+            yield node.take(leaves), boxes.take(leaves, axis=0)
+            node = node.take(splits)
+            offsets = 2 * self.feature.take(node).astype(np.intp)
+            first, end = (boxes.take(splits * box.size + offsets + side) for side in (0, 1))
+            middle = np.clip(self.cut.take(node) + 1, first, end)
+            left, right = np.flatnonzero(first < middle), np.flatnonzero(middle < end)
+            both, is_right = np.append(left, right), np.repeat([False, True], [len(left), len(right)])
+            boxes = boxes.take(splits.take(both), axis=0)
+            boxes.put(np.arange(0, boxes.size, box.size) + offsets.take(both) + ~is_right, middle.take(both))
+            node = self.children.take(2 * node.take(both) + is_right).astype(np.intp)
+
     def _chunks(self, bins: Columns) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Many rows take one tree at a time, which then stays in the cache, and few rows take many trees."""
         for start in range(0, len(bins[0]), WALK_CELLS):

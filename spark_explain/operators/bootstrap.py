@@ -7,6 +7,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from spark_explain.plans.batches import gather
+
 TABLE_BITS = 16
 MAX_TABLE_MEAN = 32
 CHUNK_POINTS = 128
@@ -40,4 +42,4 @@ def merged_weights(
 
 def keyed_weights(table: np.ndarray, hashes: np.ndarray, multiplier: np.uint64) -> np.ndarray:
     """One resample's weight for each row hash. Every odd ``multiplier`` gives another resample."""
-    return table.take((hashes * multiplier) >> np.uint64(64 - TABLE_BITS))
+    return gather(table, ((hashes * multiplier) >> np.uint64(64 - TABLE_BITS)).view(np.int64))

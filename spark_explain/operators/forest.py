@@ -20,7 +20,7 @@ from spark_explain.models.base import Input, require_inputs
 from spark_explain.models.trees import Tree, TreeEnsemble
 from spark_explain.operators.bootstrap import keyed_weights, poisson_table
 from spark_explain.operators.growth import Binning, Sapling, Splits, best_splits, by_candidate
-from spark_explain.plans.batches import Columns
+from spark_explain.plans.batches import Columns, distinct_rows, gather
 from spark_explain.plans.blocks import Block, RowBlocks
 from spark_explain.plans.bounded import TooLargeError
 
@@ -31,6 +31,8 @@ MAX_PASS_BINS = 1 << 24
 LEVELS_PER_SWEEP = 4
 # The search for splits takes a dozen numbers for each bin, so it looks at so many bins at a time.
 SEARCH_BINS = 1 << 15
+# So many rows go down a tree together, which keeps them in the cache.
+CHUNK_ROWS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def fit_forests(
 
     trees = [[_RandomTree(forest, number, width) for number in range(forest.n_trees)] for forest in forests]
     arguments = [*(item.column() for item in inputs), keyed.hash64(key, "bootstrap"), label]
-    with RowBlocks(df, arguments, prepare) as blocks:
+    with RowBlocks(df, arguments, prepare, large_sums=True) as blocks:
         while growing := [tree for own in trees for tree in own if len(tree.open)]:
             frontiers = [tree.frontier() for tree in growing]
             step = max(1, MAX_PASS_BINS // max(binning.sizes[each.candidates].sum() for each in frontiers))
@@ -96,16 +98,31 @@ class _Frontier(NamedTuple):
     min_leaf: int
     multiplier: np.uint64
 
-    def route(self, bins: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Those of ``rows`` that reach an open node, and the nodes that they reach."""
-        closed, node = len(self.candidates), np.full(len(rows), self.root)
+    def route(self, bins: np.ndarray, drawn: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Those of the ``drawn`` rows that reach an open node, and the nodes that they reach; a chunk at a time."""
+        closed = len(self.candidates)
         starts, children = self.feature.astype(np.intp) * bins.shape[1], self.children.astype(np.intp)
-        for remaining in reversed(range(self.depth)):
-            node = children.take(2 * node + (bins.take(starts.take(node) + rows) > self.cut.take(node)))
-            if remaining % LEVELS_PER_SWEEP == 0:
-                going_on = np.flatnonzero(node != closed)
-                rows, node = rows.take(going_on), node.take(going_on)
-        return rows, node
+        for chunk in _chunks(len(drawn)):
+            rows, node = drawn[chunk], np.full(len(drawn[chunk]), self.root)
+            for remaining in reversed(range(self.depth)):
+                goes_right = gather(bins, gather(starts, node) + rows) > gather(self.cut, node)
+                node = gather(children, 2 * node + goes_right)
+                if remaining % LEVELS_PER_SWEEP == 0 and not (is_open := node != closed).all():
+                    going_on = np.flatnonzero(is_open)
+                    rows, node = gather(rows, going_on), gather(node, going_on)
+            yield rows, node
+
+    def count(self, bins: np.ndarray, labels: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The weight of the rows by open node, candidate, bin and label, laid end to end."""
+        widths, starts = sizes[self.candidates], self.candidates.T.astype(np.intp, order="C") * bins.shape[1]
+        firsts = np.ascontiguousarray(2 * (widths.cumsum().reshape(widths.shape) - widths).T)
+        counts = np.zeros(2 * widths.sum(), weights.dtype)
+        for rows, node in self.route(bins, np.flatnonzero(weights > 0)):
+            own_labels, own_weights = gather(labels, rows), gather(weights, rows)
+            for first, start in zip(firsts, starts):
+                own_bins = gather(bins, gather(start, node) + rows).astype(np.intp)
+                np.add.at(counts, gather(first, node) + 2 * own_bins + own_labels, own_weights)
+        return counts
 
 
 class _RandomTree(Sapling):
@@ -168,32 +185,34 @@ def _finished(saplings: list[_RandomTree]) -> Iterator[Tree]:
 def _search(blocks: RowBlocks, binning: Binning, frontiers: list[_Frontier]) -> dict[int, Block]:
     """One pass. For each frontier: which candidates cannot cut their node, and then the arrays of the best splits.
 
-    Deep nodes hold few of a task's rows, so only the non-zero counts by bin and label are shuffled.
+    Rows of equal bins and label go down a tree as one, with the sum of their weights. Deep nodes hold few of a task's
+    rows, so only the non-zero counts by bin and label are shuffled.
     """
     table, sizes = poisson_table(), binning.sizes
 
     def count(block: Block) -> Iterator[tuple[int, Block]]:
         bins, hashes, labels = block
+        examples, kinds = distinct_rows(zip([*bins, labels], [*sizes.tolist(), 2]), len(labels))
+        bins, labels = bins.take(examples, axis=1), labels.take(examples)
         for at, frontier in enumerate(frontiers):
-            weights = keyed_weights(table, hashes, frontier.multiplier)
-            rows, node = frontier.route(bins, np.flatnonzero(weights > 0))
-            widths, starts = sizes[frontier.candidates], frontier.candidates.T.astype(np.intp) * bins.shape[1]
-            firsts = (widths.cumsum().reshape(widths.shape) - widths).T
-            slots = 2 * (firsts.take(node, axis=1) + bins.take(starts.take(node, axis=1) + rows)) + labels.take(rows)
-            yield at, _sparse_sums(slots.ravel(), np.tile(weights.take(rows), len(slots)))
+            weights = np.zeros(len(examples), np.uint32)
+            for rows in _chunks(len(hashes)):
+                drawn = keyed_weights(table, hashes[rows], frontier.multiplier)
+                np.add.at(weights, kinds[rows], drawn.astype(weights.dtype))
+            yield at, _sparse(frontier.count(bins, labels, weights, sizes))
 
     def add(first: Block, second: Block) -> Block:
-        return _sparse_sums(*map(np.append, first, second))
+        return _sparse(_dense_sum(first, second))
 
     def search(at: int, sums: Block) -> Block:
         candidates, min_leaf = frontiers[at].candidates.astype(np.intp), frontiers[at].min_leaf
         firsts = np.append(0, sizes[candidates].sum(axis=1).cumsum())
-        counts, found = np.bincount(*sums, 2 * firsts[-1]).reshape(-1, 2), []
+        counts, found = _dense_sum(sums).reshape(-1, 2), []
         step = max(1, SEARCH_BINS // (candidates.shape[1] * sizes.max()))
         for start in range(0, len(candidates), step):
             own = candidates[start : start + step]
             negatives, positives = counts[firsts[start] : firsts[start + len(own)]].T
-            cells = by_candidate(np.array([negatives + positives, positives]), sizes[own])
+            cells = by_candidate(np.array([negatives + positives, positives], dtype=float), sizes[own])
             below = cells[0].cumsum(axis=-1)
             uncuttable = np.minimum(below, below[..., -1:] - below).max(axis=-1) < min_leaf
             found.append((uncuttable, *best_splits(cells, own, binning, min_leaf)))
@@ -202,10 +221,22 @@ def _search(blocks: RowBlocks, binning: Binning, frontiers: list[_Frontier]) ->
     return blocks.total_by_key(count, search, len(frontiers), add)
 
 
-def _sparse_sums(slots: np.ndarray, counts: np.ndarray) -> Block:
-    sums = np.bincount(slots, counts)
-    occupied = np.flatnonzero(sums > 0)
-    return _narrow(occupied), _narrow(sums.take(occupied))
+def _chunks(n_rows: int) -> Iterator[slice]:
+    return (slice(start, start + CHUNK_ROWS) for start in range(0, n_rows, CHUNK_ROWS))
+
+
+def _sparse(counts: np.ndarray) -> Block:
+    """A bit for each count that says whether it is above 0, and those counts."""
+    occupied = counts > 0
+    return np.packbits(occupied), _narrow(gather(counts, np.flatnonzero(occupied)))
+
+
+def _dense_sum(*parts: Block) -> np.ndarray:
+    """The sum of :func:`_sparse` counts, padded with zeros to a multiple of eight, in a type that holds their total."""
+    total = np.zeros(8 * len(parts[0][0]), np.min_scalar_type(sum(int(counts.sum()) for _, counts in parts)))
+    for occupied, counts in parts:
+        np.add.at(total, np.flatnonzero(np.unpackbits(occupied).view(bool)), counts.astype(total.dtype))
+    return total
 
 
 def _narrow(numbers: np.ndarray) -> np.ndarray:

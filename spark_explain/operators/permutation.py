@@ -22,6 +22,7 @@ from spark_explain.functions.columns import col, cols, finite_or_null, first_mat
 from spark_explain.functions.metrics import varies
 from spark_explain.models.base import Model, class_position, require_inputs
 from spark_explain.models.linear import LinearModel
+from spark_explain.operators.decision_table import DecisionTable, for_shuffled_decisions
 from spark_explain.plans.batches import Columns, to_arrays
 from spark_explain.plans.bounded import collect_bounded
 from spark_explain.plans.layout import shuffle_partitions
@@ -29,6 +30,8 @@ from spark_explain.plans.layout import shuffle_partitions
 BUCKET_ROWS = 2048
 ENOUGH_BUCKETS = 8
 MAX_BUCKET_CELLS = 1 << 22
+# From so many rows on, a table of a large forest's decisions repays the two jobs that build it.
+MIN_TABULATED_ROWS = 1 << 17
 
 _BUCKET_SCHEMA = "side string, feature string, repeat_no long, n long, loss double, rise double"
 
@@ -79,7 +82,10 @@ def permutation_importance(
         *(value.alias(f"input_{at}") for at, value in enumerate(model.input_columns())),
     ).where("truth IS NOT NULL")
     sides, features = _measure_sides(rows, metric, max_groups * max(len(model.classes), 1)), model.features
-    scorer = model.for_tasks()
+    if metric != Metric.R2 and sum(side.n_rows for side in sides.values()) >= MIN_TABULATED_ROWS:
+        scorer = for_shuffled_decisions(model, rows, rows.columns[-len(features) :], repeats)
+    else:
+        scorer = model.for_tasks()
 
     def score_bucket(bucket: pa.Table) -> pa.Table:
         side, size = bucket["side"][0].as_py(), len(features) * repeats
@@ -156,10 +162,9 @@ def _shuffled_losses(
     substitutes, picks = {}, {}
     for at, column in enumerate(columns):
         donors = _random_cycles(len(column), repeats, random)
-        distinct, codes = np.unique(column, return_inverse=True)
-        if len(distinct) < repeats:
-            # Trying each value once is cheaper than trying each donor.
-            substitutes[at], picks[at] = distinct[None], codes[donors]
+        if not isinstance(model, DecisionTable) and len(distinct := np.unique(column)) < repeats:
+            # Trying each value once is cheaper than trying each donor, unless rare values leave the table.
+            substitutes[at], picks[at] = distinct[None], np.searchsorted(distinct, column)[donors]
         else:
             substitutes[at] = column[donors]
     shuffled = [

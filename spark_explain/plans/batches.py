@@ -39,6 +39,11 @@ def doubles(names: Iterable[str]) -> str:
     return ", ".join(f"{name} double" for name in names)
 
 
+def gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values.take(positions)`` for positions known to be in range; it is faster without the bounds check."""
+    return values.take(positions, mode="wrap")
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, int]:
     """A code for each value, and the number of codes."""
     encoded = pa.array(values).dictionary_encode()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
@@ -31,7 +31,7 @@ FAN_IN = 64
 TASKS_PER_CORE = 4
 # An update builds on the cache of the one before. Every so many start from the checkpoint, to keep plans short.
 MAX_CHAINED_UPDATES = 8
-PACK_BYTES = 1 << 22
+PACK_BYTES, JOINED_BYTES = 1 << 22, 1 << 24
 
 _SCHEMA = "key int, arrays binary"
 
@@ -42,9 +42,19 @@ def add_arrays(first: Block, second: Block) -> Block:
 
 
 class RowBlocks:
-    """The ``arguments`` of ``df``, turned into blocks by ``prepare``. Use it as a context manager."""
+    """The ``arguments`` of ``df``, turned into blocks by ``prepare``. Use it as a context manager.
 
-    def __init__(self, df: DataFrame, arguments: Sequence[ColumnOrName], prepare: Callable[[Columns], Block]):
+    ``large_sums`` are those that cost as much to send and add as to count. For them a pass has a single task per core,
+    which joins its blocks along their last axis up to ``JOINED_BYTES``.
+    """
+
+    def __init__(
+        self,
+        df: DataFrame,
+        arguments: Sequence[ColumnOrName],
+        prepare: Callable[[Columns], Block],
+        large_sums: bool = False,
+    ):
         def pack_rows(batches: Batches) -> Batches:
             for batch in regroup(batches):
                 yield _pack({0: prepare(to_arrays(batch.columns))})
@@ -53,6 +63,7 @@ class RowBlocks:
         self._blocks, self._updates = self._stored.persist(), []
         (last_task,) = self._blocks.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()
         self._n_partitions = 1 + (last_task or 0)
+        self._tasks_per_core, self._joined_bytes = (1, JOINED_BYTES) if large_sums else (TASKS_PER_CORE, 0)
 
     def __enter__(self) -> RowBlocks:
         return self
@@ -100,13 +111,15 @@ class RowBlocks:
 
     @property
     def _n_tasks(self) -> int:
-        return min(self._n_partitions, TASKS_PER_CORE * self._blocks.sparkSession.sparkContext.defaultParallelism)
+        return min(self._n_partitions, self._tasks_per_core * self._blocks.sparkSession.sparkContext.defaultParallelism)
 
     def _partial_sums(self, function: Callable[[Block], Keyed], n_keys: int, add: Add) -> DataFrame:
         """At most ``FAN_IN`` rows per key: those of the tasks, merged in stages if there are more."""
+        joined_bytes = self._joined_bytes
 
         def sum_blocks(batches: Batches) -> Batches:
-            return _pack_each(_sum_by_key((result for _, block in _unpack(batches) for result in function(block)), add))
+            blocks = _joined((block for _, block in _unpack(batches)), joined_bytes)
+            return _pack_each(_sum_by_key((result for block in blocks for result in function(block)), add))
 
         def merge_sums(batches: Batches) -> Batches:
             return _pack_each(_sum_by_key(_unpack(batches), add))
@@ -130,7 +143,7 @@ def _pack_each(blocks: dict[int, Block]) -> Batches:
     pending, size = {}, 0
     for key in list(blocks):
         pending[key] = blocks.pop(key)
-        size += sum(np.asarray(array).nbytes for array in pending[key])
+        size += _bytes(pending[key])
         if size >= PACK_BYTES or not blocks:
             yield _pack(pending)
             pending, size = {}, 0
@@ -142,6 +155,26 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Keyed:
             yield key, pickle.loads(arrays.as_buffer())
 
 
+def _joined(blocks: Iterable[Block], size: int) -> Iterator[Block]:
+    """Join consecutive blocks along their last axis until they hold ``size`` bytes."""
+
+    def join(parts: list[Block]) -> Block:
+        return parts[0] if len(parts) == 1 else [np.concatenate(arrays, axis=-1) for arrays in zip(*parts)]
+
+    pending = []
+    for block in blocks:
+        pending.append(block)
+        if sum(map(_bytes, pending)) >= size:
+            yield join(pending)
+            pending = []
+    if pending:
+        yield join(pending)
+
+
+def _bytes(block: Block) -> int:
+    return sum(np.asarray(array).nbytes for array in block)
+
+
 def _sum_by_key(results: Keyed, add: Add) -> dict[int, Block]:
     sums: dict[int, Block] = {}
     for key, arrays in results:

@@ -10,9 +10,11 @@ from pyspark.serializers import CloudPickleSerializer
 from spark_explain.models import trees
 from spark_explain.models.base import Input, PredictionFunction
 from spark_explain.models.trees import Tree, TreeEnsemble
-from spark_explain.operators import forest
+from spark_explain.operators import decision_table, forest, permutation
+from spark_explain.operators.decision_table import DecisionTable, for_shuffled_decisions
 from spark_explain.operators.forest import Forest, fit_forest
 from spark_explain.operators.permutation import Metric, permutation_importance
+from spark_explain.plans import blocks
 
 INPUTS = tuple(map(Input, "abcde"))
 SIZES = np.array([12, 3, 9, 2, 7])
@@ -91,3 +93,35 @@ def test_splits_searched_a_few_nodes_at_a_time_give_the_same_forest(frame, table
     at_once = fit_forest(rows, "id", INPUTS, "y", settings)
     monkeypatch.setattr(forest, "SEARCH_BINS", 120)
     assert_same_forest(at_once, fit_forest(rows, "id", INPUTS, "y", settings))
+
+
+def test_joined_blocks_give_the_same_forest(frame, table, monkeypatch):
+    rows, settings = frame(**table).repartition(20), Forest(n_trees=2, max_depth=3)
+    joined = fit_forest(rows, "id", INPUTS, "y", settings)
+    monkeypatch.setattr(blocks, "JOINED_BYTES", 0)
+    assert_same_forest(joined, fit_forest(rows, "id", INPUTS, "y", settings))
+
+
+@pytest.mark.parametrize(("features", "table_bytes", "n_walked"), [(3, 1 << 20, 0), (3, 200, 3024), (5, 1 << 20, 0)])
+def test_tabulated_decisions_are_the_forests_own(frame, model, table, monkeypatch, features, table_bytes, n_walked):
+    monkeypatch.setattr(decision_table, "MAX_SLAB_FEATURES", features)
+    monkeypatch.setattr(decision_table, "MAX_TABLE_BYTES", table_bytes)
+    everywhere = list(np.indices(SIZES).reshape(len(SIZES), -1).astype(float))
+    scores = model.predict(everywhere)[0]
+    assert np.isclose(scores, 0.5).sum() > 100
+    tabulated = for_shuffled_decisions(model, frame(**table), model.features, repeats=10)
+    assert isinstance(tabulated, DecisionTable)
+
+    walked, walk = [], model.walk.scores
+    monkeypatch.setattr(model.walk, "scores", lambda bins: walked.append(len(bins[0])) or walk(bins))
+    np.testing.assert_array_equal(tabulated.decide(everywhere), scores > 0.5)
+    assert sum(walked) == n_walked
+
+
+def test_tabulated_shuffles_equal_walked_ones(frame, model, table, monkeypatch):
+    rows = frame(**table)
+    walked = permutation_importance(model, rows, "id", "y", Metric.BALANCED_ACCURACY).toArrow()
+    monkeypatch.setattr(permutation, "MIN_TABULATED_ROWS", 0)
+    monkeypatch.setattr(decision_table, "MAX_TABLE_BYTES", 400)
+    tabulated = permutation_importance(model, rows, "id", "y", Metric.BALANCED_ACCURACY).toArrow()
+    assert_same_table(tabulated, walked, rtol=1e-12)
