@@ -15,6 +15,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
 
 from spark_explain.models.base import Input, Model, combine
 from spark_explain.plans.batches import Columns, distinct_rows, gather
@@ -417,6 +418,10 @@ class TreeEnsemble(TreeScorer):
         """Trees that are small enough for masks travel whole, since tasks build the masks from them."""
         return self.packed() if math.isinf(self._words) else self
 
+    def prediction(self, output: int = 0) -> Column:
+        """Trees that are walked anyway travel packed."""
+        return self.packed().prediction(output) if self.is_walked else super().prediction(output)
+
     def expected_value(self) -> float:
         """The mean prediction over the rows that the trees were fitted on."""
         leaves = ((tree, tree.feature < 0) for tree in self.trees)

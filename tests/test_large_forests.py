@@ -14,6 +14,7 @@ from spark_explain.operators import decision_table, forest, permutation
 from spark_explain.operators.decision_table import DecisionTable, for_shuffled_decisions
 from spark_explain.operators.forest import Forest, fit_forest
 from spark_explain.operators.permutation import Metric, permutation_importance
+from spark_explain.operators.scoring import predict_each
 from spark_explain.plans import blocks
 
 INPUTS = tuple(map(Input, "abcde"))
@@ -125,3 +126,9 @@ def test_tabulated_shuffles_equal_walked_ones(frame, model, table, monkeypatch):
     monkeypatch.setattr(decision_table, "MAX_TABLE_BYTES", 400)
     tabulated = permutation_importance(model, rows, "id", "y", Metric.BALANCED_ACCURACY).toArrow()
     assert_same_table(tabulated, walked, rtol=1e-12)
+
+
+def test_predictions_of_large_forests_ship_a_few_bytes_a_node(frame, model, table, shipped):
+    scored = predict_each({1: model, 2: model}, frame(**table), ["id"], "model").orderBy("model", "id").toArrow()
+    assert max(shipped) < 6 * n_nodes(model)
+    np.testing.assert_allclose(scored["prediction"], np.tile(brute_force.ensemble(model, matrix(table)), 2))
