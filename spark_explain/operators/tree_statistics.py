@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -15,29 +15,52 @@ from spark_explain.models.trees import TreeEnsemble
 from spark_explain.plans.batches import Columns, sum_batches
 from spark_explain.plans.bounded import local_frame
 
+# The leaves whose sums one task holds.
+MAX_PASS_LEAVES = 1 << 19
+
 
 def node_sums(model: TreeEnsemble, df: DataFrame, target: str, origin: float = 0.0) -> list[np.ndarray]:
     """Per tree and node, the sums of ``[1, y, y²]`` over the rows that reach it; ``y`` is ``target - origin``.
 
     Rows are summed into leaves as they are read, so the shuffle carries only a few numbers per leaf and task.
+    A large forest takes a pass over the rows for every ``MAX_PASS_LEAVES`` leaves.
     """
     require_inputs(df, model.inputs)
-    ends = np.cumsum([len(tree.feature) for tree in model.trees])
-    numbers = np.split(np.arange(ends[-1]), ends[:-1])
-    numbered = tuple(replace(tree, value=own, weight=1) for tree, own in zip(model.trees, numbers))
-    packed = replace(model, trees=numbered).packed()
+    known = df.where(all_finite([target]))
+    return [sums for part in _passes(model) for sums in _sum_pass(part, known, target, origin)]
+
+
+def _passes(model: TreeEnsemble) -> Iterator[TreeEnsemble]:
+    """Runs of trees whose leaves fit one pass each. A tree with more leaves than that has a pass to itself."""
+    runs, room = [], 0
+    for tree in model.trees:
+        size = np.count_nonzero(tree.feature < 0)
+        if size > room:
+            runs.append([])
+            room = MAX_PASS_LEAVES
+        runs[-1].append(tree)
+        room -= size
+    return (replace(model, trees=tuple(trees)) for trees in runs)
+
+
+def _sum_pass(model: TreeEnsemble, df: DataFrame, target: str, origin: float) -> Iterator[np.ndarray]:
+    """The tasks get packed trees in which a leaf's value is its place among the sums."""
+    numbered, n_leaves = [], 0
+    for tree in model.trees:
+        numbered.append(replace(tree, value=n_leaves + np.cumsum(tree.feature < 0) - 1, weight=1))
+        n_leaves += np.count_nonzero(tree.feature < 0)
+    packed = replace(model, trees=tuple(numbered)).packed()
 
     def leaf_sums(columns: Columns) -> np.ndarray:
-        y, sums = columns[-1] - origin, np.zeros((3, ends[-1]))
+        y, sums = columns[-1] - origin, np.zeros((3, n_leaves))
         for rows, leaves in packed.walk.leaves(packed.bins(columns[:-1])):
-            nodes, repeated = packed.walk.values.take(leaves.ravel()), np.tile(y[rows], len(leaves))
+            places, repeated = packed.walk.values.take(leaves.ravel()), np.tile(y[rows], len(leaves))
             for power, own in enumerate(sums):
-                np.add.at(own, nodes, repeated**power)
+                np.add.at(own, places, repeated**power)
         return sums
 
-    known = df.where(all_finite([target]))
-    sums = sum_batches(known, [*model.input_columns(), target], leaf_sums, (3, ends[-1]))
-    return [tree.roll_up(own) for tree, own in zip(model.trees, np.split(sums.T, ends[:-1]))]
+    sums = sum_batches(df, [*model.input_columns(), target], leaf_sums, (3, n_leaves))
+    return (tree.roll_up(sums.T[tree.value]) for tree in numbered)
 
 
 def node_statistics(model: TreeEnsemble, df: DataFrame, target: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import pickle
 import tracemalloc
+from dataclasses import replace
 
 import brute_force
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.serializers import CloudPickleSerializer
 from spark_explain.models import trees
 from spark_explain.models.base import Input, PredictionFunction
 from spark_explain.models.trees import Tree, TreeEnsemble
-from spark_explain.operators import decision_table, forest, permutation
+from spark_explain.operators import decision_table, forest, permutation, tree_statistics
 from spark_explain.operators.decision_table import DecisionTable, for_shuffled_decisions
 from spark_explain.operators.forest import Forest, fit_forest
 from spark_explain.operators.permutation import Metric, permutation_importance
@@ -132,3 +133,14 @@ def test_predictions_of_large_forests_ship_a_few_bytes_a_node(frame, model, tabl
     scored = predict_each({1: model, 2: model}, frame(**table), ["id"], "model").orderBy("model", "id").toArrow()
     assert max(shipped) < 6 * n_nodes(model)
     np.testing.assert_allclose(scored["prediction"], np.tile(brute_force.ensemble(model, matrix(table)), 2))
+
+
+def test_node_sums_of_a_large_forest_take_bounded_passes(frame, model, table, shipped, monkeypatch):
+    monkeypatch.setattr(tree_statistics, "MAX_PASS_LEAVES", 9000)
+    found = tree_statistics.node_sums(model, frame(**table), "y", origin=-1.0)
+    assert max(shipped) < 32 * 9000
+    for tree, sums in zip(model.trees, found, strict=True):
+        nodes = np.arange(len(tree.feature))
+        leaves = brute_force.walk(replace(tree, value=nodes, weight=1), matrix(table)).astype(int)
+        by_leaf = [np.bincount(leaves, (table["y"] + 1) ** power, len(nodes)) for power in range(3)]
+        np.testing.assert_array_equal(sums, tree.roll_up(np.column_stack(by_leaf)))
