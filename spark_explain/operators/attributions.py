@@ -18,7 +18,7 @@ from spark_explain.models.base import Model, require_inputs
 from spark_explain.operators.boxes import few_group_box_stats
 from spark_explain.operators.explanation import Background, Explanation
 from spark_explain.operators.ranking import rank_features
-from spark_explain.operators.shapley import explain
+from spark_explain.operators.shapley import explain, takes_one_tree_pass, tree_contributions
 from spark_explain.plans.layout import cut_lineage, together
 from spark_explain.plans.lookup import lookup
 from spark_explain.plans.selection import column_quantiles
@@ -180,16 +180,22 @@ def side_by_side(
 ) -> DataFrame:
     """``(keep, feature, phi_first, phi_second)`` for two models or methods with the same features.
 
-    The second explanation is computed on top of the first, so the two need not be joined.
+    The two are never joined. Trees share one map over the rows, and so one Python worker for each task, where they
+    can. Otherwise the second explanation is computed on top of the first.
     """
     (first_model, first_background), (second_model, second_background) = first, second
     if first_model.features != second_model.features:
         raise ValueError("The two models have different features.")
-    one = explain(first_model, df, list(dict.fromkeys([*keep, *second_model.features])), first_background)
-    earlier = {phi: f"_first_{phi}" for phi in one.phi}
-    two = explain(second_model, one.frame.withColumnsRenamed(earlier), [*keep, *earlier.values()], second_background)
-    cells = list(zip(map(F.lit, two.features), earlier.values(), two.phi))
-    return two.frame.select(*cols(keep), stack(cells, ["feature", "phi_first", "phi_second"]))
+    names = [[f"_{side}_phi_{at}" for at in range(len(first_model.inputs))] for side in ("first", "second")]
+    if takes_one_tree_pass(*first) and takes_one_tree_pass(*second):
+        both = tree_contributions([first, second], df, keep, [*names[0], *names[1]])
+    else:
+        one = explain(first_model, df, list(dict.fromkeys([*keep, *second_model.features])), first_background)
+        earlier = one.frame.withColumnsRenamed(dict(zip(one.phi, names[0])))
+        two = explain(second_model, earlier, [*keep, *names[0]], second_background)
+        both = two.frame.withColumnsRenamed(dict(zip(two.phi, names[1])))
+    cells = list(zip(map(F.lit, first_model.features), *names))
+    return both.select(*cols(keep), stack(cells, ["feature", "phi_first", "phi_second"]))
 
 
 def disagreement(both: DataFrame, first: str, second: str) -> DataFrame:

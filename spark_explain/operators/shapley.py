@@ -23,7 +23,7 @@ from spark_explain.operators.coalitions import Coefficients, Game, exact_coeffic
 from spark_explain.operators.explanation import Background, Explanation, Method, value_names, weighted_sample
 from spark_explain.operators.large_background import COALITION, tiled_means, with_worths
 from spark_explain.operators.tree_shapley import PatternCounts, TreeTables, leaf_groups
-from spark_explain.plans.batches import Columns, NewRows, expand_batches, sum_batches
+from spark_explain.plans.batches import Columns, NewRows, doubles, expand_batches, sum_batches
 from spark_explain.plans.layout import COPIES, cut_lineage, merge_equal_rows
 from spark_explain.plans.lookup import lookup
 
@@ -108,6 +108,32 @@ def explain_terms(model: LinearModel, df: DataFrame, keep: Sequence[str], backgr
     return _explain_sum(model, df, keep, background, values, effects)
 
 
+def takes_one_tree_pass(model: Model, background: Background | None) -> bool:
+    """Whether ``model`` is trees that a single map over the rows explains against ``background``."""
+    if not isinstance(model, TreeEnsemble):
+        return False
+    return background is None or background.if_small(model) is not None or len(_countable_parts(model)) == 1
+
+
+def tree_contributions(
+    sides: Sequence[tuple[TreeEnsemble, Background | None]], df: DataFrame, keep: Sequence[str], names: Sequence[str]
+) -> DataFrame:
+    """``keep`` and, under ``names``, the Shapley values by side and feature, all from the same Python worker.
+
+    Every side must pass :func:`takes_one_tree_pass`. An input that sides share is sent once.
+    """
+    inputs = list(dict.fromkeys(item for model, _ in sides for item in model.inputs))
+    require_inputs(df, inputs)
+    tables = [TreeTables(*only) for (only,) in (_tree_passes(*side) for side in sides)]
+    places = [[inputs.index(item) for item in model.inputs] for model, _ in sides]
+
+    def explain_batch(columns: Columns) -> Iterator[NewRows]:
+        by_side = (table.contributions([columns[at] for at in own]) for table, own in zip(tables, places))
+        yield None, [values for _, phi in by_side for values in phi]
+
+    return expand_batches(df, keep, [item.column() for item in inputs], explain_batch, doubles(names))
+
+
 def _explain_sum(
     model: LinearModel,
     df: DataFrame,

@@ -84,6 +84,18 @@ def test_two_backgrounds_side_by_side(rows):
     assert_rows(found, [(1, "x", -4, -4), (1, "kind", 0, -4), (3, "x", 0, 0), (3, "kind", 4, 0)])
 
 
+@pytest.mark.parametrize("max_local_background", [1, 4])
+def test_trees_side_by_side_share_one_python_worker(rows, monkeypatch, max_local_background):
+    monkeypatch.setattr("spark_explain.operators.explanation.MAX_LOCAL_BACKGROUND", max_local_background)
+    # The stump gives 8 where its input exceeds 1.5: for two of the rows as they are, and for one with x halved.
+    stump = Tree(*map(np.array, ([0, -1, -1], [1.5, 0, 0], [1, -1, -1], [2, -1, -1], [2.0, 0, 8], [4.0, 3, 1])))
+    model, halved = (TreeEnsemble((x, KIND), (stump,)) for x in (X, Input("x", spread=2.0)))
+    sides = (model, Background(rows)), (halved, Background(rows.where("id = 4")))
+    found = attributions.side_by_side(rows.where("id IN (1, 3)"), ["id"], *sides)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert_rows(found, [(1, "x", -4, -8), (1, "kind", 0, 0), (3, "x", 4, -8), (3, "kind", 0, 0)])
+
+
 def test_an_audit_has_a_null_level_and_skips_unknown_truths(rows):
     explanation = explain(LINE, rows, ["id", "kind", "y"], Background(rows))
     found = attributions.level_audit(explanation, ["kind"], F.expr("IF(id = 3, NULL, y)"))
